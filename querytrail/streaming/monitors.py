@@ -1,0 +1,289 @@
+"""Live tables for dashboards and alerts. By default no event is too late to count."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from querytrail.functions.clock import MINUTE, SECOND, floor_div, utc_date
+from querytrail.functions.statements import fed_status
+from querytrail.operators.conform import stamp_event_time
+from querytrail.operators.percentiles import exact_percentiles
+from querytrail.schema import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, struct_of
+from querytrail.sources.files import checkpoint
+from querytrail.sources.stored_table import Batch, StoredTable
+from querytrail.streaming.jobs import LiveTable
+
+_HISTORY = Batch("history")
+
+
+def _dated_events(feed: DataFrame, lateness: str | None = None) -> DataFrame:
+    """The feed rows with a usable start. A ``lateness`` lets Spark forget older windows."""
+    events = stamp_event_time(feed.where("query_start_utime >= 0"))
+    return events.withWatermark("event_time", lateness) if lateness else events
+
+
+def _day_of(timestamp: str) -> Column:
+    return utc_date(F.unix_micros(timestamp))
+
+
+def _window_table(counts: DataFrame, key: str, path: str, keep: Column) -> LiveTable:
+    """Store the newest counts of each window that satisfy ``keep``, and withdraw the others."""
+    measures = [name for name in counts.columns if name not in (key, "window")]
+    windows = counts.select(
+        key,
+        F.col("window.start").alias("window_start"),
+        *measures,
+        _day_of("window.start").alias("window_date"),
+    )
+    table = StoredTable(counts.sparkSession, path, windows.schema, partition_by="window_date")
+    keys = [key, "window_start", "window_date"]
+
+    def keep_newest(rows: DataFrame) -> DataFrame:
+        newest = [F.max_by(name, "statements").alias(name) for name in measures]
+        return rows.groupBy(*keys).agg(*newest).where(keep)
+
+    def apply(changed: DataFrame, batch: Batch) -> None:
+        table.upsert(changed, keys, keep_newest, batch)
+
+    return LiveTable(windows, table, apply, output_mode="update")
+
+
+def load_windows(feed: DataFrame, path: str, lateness: str | None = None) -> LiveTable:
+    """Statements, failures and time used per server and minute."""
+    seconds = F.zeroifnull("query_time_secs")
+    minutes = (
+        _dated_events(feed, lateness)
+        .groupBy("source_id", F.window("event_time", "1 minute"))
+        .agg(
+            F.count("*").alias("statements"),
+            F.count_if(fed_status() != 0).alias("failed"),
+            F.sum(seconds).alias("total_secs"),
+            F.max(seconds).alias("max_secs"),
+            F.sum(F.zeroifnull("lock_time_secs")).alias("lock_secs"),
+        )
+    )
+    return _window_table(minutes, "source_id", path, keep=F.lit(True))
+
+
+def error_alerts(
+    feed: DataFrame,
+    path: str,
+    min_failures: int = 3,
+    min_percent: int = 20,
+    lateness: str | None = None,
+) -> LiveTable:
+    """The sliding ten-minute windows in which a schema fails often.
+
+    An alert is withdrawn when late successes bring the rate back under ``min_percent``.
+    """
+    windows = (
+        _dated_events(feed, lateness)
+        .select("source_id", "seq", "event_time", "schema", "status")
+        .dropDuplicates(["source_id", "seq", "event_time"])
+        .fillna({"schema": ""})
+        .groupBy("schema", F.window("event_time", "10 minutes", "5 minutes"))
+        .agg(F.count("*").alias("statements"), F.count_if(fed_status() != 0).alias("failures"))
+    )
+    failures = F.col("failures")
+    is_alert = (failures >= min_failures) & (failures * 100 >= F.col("statements") * min_percent)
+    return _window_table(windows, "schema", path, keep=is_alert)
+
+
+def connection_sessions(feed: DataFrame, path: str, idle_minutes: int = 5) -> LiveTable:
+    """Each connection's bursts of activity; a late statement can join two stored sessions.
+
+    Statements are first summed per slot of the idle time, so however busy a connection is,
+    only a few hundred pieces per day are put in order.
+    """
+    idle = idle_minutes * MINUTE
+    connection = ["source_id", "connection_id"]
+    schema = struct_of(
+        source_id=STRING,
+        connection_id=BIGINT,
+        session_start=TIMESTAMP,
+        last_start=TIMESTAMP,
+        statements=BIGINT,
+        busy_secs=DOUBLE,
+        last_date=DATE,
+    )
+    table = StoredTable(feed.sparkSession, path, schema, partition_by="last_date")
+
+    def add_up(pieces: DataFrame, session: Column) -> DataFrame:
+        sessions = pieces.withColumn("session", session).groupBy(*connection, "session").agg(
+            F.min("session_start").alias("session_start"),
+            F.max("last_start").alias("last_start"),
+            F.sum("statements").alias("statements"),
+            F.sum("busy_secs").alias("busy_secs"),
+        )
+        return sessions.drop("session").withColumn("last_date", _day_of("last_start"))
+
+    def join_up(pieces: DataFrame) -> DataFrame:
+        in_order = Window.partitionBy(*connection).orderBy("session_start")
+        active_until = F.max("last_start").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+        follows_pause = F.unix_micros("session_start") - F.unix_micros(active_until) > idle
+        marked = pieces.withColumn("follows_pause", follows_pause)
+        return add_up(marked, F.count_if("follows_pause").over(in_order))
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        pieces = checkpoint(add_up(rows, floor_div(F.unix_micros("session_start"), idle)))
+        earliest = pieces.agg(utc_date(F.min(F.unix_micros("session_start")) - idle)).first()[0]
+        within_reach = [day for day in table.partitions() if earliest and day >= str(earliest)]
+        table.rewrite(within_reach, lambda stored: join_up(stored.unionByName(pieces)), batch)
+
+    statements = _dated_events(feed.where("connection_id IS NOT NULL")).select(
+        *connection,
+        F.col("event_time").alias("session_start"),
+        F.col("event_time").alias("last_start"),
+        F.lit(1).alias("statements"),
+        F.zeroifnull("query_time_secs").alias("busy_secs"),
+    )
+    return LiveTable(statements, table, apply)
+
+
+def digest_catalog(history: DataFrame, feed: DataFrame, path: str) -> LiveTable:
+    """Every statement shape seen so far, flagged ``is_new`` if the history lacks it.
+
+    The table is partitioned by the day a shape was last seen, so the long tail of shapes that
+    no longer run is never rewritten.
+    """
+    schema = struct_of(
+        digest_hash=STRING,
+        digest_text=STRING,
+        executions=BIGINT,
+        first_seen=TIMESTAMP,
+        last_seen=TIMESTAMP,
+        is_new=BOOLEAN,
+        last_date=DATE,
+    )
+    table = StoredTable(feed.sparkSession, path, schema, partition_by="last_date")
+
+    def sightings(events: DataFrame, is_new: bool) -> DataFrame:
+        return events.where("digest_hash != ''").select(
+            "digest_hash",
+            "digest_text",
+            F.lit(1).alias("executions"),
+            F.col("event_time").alias("first_seen"),
+            F.col("event_time").alias("last_seen"),
+            F.lit(is_new).alias("is_new"),
+        )
+
+    def add_up(entries: DataFrame) -> DataFrame:
+        shapes = entries.groupBy("digest_hash").agg(
+            F.coalesce(F.min(F.nullif("digest_text", F.lit(""))), F.lit("")).alias("digest_text"),
+            F.sum("executions").alias("executions"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.bool_and("is_new").alias("is_new"),
+        )
+        return shapes.withColumn("last_date", _day_of("last_seen"))
+
+    def apply(entries: DataFrame, batch: Batch) -> None:
+        table.upsert(add_up(entries), ["digest_hash"], add_up, batch)
+
+    apply(sightings(history, is_new=False), _HISTORY)
+    return LiveTable(sightings(_dated_events(feed), is_new=True), table, apply)
+
+
+def slow_outliers(
+    history: DataFrame, feed: DataFrame, path: str, percent: int = 99, min_executions: int = 20
+) -> LiveTable:
+    """One alert per event that is slower than a percentile of its shape's history.
+
+    Baselines are stored on the first start and never change. They are joined per batch, where
+    adaptive execution can split a hot shape, which a stream-static join could not.
+    """
+    spark = feed.sparkSession
+    baselines = StoredTable(
+        spark, f"{path}/_baselines", struct_of(digest_hash=STRING, baseline_secs=DOUBLE)
+    )
+    if not baselines.holds(_HISTORY):
+        successes = history.where("status = 0 AND digest_hash != ''")
+        limits = exact_percentiles(successes, ["digest_hash"], {"baseline_secs": percent})
+        baselines.append(limits.where(F.col("executions") >= min_executions), _HISTORY)
+
+    schema = struct_of(
+        source_id=STRING,
+        seq=BIGINT,
+        digest_hash=STRING,
+        query_time_secs=DOUBLE,
+        baseline_secs=DOUBLE,
+        arrival_date=DATE,
+    )
+    table = StoredTable(spark, path, schema, partition_by="arrival_date")
+
+    def apply(events: DataFrame, batch: Batch) -> None:
+        slow = events.join(baselines.read(), "digest_hash").where("query_time_secs > baseline_secs")
+        alerts = checkpoint(slow.distinct())
+        raised = table.read(table.partitions_in(alerts))
+        table.append(alerts.join(raised, ["source_id", "seq"], "left_anti"), batch)
+
+    arrival_date = utc_date(F.col("arrival_utime")).alias("arrival_date")
+    events = feed.select("source_id", "seq", "digest_hash", "query_time_secs", arrival_date)
+    return LiveTable(events, table, apply)
+
+
+def unflushed_events(
+    feed: DataFrame, attempts: DataFrame, path: str, within_secs: int = 5
+) -> LiveTable:
+    """The events after which their server delivered nothing for ``within_secs``.
+
+    An event is listed until a flush that serves it turns up, however late. Flushes are kept as
+    the first and last one per slot of that length, so an event needs two exact lookups and no
+    range join: the last flush of its own slot, and the first of the next.
+    """
+    spark = feed.sparkSession
+    limit = within_secs * SECOND
+    slots = StoredTable(
+        spark,
+        f"{path}/_flush_slots",
+        struct_of(source_id=STRING, slot=BIGINT, first=BIGINT, last=BIGINT, flush_date=DATE),
+        partition_by="flush_date",
+    )
+    table = StoredTable(
+        spark,
+        path,
+        struct_of(source_id=STRING, seq=BIGINT, arrival_utime=BIGINT, arrival_date=DATE),
+        partition_by="arrival_date",
+    )
+
+    def unserved(events: DataFrame, flushes: DataFrame) -> DataFrame:
+        # Each slot also tells the one before it about its first flush.
+        lookups = flushes.selectExpr(
+            "source_id",
+            "stack(2, slot, last, NULL, slot - 1, NULL, first) AS (slot, last, next_first)",
+        )
+        nearby = lookups.groupBy("source_id", "slot").agg(
+            F.max("last").alias("last"), F.min("next_first").alias("next_first")
+        )
+        arrival = F.col("arrival_utime")
+        is_served = (F.col("last") >= arrival) | (F.col("next_first") <= arrival + limit)
+        return (
+            events.withColumn("slot", floor_div(arrival, limit))
+            .join(nearby, ["source_id", "slot"], "left")
+            .where(~is_served.eqNullSafe(True))
+            .select(*table.schema.names)
+            .distinct()
+        )
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        utime = F.col("utime")
+        new_slots = rows.where("seq IS NULL").groupBy(
+            "source_id", floor_div(utime, limit).alias("slot"), utc_date(utime).alias("flush_date")
+        )
+        slots.append(new_slots.agg(F.min(utime).alias("first"), F.max(utime).alias("last")), batch)
+
+        affected = F.array(utc_date(utime), utc_date(utime - limit))
+        days = table.partitions_in(rows.select(F.explode(affected).alias("arrival_date")))
+        following = [str(date.fromisoformat(day) + timedelta(days=1)) for day in days]
+        flushes = slots.read(days + following)
+        events = rows.where("seq IS NOT NULL").select(
+            "source_id", "seq", utime.alias("arrival_utime"), utc_date(utime).alias("arrival_date")
+        )
+        table.rewrite(days, lambda listed: unserved(listed.unionByName(events), flushes), batch)
+
+    arrivals = feed.selectExpr("source_id", "seq", "arrival_utime AS utime")
+    deliveries = attempts.where("ok AND archived > 0").selectExpr(
+        "source_id", "cast(NULL AS bigint) AS seq", "flush_utime AS utime"
+    )
+    return LiveTable(arrivals.unionByName(deliveries), table, apply)
