@@ -129,12 +129,14 @@ def recompress_aged(
     groups_of_day = F.expr(
         "map(" + ", ".join(f"DATE '{day}', {count}" for day, count in groups.items()) + ")"
     )
+    expected = {str(day): events for day, events, _ in sizes}
+    full_files = math.ceil(sum(expected.values()) / events_per_file)
+    tasks = min(sum(groups.values()), max(full_files, archive.spark.sparkContext.defaultParallelism))
     merged = (
         rows.withColumn("group", F.pmod(F.xxhash64("old_file"), groups_of_day[F.col("event_date")]))
-        .repartition("event_date", "group")
+        .repartition(tasks, "event_date", "group")
         .sortWithinPartitions("event_date", "event_time")
     )
-    expected = {str(day): events for day, events, _ in sizes}
     staged = _stage_verified(archive, merged, expected, _aged_options(level))
     archive.commit(staged, old, label=_aged_label(level))
     return due

@@ -78,7 +78,7 @@ def _one_if(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def _find_segments(positions: DataFrame) -> Column | None:
+def find_segments(positions: DataFrame) -> Column | None:
     """An expression that numbers the segments of the sort order, or None if one will do."""
     spark = positions.sparkSession
     segment_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
@@ -117,7 +117,7 @@ class SplitWindow:
     def __init__(self, keys: Sequence[str], order: Sequence[str], like: DataFrame):
         self._keys = list(keys)
         self._order = list(order)
-        self._segment = _find_segments(like.select(*order))
+        self._segment = find_segments(like.select(*order))
 
     def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, aggregated over the key's rows before the current one."""

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from querytrail.schema import TABLE_SCHEMAS
+from tests.builders import as_dicts
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -35,7 +36,7 @@ def _sorted_rows(table: pa.Table) -> tuple[pa.Schema, list[tuple]]:
     schema = pa.schema([(field.name, _plain_type(field.type)) for field in fields])
     table = table.select(schema.names).cast(schema)
     table = table.sort_by([(name, "ascending") for name in schema.names])
-    return schema, list(zip(*[column.to_pylist() for column in table.columns]))
+    return schema, [tuple(row.values()) for row in as_dicts(table)]
 
 
 def _same_value(left, right) -> bool:
@@ -44,11 +45,14 @@ def _same_value(left, right) -> bool:
     return left == right
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(
+    result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False
+) -> None:
     """Require the same column names, types and multiset of rows."""
     schema, rows = _sorted_rows(result.toArrow())
     expected_schema, expected_rows = _sorted_rows(run_sql(sql, data_dir))
     assert set(schema) == set(expected_schema), set(schema) ^ set(expected_schema)
+    assert expected_rows or may_be_empty, "the input does not exercise the query"
     assert len(rows) == len(expected_rows), f"{len(rows)} rows instead of {len(expected_rows)}"
     for row, expected in zip(rows, expected_rows):
         if row != expected:
