@@ -57,19 +57,29 @@ def command_class(query: Column) -> Column:
     return F.regexp_replace(word, r"\AWITH\z", "SELECT")
 
 
+def _may_hold_secret(query: Column) -> Column:
+    """A substring test that spares nearly all statements the slower pattern.
+
+    It avoids the letter I of IDENTIFIED, whose lower case depends on the locale.
+    """
+    lowered = F.lower(query)
+    return lowered.contains("password") | lowered.contains("dent")
+
+
 def mask_secrets(query: Column) -> Column:
     """The text with every password literal, quotes included, replaced by ``SECRET_MASK``."""
-    return F.regexp_replace(query, _PASSWORD, "$1" + SECRET_MASK)
+    masked = F.regexp_replace(query, _PASSWORD, "$1" + SECRET_MASK)
+    return F.when(_may_hold_secret(query), masked).otherwise(query)
 
 
 def count_secrets(query: Column) -> Column:
-    """How many password literals the text holds."""
-    return F.regexp_count(query, F.lit(_PASSWORD))
+    """How many password literals the text holds; 0 for null."""
+    return F.when(_may_hold_secret(query), F.regexp_count(query, F.lit(_PASSWORD))).otherwise(0)
 
 
 def has_secret(query: Column) -> Column:
     """Whether the text holds a password literal."""
-    return query.rlike(_PASSWORD)
+    return _may_hold_secret(query) & query.rlike(_PASSWORD)
 
 
 def qualified_table(reference: Column, schema: Column) -> Column:

@@ -43,6 +43,15 @@ WIRE_SCHEMA = struct_of(
     **{name: _WIRE_TYPES.get(kind, CAPTURED_TYPES[name]) for name, kind in EVENT_COLUMNS.items()}
 )
 
+# How the transport itself spells each kind of value; all of these fit their column.
+_USUAL_INTEGER = r"(?:0|[1-9]\d{0,17})"
+_USUAL_SPELLINGS = {
+    Kind.TEXT: r'"(?:[^"\\\x00-\x1F]++|\\["\\nrt]|\\u00[01][0-9a-f])*+"',
+    Kind.FLAG: "[01]",
+    Kind.SECONDS: _USUAL_INTEGER + r"\.\d{6}",
+    Kind.TIME: r"[1-3]\d{15}",
+}
+
 # Control characters that Spark's JSON writer spells differently: (its spelling, the wire's).
 _RESPELLINGS = [("\\b", "\\u0008"), ("\\f", "\\u000c")] + [
     (f"\\u{code:04X}", f"\\u{code:04x}") for code in (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20))
@@ -53,13 +62,12 @@ _TSV_ESCAPES = {"\\": "\\\\", "'": "\\'", "\t": "\\t", "\n": "\\n", "\r": "\\r"}
 
 
 def _converted(templates: dict[Kind, str], name: str, prefix: str = "") -> str:
-    value = templates.get(EVENT_COLUMNS[name], "{}").format(f"{prefix}`{name}`")
-    return f"{value} AS `{name}`"
+    return templates.get(EVENT_COLUMNS[name], "{}").format(f"{prefix}`{name}`")
 
 
 def json_line() -> Column:
     """An event without nulls as one JSON object, without the closing line feed."""
-    members = ", ".join(_converted(_TO_WIRE, name) for name in WIRE_KEYS)
+    members = ", ".join(f"{_converted(_TO_WIRE, name)} AS `{name}`" for name in WIRE_KEYS)
     line = F.expr(f"to_json(struct({members}))")
 
     # A raw line feed never occurs in a JSON line, so it can stand in for an escaped
@@ -67,13 +75,26 @@ def json_line() -> Column:
     respelled = line
     for old, new in [("\\\\", "\n"), *_RESPELLINGS, ("\n", "\\\\")]:
         respelled = F.replace(respelled, F.lit(old), F.lit(new))
-    texts = F.concat(*[name for name, kind in EVENT_COLUMNS.items() if kind is Kind.TEXT])
-    return F.when(texts.rlike(r"[\x08\x0B\x0C\x0E-\x1F]"), respelled).otherwise(line)
+    return F.when(line.contains("\\"), respelled).otherwise(line)
+
+
+def is_usual_line(line: Column) -> Column:
+    """Whether a line is spelled just as ``json_line`` would, with values of ordinary size."""
+    members = [
+        f'"{name}":{_USUAL_SPELLINGS.get(EVENT_COLUMNS[name], _USUAL_INTEGER)}'
+        for name in WIRE_KEYS
+    ]
+    return line.rlike(r"\A\{" + ",".join(members) + r"\}\z")
+
+
+def value_from_wire(name: str, prefix: str = "") -> str:
+    """SQL that turns one field of ``WIRE_SCHEMA`` back into its event column."""
+    return _converted(_FROM_WIRE, name, prefix)
 
 
 def from_wire(prefix: str = "") -> list[str]:
-    """SQL that turns the fields of ``WIRE_SCHEMA`` back into the 42 event columns."""
-    return [_converted(_FROM_WIRE, name, prefix) for name in EVENT_COLUMNS]
+    """A select list that turns all fields of ``WIRE_SCHEMA`` back into event columns."""
+    return [f"{value_from_wire(name, prefix)} AS `{name}`" for name in EVENT_COLUMNS]
 
 
 def tsv_field(value: Column) -> Column:

@@ -2,19 +2,21 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import MILLISECOND, floor_div, floor_to
 from querytrail.operators.conform import distinct_events
 from querytrail.operators.split_window import SplitWindow, row_count
 from querytrail.settings import Settings
+from querytrail.sources.files import checkpoint
 
 _INTERVAL = ["source_id", "interval_utime"]
 
 
-def _interval_start(interval_ms: int) -> Column:
-    return floor_to(F.col("arrival_utime"), interval_ms * MILLISECOND).alias("interval_utime")
+def _with_interval(feed: DataFrame, interval_ms: int) -> DataFrame:
+    start = floor_to(F.col("arrival_utime"), interval_ms * MILLISECOND)
+    return feed.withColumn("interval_utime", start)
 
 
 def admit_oldest(
@@ -32,8 +34,8 @@ def shed_overflow(
     interval_ms: int = Settings.flush_interval_ms,
 ) -> DataFrame:
     """Tell for each event whether it fits its server's queue in its interval; the newest don't."""
-    events = distinct_events(feed, _interval_start(interval_ms))
-    admitted = admit_oldest(events, _INTERVAL, capacity, like=feed)
+    timed = _with_interval(feed, interval_ms)
+    admitted = admit_oldest(distinct_events(timed, "interval_utime"), _INTERVAL, capacity, timed)
     return admitted.select("source_id", "seq", "interval_utime", "admitted")
 
 
@@ -43,20 +45,18 @@ def bound_batches(
     interval_ms: int = Settings.flush_interval_ms,
 ) -> DataFrame:
     """Cut each server's events into numbered batches that close on size or with their interval."""
-    interval = _interval_start(interval_ms)
-    events = distinct_events(feed, interval, F.zeroifnull(F.octet_length("query")).alias("bytes"))
-    placed = SplitWindow(_INTERVAL, ["seq"], like=feed).preceding(events, ahead=row_count())
+    timed = _with_interval(feed, interval_ms)
+    size = F.zeroifnull(F.octet_length("query")).alias("bytes")
+    events = distinct_events(timed, "interval_utime", size)
+    placed = SplitWindow(_INTERVAL, ["seq"], like=timed).preceding(events, ahead=row_count())
     batches = placed.groupBy(*_INTERVAL, floor_div(F.col("ahead"), batch_max).alias("slot")).agg(
         F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"),
         F.count("*").alias("events"),
         F.sum("bytes").alias("query_bytes"),
     )
-    in_order = SplitWindow(
-        ["source_id"],
-        ["interval_utime", "first_seq"],
-        like=feed.select(interval, F.col("seq").alias("first_seq")),
-    )
+    batches = checkpoint(batches)
+    in_order = SplitWindow(["source_id"], ["interval_utime", "slot"], like=batches)
     return in_order.preceding(batches, earlier=row_count()).select(
         "source_id",
         (F.col("earlier") + 1).alias("batch_no"),

@@ -1,9 +1,10 @@
 """The receiving side of the HTTP transport: posted bodies, about which nothing can be assumed.
 
 Spark's JSON reader is lenient: it takes ``12`` for a string and ignores whatever follows an
-object. To be strict without leaving the JVM, every value is first rewritten as a string that
-keeps its spelling, with a leading colon if it was a string. The line is then parsed as the
-first of two list elements, so that anything after the object breaks the parse.
+object. So only lines in the transport's own exact spelling, which are nearly all, go straight
+to it. In any other line, every value is first rewritten as a string that keeps its spelling,
+with a leading colon if it was a string. That line is then parsed as the first of two list
+elements, so that anything after the object breaks the parse.
 """
 
 from datetime import datetime
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from querytrail.functions import wire
 from querytrail.functions.clock import event_date, to_utime
 from querytrail.functions.text import fingerprint
 from querytrail.operators.conform import fill_sentinels, narrow_counters
@@ -65,7 +67,7 @@ _IDENTITY = ["event_time", "connection_id", "query_id"]
 
 
 def _spellings(line: Column) -> Column:
-    """A one-element array with the spelling of each key, or with null if the line is no object."""
+    """How each key's value is spelled, or null if the line is not one JSON object."""
     marked = F.regexp_replace(line, _NEXT_VALUE, _AS_MARKED_STRING)
     wrapped = F.concat(F.lit('{"objects":['), marked, F.lit(',{"query":"end"}]}'))
 
@@ -73,18 +75,27 @@ def _spellings(line: Column) -> Column:
         is_alone = F.get(parsed["objects"], 1)["query"] == "end"
         return F.when(parsed["broken"].isNull() & is_alone, F.get(parsed["objects"], 0))
 
-    return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT)), only_object)
+    return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT)), only_object)[0]
+
+
+def _once(value: Column) -> Column:
+    """Keep the optimizer from copying a costly expression into each of its uses."""
+    return F.explode(F.array(value))
 
 
 def parse_posts(posts: DataFrame) -> DataFrame:
     """One row per line that is not blank: the event, or the line and why it is refused."""
+    line = F.col("line")
+    usual = F.when(wire.is_usual_line(line), F.from_json(line, wire.WIRE_SCHEMA))
     lines = (
         posts.select("request_id", F.posexplode(F.split("body", "\n")).alias("offset", "line"))
-        .where(F.col("line").rlike(r"\S"))
-        .withColumn("spelled", F.explode(_spellings(F.col("line"))))
+        .where(line.rlike(r"\S"))
+        .withColumn("usual", _once(usual))
+        .withColumn("spelled", _once(F.when(F.col("usual").isNull(), _spellings(line))))
     )
     values = [
-        _READERS.get(kind, _INTEGER).format(f"spelled.`{name}`") + f" AS `{name}`"
+        f"if(usual IS NULL, {_READERS.get(kind, _INTEGER).format(f'spelled.`{name}`')},"
+        f" {wire.value_from_wire(name, 'usual.')}) AS `{name}`"
         for name, kind in EVENT_COLUMNS.items()
     ]
     problems = [
@@ -95,10 +106,15 @@ def parse_posts(posts: DataFrame) -> DataFrame:
             for name in EVENT_COLUMNS
         ],
     ]
-    judged = lines.selectExpr("request_id", "offset + 1 AS line_no", *values, "line", "spelled")
-    judged = judged.withColumn("reason", F.expr(f"concat_ws(', ', {', '.join(problems)})"))
+    reason = F.expr(f"if(is_usual, '', concat_ws(', ', {', '.join(problems)}))")
+    judged = (
+        lines.withColumns({"line_no": F.col("offset") + 1, "is_usual": F.col("usual").isNotNull()})
+        .selectExpr("request_id", "line_no", *values, "line", "spelled", "is_usual")
+        .withColumn("reason", reason)
+        .drop("spelled", "is_usual")
+    )
     is_refused = F.col("reason") != ""
-    return narrow_counters(fill_sentinels(judged.drop("spelled"))).withColumns(
+    return narrow_counters(fill_sentinels(judged)).withColumns(
         {
             "line": F.when(is_refused, F.col("line")),
             "verdict": F.when(is_refused, REFUSED).otherwise(ACCEPTED),

@@ -1,24 +1,27 @@
-"""Running values over ordered keys, without ever putting one key into one task.
+"""Running values over ordered keys, without ever putting a hot key into one task.
 
-A plain window sends all rows of a key to a single task. Here the sort order is cut into
-segments of about equal size, found from a sample. Windows run per key and segment; one
-summary row per key and segment then carries the running value across the cuts. The cuts
-only decide how the work is spread, never what the result is.
+A plain window sends all rows of a key to a single task. Here a sample finds the keys that are
+too large for that, and cuts each one's sort order into segments of about equal size. Windows
+run per key and segment, and one summary row per segment carries the running value across the
+cuts. All other keys get a plain window. The sample only decides how the work is spread, never
+what the result is.
 """
 
 import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
-# Session setting: inputs up to this many rows are not split, and no segment is planned smaller.
+# Session setting: no segment is planned with fewer rows, so small inputs are never split.
 SEGMENT_ROWS_SETTING = "spark.querytrail.segmentRows"
-DEFAULT_SEGMENT_ROWS = 200_000
+DEFAULT_SEGMENT_ROWS = 60_000
 
+# This bounds the sample, and the summaries that are broadcast.
 MAX_SEGMENTS = 8_192
 SEGMENTS_PER_TASK = 4
 SAMPLES_PER_SEGMENT = 20
@@ -71,69 +74,84 @@ def _earlier(window: WindowSpec) -> WindowSpec:
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return window.rangeBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def _one_if(condition: Column) -> Column:
     return F.when(condition, 1).otherwise(0)
 
 
-def find_segments(positions: DataFrame) -> Column | None:
-    """An expression that numbers the segments of the sort order, or None if one will do."""
+def _find_cuts(positions: DataFrame) -> list[Row]:
+    """The sorted (key hash, order...) positions at which a hot key's next segment begins."""
     spark = positions.sparkSession
     segment_rows = int(spark.conf.get(SEGMENT_ROWS_SETTING, str(DEFAULT_SEGMENT_ROWS)))
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     size = positions.count()
-    segments = min(math.ceil(size / segment_rows), tasks * SEGMENTS_PER_TASK, MAX_SEGMENTS)
-    if segments <= 1:
-        return None
+    segments = min(size // segment_rows, tasks * SEGMENTS_PER_TASK, MAX_SEGMENTS)
+    if segments < 2:
+        return []
 
     fraction = min(1.0, segments * SAMPLES_PER_SEGMENT / size)
     sample = sorted(positions.sample(fraction, seed=1).collect())
-    step = max(1, len(sample) // segments)
-    cuts = [row.asDict() for row in sample[step::step]]
-    cut_array = F.from_json(F.lit(json.dumps(cuts)), ArrayType(positions.schema))
-    position = F.struct(*positions.columns)
-
-    # A binary search for the number of cuts at or before the row.
-    strides = F.array(*[F.lit(2**power) for power in range(len(cuts).bit_length(), -1, -1)])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: passed
-        + F.when(F.get(cut_array, passed + stride - 1) <= position, stride).otherwise(0),
-    )
+    step = max(1, math.ceil(len(sample) / segments))
+    cuts = []
+    for _, of_key in groupby(sample, key=lambda position: position[0]):
+        sampled = list(of_key)
+        cuts += sampled[step : len(sampled) - step // 2 : step]
+    return cuts
+
+
+def _cuts_passed(position: Column, cuts: list[Row], schema: StructType) -> Column:
+    """The number of cuts at or before a position, by binary search."""
+    cut_array = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(schema))
+    strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
+
+    def advance(passed: Column, stride: Column) -> Column:
+        is_passed = F.get(cut_array, passed + stride - 1) <= position
+        return F.when(is_passed, passed + stride).otherwise(passed)
+
+    return F.aggregate(strides, F.lit(0), advance)
 
 
 class SplitWindow:
     """A window partitioned by ``keys`` and in ascending ``order``, safe for hot keys.
 
-    Keys and order columns must not be null, the order columns hold integers or strings, and
-    together they identify a row. ``like`` is counted and sampled to place the cuts. It needs
-    only the order columns, so pass the cheapest DataFrame whose values are spread like the
-    input's, usually the table before it is deduplicated or aggregated.
+    Keys and order columns must not be null, and the order columns hold integers or strings.
+    ``like`` is counted and sampled to place the cuts. It needs only those columns, so pass the
+    cheapest DataFrame whose values are spread like the input's: usually the table before it is
+    deduplicated or aggregated.
     """
 
     def __init__(self, keys: Sequence[str], order: Sequence[str], like: DataFrame):
         self._keys = list(keys)
         self._order = list(order)
-        self._segment = find_segments(like.select(*order))
+        key_hash = F.xxhash64(*keys).alias("_key_hash")
+        positions = like.select(key_hash, *order)
+        cuts = _find_cuts(positions)
+        self._is_split = bool(cuts)
+        self._group = [*keys, _SEGMENT] if cuts else self._keys
+        if cuts:
+            self._is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
+            passed = _cuts_passed(F.struct(key_hash, *order), cuts, positions.schema)
+            self._segment = F.coalesce(F.when(self._is_hot, passed), F.lit(0))
+
+    def segment_sizes(self, rows: DataFrame) -> DataFrame:
+        """The ``count`` of rows in each group that one task has to sort."""
+        return self._segmented(rows).groupBy(*self._group).count()
 
     def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
         """Add one column per fold, aggregated over the key's rows before the current one."""
-        if self._segment is None:
-            carried = dict.fromkeys(folds, F.lit(None))
-        else:
-            rows = rows.withColumn(_SEGMENT, self._segment)
-            summaries = rows.groupBy(*self._group).agg(
+        rows = self._segmented(rows)
+        carried = dict.fromkeys(folds, F.lit(None))
+        if self._is_split:
+            summaries = rows.where(self._is_hot).groupBy(*self._group).agg(
                 *[self._summary(fold).alias(name) for name, fold in folds.items()]
             )
             carries = [
                 fold.aggregate(F.col(name)).over(_earlier(self._across)).alias(name)
                 for name, fold in folds.items()
             ]
-            carry = summaries.select(*self._group, F.struct(*carries).alias("_carry"))
-            rows = rows.join(carry, self._group, "left")
+            rows = self._with_carry(rows, summaries, F.struct(*carries))
             carried = {name: F.col("_carry")[name] for name in folds}
 
         within = _earlier(self._within)
@@ -153,35 +171,33 @@ class SplitWindow:
         """Add a column that counts the runs a key has started, up to and including each row.
 
         ``starts_run`` gets the ``state`` of the previous row, which is null for a key's first,
-        and that of the current row.
+        and that of the current row. Rows that tie in the order must have the same state.
         """
-        previous = F.lag(state).over(self._within)
-        if self._segment is None:
-            marked = rows.withColumn("_starts", _one_if(starts_run(previous, state)))
-            runs = F.sum("_starts").over(_so_far(self._within))
-            return marked.withColumn(name, runs).drop("_starts")
-
-        # Whether a segment's first row starts a run is decided among the summaries.
-        inner_start = (F.row_number().over(self._within) > 1) & starts_run(previous, state)
-        marked = rows.withColumn(_SEGMENT, self._segment)
-        marked = marked.withColumn("_starts", _one_if(inner_start))
-        summaries = marked.groupBy(*self._group).agg(
-            F.min_by(state, self._position).alias("first"),
-            F.max_by(state, self._position).alias("last"),
-            F.sum("_starts").alias("inner"),
-        )
-        opens = _one_if(starts_run(F.lag("last").over(self._across), F.col("first")))
-        started = F.sum(F.col("opens") + F.col("inner")).over(_so_far(self._across))
-        carry = summaries.withColumn("opens", opens).select(
-            *self._group, (started - F.col("inner")).alias("_carry")
-        )
-        runs = F.col("_carry") + F.sum("_starts").over(_so_far(self._within))
-        numbered = marked.join(carry, self._group, "left").withColumn(name, runs)
-        return numbered.drop(_SEGMENT, "_starts", "_carry")
-
-    @property
-    def _group(self) -> list[str]:
-        return self._keys if self._segment is None else [*self._keys, _SEGMENT]
+        starts = _one_if(starts_run(F.lag(state).over(self._within), state))
+        marked = self._segmented(rows).withColumn("_starts", starts)
+        runs = F.sum("_starts").over(_so_far(self._within))
+        if self._is_split:
+            # A segment's first row was judged as if nothing came before it; put that right.
+            summaries = marked.where(self._is_hot).groupBy(*self._group).agg(
+                F.min_by(state, self._position).alias("first"),
+                F.max_by(state, self._position).alias("last"),
+                F.sum("_starts").alias("counted"),
+            )
+            first, nothing = F.col("first"), F.when(F.lit(False), F.col("first"))
+            opens = _one_if(starts_run(F.lag("last").over(self._across), first))
+            assumed = _one_if(starts_run(nothing, first))
+            corrected = summaries.withColumn("correction", opens - assumed)
+            so_far = F.sum(F.col("counted") + F.col("correction")).over(_so_far(self._across))
+            marked = self._with_carry(marked, corrected, so_far - F.col("counted"))
+            runs += F.zeroifnull("_carry")
+        return marked.withColumn(name, runs).drop(_SEGMENT, "_starts", "_carry")
+
+    def _segmented(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SEGMENT, self._segment) if self._is_split else rows
+
+    def _with_carry(self, rows: DataFrame, summaries: DataFrame, carry: Column) -> DataFrame:
+        carries = summaries.select(*self._group, carry.alias("_carry"))
+        return rows.join(F.broadcast(carries), self._group, "left")
 
     @property
     def _within(self) -> WindowSpec:

@@ -100,9 +100,8 @@ def hash_digests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redact_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask the password literals in each statement and count them."""
-    secrets = F.zeroifnull(count_secrets(F.col("query")))
     events = distinct_events(_feed(spark, data_dir), "query")
-    return enrich.redact_statements(events.withColumn("secrets", secrets))
+    return enrich.redact_statements(events.withColumn("secrets", count_secrets(F.col("query"))))
 
 
 def classify_commands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,19 +9,19 @@ from querytrail.sources.files import scratch_folder
 from querytrail.sources.tables import read_table
 from querytrail.streaming import cleaning, monitors
 from querytrail.streaming.jobs import LiveTable
-from querytrail.streaming.replay import Replay, replay
+from querytrail.streaming.replay import growing_streams, ordered_streams, replay
 
 
-def _feed(spark: SparkSession, data_dir: str, *columns: str) -> Replay:
-    return Replay(spark, data_dir, "statement_feed", "arrival_utime", columns)
+def _feed(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
+    return growing_streams(spark, data_dir, "statement_feed", "arrival_utime", columns)
 
 
-def _attempts(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(spark, data_dir, "flush_log", "flush_utime")
+def _attempts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return growing_streams(spark, data_dir, "flush_log", "flush_utime")
 
 
-def _final_table(build: Callable[..., LiveTable], *feeds: Replay) -> DataFrame:
-    path = scratch_folder(feeds[0].spark, "live")
+def _final_table(build: Callable[..., LiveTable], *feeds: list[DataFrame]) -> DataFrame:
+    path = scratch_folder(feeds[0][0].sparkSession, "live")
     return replay(partial(build, path=path), *feeds).read()
 
 
@@ -34,7 +34,7 @@ def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a stream of session totals into per-statement counters."""
-    totals = Replay(spark, data_dir, "session_totals", "seq", parts=3)
+    totals = ordered_streams(spark, data_dir, "session_totals", "seq", parts=3)
     return _final_table(cleaning.live_counter_deltas, totals)
 
 

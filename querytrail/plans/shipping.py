@@ -1,6 +1,5 @@
 """Delivery of the whole feed over both transports, through restarts and outages."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,15 +17,15 @@ from querytrail.sources.stored_table import Batch
 from querytrail.sources.tables import read_checked, read_table
 from querytrail.sources.task_io import SpoolSender
 from querytrail.streaming.delivery import Delivery, FleetDelivery, ship
-from querytrail.streaming.replay import Replay, replay
+from querytrail.streaming.replay import growing_streams, replay
 from querytrail.streaming.sinks import HttpSink, RefusingSink
 
 OVER_NATIVE = Settings(enabled=True)
 OVER_HTTP = Settings(enabled=True, transport=HTTP, sink_url="http://store-a.example:8123")
 
 
-def _feed_replay(spark: SparkSession, data_dir: str) -> Replay:
-    return Replay(spark, data_dir, "statement_feed", order_by="arrival_utime")
+def _feed_replay(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return growing_streams(spark, data_dir, "statement_feed", order_by="arrival_utime")
 
 
 def _ship_feed(spark: SparkSession, data_dir: str, settings: Settings, **options) -> Delivery:
@@ -91,25 +90,31 @@ def stream_switched_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     return open_service().ledger.read().groupBy("source_id", "transport").agg(*counts)
 
 
-def route_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Switch transport while the stream runs, then count per day what both sinks hold together."""
-    target = scratch_folder(spark, "switch")
-    spool = SpoolSender(f"{target}/spool")
-    settings = replace(OVER_HTTP, transport=NATIVE)
-    delivery = Delivery(spark, target, lambda: settings, sender=spool)
-    feed = _feed_replay(spark, data_dir)
-    feed.land(0)
-    query = delivery.job(feed.stream()).start()
+def _events_per_day(*stores: DataFrame) -> DataFrame:
+    days = reduce(DataFrame.union, [events.select(event_date()) for events in stores])
+    return days.groupBy("event_date").agg(F.count("*").alias("events"))
+
+
+def flush_on_interval(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the flush timer deliver the feed, as in production, and count the archive per day."""
+    delivery = Delivery(spark, scratch_folder(spark, "timer"), OVER_NATIVE)
+    query = delivery.job(_feed_replay(spark, data_dir)[-1]).start()
     try:
         query.processAllAvailable()
-        settings = OVER_HTTP
-        feed.land(1)
-        query.processAllAvailable()
     finally:
         query.stop()
+    return _events_per_day(_without_failures(delivery).archive.read())
+
+
+def route_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switch transport between batches, then count per day what both sinks hold together."""
+    target = scratch_folder(spark, "switch")
+    spool = SpoolSender(f"{target}/spool")
+    for settings, feed in zip((OVER_NATIVE, OVER_HTTP), _feed_replay(spark, data_dir)):
+        delivery = Delivery(spark, target, settings, sender=spool)
+        delivery.job(feed).drain()
     posted = http.spooled_events(_without_failures(delivery).http.receipts(), spool)
-    both = delivery.archive.read().select("event_date").union(posted.select(event_date()))
-    return both.groupBy("event_date").agg(F.count("*").alias("events"))
+    return _events_per_day(delivery.archive.read(), posted)
 
 
 def record_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -122,12 +122,10 @@ def repeated_statement_runs(
 def cacheable_reads(events: DataFrame, lifetime_secs: int = 60) -> DataFrame:
     """Per shape, the reads that a result cache would have served, and the time they took."""
     order = ["utime", "micros", "digest_hash"]
-    timed = events.withColumns({"utime": event_utime(), "micros": micros()})
-    reads = (
-        timed.where("sql_command = 'SELECT' AND status = 0 AND NOT in_transaction")
-        .groupBy("schema", fingerprint("query").alias("text"), *order)
-        .agg(F.count("*").alias("reads"))
+    timed = events.where("sql_command = 'SELECT' AND status = 0 AND NOT in_transaction").withColumns(
+        {"text": fingerprint("query"), "utime": event_utime(), "micros": micros()}
     )
+    reads = timed.groupBy("schema", "text", *order).agg(F.count("*").alias("reads"))
     compared = SplitWindow(["schema", "text"], order, like=timed).preceding(
         reads, previous_utime=highest(F.col("utime"))
     )

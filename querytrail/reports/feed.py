@@ -15,6 +15,7 @@ from querytrail.operators.enrich import is_supplied
 from querytrail.operators.split_window import SplitWindow, highest, lowest, row_count
 from querytrail.schema import TABLE_SCHEMAS, require_schema
 from querytrail.settings import Settings
+from querytrail.sources.files import checkpoint
 
 
 def validate_feed(feed: DataFrame) -> DataFrame:
@@ -82,14 +83,15 @@ def source_feed_quality(
 
 def resent_posts(posts: DataFrame) -> DataFrame:
     """The requests that repeat an earlier body of the same sender, each with its original."""
-    timed = posts.withColumn("utime", F.unix_micros("received_at"))
-    requests = timed.where("body != ''").select(
-        "request_id",
-        "utime",
-        F.struct("source_id", fingerprint("body")).alias("content"),
-        F.size(F.array_remove(F.split("body", "\n"), "")).cast("bigint").alias("line_count"),
+    requests = checkpoint(
+        posts.where("body != ''").select(
+            "request_id",
+            F.unix_micros("received_at").alias("utime"),
+            F.struct("source_id", fingerprint("body")).alias("content"),
+            F.size(F.array_remove(F.split("body", "\n"), "")).cast("bigint").alias("line_count"),
+        )
     )
-    copies = SplitWindow(["content"], ["utime", "request_id"], like=timed).preceding(
+    copies = SplitWindow(["content"], ["utime", "request_id"], like=requests).preceding(
         requests, copy_no=row_count(), original=lowest(F.struct("utime", "request_id"))
     )
     return copies.where("copy_no > 0").select(

@@ -15,11 +15,15 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing one retention period of day folders is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Fused into one method, the code for whole events is too large for the JVM to compile
+    # promptly and runs up to four times slower. Narrower plans stay fused.
+    "spark.sql.codegen.maxFields": "26",
     # Streams that accept events however late keep more state than a heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

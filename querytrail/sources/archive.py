@@ -5,7 +5,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytrail.functions.clock import day_of, event_date, to_utime
+from querytrail.functions.clock import (
+    DAY,
+    HOUR,
+    day_of,
+    event_date,
+    event_utime,
+    floor_div,
+    to_utime,
+)
 from querytrail.operators.conform import conform_events, narrow_counters
 from querytrail.schema import DATE, DICTIONARY_COLUMNS, FEED_TYPES, STORED_TYPES, STRING, struct_of
 from querytrail.settings import Settings, check_range
@@ -27,14 +35,17 @@ def parquet_options(compression: int, max_file_events: int = 0) -> dict[str, str
     }
 
 
-def layout_by_day(events: DataFrame) -> DataFrame:
+def layout_by_day(events: DataFrame, hourly: bool = False) -> DataFrame:
     """Add ``event_date`` and arrange rows so that each written file is in time order.
 
     Rebalancing merges quiet days into one task and splits a busy day over many, so a live
-    batch, which nearly all belongs to today, is still written in parallel.
+    batch, which nearly all belongs to today, is still written in parallel. ``hourly`` deals
+    out hours instead of days, which evens the tasks out further at the price of more files.
     """
-    dated = events.withColumn("event_date", event_date())
-    return dated.hint("rebalance", "event_date").sortWithinPartitions("event_date", "event_time")
+    period = floor_div(event_utime(), HOUR if hourly else DAY)
+    dated = events.withColumns({"event_date": event_date(), "period": period})
+    arranged = dated.hint("rebalance", "period").drop("period")
+    return arranged.sortWithinPartitions("event_date", "event_time")
 
 
 class Archive(StoredTable):
@@ -51,7 +62,7 @@ class Archive(StoredTable):
         max_file_events: int = 0,
     ) -> None:
         """Add events without nulls to the days on which they began, wrapping narrow counters."""
-        rows = layout_by_day(conform_events(narrow_counters(events)))
+        rows = layout_by_day(conform_events(narrow_counters(events)), hourly=max_file_events > 0)
         self.append(rows, batch, **parquet_options(compression, max_file_events))
 
     def read_between(self, start: datetime, end: datetime) -> DataFrame:

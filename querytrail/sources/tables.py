@@ -4,23 +4,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from querytrail.schema import TABLE_SCHEMAS, require_schema
+from querytrail.session import prepare
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies, as one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``, which is one file or a folder of files."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """An input table."""
+    return prepare(spark).read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_table``, but fail with the column's name if one is absent or has the wrong type."""
-    stored = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    stored = prepare(spark).read.parquet(table_path(data_dir, name))
     require_schema(stored, TABLE_SCHEMAS[name])
     return stored.selectExpr(*[f"`{column}`" for column in TABLE_SCHEMAS[name].names])
 
 
 def read_stream(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
     """The Parquet files that appear in a folder, as a stream of the named table."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(folder)
+    return prepare(spark).readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(folder)
 
 
 def ingest_events(

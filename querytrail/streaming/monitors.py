@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from querytrail.functions.clock import MINUTE, SECOND, floor_div, utc_date
+from querytrail.functions.clock import MINUTE, SECOND, floor_div, utc_date, week_start
 from querytrail.functions.statements import fed_status
 from querytrail.operators.conform import stamp_event_time
 from querytrail.operators.percentiles import exact_percentiles
@@ -144,7 +144,7 @@ def connection_sessions(feed: DataFrame, path: str, idle_minutes: int = 5) -> Li
 def digest_catalog(history: DataFrame, feed: DataFrame, path: str) -> LiveTable:
     """Every statement shape seen so far, flagged ``is_new`` if the history lacks it.
 
-    The table is partitioned by the day a shape was last seen, so the long tail of shapes that
+    The table is partitioned by the week a shape was last seen, so the long tail of shapes that
     no longer run is never rewritten.
     """
     schema = struct_of(
@@ -154,9 +154,9 @@ def digest_catalog(history: DataFrame, feed: DataFrame, path: str) -> LiveTable:
         first_seen=TIMESTAMP,
         last_seen=TIMESTAMP,
         is_new=BOOLEAN,
-        last_date=DATE,
+        last_week=DATE,
     )
-    table = StoredTable(feed.sparkSession, path, schema, partition_by="last_date")
+    table = StoredTable(feed.sparkSession, path, schema, partition_by="last_week")
 
     def sightings(events: DataFrame, is_new: bool) -> DataFrame:
         return events.where("digest_hash != ''").select(
@@ -176,7 +176,7 @@ def digest_catalog(history: DataFrame, feed: DataFrame, path: str) -> LiveTable:
             F.max("last_seen").alias("last_seen"),
             F.bool_and("is_new").alias("is_new"),
         )
-        return shapes.withColumn("last_date", _day_of("last_seen"))
+        return shapes.withColumn("last_week", week_start(_day_of("last_seen")))
 
     def apply(entries: DataFrame, batch: Batch) -> None:
         table.upsert(add_up(entries), ["digest_hash"], add_up, batch)

@@ -1,69 +1,69 @@
-"""Replay stored tables through a streaming job, stopping and restarting it on the way."""
+"""Replay stored tables through a streaming job, stopping and restarting it on the way.
+
+A table is given as a list of streams, one per run of the job. Each shows what the one before
+it showed and more, and the last shows the whole table.
+"""
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.session import run_together
-from querytrail.sources.files import scratch_folder
-from querytrail.sources.tables import read_stream, read_table
+from querytrail.sources import files
+from querytrail.sources.tables import read_stream, read_table, table_path
 from querytrail.streaming.jobs import StreamJob
 
-Job = TypeVar("Job", bound=StreamJob)
-
-_ROWS_PER_FILE = 25_000
+_ROWS_PER_FILE = 12_500
+_MOST_FILES_IN_FIRST_RUN = 100
 
+# A resumed stream would otherwise skip files that are a week older than those it has seen.
+_ANY_AGE = {"maxFileAge": "36500d"}
 
-class Replay:
-    """A whole table, landed in a watched folder in several parts of ascending ``order_by``.
 
-    ``columns`` names those that the job reads; the others are not copied.
-    """
+def growing_streams(
+    spark: SparkSession, data_dir: str, table: str, order_by: str, columns: Sequence[str] = ("*",)
+) -> list[DataFrame]:
+    """A table in two runs. A folder of files is streamed in place; a single file is cut in two."""
+    path = table_path(data_dir, table)
+    names = files.list_names(spark, path)
+    if len(names) < 2:
+        return ordered_streams(spark, data_dir, table, order_by, columns)
+    first_files = ",".join(names[: min(len(names) // 2, _MOST_FILES_IN_FIRST_RUN)])
+    return [
+        read_stream(spark, path, table, pathGlobFilter=f"{{{first_files}}}", **_ANY_AGE),
+        read_stream(spark, path, table, **_ANY_AGE),
+    ]
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        table: str,
-        order_by: str,
-        columns: Sequence[str] = ("*",),
-        parts: int = 2,
-    ):
-        self.spark = spark
-        self.table = table
-        self.parts = parts
-        self.folder = scratch_folder(spark, table)
-        self._rows = read_table(spark, data_dir, table)
-        self._order = F.col(order_by)
-        self._columns = columns
-        shares = [part / parts for part in range(1, parts)]
-        self._cuts = self._rows.agg(F.percentile_approx(order_by, shares, 100)).first()[0]
 
-    def land(self, part: int) -> None:
-        """Make one more part appear in the folder."""
-        rows = self._rows
-        if self._cuts and part > 0:
-            rows = rows.where(self._order > self._cuts[part - 1])
-        if self._cuts and part < self.parts - 1:
-            rows = rows.where(self._order <= self._cuts[part])
-        writer = rows.select(*self._columns).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-        writer.parquet(self.folder, mode="append")
+def ordered_streams(
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    order_by: str,
+    columns: Sequence[str] = ("*",),
+    parts: int = 2,
+) -> list[DataFrame]:
+    """A table in runs of ascending ``order_by``. Only the ``columns`` the job reads are copied."""
+    folder = files.scratch_folder(spark, table)
+    rows = read_table(spark, data_dir, table)
+    shares = [part / parts for part in range(1, parts)]
+    cuts = rows.agg(F.percentile_approx(order_by, shares, 100)).first()[0] or [0] * len(shares)
 
-    def stream(self) -> DataFrame:
-        """The folder as a stream with the table's declared schema."""
-        return read_stream(self.spark, self.folder, self.table)
+    def write_part(part: int) -> None:
+        own = rows.where(F.col(order_by) > cuts[part - 1]) if part > 0 else rows
+        own = own.where(F.col(order_by) <= cuts[part]) if part < len(cuts) else own
+        writer = own.select(*columns).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer.parquet(f"{folder}/{part}")
 
+    run_together(spark, *[partial(write_part, part) for part in range(parts)])
+    return [read_stream(spark, f"{folder}/[0-{part}]", table) for part in range(parts)]
 
-def replay(build: Callable[..., Job], *feeds: Replay) -> Job:
-    """Land the feeds part by part. After each, build the job anew and let it catch up.
 
-    ``build`` gets one stream per feed. Returns the job that ran last.
-    """
-    for part in range(feeds[0].parts):
-        run_together(feeds[0].spark, *[partial(feed.land, part) for feed in feeds])
-        job = build(*[feed.stream() for feed in feeds])
+def replay[Job: StreamJob](build: Callable[..., Job], *tables: list[DataFrame]) -> Job:
+    """For each run, build the job anew from one stream per table and let it catch up."""
+    for streams in zip(*tables, strict=True):
+        job = build(*streams)
         job.drain()
     return job

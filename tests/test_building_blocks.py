@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from querytrail.operators import graphs, split_window
 from querytrail.operators.intervals import MEETING, meetings
 from querytrail.operators.split_window import SplitWindow
-from tests.builders import as_dicts, columns_of
+from tests.builders import as_dicts, columns_of, values
 
 
 @pytest.fixture
@@ -68,8 +68,8 @@ def test_runs_are_numbered_across_segments(readings):
 
 @pytest.mark.usefixtures("split_windows")
 def test_segments_are_balanced_whatever_the_gaps(readings):
-    segment = split_window.find_segments(readings.select("position"))
-    sizes = [size for _, size in readings.groupBy(segment).count().collect()]
+    window = SplitWindow(["key"], ["position"], like=readings)
+    sizes = values(window.segment_sizes(readings), "count")
     assert max(sizes) <= sum(sizes) / 16
 
 
