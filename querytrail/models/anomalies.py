@@ -7,7 +7,7 @@ itself. Accounts with little history lean on the habits of the whole fleet.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.functions.clock import HOUR, event_utime, floor_div
+from querytrail.functions.clock import DAY, HOUR, event_utime, floor_div
 from querytrail.schema import CONNECTION
 from querytrail.sources.files import checkpoint
 
@@ -19,55 +19,71 @@ _FLEET_WEIGHT = 5
 
 # Signals are logarithms. This least spread keeps tiny deviations of a uniform account harmless.
 _MIN_SPREAD = 0.3
+
+# Every connection is credited with this many usual habits, so that one oddity proves little.
+_ASSUMED_USUAL_HABITS = 2
 _HOURS_PER_SLOT = 3
 
+# Lock timeout, deadlock and time limit: the server's trouble rather than the client's doing.
+_SERVER_ERRORS = [1205, 1213, 3024]
+
 
-def _surprise(events: DataFrame, habit: Column, accounts: DataFrame, fleet_size: int) -> DataFrame:
-    """Per connection, the mean of -log(share of its peers that have each of its habits)."""
-    habits = checkpoint(events.select(*_SESSION, habit.alias("habit")).distinct())
-    in_account = habits.groupBy("user", "habit").agg(F.count("*").alias("in_account"))
+def _surprise(habits: DataFrame, accounts: DataFrame, fleet_size: int) -> DataFrame:
+    """Per connection, how much rarer its habits are among its peers than the account's usually."""
+    in_account = checkpoint(habits.groupBy("user", "habit").agg(F.count("*").alias("in_account")))
     in_fleet = in_account.groupBy("habit").agg(F.sum("in_account").alias("in_fleet"))
-    share = (F.col("in_account") - 1 + _FLEET_WEIGHT * F.col("in_fleet") / fleet_size) / (
-        F.col("connections") - 1 + _FLEET_WEIGHT
+    peers_with_habit = F.col("in_account") - 1 + _FLEET_WEIGHT * F.col("in_fleet") / fleet_size
+    peers = F.col("connections") - 1 + _FLEET_WEIGHT
+    rarities = (
+        in_account.join(in_fleet, "habit")
+        .join(accounts, "user")
+        .withColumn("rarity", F.log(peers / peers_with_habit))
+    )
+    usual = rarities.groupBy("user").agg(
+        (F.sum(F.col("rarity") * F.col("in_account")) / F.sum("in_account")).alias("usual")
     )
-    rarity = in_account.join(in_fleet, "habit").join(accounts, "user")
     return (
-        habits.join(rarity.select("user", "habit", share.alias("share")), ["user", "habit"])
+        habits.join(rarities.join(usual, "user"), ["user", "habit"])
         .groupBy(*_SESSION)
-        .agg(F.avg(-F.log("share")))
+        .agg(F.sum(F.col("rarity") - F.col("usual")) / (F.count("*") + _ASSUMED_USUAL_HABITS))
     )
 
 
 def _signals(events: DataFrame) -> DataFrame:
     """One row per connection with its totals and the four signals; greater is more suspicious."""
+    time_of_day = floor_div(F.pmod(event_utime(), F.lit(DAY)), _HOURS_PER_SLOT * HOUR)
     sessions = checkpoint(
         events.groupBy(*_SESSION).agg(
             F.min("event_time").alias("first_seen"),
             F.max("event_time").alias("last_seen"),
             F.count("*").alias("statements"),
             F.count_if(F.col("status") != 0).alias("failed"),
+            F.count_if(~F.col("status").isin(0, *_SERVER_ERRORS)).alias("refused"),
             F.sum("rows_sent").alias("rows_sent"),
-            F.sum("bytes_sent").alias("bytes_sent"),
+            F.collect_set(time_of_day).alias("times_of_day"),
         )
     )
     accounts = sessions.groupBy("user").agg(F.count("*").alias("connections"))
     fleet_size = sessions.count()
-    time_of_day = floor_div(event_utime(), _HOURS_PER_SLOT * HOUR) % (24 // _HOURS_PER_SLOT)
-    shapes = _surprise(events, F.xxhash64("digest_hash"), accounts, fleet_size)
-    hours = _surprise(events, time_of_day, accounts, fleet_size)
+    shapes = events.select(*_SESSION, F.xxhash64("digest_hash").alias("habit")).distinct()
+    hours = sessions.select(*_SESSION, F.explode("times_of_day").alias("habit"))
+    rare_shapes = _surprise(checkpoint(shapes), accounts, fleet_size).toDF(*_SESSION, "rare_shapes")
+    odd_hours = _surprise(hours, accounts, fleet_size).toDF(*_SESSION, "odd_hours")
     return (
-        sessions.join(shapes.toDF(*_SESSION, "rare_shapes"), _SESSION)
-        .join(hours.toDF(*_SESSION, "odd_hours"), _SESSION)
-        .withColumn("errors", F.log1p(F.pow("failed", 2) / F.col("statements")))
-        .withColumn("data_volume", F.log1p("bytes_sent"))
+        sessions.drop("times_of_day")
+        .join(rare_shapes, _SESSION)
+        .join(odd_hours, _SESSION)
+        .withColumn("errors", F.log1p(F.pow("refused", 2) / F.col("statements")))
+        .withColumn("data_volume", F.log1p("rows_sent"))
     )
 
 
-def detect_unusual_connections(events: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """Score every connection, name the main ``reason``, and flag scores over the threshold.
+def detect_unusual_connections(events: DataFrame, threshold: float = 5.0) -> DataFrame:
+    """Score every connection, name the main ``reason``, and flag the ``unusual`` ones.
 
-    Each signal is given in standard deviations above the account's norm, and ``score`` is the
-    length of the vector of those that are positive.
+    Each signal is given in standard deviations above the account's norm. ``score`` sums
+    log(1 + z^2) over the positive ones, so being odd in several ways outranks one fluke. A
+    connection is flagged if its score, or any signal alone, exceeds the threshold.
     """
     sessions = checkpoint(_signals(events))
     moments = {name: F.col(name) for name in _SIGNALS} | {
@@ -89,13 +105,14 @@ def detect_unusual_connections(events: DataFrame, threshold: float = 4.0) -> Dat
         variance = peer_mean(f"{name}_squared") - F.pow(peer_mean(name), 2)
         return (F.col(name) - peer_mean(name)) / F.sqrt(F.greatest(variance, F.lit(_MIN_SPREAD**2)))
 
-    score = F.sqrt(sum(F.pow(F.greatest(name, F.lit(0)), 2) for name in _SIGNALS))
+    score = sum(F.log1p(F.pow(F.greatest(name, F.lit(0)), 2)) for name in _SIGNALS)
     strongest = F.greatest(
         *[F.struct(F.col(name).alias("size"), F.lit(name).alias("name")) for name in _SIGNALS]
     )
+    is_unusual = F.greatest(score, strongest["size"]) > threshold
     return (
         sessions.join(accounts, "user")
         .withColumns({name: deviation(name) for name in _SIGNALS})
-        .withColumns({"score": score, "reason": strongest["name"], "unusual": score > threshold})
+        .withColumns({"score": score, "reason": strongest["name"], "unusual": is_unusual})
         .drop("connections", "sums")
     )

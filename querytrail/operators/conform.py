@@ -85,9 +85,9 @@ def narrow_counters(events: DataFrame) -> DataFrame:
 
 
 def truncate_statements(
-    events: DataFrame, max_bytes: Column | int = Settings.statement_max_bytes
+    events: DataFrame, max_bytes: Column | int | None = Settings.statement_max_bytes
 ) -> DataFrame:
-    """Cut ``query`` to a number of bytes, fixed or per row, never splitting a character."""
+    """Cut ``query`` to a byte limit, fixed or per row, at a character's end. None is no limit."""
     return events.withColumn("query", utf8_prefix(F.col("query"), F.lit(max_bytes)))
 
 

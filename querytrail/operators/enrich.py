@@ -4,6 +4,8 @@ A value that the feed supplies always stays. Derived shapes and hashes follow th
 rules, so they need not equal what a server would have sent for the same statement.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,9 +25,12 @@ def _fill(events: DataFrame, name: str, derived: Column) -> DataFrame:
     return events.withColumn(name, F.when(is_supplied(name), F.col(name)).otherwise(derived))
 
 
-def redact_statements(events: DataFrame) -> DataFrame:
-    """Mask the password literals in ``query``."""
-    return events.withColumn("query", statements.mask_secrets(_query()))
+def redact_statements(events: DataFrame, rules: Mapping[str, str] | None = None) -> DataFrame:
+    """Mask the password literals in ``query``, then apply any {Java pattern: replacement} rules."""
+    query = statements.mask_secrets(_query())
+    for pattern, replacement in (rules or {}).items():
+        query = F.regexp_replace(query, pattern, replacement)
+    return events.withColumn("query", query)
 
 
 def digest_statements(events: DataFrame) -> DataFrame:

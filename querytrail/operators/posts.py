@@ -129,9 +129,14 @@ class Inbox(StoredTable):
         super().__init__(spark, path, _LINE_SCHEMA, partition_by="verdict")
 
     def take_in(self, posts: DataFrame) -> None:
-        """Parse and keep the requests that have not been seen before."""
+        """Parse and keep the requests that have not been seen before.
+
+        Bodies compress so well that file splits are a poor measure of the parsing they cause,
+        so they are spread evenly first.
+        """
         unseen = posts.join(self.read().select("request_id").distinct(), "request_id", "left_anti")
-        self.append(parse_posts(unseen), self.next_batch(self.path))
+        lines = parse_posts(unseen.hint("rebalance", "request_id"))
+        self.append(lines, self.next_batch(self.path))
 
     def accepted(self) -> DataFrame:
         """The accepted events, with the request and line that each came from."""
@@ -160,8 +165,10 @@ def merge_missing_posts(posts: DataFrame, inbox: Inbox, archive: Archive) -> Dat
     that was posted three times and is stored once gets two more rows. A body that was sent
     several times counts once.
     """
-    inbox.take_in(posts.groupBy("body").agg(F.min("request_id").alias("request_id")))
-    lines = _identified(inbox.accepted())
+    copies = posts.groupBy(fingerprint("body"))
+    originals = checkpoint(copies.agg(F.min("request_id").alias("request_id")).select("request_id"))
+    inbox.take_in(posts.join(originals, "request_id", "left_semi"))
+    lines = _identified(inbox.accepted().join(originals, "request_id", "left_semi"))
     days = archive.partitions_in(lines.select(event_date()))
 
     def with_stored_count(counts: DataFrame, name: str) -> DataFrame:

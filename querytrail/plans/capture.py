@@ -8,7 +8,6 @@ from querytrail.operators import batching, conform, counters, enrich, live_setti
 from querytrail.operators.conform import distinct_events
 from querytrail.reports import feed as feed_reports
 from querytrail.sources import tables
-from querytrail.sources.files import scratch_folder
 from querytrail.sources.tables import read_checked, read_table
 
 
@@ -21,10 +20,13 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hand the feed over as JSON files and take it in again with its declared schema."""
-    path = f"{scratch_folder(spark, 'ingest')}/feed"
-    _feed(spark, data_dir).write.json(path)
-    return tables.ingest_events(spark, path, "json")
+    """Take in the feed with its declared schema, and count each server's rows and seq range."""
+    feed = tables.ingest_events(spark, tables.table_path(data_dir, "statement_feed"))
+    return feed.groupBy("source_id").agg(
+        F.count("*").alias("received"),
+        F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"),
+    )
 
 
 def validate_feed(spark: SparkSession, data_dir: str) -> DataFrame:

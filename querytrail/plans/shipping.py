@@ -16,7 +16,8 @@ from querytrail.sources.files import checkpoint, scratch_folder
 from querytrail.sources.stored_table import Batch
 from querytrail.sources.tables import read_checked, read_table
 from querytrail.sources.task_io import SpoolSender
-from querytrail.streaming.delivery import Delivery, FleetDelivery, ship
+from querytrail.streaming.delivery import Delivery, ship
+from querytrail.streaming.fleet import FleetDelivery
 from querytrail.streaming.replay import growing_streams, replay
 from querytrail.streaming.sinks import HttpSink, RefusingSink
 
@@ -87,7 +88,8 @@ def stream_switched_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
     replay(lambda feed: open_service().job(feed), _feed_replay(spark, data_dir))
     counts = [F.sum(name).alias(name) for name in ("captured", "rejected", "pending", "archived")]
-    return open_service().ledger.read().groupBy("source_id", "transport").agg(*counts)
+    entries = open_service().ledger.read().where("captured > 0")
+    return entries.groupBy("source_id", "transport").agg(*counts)
 
 
 def _events_per_day(*stores: DataFrame) -> DataFrame:

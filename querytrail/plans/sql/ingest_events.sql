@@ -1 +1,3 @@
-SELECT * FROM statement_feed
+SELECT source_id, count(*) AS received, min(seq) AS first_seq, max(seq) AS last_seq
+FROM statement_feed
+GROUP BY ALL

@@ -10,7 +10,7 @@ from querytrail.operators import maintenance, posts
 from querytrail.operators.conform import accepted_events
 from querytrail.operators.summaries import DailyRollup, ThinnedArchive
 from querytrail.reports import search
-from querytrail.reports.storage import differing_rows
+from querytrail.reports.storage import differing_rows, layout_report
 from querytrail.schema import CONNECTION
 from querytrail.session import run_together
 from querytrail.sources import text_files
@@ -46,6 +46,11 @@ def append_columnar(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored_history(spark, data_dir).read()
 
 
+def layout_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the unordered history, and check that each file holds one day in time order."""
+    return layout_report(_stored_history(spark, data_dir).read())
+
+
 def backfill_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed to the stored history twice, which counts once, and summarize each day."""
     archive = _stored_history(spark, data_dir)

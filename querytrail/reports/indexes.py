@@ -32,17 +32,18 @@ def _name_pairs(pattern: str) -> Column:
     return F.arrays_zip(groups[0].alias("first"), groups[1].alias("second"))
 
 
-def _scanning_shapes(events: DataFrame) -> DataFrame:
-    """The shapes whose latest execution lacked an index, with the reads that went to waste."""
+def _shape_costs(events: DataFrame) -> DataFrame:
+    """Per shape, the reads that went to waste, and whether its latest execution still scanned."""
     scans = F.expr("no_index_used OR no_good_index_used OR select_full_join > 0")
     waste = F.expr("greatest(read_rnd_next - rows_sent - rows_affected, 0)")
-    shapes = events.where("status = 0").groupBy(*_SHAPE).agg(
-        F.count_if(scans).alias("executions"),
+    last_scan = F.max(F.when(scans, F.col("event_time")))
+    successes = events.where("status = 0")
+    return successes.groupBy(*_SHAPE).agg(
+        F.count("*").alias("executions"),
         F.sum(F.when(scans, waste)).alias("reads"),
         F.sum(F.when(scans, F.col("query_time_secs"))).alias("secs"),
-        (F.max(F.when(scans, F.col("event_time"))) == F.max("event_time")).alias("still_scans"),
+        last_scan.eqNullSafe(F.max("event_time")).alias("still_scans"),
     )
-    return shapes.where("still_scans AND reads > 0")
 
 
 def _candidates(shapes: DataFrame) -> DataFrame:
@@ -84,20 +85,24 @@ def _candidates(shapes: DataFrame) -> DataFrame:
 def recommend_indexes(events: DataFrame, per_table: int = 3) -> DataFrame:
     """Each table's most rewarding new indexes, by the full-scan reads they would have saved.
 
-    A shape's wasted reads are shared equally among its candidates. An index that is the start
-    of a longer candidate is folded into it, since the longer one serves both.
+    A shape's wasted reads are shared equally among its candidates. An index is taken to exist
+    already if most of the statements that would use it run without scanning. One that is the
+    start of a longer candidate is folded into it, since the longer one serves both.
     """
     sharers = F.count("*").over(Window.partitionBy(*_SHAPE))
+    scans = F.col("still_scans")
     candidates = checkpoint(
-        _candidates(_scanning_shapes(events))
+        _candidates(_shape_costs(events))
         .withColumns({"reads": F.col("reads") / sharers, "secs": F.col("secs") / sharers})
         .groupBy("table_name", "columns")
         .agg(
-            F.count("*").alias("shapes"),
-            F.sum("executions").alias("executions"),
-            F.sum(F.floor("reads")).alias("saved_reads"),
-            F.sum("secs").alias("scan_secs"),
+            F.count_if(scans).alias("shapes"),
+            F.sum(F.when(scans, F.col("executions"))).alias("executions"),
+            F.sum("executions").alias("all_executions"),
+            F.sum(F.when(scans, F.floor("reads"))).alias("saved_reads"),
+            F.sum(F.when(scans, F.col("secs"))).alias("scan_secs"),
         )
+        .where("saved_reads > 0 AND executions * 2 > all_executions")
     )
     starts = F.transform("columns", lambda _, place: F.slice("columns", 1, place + 1))
     longest_first = F.struct(F.size("columns"), "saved_reads", "columns")

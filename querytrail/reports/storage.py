@@ -1,11 +1,12 @@
-"""Checks on stored copies of the archive: their columns, and how they differ from the source."""
+"""Checks on stored copies of the archive: their columns, their layout and their fidelity."""
 
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from querytrail.functions.clock import event_utime, utc_date
 from querytrail.schema import EVENT_COLUMNS
 
 
@@ -24,6 +25,27 @@ def column_profile(events: DataFrame) -> DataFrame:
     )
 
 
+def layout_report(stored: DataFrame) -> DataFrame:
+    """Per day of an archive scan: events, and those in the wrong day or out of their file's order."""
+    placed = stored.select(
+        "event_date",
+        "event_time",
+        F.input_file_name().alias("file"),
+        F.input_file_block_start().alias("split"),
+        F.monotonically_increasing_id().alias("place"),
+    )
+    previous = F.lag("event_time").over(Window.partitionBy("file").orderBy("split", "place"))
+    return (
+        placed.withColumn("previous", previous)
+        .groupBy("event_date")
+        .agg(
+            F.count("*").alias("events"),
+            F.count_if(utc_date(event_utime()) != F.col("event_date")).alias("misplaced"),
+            F.count_if(F.col("event_time") < F.col("previous")).alias("out_of_order"),
+        )
+    )
+
+
 def differing_rows(source: DataFrame, copies: Mapping[int, DataFrame]) -> DataFrame:
     """Per ``copy``, the number of rows that it and the source do not share, counting repeats.
 

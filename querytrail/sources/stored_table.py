@@ -6,7 +6,8 @@ Spark writes every change to a folder of its own. One small file then makes it v
     <table>/_commits/<number>.json
 
 A job that dies before that file exists has changed nothing, and a batch that is named in
-one is never applied again. A table takes one writing process at a time; any number may read.
+one is never applied again. Jobs may write side by side where a rename never replaces a file,
+as on HDFS. Elsewhere, run one writing job per table at a time.
 """
 
 import json
@@ -26,6 +27,8 @@ SNAPSHOT_EVERY = 50
 # Parquet 1.16 fails on large LZ4 dictionary pages when it tests a filter against them.
 READ_OPTIONS = {"parquet.filter.dictionary.enabled": "false"}
 
+_COMPACTED = "compacted"
+
 Change = Callable[[DataFrame], DataFrame]
 
 
@@ -57,8 +60,7 @@ class StoredTable:
         self.partition_by = partition_by
         self._folders: dict[str, str] = {}
         self._batches: dict[str, int] = {}
-        commits = len(files.list_names(spark, f"{self.path}/_commits"))
-        self._next_commit = max(commits - 1, 0) // SNAPSHOT_EVERY * SNAPSHOT_EVERY
+        self._next_commit = self._last_snapshot()
 
     def folders(self, partitions: Iterable[str] | None = None) -> dict[str, str]:
         """The data folders of the given partitions or of all, each with its commit's label."""
@@ -122,20 +124,19 @@ class StoredTable:
         Retired folders are deleted if this process wrote them. Older ones stay on disk,
         and ``leftover_folders`` names them for their owner.
         """
-        retire = set(retire)
-        self._catch_up()
-        if self.holds(batch) or not retire <= self._folders.keys():
-            raise RuntimeError(f"another job changed {self.path} meanwhile; run this one again")
-        entry = {
-            "add": dict.fromkeys(add, label),
-            "retire": sorted(retire),
-            "batches": dict([batch] if batch else []),
-        }
-        if self._next_commit % SNAPSHOT_EVERY == 0:
-            entry["add"] = self._folders | entry["add"]
-            entry["batches"] = self._batches | entry["batches"]
-        if not files.create_text(self.spark, self._next_commit_path(), json.dumps(entry)):
-            raise RuntimeError(f"another job is writing to {self.path}")
+        added, retire = dict.fromkeys(add, label), sorted(retire)
+        while True:
+            self._catch_up()
+            is_repeat = batch and batch.number <= self._batches.get(batch.writer, -1)
+            if is_repeat or not self._folders.keys() >= set(retire):
+                raise RuntimeError(f"another job changed {self.path} meanwhile; run this again")
+            entry = {"add": added, "retire": retire, "batches": dict([batch] if batch else [])}
+            if self._next_commit % SNAPSHOT_EVERY == 0:
+                entry["add"] = self._folders | entry["add"]
+                entry["batches"] = self._batches | entry["batches"]
+            path = self._commit_path(self._next_commit)
+            if files.create_text(self.spark, path, json.dumps(entry)):
+                break
         self._apply(entry)
         for folder in retire:
             files.discard(self.spark, f"{self.path}/{folder}")
@@ -152,7 +153,7 @@ class StoredTable:
         if self.holds(batch):
             return
         old = self.folders(partitions)
-        rows = change(self.scan(old)).hint("rebalance", self.partition_by)
+        rows = self._in_even_files(change(self.scan(old)))
         self.commit(self.stage(rows), retire=old, batch=batch)
 
     def upsert(
@@ -174,6 +175,12 @@ class StoredTable:
                 touched = self.partitions_in(self.read().join(updates, list(keys), "left_semi"))
         self.rewrite(touched, lambda stored: combine(stored.unionByName(updates)), batch)
 
+    def compact(self, at_least: int = 2) -> None:
+        """Merge what was added since the last compaction, once that is so many folders."""
+        small = [folder for folder, label in self.folders().items() if label != _COMPACTED]
+        if len(small) >= at_least:
+            self.commit(self.stage(self._in_even_files(self.scan(small))), small, label=_COMPACTED)
+
     def partitions_in(self, rows: DataFrame) -> list[str]:
         """The partition values that occur in some rows."""
         return [str(row[0]) for row in rows.select(self.partition_by).distinct().collect()]
@@ -197,12 +204,25 @@ class StoredTable:
         """The table's columns of some rows, in the table's order."""
         return rows.selectExpr(*[f"`{name}`" for name in self.schema.names])
 
-    def _next_commit_path(self) -> str:
-        return f"{self.path}/_commits/{self._next_commit:012d}.json"
+    def _in_even_files(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", *filter(None, [self.partition_by]))
+
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/_commits/{number:012d}.json"
+
+    def _last_snapshot(self) -> int:
+        """The number of the newest commit that lists the whole table, without listing the log."""
+        number, stride = 0, SNAPSHOT_EVERY
+        while stride >= SNAPSHOT_EVERY:
+            if files.exists(self.spark, self._commit_path(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return number
 
     def _catch_up(self) -> None:
-        while files.exists(self.spark, self._next_commit_path()):
-            self._apply(json.loads(files.read_text(self.spark, self._next_commit_path())))
+        while files.exists(self.spark, path := self._commit_path(self._next_commit)):
+            self._apply(json.loads(files.read_text(self.spark, path)))
 
     def _apply(self, entry: dict) -> None:
         self._folders |= entry["add"]

@@ -40,7 +40,7 @@ def ingest_events(
 
     A record that does not fit the feed's schema fails the read instead of turning into nulls.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = prepare(spark).readStream if streaming else prepare(spark).read
     reader = reader.schema(TABLE_SCHEMAS["statement_feed"]).format(file_format)
     return reader.option("mode", "FAILFAST").options(**options).load(path)
 

@@ -71,7 +71,8 @@ def live_counter_deltas(totals: DataFrame, path: str) -> LiveTable:
 
     def apply(rows: DataFrame, batch: Batch) -> None:
         events = checkpoint(distinct_events(rows, *schema.names[2:]))
-        known = last_totals.read().join(events.select(*connection).distinct(), connection)
+        active = events.select(*connection).distinct()
+        known = checkpoint(last_totals.read().join(active, connection))
         seen_up_to = known.select(*connection, F.col("seq").alias("last_seq"))
         fresh = events.join(seen_up_to, connection, "left")
         fresh = fresh.where("last_seq IS NULL OR seq > last_seq")

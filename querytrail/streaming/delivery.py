@@ -26,14 +26,12 @@ from pyspark.sql.types import ArrayType
 from querytrail.functions.clock import utc_date
 from querytrail.operators import conform
 from querytrail.operators.batching import admit_oldest
-from querytrail.operators.enrich import enrich_events
-from querytrail.operators.live_settings import route_by_source
+from querytrail.operators.enrich import enrich_events, redact_statements
 from querytrail.reports.ledger import batch_states
 from querytrail.schema import (
     BIGINT,
     CAPTURED_TYPES,
     DATE,
-    FEED_TYPES,
     LEDGER_TYPES,
     STRING,
     TABLE_SCHEMAS,
@@ -67,6 +65,7 @@ _ROUTE_SETTINGS = [
     "queue_capacity",
 ]
 _MAX_ERROR_LENGTH = 1_000
+_FLUSHES_PER_COMPACTION = 120
 
 
 class Delivery:
@@ -127,9 +126,13 @@ class Delivery:
         routes = [(case.transport, case.addressed) for case in cases if case.fate == "outgoing"]
         steps = [partial(self._deliver, events, routes, batch, settings)]
         if any(case.fate == "rejected" for case in cases):
-            steps.append(partial(self.quarantine.append, conform.rejected_rows(captured), batch))
+            rejected = conform.rejected_rows(captured)
+            rejected = redact_statements(rejected) if self._enrich else rejected
+            steps.append(partial(self.quarantine.append, rejected, batch))
         run_together(self.spark, *steps)
         self._record(tally if cases else self._empty_tally(batch, settings), batch)
+        for records in (self.ledger, self.quarantine):
+            records.compact(at_least=_FLUSHES_PER_COMPACTION)
 
     def redeliver(self) -> None:
         """Try all pending events again, in one batch; run this while the stream is stopped.
@@ -261,44 +264,6 @@ def _tally(captured: DataFrame) -> DataFrame:
     )
 
 
-class FleetDelivery(Delivery):
-    """Delivers each row under the settings that its own server had when the row arrived.
-
-    ``read_changes`` returns the log of setting changes and is asked once per batch;
-    ``settings`` holds what a server has before its first change. The ledger gets one row per
-    batch, server and transport.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        target: str,
-        settings: Settings,
-        read_changes: Callable[[], DataFrame],
-        **options,
-    ):
-        super().__init__(spark, target, settings, **options)
-        self._read_changes = read_changes
-        schema = struct_of(**FEED_TYPES, transport=STRING, address=STRING)
-        self._routed = StoredTable(spark, f"{target}/routed", schema)
-
-    def _capture(self, rows: DataFrame, batch: Batch, settings: Settings) -> DataFrame:
-        # Routes are stored before anything is sent: a change that is logged late must not
-        # move the rows of a replayed batch to another sink.
-        if not self._routed.holds(batch):
-            staged = self._routed.stage(route_by_source(rows, self._read_changes(), settings))
-            self._routed.commit(staged, retire=self._routed.folders(), batch=batch)
-        key = F.concat_ws("/", F.lit(batch.key), "transport", "source_id")
-        return self._routed.read().withColumns(
-            {"batch_key": key, "ledger_source": F.col("source_id")}
-        )
-
-    def _readdress(self, events: DataFrame, settings: Settings) -> DataFrame:
-        """Pending events keep their server's address; only those without one get the default."""
-        unaddressed = super()._readdress(events.where("address = ''"), settings)
-        return events.where("address != ''").unionByName(unaddressed)
-
-
 def ship(feed: DataFrame, target: str, settings: Settings, **options) -> StreamJob:
     """The job that delivers a feed stream to a target folder; ``start`` or ``drain`` it."""
     return Delivery(feed.sparkSession, target, settings, **options).job(feed)

@@ -125,11 +125,20 @@ def connection_sessions(feed: DataFrame, path: str, idle_minutes: int = 5) -> Li
         marked = pieces.withColumn("follows_pause", follows_pause)
         return add_up(marked, F.count_if("follows_pause").over(in_order))
 
+    def days_touched_by(pieces: DataFrame) -> list[str]:
+        reach = pieces.groupBy(*connection).agg(
+            (F.min(F.unix_micros("session_start")) - idle).alias("low"),
+            (F.max(F.unix_micros("last_start")) + idle).alias("high"),
+        )
+        earliest = reach.agg(utc_date(F.min("low"))).first()[0]
+        recent = table.read(day for day in table.partitions() if earliest and day >= str(earliest))
+        is_near = F.expr("unix_micros(last_start) >= low AND unix_micros(session_start) <= high")
+        return table.partitions_in(recent.join(reach, connection).where(is_near))
+
     def apply(rows: DataFrame, batch: Batch) -> None:
         pieces = checkpoint(add_up(rows, floor_div(F.unix_micros("session_start"), idle)))
-        earliest = pieces.agg(utc_date(F.min(F.unix_micros("session_start")) - idle)).first()[0]
-        within_reach = [day for day in table.partitions() if earliest and day >= str(earliest)]
-        table.rewrite(within_reach, lambda stored: join_up(stored.unionByName(pieces)), batch)
+        days = days_touched_by(pieces) if table.folders() else []
+        table.rewrite(days, lambda stored: join_up(stored.unionByName(pieces)), batch)
 
     statements = _dated_events(feed.where("connection_id IS NOT NULL")).select(
         *connection,
@@ -273,14 +282,20 @@ def unflushed_events(
         )
         slots.append(new_slots.agg(F.min(utime).alias("first"), F.max(utime).alias("last")), batch)
 
-        affected = F.array(utc_date(utime), utc_date(utime - limit))
-        days = table.partitions_in(rows.select(F.explode(affected).alias("arrival_date")))
-        following = [str(date.fromisoformat(day) + timedelta(days=1)) for day in days]
-        flushes = slots.read(days + following)
+        # Listed events have met all earlier flushes, so only the batch's own period matters.
+        first, last, days = rows.agg(
+            F.min(floor_div(utime, limit)),
+            F.max(floor_div(utime, limit)) + 1,
+            F.array_union(F.collect_set(utc_date(utime)), F.collect_set(utc_date(utime - limit))),
+        ).first()
+        nearby_days = [str(day + timedelta(days=ahead)) for day in days for ahead in (0, 1)]
+        flushes = slots.read(nearby_days).where(F.col("slot").between(F.lit(first), F.lit(last)))
         events = rows.where("seq IS NOT NULL").select(
             "source_id", "seq", utime.alias("arrival_utime"), utc_date(utime).alias("arrival_date")
         )
-        table.rewrite(days, lambda listed: unserved(listed.unionByName(events), flushes), batch)
+        table.rewrite(
+            map(str, days), lambda listed: unserved(listed.unionByName(events), flushes), batch
+        )
 
     arrivals = feed.selectExpr("source_id", "seq", "arrival_utime AS utime")
     deliveries = attempts.where("ok AND archived > 0").selectExpr(

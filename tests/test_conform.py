@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from querytrail.operators import conform
 from querytrail.operators.batching import bound_batches, shed_overflow
 from querytrail.operators.counters import counter_deltas
+from querytrail.operators.enrich import redact_statements
 from querytrail.reports.feed import validate_feed
 from querytrail.reports.search import audit_counters
 from querytrail.schema import TABLE_SCHEMAS
@@ -75,6 +76,19 @@ def test_narrow_counters_wrap_and_wide_ones_do_not(spark):
     assert (row.warning_count, row.status, row.sort_rows) == (5, 1, 2**40)
 
 
+def test_a_limit_of_zero_empties_the_text_and_none_keeps_it(spark):
+    feed = feed_of(spark, [feed_row(1, query="x" * 5_000)])
+    assert values(conform.truncate_statements(feed, 0), "query") == [""]
+    assert values(conform.truncate_statements(feed, None), "query") == ["x" * 5_000]
+
+
+def test_redaction_takes_further_rules(spark):
+    # The password and the key are made up for this test.
+    feed = feed_of(spark, [feed_row(1, query="SET PASSWORD = 'tulip', api = 'key-123'")])
+    redacted = redact_statements(feed, {r"key-\d+": "<key>"})
+    assert values(redacted, "query") == ["SET PASSWORD = <secret>, api = '<key>'"]
+
+
 def test_a_missing_user_is_an_error_or_empty_but_never_the_session_user(spark):
     anonymous = events_of(spark, [event_row()]).drop("user")
     with pytest.raises(ValueError, match="user"):

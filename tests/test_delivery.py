@@ -13,7 +13,8 @@ from querytrail.sources.http import spooled_events
 from querytrail.sources.stored_table import Batch
 from querytrail.sources.tables import ingest_events
 from querytrail.sources.task_io import Reply, SpoolSender
-from querytrail.streaming.delivery import Delivery, FleetDelivery
+from querytrail.streaming.delivery import Delivery
+from querytrail.streaming.fleet import FleetDelivery
 from querytrail.streaming.sinks import RefusingSink
 from tests import brute_force
 from tests.builders import NOON, as_dicts, feed_of, feed_row, frame, land, values
@@ -191,7 +192,9 @@ def test_enrichment_sees_the_whole_masked_text_before_the_cut(spark, target):
     # The password is made up for this test.
     text = "/*" + "x" * 4_060 + "*/ set PASSWORD = 'tulip-42 and much more' /*" + "y" * 99 + "*/ end"
     delivery = Delivery(spark, target, ON, enrich=True)
-    delivery.flush(feed_of(spark, [feed_row(1, query=text, digest_text=None)]), FIRST)
+    rows = [feed_row(1, query=text, digest_text=None), feed_row(2, query=text, port=-1)]
+    delivery.flush(feed_of(spark, rows), FIRST)
+    assert "tulip" not in delivery.quarantine.read().first().query
     stored = delivery.archive.read().first()
     assert len(stored.query) == 4_096 and "<secret>" in stored.query and "tulip" not in stored.query
     assert (stored.sql_command, stored.digest_text) == ("SET", "set PASSWORD = < secret > end")

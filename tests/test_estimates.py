@@ -151,12 +151,12 @@ def test_a_steady_daily_job_is_forecast_without_looking_ahead(spark):
 
 def test_probing_and_bulk_copying_stand_out_but_routine_exports_do_not(spark):
     def session(number, user="web", **columns):
-        usual = {"user": user, "connection_id": number, "bytes_sent": 900 + number}
+        usual = {"user": user, "connection_id": number, "rows_sent": 900 + number}
         return [event_row(**{"digest_hash": f"{user}{n}"} | usual | columns) for n in range(4)]
 
     rows = [row for number in range(200) for row in session(number)]
-    rows += [row for number in range(200, 230) for row in session(number, "backup", bytes_sent=10**9)]
-    rows += session(900, digest_hash="probe", status=1064) + session(901, bytes_sent=10**9)
+    rows += [row for number in range(200, 230) for row in session(number, "backup", rows_sent=10**9)]
+    rows += session(900, digest_hash="probe", status=1064) + session(901, rows_sent=10**9)
     scored = anomalies.detect_unusual_connections(events_of(spark, rows))
     reasons = dict(scored.where("unusual").select("connection_id", "reason").collect())
     assert scored.count() == 232 and reasons.keys() == {900, 901}
@@ -182,6 +182,7 @@ def test_index_advice_follows_filters_joins_and_sort_orders(spark):
         scan(""),
         scan(repaired),
         scan(repaired, 0, NOON + 1, scans=False),
+        scan(f"{repaired} AND SLEEP ( ? )", 10**9),
     ]
     advice = recommend_indexes(events_of(spark, rows))
     assert sorted(advice.select("table_name", "rank", "index_columns", "saved_reads").collect()) == [

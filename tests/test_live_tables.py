@@ -1,5 +1,6 @@
 """Live tables end up the same however their streams are ordered, cut, stopped or replayed."""
 
+import os
 from functools import partial
 from random import Random
 
@@ -9,6 +10,8 @@ from querytrail.functions.clock import MINUTE, SECOND
 from querytrail.plans import reference_sql
 from querytrail.sources.tables import read_stream, read_table
 from querytrail.streaming import cleaning, monitors
+from querytrail.streaming.jobs import StreamJob
+from querytrail.streaming.replay import growing_streams, replay
 from tests.builders import NOON, feed_row, land, read_rows, values
 from tests.comparison import assert_matches_sql
 from tests.faults import dying_before_commit
@@ -77,6 +80,21 @@ def test_counters_survive_late_repeats_and_a_crash_between_their_tables(spark, a
     assert_matches_sql(restart().read(), reference_sql("counter_deltas"), awkward_dir)
 
 
+def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
+    rows = read_rows(awkward_dir, "flush_log")
+    for part in range(4):
+        land(tmp_path / "flush_log.parquet", "flush_log", rows[part::4])
+    os.utime(tmp_path / "flush_log.parquet" / "3.parquet", (1, 1))
+    runs = growing_streams(spark, str(tmp_path), "flush_log", "flush_utime")
+    batches = []
+
+    def count_batches(stream):
+        return StreamJob(stream, lambda rows, _: batches.append(rows.count()), str(tmp_path / "job"))
+
+    replay(count_batches, runs)
+    assert len(batches) == 2 and sum(batches) == len(rows)
+
+
 @pytest.fixture
 def after_landing(spark, tmp_path):
     """Land feed rows, let a live table catch up, and read it."""

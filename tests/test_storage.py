@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from querytrail.functions.clock import DAY, HOUR
 from querytrail.plans import storage
-from querytrail.reports.storage import column_profile, differing_rows
+from querytrail.reports.storage import column_profile, differing_rows, layout_report
 from querytrail.schema import DICTIONARY_COLUMNS, EVENT_COLUMNS
 from querytrail.sources import files, stored_table, text_files
 from querytrail.sources.archive import Archive, parquet_options
@@ -61,6 +61,15 @@ def test_two_rewrites_of_the_same_folder_cannot_both_win(spark, tmp_path):
     assert values(second.read(), "id") == [5, 6]
 
 
+def test_compaction_merges_new_folders_and_remembers_their_batches(spark, tmp_path):
+    table = numbers(spark, tmp_path)
+    for number in range(5):
+        table.append(spark.range(number, number + 1), Batch("loader", number))
+        table.compact(at_least=2)
+    table.append(spark.range(9), Batch("loader", 0))
+    assert len(table.folders()) == 3 and values(table.read(), "id") == list(range(5))
+
+
 def test_only_folders_of_this_run_are_ever_deleted(spark, tmp_path, monkeypatch):
     table = numbers(spark, tmp_path)
     table.append(spark.range(1))
@@ -99,6 +108,13 @@ def test_archive_files_are_daily_sorted_bounded_and_dictionary_encoded(spark, tm
         assert chunks["event_time"].statistics.has_min_max
 
 
+def test_the_layout_report_notices_disorder(spark, tmp_path):
+    archive = Archive(spark, str(tmp_path))
+    rows = events_of(spark, [event_row(NOON + DAY), event_row(NOON)]).coalesce(1)
+    archive.append(rows.withColumn("event_date", F.expr("DATE '2025-04-14'")))
+    assert layout_report(archive.read()).first()[1:] == (2, 1, 1)
+
+
 def test_equality_filters_work_on_large_lz4_dictionaries(spark, tmp_path):
     rows = [event_row(user=f"{number % 2_000:064d}") for number in range(12_000)]
     archive = Archive(spark, str(tmp_path))
