@@ -23,11 +23,11 @@ _PRIOR_PRECISION = 3.0
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
-    crossed = rows.withColumns({name: F.concat_ws("\n", *parts) for name, parts in _CROSSES.items()})
+    crosses = {name: F.concat_ws("\n", *parts) for name, parts in _CROSSES.items()}
     hasher = FeatureHasher(
         inputCols=[*_INPUTS, *_CROSSES], outputCol="features", numFeatures=_HASH_BUCKETS
     )
-    return hasher.transform(crossed)
+    return hasher.transform(rows.withColumns(crosses))
 
 
 def fit_failure_model(history: DataFrame, path: str) -> None:

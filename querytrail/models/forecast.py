@@ -24,7 +24,7 @@ def forecast_hourly_load(events: DataFrame, start: datetime) -> DataFrame:
     """Forecast the 168 hours from ``start`` for every schema with earlier events.
 
     Only earlier events are learned from. Later ones give ``actual``, which like
-    ``week_before`` is there to judge the forecast by.
+    ``week_before`` is there to measure the forecast against.
     """
     offset = event_utime() - to_utime(start)
     age, statements = F.col("weeks_ago"), F.col("count")

@@ -37,7 +37,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """(``node``, ``component``) for the undirected edges ``low`` < ``high``.
 
     A component is named after its least node, which itself gets no row. Each step hangs every
-    node under its least smaller neighbour and contracts the resulting trees, so the number of
+    node under its least smaller neighbour and collapses the resulting trees, so the number of
     nodes that still have edges halves at least every second step.
     """
     merges = []

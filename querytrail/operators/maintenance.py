@@ -8,7 +8,7 @@ import math
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import DAY, SECOND, day_of, to_utime
@@ -49,6 +49,14 @@ def _days(folders: Iterable[str]) -> list[str]:
     return sorted({partition_of(folder) for folder in folders})
 
 
+def _aged_options(level: int) -> dict[str, str]:
+    return parquet_options(ZSTD) | {"parquet.compression.codec.zstd.level": str(level)}
+
+
+def _aged_label(level: int) -> str:
+    return f"zstd level {level}"
+
+
 def backfill(
     archive: Archive,
     quarantine: StoredTable,
@@ -93,12 +101,19 @@ def expire_events(archive: Archive, as_of: datetime, days: int = RETENTION_DAYS)
     return _days(retired)
 
 
-def _aged_options(level: int) -> dict[str, str]:
-    return parquet_options(ZSTD) | {"parquet.compression.codec.zstd.level": str(level)}
+def _merged_by_day(rows: DataFrame, sizes: list[Row], events_per_file: int) -> DataFrame:
+    """Arrange rows for writing, given each day's (date, events, files).
 
-
-def _aged_label(level: int) -> str:
-    return f"zstd level {level}"
+    Whole files are dealt into groups, so a day never ends up with more files than it had.
+    """
+    groups = {day: min(files, math.ceil(events / events_per_file)) for day, events, files in sizes}
+    entries = ", ".join(f"DATE '{day}', {count}" for day, count in groups.items())
+    group = F.expr(f"pmod(xxhash64(old_file), map({entries})[event_date])")
+    full_files = math.ceil(sum(events for _, events, _ in sizes) / events_per_file)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(sum(groups.values()), max(full_files, cores))
+    dealt = rows.repartition(tasks, "event_date", group)
+    return dealt.sortWithinPartitions("event_date", "event_time")
 
 
 def recompress_aged(
@@ -123,20 +138,8 @@ def recompress_aged(
     old = archive.folders(due)
     rows = archive.scan(old).withColumn("old_file", F.input_file_name())
     sizes = rows.groupBy("event_date").agg(F.count("*"), F.count_distinct("old_file")).collect()
-
-    # Whole files are dealt into groups, so a day never ends up with more files than it had.
-    groups = {day: min(files, math.ceil(events / events_per_file)) for day, events, files in sizes}
-    groups_of_day = F.expr(
-        "map(" + ", ".join(f"DATE '{day}', {count}" for day, count in groups.items()) + ")"
-    )
     expected = {str(day): events for day, events, _ in sizes}
-    full_files = math.ceil(sum(expected.values()) / events_per_file)
-    tasks = min(sum(groups.values()), max(full_files, archive.spark.sparkContext.defaultParallelism))
-    merged = (
-        rows.withColumn("group", F.pmod(F.xxhash64("old_file"), groups_of_day[F.col("event_date")]))
-        .repartition(tasks, "event_date", "group")
-        .sortWithinPartitions("event_date", "event_time")
-    )
+    merged = _merged_by_day(rows, sizes, events_per_file)
     staged = _stage_verified(archive, merged, expected, _aged_options(level))
     archive.commit(staged, old, label=_aged_label(level))
     return due

@@ -10,15 +10,15 @@ from importlib.resources import files
 _SQL_FOLDER = files(__name__) / "sql"
 
 
-def has_reference_sql(name: str) -> bool:
+def has_expected_sql(name: str) -> bool:
     """Whether SQL can state the whole result of the named job."""
     return (_SQL_FOLDER / f"{name}.sql").is_file()
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """DuckDB SQL that states independently what a job returns.
 
     ``{{other}}`` in a file of the ``sql`` folder stands for the text of ``other.sql``.
     """
     text = (_SQL_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{(\w+)\}\}", lambda include: reference_sql(include[1]), text)
+    return re.sub(r"\{\{(\w+)\}\}", lambda include: expected_sql(include[1]), text)

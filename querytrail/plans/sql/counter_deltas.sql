@@ -1,6 +1,8 @@
 WITH cells AS (
     FROM (SELECT DISTINCT * EXCLUDE (arrival_utime, digest_hash) FROM session_totals)
-    UNPIVOT INCLUDE NULLS (total FOR counter IN (COLUMNS(* EXCLUDE (source_id, seq, connection_id))))
+    UNPIVOT INCLUDE NULLS (
+        total FOR counter IN (COLUMNS(* EXCLUDE (source_id, seq, connection_id)))
+    )
 ),
 steps AS (
     SELECT source_id, seq, connection_id, counter,

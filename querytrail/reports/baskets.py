@@ -36,7 +36,8 @@ def frequent_digest_sets(
     min_support: Fraction = Fraction(1, 200),
 ) -> DataFrame:
     """All sets of 2 to ``max_size`` shapes that enough connections have run."""
-    runs = checkpoint(events.where("digest_hash != ''").select(*CONNECTION, "digest_hash").distinct())
+    digested = events.where("digest_hash != ''")
+    runs = checkpoint(digested.select(*CONNECTION, "digest_hash").distinct())
     all_connections = runs.select(*CONNECTION).distinct().count()
     needed = max(min_connections, math.ceil(all_connections * min_support))
     shapes = checkpoint(

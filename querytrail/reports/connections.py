@@ -21,6 +21,10 @@ def _connection_events(feed: DataFrame, *columns: Column) -> DataFrame:
     return distinct_events(connected, "connection_id", "arrival_utime", *columns)
 
 
+def _text() -> Column:
+    return fingerprint("query").alias("text")
+
+
 def _arrival_span() -> Column:
     return F.max_by("arrival_utime", "seq") - F.min_by("arrival_utime", "seq")
 
@@ -66,7 +70,7 @@ def reconstruct_transactions(feed: DataFrame) -> DataFrame:
 
 def retry_chains(feed: DataFrame) -> DataFrame:
     """One row per statement that hit a lock failure, followed through its immediate retries."""
-    events = _connection_events(feed, fed_status().alias("status"), fingerprint("query").alias("text"))
+    events = _connection_events(feed, fed_status().alias("status"), _text())
 
     def is_no_retry(previous: Column, event: Column) -> Column:
         is_retry = previous["status"].isin(LOCK_FAILURES) & (previous["text"] == event["text"])
@@ -98,7 +102,7 @@ def repeated_statement_runs(
 ) -> DataFrame:
     """Runs in which a connection sends one shape again and again instead of one statement."""
     timed = events.withColumn("utime", event_utime())
-    steps = timed.groupBy(*CONNECTION, "utime", "digest_hash", fingerprint("query").alias("text")).agg(
+    steps = timed.groupBy(*CONNECTION, "utime", "digest_hash", _text()).agg(
         F.count("*").alias("executions"), F.sum("query_time_secs").alias("total_secs")
     )
 
@@ -122,9 +126,8 @@ def repeated_statement_runs(
 def cacheable_reads(events: DataFrame, lifetime_secs: int = 60) -> DataFrame:
     """Per shape, the reads that a result cache would have served, and the time they took."""
     order = ["utime", "micros", "digest_hash"]
-    timed = events.where("sql_command = 'SELECT' AND status = 0 AND NOT in_transaction").withColumns(
-        {"text": fingerprint("query"), "utime": event_utime(), "micros": micros()}
-    )
+    eligible = events.where("sql_command = 'SELECT' AND status = 0 AND NOT in_transaction")
+    timed = eligible.withColumns({"text": _text(), "utime": event_utime(), "micros": micros()})
     reads = timed.groupBy("schema", "text", *order).agg(F.count("*").alias("reads"))
     compared = SplitWindow(["schema", "text"], order, like=timed).preceding(
         reads, previous_utime=highest(F.col("utime"))

@@ -69,7 +69,8 @@ def _candidates(shapes: DataFrame) -> DataFrame:
 
     # The leading table is found by its filters; the others are looked up by their join columns.
     lookups = F.when(is_leading, F.array()).otherwise(F.concat(own("join_left"), own("join_right")))
-    filters = F.concat(F.array_sort(F.concat(lookups, own("equality"))), F.slice(own("range"), 1, 1))
+    equalities = F.array_sort(F.concat(lookups, own("equality")))
+    filters = F.concat(equalities, F.slice(own("range"), 1, 1))
     sorting = F.slice(own("order"), 1, F.when(F.size(own("range")) == 0, 1).otherwise(0))
     return (
         tables.where(F.size(filters) > 0)

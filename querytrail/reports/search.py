@@ -45,12 +45,12 @@ def count_matches(events: DataFrame, patterns: DataFrame) -> DataFrame:
 def _count_in_one_scan(events: DataFrame, patterns: Sequence[Row]) -> DataFrame:
     hits = [F.when(matches_like(F.col("query"), text), number) for number, text in patterns]
     counts = (
-        events.select(F.explode(F.array(*hits)).alias("pattern_id"), "event_time", _digest_present())
+        events.withColumn("pattern_id", F.explode(F.array(*hits)))
         .where(F.col("pattern_id").isNotNull())
         .groupBy("pattern_id")
         .agg(
             F.count("*").alias("matches"),
-            F.count_if("digest_present").alias("with_digest"),
+            F.count_if(_digest_present()).alias("with_digest"),
             F.max("event_time").alias("last_seen"),
         )
     )

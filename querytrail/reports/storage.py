@@ -17,7 +17,8 @@ def column_profile(events: DataFrame) -> DataFrame:
         if name in EVENT_COLUMNS:
             absent = EVENT_COLUMNS[name].absent
             is_set = f"`{name}` != {absent}" if absent else "true"
-            counts += [f"count(`{name}`) AS rows_{position}", f"count_if({is_set}) AS set_{position}"]
+            counts.append(f"count(`{name}`) AS rows_{position}")
+            counts.append(f"count_if({is_set}) AS set_{position}")
             profiles.append(f"{position}, '{name}', '{sql_type}', rows_{position}, set_{position}")
     return events.selectExpr(*counts).selectExpr(
         f"stack({len(profiles)}, {', '.join(profiles)})"
@@ -26,7 +27,7 @@ def column_profile(events: DataFrame) -> DataFrame:
 
 
 def layout_report(stored: DataFrame) -> DataFrame:
-    """Per day of an archive scan: events, and those in the wrong day or out of their file's order."""
+    """Per day of an archive scan: events, and those in the wrong day or out of time order."""
     placed = stored.select(
         "event_date",
         "event_time",
@@ -60,9 +61,8 @@ def differing_rows(source: DataFrame, copies: Mapping[int, DataFrame]) -> DataFr
             f"cast({copy} AS int) AS copy",
         )
 
-    everything = reduce(
-        DataFrame.union, [hashed(rows, copy) for copy, rows in copies.items()], hashed(source, "NULL")
-    )
+    hashed_copies = [hashed(rows, copy) for copy, rows in copies.items()]
+    everything = reduce(DataFrame.union, hashed_copies, hashed(source, "NULL"))
     in_source = F.count_if(F.col("copy").isNull())
     surplus = everything.groupBy("first_half", "second_half").agg(
         *[F.abs(F.count_if(F.col("copy") == copy) - in_source).alias(str(copy)) for copy in copies]

@@ -3,7 +3,6 @@
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from querytrail.functions.wire import json_line

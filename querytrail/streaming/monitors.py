@@ -1,6 +1,6 @@
 """Live tables for dashboards and alerts. By default no event is too late to count."""
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F

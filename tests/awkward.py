@@ -47,7 +47,10 @@ SETTING_VALUES = {
     "batch_max": ["0", "1", "1000000", "1000001", "+5", "", None],
     "Enabled": ["ON"],
 }
-PATTERNS = ["%", "", "_", "%🙂_%", "_🙂%", "%\\%%", "%\\_%", "%\\\\%", "%\\b%", "%\\", "%.%(%", "%\n%"]
+PATTERNS = [
+    *["%", "", "_", "%🙂_%", "_🙂%", "%.%(%", "%\n%"],
+    *["%\\%%", "%\\_%", "%\\\\%", "%\\b%", "%\\"],
+]
 
 FEED_START = at("2025-04-13 23:58")
 ARCHIVE_STARTS = [
@@ -192,9 +195,8 @@ def _status_samples(random: Random) -> list[dict]:
             for name in random.sample(names, 4):
                 readings = ["0", "3", "007", str(moment - MINUTE), str(moment - MINUTE - 1)] * 3
                 value = random.choice([*readings, None, "", "-1", "5\n", "1" * 19])
-                rows.append(
-                    dict(source_id=source, sampled_at=moment, variable_name=name, variable_value=value)
-                )
+                poll = {"source_id": source, "sampled_at": moment}
+                rows.append(poll | {"variable_name": name, "variable_value": value})
     return _with_repeats(random, rows)
 
 
@@ -207,10 +209,10 @@ def random_line(random: Random, event: dict) -> str:
     ]
     keys = [*map(json.dumps, ["event_time", "Status", "extra", "", *ABSENT]), '"\\u0075ser"']
     odd_values = [
-        *["null", "true", "0", "1", "2", "-0", "-1", "1.0", "1e2", "1e999", "01", "+1", ".5", "NaN"],
+        *["null", "true", "0", "1", "2", "-0", "-1", "1.0", "1e2", "1e999", "01", "+1", ".5"],
         *[str(2**63 - 1), str(2**63), str(2**32 + 5), "4102444800000000", "-0.0", "0.1234567"],
         *['"1"', '""', '":1"', '"a\\"b:1"', '"\\x"', '"\t"', "'a'", '"end"', '"\\ud83d\\ude42é"'],
-        *["[]", '["a", ":1"]', '{"status":"x","a":{"b":[1]}}', "[1,]", "{", "1d"],
+        *["[]", '["a", ":1"]', '{"status":"x","a":{"b":[1]}}', "[1,]", "{", "1d", "NaN"],
     ]
     for _ in range(random.choice([0, 0, 1, 1, 2])):
         space = random.choice(["", "", " ", "\t", "\r"])

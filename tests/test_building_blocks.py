@@ -98,7 +98,8 @@ def test_a_span_meets_each_of_its_points_exactly_once(spark, top_level):
 
 def test_a_pile_up_does_not_produce_its_pairs(spark):
     size = 4_000
-    items = spark.range(size).selectExpr("0 key", "id", "id low", f"if(id & 1 = 1, {size}L, NULL) high")
+    high = f"if(id & 1 = 1, {size}L, NULL) AS high"
+    items = spark.range(size).selectExpr("0 AS key", "id", "id AS low", high)
     assert meetings(items, ["key"], "id").count() < size * 16
 
 

@@ -98,8 +98,9 @@ def test_a_missing_user_is_an_error_or_empty_but_never_the_session_user(spark):
 
 def test_an_unsigned_value_beyond_63_bits_names_its_column(spark):
     huge = F.lit(str(2**63)).cast("decimal(20, 0)")
+    events = events_of(spark, [event_row()]).withColumn("rows_sent", huge)
     with pytest.raises(PySparkException, match="rows_sent"):
-        conform.conform_events(events_of(spark, [event_row()]).withColumn("rows_sent", huge)).first()
+        conform.conform_events(events).first()
 
 
 def test_validation_names_absent_and_mistyped_columns(spark):

@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import pytest
 
-from querytrail.plans import reference_sql, shipping
+from querytrail.plans import expected_sql, shipping
 from querytrail.reports.ledger import delivery_status
 from querytrail.reports.search import find_statements
 from querytrail.settings import HTTP, NATIVE, Settings
@@ -138,9 +138,12 @@ def test_a_failed_batch_is_not_also_sent_when_it_is_replayed(spark, target, rows
 
 
 def test_only_the_lines_of_failed_requests_are_sent_again(spark, target, spool):
+    def refuse_some(request):
+        return Reply(413 if b"too" in request.body else 200)
+
     settings = replace(ON, transport=HTTP, batch_max=1)
-    rows = feed_of(spark, [feed_row(1, query="fine"), feed_row(2, query="too \x1f long", port=2**20)])
-    picky = Delivery(spark, target, settings, sender=lambda r: Reply(413 if b"too" in r.body else 200))
+    rows = feed_of(spark, [feed_row(1), feed_row(2, query="too \x1f long", port=2**20)])
+    picky = Delivery(spark, target, settings, sender=refuse_some)
     picky.flush(rows, FIRST)
     entry = picky.ledger.read().select("archived", "pending", "ok", "error")
     assert entry.collect() == [(1, 1, False, "status 413")]
@@ -190,7 +193,7 @@ def test_a_late_setting_change_does_not_reroute_a_replayed_batch(spark, target,
 
 def test_enrichment_sees_the_whole_masked_text_before_the_cut(spark, target):
     # The password is made up for this test.
-    text = "/*" + "x" * 4_060 + "*/ set PASSWORD = 'tulip-42 and much more' /*" + "y" * 99 + "*/ end"
+    text = f"/*{'x' * 4_060}*/ set PASSWORD = 'tulip-42 and much more' /*{'y' * 99}*/ end"
     delivery = Delivery(spark, target, ON, enrich=True)
     rows = [feed_row(1, query=text, digest_text=None), feed_row(2, query=text, port=-1)]
     delivery.flush(feed_of(spark, rows), FIRST)
@@ -203,8 +206,8 @@ def test_enrichment_sees_the_whole_masked_text_before_the_cut(spark, target):
 
 def test_the_enriched_stream_stores_every_accepted_row_masked_and_cut(spark, awkward_dir):
     masked = run_sql(
-        f"SELECT r.query FROM ({reference_sql('redact_statements')}) r"
-        f" JOIN ({reference_sql('fill_sentinels')}) USING (source_id, seq)",
+        f"SELECT r.query FROM ({expected_sql('redact_statements')}) r"
+        f" JOIN ({expected_sql('fill_sentinels')}) USING (source_id, seq)",
         awkward_dir,
     )
     stored = shipping.stream_enriched_archive(spark, awkward_dir)
@@ -215,6 +218,6 @@ def test_the_enriched_stream_stores_every_accepted_row_masked_and_cut(spark, awk
 
 def test_the_outage_rehearsal_balances_in_every_phase(spark, awkward_dir):
     phases = shipping.deliver_through_outage(spark, awkward_dir)
-    assert_matches_sql(phases.drop("flush_errors"), reference_sql("outage_phases"), awkward_dir)
+    assert_matches_sql(phases.drop("flush_errors"), expected_sql("outage_phases"), awkward_dir)
     errors = phases.select("event_date", "flush_errors").distinct()
     assert errors.count() * 3 == phases.count() and min(values(errors, "flush_errors")) >= 1

@@ -39,7 +39,9 @@ def test_weekly_percentiles_from_daily_sketches(spark, awkward_dir):
 def test_a_sketch_stays_small_and_accurate_on_many_values(spark):
     size = 700_000
     events = spark.range(size).selectExpr(
-        "'' schema", f"timestamp_micros({NOON} + id % 7 * {DAY}) event_time", "id / 1e6 query_time_secs"
+        "'' AS schema",
+        f"timestamp_micros({NOON} + id % 7 * {DAY}) AS event_time",
+        "id / 1e6 AS query_time_secs",
     )
     daily = sketches.daily_latency_sketches(events)
     assert daily.agg(F.max(F.length("sketch"))).first()[0] < 100_000
@@ -56,7 +58,8 @@ def test_trailing_distinct_counts_from_daily_sketches(spark, request, tables):
     estimates = as_dicts(analysis.approx_weekly_distincts(spark, data_dir))
     assert sorted(row["event_date"] for row in estimates) == sorted(days)
     for estimate in estimates:
-        rows = [r for back in range(7) for r in days.get(estimate["event_date"] - timedelta(back), [])]
+        window = [estimate["event_date"] - timedelta(back) for back in range(7)]
+        rows = [row for day in window for row in days.get(day, [])]
         exact = {
             "connections": {(row["connection_id"], row["client_ip"], row["port"]) for row in rows},
             "addresses": {row["client_ip"] for row in rows} - {""},
@@ -155,7 +158,7 @@ def test_probing_and_bulk_copying_stand_out_but_routine_exports_do_not(spark):
         return [event_row(**{"digest_hash": f"{user}{n}"} | usual | columns) for n in range(4)]
 
     rows = [row for number in range(200) for row in session(number)]
-    rows += [row for number in range(200, 230) for row in session(number, "backup", rows_sent=10**9)]
+    rows += [row for n in range(200, 230) for row in session(n, "backup", rows_sent=10**9)]
     rows += session(900, digest_hash="probe", status=1064) + session(901, rows_sent=10**9)
     scored = anomalies.detect_unusual_connections(events_of(spark, rows))
     reasons = dict(scored.where("unusual").select("connection_id", "reason").collect())
@@ -185,7 +188,7 @@ def test_index_advice_follows_filters_joins_and_sort_orders(spark):
         scan(f"{repaired} AND SLEEP ( ? )", 10**9),
     ]
     advice = recommend_indexes(events_of(spark, rows))
-    assert sorted(advice.select("table_name", "rank", "index_columns", "saved_reads").collect()) == [
+    assert sorted(advice.drop("shapes", "executions", "scan_secs").collect()) == [
         ("ref.tag", 1, "item_id", 500),
         ("shop.cart", 1, "owner, at", 6_000),
         ("shop.cart", 2, "state, id", 70),

@@ -10,7 +10,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import functions as F
 
-from querytrail.plans import reference_sql, shipping
+from querytrail.plans import expected_sql, shipping
 from querytrail.settings import Settings
 from querytrail.sources import task_io
 from querytrail.sources.http import insert_path, post_json_batches
@@ -85,4 +85,4 @@ def test_every_accepted_row_reaches_the_endpoint_unwrapped(spark, awkward_dir):
         "/?query=INSERT%20INTO%20default.events_raw%20FORMAT%20JSONEachRow"
     ]
     events = sent.drop("request_key", "url")
-    assert_matches_sql(events, reference_sql("captured_events"), awkward_dir)
+    assert_matches_sql(events, expected_sql("captured_events"), awkward_dir)

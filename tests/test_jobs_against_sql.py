@@ -1,12 +1,14 @@
 """Every job whose result SQL can state, compared with that SQL."""
 
+import re
+
 import pytest
 
 from querytrail.cli import JOBS
-from querytrail.plans import has_reference_sql, reference_sql
+from querytrail.plans import expected_sql, has_expected_sql
 from tests.comparison import assert_matches_sql
 
-STATED = [name for name in JOBS if has_reference_sql(name)]
+STATED = [name for name in JOBS if has_expected_sql(name)]
 READ_ONLY = [
     name for name in STATED if JOBS[name].__module__.endswith(("accounting", "analysis", "capture"))
 ]
@@ -15,9 +17,20 @@ READ_ONLY = [
 @pytest.mark.usefixtures("split_windows")
 @pytest.mark.parametrize("name", STATED)
 def test_awkward_tables(spark, awkward_dir, name):
-    assert_matches_sql(JOBS[name](spark, awkward_dir), reference_sql(name), awkward_dir)
+    assert_matches_sql(JOBS[name](spark, awkward_dir), expected_sql(name), awkward_dir)
 
 
 @pytest.mark.parametrize("name", READ_ONLY)
-def test_realistic_tables(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), reference_sql(name), sample_dir)
+def test_realistic_tables(spark, sample_dir, capsys, name):
+    result = JOBS[name](spark, sample_dir)
+    assert_matches_sql(result, expected_sql(name), sample_dir)
+    result.explain()
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
+
+
+@pytest.mark.parametrize(
+    "name", ["slowest_statements", "top_digests_per_day", "explain_load_change"]
+)
+def test_rankings_keep_only_their_leaders_before_the_shuffle(spark, sample_dir, capsys, name):
+    JOBS[name](spark, sample_dir).explain()
+    assert re.search("WindowGroupLimit .* Partial", capsys.readouterr().out)

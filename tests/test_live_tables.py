@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from querytrail.functions.clock import MINUTE, SECOND
-from querytrail.plans import reference_sql
+from querytrail.plans import expected_sql
 from querytrail.sources.tables import read_stream, read_table
 from querytrail.streaming import cleaning, monitors
 from querytrail.streaming.jobs import StreamJob
@@ -59,11 +59,11 @@ def test_shuffled_batches_and_a_replay_change_nothing(spark, awkward_dir, tmp_pa
             drain_and_die(restart())
     job = restart()
     job.drain()
-    sql = reference_sql("feed_events" if name == "stream_drop_redelivered" else name)
+    sql = expected_sql("feed_events" if name == "stream_drop_redelivered" else name)
     assert_matches_sql(job.read(), sql, awkward_dir)
 
 
-def test_counters_survive_late_repeats_and_a_crash_between_their_tables(spark, awkward_dir, tmp_path):
+def test_counters_survive_late_repeats_and_a_crash_between_tables(spark, awkward_dir, tmp_path):
     rows = read_rows(awkward_dir, "session_totals")
     early = [row for row in rows if row["seq"] < 150]
     late = [row for row in rows if row["seq"] >= 150] + Random(1).sample(early, 30)
@@ -77,7 +77,7 @@ def test_counters_survive_late_repeats_and_a_crash_between_their_tables(spark, a
         restart().drain()
     land(tmp_path / "totals", "session_totals", late)
     restart().drain()
-    assert_matches_sql(restart().read(), reference_sql("counter_deltas"), awkward_dir)
+    assert_matches_sql(restart().read(), expected_sql("counter_deltas"), awkward_dir)
 
 
 def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
@@ -89,7 +89,8 @@ def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path
     batches = []
 
     def count_batches(stream):
-        return StreamJob(stream, lambda rows, _: batches.append(rows.count()), str(tmp_path / "job"))
+        checkpoint = str(tmp_path / "checkpoint")
+        return StreamJob(stream, lambda batch, _: batches.append(batch.count()), checkpoint)
 
     replay(count_batches, runs)
     assert len(batches) == 2 and sum(batches) == len(rows)

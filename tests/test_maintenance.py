@@ -9,7 +9,7 @@ import pytest
 from querytrail.functions.clock import DAY, SECOND
 from querytrail.operators import maintenance
 from querytrail.operators.summaries import DailyRollup
-from querytrail.plans import reference_sql, storage
+from querytrail.plans import expected_sql, storage
 from querytrail.sources.archive import Archive, open_quarantine
 from querytrail.sources.stored_table import Batch
 from tests.builders import NOON, event_row, events_of, feed_of, feed_row, local_files, values
@@ -89,7 +89,7 @@ def test_recompressed_history_keeps_its_rows(spark, awkward_dir):
     days = storage.recompress_aged(spark, awkward_dir)
     assert days.where("files < 1 OR stored_bytes < 1").isEmpty()
     assert_matches_sql(
-        days.drop("files", "stored_bytes"), reference_sql("recompressed_days"), awkward_dir
+        days.drop("files", "stored_bytes"), expected_sql("recompressed_days"), awkward_dir
     )
 
 

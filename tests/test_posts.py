@@ -45,7 +45,8 @@ def stores(spark, tmp_path):
 def test_odd_lines_are_judged_like_a_strict_parser_does(spark):
     random = Random(3)
     lines = [random_line(random, event_row(query=random_text(random))) for _ in range(6_000)]
-    judged = {row["request_id"]: row for row in as_dicts(posts.parse_posts(requests(spark, *lines)))}
+    parsed = posts.parse_posts(requests(spark, *lines))
+    judged = {row["request_id"]: row for row in as_dicts(parsed)}
     assert judged.keys() == {number for number, text in enumerate(lines) if text.strip()}
     for number, row in judged.items():
         expected = parse_line(lines[number])
