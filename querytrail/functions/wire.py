@@ -1,6 +1,6 @@
 """The text forms of an event: the JSON line of the HTTP transport, and tab-separated values."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.schema import BIGINT, CAPTURED_TYPES, EVENT_COLUMNS, INT, Kind, struct_of
@@ -65,11 +65,7 @@ def _converted(templates: dict[Kind, str], name: str, prefix: str = "") -> str:
     return templates.get(EVENT_COLUMNS[name], "{}").format(f"{prefix}`{name}`")
 
 
-def json_line() -> Column:
-    """An event without nulls as one JSON object, without the closing line feed."""
-    members = ", ".join(f"{_converted(_TO_WIRE, name)} AS `{name}`" for name in WIRE_KEYS)
-    line = F.expr(f"to_json(struct({members}))")
-
+def _respelled(line: Column) -> Column:
     # A raw line feed never occurs in a JSON line, so it can stand in for an escaped
     # backslash and keep the letter after it from being mistaken for an escape.
     respelled = line
@@ -78,8 +74,17 @@ def json_line() -> Column:
     return F.when(line.contains("\\"), respelled).otherwise(line)
 
 
+def with_json_line(events: DataFrame) -> DataFrame:
+    """Add ``line``: an event without nulls as one JSON object, without the closing line feed."""
+    members = ", ".join(f"{_converted(_TO_WIRE, name)} AS `{name}`" for name in WIRE_KEYS)
+
+    # Two projections, because within one Spark would encode the event once per use.
+    encoded = events.withColumn("line", F.expr(f"to_json(struct({members}))"))
+    return encoded.withColumn("line", _respelled(F.col("line")))
+
+
 def is_usual_line(line: Column) -> Column:
-    """Whether a line is spelled just as ``json_line`` would, with values of ordinary size."""
+    """Whether a line is spelled just as the transport does it, with values of ordinary size."""
     members = [
         f'"{name}":{_USUAL_SPELLINGS.get(EVENT_COLUMNS[name], _USUAL_INTEGER)}'
         for name in WIRE_KEYS

@@ -40,21 +40,19 @@ def _as_of_arrival(events: DataFrame, updates: DataFrame, like: DataFrame | None
     sum and not their product.
     """
     values = [name for name in updates.columns if name not in ("source_id", "from_utime")]
-    marks = updates.select(
-        "source_id",
-        F.col("from_utime").alias("arrival_utime"),
-        F.lit(0).alias("is_event"),
-        F.lit(0).alias("seq"),
-        *values,
-    )
-    timeline = events.withColumn("is_event", F.lit(1)).unionByName(marks, allowMissingColumns=True)
+    marks = updates.withColumnRenamed("from_utime", "arrival_utime").withColumn("turn", F.lit(-1))
+
+    # At one moment the update goes first. The events' turns only serve to split a flood of
+    # simultaneous rows, so their input partition will do, which a retried task reproduces.
+    def in_turn(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("turn", F.spark_partition_id())
+
+    timeline = in_turn(events).unionByName(marks, allowMissingColumns=True)
     sources = SplitWindow(
-        ["source_id"],
-        ["arrival_utime", "is_event", "seq"],
-        like=(events if like is None else like).withColumn("is_event", F.lit(1)),
+        ["source_id"], ["arrival_utime", "turn"], like=in_turn(events if like is None else like)
     )
-    filled = sources.preceding(timeline, **{name: latest(F.col(name)) for name in values})
-    return filled.where("is_event = 1").drop("is_event")
+    filled = sources.preceding(timeline, marks, **{name: latest(F.col(name)) for name in values})
+    return filled.where("turn >= 0").drop("turn")
 
 
 def with_settings_in_force(

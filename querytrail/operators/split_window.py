@@ -102,7 +102,7 @@ def _find_cuts(positions: DataFrame) -> list[Row]:
 
 
 def _cuts_passed(position: Column, cuts: list[Row], schema: StructType) -> Column:
-    """The number of cuts at or before a position, by binary search."""
+    """The number of cuts at or before a position, by binary search on the schema's columns."""
     cut_array = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(schema))
     strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
 
@@ -134,24 +134,24 @@ class SplitWindow:
             self._is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
             passed = _cuts_passed(F.struct(key_hash, *order), cuts, positions.schema)
             self._segment = F.coalesce(F.when(self._is_hot, passed), F.lit(0))
+            self._last_segment = _cuts_passed(F.struct(key_hash), cuts, positions.schema[:1])
 
     def segment_sizes(self, rows: DataFrame) -> DataFrame:
         """The ``count`` of rows in each group that one task has to sort."""
         return self._segmented(rows).groupBy(*self._group).count()
 
-    def preceding(self, rows: DataFrame, **folds: Fold) -> DataFrame:
-        """Add one column per fold, aggregated over the key's rows before the current one."""
-        rows = self._segmented(rows)
+    def preceding(
+        self, rows: DataFrame, contributors: DataFrame | None = None, **folds: Fold
+    ) -> DataFrame:
+        """Add one column per fold, aggregated over the key's rows before the current one.
+
+        If only a few of the rows have values to fold, naming them as ``contributors`` spares
+        the others a second pass.
+        """
         carried = dict.fromkeys(folds, F.lit(None))
         if self._is_split:
-            summaries = rows.where(self._is_hot).groupBy(*self._group).agg(
-                *[self._summary(fold).alias(name) for name, fold in folds.items()]
-            )
-            carries = [
-                fold.aggregate(F.col(name)).over(_earlier(self._across)).alias(name)
-                for name, fold in folds.items()
-            ]
-            rows = self._with_carry(rows, summaries, F.struct(*carries))
+            carries = self._carries(rows if contributors is None else contributors, folds)
+            rows = self._with_carry(self._segmented(rows), carries)
             carried = {name: F.col("_carry")[name] for name in folds}
 
         within = _earlier(self._within)
@@ -188,16 +188,33 @@ class SplitWindow:
             assumed = _one_if(starts_run(nothing, first))
             corrected = summaries.withColumn("correction", opens - assumed)
             so_far = F.sum(F.col("counted") + F.col("correction")).over(_so_far(self._across))
-            marked = self._with_carry(marked, corrected, so_far - F.col("counted"))
+            carries = corrected.withColumn("_carry", so_far - F.col("counted"))
+            marked = self._with_carry(marked, carries)
             runs += F.zeroifnull("_carry")
         return marked.withColumn(name, runs).drop(_SEGMENT, "_starts", "_carry")
 
     def _segmented(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(_SEGMENT, self._segment) if self._is_split else rows
 
-    def _with_carry(self, rows: DataFrame, summaries: DataFrame, carry: Column) -> DataFrame:
-        carries = summaries.select(*self._group, carry.alias("_carry"))
-        return rows.join(F.broadcast(carries), self._group, "left")
+    def _carries(self, rows: DataFrame, folds: dict[str, Fold]) -> DataFrame:
+        """For each segment of a hot key, the folds over all its earlier segments."""
+        hot_rows = self._segmented(rows.where(self._is_hot))
+        summaries = hot_rows.groupBy(*self._group).agg(
+            *[self._summary(fold).alias(name) for name, fold in folds.items()]
+        )
+        running = [
+            fold.aggregate(F.col(name)).over(_so_far(self._across)).alias(name)
+            for name, fold in folds.items()
+        ]
+        valid_until = F.coalesce(F.lead(_SEGMENT).over(self._across), self._last_segment)
+        return (
+            summaries.withColumns({"_carry": F.struct(*running), "_until": valid_until})
+            .where(F.col(_SEGMENT) < F.col("_until"))
+            .withColumn(_SEGMENT, F.explode(F.sequence(F.col(_SEGMENT) + 1, "_until")))
+        )
+
+    def _with_carry(self, rows: DataFrame, carries: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(carries.select(*self._group, "_carry")), self._group, "left")
 
     @property
     def _within(self) -> WindowSpec:

@@ -36,27 +36,21 @@ def _ship_feed(spark: SparkSession, data_dir: str, settings: Settings, **options
     return Delivery(spark, target, settings)
 
 
-def _without_failures(delivery: Delivery) -> Delivery:
-    failure = delivery.ledger.read().where("NOT ok").first()
-    if failure:
-        raise RuntimeError(f"batch {failure.batch_key} was not delivered: {failure.error}")
-    return delivery
-
-
 def stream_to_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into an empty archive and read the archive back."""
-    return _without_failures(_ship_feed(spark, data_dir, OVER_NATIVE)).archive.read()
+    return _ship_feed(spark, data_dir, OVER_NATIVE, stop_on_failure=True).archive.read()
 
 
 def stream_enriched_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into an archive, masking and digesting each whole text before the cut."""
-    return _without_failures(_ship_feed(spark, data_dir, OVER_NATIVE, enrich=True)).archive.read()
+    delivery = _ship_feed(spark, data_dir, OVER_NATIVE, enrich=True, stop_on_failure=True)
+    return delivery.archive.read()
 
 
 def stream_to_http(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed to a stand-in endpoint and parse back every line that it received."""
     spool = SpoolSender(scratch_folder(spark, "spool"))
-    delivery = _without_failures(_ship_feed(spark, data_dir, OVER_HTTP, sender=spool))
+    delivery = _ship_feed(spark, data_dir, OVER_HTTP, sender=spool, stop_on_failure=True)
     return http.spooled_events(delivery.http.receipts(), spool)
 
 
@@ -99,13 +93,13 @@ def _events_per_day(*stores: DataFrame) -> DataFrame:
 
 def flush_on_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the flush timer deliver the feed, as in production, and count the archive per day."""
-    delivery = Delivery(spark, scratch_folder(spark, "timer"), OVER_NATIVE)
+    delivery = Delivery(spark, scratch_folder(spark, "timer"), OVER_NATIVE, stop_on_failure=True)
     query = delivery.job(_feed_replay(spark, data_dir)[-1]).start()
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    return _events_per_day(_without_failures(delivery).archive.read())
+    return _events_per_day(delivery.archive.read())
 
 
 def route_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,9 +107,9 @@ def route_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark, "switch")
     spool = SpoolSender(f"{target}/spool")
     for settings, feed in zip((OVER_NATIVE, OVER_HTTP), _feed_replay(spark, data_dir)):
-        delivery = Delivery(spark, target, settings, sender=spool)
+        delivery = Delivery(spark, target, settings, sender=spool, stop_on_failure=True)
         delivery.job(feed).drain()
-    posted = http.spooled_events(_without_failures(delivery).http.receipts(), spool)
+    posted = http.spooled_events(delivery.http.receipts(), spool)
     return _events_per_day(delivery.archive.read(), posted)
 
 
@@ -165,11 +159,11 @@ def marker_round_trip(
     def deliver(settings: Settings) -> Archive:
         target = scratch_folder(spark, settings.transport)
         spool = SpoolSender(f"{target}/spool")
-        delivery = Delivery(spark, target, settings, sender=spool)
+        delivery = Delivery(spark, target, settings, sender=spool, stop_on_failure=True)
         delivery.flush(feed, Batch("feed"))
         if settings.transport == HTTP:
             delivery.archive.append_events(http.spooled_events(delivery.http.receipts(), spool))
-        return _without_failures(delivery).archive
+        return delivery.archive
 
     archives = run_together(spark, lambda: deliver(OVER_NATIVE), lambda: deliver(OVER_HTTP))
     found = [

@@ -5,6 +5,7 @@ The library deletes nothing but what lies in a folder that ``new_folder`` made i
 
 import tempfile
 import uuid
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -96,6 +97,12 @@ def discard(spark: SparkSession, path: str) -> None:
         _made_in_this_run.discard(location.toString())
 
 
+def _delete_on_exit(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = _locate(spark, own_folder)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors share, named by ``spark.checkpoint.dir``.
 
@@ -107,7 +114,8 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="querytrail-")
+        folder = new_folder(spark, Path(tempfile.gettempdir()).as_uri(), "querytrail-")
+        _delete_on_exit(spark, folder)
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -117,9 +125,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder in the shared one. It is cleaned up if Spark's own checkpoints are."""
     path = new_folder(spark, shared_folder(spark), f"{purpose}-")
     if spark.conf.get("spark.cleaner.referenceTracking.cleanCheckpoints", "false") == "true":
-        file_system, location = _locate(spark, path)
-        file_system.mkdirs(location)
-        file_system.deleteOnExit(location)
+        _delete_on_exit(spark, path)
     return path
 
 

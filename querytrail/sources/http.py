@@ -5,7 +5,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from querytrail.functions.wire import json_line
+from querytrail.functions.wire import with_json_line
 from querytrail.settings import Settings, target_names
 from querytrail.sources import task_io
 from querytrail.sources.text_files import load_json_lines
@@ -35,7 +35,7 @@ def post_json_batches(
         timeout_secs=settings.http_timeout_secs,
         max_lines=settings.batch_max,
     )
-    lines = events.select("batch_key", "address", json_line().cast("binary").alias("line"))
+    lines = with_json_line(events).selectExpr("batch_key", "address", "binary(line) AS line")
     return lines.sortWithinPartitions("batch_key", "address").mapInArrow(poster, RECORD_SCHEMA)
 
 
@@ -44,6 +44,6 @@ def spooled_events(receipts: DataFrame, spool: task_io.SpoolSender) -> DataFrame
 
     A file without a receipt was written by a task attempt that got lost, and is left out.
     """
-    request_key = r"regexp_extract(input_file_name(), '(\\w+)\\.json$') AS request_key"
+    request_key = r"regexp_extract(input_file_name(), '(\\w+)\\.json\\.zst$') AS request_key"
     events = load_json_lines(receipts.sparkSession, spool.folder, request_key)
     return receipts.where("ok").select("request_key", "url").join(events, "request_key")

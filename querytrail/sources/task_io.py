@@ -92,7 +92,7 @@ def _open_file_system(uri: str) -> tuple[FileSystem, str]:
 
 @dataclass(frozen=True)
 class SpoolSender:
-    """A stand-in for an endpoint: keeps each body as ``<request key>.json`` in a shared folder."""
+    """A stand-in for an endpoint: keeps each body as ``<key>.json.zst`` in a shared folder."""
 
     folder: str
 
@@ -100,9 +100,9 @@ class SpoolSender:
         file_system, folder = _open_file_system(self.folder)
         file_system.create_dir(folder)
         draft = f"{folder}/.{request.key}-{TaskContext.get().taskAttemptId()}"
-        with file_system.open_output_stream(draft) as output:
+        with file_system.open_output_stream(draft, compression="zstd") as output:
             output.write(request.body)
-        file_system.move(draft, f"{folder}/{request.key}.json")
+        file_system.move(draft, f"{folder}/{request.key}.json.zst")
         return Reply(200)
 
 

@@ -10,7 +10,7 @@ from querytrail.sources.tables import no_rows
 
 def export_json_lines(events: DataFrame, path: str) -> None:
     """Write events in the wire format of the HTTP transport. The path must not exist yet."""
-    events.select(wire.json_line()).write.text(path, lineSep="\n")
+    wire.with_json_line(events).select("line").write.text(path, lineSep="\n")
 
 
 def load_json_lines(spark: SparkSession, path: str, *extra_sql: str) -> DataFrame:

@@ -74,7 +74,8 @@ class Delivery:
     ``settings`` may be a function, which is asked once per batch; a change then takes effect
     at the next flush. ``enrich`` masks passwords and derives missing digests and commands.
     ``shed`` drops each server's newest events beyond ``queue_capacity`` per batch, where
-    otherwise a backlog just takes longer. ``sinks`` replaces the sink of a transport.
+    otherwise a backlog just takes longer. ``stop_on_failure`` raises an error once a failed
+    flush is on record. ``sinks`` replaces the sink of a transport.
     """
 
     def __init__(
@@ -87,6 +88,7 @@ class Delivery:
         sinks: Mapping[str, Sink] | None = None,
         enrich: bool = False,
         shed: bool = False,
+        stop_on_failure: bool = False,
     ):
         self.spark = spark
         self.target = files.qualified(spark, target)
@@ -99,6 +101,7 @@ class Delivery:
         self._sinks = {NATIVE: self.columnar, HTTP: self.http, **(sinks or {})}
         self._enrich = enrich
         self._shed = shed
+        self._stop_on_failure = stop_on_failure
 
     @property
     def archive(self) -> Archive:
@@ -133,6 +136,9 @@ class Delivery:
         self._record(tally if cases else self._empty_tally(batch, settings), batch)
         for records in (self.ledger, self.quarantine):
             records.compact(at_least=_FLUSHES_PER_COMPACTION)
+        if self._stop_on_failure and self.pending.holds(batch):
+            error = self.pending.read_batch(batch).first().error
+            raise RuntimeError(f"batch {batch.key} was not delivered: {error}")
 
     def redeliver(self) -> None:
         """Try all pending events again, in one batch; run this while the stream is stopped.

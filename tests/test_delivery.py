@@ -137,6 +137,13 @@ def test_a_failed_batch_is_not_also_sent_when_it_is_replayed(spark, target, rows
     assert recovered.archive.read().count() == 3
 
 
+def test_a_failure_can_stop_the_job_after_its_events_are_safe(spark, target, rows):
+    strict = Delivery(spark, target, ON, sinks=DOWN, stop_on_failure=True)
+    with pytest.raises(RuntimeError, match="the sink is down"):
+        strict.flush(rows, FIRST)
+    assert status(strict)["queue_depth"] == 3
+
+
 def test_only_the_lines_of_failed_requests_are_sent_again(spark, target, spool):
     def refuse_some(request):
         return Reply(413 if b"too" in request.body else 200)
