@@ -2,10 +2,8 @@
 
 import argparse
 import inspect
-import json
 from collections.abc import Sequence
 from datetime import UTC, datetime
-from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +12,7 @@ from querytrail.plans import accounting, analysis, capture, learning, live, ship
 from querytrail.reports.ledger import delivery_status
 from querytrail.reports.search import find_statements
 from querytrail.session import create_session
-from querytrail.settings import Settings
+from querytrail.settings import Settings, SettingsFile
 from querytrail.sources.archive import Archive
 from querytrail.sources.tables import ingest_events
 from querytrail.sources.text_files import export_tsv
@@ -37,17 +35,11 @@ def _present(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.rows, truncate=80)
 
 
-def _delivery(spark: SparkSession, args: argparse.Namespace, **options) -> Delivery:
-    def read_settings() -> Settings:
-        return Settings(**json.loads(Path(args.settings).read_text(encoding="utf-8")))
-
-    return Delivery(spark, args.target, read_settings, **options)
-
-
 def _ship(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a feed folder to a target. The settings file is read again for every flush."""
     feed = ingest_events(spark, args.feed, args.format, streaming=True)
-    job = _delivery(spark, args, enrich=args.enrich, shed=args.shed).job(feed)
+    settings = SettingsFile(args.settings)
+    job = Delivery(spark, args.target, settings, enrich=args.enrich, shed=args.shed).job(feed)
     if args.drain:
         job.drain()
     else:
@@ -56,7 +48,7 @@ def _ship(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _redeliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the events of failed flushes again."""
-    _delivery(spark, args).redeliver()
+    Delivery(spark, args.target, SettingsFile(args.settings)).redeliver()
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -1,24 +1,13 @@
-"""The receiving side of the HTTP transport: posted bodies, about which nothing can be assumed.
+"""The receiving side of the HTTP transport: loading posted bodies, and repairing from them."""
 
-Spark's JSON reader is lenient: it takes ``12`` for a string and ignores whatever follows an
-object. So only lines in the transport's own exact spelling, which are nearly all, go straight
-to it. In any other line, every value is first rewritten as a string that keeps its spelling,
-with a leading colon if it was a string. That line is then parsed as the first of two list
-elements, so that anything after the object breaks the parse.
-"""
-
-from datetime import datetime
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from querytrail.functions import wire
-from querytrail.functions.clock import event_date, to_utime
+from querytrail.functions.clock import event_date
 from querytrail.functions.text import fingerprint
-from querytrail.operators.conform import fill_sentinels, narrow_counters
+from querytrail.operators.json_lines import parse_lines
 from querytrail.operators.split_window import SplitWindow, row_count
-from querytrail.schema import BIGINT, EVENT_COLUMNS, INT, STORED_TYPES, STRING, Kind, struct_of
+from querytrail.schema import BIGINT, INT, STORED_TYPES, STRING, struct_of
 from querytrail.sources.archive import Archive
 from querytrail.sources.files import checkpoint
 from querytrail.sources.stored_table import StoredTable
@@ -26,95 +15,21 @@ from querytrail.sources.stored_table import StoredTable
 ACCEPTED = "accepted"
 REFUSED = "refused"
 
-# Event times must lie before the year 2100.
-_TIME_LIMIT = to_utime(datetime(2100, 1, 1))
-
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
-_SPACE = r"[ \t\r]*+"
-
-# Group 1 is everything up to the next string or number value; only a string fills group 2.
-_NEXT_VALUE = (
-    rf'(?s)\G((?:[^":]++|"{_STRING_BODY}"|:(?!{_SPACE}["\d-]))*+)'
-    rf'(?:(:){_SPACE}"({_STRING_BODY})"|:{_SPACE}({_NUMBER}))'
-)
-_AS_MARKED_STRING = '$1:"$2$3$4"'
-
-_SPELLINGS = struct_of(**dict.fromkeys(EVENT_COLUMNS, STRING))
-_ENVELOPE = struct_of(objects=ArrayType(_SPELLINGS), broken=STRING)
-_STRICT = {
-    "columnNameOfCorruptRecord": "broken",
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-}
-
-# SQL that reads a spelling as a value of its kind, or as null if it does not fit.
-_INTEGER = "try_cast(if(startswith({0}, '-'), NULL, {0}) AS bigint)"
-_READERS = {
-    Kind.TEXT: "if(startswith({0}, ':'), substring({0}, 2), NULL)",
-    Kind.FLAG: "CASE {0} WHEN '0' THEN false WHEN '1' THEN true END",
-    Kind.SECONDS: (
-        "if(try_cast({0} AS double) >= 0 AND try_cast({0} AS double) < double('inf'), "
-        "abs(try_cast({0} AS double)), NULL)"
-    ),
-    Kind.TIME: f"timestamp_micros(if({_INTEGER} < {_TIME_LIMIT}, {_INTEGER}, NULL))",
-}
-
 _LINE_SCHEMA = struct_of(
     request_id=BIGINT, line_no=INT, **STORED_TYPES, line=STRING, reason=STRING, verdict=STRING
 )
 _IDENTITY = ["event_time", "connection_id", "query_id"]
 
 
-def _spellings(line: Column) -> Column:
-    """How each key's value is spelled, or null if the line is not one JSON object."""
-    marked = F.regexp_replace(line, _NEXT_VALUE, _AS_MARKED_STRING)
-    wrapped = F.concat(F.lit('{"objects":['), marked, F.lit(',{"query":"end"}]}'))
-
-    def only_object(parsed: Column) -> Column:
-        is_alone = F.get(parsed["objects"], 1)["query"] == "end"
-        return F.when(parsed["broken"].isNull() & is_alone, F.get(parsed["objects"], 0))
-
-    return F.transform(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT)), only_object)[0]
-
-
-def _once(value: Column) -> Column:
-    """Keep the optimizer from copying a costly expression into each of its uses."""
-    return F.explode(F.array(value))
-
-
 def parse_posts(posts: DataFrame) -> DataFrame:
     """One row per line that is not blank: the event, or the line and why it is refused."""
-    line = F.col("line")
-    usual = F.when(wire.is_usual_line(line), F.from_json(line, wire.WIRE_SCHEMA))
     lines = (
-        posts.select("request_id", F.posexplode(F.split("body", "\n")).alias("offset", "line"))
-        .where(line.rlike(r"\S"))
-        .withColumn("usual", _once(usual))
-        .withColumn("spelled", _once(F.when(F.col("usual").isNull(), _spellings(line))))
-    )
-    values = [
-        f"if(usual IS NULL, {_READERS.get(kind, _INTEGER).format(f'spelled.`{name}`')},"
-        f" {wire.value_from_wire(name, 'usual.')}) AS `{name}`"
-        for name, kind in EVENT_COLUMNS.items()
-    ]
-    problems = [
-        "CASE WHEN spelled IS NULL THEN 'not one JSON object'"
-        " WHEN spelled.event_time IS NULL THEN 'missing event_time' END",
-        *[
-            f"if(spelled.`{name}` IS NOT NULL AND `{name}` IS NULL, 'invalid {name}', NULL)"
-            for name in EVENT_COLUMNS
-        ],
-    ]
-    reason = F.expr(f"if(is_usual, '', concat_ws(', ', {', '.join(problems)}))")
-    judged = (
-        lines.withColumns({"line_no": F.col("offset") + 1, "is_usual": F.col("usual").isNotNull()})
-        .selectExpr("request_id", "line_no", *values, "line", "spelled", "is_usual")
-        .withColumn("reason", reason)
-        .drop("spelled", "is_usual")
+        posts.select("request_id", F.posexplode(F.split("body", "\n")).alias("place", "line"))
+        .where(F.col("line").rlike(r"\S"))
+        .selectExpr("request_id", "place + 1 AS line_no", "line")
     )
     is_refused = F.col("reason") != ""
-    return narrow_counters(fill_sentinels(judged)).withColumns(
+    return parse_lines(lines).withColumns(
         {
             "line": F.when(is_refused, F.col("line")),
             "verdict": F.when(is_refused, REFUSED).otherwise(ACCEPTED),

@@ -1,7 +1,12 @@
 """The 15 capture settings, with their defaults and ranges."""
 
+import json
+import logging
 import re
 from dataclasses import dataclass, field
+from pathlib import Path
+
+logger = logging.getLogger(__name__)
 
 NATIVE = "native"
 HTTP = "http"
@@ -63,6 +68,9 @@ class Settings:
             raise ValueError(f"enabled must be True or False, not {self.enabled!r}")
         if self.transport not in (NATIVE, HTTP):
             raise ValueError(f"transport must be {NATIVE!r} or {HTTP!r}, not {self.transport!r}")
+        for name in ("sink_user", "sink_password", "sink_host", "sink_url"):
+            if not isinstance(getattr(self, name), str):
+                raise ValueError(f"{name} must be text")
         for name in RANGES:
             check_range(name, getattr(self, name))
         target_names(self.sink_database, self.sink_table)
@@ -70,3 +78,25 @@ class Settings:
     def address(self, transport: str) -> str:
         """Where a transport delivers. While it is empty, that transport's flushes fail."""
         return self.sink_url if transport == HTTP else self.sink_host
+
+
+class SettingsFile:
+    """Settings in a JSON file that may be edited while a job runs.
+
+    It must be valid at the start. A later edit that is not is refused with a warning, and the
+    settings before it stay in force.
+    """
+
+    def __init__(self, path: str):
+        self._path = Path(path)
+        self._in_force = self._read()
+
+    def __call__(self) -> Settings:
+        try:
+            self._in_force = self._read()
+        except (OSError, TypeError, ValueError) as problem:
+            logger.warning("ignoring the edit of %s: %s", self._path, problem)
+        return self._in_force
+
+    def _read(self) -> Settings:
+        return Settings(**json.loads(self._path.read_text(encoding="utf-8")))

@@ -7,7 +7,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from querytrail.functions.wire import with_json_line
 from querytrail.settings import Settings, target_names
-from querytrail.sources import task_io
+from querytrail.sources import files, task_io
 from querytrail.sources.text_files import load_json_lines
 
 RECORD_SCHEMA = from_arrow_schema(task_io.RECORD_SCHEMA)
@@ -45,5 +45,7 @@ def spooled_events(receipts: DataFrame, spool: task_io.SpoolSender) -> DataFrame
     A file without a receipt was written by a task attempt that got lost, and is left out.
     """
     request_key = r"regexp_extract(input_file_name(), '(\\w+)\\.json\\.zst$') AS request_key"
-    events = load_json_lines(receipts.sparkSession, spool.folder, request_key)
+    spark = receipts.sparkSession
+    folders = [spool.folder] if files.exists(spark, spool.folder) else []
+    events = load_json_lines(spark, folders, request_key)
     return receipts.where("ok").select("request_key", "url").join(events, "request_key")

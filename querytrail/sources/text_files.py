@@ -4,8 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.functions import wire
-from querytrail.sources import files
-from querytrail.sources.tables import no_rows
 
 
 def export_json_lines(events: DataFrame, path: str) -> None:
@@ -13,15 +11,12 @@ def export_json_lines(events: DataFrame, path: str) -> None:
     wire.with_json_line(events).select("line").write.text(path, lineSep="\n")
 
 
-def load_json_lines(spark: SparkSession, path: str, *extra_sql: str) -> DataFrame:
+def load_json_lines(spark: SparkSession, path: str | list[str], *extra_sql: str) -> DataFrame:
     """Read files in the wire format back as events, matching keys by name.
 
     A line that does not fit fails the read; ``operators.posts`` handles untrusted lines.
     """
-    if files.exists(spark, path):
-        lines = spark.read.schema(wire.WIRE_SCHEMA).json(path, mode="FAILFAST", lineSep="\n")
-    else:
-        lines = no_rows(spark, wire.WIRE_SCHEMA)
+    lines = spark.read.schema(wire.WIRE_SCHEMA).json(path, mode="FAILFAST", lineSep="\n")
     return lines.selectExpr(*wire.from_wire(), *extra_sql)
 
 

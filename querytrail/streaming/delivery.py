@@ -7,10 +7,10 @@ Everything it keeps lies under one target folder::
     quarantine/   rejected rows with the reason
     pending/      events of failed flushes, until they are redelivered
     ledger/       one row per attempt to deliver a batch
+    decisions/    the route of each batch, noted before anything is sent
 
-For every ledger row, captured = rejected + dropped + pending + archived. Each of these tables
-knows the batches it holds and the ledger is written last, so a flush that was cut short is
-completed by running it again.
+Each of these tables knows the batches it holds and the ledger is written last, so a flush that
+was cut short is completed by running it again.
 """
 
 import json
@@ -19,25 +19,14 @@ from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from querytrail.functions.clock import utc_date
 from querytrail.operators import conform
 from querytrail.operators.batching import admit_oldest
 from querytrail.operators.enrich import enrich_events, redact_statements
 from querytrail.reports.ledger import batch_states
-from querytrail.schema import (
-    BIGINT,
-    CAPTURED_TYPES,
-    DATE,
-    LEDGER_TYPES,
-    STRING,
-    TABLE_SCHEMAS,
-    require_schema,
-    struct_of,
-)
+from querytrail.schema import CAPTURED_TYPES, STRING, TABLE_SCHEMAS, require_schema, struct_of
 from querytrail.session import run_together
 from querytrail.settings import HTTP, NATIVE, Settings
 from querytrail.sources import files
@@ -45,11 +34,11 @@ from querytrail.sources.archive import Archive, open_quarantine
 from querytrail.sources.stored_table import Batch, StoredTable
 from querytrail.sources.task_io import Sender, send_over_http
 from querytrail.streaming.jobs import StreamJob
+from querytrail.streaming.ledger import DROPPED, OUTGOING, REJECTED, Ledger, tally
 from querytrail.streaming.sinks import ColumnarSink, HttpSink, Sink
 
 logger = logging.getLogger(__name__)
 
-LEDGER_SCHEMA = struct_of(**LEDGER_TYPES, rejected=BIGINT, event_dates=ArrayType(DATE))
 PENDING_SCHEMA = struct_of(
     batch_key=STRING, transport=STRING, address=STRING, error=STRING, **CAPTURED_TYPES
 )
@@ -97,7 +86,7 @@ class Delivery:
         self.http = HttpSink(spark, f"{target}/receipts", sender)
         self.quarantine = open_quarantine(spark, f"{target}/quarantine")
         self.pending = StoredTable(spark, f"{target}/pending", PENDING_SCHEMA)
-        self.ledger = StoredTable(spark, f"{target}/ledger", LEDGER_SCHEMA)
+        self.ledger = Ledger(spark, f"{target}/ledger")
         self._sinks = {NATIVE: self.columnar, HTTP: self.http, **(sinks or {})}
         self._enrich = enrich
         self._shed = shed
@@ -120,20 +109,14 @@ class Delivery:
             return
         settings = self._settings_for(batch)
         captured = self._with_fate(self._capture(rows, batch, settings), settings)
-        tally = files.checkpoint(_tally(captured))
-        cases = tally.selectExpr("transport", "inline(cases)").distinct().collect()
+        before = files.checkpoint(tally(captured))
+        cases = before.selectExpr("transport", "inline(cases)").distinct().collect()
+        if cases:
+            self._dispatch(captured, cases, batch, settings)
+            self.ledger.record_attempt(before, self.pending.read_batch(batch), batch)
+        else:
+            self.ledger.record_empty(batch, settings.transport)
 
-        events = conform.accepted_events(captured.where("fate = 'outgoing'"))
-        events = enrich_events(events) if self._enrich else events
-        events = conform.truncate_statements(events, settings.statement_max_bytes)
-        routes = [(case.transport, case.addressed) for case in cases if case.fate == "outgoing"]
-        steps = [partial(self._deliver, events, routes, batch, settings)]
-        if any(case.fate == "rejected" for case in cases):
-            rejected = conform.rejected_rows(captured)
-            rejected = redact_statements(rejected) if self._enrich else rejected
-            steps.append(partial(self.quarantine.append, rejected, batch))
-        run_together(self.spark, *steps)
-        self._record(tally if cases else self._empty_tally(batch, settings), batch)
         for records in (self.ledger, self.quarantine):
             records.compact(at_least=_FLUSHES_PER_COMPACTION)
         if self._stop_on_failure and self.pending.holds(batch):
@@ -146,10 +129,12 @@ class Delivery:
         Events keep their transport. Delivered ones leave the pending table, so they are never
         sent twice.
         """
-        writer = files.decide_once(self.spark, f"{self.target}/redelivery", files.unique_name())
-        finished = self.pending.next_batch(f"{writer}-finished")
         if not self.pending.folders():
             return
+
+        # A redelivery that was cut short gets its number and its folders again.
+        writer = files.decide_once(self.spark, f"{self.target}/redelivery", files.unique_name())
+        finished = self.pending.next_batch(f"{writer}-finished")
         batch = Batch(writer, finished.number)
         settings = self._settings_for(batch)
         folders = self._decide(batch, "folders", list(self.pending.folders()))
@@ -158,7 +143,7 @@ class Delivery:
         routes = events.selectExpr("transport", "address != ''").distinct().collect()
         self._deliver(events, routes, batch, settings)
         waiting = self.ledger.read().join(events.select("batch_key").distinct(), "batch_key")
-        self._record(batch_states(waiting), batch)
+        self.ledger.record_attempt(batch_states(waiting), self.pending.read_batch(batch), batch)
         self.pending.commit(retire=folders, batch=finished)
 
     def _capture(self, rows: DataFrame, batch: Batch, settings: Settings) -> DataFrame:
@@ -178,11 +163,11 @@ class Delivery:
         return events.withColumn("address", address.otherwise(settings.sink_host))
 
     def _with_fate(self, captured: DataFrame, settings: Settings) -> DataFrame:
-        fate = F.when(~conform.is_acceptable(), "rejected")
+        fate = F.when(~conform.is_acceptable(), REJECTED)
         if self._shed:
             captured = admit_oldest(captured, ["source_id"], settings.queue_capacity)
-            fate = fate.when(~F.col("admitted"), "dropped")
-        return captured.withColumn("fate", fate.otherwise("outgoing"))
+            fate = fate.when(~F.col("admitted"), DROPPED)
+        return captured.withColumn("fate", fate.otherwise(OUTGOING))
 
     def _decide(self, batch: Batch, topic: str, proposal: dict | list) -> dict | list:
         path = f"{self.target}/decisions/{batch.key}-{topic}.json"
@@ -193,6 +178,22 @@ class Delivery:
         route = {name: getattr(settings, name) for name in _ROUTE_SETTINGS}
         return replace(settings, **self._decide(batch, "route", route))
 
+    def _dispatch(
+        self, captured: DataFrame, cases: list[Row], batch: Batch, settings: Settings
+    ) -> None:
+        """Deliver the outgoing rows and, alongside, quarantine any rejected ones."""
+        rejected = conform.rejected_rows(captured)
+        events = conform.accepted_events(captured.where(F.col("fate") == OUTGOING))
+        if self._enrich:
+            rejected, events = redact_statements(rejected), enrich_events(events)
+        events = conform.truncate_statements(events, settings.statement_max_bytes)
+
+        routes = [(case.transport, case.addressed) for case in cases if case.fate == OUTGOING]
+        steps = [partial(self._deliver, events, routes, batch, settings)]
+        if any(case.fate == REJECTED for case in cases):
+            steps.append(partial(self.quarantine.append, rejected, batch))
+        run_together(self.spark, *steps)
+
     def _deliver(
         self, events: DataFrame, routes: list[tuple[str, bool]], batch: Batch, settings: Settings
     ) -> None:
@@ -223,52 +224,6 @@ class Delivery:
             return events.withColumn("error", F.lit(error))
         return None if unsent is None else unsent.withColumn("transport", F.lit(transport))
 
-    def _record(self, before: DataFrame, batch: Batch) -> None:
-        """Add the next attempt of each ledger row in ``before``, from what is still pending."""
-        still_waiting = self.pending.read_batch(batch).groupBy("batch_key").agg(
-            F.count("*").alias("waiting"), F.min("error").alias("last_error")
-        )
-        waiting = F.zeroifnull("waiting")
-        attempts = before.join(still_waiting, "batch_key", "left").withColumns(
-            {
-                "attempt": F.col("attempt") + 1,
-                "archived": F.col("archived") + F.col("pending") - waiting,
-                "pending": waiting,
-                "ok": waiting == 0,
-                "error": F.coalesce("last_error", F.lit("")),
-                "flush_utime": F.unix_micros(F.current_timestamp()),
-            }
-        )
-        self.ledger.append(attempts, batch)
-
-    def _empty_tally(self, batch: Batch, settings: Settings) -> DataFrame:
-        return self.spark.sql(
-            """
-            SELECT :key AS batch_key, '' AS source_id, :transport AS transport, 0 AS attempt,
-                   0L AS captured, 0L AS rejected, 0L AS dropped, 0L AS pending, 0L AS archived,
-                   cast(array() AS array<date>) AS event_dates
-            """,
-            args={"key": batch.key, "transport": settings.transport},
-        )
-
-
-def _tally(captured: DataFrame) -> DataFrame:
-    """The state of each ledger row before its first attempt, and the kinds of rows it holds."""
-    fate = F.col("fate")
-    day = F.when(fate == "outgoing", utc_date(F.col("query_start_utime")))
-    case = F.struct(fate, (F.col("address") != "").alias("addressed"))
-    source = F.col("ledger_source").alias("source_id")
-    return captured.groupBy("batch_key", source, "transport").agg(
-        F.lit(0).alias("attempt"),
-        F.count("*").alias("captured"),
-        F.count_if(fate == "rejected").alias("rejected"),
-        F.count_if(fate == "dropped").alias("dropped"),
-        F.count_if(fate == "outgoing").alias("pending"),
-        F.lit(0).cast("bigint").alias("archived"),
-        F.array_sort(F.collect_set(day)).alias("event_dates"),
-        F.collect_set(case).alias("cases"),
-    )
-
 
 def ship(feed: DataFrame, target: str, settings: Settings, **options) -> StreamJob:
     """The job that delivers a feed stream to a target folder; ``start`` or ``drain`` it."""

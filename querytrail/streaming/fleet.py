@@ -33,14 +33,18 @@ class FleetDelivery(Delivery):
         schema = struct_of(**FEED_TYPES, transport=STRING, address=STRING)
         self._routed = StoredTable(spark, f"{target}/routed", schema)
 
+    def flush(self, rows: DataFrame, batch: Batch) -> None:
+        """Deliver one batch, and let go of its stored routes once it is on record."""
+        super().flush(rows, batch)
+        self._routed.commit(retire=self._routed.folders())
+
     def _capture(self, rows: DataFrame, batch: Batch, settings: Settings) -> DataFrame:
         # Routes are stored before anything is sent: a change that is logged late must not
         # move the rows of a replayed batch to another sink.
         if not self._routed.holds(batch):
-            staged = self._routed.stage(route_by_source(rows, self._read_changes(), settings))
-            self._routed.commit(staged, retire=self._routed.folders(), batch=batch)
+            self._routed.append(route_by_source(rows, self._read_changes(), settings), batch)
         key = F.concat_ws("/", F.lit(batch.key), "transport", "source_id")
-        return self._routed.read().withColumns(
+        return self._routed.read_batch(batch).withColumns(
             {"batch_key": key, "ledger_source": F.col("source_id")}
         )
 

@@ -51,14 +51,17 @@ def ordered_streams(
     shares = [part / parts for part in range(1, parts)]
     cuts = rows.agg(F.percentile_approx(order_by, shares, 100)).first()[0] or [0] * len(shares)
 
+    # Each run watches a folder that contains the folder of the run before it.
+    watched = [folder + "/earlier" * (parts - 1 - part) for part in range(parts)]
+
     def write_part(part: int) -> None:
         own = rows.where(F.col(order_by) > cuts[part - 1]) if part > 0 else rows
         own = own.where(F.col(order_by) <= cuts[part]) if part < len(cuts) else own
         writer = own.select(*columns).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-        writer.parquet(f"{folder}/{part}")
+        writer.parquet(f"{watched[part]}/new")
 
     run_together(spark, *[partial(write_part, part) for part in range(parts)])
-    return [read_stream(spark, f"{folder}/[0-{part}]", table) for part in range(parts)]
+    return [read_stream(spark, path, table, recursiveFileLookup="true") for path in watched]
 
 
 def replay[Job: StreamJob](build: Callable[..., Job], *tables: list[DataFrame]) -> Job:

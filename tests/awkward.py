@@ -223,6 +223,7 @@ def random_line(random: Random, event: dict) -> str:
         *[f" {line}\r", line[: random.randrange(len(line))], line + line, f"{line},{line}"],
         *[f"[{line}]", line + "]}", line + ',{"query":"end"}]}', line + " x", "﻿" + line],
         *["", " \r", "null", "12", '"text"', "{}", line[:-1] + ",}"],
+        *[f'{line}],"list":[{line}', f'{line}],"broken":[{line}'],
     ]
     return random.choice(damaged) if random.random() < 0.25 else line
 

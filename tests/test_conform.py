@@ -13,7 +13,7 @@ from querytrail.operators.enrich import redact_statements
 from querytrail.reports.feed import validate_feed
 from querytrail.reports.search import audit_counters
 from querytrail.schema import TABLE_SCHEMAS
-from querytrail.settings import RANGES, Settings
+from querytrail.settings import RANGES, Settings, SettingsFile
 from querytrail.sources.tables import ingest_events
 from tests.builders import ABSENT, NOON, as_dicts, event_row, events_of, feed_of, feed_row, values
 
@@ -53,6 +53,15 @@ def test_other_invalid_settings_are_refused(odd):
         Settings(**odd)
 
 
+def test_an_invalid_edit_leaves_the_previous_settings_in_force(tmp_path):
+    path = tmp_path / "settings.json"
+    path.write_text("{}")
+    current = SettingsFile(str(path))
+    for edit in ('{"batch_max": 5}', '{"batch_max": 0}', '{"typo": 1}', '{"sink_url": null}', "{"):
+        path.write_text(edit)
+        assert current() == Settings(batch_max=5)
+
+
 def test_rejected_rows_name_every_problem(spark):
     feed = feed_of(
         spark,
