@@ -18,8 +18,9 @@ import logging
 from collections.abc import Callable, Mapping
 from dataclasses import replace
 from functools import partial, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.operators import conform
@@ -57,6 +58,19 @@ _MAX_ERROR_LENGTH = 1_000
 _FLUSHES_PER_COMPACTION = 120
 
 
+class Route(NamedTuple):
+    """A transport, and whether the events that take it have an address."""
+
+    transport: str
+    addressed: bool
+
+
+def routes_in(events: DataFrame) -> list[Route]:
+    """The at most four routes that some events take."""
+    found = events.selectExpr("transport", "address != ''").distinct().collect()
+    return [Route(*route) for route in found]
+
+
 class Delivery:
     """Delivers batches of feed rows under one set of settings for all servers.
 
@@ -109,13 +123,16 @@ class Delivery:
             return
         settings = self._settings_for(batch)
         captured = self._with_fate(self._capture(rows, batch, settings), settings)
-        before = files.checkpoint(tally(captured))
-        cases = before.selectExpr("transport", "inline(cases)").distinct().collect()
-        if cases:
-            self._dispatch(captured, cases, batch, settings)
-            self.ledger.record_attempt(before, self.pending.read_batch(batch), batch)
-        else:
+        events = self._outgoing_events(captured, settings)
+        before, _ = run_together(
+            self.spark,
+            lambda: self._count_and_quarantine(captured, batch),
+            lambda: self._deliver(events, self._routes_of_batch(events), batch, settings),
+        )
+        if before is None:
             self.ledger.record_empty(batch, settings.transport)
+        else:
+            self.ledger.record_attempt(before, self.pending.read_batch(batch), batch)
 
         for records in (self.ledger, self.quarantine):
             records.compact(at_least=_FLUSHES_PER_COMPACTION)
@@ -140,8 +157,7 @@ class Delivery:
         folders = self._decide(batch, "folders", list(self.pending.folders()))
 
         events = self._readdress(self.pending.scan(folders).drop("error"), settings)
-        routes = events.selectExpr("transport", "address != ''").distinct().collect()
-        self._deliver(events, routes, batch, settings)
+        self._deliver(events, routes_in(events), batch, settings)
         waiting = self.ledger.read().join(events.select("batch_key").distinct(), "batch_key")
         self.ledger.record_attempt(batch_states(waiting), self.pending.read_batch(batch), batch)
         self.pending.commit(retire=folders, batch=finished)
@@ -157,6 +173,11 @@ class Delivery:
         routed = rows.withColumns({name: F.lit(value) for name, value in route.items()})
         return routed.where(F.lit(settings.enabled))
 
+    def _routes_of_batch(self, events: DataFrame) -> list[Route]:
+        """All events of a batch share one route, so the first one tells it."""
+        first = events.selectExpr("transport", "address != ''").take(1)
+        return [Route(*route) for route in first]
+
     def _readdress(self, events: DataFrame, settings: Settings) -> DataFrame:
         """Pending events go to the address that is set now."""
         address = F.when(F.col("transport") == HTTP, settings.sink_url)
@@ -178,37 +199,36 @@ class Delivery:
         route = {name: getattr(settings, name) for name in _ROUTE_SETTINGS}
         return replace(settings, **self._decide(batch, "route", route))
 
-    def _dispatch(
-        self, captured: DataFrame, cases: list[Row], batch: Batch, settings: Settings
-    ) -> None:
-        """Deliver the outgoing rows and, alongside, quarantine any rejected ones."""
-        rejected = conform.rejected_rows(captured)
+    def _outgoing_events(self, captured: DataFrame, settings: Settings) -> DataFrame:
         events = conform.accepted_events(captured.where(F.col("fate") == OUTGOING))
-        if self._enrich:
-            rejected, events = redact_statements(rejected), enrich_events(events)
-        events = conform.truncate_statements(events, settings.statement_max_bytes)
+        events = enrich_events(events) if self._enrich else events
+        return conform.truncate_statements(events, settings.statement_max_bytes)
 
-        routes = [(case.transport, case.addressed) for case in cases if case.fate == OUTGOING]
-        steps = [partial(self._deliver, events, routes, batch, settings)]
-        if any(case.fate == REJECTED for case in cases):
-            steps.append(partial(self.quarantine.append, rejected, batch))
-        run_together(self.spark, *steps)
+    def _count_and_quarantine(self, captured: DataFrame, batch: Batch) -> DataFrame | None:
+        """Set the rejected rows aside and return the batch's tally, or None if it is empty."""
+        before = files.checkpoint(tally(captured))
+        rejections = before.agg(F.sum("rejected")).first()[0]
+        if rejections:
+            rejected = conform.rejected_rows(captured)
+            self.quarantine.append(redact_statements(rejected) if self._enrich else rejected, batch)
+        return None if rejections is None else before
 
     def _deliver(
-        self, events: DataFrame, routes: list[tuple[str, bool]], batch: Batch, settings: Settings
+        self, events: DataFrame, routes: list[Route], batch: Batch, settings: Settings
     ) -> None:
-        """Send events by (transport, has an address), and keep those that do not arrive."""
+        """Send events over their routes, and keep those that do not arrive."""
         if self.pending.holds(batch):
             return
-        sends = [partial(self._send, events, *route, batch, settings) for route in routes]
+        sends = [partial(self._send, events, route, batch, settings) for route in routes]
         failed = [rows for rows in run_together(self.spark, *sends) if rows is not None]
         if failed:
             kept = [self.pending.own_columns(rows) for rows in failed]
             self.pending.append(reduce(DataFrame.union, kept), batch)
 
     def _send(
-        self, events: DataFrame, transport: str, addressed: bool, batch: Batch, settings: Settings
+        self, events: DataFrame, route: Route, batch: Batch, settings: Settings
     ) -> DataFrame | None:
+        transport, addressed = route
         has_address = F.col("address") != ""
         events = events.where((F.col("transport") == transport) & (has_address == addressed))
         if not addressed:

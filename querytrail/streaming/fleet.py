@@ -9,7 +9,7 @@ from querytrail.operators.live_settings import route_by_source
 from querytrail.schema import FEED_TYPES, STRING, struct_of
 from querytrail.settings import Settings
 from querytrail.sources.stored_table import Batch, StoredTable
-from querytrail.streaming.delivery import Delivery
+from querytrail.streaming.delivery import Delivery, Route, routes_in
 
 
 class FleetDelivery(Delivery):
@@ -48,6 +48,9 @@ class FleetDelivery(Delivery):
             {"batch_key": key, "ledger_source": F.col("source_id")}
         )
 
+    def _routes_of_batch(self, events: DataFrame) -> list[Route]:
+        return routes_in(events)
+
     def _readdress(self, events: DataFrame, settings: Settings) -> DataFrame:
         """Pending events keep their server's address; only those without one get the default."""
         unaddressed = super()._readdress(events.where("address = ''"), settings)

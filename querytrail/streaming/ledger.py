@@ -18,14 +18,9 @@ OUTGOING = "outgoing"
 
 
 def tally(captured: DataFrame) -> DataFrame:
-    """Each ledger row before its first attempt, when all its outgoing events are pending.
-
-    ``cases`` lists the (fate, addressed) combinations among its rows, which tell a flush what
-    there is to do.
-    """
+    """Each ledger row before its first attempt, when all its outgoing events are pending."""
     fate = F.col("fate")
     day = F.when(fate == OUTGOING, utc_date(F.col("query_start_utime")))
-    case = F.struct(fate, (F.col("address") != "").alias("addressed"))
     source = F.col("ledger_source").alias("source_id")
     return captured.groupBy("batch_key", source, "transport").agg(
         F.lit(0).alias("attempt"),
@@ -35,7 +30,6 @@ def tally(captured: DataFrame) -> DataFrame:
         F.count_if(fate == OUTGOING).alias("pending"),
         F.lit(0).cast("bigint").alias("archived"),
         F.array_sort(F.collect_set(day)).alias("event_dates"),
-        F.collect_set(case).alias("cases"),
     )
 
 
