@@ -40,6 +40,11 @@ def utc_date(utime: Column) -> Column:
     return F.date_from_unix_date(floor_div(utime, DAY).cast("int"))
 
 
+def date_of(timestamp: str) -> Column:
+    """The UTC day of a timestamp column."""
+    return utc_date(F.unix_micros(timestamp))
+
+
 def event_utime() -> Column:
     """When a stored event began, in epoch microseconds."""
     return F.unix_micros("event_time")
@@ -47,7 +52,7 @@ def event_utime() -> Column:
 
 def event_date() -> Column:
     """The UTC day on which a stored event began."""
-    return utc_date(event_utime()).alias("event_date")
+    return date_of("event_time").alias("event_date")
 
 
 def week_start(day: Column) -> Column:

@@ -4,6 +4,10 @@ The patterns use possessive quantifiers, so texts of many megabytes are scanned
 time and constant stack.
 """
 
+import operator
+from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +40,10 @@ _FIRST_WORD = rf"(?s)\A(?:[\s(]++|{_COMMENT})*+([A-Za-z]*+)"
 _PASSWORD = (
     r"(?is)(?<!\w)((?:IDENTIFIED\s++(?:WITH\s++\w++\s++)?BY|PASSWORD\s*+=)\s*+)" + _STRING
 )
+
+# Two letters that PASSWORD or IDENTIFIED must hold, in every case.
+_LEAD_IN_LETTERS = ["sw", "sW", "Sw", "SW", "fi", "fI", "Fi", "FI"]
+
 _TABLE_REFERENCE = r"(?:\AUPDATE | FROM | JOIN | INTO )`([^`]++(?:` \. `[^`]++)?)`"
 _ROUTE_TAG = r"route='[^']*+'"
 
@@ -53,17 +61,13 @@ def digest_hash(shape: Column) -> Column:
 
 def command_class(query: Column) -> Column:
     """A statement's first word in upper case, with WITH counted as SELECT."""
-    word = F.upper(F.regexp_extract(query, _FIRST_WORD, 1))
+    word = F.translate(F.regexp_extract(query, _FIRST_WORD, 1), ascii_lowercase, ascii_uppercase)
     return F.regexp_replace(word, r"\AWITH\z", "SELECT")
 
 
 def _may_hold_secret(query: Column) -> Column:
-    """A substring test that spares nearly all statements the slower pattern.
-
-    It avoids the letter I of IDENTIFIED, whose lower case depends on the locale.
-    """
-    lowered = F.lower(query)
-    return lowered.contains("password") | lowered.contains("dent")
+    """A few substring tests that spare most statements the slower pattern."""
+    return reduce(operator.or_, [query.contains(letters) for letters in _LEAD_IN_LETTERS])
 
 
 def mask_secrets(query: Column) -> Column:

@@ -16,17 +16,17 @@ _INPUTS = ["user", "schema", "sql_command", "digest_hash"]
 _CROSSES = {"user_command": ["user", "sql_command"], "schema_command": ["schema", "sql_command"]}
 
 # Hashing needs no vocabulary, so unseen users and shapes are scored like any other.
-_HASH_BUCKETS = 2**16
+_BUCKETS_PER_CASE = 4
+_BUCKET_RANGE = (2**12, 2**20)
 
 # The strength of the pull toward the overall failure rate, as a penalty on the summed loss.
 _PRIOR_PRECISION = 3.0
 
 
-def _with_features(rows: DataFrame) -> DataFrame:
+def _with_features(rows: DataFrame, buckets: int) -> DataFrame:
     crosses = {name: F.concat_ws("\n", *parts) for name, parts in _CROSSES.items()}
-    hasher = FeatureHasher(
-        inputCols=[*_INPUTS, *_CROSSES], outputCol="features", numFeatures=_HASH_BUCKETS
-    )
+    inputs = [*_INPUTS, *crosses]
+    hasher = FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=buckets)
     return hasher.transform(rows.withColumns(crosses))
 
 
@@ -34,8 +34,10 @@ def fit_failure_model(history: DataFrame, path: str) -> None:
     """Learn from past statements and save the model. Without any, nothing is saved."""
     label = (F.col("status") != 0).cast("double").alias("label")
     cases = files.checkpoint(history.groupBy(*_INPUTS, label).count())
-    statements = cases.agg(F.sum("count")).first()[0]
+    distinct_cases, statements = cases.agg(F.count("*"), F.sum("count")).first()
     if statements:
+        fewest, most = _BUCKET_RANGE
+        buckets = min(max(distinct_cases * _BUCKETS_PER_CASE, fewest), most)
         learner = LogisticRegression(
             family="binomial",
             weightCol="count",
@@ -43,13 +45,14 @@ def fit_failure_model(history: DataFrame, path: str) -> None:
             standardization=False,
             maxIter=30,
         )
-        learner.fit(_with_features(cases)).save(path)
+        learner.fit(_with_features(cases, buckets)).save(path)
 
 
 def score_failure(events: DataFrame, path: str) -> DataFrame:
     """Whether each statement ``failed``, beside its ``risk``; that is 0 without a saved model."""
     if files.exists(events.sparkSession, path):
-        scored = LogisticRegressionModel.load(path).transform(_with_features(events))
+        model = LogisticRegressionModel.load(path)
+        scored = model.transform(_with_features(events, model.numFeatures))
         scored = scored.withColumn("risk", vector_to_array("probability")[1])
     else:
         scored = events.withColumn("risk", F.lit(0.0))

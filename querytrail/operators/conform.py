@@ -57,6 +57,11 @@ def stamp_event_time(feed: DataFrame) -> DataFrame:
     return stamped.withColumnRenamed("query_start_utime", "event_time")
 
 
+def dated_events(feed: DataFrame) -> DataFrame:
+    """The feed rows with a usable start, as ``event_time``, whatever their other values."""
+    return stamp_event_time(feed.where("query_start_utime >= 0"))
+
+
 def fill_sentinels(events: DataFrame) -> DataFrame:
     """Write nulls and omitted columns as '', 0 or false. Only the event time has no default."""
     require_columns(events, ["event_time"])

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from querytrail.operators.conform import distinct_events
 from querytrail.operators.split_window import SplitWindow, latest
-from querytrail.schema import SESSION_COUNTERS
+from querytrail.schema import FED_CONNECTION, SESSION_COUNTERS
 
 
 def step(current: Column, previous: Column) -> Column:
@@ -17,7 +17,7 @@ def step(current: Column, previous: Column) -> Column:
 
 def subtract_previous(events: DataFrame, counters: Sequence[str], like: DataFrame) -> DataFrame:
     """Replace each total of distinct events by its step; null totals are passed over."""
-    connections = SplitWindow(["source_id", "connection_id"], ["seq"], like)
+    connections = SplitWindow(FED_CONNECTION, ["seq"], like)
     previous = {f"previous_{name}": latest(F.col(name)) for name in counters}
     steps = {name: step(F.col(name), F.col(f"previous_{name}")) for name in counters}
     return connections.preceding(events, **previous).withColumns(steps).select(events.columns)

@@ -177,7 +177,7 @@ class SplitWindow:
         marked = self._segmented(rows).withColumn("_starts", starts)
         runs = F.sum("_starts").over(_so_far(self._within))
         if self._is_split:
-            # A segment's first row was judged as if nothing came before it; put that right.
+            # A segment's first row was treated as if nothing came before it; put that right.
             summaries = marked.where(self._is_hot).groupBy(*self._group).agg(
                 F.min_by(state, self._position).alias("first"),
                 F.max_by(state, self._position).alias("last"),

@@ -15,7 +15,7 @@ WITH known(setting_name, fallback, low, high) AS (VALUES
     ('flush_interval_ms', '1000', 10, 3600000),
     ('statement_max_bytes', '4096', 0, 1048576)
 ),
-judged AS (
+validated AS (
     SELECT *, CASE
         WHEN low IS NOT NULL THEN
             CASE WHEN regexp_full_match(setting_value, '[0-9]+')
@@ -33,5 +33,5 @@ SELECT s.source_id, s.setting_name,
        max(changed_utime) FILTER (printed IS NOT NULL) AS changed_utime,
        count(change_id) FILTER (printed IS NULL) AS rejected
 FROM (FROM (SELECT DISTINCT source_id FROM setting_changes), known) s
-LEFT JOIN judged j ON j.source_id = s.source_id AND j.setting_name = s.setting_name
+LEFT JOIN validated j ON j.source_id = s.source_id AND j.setting_name = s.setting_name
 GROUP BY s.source_id, s.setting_name, s.fallback

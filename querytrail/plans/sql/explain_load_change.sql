@@ -11,8 +11,10 @@ changes AS (
            if(p.n IS NULL, w.micros, (coalesce(w.n, 0) - p.n) * (p.micros / p.n)) AS volume_micros
     FROM weekly w FULL JOIN shifted p USING (week_start, digest_hash)
 )
-SELECT *, (row_number() OVER (
-           PARTITION BY week_start ORDER BY abs(change_micros) DESC, digest_hash))::INTEGER AS rank
+SELECT week_start,
+       (row_number() OVER (
+           PARTITION BY week_start ORDER BY abs(change_micros) DESC, digest_hash))::INTEGER AS rank,
+       * EXCLUDE week_start
 FROM changes
 WHERE week_start IN (SELECT week_start FROM weekly INTERSECT SELECT week_start FROM shifted)
 QUALIFY rank <= 10

@@ -5,7 +5,8 @@ WITH visits AS (
     WHERE client_ip <> ''
     GROUP BY ALL
 )
-SELECT v.*, count(DISTINCT p.client_ip) AS known_addresses
+SELECT v."user", v.client_ip, v.event_date, count(DISTINCT p.client_ip) AS known_addresses,
+       v.statements, v.failed, v.rows_sent
 FROM visits v
 JOIN visits p ON p."user" = v."user" AND v.event_date - p.event_date BETWEEN 1 AND 30
 GROUP BY v."user", v.client_ip, v.event_date, v.statements, v.failed, v.rows_sent

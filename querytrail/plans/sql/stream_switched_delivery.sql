@@ -4,7 +4,7 @@ routed AS (
            CASE WHEN t.setting_value = 'http' THEN 'http' ELSE 'native' END AS transport,
            CASE WHEN t.setting_value = 'http' THEN coalesce(u.setting_value, '')
                 ELSE coalesce(h.setting_value, 'localhost') END AS address
-    FROM ({{judged_feed}}) e
+    FROM ({{checked_feed}}) e
     ASOF JOIN ({{capture_switches}}) s
       ON e.source_id = s.source_id AND e.arrival_utime >= s.changed_utime
     ASOF LEFT JOIN (FROM changes WHERE setting_name = 'transport') t

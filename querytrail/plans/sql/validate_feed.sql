@@ -3,7 +3,7 @@ WITH cells AS (
         SELECT DISTINCT source_id, seq, NOT accepted AS event_rejected, query_start_utime,
                connection_id, warning_count, status, port,
                COLUMNS('^(rows|bytes|select|sort|created|read)_')
-        FROM ({{judged_feed}})
+        FROM ({{checked_feed}})
     )
     UNPIVOT INCLUDE NULLS (
         raw_value FOR column_name IN (COLUMNS(* EXCLUDE (source_id, seq, event_rejected)))

@@ -8,13 +8,11 @@ from querytrail.functions.statements import fed_status
 from querytrail.functions.text import fingerprint
 from querytrail.operators.conform import distinct_events
 from querytrail.operators.split_window import SplitWindow, highest
-from querytrail.schema import CONNECTION
+from querytrail.schema import CONNECTION, FED_CONNECTION
 
 # The error codes of a lock timeout and of a deadlock.
 LOCK_FAILURES = [1205, 1213]
 
-_FED_CONNECTION = ["source_id", "connection_id"]
-
 
 def _connection_events(feed: DataFrame, *columns: Column) -> DataFrame:
     connected = feed.where("connection_id IS NOT NULL")
@@ -41,7 +39,7 @@ def reconstruct_transactions(feed: DataFrame) -> DataFrame:
     )
 
     # A transaction's statements and its closer all follow the same event outside one.
-    labelled = SplitWindow(_FED_CONNECTION, ["seq"], like=feed).preceding(
+    labelled = SplitWindow(FED_CONNECTION, ["seq"], like=feed).preceding(
         events, after_seq=highest(F.when(~inside, F.col("seq")))
     )
     outcome = (
@@ -50,7 +48,7 @@ def reconstruct_transactions(feed: DataFrame) -> DataFrame:
         .when(F.max_by("rolls_back", "seq"), "rollback")
         .otherwise("other")
     )
-    transactions = labelled.groupBy(*_FED_CONNECTION, "after_seq").agg(
+    transactions = labelled.groupBy(*FED_CONNECTION, "after_seq").agg(
         F.min("seq").alias("first_seq"),
         F.count_if(inside).alias("statements"),
         F.sum(F.when(inside, F.col("seconds"))).alias("busy_secs"),
@@ -76,10 +74,10 @@ def retry_chains(feed: DataFrame) -> DataFrame:
         is_retry = previous["status"].isin(LOCK_FAILURES) & (previous["text"] == event["text"])
         return ~is_retry.eqNullSafe(True)
 
-    numbered = SplitWindow(_FED_CONNECTION, ["seq"], like=feed).number_runs(
+    numbered = SplitWindow(FED_CONNECTION, ["seq"], like=feed).number_runs(
         events, "chain", F.struct("status", "text"), starts_run=is_no_retry
     )
-    chains = numbered.groupBy(*_FED_CONNECTION, "chain").agg(
+    chains = numbered.groupBy(*FED_CONNECTION, "chain").agg(
         F.min("seq").alias("first_seq"),
         F.count("*").alias("attempts"),
         F.min_by("status", "seq").alias("first_status"),

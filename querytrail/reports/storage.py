@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from querytrail.functions.clock import event_utime, utc_date
+from querytrail.functions.clock import date_of
 from querytrail.schema import EVENT_COLUMNS
 
 
@@ -41,7 +41,7 @@ def layout_report(stored: DataFrame) -> DataFrame:
         .groupBy("event_date")
         .agg(
             F.count("*").alias("events"),
-            F.count_if(utc_date(event_utime()) != F.col("event_date")).alias("misplaced"),
+            F.count_if(date_of("event_time") != F.col("event_date")).alias("misplaced"),
             F.count_if(F.col("event_time") < F.col("previous")).alias("out_of_order"),
         )
     )

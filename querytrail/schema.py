@@ -108,6 +108,9 @@ SESSION_COUNTERS = [
     "read_rnd_next",
 ]
 
+# Each server numbers its own connections.
+FED_CONNECTION = ["source_id", "connection_id"]
+
 # The archive has no server id, so the peer's address tells equal connection numbers apart.
 CONNECTION = ["connection_id", "client_ip", "port"]
 

@@ -22,8 +22,11 @@ def describe_files(stored: DataFrame, by: Sequence[str], **measures: Column) ->
         )
     )
     read_footer = F.udf(task_io.read_footer, "codecs array<string>, bytes bigint", useArrow=False)
+
+    # The list of files is so small that Spark would otherwise open them all in one task.
     return (
-        per_file.withColumn("footer", read_footer("path"))
+        per_file.repartition(stored.sparkSession.sparkContext.defaultParallelism, "path")
+        .withColumn("footer", read_footer("path"))
         .groupBy(*by)
         .agg(
             F.array_join(

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import utc_date
-from querytrail.operators.conform import distinct_events
 from querytrail.operators.counters import subtract_previous
 from querytrail.reports.ledger import batch_states
 from querytrail.schema import (
     BIGINT,
     DATE,
+    FED_CONNECTION,
     FEED_TYPES,
     LEDGER_TYPES,
     SESSION_COUNTERS,
-    STRING,
     struct_of,
 )
 from querytrail.sources.files import checkpoint
@@ -40,6 +39,30 @@ def events_once(feed: DataFrame, path: str, horizon: str | None = None) -> LiveT
     return LiveTable(dated, table, table.append)
 
 
+def _last_totals(events: DataFrame) -> DataFrame:
+    """Per connection, its last seq and the last total that each counter had."""
+    return events.groupBy(*FED_CONNECTION).agg(
+        F.max("seq").alias("seq"),
+        F.max("arrival_date").alias("arrival_date"),
+        *[
+            F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq"))).alias(name)
+            for name in SESSION_COUNTERS
+        ],
+    )
+
+
+def _continued_deltas(events: DataFrame, known: DataFrame) -> DataFrame:
+    """The counters of the events that follow their connection's ``known`` last totals."""
+    seen_up_to = known.select(*FED_CONNECTION, F.col("seq").alias("last_seq"))
+    fresh = (
+        events.join(seen_up_to, FED_CONNECTION, "left")
+        .where("last_seq IS NULL OR seq > last_seq")
+        .select(*events.columns, F.lit(True).alias("is_new"))
+    )
+    timeline = fresh.unionByName(known.withColumn("is_new", F.lit(False)))
+    return subtract_previous(timeline, SESSION_COUNTERS, like=events).where("is_new")
+
+
 def live_counter_deltas(totals: DataFrame, path: str) -> LiveTable:
     """Store the per-statement counters of a stream of session totals.
 
@@ -47,44 +70,21 @@ def live_counter_deltas(totals: DataFrame, path: str) -> LiveTable:
     keeps every connection's last totals and last seq, which also exposes repeats. It is
     partitioned by the day of last activity, so idle connections are kept but not rewritten.
     """
-    spark = totals.sparkSession
-    connection = ["source_id", "connection_id"]
-    schema = struct_of(
-        source_id=STRING,
-        seq=BIGINT,
-        connection_id=BIGINT,
-        **dict.fromkeys(SESSION_COUNTERS, BIGINT),
-        arrival_date=DATE,
+    arrival_date = utc_date(F.col("arrival_utime")).alias("arrival_date")
+    stream = totals.select("source_id", "seq", "connection_id", *SESSION_COUNTERS, arrival_date)
+    counters, last_totals = (
+        StoredTable(totals.sparkSession, folder, stream.schema, partition_by="arrival_date")
+        for folder in (path, f"{path}/_last_totals")
     )
-    counters = StoredTable(spark, path, schema, partition_by="arrival_date")
-    last_totals = StoredTable(spark, f"{path}/_last_totals", schema, partition_by="arrival_date")
-
-    def keep_last(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*connection).agg(
-            F.max("seq").alias("seq"),
-            F.max("arrival_date").alias("arrival_date"),
-            *[
-                F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq"))).alias(name)
-                for name in SESSION_COUNTERS
-            ],
-        )
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        events = checkpoint(distinct_events(rows, *schema.names[2:]))
-        active = events.select(*connection).distinct()
-        known = checkpoint(last_totals.read().join(active, connection))
-        seen_up_to = known.select(*connection, F.col("seq").alias("last_seq"))
-        fresh = events.join(seen_up_to, connection, "left")
-        fresh = fresh.where("last_seq IS NULL OR seq > last_seq")
-        timeline = fresh.select(*schema.names, F.lit(True).alias("is_new")).unionByName(
-            known.withColumn("is_new", F.lit(False))
-        )
-        deltas = subtract_previous(timeline, SESSION_COUNTERS, like=events)
-        counters.append(deltas.where("is_new"), batch)
-        last_totals.upsert(keep_last(events), connection, keep_last, batch)
+        events = checkpoint(rows.distinct())
+        active = events.select(*FED_CONNECTION).distinct()
+        known = checkpoint(last_totals.read().join(active, FED_CONNECTION))
+        counters.append(_continued_deltas(events, known), batch)
+        last_totals.upsert(_last_totals(events), FED_CONNECTION, _last_totals, batch)
 
-    dated = totals.withColumn("arrival_date", utc_date(F.col("arrival_utime")))
-    return LiveTable(dated.select(*schema.names), counters, apply)
+    return LiveTable(stream, counters, apply)
 
 
 def live_batch_states(attempts: DataFrame, path: str) -> LiveTable:

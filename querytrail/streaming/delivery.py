@@ -224,6 +224,7 @@ class Delivery:
         if failed:
             kept = [self.pending.own_columns(rows) for rows in failed]
             self.pending.append(reduce(DataFrame.union, kept), batch)
+            self.http.release(batch)
 
     def _send(
         self, events: DataFrame, route: Route, batch: Batch, settings: Settings

@@ -66,11 +66,11 @@ class HttpSink:
 
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> DataFrame | None:
         self._records.append(post_json_batches(events, settings, self._sender), batch)
-        if batch.key not in self._records.folders([task_io.UNSENT]).values():
+        unsent = self._unsent_folders(batch)
+        if not unsent:
             return None
         return (
-            self._records.read_batch(batch)
-            .where(F.col("record") == task_io.UNSENT)
+            self._records.scan(unsent)
             .withColumn("event", F.from_json("line", WIRE_SCHEMA, {"mode": "FAILFAST"}))
             .selectExpr("batch_key", "address", "error", *from_wire("event."))
         )
@@ -78,6 +78,15 @@ class HttpSink:
     def holds(self, batch: Batch, settings: Settings) -> bool:
         return self._records.holds(batch)
 
+    def release(self, batch: Batch) -> None:
+        """Let go of a batch's unsent lines, once they are safe elsewhere. Receipts stay."""
+        if unsent := self._unsent_folders(batch):
+            self._records.commit(retire=unsent)
+
+    def _unsent_folders(self, batch: Batch) -> list[str]:
+        labels = self._records.folders([task_io.UNSENT])
+        return [folder for folder, label in labels.items() if label == batch.key]
+
 
 class RefusingSink:
     """A sink that is down, for rehearsing an outage."""

@@ -48,9 +48,11 @@ def _same_value(left, right) -> bool:
 def assert_matches_sql(
     result: DataFrame, sql: str, data_dir: str, may_be_empty: bool = False
 ) -> None:
-    """Require the same column names, types and multiset of rows."""
+    """Require the same columns in order, with their types, and the same multiset of rows."""
+    expected_table = run_sql(sql, data_dir)
+    assert result.columns == expected_table.column_names, expected_table.column_names
     schema, rows = _sorted_rows(result.toArrow())
-    expected_schema, expected_rows = _sorted_rows(run_sql(sql, data_dir))
+    expected_schema, expected_rows = _sorted_rows(expected_table)
     assert set(schema) == set(expected_schema), set(schema) ^ set(expected_schema)
     assert expected_rows or may_be_empty, "the input does not exercise the query"
     assert len(rows) == len(expected_rows), f"{len(rows)} rows instead of {len(expected_rows)}"

@@ -9,7 +9,7 @@ import pytest
 from querytrail.functions.clock import MINUTE, SECOND
 from querytrail.plans import expected_sql
 from querytrail.sources.tables import read_stream, read_table
-from querytrail.streaming import cleaning, monitors
+from querytrail.streaming import cleaning, flush_watch, sessions, shapes, windows
 from querytrail.streaming.jobs import StreamJob
 from querytrail.streaming.replay import growing_streams, replay
 from tests.builders import NOON, feed_row, land, read_rows, values
@@ -20,12 +20,12 @@ FEED = ["statement_feed"]
 LIVE_TABLES = {
     "stream_drop_redelivered": (cleaning.events_once, FEED),
     "upsert_delivery_ledger": (cleaning.live_batch_states, ["flush_log"]),
-    "stream_load_windows": (monitors.load_windows, FEED),
-    "stream_error_alerts": (monitors.error_alerts, FEED),
-    "stream_connection_sessions": (monitors.connection_sessions, FEED),
-    "stream_digest_catalog": (monitors.digest_catalog, FEED),
-    "stream_slow_outliers": (monitors.slow_outliers, FEED),
-    "stream_unflushed_events": (monitors.unflushed_events, [*FEED, "flush_log"]),
+    "stream_load_windows": (windows.load_windows, FEED),
+    "stream_error_alerts": (windows.error_alerts, FEED),
+    "stream_connection_sessions": (sessions.connection_sessions, FEED),
+    "stream_digest_catalog": (shapes.digest_catalog, FEED),
+    "stream_slow_outliers": (shapes.slow_outliers, FEED),
+    "stream_unflushed_events": (flush_watch.unflushed_events, [*FEED, "flush_log"]),
 }
 
 
@@ -45,7 +45,7 @@ def drain_and_die(job):
 @pytest.mark.parametrize("name", LIVE_TABLES)
 def test_shuffled_batches_and_a_replay_change_nothing(spark, awkward_dir, tmp_path, name):
     build, tables = LIVE_TABLES[name]
-    if build in (monitors.digest_catalog, monitors.slow_outliers):
+    if build in (shapes.digest_catalog, shapes.slow_outliers):
         build = partial(build, read_table(spark, awkward_dir, "statement_archive"))
 
     def restart():
@@ -112,20 +112,20 @@ def after_landing(spark, tmp_path):
 
 def test_late_successes_withdraw_an_alert(after_landing):
     failures = [feed_row(seq, status=1064) for seq in range(3)]
-    assert values(after_landing(monitors.error_alerts, failures), "failures") == [3, 3]
-    assert after_landing(monitors.error_alerts, [feed_row(seq) for seq in range(3, 16)]).isEmpty()
+    assert values(after_landing(windows.error_alerts, failures), "failures") == [3, 3]
+    assert after_landing(windows.error_alerts, [feed_row(seq) for seq in range(3, 16)]).isEmpty()
 
 
 def test_a_late_statement_joins_two_sessions_across_midnight(after_landing):
     midnight = NOON + 720 * MINUTE
     apart = [feed_row(n, query_start_utime=midnight + n * 5 * MINUTE) for n in (-1, 1)]
-    assert values(after_landing(monitors.connection_sessions, apart), "statements") == [1, 1]
+    assert values(after_landing(sessions.connection_sessions, apart), "statements") == [1, 1]
     between = [feed_row(5, query_start_utime=midnight)]
-    assert values(after_landing(monitors.connection_sessions, between), "statements") == [3]
+    assert values(after_landing(sessions.connection_sessions, between), "statements") == [3]
 
 
 def test_a_lateness_bound_closes_old_windows(after_landing):
-    bounded = partial(monitors.load_windows, lateness="10 minutes")
+    bounded = partial(windows.load_windows, lateness="10 minutes")
     after_landing(bounded, [feed_row(1), feed_row(2, query_start_utime=NOON + 60 * MINUTE)])
     late = [feed_row(3), feed_row(4, query_start_utime=NOON + 60 * MINUTE + SECOND)]
     assert values(after_landing(bounded, late), "statements") == [1, 2]

@@ -42,13 +42,13 @@ def stores(spark, tmp_path):
     return posts.Inbox(spark, str(tmp_path / "inbox")), Archive(spark, str(tmp_path / "archive"))
 
 
-def test_odd_lines_are_judged_like_a_strict_parser_does(spark):
+def test_odd_lines_are_read_like_a_strict_parser_does(spark):
     random = Random(3)
     lines = [random_line(random, event_row(query=random_text(random))) for _ in range(6_000)]
     parsed = posts.parse_posts(requests(spark, *lines))
-    judged = {row["request_id"]: row for row in as_dicts(parsed)}
-    assert judged.keys() == {number for number, text in enumerate(lines) if text.strip()}
-    for number, row in judged.items():
+    verdicts = {row["request_id"]: row for row in as_dicts(parsed)}
+    assert verdicts.keys() == {number for number, text in enumerate(lines) if text.strip()}
+    for number, row in verdicts.items():
         expected = parse_line(lines[number])
         if expected is None:
             assert row["verdict"] == posts.REFUSED, lines[number]
