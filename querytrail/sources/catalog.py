@@ -38,6 +38,7 @@ def create_archive(
     options = parquet_options(compression) | READ_OPTIONS
     if replace and spark.catalog.tableExists(name):
         _drop_table(spark, name)
+    location = files.create_folder(spark, files.new_folder(spark, folder, "table-"))
     columns = [
         f"`{column}` {kind.sql_type}" + (f" DEFAULT {kind.absent}" if kind.absent else "")
         for column, kind in EVENT_COLUMNS.items()
@@ -48,7 +49,7 @@ def create_archive(
         USING parquet
         OPTIONS ({", ".join(f"'{key}' = '{value}'" for key, value in options.items())})
         PARTITIONED BY (event_date)
-        LOCATION {_sql_string(files.new_folder(spark, folder, "table-"))}
+        LOCATION {_sql_string(location)}
         """
     )
     return name

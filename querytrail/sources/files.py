@@ -83,6 +83,13 @@ def new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return path
 
 
+def create_folder(spark: SparkSession, path: str) -> str:
+    """Make a folder exist, and return its path."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return path
+
+
 def made_in_this_run(spark: SparkSession, path: str) -> bool:
     """Whether a path is, or lies in, a folder that ``new_folder`` made in this process."""
     parts = qualified(spark, path).split("/")
@@ -98,8 +105,7 @@ def discard(spark: SparkSession, path: str) -> None:
 
 
 def _delete_on_exit(spark: SparkSession, own_folder: str) -> None:
-    file_system, location = _locate(spark, own_folder)
-    file_system.mkdirs(location)
+    file_system, location = _locate(spark, create_folder(spark, own_folder))
     file_system.deleteOnExit(location)
 
 
