@@ -62,7 +62,10 @@ def with_settings_in_force(
     defaults: Settings = Settings(),
     like: DataFrame | None = None,
 ) -> DataFrame:
-    """Add one column per named setting: its last valid value on the event's server."""
+    """Add one column per named setting: its last valid value on the event's server.
+
+    If the events are costly to compute, pass their raw feed as ``like``; see ``SplitWindow``.
+    """
     valid = changes.select(
         "source_id",
         F.col("changed_utime").alias("from_utime"),

@@ -78,6 +78,16 @@ def test_a_crashed_flush_is_completed_on_its_first_route(spark, target, spool, r
     assert entry.collect() == [(NATIVE, 4, 1, 3)]
 
 
+def test_a_posted_batch_is_not_posted_again_after_a_crash(spark, tmp_path, target, spool, rows):
+    settings = replace(ON, transport=HTTP)
+    with dying_before_commit("ledger"):
+        Delivery(spark, target, settings, sender=spool).flush(rows, FIRST)
+    restarted = Delivery(spark, target, settings, sender=SpoolSender(str(tmp_path / "again")))
+    restarted.flush(rows, FIRST)
+    assert not (tmp_path / "again").exists()
+    assert status(restarted)["events_archived"] == 3
+
+
 def test_settings_take_effect_at_the_next_flush(spark, target, spool, rows):
     schedule = [ON, replace(ON, enabled=False), replace(ON, transport=HTTP, batch_max=1)]
     delivery = Delivery(spark, target, iter(schedule).__next__, sender=spool)

@@ -6,6 +6,7 @@ import pytest
 
 from querytrail.cli import JOBS
 from querytrail.plans import expected_sql, has_expected_sql
+from querytrail.reports import search
 from tests.comparison import assert_matches_sql
 
 STATED = [name for name in JOBS if has_expected_sql(name)]
@@ -28,6 +29,12 @@ def test_realistic_tables(spark, sample_dir, capsys, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", capsys.readouterr().out)
 
 
+def test_a_long_watch_list_takes_several_scans(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(search, "PATTERNS_PER_SCAN", 5)
+    counts = JOBS["count_matches"](spark, awkward_dir)
+    assert_matches_sql(counts, expected_sql("count_matches"), awkward_dir)
+
+
 @pytest.mark.parametrize(
     "name", ["slowest_statements", "top_digests_per_day", "explain_load_change"]
 )
