@@ -3,13 +3,18 @@
 The library deletes nothing but what lies in a folder that ``new_folder`` made in this process.
 """
 
+import io
 import tempfile
 import uuid
+import zipfile
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 _made_in_this_run: set[str] = set()
+_applications_with_library: set[str] = set()
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def unique_name() -> str:
@@ -55,12 +60,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """``create_file`` for UTF-8 text."""
+    return create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
     """Create a small file in one step. If the path is taken, change nothing and return False."""
     file_system, location = _locate(spark, path)
     _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{unique_name()}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if not file_system.exists(location) and file_system.rename(draft, location):
@@ -139,3 +149,34 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once and keep them in the shared folder, safe from the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def materialize(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new folder and read them back: a checkpoint for large results.
+
+    The copy is compressed, and the shuffle files that led to it are freed at once.
+    """
+    spark = rows.sparkSession
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        rows.write.option("compression", "zstd").parquet(folder)
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def distribute_library(spark: SparkSession) -> None:
+    """Let the session's Python workers import this package, wherever it is installed."""
+    context = spark.sparkContext
+    if context.applicationId in _applications_with_library:
+        return
+    package = Path(__file__).resolve().parents[1]
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in sorted(package.rglob("*.py")):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    path = f"{scratch_folder(spark, 'library')}/{package.name}-{unique_name()}.zip"
+    create_file(spark, path, content.getvalue())
+    context.addPyFile(path)
+    _applications_with_library.add(context.applicationId)
