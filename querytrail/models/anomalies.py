@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import DAY, HOUR, event_utime, floor_div
+from querytrail.operators.joins import lookup
 from querytrail.schema import CONNECTION
 from querytrail.sources.files import checkpoint
 
@@ -34,16 +35,14 @@ def _surprise(habits: DataFrame, accounts: DataFrame, fleet_size: int) -> DataFr
     in_fleet = in_account.groupBy("habit").agg(F.sum("in_account").alias("in_fleet"))
     peers_with_habit = F.col("in_account") - 1 + _FLEET_WEIGHT * F.col("in_fleet") / fleet_size
     peers = F.col("connections") - 1 + _FLEET_WEIGHT
-    rarities = (
-        in_account.join(in_fleet, "habit")
-        .join(accounts, "user")
-        .withColumn("rarity", F.log(peers / peers_with_habit))
-    )
+    compared = lookup(in_account.join(in_fleet, "habit"), accounts, ["user"], spread_by="habit")
+    rarities = compared.withColumn("rarity", F.log(peers / peers_with_habit))
     usual = rarities.groupBy("user").agg(
         (F.sum(F.col("rarity") * F.col("in_account")) / F.sum("in_account")).alias("usual")
     )
+    rarities = checkpoint(lookup(rarities, usual, ["user"], spread_by="habit"))
     return (
-        habits.join(rarities.join(usual, "user"), ["user", "habit"])
+        lookup(habits, rarities, ["user", "habit"], spread_by="connection_id")
         .groupBy(*_SESSION)
         .agg(F.sum(F.col("rarity") - F.col("usual")) / (F.count("*") + _ASSUMED_USUAL_HABITS))
     )
@@ -111,7 +110,7 @@ def detect_unusual_connections(events: DataFrame, threshold: float = 5.0) -> Dat
     )
     is_unusual = F.greatest(score, strongest["size"]) > threshold
     return (
-        sessions.join(accounts, "user")
+        lookup(sessions, accounts, ["user"], spread_by="connection_id")
         .withColumns({name: deviation(name) for name in _SIGNALS})
         .withColumns({"score": score, "reason": strongest["name"], "unusual": is_unusual})
         .drop("connections", "sums")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from querytrail.functions.statements import WRITE_COMMANDS, table_names
 from querytrail.operators.graphs import connected_components, shortest_paths
+from querytrail.operators.joins import lookup
 from querytrail.sources.files import checkpoint
 
 
@@ -60,7 +61,7 @@ def table_affinity_groups(events: DataFrame) -> DataFrame:
         .withColumn("group_name", F.coalesce("component", "table_name"))
     )
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_name").select(
+    return lookup(members, sizes, ["group_name"], spread_by="table_name").select(
         "table_name", "group_name", "group_size", "neighbours"
     )
 
