@@ -29,16 +29,17 @@ def shape_features(events: DataFrame) -> DataFrame:
     return shapes.agg(*[F.expr(f"log1p(avg({sql}))").alias(name) for name, sql in FEATURES.items()])
 
 
-def _fine_centres(features: DataFrame, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most ``count`` centres with their weights: the points themselves, if that few differ."""
-    few = features.groupBy(*FEATURES).count().limit(count + 1).collect()
-    if len(few) <= count:
+def _fine_centres(features: DataFrame, classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Centres with their weights. Points too few to fill the classes are their own centres."""
+    few = features.groupBy(*FEATURES).count().limit(classes + 1).collect()
+    if len(few) <= classes:
         table = np.array(sorted(few), dtype=float).reshape(-1, len(FEATURES) + 1)
         return table[:, :-1], table[:, -1]
     points = features.select(array_to_vector(F.array(*FEATURES)).alias("features"))
-    model = KMeans(k=count, seed=1, maxIter=8).fit(points)
-    weights = np.array(model.summary.clusterSizes, dtype=float)
-    return np.array(model.clusterCenters())[weights > 0], weights[weights > 0]
+    model = KMeans(k=classes * _FINE_CENTRES_PER_CLASS, seed=1, maxIter=8).fit(points)
+    centres = np.array(model.clusterCenters())
+    weights = np.array(model.summary.clusterSizes[: len(centres)], dtype=float)
+    return centres[weights > 0], weights[weights > 0]
 
 
 def _merge_down(centres: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
@@ -56,7 +57,7 @@ def _merge_down(centres: np.ndarray, weights: np.ndarray, count: int) -> np.ndar
 
 def fit_centres(features: DataFrame, path: str, classes: int = 8) -> None:
     """Find the classes' centres and save them, numbered from the fastest to the slowest."""
-    centres = _merge_down(*_fine_centres(features, classes * _FINE_CENTRES_PER_CLASS), classes)
+    centres = _merge_down(*_fine_centres(features, classes), classes)
     listed = F.lit(sorted(centres.tolist())).cast("array<array<double>>")
     table = features.sparkSession.range(1, numPartitions=1)
     table.select(F.posexplode(listed).alias("cluster", "centre")).write.parquet(path)

@@ -16,8 +16,7 @@ _INPUTS = ["user", "schema", "sql_command", "digest_hash"]
 _CROSSES = {"user_command": ["user", "sql_command"], "schema_command": ["schema", "sql_command"]}
 
 # Hashing needs no vocabulary, so unseen users and shapes are scored like any other.
-_BUCKETS_PER_CASE = 4
-_BUCKET_RANGE = (2**12, 2**20)
+HASH_BUCKETS = 2**16
 
 # The strength of the pull toward the overall failure rate, as a penalty on the summed loss.
 _PRIOR_PRECISION = 3.0
@@ -30,14 +29,11 @@ def _with_features(rows: DataFrame, buckets: int) -> DataFrame:
     return hasher.transform(rows.withColumns(crosses))
 
 
-def fit_failure_model(history: DataFrame, path: str) -> None:
+def fit_failure_model(history: DataFrame, path: str, buckets: int = HASH_BUCKETS) -> None:
     """Learn from past statements and save the model. Without any, nothing is saved."""
     label = (F.col("status") != 0).cast("double").alias("label")
     cases = files.checkpoint(history.groupBy(*_INPUTS, label).count())
-    distinct_cases, statements = cases.agg(F.count("*"), F.sum("count")).first()
-    if statements:
-        fewest, most = _BUCKET_RANGE
-        buckets = min(max(distinct_cases * _BUCKETS_PER_CASE, fewest), most)
+    if statements := cases.agg(F.sum("count")).first()[0]:
         learner = LogisticRegression(
             family="binomial",
             weightCol="count",
