@@ -197,6 +197,12 @@ def recommend_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return indexes.recommend_indexes(_history(spark, data_dir))
 
 
+def find_droppable_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the indexes that another one covers or no statement needs, and the writes they slow."""
+    existing = read_table(spark, data_dir, "table_indexes")
+    return indexes.droppable_indexes(existing, _history(spark, data_dir))
+
+
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily latency sketches and estimate weekly percentiles from them alone."""
     daily = _stored(sketches.daily_latency_sketches(_history(spark, data_dir)))

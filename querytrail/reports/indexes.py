@@ -1,4 +1,4 @@
-"""Index advice from the filters, joins and sort orders of statements that scan.
+"""Index advice: which indexes scanning statements lack, and which existing ones could go.
 
 Columns are picked out of the server's normalized shapes with patterns, not with a parser, so
 the advice is a ranked list for a person to review.
@@ -7,52 +7,106 @@ the advice is a ranked list for a person to review.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from querytrail.functions.statements import qualified_table
+from querytrail.functions.clock import event_date
+from querytrail.functions.statements import WRITE_COMMANDS, qualified_table, table_names
+from querytrail.operators.joins import lookup
 from querytrail.sources.files import checkpoint
 
+RECENT_DAYS = 7
+
 # Groups: the table, and its alias.
 _TABLE = r"(?:\AUPDATE | FROM | JOIN )`([^`]++(?:` \. `[^`]++)?)`(?: (?:AS )?`([^`]++)`)?"
 
 # Groups: the alias before a column, and the column.
 _COLUMN = r"(?:`([^`]++)` \. )?`([^`]++)`"
-_CONDITION = r"(?: WHERE | AND | ON )(?:\( )*+"
+
+# These patterns see query blocks, whose parentheses have become brackets.
+_CONDITION = r"(?: WHERE | AND | ON )(?:\[ )*+"
 _USES = {
-    "equality": rf"{_CONDITION}{_COLUMN} (?:= (?:- )?\?|IN \(|IS NULL)",
+    "equality": rf"{_CONDITION}{_COLUMN} (?:= (?:- )?\?|IN \[|IS NULL)",
     "range": rf"{_CONDITION}{_COLUMN} (?:[<>]=? (?:- )?\?|BETWEEN )",
-    "order": rf" (?:ORDER|GROUP) BY {_COLUMN}",
     "join_left": rf"{_CONDITION}{_COLUMN} = `",
     "join_right": rf"{_CONDITION}`[^`]++` \. `[^`]++` = {_COLUMN}",
 }
+_SORT_LIST = rf" (?:ORDER|GROUP) BY ((?:{_COLUMN}(?: ASC| DESC)?(?: , )?)++)"
+
+# Groups: all up to WHERE, the filter, and the clauses after it.
+_CLAUSES = r"(?s)\A(.*? WHERE )(.*?)((?: (?:GROUP BY|HAVING|ORDER BY|LIMIT) .*)?)\z"
+_JOIN_WITH_OR = r" ON (?:(?! JOIN | WHERE | X?OR ).)*+ X?OR (?:(?! JOIN | WHERE ).)*+"
+
+# Innermost parentheses: around a subquery, around what no index can serve, and any others.
+_SUBQUERY = r"\( (SELECT [^()]*) \)"
+_OPAQUE = r"NOT \((?! SELECT )[^()]*+\)|\((?! SELECT )[^()]*? X?OR [^()]*+\)"
+_PLAIN = r"(?<!NOT )\((?! SELECT )(?![^()]*? X?OR )([^()]*+)\)"
+
 _SHAPE = ["schema", "digest_text"]
 
 
-def _name_pairs(pattern: str) -> Column:
-    """Both groups of every match in a query block, as (first, second)."""
-    groups = [F.regexp_extract_all("block", F.lit(pattern), group) for group in (1, 2)]
+def _name_pairs(text: Column, pattern: str) -> Column:
+    """Both groups of every match in a text, as (first, second)."""
+    groups = [F.regexp_extract_all(text, F.lit(pattern), group) for group in (1, 2)]
     return F.arrays_zip(groups[0].alias("first"), groups[1].alias("second"))
 
 
-def _shape_costs(events: DataFrame) -> DataFrame:
-    """Per shape, the reads that went to waste, and whether its latest execution still scanned."""
+def _shape_costs(events: DataFrame, recent_days: int) -> DataFrame:
+    """Per shape, the reads that went to waste, and whether most of its recent runs still scan."""
     scans = F.expr("no_index_used OR no_good_index_used OR select_full_join > 0")
     waste = F.expr("greatest(read_rnd_next - rows_sent - rows_affected, 0)")
-    last_scan = F.max(F.when(scans, F.col("event_time")))
-    successes = events.where("status = 0")
-    return successes.groupBy(*_SHAPE).agg(
+    days = events.where("status = 0").groupBy(*_SHAPE, event_date()).agg(
         F.count("*").alias("executions"),
+        F.count_if(scans).alias("scans"),
         F.sum(F.when(scans, waste)).alias("reads"),
         F.sum(F.when(scans, F.col("query_time_secs"))).alias("secs"),
-        last_scan.eqNullSafe(F.max("event_time")).alias("still_scans"),
     )
+    age = F.date_diff(F.max("event_date").over(Window.partitionBy(*_SHAPE)), "event_date")
+    lead = F.when(age < recent_days, 2 * F.col("scans") - F.col("executions"))
+    return days.withColumn("lead", lead).groupBy(*_SHAPE).agg(
+        *[F.sum(name).alias(name) for name in ("executions", "reads", "secs")],
+        (F.sum("lead") > 0).alias("still_scans"),
+    )
+
+
+def _query_blocks(shape: Column) -> Column:
+    """The blocks of a shape, each with only the conditions that all its rows must meet.
+
+    Parentheses are resolved from the inside: a subquery becomes a block of its own, and
+    alternatives or negations become ``?``.
+    """
+
+    def resolve_innermost(state: Column, _: Column) -> Column:
+        subqueries = F.regexp_extract_all(state["text"], F.lit(_SUBQUERY), 1)
+        text = F.regexp_replace(F.regexp_replace(state["text"], _SUBQUERY, "[ ? ]"), _OPAQUE, "?")
+        text = F.regexp_replace(text, _PLAIN, "[$1]")
+        return F.struct(text.alias("text"), F.concat(state["done"], subqueries).alias("done"))
+
+    def split_unions(state: Column) -> Column:
+        texts = F.array_append(state["done"], state["text"])
+        return F.flatten(F.transform(texts, lambda text: F.split(text, "(?=SELECT )")))
+
+    start = F.struct(shape.alias("text"), F.array().cast("array<string>").alias("done"))
+    levels = F.array_repeat(F.lit(0), F.regexp_count(shape, F.lit(r"\(")))
+    return F.aggregate(levels, start, resolve_innermost, split_unions)
+
+
+def _alternatives(block: Column) -> Column:
+    """One block for each side of a top-level OR, provided that an index could serve every side."""
+    block = F.regexp_replace(block, _JOIN_WITH_OR, "")
+    head, condition, tail = (F.regexp_extract(block, _CLAUSES, group) for group in (1, 2, 3))
+    sides = F.transform(F.split(condition, " X?OR "), lambda side: F.concat(head, side))
+    servable = F.forall(sides, lambda side: side.rlike(f"{_USES['equality']}|{_USES['range']}"))
+    unfiltered = F.array(F.concat(head, F.lit("?"), tail))
+    return F.when(F.size(sides) == 1, F.array(block)).when(servable, sides).otherwise(unfiltered)
 
 
 def _candidates(shapes: DataFrame) -> DataFrame:
-    """One index per table of each query block: equalities, then one range or sort column."""
+    """One index per table of each query block: equalities, then one range or the sort columns."""
+    block = F.col("block")
     tables = (
-        shapes.withColumn("block", F.explode(F.split("digest_text", "(?=SELECT )")))
-        .where(~F.col("block").contains(" OR "))
-        .withColumns({use: _name_pairs(pattern) for use, pattern in _USES.items()})
-        .select("*", F.posexplode(_name_pairs(_TABLE)).alias("place", "table"))
+        shapes.withColumn("block", F.explode(_query_blocks(F.col("digest_text"))))
+        .withColumn("block", F.explode(_alternatives(block)))
+        .withColumns({use: _name_pairs(block, pattern) for use, pattern in _USES.items()})
+        .withColumn("order", _name_pairs(F.regexp_extract(block, _SORT_LIST, 1), _COLUMN))
+        .select("*", F.posexplode(_name_pairs(block, _TABLE)).alias("place", "table"))
     )
     is_leading = F.col("place") == 0
     own_names = [F.col("table.second"), F.substring_index("table.first", "`", -1)]
@@ -70,21 +124,21 @@ def _candidates(shapes: DataFrame) -> DataFrame:
     # The leading table is found by its filters; the others are looked up by their join columns.
     lookups = F.when(is_leading, F.array()).otherwise(F.concat(own("join_left"), own("join_right")))
     equalities = F.array_sort(F.concat(lookups, own("equality")))
+    # An index is ordered only up to its first range column, so nothing after that one helps.
     filters = F.concat(equalities, F.slice(own("range"), 1, 1))
-    sorting = F.slice(own("order"), 1, F.when(F.size(own("range")) == 0, 1).otherwise(0))
-    return (
-        tables.where(F.size(filters) > 0)
-        .select(
-            *shapes.columns,
-            qualified_table(F.col("table.first"), F.col("schema")).alias("table_name"),
-            F.array_distinct(F.concat(filters, sorting)).alias("columns"),
-        )
-        .distinct()
+    sorts_alone = (F.size(own("range")) == 0) & (F.size(own("order")) == F.size("order"))
+    saves_reads = (F.size(filters) > 0) | block.contains(" LIMIT ") | ~block.contains(" WHERE ")
+    sorting = F.when(sorts_alone & saves_reads, own("order")).otherwise(F.array())
+    candidates = tables.select(
+        *shapes.columns,
+        qualified_table(F.col("table.first"), F.col("schema")).alias("table_name"),
+        F.array_distinct(F.concat(filters, sorting)).alias("columns"),
     )
+    return candidates.where(F.size("columns") > 0).distinct()
 
 
-def recommend_indexes(events: DataFrame, per_table: int = 3) -> DataFrame:
-    """Each table's most rewarding new indexes, by the full-scan reads they would have saved.
+def recommend_indexes(events: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+    """All useful new indexes, ranked per table by the full-scan reads they would have saved.
 
     A shape's wasted reads are shared equally among its candidates. An index is taken to exist
     already if most of the statements that would use it run without scanning. One that is the
@@ -93,7 +147,7 @@ def recommend_indexes(events: DataFrame, per_table: int = 3) -> DataFrame:
     sharers = F.count("*").over(Window.partitionBy(*_SHAPE))
     scans = F.col("still_scans")
     candidates = checkpoint(
-        _candidates(_shape_costs(events))
+        _candidates(_shape_costs(events, recent_days))
         .withColumns({"reads": F.col("reads") / sharers, "secs": F.col("secs") / sharers})
         .groupBy("table_name", "columns")
         .agg(
@@ -121,5 +175,61 @@ def recommend_indexes(events: DataFrame, per_table: int = 3) -> DataFrame:
     )
     best_first = Window.partitionBy("table_name").orderBy(F.desc("saved_reads"), "index_columns")
     rank = F.row_number().over(best_first).alias("rank")
-    ranked = indexes.select("table_name", rank, "index_columns", *measures)
-    return ranked.where(F.col("rank") <= per_table)
+    return indexes.select("table_name", rank, "index_columns", *measures)
+
+
+def droppable_indexes(indexes: DataFrame, events: DataFrame) -> DataFrame:
+    """The plain indexes that are redundant or unused, with the load on their tables.
+
+    An index is redundant if another begins with all its columns and is longer, unique or older.
+    It is unused if no successful statement on its table names its first column after the start
+    of a filter, join, grouping or order.
+    """
+    table, columns = ["schema", "table_name"], F.col("column_names")
+    starts = F.transform(columns, lambda _, place: F.slice(columns, 1, place + 1))
+    precedence = F.struct(-F.size(columns), ~F.col("is_unique"), "index_id")
+    keepers = (
+        indexes.withColumn("start", F.explode(starts))
+        .groupBy(*table, "start")
+        .agg(F.min_by("index_id", precedence).alias("keeper"))
+        .withColumnRenamed("start", "column_names")
+    )
+    plain = indexes.where("NOT is_unique").withColumns(
+        {"table": F.concat_ws(".", *table), "leading": F.concat(F.lit("`"), columns[0], F.lit("`"))}
+    )
+    references = checkpoint(_table_references(events))
+    load = ["statements", "writes", "rows_affected"]
+    loads = references.groupBy("table").agg(*[F.sum(name).alias(name) for name in load])
+
+    # A table has few columns, which bounds each list.
+    leading = plain.groupBy("table").agg(F.collect_set("leading").alias("leading"))
+    clauses = F.regexp_extract("digest_text", "(?s) (?:WHERE|ON|GROUP BY|ORDER BY) (.*)", 1)
+    named = F.explode(F.filter("leading", lambda column: F.col("clauses").contains(column)))
+    used = (
+        lookup(references.withColumn("clauses", clauses), leading, ["table"], "digest_text")
+        .select("table", named.alias("leading"), F.lit(True).alias("used"))
+        .distinct()
+    )
+    reason = F.when(F.expr("keeper != index_id"), "redundant").when(F.isnull("used"), "unused")
+    return (
+        plain.join(keepers, [*table, "column_names"])
+        .join(used, ["table", "leading"], "left")
+        .join(loads, "table", "left")
+        .select("index_id", *table, "index_name", reason.alias("reason"), *load)
+        .where("reason IS NOT NULL")
+        .fillna(0)
+    )
+
+
+def _table_references(events: DataFrame) -> DataFrame:
+    """Per shape and table in it: its statements, and its writes if that table is the first."""
+    changes_rows = F.col("sql_command").isin(WRITE_COMMANDS)
+    shapes = events.where("status = 0").groupBy(*_SHAPE).agg(
+        F.count("*").alias("statements"),
+        F.count_if(changes_rows).alias("writes"),
+        F.sum(F.when(changes_rows, F.col("rows_affected"))).alias("rows_affected"),
+    )
+    tables = F.array_distinct(table_names(F.col("digest_text"), F.col("schema")))
+    return shapes.select("*", F.posexplode(tables).alias("place", "table")).withColumns(
+        {name: F.when(F.col("place") == 0, F.col(name)) for name in ("writes", "rows_affected")}
+    )

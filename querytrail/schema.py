@@ -8,6 +8,7 @@ from enum import Enum
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     DateType,
@@ -173,6 +174,14 @@ TABLE_SCHEMAS = {
         source_id=STRING, sampled_at=TIMESTAMP, variable_name=STRING, variable_value=STRING
     ),
     "marker_patterns": struct_of(pattern_id=BIGINT, like_pattern=STRING),
+    "table_indexes": struct_of(
+        index_id=BIGINT,
+        schema=STRING,
+        table_name=STRING,
+        index_name=STRING,
+        column_names=ArrayType(STRING),
+        is_unique=BOOLEAN,
+    ),
 }
 
 

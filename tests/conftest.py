@@ -27,10 +27,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _tables_at(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """Realistic tables of some ten thousand events."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _tables_at("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    """Realistic tables of some hundred thousand events."""
+    return _tables_at("sf0.1")
 
 
 @pytest.fixture(scope="session")

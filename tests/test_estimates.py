@@ -81,11 +81,13 @@ def test_the_latency_model_beats_the_median_on_held_out_events(spark, sample_dir
     assert (scored.actual - scored.predicted).abs().mean() <= 0.6 * median_error
 
 
-def test_held_out_failures_get_higher_risks(spark, sample_dir):
-    scored = pd.DataFrame(as_dicts(learning.predict_statement_failure(spark, sample_dir)))
+@pytest.mark.parametrize(("tables", "bar"), [("sample_dir", 0.6), ("large_dir", 0.72)])
+def test_held_out_failures_get_higher_risks(spark, request, tables, bar):
+    data_dir = request.getfixturevalue(tables)
+    scored = pd.DataFrame(as_dicts(learning.predict_statement_failure(spark, data_dir)))
     failures, successes = scored.failed.sum(), (~scored.failed).sum()
     wins = scored.risk.rank()[scored.failed].sum() - failures * (failures + 1) / 2
-    assert scored.risk.between(0, 1).all() and wins / failures / successes >= 0.6
+    assert scored.risk.between(0, 1).all() and wins / failures / successes >= bar
 
 
 @pytest.mark.parametrize("history", [[], [event_row()], [event_row(status=1064)]])
@@ -142,6 +144,13 @@ def test_the_forecast_beats_repeating_last_week(spark, sample_dir):
     assert errors.forecast < errors.week_before
 
 
+def test_the_forecast_of_a_long_history_also_has_the_right_total(spark, large_dir):
+    hours = pd.DataFrame(as_dicts(learning.forecast_hourly_load(spark, large_dir)))
+    errors = hours[["forecast", "week_before"]].sub(hours.actual, axis=0).pow(2).sum()
+    assert errors.forecast < errors.week_before
+    assert hours.forecast.sum() == pytest.approx(hours.actual.sum(), rel=0.35)
+
+
 def test_a_steady_daily_job_is_forecast_without_looking_ahead(spark):
     past = [event_row(NOON - day * DAY) for day in range(1, 22)]
     future = [event_row(NOON + HOUR)] * 50 + [event_row(schema="new")]
@@ -193,4 +202,33 @@ def test_index_advice_follows_filters_joins_and_sort_orders(spark):
         ("shop.cart", 1, "owner, at", 6_000),
         ("shop.cart", 2, "state, id", 70),
         ("shop.item", 1, "kind", 500),
+        ("shop.note", 1, "a", 500),
+        ("shop.note", 2, "b", 500),
     ]
+
+
+def test_index_advice_sees_through_parentheses_and_misses_no_useful_index(spark):
+    cases = {
+        "WHERE `x` = ? AND ( `y` = ? OR `z` = ? )": ["x"],
+        "WHERE ( `x` = ? AND ( `y` = ? OR ( `z` IN (...) AND `w` = ? ) ) ) AND `v` > ?": ["x, v"],
+        "WHERE `x` = ? AND NOT ( `y` = ? AND `z` = ? )": ["x"],
+        "WHERE `x` IN ( SELECT MAX ( ? ) ) AND `y` = ?": ["x, y"],
+        "WHERE `x` = ? OR ? = ?": [],
+        "ORDER BY `at` DESC LIMIT ?": ["at"],
+        "ORDER BY `p` , `q`": ["p, q"],
+        "WHERE `x` = ? ORDER BY `p` DESC , `q` DESC": ["x, p, q"],
+    }
+
+    def scan(table, clauses, **more):
+        shape = f"SELECT * FROM `{table}` {clauses}"
+        return event_row(digest_text=shape, **{"read_rnd_next": 9, "no_index_used": True} | more)
+
+    rows = [scan(number, clauses) for number, clauses in enumerate(cases)]
+    rows += [scan("wide", f"WHERE `{column}` = ?") for column in "abcde"]
+    rows += [scan("flaky", "WHERE `x` = ?")] * 1_000
+    rows += [scan("flaky", "WHERE `x` = ?", event_time=NOON + 1, no_index_used=False)]
+    rows += [scan("mended", "WHERE `x` = ?")] * 1_000
+    rows += [scan("mended", "WHERE `x` = ?", event_time=NOON + WEEK, no_index_used=False)]
+    expected = dict(enumerate(cases.values())) | {"wide": "abcde", "flaky": "x"}
+    advice = recommend_indexes(events_of(spark, rows)).select("table_name", "index_columns")
+    assert set(advice.collect()) == {(f".{t}", own) for t, its in expected.items() for own in its}
