@@ -4,18 +4,28 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import HOUR, event_utime, floor_div
+from querytrail.sources.files import checkpoint
 
 
 def error_summary(events: DataFrame) -> DataFrame:
     """Failures by schema, code and message pattern, with the shape most often behind each."""
     kind = ["schema", "status", "sqlstate", "message_pattern"]
-    failures = events.where("status != 0").withColumn(
-        "message_pattern", F.regexp_replace("error_message", "[0-9]+", "?")
+    # In the one scan, all successes of a schema collapse into a single row.
+    details = {name: F.col(name) for name in ("sqlstate", "digest_hash", "user")}
+    details["message_pattern"] = F.regexp_replace("error_message", "[0-9]+", "?")
+    of_failure = [F.when(F.col("status") != 0, its).alias(name) for name, its in details.items()]
+    cases = checkpoint(
+        events.groupBy("schema", "status", *of_failure).agg(
+            F.count("*").alias("statements"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+        )
     )
+    failures = cases.where("status != 0")
     per_shape = failures.groupBy(*kind, "digest_hash").agg(
-        F.count("*").alias("failures"),
-        F.min("event_time").alias("first_seen"),
-        F.max("event_time").alias("last_seen"),
+        F.sum("statements").alias("failures"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
     )
     most_often_first = F.struct(-F.col("failures"), "digest_hash")
     kinds = per_shape.groupBy(*kind).agg(
@@ -25,7 +35,7 @@ def error_summary(events: DataFrame) -> DataFrame:
         F.max("last_seen").alias("last_seen"),
     )
     users = failures.groupBy(*kind).agg(F.count_distinct("user").alias("users"))
-    schemas = events.groupBy("schema").agg(F.count("*").alias("statements"))
+    schemas = cases.groupBy("schema").agg(F.sum("statements").alias("statements"))
     return (
         kinds.join(users, kind)
         .join(schemas, "schema")

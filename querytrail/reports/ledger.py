@@ -1,11 +1,13 @@
 """Delivery accounts from a ledger with one row per attempt to deliver a batch."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import utc_date
 from querytrail.operators.conform import distinct_events
+from querytrail.operators.joins import lookup
 from querytrail.operators.split_window import SplitWindow
+from querytrail.sources.files import checkpoint
 
 # The status values that sum a ledger column over the batches' current states.
 _SUMMED_STATUS = {
@@ -32,19 +34,34 @@ def batch_states(attempts: DataFrame, **over_all_attempts: Column) -> DataFrame:
 
 def delivery_status(attempts: DataFrame) -> DataFrame:
     """The six status values of each server, as name and value rows."""
-    states = batch_states(attempts.select("batch_key", "attempt", "source_id", *_COUNTS))
-    failures = attempts.where("NOT ok").select("source_id", "batch_key", "attempt").distinct()
-    facts = states.unionByName(
-        failures.select("source_id", F.lit(True).alias("failed")), allowMissingColumns=True
-    ).unionByName(attempts.where("ok").select("source_id", "flush_utime"), allowMissingColumns=True)
-    status = facts.groupBy("source_id").agg(
-        *[F.sum(column).alias(name) for name, column in _SUMMED_STATUS.items()],
-        F.count("failed").alias("flush_errors"),
-        F.max("flush_utime").alias("last_flush_utime"),
+    batches = attempts.groupBy("batch_key", "source_id").agg(
+        F.max(F.struct("attempt", *_COUNTS)).alias("state"),
+        F.count_distinct(F.when(~F.col("ok"), F.col("attempt"))).alias("failures"),
+        F.max(F.when(F.col("ok"), F.col("flush_utime"))).alias("last_success"),
+    )
+    is_current = F.col("state") == F.max("state").over(Window.partitionBy("batch_key"))
+    current = batches.withColumn("state", F.when(is_current, F.col("state")))
+    status = current.groupBy("source_id").agg(
+        *[F.sum(f"state.{column}").alias(name) for name, column in _SUMMED_STATUS.items()],
+        F.sum("failures").alias("flush_errors"),
+        F.max("last_success").alias("last_flush_utime"),
     )
     return status.fillna(0).unpivot("source_id", None, "variable_name", "variable_value")
 
 
+def intake_per_source(intake: DataFrame) -> DataFrame:
+    """What became of each server's rows, in how many flushes, and how large the largest was."""
+    counts = ["fed", "rejected", "dropped", "admitted"]
+    sums = [F.sum(name).alias(name) for name in counts]
+    shares = checkpoint(intake.groupBy("flush", "source_id").agg(*sums))
+    sizes = shares.groupBy("flush").agg(F.sum("fed").alias("size"))
+    return (
+        lookup(shares, sizes, ["flush"], spread_by="source_id")
+        .groupBy("source_id")
+        .agg(*sums, F.count("*").alias("flushes"), F.max("size").alias("largest_flush"))
+    )
+
+
 def reconcile_feed_with_ledger(feed: DataFrame, attempts: DataFrame) -> DataFrame:
     """Per server and day, the events it produced beside those the ledger accounts for."""
     fed = distinct_events(feed, utc_date(F.col("arrival_utime")).alias("activity_date"))

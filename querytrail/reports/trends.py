@@ -31,15 +31,15 @@ def load_timeline(events: DataFrame) -> DataFrame:
         .groupBy(first, last)
         .agg(
             F.count("*").alias("statements"),
-            F.sum(start - first * HOUR).alias("idle_before"),
-            F.sum((last + 1) * HOUR - end).alias("idle_after"),
+            F.sum(F.least(end, (first + 1) * HOUR) - start).alias("busy_in_first"),
+            F.sum(end - F.greatest(start, last * HOUR)).alias("busy_in_last"),
         )
     )
     statements = F.col("statements")
     busy = (
-        statements * HOUR
-        - F.when(hour == first, F.col("idle_before")).otherwise(0)
-        - F.when(hour == last, F.col("idle_after")).otherwise(0)
+        F.when(hour == first, F.col("busy_in_first"))
+        .when(hour == last, F.col("busy_in_last"))
+        .otherwise(statements * HOUR)
     )
     last_trailing = first + (_TRAILING_HOURS - 1)
     load = (
@@ -126,6 +126,7 @@ def explain_load_change(events: DataFrame, top: int = 10) -> DataFrame:
     weekly = events.groupBy(week_start(event_date()), "digest_hash").agg(
         F.count("*").alias("executions"), F.sum(micros()).alias("micros")
     )
+    weekly = checkpoint(weekly)
 
     # Each week's totals count for that week, and as the previous ones for the next.
     both_roles = weekly.selectExpr(
@@ -143,7 +144,7 @@ def explain_load_change(events: DataFrame, top: int = 10) -> DataFrame:
     largest_first = Window.partitionBy("week_start").orderBy(
         F.abs("change_micros").desc(), "digest_hash"
     )
-    weeks = events.select(week_start(event_date())).distinct()
+    weeks = weekly.select("week_start").distinct()
     comparable = weeks.intersect(weeks.select(F.date_add("week_start", 7)))
     volume = (F.col("executions") - F.col("previous_executions")) * F.col("previous_mean")
     return (
