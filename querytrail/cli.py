@@ -4,19 +4,25 @@ import argparse
 import inspect
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from querytrail.operators import maintenance
+from querytrail.operators.posts import Inbox
+from querytrail.operators.purge import purge
 from querytrail.plans import accounting, analysis, capture, learning, live, shipping, storage
 from querytrail.reports.ledger import delivery_status
 from querytrail.reports.search import find_statements
+from querytrail.schema import TABLE_SCHEMAS
 from querytrail.session import create_session
-from querytrail.settings import Settings, SettingsFile
+from querytrail.settings import SettingsFile
+from querytrail.sources import catalog
 from querytrail.sources.archive import Archive
-from querytrail.sources.tables import ingest_events
+from querytrail.sources.tables import MAX_BATCH_BYTES, ingest_events
 from querytrail.sources.text_files import export_tsv
 from querytrail.streaming.delivery import Delivery
+from querytrail.streaming.fleet import FleetDelivery
 
 JOBS = {
     name: job
@@ -35,11 +41,30 @@ def _present(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.show(args.rows, truncate=80)
 
 
+def _service(spark: SparkSession, args: argparse.Namespace, **options) -> Delivery:
+    settings = SettingsFile(args.settings)
+    if not args.changes:
+        return Delivery(spark, args.target, settings, catalog=args.catalog, **options)
+    reader = spark.read.schema(TABLE_SCHEMAS["setting_changes"])
+    read_changes = partial(reader.parquet, args.changes)
+    return FleetDelivery(spark, args.target, settings(), read_changes, **options)
+
+
+def _archive(spark: SparkSession, where: str) -> Archive:
+    """An archive by its path, or by its name in the catalog."""
+    return Archive(spark, where) if "/" in where else catalog.open_archive(spark, where)
+
+
+def _create(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Create an empty archive table in the catalog, with its files under a folder."""
+    print(catalog.create_archive(spark, args.folder, args.database, args.table))
+
+
 def _ship(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream a feed folder to a target. The settings file is read again for every flush."""
-    feed = ingest_events(spark, args.feed, args.format, streaming=True)
-    settings = SettingsFile(args.settings)
-    job = Delivery(spark, args.target, settings, enrich=args.enrich, shed=args.shed).job(feed)
+    feed = ingest_events(spark, args.feed, args.format, True, args.batch_mb << 20)
+    options = {"enrich": args.enrich, "shed": args.shed, "flush_limit": args.flush_limit}
+    job = _service(spark, args, **options).job(feed)
     if args.drain:
         job.drain()
     else:
@@ -48,29 +73,44 @@ def _ship(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _redeliver(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send the events of failed flushes again."""
-    Delivery(spark, args.target, SettingsFile(args.settings)).redeliver()
+    _service(spark, args).redeliver()
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the six status values of a target."""
-    _present(delivery_status(Delivery(spark, args.target, Settings()).ledger.read()), args)
+    _present(delivery_status(Delivery(spark, args.target).ledger.read()), args)
 
 
 def _find(spark: SparkSession, args: argparse.Namespace) -> None:
     """Search an archive for statements that match a LIKE pattern."""
-    events = Archive(spark, args.archive).read_between(args.start, args.end)
+    events = _archive(spark, args.archive).read_between(args.start, args.end)
     _present(find_statements(events, args.pattern), args)
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
     """Apply retention and recompression, and print the folders that may now be deleted."""
-    archive = Archive(spark, args.archive)
+    archive = _archive(spark, args.archive)
     maintenance.expire_events(archive, args.as_of, args.days)
     maintenance.recompress_aged(archive, args.as_of)
     for folder in archive.leftover_folders():
         print(folder)
 
 
+def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Expire and mask all that a stopped target stores; print what is left to delete."""
+    service = Delivery(spark, args.target)
+    if service.is_redelivering():
+        raise SystemExit("a redelivery was cut short; run it again before purging")
+    stores = [*service.columnar.archives().values(), service.pending, service.quarantine]
+    stores += [_archive(spark, where) for where in args.archive]
+    stores += [Inbox(spark, path) for path in args.inbox]
+    reports = [purge(store, args.as_of, args.days) for store in stores]
+    remaining = [folder for report in reports for folder in report.remaining]
+    print(f"{sum(report.bytes_freed for report in reports)} bytes freed", *remaining, sep="\n")
+    if remaining:
+        raise SystemExit("the purge is unfinished until you delete these folders")
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run one of the ready-made jobs on a folder of input tables."""
     _present(JOBS[args.job](spark, args.data_dir), args)
@@ -92,21 +132,33 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--parquet", help="write the result to this new folder as Parquet")
         return sub
 
+    create = command(_create, "folder")
+    create.add_argument("--database", default="")
+    create.add_argument("--table", default="")
+
     ship = command(_ship, "feed", "target", "settings")
     ship.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
     ship.add_argument("--enrich", action="store_true", help="mask passwords, derive digests")
     ship.add_argument("--shed", action="store_true", help="drop events beyond queue_capacity")
     ship.add_argument("--drain", action="store_true", help="stop once the backlog is delivered")
-    command(_redeliver, "target", "settings")
+    ship.add_argument("--batch-mb", type=int, default=MAX_BATCH_BYTES >> 20, help="files per batch")
+    ship.add_argument("--flush-limit", type=int, help="most feed rows in one flush")
+    for service in (ship, command(_redeliver, "target", "settings")):
+        mode = service.add_mutually_exclusive_group()
+        mode.add_argument("--catalog", action="store_true", help="write to the sink's named table")
+        mode.add_argument("--changes", help="the log of each server's own setting changes")
     command(_status, "target", has_result=True)
 
     find = command(_find, "archive", "pattern", has_result=True)
     find.add_argument("--start", type=datetime.fromisoformat, default=datetime(1970, 1, 1))
     find.add_argument("--end", type=datetime.fromisoformat, default=datetime(2100, 1, 1))
 
-    maintain = command(_maintain, "archive")
-    maintain.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
-    maintain.add_argument("--days", type=int, default=maintenance.RETENTION_DAYS)
+    purging = command(_purge, "target")
+    purging.add_argument("--archive", action="append", default=[], help="another archive")
+    purging.add_argument("--inbox", action="append", default=[], help="an inbox of received lines")
+    for aging in (purging, command(_maintain, "archive")):
+        aging.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
+        aging.add_argument("--days", type=int, default=maintenance.RETENTION_DAYS)
     command(_run, "job", "data_dir", has_result=True)
     return parser
 

@@ -1,7 +1,5 @@
 """Admission and batching per server and flush interval, in arrival order."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,13 +17,12 @@ def _with_interval(feed: DataFrame, interval_ms: int) -> DataFrame:
     return feed.withColumn("interval_utime", start)
 
 
-def admit_oldest(
-    events: DataFrame, queue: Sequence[str], capacity: int, like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``admitted``: whether an event is among the ``capacity`` oldest of its queue."""
-    arrivals = SplitWindow(queue, ["seq"], like=events if like is None else like)
-    placed = arrivals.preceding(events, ahead=row_count())
-    return placed.withColumn("admitted", F.col("ahead") < capacity).drop("ahead")
+def number_flushes(feed: DataFrame, flush_limit: int) -> DataFrame:
+    """Add ``flush_no``, from 0, which cuts all rows in arrival order into ``flush_limit`` each."""
+    rows = feed.withColumn("queue", F.lit(0))
+    arrivals = SplitWindow(["queue"], ["arrival_utime", "source_id", "seq"], like=rows)
+    placed = arrivals.preceding(rows, flush_no=row_count()).drop("queue")
+    return placed.withColumn("flush_no", floor_div(F.col("flush_no"), flush_limit))
 
 
 def shed_overflow(
@@ -35,8 +32,9 @@ def shed_overflow(
 ) -> DataFrame:
     """Tell for each event whether it fits its server's queue in its interval; the newest don't."""
     timed = _with_interval(feed, interval_ms)
-    admitted = admit_oldest(distinct_events(timed, "interval_utime"), _INTERVAL, capacity, timed)
-    return admitted.select("source_id", "seq", "interval_utime", "admitted")
+    events = distinct_events(timed, "interval_utime")
+    placed = SplitWindow(_INTERVAL, ["seq"], like=timed).preceding(events, ahead=row_count())
+    return placed.select(*events.columns, (F.col("ahead") < capacity).alias("admitted"))
 
 
 def bound_batches(

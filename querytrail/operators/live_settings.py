@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from querytrail.operators.conform import distinct_events, truncate_statements
 from querytrail.operators.split_window import SplitWindow, latest
-from querytrail.settings import HTTP, NATIVE, RANGES, Settings
+from querytrail.settings import RANGES, Settings
 
 _PASSWORD_MASK = "***"
 
@@ -32,7 +32,9 @@ def valid_value(name: str) -> Column:
     return F.when(_is(name), _typed_text())
 
 
-def _as_of_arrival(events: DataFrame, updates: DataFrame, like: DataFrame | None) -> DataFrame:
+def as_of_arrival(
+    events: DataFrame, updates: DataFrame, like: DataFrame | None = None
+) -> DataFrame:
     """Give each event its source's latest value of every update column at its arrival.
 
     Updates have one row per ``source_id`` and ``from_utime``. They are merged into the events'
@@ -78,7 +80,7 @@ def with_settings_in_force(
             for name in names
         ]
     )
-    return _as_of_arrival(events, updates, like).withColumns(
+    return as_of_arrival(events, updates, like).withColumns(
         {name: F.coalesce(name, F.lit(getattr(defaults, name))) for name in names}
     )
 
@@ -89,28 +91,25 @@ def gate_capture(feed: DataFrame, changes: DataFrame, like: DataFrame | None = N
     return switched.where("enabled").drop("enabled")
 
 
-def route_by_source(feed: DataFrame, changes: DataFrame, defaults: Settings) -> DataFrame:
-    """The captured feed rows, each with the ``transport`` and ``address`` its server had set."""
-    names = ["enabled", "transport", "sink_url", "sink_host"]
-    captured = with_settings_in_force(feed, changes, names, defaults).where("enabled")
-    over_http = F.col("transport") == HTTP
-    route = {
-        "transport": F.when(over_http, HTTP).otherwise(NATIVE),
-        "address": F.when(over_http, F.col("sink_url")).otherwise(F.col("sink_host")),
-    }
-    return captured.withColumns(route).drop("enabled", "sink_url", "sink_host")
-
-
 def truncate_to_live_limit(feed: DataFrame, changes: DataFrame) -> DataFrame:
-    """Each event's text, cut to the byte limit that its server had when the event arrived."""
-    events = distinct_events(feed, "arrival_utime", F.coalesce("query", F.lit("")).alias("query"))
-    limited = with_settings_in_force(events, changes, ["statement_max_bytes"], like=feed).select(
-        "source_id",
-        "seq",
-        F.col("statement_max_bytes").alias("max_bytes"),
+    """Each event's text, cut to the byte limit that its server had when the event arrived.
+
+    The limit is found from the narrow columns, so the text is shuffled only once, and no more
+    of it than the highest limit could keep.
+    """
+    event, setting = ["source_id", "seq"], "statement_max_bytes"
+    arrivals = distinct_events(feed, "arrival_utime")
+    limits = with_settings_in_force(arrivals, changes, [setting], like=feed)
+    text = F.coalesce("query", F.lit(""))
+    size = F.octet_length(text).cast("bigint")
+    texts = feed.select(*event, text.alias("query"), size.alias("original_bytes"))
+    texts = truncate_statements(texts, RANGES[setting][1]).dropDuplicates(event)
+    limited = texts.join(limits, event).select(
+        *event,
+        F.col(setting).alias("max_bytes"),
         "query",
-        F.octet_length("query").cast("bigint").alias("original_bytes"),
-        (F.octet_length("query") > F.col("statement_max_bytes")).alias("truncated"),
+        "original_bytes",
+        (F.col("original_bytes") > F.col(setting)).alias("truncated"),
     )
     return truncate_statements(limited, F.col("max_bytes"))
 
@@ -149,7 +148,7 @@ def capture_windows(feed: DataFrame, changes: DataFrame) -> DataFrame:
         F.struct("on_utime", "off_utime").alias("period"),
     )
     captured = (
-        _as_of_arrival(distinct_events(feed, "arrival_utime"), starts, like=feed)
+        as_of_arrival(distinct_events(feed, "arrival_utime"), starts, like=feed)
         .where("period.off_utime IS NULL OR arrival_utime < period.off_utime")
         .groupBy("source_id", F.col("period.on_utime").alias("on_utime"))
         .agg(

@@ -4,6 +4,7 @@ Each job touches only the days it must and becomes visible in one commit, so it
 stopped at any point and run again.
 """
 
+import logging
 import math
 from collections.abc import Iterable
 from datetime import datetime
@@ -21,6 +22,9 @@ from querytrail.settings import Settings
 from querytrail.sources.archive import ZSTD, Archive, layout_by_day, parquet_options
 from querytrail.sources.files import checkpoint
 from querytrail.sources.stored_table import Batch, StoredTable, partition_of
+from querytrail.sources.tables import require_feed_files
+
+logger = logging.getLogger(__name__)
 
 RETENTION_DAYS = 90
 RECOMPRESS_AFTER_DAYS = 1
@@ -57,6 +61,18 @@ def _aged_label(level: int) -> str:
     return f"zstd level {level}"
 
 
+def options_for_label(label: str) -> dict[str, str]:
+    """Writer options under which rewritten folders still deserve their label."""
+    level = label.rpartition(" ")[2]
+    is_aged = level.isdigit() and label == _aged_label(int(level))
+    return _aged_options(int(level)) if is_aged else parquet_options(Settings.compression)
+
+
+def first_kept_utime(as_of: datetime, days: int) -> int:
+    """The earliest moment whose whole second lies less than ``days`` before ``as_of``."""
+    return (to_utime(as_of) - days * DAY) // SECOND * SECOND + SECOND
+
+
 def backfill(
     archive: Archive,
     quarantine: StoredTable,
@@ -66,6 +82,7 @@ def backfill(
 ) -> None:
     """Append a backlog of feed rows. A backlog with the same ``name`` is appended only once."""
     require_schema(backlog, TABLE_SCHEMAS["statement_feed"])
+    require_feed_files(backlog)
     batch = Batch(f"backfill-{name}")
     events = truncate_statements(accepted_events(backlog), settings.statement_max_bytes)
     run_together(
@@ -81,7 +98,7 @@ def expire_events(archive: Archive, as_of: datetime, days: int = RETENTION_DAYS)
     Whole days are dropped unread; only the day that the limit cuts through is rewritten.
     Returns the days that changed.
     """
-    first_kept = (to_utime(as_of) - days * DAY) // SECOND * SECOND + SECOND
+    first_kept = first_kept_utime(as_of, days)
     boundary_day = str(day_of(first_kept))
     folders = archive.folders()
     retired = [folder for folder in folders if partition_of(folder) < boundary_day]
@@ -148,8 +165,8 @@ def recompress_aged(
 def scrub_secrets(archive: Archive, compression: int = Settings.compression) -> DataFrame:
     """Mask the passwords in stored statements, and return the changed rows as now stored.
 
-    If an earlier process wrote their days, its unmasked files are no longer part of the
-    archive but stay on disk until the owner deletes ``archive.leftover_folders()``.
+    If an earlier process wrote their days, its unmasked files leave the archive but stay on
+    disk. The job then warns that it is unfinished and names them; ``purge`` does the same.
     """
     due = archive.partitions_in(archive.read().where(has_secret(F.col("query"))))
     old = archive.folders(due)
@@ -161,4 +178,6 @@ def scrub_secrets(archive: Archive, compression: int = Settings.compression) ->
     masked = layout_by_day(redact_statements(rows))
     staged = _stage_verified(archive, masked, _rows_per_day(rows), parquet_options(compression))
     archive.commit(staged, old)
+    if remaining := archive.leftover_folders():
+        logger.warning("scrubbing is unfinished until you delete: %s", " ".join(remaining))
     return archive.scan(staged).where(is_masked).exceptAll(masked_earlier)

@@ -7,16 +7,24 @@ from querytrail.functions.clock import event_date
 from querytrail.functions.text import fingerprint
 from querytrail.operators.json_lines import parse_lines
 from querytrail.operators.split_window import SplitWindow, row_count
-from querytrail.schema import BIGINT, INT, STORED_TYPES, STRING, struct_of
-from querytrail.sources.archive import Archive
+from querytrail.schema import BIGINT, INT, STORED_TYPES, STRING, TIMESTAMP, struct_of
+from querytrail.settings import Settings
+from querytrail.sources.archive import Archive, parquet_options
 from querytrail.sources.files import checkpoint
 from querytrail.sources.stored_table import StoredTable
 
 ACCEPTED = "accepted"
 REFUSED = "refused"
+SEEN = "seen"
 
 _LINE_SCHEMA = struct_of(
-    request_id=BIGINT, line_no=INT, **STORED_TYPES, line=STRING, reason=STRING, verdict=STRING
+    request_id=BIGINT,
+    received_at=TIMESTAMP,
+    line_no=INT,
+    **STORED_TYPES,
+    line=STRING,
+    reason=STRING,
+    verdict=STRING,
 )
 _IDENTITY = ["event_time", "connection_id", "query_id"]
 
@@ -24,9 +32,9 @@ _IDENTITY = ["event_time", "connection_id", "query_id"]
 def parse_posts(posts: DataFrame) -> DataFrame:
     """One row per line that is not blank: the event, or the line and why it is refused."""
     lines = (
-        posts.select("request_id", F.posexplode(F.split("body", "\n")).alias("place", "line"))
+        posts.select("*", F.posexplode(F.split("body", "\n")).alias("place", "line"))
         .where(F.col("line").rlike(r"\S"))
-        .selectExpr("request_id", "place + 1 AS line_no", "line")
+        .selectExpr("request_id", "received_at", "place + 1 AS line_no", "line")
     )
     is_refused = F.col("reason") != ""
     return parse_lines(lines).withColumns(
@@ -38,7 +46,7 @@ def parse_posts(posts: DataFrame) -> DataFrame:
 
 
 class Inbox(StoredTable):
-    """Every line received so far, parsed once: the accepted events and the quarantine."""
+    """Received lines, parsed once: accepted events, the quarantine, and the ids of all requests."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, _LINE_SCHEMA, partition_by="verdict")
@@ -49,24 +57,37 @@ class Inbox(StoredTable):
         Bodies compress so well that file splits are a poor measure of the parsing they cause,
         so they are spread evenly first.
         """
-        unseen = posts.join(self.read().select("request_id").distinct(), "request_id", "left_anti")
-        lines = parse_posts(unseen.hint("rebalance", "request_id"))
-        self.append(lines, self.next_batch(self.path))
+        if self.folders([SEEN]):
+            ids = posts.agg(F.min("request_id"), F.max("request_id")).fillna(0).first()
+            seen = self.read([SEEN]).where(F.col("request_id").between(*ids))
+            posts = posts.join(seen, "request_id", "left_anti")
+        lines = parse_posts(posts.hint("rebalance", "request_id"))
+        marks = posts.select("request_id", "received_at", F.lit(SEEN).alias("verdict"))
+        self.append(lines.unionByName(marks, allowMissingColumns=True), self.next_batch(self.path))
+        self.compact(partitions=[SEEN, REFUSED])
 
     def accepted(self) -> DataFrame:
         """The accepted events, with the request and line that each came from."""
-        return self.read([ACCEPTED]).drop("line", "reason", "verdict")
+        return self.read([ACCEPTED]).drop("received_at", "line", "reason", "verdict")
 
     def quarantine(self) -> DataFrame:
         """The refused lines, with their text and the reason."""
         return self.read([REFUSED]).select("request_id", "line_no", "line", "reason")
 
 
-def receive_posts(posts: DataFrame, inbox: Inbox, archive: Archive) -> None:
-    """Load new requests into the archive, and finish any load that was cut short."""
+def receive_posts(
+    posts: DataFrame, inbox: Inbox, archive: Archive, keep_lines: bool = False
+) -> None:
+    """Load new requests into the archive, and finish any load that was cut short.
+
+    Accepted lines then leave the inbox, unless ``keep_lines`` asks for their origin to be kept.
+    """
     inbox.take_in(posts)
     while inbox.holds(batch := archive.next_batch(inbox.path)):
-        archive.append_events(inbox.read_batch(batch).where(F.col("verdict") == ACCEPTED), batch)
+        archive.append_events(inbox.scan(inbox.folders_of(batch, [ACCEPTED])), batch)
+    archive.compact(**parquet_options(Settings.compression))
+    if not keep_lines:
+        inbox.commit(retire=inbox.folders([ACCEPTED]))
 
 
 def _identified(events: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from querytrail.functions.clock import event_date
 from querytrail.functions.statements import fed_status
 from querytrail.schema import BIGINT, CONNECTION, DATE, DOUBLE, INT, STORED_TYPES, STRING, struct_of
 from querytrail.sources.archive import ZSTD, layout_by_day, parquet_options
+from querytrail.sources.files import checkpoint
 from querytrail.sources.stored_table import Batch, StoredTable
 
 _ROLLUP_KEY = ["event_date", "schema", "digest_hash"]
@@ -39,7 +40,10 @@ class DailyRollup(StoredTable):
             F.sum("query_time_secs").alias("total_secs"),
             F.max("query_time_secs").alias("max_secs"),
         )
-        self.upsert(summary, _ROLLUP_KEY, self._add_up, batch)
+        if not self.holds(batch):
+            summary = checkpoint(summary)
+            days = self.folders(self.partitions_in(summary))
+            self.rewrite(days, lambda stored: self._add_up(stored.unionByName(summary)), batch)
 
     @staticmethod
     def _add_up(summaries: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from querytrail.sources.files import scratch_folder
 from querytrail.sources.tables import read_table
 from querytrail.streaming import cleaning, flush_watch, sessions, shapes, windows
 from querytrail.streaming.jobs import LiveTable
-from querytrail.streaming.replay import growing_streams, ordered_streams, replay
+from querytrail.streaming.replay import growing_streams, replay
 
 
-def _feed(spark: SparkSession, data_dir: str, *columns: str) -> list[DataFrame]:
-    return growing_streams(spark, data_dir, "statement_feed", "arrival_utime", columns)
+def _feed(spark: SparkSession, data_dir: str) -> list[DataFrame]:
+    return growing_streams(spark, data_dir, "statement_feed", "arrival_utime")
 
 
 def _attempts(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -27,14 +27,15 @@ def _final_table(build: Callable[..., LiveTable], *feeds: list[DataFrame]) -> Da
 
 def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each event of the at-least-once feed exactly once."""
-    return _final_table(cleaning.events_once, _feed(spark, data_dir, "*")).select(
+    return _final_table(cleaning.events_once, _feed(spark, data_dir)).select(
         "source_id", "seq", "arrival_utime", "query_start_utime", "connection_id", "query"
     )
 
 
 def stream_counter_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn a stream of session totals into per-statement counters."""
-    totals = ordered_streams(spark, data_dir, "session_totals", "seq", parts=3)
+    # A run is one batch, because the table's files are in no order of seq.
+    totals = growing_streams(spark, data_dir, "session_totals", "seq", 3, max_batch_bytes=None)
     return _final_table(cleaning.live_counter_deltas, totals)
 
 
@@ -45,37 +46,32 @@ def upsert_delivery_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep statements, failures and time used per server and minute."""
-    columns = ["source_id", "query_start_utime", "status", "query_time_secs", "lock_time_secs"]
-    return _final_table(windows.load_windows, _feed(spark, data_dir, *columns))
+    return _final_table(windows.load_windows, _feed(spark, data_dir))
 
 
 def stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep alerts for the ten-minute windows in which a schema fails often."""
-    columns = ["source_id", "seq", "query_start_utime", "schema", "status"]
-    return _final_table(windows.error_alerts, _feed(spark, data_dir, *columns))
+    return _final_table(windows.error_alerts, _feed(spark, data_dir))
 
 
 def stream_connection_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each connection's activity sessions, separated by five idle minutes."""
-    columns = ["source_id", "connection_id", "query_start_utime", "query_time_secs"]
-    return _final_table(sessions.connection_sessions, _feed(spark, data_dir, *columns))
+    return _final_table(sessions.connection_sessions, _feed(spark, data_dir))
 
 
 def stream_digest_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a catalog of statement shapes, and flag those that the history lacks."""
     catalog = partial(shapes.digest_catalog, read_table(spark, data_dir, "statement_archive"))
-    columns = ["query_start_utime", "digest_hash", "digest_text"]
-    return _final_table(catalog, _feed(spark, data_dir, *columns))
+    return _final_table(catalog, _feed(spark, data_dir))
 
 
 def stream_slow_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the live statements that exceed their shape's historical 99th percentile."""
     outliers = partial(shapes.slow_outliers, read_table(spark, data_dir, "statement_archive"))
-    columns = ["source_id", "seq", "arrival_utime", "digest_hash", "query_time_secs"]
-    return _final_table(outliers, _feed(spark, data_dir, *columns))
+    return _final_table(outliers, _feed(spark, data_dir))
 
 
 def stream_unflushed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the events after which their server delivered nothing for five seconds."""
-    arrivals = _feed(spark, data_dir, "source_id", "seq", "arrival_utime")
-    return _final_table(flush_watch.unflushed_events, arrivals, _attempts(spark, data_dir))
+    streams = _feed(spark, data_dir), _attempts(spark, data_dir)
+    return _final_table(flush_watch.unflushed_events, *streams)

@@ -1,29 +1,43 @@
 """Delivery of the whole feed over both transports, through restarts and outages."""
 
-from functools import reduce
+from collections.abc import Callable
+from dataclasses import replace
+from datetime import UTC, datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import event_date
+from querytrail.operators import maintenance
 from querytrail.operators.conform import accepted_events
 from querytrail.reports import search
 from querytrail.session import run_together
 from querytrail.settings import HTTP, NATIVE, Settings
-from querytrail.sources import http
+from querytrail.sources import catalog, http, outbox
 from querytrail.sources.archive import Archive
-from querytrail.sources.files import checkpoint, scratch_folder
+from querytrail.sources.files import checkpoint, scratch_folder, unique_name
+from querytrail.sources.partitions import sql_string
 from querytrail.sources.stored_table import Batch
 from querytrail.sources.tables import read_checked, read_table
-from querytrail.sources.task_io import SpoolSender
+from querytrail.sources.task_io import Fault, FaultySender, SpoolSender
 from querytrail.streaming.delivery import Delivery, ship
 from querytrail.streaming.fleet import FleetDelivery
-from querytrail.streaming.replay import growing_streams, replay
+from querytrail.streaming.replay import growing_streams, replay, streams_cut_at
 from querytrail.streaming.sinks import HttpSink, RefusingSink
 
 OVER_NATIVE = Settings(enabled=True)
 OVER_HTTP = Settings(enabled=True, transport=HTTP, sink_url="http://store-a.example:8123")
 
+DAILY_MARKERS_SQL = """
+    SELECT :phase AS phase, event_date, count(*) AS events,
+           sum(octet_length(query)) AS query_bytes, min(event_time) AS first_event,
+           count_if(query LIKE '%canary_marker%') AS markers,
+           count_if(query LIKE '%canary_marker%' AND digest_text != '') AS with_digest
+    FROM IDENTIFIER(:name)
+    GROUP BY event_date
+"""
+
 
 def _feed_replay(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return growing_streams(spark, data_dir, "statement_feed", order_by="arrival_utime")
@@ -67,28 +81,69 @@ def post_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.receipts().groupBy("url", "ok").agg(*totals)
 
 
-def stream_switched_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the feed under each server's live settings, and account for every captured row."""
+def _ship_fleet(spark: SparkSession, data_dir: str) -> Callable[[], FleetDelivery]:
+    """Stream the feed under each server's own settings; returns a way to restart that service."""
     target = scratch_folder(spark, "fleet")
+    read_changes = partial(read_table, spark, data_dir, "setting_changes")
+    spool = SpoolSender(f"{target}/spool")
+    restart = partial(FleetDelivery, spark, target, Settings(), read_changes, sender=spool)
+    replay(lambda feed: restart().job(feed), _feed_replay(spark, data_dir))
+    return restart
 
-    def open_service() -> FleetDelivery:
-        return FleetDelivery(
-            spark,
-            target,
-            Settings(),
-            lambda: read_table(spark, data_dir, "setting_changes"),
-            sender=SpoolSender(f"{target}/spool"),
-        )
 
-    replay(lambda feed: open_service().job(feed), _feed_replay(spark, data_dir))
+def stream_switched_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the feed under each server's live settings, and account for every captured row."""
     counts = [F.sum(name).alias(name) for name in ("captured", "rejected", "pending", "archived")]
-    entries = open_service().ledger.read().where("captured > 0")
+    entries = _ship_fleet(spark, data_dir)().ledger.read().where("captured > 0")
     return entries.groupBy("source_id", "transport").agg(*counts)
 
 
-def _events_per_day(*stores: DataFrame) -> DataFrame:
-    days = reduce(DataFrame.union, [events.select(event_date()) for events in stores])
-    return days.groupBy("event_date").agg(F.count("*").alias("events"))
+def stream_to_own_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ship each server's events to its own target, redeliver twice, and tell where they are."""
+    restart = _ship_fleet(spark, data_dir)
+    for _ in range(2):
+        restart().redeliver()
+    service = restart()
+    service.verify_shipments()
+    return service.shipments()
+
+
+def redeliver_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post the feed through a partial outage, redeliver three times, and account for each event."""
+    folder, settings = scratch_folder(spark, "outbox"), replace(OVER_HTTP, batch_max=20)
+    spool = SpoolSender(f"{folder}/spool")
+    endpoint = FaultySender(spool, {"2": Fault(503, 1), "3": Fault(None, 2), "4": Fault(400)})
+    restart = partial(outbox.Outbox, spark, folder, settings, endpoint)
+    restart().post(read_checked(spark, data_dir, "statement_feed"), Batch("feed"))
+    for _ in range(3):
+        restart().redeliver()
+    return restart().account(outbox.spooled_bodies(spark, spool))
+
+
+def operate_archive_table(
+    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 4, 17, 12, tzinfo=UTC)
+) -> DataFrame:
+    """Create a named table; load, feed and maintain it; and search it in SQL after each step."""
+    folder, database = scratch_folder(spark, "catalog"), f"telemetry_{unique_name()}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {sql_string(f'{folder}/database')}")
+    name = catalog.create_archive(spark, folder, database)
+
+    def searched(phase: str) -> DataFrame:
+        return checkpoint(spark.sql(DAILY_MARKERS_SQL, args={"phase": phase, "name": name}))
+
+    catalog.insert_by_name(read_table(spark, data_dir, "statement_archive"), name)
+    loaded = searched("loaded")
+    settings = replace(OVER_NATIVE, sink_database=database)
+    _ship_feed(spark, data_dir, settings, catalog=True, stop_on_failure=True)
+    streamed = searched("streamed")
+    archive = catalog.open_archive(spark, name)
+    maintenance.expire_events(archive, as_of)
+    maintenance.recompress_aged(archive, as_of)
+    return loaded.union(streamed).union(searched("maintained"))
+
+
+def _events_per_day(events: DataFrame) -> DataFrame:
+    return events.groupBy(event_date()).agg(F.count("*").alias("events"))
 
 
 def flush_on_interval(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,14 +158,22 @@ def flush_on_interval(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Switch transport between batches, then count per day what both sinks hold together."""
+    """Switch to HTTP halfway through the feed's span, and count per day what each sink holds."""
+    span = read_table(spark, data_dir, "statement_feed").selectExpr(
+        "coalesce((min(arrival_utime) + max(arrival_utime)) div 2, 0)"
+    )
+    halves = streams_cut_at(spark, data_dir, "statement_feed", "arrival_utime", span.first())
     target = scratch_folder(spark, "switch")
     spool = SpoolSender(f"{target}/spool")
-    for settings, feed in zip((OVER_NATIVE, OVER_HTTP), _feed_replay(spark, data_dir)):
+    for settings, feed in zip((OVER_NATIVE, OVER_HTTP), halves):
         delivery = Delivery(spark, target, settings, sender=spool, stop_on_failure=True)
         delivery.job(feed).drain()
     posted = http.spooled_events(delivery.http.receipts(), spool)
-    return _events_per_day(delivery.archive.read(), posted)
+    counts = [
+        _events_per_day(events).select(F.lit(transport).alias("transport"), "*")
+        for transport, events in ((NATIVE, delivery.archive.read()), (HTTP, posted))
+    ]
+    return reduce(DataFrame.union, counts)
 
 
 def record_delivery(spark: SparkSession, data_dir: str) -> DataFrame:

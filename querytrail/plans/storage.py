@@ -169,7 +169,7 @@ def receive_json_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the posted JSON lines into an archive and return the accepted ones."""
     folder = scratch_folder(spark, "receiving")
     inbox, archive = posts.Inbox(spark, f"{folder}/inbox"), Archive(spark, f"{folder}/archive")
-    posts.receive_posts(read_table(spark, data_dir, "http_posts"), inbox, archive)
+    posts.receive_posts(read_table(spark, data_dir, "http_posts"), inbox, archive, keep_lines=True)
     return inbox.accepted()
 
 

@@ -3,11 +3,12 @@
 No result depends on the session's time zone: all calendar arithmetic is done in UTC.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Applied to a session unless its owner has chosen another value.
 PREFERRED_SETTINGS = {
@@ -15,9 +16,6 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing one retention period of day folders is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
-    # Fused into one method, the code for whole events is too large for the JVM to compile
-    # promptly and runs up to four times slower. Narrower plans stay fused.
-    "spark.sql.codegen.maxFields": "26",
     # Streams that accept events however late keep more state than a heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -26,6 +24,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_ACTIONS_AT_ONCE = 16
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Give the session the preferred settings that it does not set itself."""
@@ -43,6 +43,9 @@ def create_session(options: dict[str, str] | None = None) -> SparkSession:
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every expression slows down wide projections.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Fused into one method, the code for whole events is too large for the JVM to compile
+        # promptly and runs up to four times slower. Narrower plans stay fused.
+        "spark.sql.codegen.maxFields": "26",
     }
     builder = SparkSession.builder.appName("querytrail").config(map=defaults | (options or {}))
     return prepare(builder.getOrCreate())
@@ -50,6 +53,15 @@ def create_session(options: dict[str, str] | None = None) -> SparkSession:
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, and return their results in order."""
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    with ThreadPoolExecutor(max_workers=_ACTIONS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a block runs. What one of them loses is computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

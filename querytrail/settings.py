@@ -4,6 +4,7 @@ import json
 import logging
 import re
 from dataclasses import dataclass, field
+from datetime import UTC, datetime
 from pathlib import Path
 
 logger = logging.getLogger(__name__)
@@ -13,6 +14,10 @@ HTTP = "http"
 
 DEFAULT_DATABASE = "default"
 DEFAULT_TABLE = "events_raw"
+PLAIN_NAME = re.compile(r"[A-Za-z_][A-Za-z0-9_]*")
+
+# Matches a URL up to the end of a password in it. Its group is what precedes the password.
+URL_PASSWORD = r"\A((?:[^/?#@]*//)?+[^/?#:]*):[^/?#]*(?=@)"
 
 # The least and greatest value of each integer setting.
 RANGES = {
@@ -38,7 +43,7 @@ def target_names(database: str, table: str) -> tuple[str, str]:
     """Validate a database and a table name; empty ones stand for the defaults."""
     names = (database or DEFAULT_DATABASE, table or DEFAULT_TABLE)
     for name in names:
-        if not re.fullmatch(r"[A-Za-z_][A-Za-z0-9_]*", name):
+        if not PLAIN_NAME.fullmatch(name):
             raise ValueError(f"not a valid database or table name: {name!r}")
     return names
 
@@ -71,20 +76,18 @@ class Settings:
         for name in ("sink_user", "sink_password", "sink_host", "sink_url"):
             if not isinstance(getattr(self, name), str):
                 raise ValueError(f"{name} must be text")
+        if re.match(URL_PASSWORD, self.sink_url):
+            raise ValueError("sink_url is recorded and must hold no password; use sink_password")
         for name in RANGES:
             check_range(name, getattr(self, name))
         target_names(self.sink_database, self.sink_table)
 
-    def address(self, transport: str) -> str:
-        """Where a transport delivers. While it is empty, that transport's flushes fail."""
-        return self.sink_url if transport == HTTP else self.sink_host
-
 
 class SettingsFile:
     """Settings in a JSON file that may be edited while a job runs.
 
     It must be valid at the start. A later edit that is not is refused with a warning, and the
-    settings before it stay in force.
+    settings before it stay in force. ``edited_at`` tells when those were saved.
     """
 
     def __init__(self, path: str):
@@ -99,4 +102,6 @@ class SettingsFile:
         return self._in_force
 
     def _read(self) -> Settings:
-        return Settings(**json.loads(self._path.read_text(encoding="utf-8")))
+        settings = Settings(**json.loads(self._path.read_text(encoding="utf-8")))
+        self.edited_at = datetime.fromtimestamp(self._path.stat().st_mtime, UTC)
+        return settings

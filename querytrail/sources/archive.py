@@ -5,24 +5,19 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytrail.functions.clock import (
-    DAY,
-    HOUR,
-    day_of,
-    event_date,
-    event_utime,
-    floor_div,
-    to_utime,
-)
+from querytrail.functions.clock import DAY, HOUR, event_date, event_utime, floor_div, to_utime
 from querytrail.operators.conform import conform_events, narrow_counters
 from querytrail.schema import DATE, DICTIONARY_COLUMNS, FEED_TYPES, STORED_TYPES, STRING, struct_of
 from querytrail.settings import Settings, check_range
+from querytrail.sources import files
+from querytrail.sources.partitions import register_folders, table_details
 from querytrail.sources.stored_table import Batch, StoredTable
 
 ARCHIVE_SCHEMA = struct_of(**STORED_TYPES, event_date=DATE)
 
-# The Parquet codec for each value of the compression setting.
-CODECS = {0: "none", 1: "lz4_raw", 2: "zstd"}
+# The Parquet codec for each value of the compression setting. Spark's other LZ4 codec, lz4_raw,
+# makes its reader fail when it tests a filter against a large dictionary.
+CODECS = {0: "none", 1: "lz4", 2: "zstd"}
 ZSTD = 2
 
 
@@ -65,12 +60,32 @@ class Archive(StoredTable):
         rows = layout_by_day(conform_events(narrow_counters(events)), hourly=max_file_events > 0)
         self.append(rows, batch, **parquet_options(compression, max_file_events))
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        return layout_by_day(rows)
+
+    def commit(self, *changes, **more) -> None:
+        super().commit(*changes, **more)
+        self.publish()
+
+    def publish_as(self, name: str) -> None:
+        """Note the catalog table that lies at this archive's path."""
+        files.create_text(self.spark, f"{self.path}/_catalog_table", name)
+
+    def publish(self) -> bool:
+        """Show the live folders in the archive's catalog table, if this session has that table."""
+        note = f"{self.path}/_catalog_table"
+        name = files.exists(self.spark, note) and files.read_text(self.spark, note)
+        if not name or not self.spark.catalog.tableExists(name):
+            return False
+        if files.qualified(self.spark, table_details(self.spark, name)["Location"]) != self.path:
+            return False
+        register_folders(self.spark, name, self.path, self.folders())
+        return True
+
     def read_between(self, start: datetime, end: datetime) -> DataFrame:
         """The events from ``start`` up to but excluding ``end``, read from those days only."""
         low, high = to_utime(start), to_utime(end)
-        first, last = str(day_of(low)), str(day_of(high - 1))
-        events = self.read(day for day in self.partitions() if first <= day <= last)
-        return events.where(
+        return self.read_days(low, high - 1).where(
             (F.col("event_time") >= F.timestamp_micros(F.lit(low)))
             & (F.col("event_time") < F.timestamp_micros(F.lit(high)))
         )

@@ -1,41 +1,29 @@
-"""The archive's shape as a named catalog table, for teams that work in SQL."""
+"""The archive as a named table: created once, fed and maintained by the jobs, and read in SQL."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from querytrail.schema import EVENT_COLUMNS, require_columns
-from querytrail.session import prepare
-from querytrail.settings import Settings, target_names
+from querytrail.operators.conform import fill_sentinels
+from querytrail.schema import EVENT_COLUMNS
+from querytrail.settings import target_names
 from querytrail.sources import files
-from querytrail.sources.archive import layout_by_day, parquet_options
-from querytrail.sources.stored_table import READ_OPTIONS
+from querytrail.sources.archive import Archive
+from querytrail.sources.partitions import sql_string, table_details
 
 
-def _sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def _drop_table(spark: SparkSession, name: str) -> None:
-    """Drop a table, unless that would delete files from before this run."""
-    details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
-    if details.get("Type") == "MANAGED" and not files.made_in_this_run(spark, details["Location"]):
-        raise ValueError(f"dropping the managed table {name} deletes its files; drop it yourself")
-    spark.sql(f"DROP TABLE {name}")
+def table_name(database: str = "", table: str = "") -> str:
+    """The validated and quoted name of an archive table; empty parts stand for the defaults."""
+    return "`{}`.`{}`".format(*target_names(database, table))
 
 
 def create_archive(
-    spark: SparkSession,
-    folder: str,
-    database: str = "",
-    table: str = "",
-    replace: bool = False,
-    compression: int = Settings.compression,
+    spark: SparkSession, folder: str, database: str = "", table: str = "", replace: bool = False
 ) -> str:
     """Create the empty 42-column table, partitioned by UTC day, and return its quoted name.
 
-    Its files go to a fresh subfolder of ``folder``, so no row of a replaced table survives.
+    Its files go to a fresh subfolder of ``folder``, so no row of a replaced table survives. The
+    second partition column, ``write_id``, lets a day be appended to and rewritten safely.
     """
-    name = "`{}`.`{}`".format(*target_names(database, table))
-    options = parquet_options(compression) | READ_OPTIONS
+    name = table_name(database, table)
     if replace and spark.catalog.tableExists(name):
         _drop_table(spark, name)
     location = files.create_folder(spark, files.new_folder(spark, folder, "table-"))
@@ -45,19 +33,32 @@ def create_archive(
     ]
     spark.sql(
         f"""
-        CREATE TABLE {name} ({", ".join(columns)}, event_date date)
+        CREATE TABLE {name} ({", ".join(columns)}, event_date date, write_id string)
         USING parquet
-        OPTIONS ({", ".join(f"'{key}' = '{value}'" for key, value in options.items())})
-        PARTITIONED BY (event_date)
-        LOCATION {_sql_string(location)}
+        PARTITIONED BY (event_date, write_id)
+        LOCATION {sql_string(location)}
         """
     )
+    Archive(spark, location).publish_as(name)
     return name
 
 
+def open_archive(spark: SparkSession, name: str) -> Archive:
+    """The archive behind a table that ``create_archive`` made."""
+    archive = Archive(spark, table_details(spark, name)["Location"])
+    if not archive.publish():
+        raise ValueError(f"{name} was not made by create_archive")
+    return archive
+
+
 def insert_by_name(events: DataFrame, name: str) -> None:
-    """Append events to a table made by ``create_archive``; omitted columns take their default."""
-    require_columns(events, ["event_time"])
-    prepare(events.sparkSession).sql(
-        f"INSERT INTO {name} BY NAME SELECT * FROM {{rows}}", rows=layout_by_day(events)
-    )
+    """Append events to an archive table by column name; omitted columns take their default."""
+    open_archive(events.sparkSession, name).append_events(fill_sentinels(events))
+
+
+def _drop_table(spark: SparkSession, name: str) -> None:
+    """Drop a table, unless that would delete files from before this run."""
+    details = table_details(spark, name)
+    if details.get("Type") == "MANAGED" and not files.made_in_this_run(spark, details["Location"]):
+        raise ValueError(f"dropping the managed table {name} deletes its files; drop it yourself")
+    spark.sql(f"DROP TABLE {name}")

@@ -1,6 +1,6 @@
 """Folders and small marker files on any Hadoop file system, and the session's scratch space.
 
-The library deletes nothing but what lies in a folder that ``new_folder`` made in this process.
+The library deletes nothing but what ``new_folder`` or ``create_file`` made in this process.
 """
 
 import io
@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 _made_in_this_run: set[str] = set()
 _applications_with_library: set[str] = set()
 
+# How the names begin that Spark's writers give to what they put into a folder.
+_SPARK_OUTPUT = ("part-", "_temporary")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -40,13 +42,35 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, without hidden ones. A missing folder is empty."""
+def _all_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    names = [entry.getPath().getName() for entry in file_system.listStatus(location)]
-    return sorted(name for name in names if not name.startswith((".", "_")))
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+        file_system.listStatus(location)
+    )
+    if not paths:
+        return []
+    # Printed by the JVM as {path,path}, a listing takes the same few calls however long it is.
+    printed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(f",{printed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without hidden ones. A missing folder is empty."""
+    return [name for name in _all_names(spark, folder) if not name.startswith((".", "_"))]
+
+
+def list_folders(spark: SparkSession, folder: str) -> list[str]:
+    """Those of ``list_names`` that are folders."""
+    located = {name: _locate(spark, f"{folder}/{name}") for name in list_names(spark, folder)}
+    return [name for name, (system, path) in located.items() if system.isDirectory(path)]
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes in all files under a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength() if exists(spark, path) else 0
 
 
 def read_text(spark: SparkSession, path: str) -> str:
@@ -74,6 +98,7 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
     finally:
         stream.close()
     if not file_system.exists(location) and file_system.rename(draft, location):
+        _made_in_this_run.add(location.toString())
         return True
     file_system.delete(draft, False)
     if not file_system.exists(location):
@@ -83,7 +108,8 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
 
 def decide_once(spark: SparkSession, path: str, proposal: str) -> str:
     """Record a decision. A repeated run gets the first run's text back instead of its own."""
-    return proposal if create_text(spark, path, proposal) else read_text(spark, path)
+    is_first = not exists(spark, path) and create_text(spark, path, proposal)
+    return proposal if is_first else read_text(spark, path)
 
 
 def new_folder(spark: SparkSession, parent: str, prefix: str) -> str:
@@ -107,13 +133,26 @@ def made_in_this_run(spark: SparkSession, path: str) -> bool:
 
 
 def discard(spark: SparkSession, path: str) -> None:
-    """Delete a folder if this process made it. Anything else is left for its owner."""
+    """Delete a file or folder if this process made it. Anything else is left for its owner."""
     if made_in_this_run(spark, path):
         file_system, location = _locate(spark, path)
         file_system.delete(location, True)
         _made_in_this_run.discard(location.toString())
 
 
+def holds_output(spark: SparkSession, folder: str) -> bool:
+    """Whether anything that Spark wrote lies directly in a folder."""
+    return any(name.startswith(_SPARK_OUTPUT) for name in _all_names(spark, folder))
+
+
+def discard_output(spark: SparkSession, folder: str) -> None:
+    """``discard`` what Spark wrote into a folder, and the folder too unless it holds more."""
+    names = _all_names(spark, folder)
+    own = [f"{folder}/{name}" for name in names if name.startswith(_SPARK_OUTPUT)]
+    for path in [folder] if len(own) == len(names) else own:
+        discard(spark, path)
+
+
 def _delete_on_exit(spark: SparkSession, own_folder: str) -> None:
     file_system, location = _locate(spark, create_folder(spark, own_folder))
     file_system.deleteOnExit(location)

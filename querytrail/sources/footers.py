@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.sources import task_io
+from querytrail.sources import files, task_io
 
 
 def describe_files(stored: DataFrame, by: Sequence[str], **measures: Column) -> DataFrame:
@@ -13,6 +13,7 @@ def describe_files(stored: DataFrame, by: Sequence[str], **measures: Column) ->
 
     Files of mixed codecs show them all, joined by commas. No file may span two groups.
     """
+    files.distribute_library(stored.sparkSession)
     per_file = (
         stored.withColumn("path", F.input_file_name())
         .groupBy(*by, "path")

@@ -1,22 +1,26 @@
 """The sending side of the HTTP transport: events go out as bodies of JSON lines."""
 
-from urllib.parse import quote
+from dataclasses import asdict
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from querytrail.functions.wire import with_json_line
-from querytrail.settings import Settings, target_names
+from querytrail.schema import STRING
+from querytrail.settings import HTTP, Settings
 from querytrail.sources import files, task_io
 from querytrail.sources.text_files import load_json_lines
 
 RECORD_SCHEMA = from_arrow_schema(task_io.RECORD_SCHEMA)
 
+# Where an event is going. Its route also names its ledger row and the server that this is about.
+TARGET_COLUMNS = ["transport", "address", "sink_database", "sink_table", "sink_user"]
+ROUTE_TYPES = dict.fromkeys(["batch_key", "server", *TARGET_COLUMNS], STRING)
 
-def insert_path(database: str, table: str) -> str:
-    """What follows an endpoint's address in the URL of an insert."""
-    statement = "INSERT INTO {}.{} FORMAT JSONEachRow".format(*target_names(database, table))
-    return f"/?query={quote(statement)}"
+SPOOLED_REQUEST_KEY = (
+    r"regexp_extract(input_file_name(), '(\\w+)-\\d+\\.json\\.zst$') AS request_key"
+)
 
 
 def post_json_batches(
@@ -24,19 +28,25 @@ def post_json_batches(
 ) -> DataFrame:
     """Post events from the executors, at most ``batch_max`` lines per request and no shuffle.
 
-    Each event carries its ``batch_key`` and the ``address`` of its endpoint. The result holds
-    a receipt for every request and the lines of those that failed. Posting happens when it is
-    computed, so consume it with exactly one action.
+    Each event carries its ``batch_key`` and the ``address`` of its endpoint, and may override
+    any setting of the transport in a column of that name. The result holds a receipt for every
+    request and the lines of those that failed. Posting happens when it is computed, so consume
+    it with exactly one action.
     """
-    poster = task_io.Poster(
-        sender=sender,
-        url_suffix=insert_path(settings.sink_database, settings.sink_table),
-        credentials=(settings.sink_user, settings.sink_password) if settings.sink_user else None,
-        timeout_secs=settings.http_timeout_secs,
-        max_lines=settings.batch_max,
+    files.distribute_library(events.sparkSession)
+    given = set(events.columns)
+    # The common password stays out of the plan, which Spark writes to its logs.
+    common = asdict(settings) | {"server": "", "transport": HTTP, "sink_password": None}
+
+    def own(name: str) -> Column:
+        return F.col(name) if name in given else F.lit(common[name]).alias(name)
+
+    route = F.to_json(F.struct(*map(own, [*ROUTE_TYPES, "http_timeout_secs", "batch_max"])))
+    lines = with_json_line(events).select(
+        route.alias("route"), own("sink_password").cast("string"), F.col("line").cast("binary")
     )
-    lines = with_json_line(events).selectExpr("batch_key", "address", "binary(line) AS line")
-    return lines.sortWithinPartitions("batch_key", "address").mapInArrow(poster, RECORD_SCHEMA)
+    poster = task_io.Poster(sender, settings.sink_password)
+    return lines.sortWithinPartitions(1, 2).mapInArrow(poster, RECORD_SCHEMA)
 
 
 def spooled_events(receipts: DataFrame, spool: task_io.SpoolSender) -> DataFrame:
@@ -44,8 +54,7 @@ def spooled_events(receipts: DataFrame, spool: task_io.SpoolSender) -> DataFrame
 
     A file without a receipt was written by a task attempt that got lost, and is left out.
     """
-    request_key = r"regexp_extract(input_file_name(), '(\\w+)\\.json\\.zst$') AS request_key"
     spark = receipts.sparkSession
     folders = [spool.folder] if files.exists(spark, spool.folder) else []
-    events = load_json_lines(spark, folders, request_key)
+    events = load_json_lines(spark, folders, SPOOLED_REQUEST_KEY)
     return receipts.where("ok").select("request_key", "url").join(events, "request_key")

@@ -1,51 +1,61 @@
-"""A Parquet table that jobs can append to and rewrite safely, however often they are retried.
+"""Partitioned Parquet that jobs can append to and rewrite safely, however often they are retried.
 
-Spark writes every change to a folder of its own. One small file then makes it visible::
+Spark writes every change to a folder of its own, and a small manifest lists the live folders::
 
     <table>/write_id=<unique>/<partition column>=<value>/part-*.parquet
-    <table>/_commits/<number>.json
+    <table>/_manifests/<number>
 
-A job that dies before that file exists has changed nothing, and a batch that is named in
-one is never applied again. Jobs may write side by side where a rename never replaces a file,
-as on HDFS. Elsewhere, run one writing job per table at a time.
+A job that dies before its manifest exists has changed nothing, and a batch that is named in one
+is never applied again. Jobs may write side by side where a rename never replaces a file, as on
+HDFS. Elsewhere, run one writing job per table at a time.
 """
 
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from querytrail.functions.clock import day_of
 from querytrail.session import prepare
 from querytrail.sources import files
 from querytrail.sources.tables import no_rows
 
-# Every so many commits list the whole table, so that opening it reads a bounded number.
-SNAPSHOT_EVERY = 50
+# A partition is compacted once it has so many folders of less than so many bytes.
+COMPACT_FROM_FOLDERS = 16
+SMALL_FOLDER_BYTES = 128 << 20
 
-# Parquet 1.16 fails on large LZ4 dictionary pages when it tests a filter against them.
-READ_OPTIONS = {"parquet.filter.dictionary.enabled": "false"}
-
-_COMPACTED = "compacted"
+WRITE_PREFIX = "write_id=w"
+_MANIFESTS_KEPT = 8
 
 Change = Callable[[DataFrame], DataFrame]
 
 
 class Batch(NamedTuple):
-    """One unit of work. A writer applies its batches in the order of their numbers."""
+    """One unit of work. A writer applies its batches in the order of their numbers.
+
+    A batch that is applied in several parts numbers them so that the last one is 0.
+    """
 
     writer: str
     number: int = 0
+    part: int = 0
 
     @property
     def key(self) -> str:
-        return f"{self.writer}-{self.number}"
+        return f"{self.writer}-{self.number}{self.part or ''}"
 
 
 def partition_of(folder: str) -> str:
-    """The partition value in a data folder's name."""
-    return folder.rpartition("=")[2]
+    """The partition value in a data folder's name; '' in a table without partitions."""
+    return folder.partition("/")[2].partition("=")[2]
+
+
+def unchanged(rows: DataFrame) -> DataFrame:
+    """The change that leaves rows as they are."""
+    return rows
 
 
 class StoredTable:
@@ -58,59 +68,66 @@ class StoredTable:
         self.path = files.qualified(spark, path)
         self.schema = schema
         self.partition_by = partition_by
-        self._folders: dict[str, str] = {}
-        self._batches: dict[str, int] = {}
-        self._next_commit = self._last_snapshot()
+        self._last_read = (-1, {"folders": {}, "batches": {}})
+        self._large_folders: set[str] = set()
+
+    def exists(self) -> bool:
+        """Whether anything has been written here."""
+        return any(n.startswith(WRITE_PREFIX) for n in files.list_names(self.spark, self.path))
 
     def folders(self, partitions: Iterable[str] | None = None) -> dict[str, str]:
         """The data folders of the given partitions or of all, each with its commit's label."""
-        self._catch_up()
         wanted = None if partitions is None else set(partitions)
         return {
             folder: label
-            for folder, label in self._folders.items()
+            for folder, label in self._manifest()[1]["folders"].items()
             if wanted is None or partition_of(folder) in wanted
         }
 
+    def folders_of(self, batch: Batch, partitions: Iterable[str] | None = None) -> list[str]:
+        """The folders that ``append`` added for one batch, until they are compacted."""
+        return [folder for folder, label in self.folders(partitions).items() if label == batch.key]
+
     def partitions(self) -> list[str]:
         """The partition values that hold rows, in ascending order."""
         return sorted({partition_of(folder) for folder in self.folders()})
 
     def next_batch(self, writer: str) -> Batch:
         """The batch that follows the last one which a writer has applied."""
-        self._catch_up()
-        return Batch(writer, self._batches.get(writer, -1) + 1)
+        return Batch(writer, self._last_batch(writer).number + 1)
 
     def holds(self, batch: Batch | None) -> bool:
         """Whether a batch has been applied already."""
-        return batch is not None and batch.number < self.next_batch(batch.writer).number
+        return batch is not None and batch <= self._last_batch(batch.writer)
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given partitions or of all. No other partition is even listed."""
         return self.scan(self.folders(partitions))
 
+    def read_days(self, first_utime: int, last_utime: int) -> DataFrame:
+        """The rows in the daily partitions from one moment's day to another's."""
+        first, last = str(day_of(first_utime)), str(day_of(last_utime))
+        return self.read(day for day in self.partitions() if first <= day <= last)
+
     def read_batch(self, batch: Batch) -> DataFrame:
-        """The rows that ``append`` added for one batch."""
-        return self.scan([folder for folder, label in self.folders().items() if label == batch.key])
+        """The rows in ``folders_of(batch)``."""
+        return self.scan(self.folders_of(batch))
 
     def scan(self, folders: Iterable[str]) -> DataFrame:
         """The rows in some data folders, whether committed or only staged."""
         paths = [f"{self.path}/{folder}" for folder in folders]
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).options(basePath=self.path, **READ_OPTIONS)
-        return self.own_columns(reader.parquet(*paths))
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return self.own_columns(reader.option("pathGlobFilter", "part-*").parquet(*paths))
 
     def stage(self, rows: DataFrame, **options: str) -> list[str]:
         """Write rows without making them visible, and return their data folders."""
-        path = files.new_folder(prepare(rows.sparkSession), self.path, "write_id=w")
-        name = path.rpartition("/")[2]
+        path = files.new_folder(prepare(rows.sparkSession), self.path, WRITE_PREFIX)
         writer = self.own_columns(rows).write.options(**options)
-        if self.partition_by is None:
-            writer.parquet(path)
-            return [name]
-        writer.partitionBy(self.partition_by).parquet(path)
-        return [f"{name}/{partition}" for partition in files.list_names(self.spark, path)]
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(path, partitionBy=self.partition_by)
+        return self._folders_in(path.rpartition("/")[2])
 
     def commit(
         self,
@@ -124,22 +141,17 @@ class StoredTable:
         Retired folders are deleted if this process wrote them. Older ones stay on disk,
         and ``leftover_folders`` names them for their owner.
         """
-        added, retire = dict.fromkeys(add, label), sorted(retire)
-        while True:
-            self._catch_up()
-            is_repeat = batch and batch.number <= self._batches.get(batch.writer, -1)
-            if is_repeat or not self._folders.keys() >= set(retire):
+        added, retired, done = dict.fromkeys(add, label), set(retire), False
+        while not done:
+            version, old = self._manifest()
+            if self.holds(batch) or not retired <= old["folders"].keys():
                 raise RuntimeError(f"another job changed {self.path} meanwhile; run this again")
-            entry = {"add": added, "retire": retire, "batches": dict([batch] if batch else [])}
-            if self._next_commit % SNAPSHOT_EVERY == 0:
-                entry["add"] = self._folders | entry["add"]
-                entry["batches"] = self._batches | entry["batches"]
-            path = self._commit_path(self._next_commit)
-            if files.create_text(self.spark, path, json.dumps(entry)):
-                break
-        self._apply(entry)
-        for folder in retire:
-            files.discard(self.spark, f"{self.path}/{folder}")
+            kept = {folder: its for folder, its in old["folders"].items() if folder not in retired}
+            batches = old["batches"] | ({batch.writer: batch[1:]} if batch else {})
+            manifest = json.dumps({"folders": kept | added, "batches": batches})
+            done = files.create_text(self.spark, f"{self.path}/_manifests/{version + 1}", manifest)
+        files.discard(self.spark, f"{self.path}/_manifests/{version + 1 - _MANIFESTS_KEPT}")
+        self.discard(retired)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **options: str) -> None:
         """Add rows, unless their batch has been applied before."""
@@ -147,86 +159,79 @@ class StoredTable:
             self.commit(self.stage(rows, **options), batch=batch, label=batch.key if batch else "")
 
     def rewrite(
-        self, partitions: Iterable[str], change: Change, batch: Batch | None = None
+        self, folders: Iterable[str], change: Change, batch: Batch | None = None, **options: str
     ) -> None:
-        """Replace the rows of some partitions with ``change(those rows)``."""
-        if self.holds(batch):
-            return
-        old = self.folders(partitions)
-        rows = self._in_even_files(change(self.scan(old)))
-        self.commit(self.stage(rows), retire=old, batch=batch)
-
-    def upsert(
-        self, updates: DataFrame, keys: Sequence[str], combine: Change, batch: Batch | None = None
+        """Replace the rows of some folders with ``change(those rows)``."""
+        old = list(folders)
+        self.commit(self.stage(self.arranged(change(self.scan(old))), **options), old, batch)
+
+    def compact(
+        self, change: Change = unchanged, partitions: Iterable[str] | None = None, **options: str
     ) -> None:
-        """Merge updates in, rewriting only the partitions that hold one of their keys.
+        """Merge the small folders of each partition that has many. Mostly this does nothing.
 
-        ``combine`` gets those partitions' rows together with the updates, and returns the
-        rows to store. Keys must not be null.
+        A folder that outweighs all smaller ones together is left alone, so a row is rewritten
+        only a logarithmic number of times.
         """
-        if self.holds(batch):
-            return
-        touched = []
-        if self.folders():
-            updates = files.checkpoint(updates)
-            if self.partition_by in keys:
-                touched = self.partitions_in(updates)
-            else:
-                touched = self.partitions_in(self.read().join(updates, list(keys), "left_semi"))
-        self.rewrite(touched, lambda stored: combine(stored.unionByName(updates)), batch)
-
-    def compact(self, at_least: int = 2) -> None:
-        """Merge what was added since the last compaction, once that is so many folders."""
-        small = [folder for folder, label in self.folders().items() if label != _COMPACTED]
-        if len(small) >= at_least:
-            self.commit(self.stage(self._in_even_files(self.scan(small))), small, label=_COMPACTED)
+        small = sorted(self.folders(partitions).keys() - self._large_folders, key=partition_of)
+        groups = [list(group) for _, group in groupby(small, partition_of)]
+        crowded = [group for group in groups if len(group) >= COMPACT_FROM_FOLDERS]
+        chosen = [folder for group in crowded for folder in self._worth_merging(group)]
+        if chosen:
+            self.rewrite(chosen, change, **options)
+
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows dealt out so that writing them gives few files of even size."""
+        return rows.hint("rebalance", *filter(None, [self.partition_by]))
 
     def partitions_in(self, rows: DataFrame) -> list[str]:
         """The partition values that occur in some rows."""
         return [str(row[0]) for row in rows.select(self.partition_by).distinct().collect()]
 
+    def folders_on_disk(self) -> list[str]:
+        """All data folders that the table has written and that still exist, live or not."""
+        writes = [n for n in files.list_names(self.spark, self.path) if n.startswith(WRITE_PREFIX)]
+        return [folder for write in writes for folder in self._folders_in(write) or [write]]
+
     def leftover_folders(self) -> list[str]:
         """Paths that are no part of the table: retired, or staged by a job that died.
 
         Their owner may delete them while no job writes to the table.
         """
-        on_disk = files.list_names(self.spark, self.path)
-        if self.partition_by:
-            on_disk = [
-                f"{write}/{partition}"
-                for write in on_disk
-                for partition in files.list_names(self.spark, f"{self.path}/{write}")
-            ]
         live = self.folders()
-        return [f"{self.path}/{folder}" for folder in on_disk if folder not in live]
+        paths = [f"{self.path}/{folder}" for folder in self.folders_on_disk() if folder not in live]
+        return [path for path in paths if files.holds_output(self.spark, path)]
+
+    def discard(self, folders: Iterable[str]) -> None:
+        """Delete the data in folders that are not live, as far as this process wrote it."""
+        folders = set(folders)
+        for folder in [*folders, *{folder.partition("/")[0] for folder in folders} - folders]:
+            files.discard_output(self.spark, f"{self.path}/{folder}")
 
     def own_columns(self, rows: DataFrame) -> DataFrame:
         """The table's columns of some rows, in the table's order."""
         return rows.selectExpr(*[f"`{name}`" for name in self.schema.names])
 
-    def _in_even_files(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", *filter(None, [self.partition_by]))
+    def _worth_merging(self, folders: list[str]) -> list[str]:
+        sizes = {folder: files.size_of(self.spark, f"{self.path}/{folder}") for folder in folders}
+        self._large_folders |= {folder for folder in folders if sizes[folder] >= SMALL_FOLDER_BYTES}
+        small = sorted(sizes.keys() - self._large_folders, key=sizes.get)
+        while small and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+            small.pop()
+        return small
 
-    def _commit_path(self, number: int) -> str:
-        return f"{self.path}/_commits/{number:012d}.json"
-
-    def _last_snapshot(self) -> int:
-        """The number of the newest commit that lists the whole table, without listing the log."""
-        number, stride = 0, SNAPSHOT_EVERY
-        while stride >= SNAPSHOT_EVERY:
-            if files.exists(self.spark, self._commit_path(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        return number
-
-    def _catch_up(self) -> None:
-        while files.exists(self.spark, path := self._commit_path(self._next_commit)):
-            self._apply(json.loads(files.read_text(self.spark, path)))
-
-    def _apply(self, entry: dict) -> None:
-        self._folders |= entry["add"]
-        for folder in entry["retire"]:
-            del self._folders[folder]
-        self._batches |= entry["batches"]
-        self._next_commit += 1
+    def _folders_in(self, write: str) -> list[str]:
+        if self.partition_by is None:
+            return [write]
+        names = files.list_names(self.spark, f"{self.path}/{write}")
+        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+
+    def _last_batch(self, writer: str) -> Batch:
+        return Batch(writer, *self._manifest()[1]["batches"].get(writer, [-1]))
+
+    def _manifest(self) -> tuple[int, dict]:
+        version = max(map(int, files.list_names(self.spark, f"{self.path}/_manifests")), default=-1)
+        if version > self._last_read[0]:
+            text = files.read_text(self.spark, f"{self.path}/_manifests/{version}")
+            self._last_read = (version, json.loads(text))
+        return self._last_read

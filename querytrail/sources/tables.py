@@ -1,10 +1,21 @@
 """The input tables and feeds, read with their declared schemas."""
 
+import re
+from functools import partial
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from querytrail.schema import TABLE_SCHEMAS, require_schema
-from querytrail.session import prepare
+from querytrail.session import prepare, run_together
+
+# A backlog is worked off in micro-batches of so many bytes of files.
+MAX_BATCH_BYTES = 1 << 30
+
+FEED_FILE = "feed_file"
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -24,9 +35,22 @@ def read_checked(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return stored.selectExpr(*[f"`{column}`" for column in TABLE_SCHEMAS[name].names])
 
 
-def read_stream(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
-    """The Parquet files that appear in a folder, as a stream of the named table."""
-    return prepare(spark).readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(folder)
+def _stream_reader(spark: SparkSession, max_batch_bytes: int | None) -> DataStreamReader:
+    # By default Spark silently skips files that are a week older than the newest it has seen.
+    reader = prepare(spark).readStream.option("maxFileAge", "36500d")
+    return reader.option("maxBytesPerTrigger", max_batch_bytes) if max_batch_bytes else reader
+
+
+def read_stream(
+    spark: SparkSession,
+    folder: str,
+    name: str,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
+    **options: str,
+) -> DataFrame:
+    """The Parquet files that appear in a folder, however old, as a stream of the named table."""
+    reader = _stream_reader(spark, max_batch_bytes).schema(TABLE_SCHEMAS[name])
+    return reader.options(**options).parquet(folder)
 
 
 def ingest_events(
@@ -34,15 +58,42 @@ def ingest_events(
     path: str,
     file_format: str = "parquet",
     streaming: bool = False,
+    max_batch_bytes: int | None = MAX_BATCH_BYTES,
     **options: str,
 ) -> DataFrame:
     """A feed of captured events from Parquet, ORC, JSON or CSV files: a backlog or a stream.
 
-    A record that does not fit the feed's schema fails the read instead of turning into nulls.
+    A stream takes in files of any age, ``max_batch_bytes`` of them at a time. A value of the
+    wrong type fails the read. Rows of Parquet and ORC files also name their ``feed_file``, so
+    that ``require_feed_files`` can refuse a file that lacks a column.
     """
-    reader = prepare(spark).readStream if streaming else prepare(spark).read
+    reader = _stream_reader(spark, max_batch_bytes) if streaming else prepare(spark).read
     reader = reader.schema(TABLE_SCHEMAS["statement_feed"]).format(file_format)
-    return reader.option("mode", "FAILFAST").options(**options).load(path)
+    feed = reader.option("mode", "FAILFAST").options(**options).load(path)
+    if file_format not in ("parquet", "orc"):
+        return feed
+    origin = F.col("_metadata.file_path").alias(FEED_FILE, metadata={"format": file_format})
+    return feed.select("*", origin)
+
+
+def require_feed_files(rows: DataFrame) -> None:
+    """Fail with the column's name if a file behind some feed rows lacks it or has another type.
+
+    Spark would read such a column as null. Only the files' footers are opened.
+    """
+    if FEED_FILE not in rows.columns:
+        return
+    spark, file_format = rows.sparkSession, rows.schema[FEED_FILE].metadata["format"]
+
+    def check(path: str) -> None:
+        stored = spark.read.format(file_format).load(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
+        try:
+            require_schema(stored, TABLE_SCHEMAS["statement_feed"])
+        except ValueError as problem:
+            raise ValueError(f"{path}: {problem}") from None
+
+    paths = [unquote(row[0]) for row in rows.select(FEED_FILE).distinct().collect()]
+    run_together(spark, *[partial(check, path) for path in paths])
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,29 +1,39 @@
-"""The input and output that tasks do in Python: HTTP requests, spool files, Parquet footers.
-
-This module imports nothing else from the library and travels with each task, so executors
-need no installed copy of the package.
-"""
+"""The input and output that tasks do in Python: HTTP requests, spool files, Parquet footers."""
 
 import base64
 import hashlib
 import http.client
-import sys
-from collections.abc import Callable, Iterable, Iterator
+import json
+import re
+import socket
+import threading
+import time
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future
+from contextlib import suppress
 from dataclasses import dataclass, field
 from itertools import groupby
 from typing import NamedTuple
-from urllib.parse import urlsplit
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext, cloudpickle
+from pyspark import TaskContext
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from querytrail.settings import DEFAULT_DATABASE, DEFAULT_TABLE, PLAIN_NAME
 
 # A body is closed early at this size, which bounds the memory of a task.
 MAX_BODY_BYTES = 64 * 2**20
+# So much of an endpoint's answer is kept; a longer one is marked as cut.
 MAX_REPLY_BYTES = 2_048
+CUT_MARK = " [cut]"
+# A task gives up on an endpoint that has let it wait for so many timeouts in a row.
+MAX_TIMEOUTS_WAITED = 2
+
+# Of all Parquet codecs, pyarrow lacks a name only for LZ4 in Hadoop's framing, which Spark writes.
+_CODEC_NAMES = {"uncompressed": "none", "unknown": "lz4"}
 
 RECEIPT = "receipt"
 UNSENT = "unsent"
@@ -33,12 +43,12 @@ RECORD_SCHEMA = pa.schema(
     [
         ("batch_key", pa.string()),
         ("request_key", pa.string()),
-        ("address", pa.string()),
         ("url", pa.string()),
         ("lines", pa.int64()),
         ("body_bytes", pa.int64()),
         ("ok", pa.bool_()),
         ("error", pa.string()),
+        ("route", pa.string()),
         ("line", pa.string()),
         ("record", pa.string()),
     ]
@@ -47,13 +57,17 @@ RECORD_SCHEMA = pa.schema(
 
 @dataclass(frozen=True)
 class Request:
-    """One POST. A retried task repeats its ``key``, which lets an endpoint spot the repeat."""
+    """One POST. A retried task repeats its ``key``, which lets an endpoint spot the repeat.
+
+    ``attempt`` counts how often the same request has been sent on purpose.
+    """
 
     key: str
     url: str
     body: bytes = field(repr=False)
     credentials: tuple[str, str] | None = field(repr=False)
-    timeout_secs: int
+    timeout_secs: float
+    attempt: int = 1
 
 
 class Reply(NamedTuple):
@@ -66,8 +80,23 @@ class Reply(NamedTuple):
 Sender = Callable[[Request], Reply]
 
 
+def insert_url(address: str, database: str, table: str) -> str:
+    """The URL of an insert, with unusual names in backticks; '' without an address."""
+
+    def quoted(name: str) -> str:
+        escaped = re.sub(r"[\\`]", r"\\\g<0>", name)
+        return name if PLAIN_NAME.fullmatch(name) else f"`{escaped}`"
+
+    target = f"{quoted(database or DEFAULT_DATABASE)}.{quoted(table or DEFAULT_TABLE)}"
+    statement = quote(f"INSERT INTO {target} FORMAT JSONEachRow", safe="")
+    return address and f"{address.rstrip('/')}/?query={statement}"
+
+
 def send_over_http(request: Request) -> Reply:
-    """POST a request with basic authentication. Redirects are not followed."""
+    """POST a request with basic authentication. Redirects are not followed.
+
+    The timeout is one deadline for everything from the name lookup to the last byte of the answer.
+    """
     target = urlsplit(request.url)
     if target.scheme not in ("http", "https"):
         raise ValueError("the URL must begin with http:// or https://")
@@ -77,13 +106,36 @@ def send_over_http(request: Request) -> Reply:
         headers["Authorization"] = f"Basic {token}"
     secure = target.scheme == "https"
     connect = http.client.HTTPSConnection if secure else http.client.HTTPConnection
-    connection = connect(target.netloc, timeout=request.timeout_secs)
-    try:
-        connection.request("POST", f"{target.path}?{target.query}", request.body, headers)
-        response = connection.getresponse()
-        return Reply(response.status, response.read(MAX_REPLY_BYTES).decode(errors="replace"))
-    finally:
-        connection.close()
+    connection = connect(target.netloc.rpartition("@")[2], timeout=request.timeout_secs)
+    outcome, abandoned = Future(), threading.Event()
+
+    def exchange() -> None:
+        try:
+            connection.connect()
+            if not abandoned.is_set():
+                connection.request("POST", f"{target.path}?{target.query}", request.body, headers)
+                outcome.set_result(_reply_of(connection.getresponse()))
+        except Exception as failure:
+            outcome.set_exception(failure)
+        finally:
+            connection.close()
+
+    worker = threading.Thread(target=exchange, daemon=True)
+    worker.start()
+    worker.join(request.timeout_secs)
+    if outcome.done():
+        return outcome.result()
+    abandoned.set()
+    if open_socket := connection.sock:
+        with suppress(OSError):
+            open_socket.shutdown(socket.SHUT_RDWR)
+    raise TimeoutError(f"no complete answer within {request.timeout_secs} s")
+
+
+def _reply_of(response: http.client.HTTPResponse) -> Reply:
+    answer = response.read(MAX_REPLY_BYTES + 1)
+    text = answer[:MAX_REPLY_BYTES].decode(errors="replace")
+    return Reply(response.status, text + CUT_MARK if len(answer) > MAX_REPLY_BYTES else text)
 
 
 def _open_file_system(uri: str) -> tuple[FileSystem, str]:
@@ -92,7 +144,7 @@ def _open_file_system(uri: str) -> tuple[FileSystem, str]:
 
 @dataclass(frozen=True)
 class SpoolSender:
-    """A stand-in for an endpoint: keeps each body as ``<key>.json.zst`` in a shared folder."""
+    """A stand-in for an endpoint: keeps each body as ``<key>-<attempt>.json.zst`` in a folder."""
 
     folder: str
 
@@ -102,66 +154,112 @@ class SpoolSender:
         draft = f"{folder}/.{request.key}-{TaskContext.get().taskAttemptId()}"
         with file_system.open_output_stream(draft, compression="zstd") as output:
             output.write(request.body)
-        file_system.move(draft, f"{folder}/{request.key}.json.zst")
+        file_system.move(draft, f"{folder}/{request.key}-{request.attempt}.json.zst")
         return Reply(200)
 
 
+class Fault(NamedTuple):
+    """A status code, or a timeout if there is none, for a request's first ``attempts``."""
+
+    status: int | None
+    attempts: float = float("inf")
+
+
+@dataclass(frozen=True)
+class FaultySender:
+    """A sender for rehearsing a partial outage: requests whose key ends a certain way fail."""
+
+    working: Sender
+    faults: Mapping[str, Fault]
+
+    def __call__(self, request: Request) -> Reply:
+        for ending, fault in self.faults.items():
+            if request.key.endswith(ending) and request.attempt <= fault.attempts:
+                if fault.status is None:
+                    raise TimeoutError("the endpoint does not answer")
+                return Reply(fault.status)
+        return self.working(request)
+
+
+class Courier:
+    """Sends the requests of one task, and stops waiting for an endpoint that hangs."""
+
+    def __init__(self, sender: Sender):
+        self._sender = sender
+        self._timeouts_waited: Counter[str] = Counter()
+
+    def attempt(self, request: Request) -> str:
+        """Send a request and return what went wrong, without the password; '' on success."""
+        error = self._error_of(request)
+        password = request.credentials and request.credentials[1]
+        return error.replace(password, "***") if password else error
+
+    def _error_of(self, request: Request) -> str:
+        endpoint, started = request.url.partition("?")[0], time.monotonic()
+        if not endpoint:
+            return "no URL is set"
+        if self._timeouts_waited[endpoint] >= MAX_TIMEOUTS_WAITED:
+            return "TimeoutError: not sent, because the endpoint hangs"
+        try:
+            reply = self._sender(request)
+        except Exception as failure:
+            self._timeouts_waited[endpoint] += time.monotonic() - started >= request.timeout_secs
+            return f"{type(failure).__name__}: {failure}"
+        del self._timeouts_waited[endpoint]
+        return "" if 200 <= reply.status <= 299 else f"status {reply.status} {reply.text}".strip()
+
+
 @dataclass(frozen=True)
 class Poster:
-    """Posts one task's lines. Its input is (batch_key, address, line), sorted by the first two."""
+    """Posts one task's lines. Its input is (route, password, line), sorted by the first two.
+
+    A route is a JSON object. A null password stands for the common one.
+    """
 
     sender: Sender
-    url_suffix: str
-    credentials: tuple[str, str] | None = field(repr=False)
-    timeout_secs: int
-    max_lines: int
+    common_password: str = field(repr=False)
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
+        courier, task = Courier(self.sender), TaskContext.get().partitionId()
         rows = (
             row
             for batch in batches
             for row in zip(*[column.to_numpy(zero_copy_only=False) for column in batch.columns])
         )
-        for (batch_key, address), group in groupby(rows, key=lambda row: row[:2]):
-            for number, lines in enumerate(self._bodies(row[2] for row in group)):
-                yield self._post(batch_key, address, f"{batch_key}/{task}/{number}", lines)
-
-    def _bodies(self, lines: Iterable[bytes]) -> Iterator[list[bytes]]:
-        body, size = [], 0
-        for line in lines:
-            body.append(line)
-            size += len(line) + 1
-            if len(body) == self.max_lines or size >= MAX_BODY_BYTES:
-                yield body
-                body, size = [], 0
-        if body:
+        for group, ((route, password), own) in enumerate(groupby(rows, key=lambda row: row[:2])):
+            password = self.common_password if password is None else password
+            bodies = _bodies((row[2] for row in own), json.loads(route)["batch_max"])
+            for number, lines in enumerate(bodies):
+                yield _post(courier, route, password, f"{task}/{group}/{number}", lines)
+
+
+def _bodies(lines: Iterable[bytes], max_lines: int) -> Iterator[list[bytes]]:
+    body, size = [], 0
+    for line in lines:
+        body.append(line)
+        size += len(line) + 1
+        if len(body) == max_lines or size >= MAX_BODY_BYTES:
             yield body
+            body, size = [], 0
+    if body:
+        yield body
 
-    def _post(self, batch_key: str, address: str, place: str, lines: list[bytes]) -> pa.RecordBatch:
-        body = b"\n".join(lines) + b"\n"
-        url = address.rstrip("/") + self.url_suffix if address else ""
-        key = hashlib.sha256(f"{place} {url}\n".encode() + body).hexdigest()[:32]
-        error = self._attempt(Request(key, url, body, self.credentials, self.timeout_secs))
-        if self.credentials and self.credentials[1]:
-            error = error.replace(self.credentials[1], "***")
-
-        shared = {"batch_key": batch_key, "request_key": key, "address": address, "error": error}
-        receipt = {"url": url, "lines": len(lines), "body_bytes": len(body), "ok": not error}
-        records = [shared | receipt | {"record": RECEIPT}]
-        if error:
-            records += [shared | {"line": line, "record": UNSENT} for line in lines]
-        return pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
-
-    def _attempt(self, request: Request) -> str:
-        """Send a request and return what went wrong, or '' on success."""
-        if not request.url:
-            return "no URL is set"
-        try:
-            reply = self.sender(request)
-        except Exception as failure:
-            return f"{type(failure).__name__}: {failure}"
-        return "" if 200 <= reply.status <= 299 else f"status {reply.status} {reply.text}".strip()
+
+def _post(
+    courier: Courier, route: str, password: str, place: str, lines: Sequence[bytes]
+) -> pa.RecordBatch:
+    own, body = json.loads(route), b"\n".join(lines) + b"\n"
+    url = insert_url(own["address"], own["sink_database"], own["sink_table"])
+    key = hashlib.sha256(f"{own['batch_key']}/{place} {url}\n".encode() + body).hexdigest()[:32]
+    credentials = (own["sink_user"], password) if own["sink_user"] else None
+    error = courier.attempt(Request(key, url, body, credentials, own["http_timeout_secs"]))
+
+    shared = {"batch_key": own["batch_key"], "request_key": key, "error": error}
+    receipt = {"url": url, "lines": len(lines), "body_bytes": len(body), "ok": not error}
+    records = [shared | receipt | {"record": RECEIPT}]
+    if error:
+        records += [shared | {"route": route, "line": line, "record": UNSENT} for line in lines]
+    return pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
 
 
 def read_footer(path: str) -> tuple[list[str], int]:
@@ -174,4 +272,4 @@ def read_footer(path: str) -> tuple[list[str], int]:
             for group in range(footer.num_row_groups)
             for column in range(footer.num_columns)
         }
-        return sorted(codec.replace("uncompressed", "none") for codec in codecs), file.size()
+        return sorted(_CODEC_NAMES.get(codec, codec) for codec in codecs), file.size()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from querytrail.functions.clock import utc_date
 from querytrail.operators.counters import subtract_previous
+from querytrail.operators.joins import lookup
 from querytrail.reports.ledger import batch_states
 from querytrail.schema import (
     BIGINT,
@@ -15,7 +16,7 @@ from querytrail.schema import (
     SESSION_COUNTERS,
     struct_of,
 )
-from querytrail.sources.files import checkpoint
+from querytrail.session import cached
 from querytrail.sources.stored_table import Batch, StoredTable
 from querytrail.streaming.jobs import LiveTable
 
@@ -28,6 +29,7 @@ def events_once(feed: DataFrame, path: str, horizon: str | None = None) -> LiveT
     """
     schema = struct_of(**FEED_TYPES, arrival_date=DATE)
     table = StoredTable(feed.sparkSession, path, schema, partition_by="arrival_date")
+    feed = feed.select(*FEED_TYPES)
     if horizon:
         timed = feed.withColumn("arrival", F.timestamp_micros("arrival_utime"))
         events = timed.withWatermark("arrival", horizon).dropDuplicatesWithinWatermark(
@@ -36,7 +38,12 @@ def events_once(feed: DataFrame, path: str, horizon: str | None = None) -> LiveT
     else:
         events = feed.dropDuplicates(["source_id", "seq"])
     dated = events.withColumn("arrival_date", utc_date(F.col("arrival_utime")))
-    return LiveTable(dated, table, table.append)
+    return LiveTable(dated, table)
+
+
+class _LastTotals(StoredTable):
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions("connection_id")
 
 
 def _last_totals(events: DataFrame) -> DataFrame:
@@ -55,7 +62,7 @@ def _continued_deltas(events: DataFrame, known: DataFrame) -> DataFrame:
     """The counters of the events that follow their connection's ``known`` last totals."""
     seen_up_to = known.select(*FED_CONNECTION, F.col("seq").alias("last_seq"))
     fresh = (
-        events.join(seen_up_to, FED_CONNECTION, "left")
+        lookup(events, seen_up_to, FED_CONNECTION, spread_by="seq")
         .where("last_seq IS NULL OR seq > last_seq")
         .select(*events.columns, F.lit(True).alias("is_new"))
     )
@@ -66,32 +73,31 @@ def _continued_deltas(events: DataFrame, known: DataFrame) -> DataFrame:
 def live_counter_deltas(totals: DataFrame, path: str) -> LiveTable:
     """Store the per-statement counters of a stream of session totals.
 
-    Each server's events must first appear in seq order from batch to batch. A side table
-    keeps every connection's last totals and last seq, which also exposes repeats. It is
-    partitioned by the day of last activity, so idle connections are kept but not rewritten.
+    Each server's events must first appear in seq order from batch to batch. Every batch appends
+    its connections' last totals and last seq to a side table, which also exposes repeats. Its
+    files are sorted by connection number, so a batch skips those outside its own range.
     """
     arrival_date = utc_date(F.col("arrival_utime")).alias("arrival_date")
     stream = totals.select("source_id", "seq", "connection_id", *SESSION_COUNTERS, arrival_date)
-    counters, last_totals = (
-        StoredTable(totals.sparkSession, folder, stream.schema, partition_by="arrival_date")
-        for folder in (path, f"{path}/_last_totals")
-    )
+    counters = StoredTable(totals.sparkSession, path, stream.schema, partition_by="arrival_date")
+    last_totals = _LastTotals(totals.sparkSession, f"{path}/_last_totals", stream.schema)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        events = checkpoint(rows.distinct())
-        active = events.select(*FED_CONNECTION).distinct()
-        known = checkpoint(last_totals.read().join(active, FED_CONNECTION))
-        counters.append(_continued_deltas(events, known), batch)
-        last_totals.upsert(_last_totals(events), FED_CONNECTION, _last_totals, batch)
+        with cached(rows.distinct()) as events:
+            numbers = events.agg(F.min("connection_id"), F.max("connection_id")).fillna(0).first()
+            nearby = last_totals.read().where(F.col("connection_id").between(*numbers))
+            active = events.select(*FED_CONNECTION).distinct()
+            with cached(_last_totals(nearby.join(active, FED_CONNECTION))) as known:
+                counters.append(_continued_deltas(events, known), batch)
+                latest = _last_totals(events.unionByName(known))
+                last_totals.append(last_totals.arranged(latest), batch)
+        last_totals.compact(_last_totals)
 
     return LiveTable(stream, counters, apply)
 
 
 def live_batch_states(attempts: DataFrame, path: str) -> LiveTable:
-    """Keep one row per batch, its greatest attempt, whatever order the attempts come in.
-
-    The table is partitioned by the day of the first attempt, so settled days are not rewritten.
-    """
+    """Keep one row per batch, its greatest attempt, whatever order the attempts come in."""
     schema = struct_of(**LEDGER_TYPES, first_flush_utime=BIGINT, first_date=DATE)
     table = StoredTable(attempts.sparkSession, path, schema, partition_by="first_date")
 
@@ -100,10 +106,7 @@ def live_batch_states(attempts: DataFrame, path: str) -> LiveTable:
             rows, first_flush_utime=F.min("first_flush_utime"), first_date=F.min("first_date")
         )
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        table.upsert(keep_newest(rows), ["batch_key"], keep_newest, batch)
-
     prepared = attempts.fillna({"error": ""}).withColumns(
         {"first_flush_utime": F.col("flush_utime"), "first_date": utc_date(F.col("flush_utime"))}
     )
-    return LiveTable(prepared, table, apply)
+    return LiveTable(prepared, table, resolve=keep_newest)

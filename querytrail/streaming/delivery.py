@@ -2,12 +2,14 @@
 
 Everything it keeps lies under one target folder::
 
-    archive/      events delivered over the native transport
+    archive/      events delivered over the native transport, unless a catalog table takes them
     receipts/     one row per HTTP request
     quarantine/   rejected rows with the reason
     pending/      events of failed flushes, until they are redelivered
+    intake/       how full each server's queue was, if overflow is shed
     ledger/       one row per attempt to deliver a batch
-    decisions/    the route of each batch, noted before anything is sent
+    switches/     when capture was switched on and off
+    decisions/    the route of the batch in hand, noted before anything is sent
 
 Each of these tables knows the batches it holds and the ledger is written last, so a flush that
 was cut short is completed by running it again.
@@ -15,95 +17,82 @@ was cut short is completed by running it again.
 
 import json
 import logging
-from collections.abc import Callable, Mapping
-from dataclasses import replace
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack
+from dataclasses import asdict, replace
+from datetime import UTC, datetime
 from functools import partial, reduce
-from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from querytrail.functions.clock import to_utime
 from querytrail.operators import conform
-from querytrail.operators.batching import admit_oldest
+from querytrail.operators.batching import number_flushes
 from querytrail.operators.enrich import enrich_events, redact_statements
 from querytrail.reports.ledger import batch_states
 from querytrail.schema import CAPTURED_TYPES, STRING, TABLE_SCHEMAS, require_schema, struct_of
-from querytrail.session import run_together
-from querytrail.settings import HTTP, NATIVE, Settings
+from querytrail.session import cached, run_together
+from querytrail.settings import HTTP, NATIVE, Settings, SettingsFile, target_names
 from querytrail.sources import files
 from querytrail.sources.archive import Archive, open_quarantine
+from querytrail.sources.http import ROUTE_TYPES
 from querytrail.sources.stored_table import Batch, StoredTable
+from querytrail.sources.tables import require_feed_files
 from querytrail.sources.task_io import Sender, send_over_http
+from querytrail.streaming.admission import Intake, Switch, enabled_on_arrival, note_switch
 from querytrail.streaming.jobs import StreamJob
-from querytrail.streaming.ledger import DROPPED, OUTGOING, REJECTED, Ledger, tally
-from querytrail.streaming.sinks import ColumnarSink, HttpSink, Sink
+from querytrail.streaming.ledger import OUTGOING, REJECTED, SKIPPED, Ledger, tally
+from querytrail.streaming.sinks import ColumnarSink, HttpSink, Sink, with_error
 
 logger = logging.getLogger(__name__)
 
-PENDING_SCHEMA = struct_of(
-    batch_key=STRING, transport=STRING, address=STRING, error=STRING, **CAPTURED_TYPES
-)
-
-# The settings that decide where a batch's rows end up. A replayed batch keeps them.
-_ROUTE_SETTINGS = [
-    "enabled",
-    "transport",
-    "sink_host",
-    "sink_url",
-    "sink_database",
-    "sink_table",
-    "queue_capacity",
-]
-_MAX_ERROR_LENGTH = 1_000
-_FLUSHES_PER_COMPACTION = 120
-
-
-class Route(NamedTuple):
-    """A transport, and whether the events that take it have an address."""
-
-    transport: str
-    addressed: bool
-
-
-def routes_in(events: DataFrame) -> list[Route]:
-    """The at most four routes that some events take."""
-    found = events.selectExpr("transport", "address != ''").distinct().collect()
-    return [Route(*route) for route in found]
+PENDING_SCHEMA = struct_of(**ROUTE_TYPES, error=STRING, **CAPTURED_TYPES)
 
 
 class Delivery:
     """Delivers batches of feed rows under one set of settings for all servers.
 
-    ``settings`` may be a function, which is asked once per batch; a change then takes effect
-    at the next flush. ``enrich`` masks passwords and derives missing digests and commands.
-    ``shed`` drops each server's newest events beyond ``queue_capacity`` per batch, where
-    otherwise a backlog just takes longer. ``stop_on_failure`` raises an error once a failed
-    flush is on record. ``sinks`` replaces the sink of a transport.
+    ``settings`` may be a function, which is asked once per batch. A change takes effect with the
+    next batch, except that ``enabled`` applies to the rows that arrive from then on.
+
+    - ``catalog``: native flushes go to the table of the sink's name; see ``create_archive``.
+    - ``enrich``: mask passwords and derive missing digests and commands.
+    - ``shed``: drop what a server sends beyond ``queue_capacity`` in one flush interval.
+    - ``flush_limit``: cut a batch of more feed rows into several flushes, oldest arrivals first.
+    - ``stop_on_failure``: raise an error once a failed flush is on record.
+    - ``sinks``: replace the sink of a transport.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         target: str,
-        settings: Settings | Callable[[], Settings],
+        settings: Settings | Callable[[], Settings] = Settings(),
         *,
         sender: Sender = send_over_http,
         sinks: Mapping[str, Sink] | None = None,
+        catalog: bool = False,
         enrich: bool = False,
         shed: bool = False,
+        flush_limit: int | None = None,
         stop_on_failure: bool = False,
     ):
+        if flush_limit is not None and flush_limit < 1:
+            raise ValueError("flush_limit must be at least 1")
         self.spark = spark
         self.target = files.qualified(spark, target)
         self.current_settings = settings if callable(settings) else lambda: settings
-        self.columnar = ColumnarSink(spark, f"{target}/archive")
+        self.columnar = ColumnarSink(spark, None if catalog else f"{target}/archive")
         self.http = HttpSink(spark, f"{target}/receipts", sender)
         self.quarantine = open_quarantine(spark, f"{target}/quarantine")
         self.pending = StoredTable(spark, f"{target}/pending", PENDING_SCHEMA)
+        self.intake = Intake(spark, f"{target}/intake")
         self.ledger = Ledger(spark, f"{target}/ledger")
-        self._sinks = {NATIVE: self.columnar, HTTP: self.http, **(sinks or {})}
+        self._other_sinks = dict(sinks or {})
         self._enrich = enrich
         self._shed = shed
+        self._flush_limit = flush_limit
         self._stop_on_failure = stop_on_failure
 
     @property
@@ -114,138 +103,191 @@ class Delivery:
     def job(self, feed: DataFrame) -> StreamJob:
         """The streaming job that flushes a feed every ``flush_interval_ms``."""
         require_schema(feed, TABLE_SCHEMAS["statement_feed"])
-        interval_ms = self.current_settings().flush_interval_ms
-        return StreamJob(feed, self.flush, f"{self.target}/checkpoint", interval_ms=interval_ms)
+        settings = self.current_settings()
+        self._switches(settings)
+        checkpoint = f"{self.target}/checkpoint"
+        return StreamJob(feed, self.flush, checkpoint, interval_ms=settings.flush_interval_ms)
 
     def flush(self, rows: DataFrame, batch: Batch) -> None:
-        """Deliver one batch. If a sink fails, its events are kept and the flush still returns."""
+        """Deliver one batch, reading it once. If a sink fails, its events are kept."""
         if self.ledger.holds(batch):
             return
-        settings = self._settings_for(batch)
-        captured = self._with_fate(self._capture(rows, batch, settings), settings)
-        events = self._outgoing_events(captured, settings)
-        before, _ = run_together(
-            self.spark,
-            lambda: self._count_and_quarantine(captured, batch),
-            lambda: self._deliver(events, self._routes_of_batch(events), batch, settings),
-        )
-        if before is None:
-            self.ledger.record_empty(batch, settings.transport)
-        else:
-            self.ledger.record_attempt(before, self.pending.read_batch(batch), batch)
-
-        for records in (self.ledger, self.quarantine):
-            records.compact(at_least=_FLUSHES_PER_COMPACTION)
-        if self._stop_on_failure and self.pending.holds(batch):
-            error = self.pending.read_batch(batch).first().error
-            raise RuntimeError(f"batch {batch.key} was not delivered: {error}")
+        with cached(rows):
+            require_feed_files(rows)
+            current = self.current_settings()
+            settings, decided = self._decide(
+                batch, current, switches=self._switches(current), limit=self._flush_limit
+            )
+            for part, own in _parts(rows, batch, decided["limit"]):
+                if not self.ledger.holds(part):
+                    with ExitStack() as kept:
+                        routed = self._route(own, part, settings, decided["switches"], kept)
+                        self._flush_routed(routed, part, settings, kept)
+        files.discard(self.spark, self._decision_path(batch))
 
     def redeliver(self) -> None:
         """Try all pending events again, in one batch; run this while the stream is stopped.
 
-        Events keep their transport. Delivered ones leave the pending table, so they are never
-        sent twice.
+        Delivered events leave the pending table, so they are never sent twice.
         """
-        if not self.pending.folders():
+        if not (folders := list(self.pending.folders())):
             return
-
-        # A redelivery that was cut short gets its number and its folders again.
-        writer = files.decide_once(self.spark, f"{self.target}/redelivery", files.unique_name())
-        finished = self.pending.next_batch(f"{writer}-finished")
-        batch = Batch(writer, finished.number)
-        settings = self._settings_for(batch)
-        folders = self._decide(batch, "folders", list(self.pending.folders()))
-
-        events = self._readdress(self.pending.scan(folders).drop("error"), settings)
-        self._deliver(events, routes_in(events), batch, settings)
-        waiting = self.ledger.read().join(events.select("batch_key").distinct(), "batch_key")
-        self.ledger.record_attempt(batch_states(waiting), self.pending.read_batch(batch), batch)
-        self.pending.commit(retire=folders, batch=finished)
-
-    def _capture(self, rows: DataFrame, batch: Batch, settings: Settings) -> DataFrame:
-        """The captured rows with their route, their ledger row's key and the source it names."""
-        route = {
-            "batch_key": batch.key,
-            "ledger_source": "",
-            "transport": settings.transport,
-            "address": settings.address(settings.transport),
-        }
-        routed = rows.withColumns({name: F.lit(value) for name, value in route.items()})
-        return routed.where(F.lit(settings.enabled))
-
-    def _routes_of_batch(self, events: DataFrame) -> list[Route]:
-        """All events of a batch share one route, so the first one tells it."""
-        first = events.selectExpr("transport", "address != ''").take(1)
-        return [Route(*route) for route in first]
-
-    def _readdress(self, events: DataFrame, settings: Settings) -> DataFrame:
-        """Pending events go to the address that is set now."""
-        address = F.when(F.col("transport") == HTTP, settings.sink_url)
-        return events.withColumn("address", address.otherwise(settings.sink_host))
-
-    def _with_fate(self, captured: DataFrame, settings: Settings) -> DataFrame:
-        fate = F.when(~conform.is_acceptable(), REJECTED)
+        batch, finished = self._next_redelivery()
+        settings, decided = self._decide(batch, self.current_settings(), folders=folders)
+        with ExitStack() as kept:
+            waiting = self.pending.scan(decided["folders"]).drop("error")
+            events = self._reroute(waiting, batch, settings, kept)
+            self._deliver(events, _routes_in(events), batch, settings, outcome="redelivered")
+        attempts = self.ledger.read().join(waiting.select("batch_key").distinct(), "batch_key")
+        self.ledger.record_attempt(batch_states(attempts), self.pending.read_batch(batch), batch)
+        self.pending.commit(retire=decided["folders"], batch=finished)
+        files.discard(self.spark, self._decision_path(batch))
+        self._tidy(batch)
+
+    def is_redelivering(self) -> bool:
+        """Whether a redelivery was cut short; until it is run again, it needs its folders."""
+        return files.exists(self.spark, self._decision_path(self._next_redelivery()[0]))
+
+    def _route(
+        self,
+        rows: DataFrame,
+        batch: Batch,
+        settings: Settings,
+        switches: list[Switch],
+        kept: ExitStack,
+    ) -> DataFrame:
+        """Give each row its route, and the settings that decide its fate and cut its text."""
+        limits = ["queue_capacity", "flush_interval_ms", "statement_max_bytes"]
+        columns = {name: F.lit(getattr(settings, name)).cast("bigint") for name in limits}
+        columns |= {"batch_key": F.lit(batch.key), "server": F.lit("")}
+        columns |= {"transport": F.lit(settings.transport), "enabled": enabled_on_arrival(switches)}
+        return self._reroute(rows.withColumns(columns), batch, settings, kept)
+
+    def _reroute(
+        self, events: DataFrame, batch: Batch, settings: Settings, kept: ExitStack
+    ) -> DataFrame:
+        """Point events at the target that is set now. They keep their transport."""
+        database, table = target_names(settings.sink_database, settings.sink_table)
+        names = {"sink_database": database, "sink_table": table, "sink_user": settings.sink_user}
+        over_http = F.col("transport") == HTTP
+        address = F.when(over_http, settings.sink_url).otherwise(settings.sink_host)
+        return events.withColumns({"address": address} | {k: F.lit(v) for k, v in names.items()})
+
+    def _flush_routed(
+        self, routed: DataFrame, batch: Batch, settings: Settings, kept: ExitStack
+    ) -> None:
+        fate = F.when(~F.col("enabled"), SKIPPED).when(~conform.is_acceptable(), REJECTED)
+        rows = routed.withColumn("fate", fate.otherwise(OUTGOING))
         if self._shed:
-            captured = admit_oldest(captured, ["source_id"], settings.queue_capacity)
-            fate = fate.when(~F.col("admitted"), DROPPED)
-        return captured.withColumn("fate", fate.otherwise(OUTGOING))
+            rows = kept.enter_context(cached(self.intake.shed(rows, batch)))
+        found = _routes_in(rows, "fate")
+        routes = [route for route in found if route.fate == OUTGOING]
 
-    def _decide(self, batch: Batch, topic: str, proposal: dict | list) -> dict | list:
-        path = f"{self.target}/decisions/{batch.key}-{topic}.json"
-        return json.loads(files.decide_once(self.spark, path, json.dumps(proposal)))
+        writes = [lambda: self._deliver(self._outgoing(rows), routes, batch, settings, "delivered")]
+        if any(route.fate == REJECTED for route in found):
+            writes.append(lambda: self.quarantine.append(self._rejected(rows), batch))
+        if self._shed:
+            writes.append(lambda: self.intake.record(rows, batch))
+        run_together(self.spark, *writes)
 
-    def _settings_for(self, batch: Batch) -> Settings:
-        settings = self.current_settings()
-        route = {name: getattr(settings, name) for name in _ROUTE_SETTINGS}
-        return replace(settings, **self._decide(batch, "route", route))
+        undelivered = self.pending.read_batch(batch) if self.pending.holds(batch) else None
+        if found:
+            self.ledger.record_attempt(tally(rows), undelivered, batch)
+        else:
+            self.ledger.record_empty(batch, settings.transport)
+        if self._stop_on_failure and undelivered is not None:
+            raise RuntimeError(f"batch {batch.key} was not delivered: {undelivered.first().error}")
+        self._tidy(batch)
 
-    def _outgoing_events(self, captured: DataFrame, settings: Settings) -> DataFrame:
-        events = conform.accepted_events(captured.where(F.col("fate") == OUTGOING))
+    def _outgoing(self, rows: DataFrame) -> DataFrame:
+        events = conform.accepted_events(rows.where(F.col("fate") == OUTGOING))
         events = enrich_events(events) if self._enrich else events
-        return conform.truncate_statements(events, settings.statement_max_bytes)
+        return conform.truncate_statements(events, F.col("statement_max_bytes"))
 
-    def _count_and_quarantine(self, captured: DataFrame, batch: Batch) -> DataFrame | None:
-        """Set the rejected rows aside and return the batch's tally, or None if it is empty."""
-        before = files.checkpoint(tally(captured))
-        rejections = before.agg(F.sum("rejected")).first()[0]
-        if rejections:
-            rejected = conform.rejected_rows(captured)
-            self.quarantine.append(redact_statements(rejected) if self._enrich else rejected, batch)
-        return None if rejections is None else before
+    def _rejected(self, rows: DataFrame) -> DataFrame:
+        rejected = conform.rejected_rows(rows.where(F.col("fate") == REJECTED))
+        return redact_statements(rejected) if self._enrich else rejected
 
     def _deliver(
-        self, events: DataFrame, routes: list[Route], batch: Batch, settings: Settings
+        self, events: DataFrame, routes: list[Row], batch: Batch, settings: Settings, outcome: str
     ) -> None:
         """Send events over their routes, and keep those that do not arrive."""
-        if self.pending.holds(batch):
-            return
-        sends = [partial(self._send, events, route, batch, settings) for route in routes]
-        failed = [rows for rows in run_together(self.spark, *sends) if rows is not None]
-        if failed:
-            kept = [self.pending.own_columns(rows) for rows in failed]
-            self.pending.append(reduce(DataFrame.union, kept), batch)
-            self.http.release(batch)
+        if not self.pending.holds(batch):
+            sends = [partial(self._send, events, route, batch, settings) for route in routes]
+            failed = [rows for rows in run_together(self.spark, *sends) if rows is not None]
+            if not failed:
+                return
+            waiting = reduce(DataFrame.union, map(self.pending.own_columns, failed))
+            self.pending.append(waiting, batch)
+        self.http.release(batch)
 
     def _send(
-        self, events: DataFrame, route: Route, batch: Batch, settings: Settings
+        self, events: DataFrame, route: Row, batch: Batch, settings: Settings
     ) -> DataFrame | None:
-        transport, addressed = route
-        has_address = F.col("address") != ""
-        events = events.where((F.col("transport") == transport) & (has_address == addressed))
-        if not addressed:
+        transport, has_address = route.transport, F.col("address") != ""
+        events = events.where((F.col("transport") == transport) & (has_address == route.addressed))
+        if not route.addressed:
             return events.withColumn("error", F.lit(f"the {transport} transport has no address"))
-        sink = self._sinks[transport]
+        sink = ({NATIVE: self.columnar, HTTP: self.http} | self._other_sinks)[transport]
         try:
-            unsent = sink.send(events, batch, settings)
+            return sink.send(events, batch, settings)
         except Exception as failure:
             if sink.holds(batch, settings):
                 raise
-            error = f"{type(failure).__name__}: {failure}"[:_MAX_ERROR_LENGTH]
-            logger.warning("batch %s failed over %s: %s", batch.key, transport, error)
-            return events.withColumn("error", F.lit(error))
-        return None if unsent is None else unsent.withColumn("transport", F.lit(transport))
+            logger.warning("batch %s failed over %s: %s", batch.key, transport, failure)
+            return with_error(events, failure)
+
+    def _tidy(self, batch: Batch) -> None:
+        """Keep the number of folders bounded, once a batch is on record."""
+        for store in (self.ledger, self.quarantine, self.intake, self.http):
+            store.compact()
+        if self.pending.folders() and not self.is_redelivering():
+            self.pending.compact()
+
+    def _switches(self, settings: Settings) -> list[Switch]:
+        source, folder = self.current_settings, f"{self.target}/switches"
+        changed = source.edited_at if isinstance(source, SettingsFile) else datetime.now(UTC)
+        return note_switch(self.spark, folder, settings.enabled, to_utime(changed))
+
+    def _next_redelivery(self) -> tuple[Batch, Batch]:
+        """The batch of the redelivery that is due or unfinished, and the mark of its end."""
+        finished = self.pending.next_batch("redelivered")
+        writer = files.decide_once(self.spark, f"{self.target}/redelivery", files.unique_name())
+        return Batch(writer, finished.number), finished
+
+    def _decision_path(self, batch: Batch) -> str:
+        return f"{self.target}/decisions/{batch.key}.json"
+
+    def _decide(self, batch: Batch, settings: Settings, **more) -> tuple[Settings, dict]:
+        """Fix what decides where a batch's rows end up, so that a replay does the same.
+
+        The account is left out: its password is never recorded.
+        """
+        route = asdict(settings)
+        del route["sink_user"], route["sink_password"]
+        proposal = json.dumps(more | {"settings": route})
+        decided = json.loads(files.decide_once(self.spark, self._decision_path(batch), proposal))
+        return replace(settings, **decided["settings"]), decided
 
 
 def ship(feed: DataFrame, target: str, settings: Settings, **options) -> StreamJob:
     """The job that delivers a feed stream to a target folder; ``start`` or ``drain`` it."""
     return Delivery(feed.sparkSession, target, settings, **options).job(feed)
+
+
+def _routes_in(rows: DataFrame, *more: str) -> list[Row]:
+    """The few combinations of transport and having an address that some rows take."""
+    addressed = (F.col("address") != "").alias("addressed")
+    return rows.select("transport", addressed, *more).distinct().collect()
+
+
+def _parts(rows: DataFrame, batch: Batch, limit: int | None) -> Iterator[tuple[Batch, DataFrame]]:
+    """A batch as flushes of at most ``limit`` rows."""
+    last = max(rows.count() - 1, 0) // limit if limit else 0
+    if not last:
+        yield batch, rows
+        return
+    with cached(number_flushes(rows, limit)) as numbered:
+        for flush_no in range(last + 1):
+            own = numbered.where(F.col("flush_no") == flush_no)
+            yield batch._replace(part=flush_no - last), own

@@ -1,23 +1,44 @@
-"""The capture service for a fleet in which every server has settings of its own."""
+"""The capture service for a fleet in which every server has settings of its own.
+
+Beside what ``delivery`` keeps, its target folder holds::
+
+    archive/<host>/<database>/<table>/   one archive per native target
+    periods/                             the settings that hold for the batch in hand
+    shipments/                           what each server has delivered to each target
+"""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from querytrail.operators.live_settings import route_by_source
-from querytrail.schema import FEED_TYPES, STRING, struct_of
-from querytrail.settings import Settings
+from querytrail.operators.joins import lookup
+from querytrail.operators.own_settings import (
+    PERIOD_SCHEMA,
+    passwords,
+    route_by_source,
+    setting_periods,
+)
+from querytrail.schema import BIGINT, STRING, struct_of
+from querytrail.session import cached, run_together
+from querytrail.settings import HTTP, Settings
+from querytrail.sources.http import TARGET_COLUMNS
 from querytrail.sources.stored_table import Batch, StoredTable
-from querytrail.streaming.delivery import Delivery, Route, routes_in
+from querytrail.streaming.admission import Switch
+from querytrail.streaming.delivery import Delivery
+from querytrail.streaming.sinks import OwnArchivesSink
+
+_SHIPMENT = ["source_id", "outcome", *TARGET_COLUMNS]
+_END_OF_TIME = 2**63 - 2
 
 
 class FleetDelivery(Delivery):
     """Delivers each row under the settings that its own server had when the row arrived.
 
-    ``read_changes`` returns the log of setting changes and is asked once per batch;
-    ``settings`` holds what a server has before its first change. The ledger gets one row per
-    batch, server and transport.
+    ``read_changes`` returns the log of setting changes; ``settings`` holds what a server has
+    before its first change. Redelivery sends waiting events to their server's latest target,
+    whatever its transport. The ledger gets one row per batch, server and transport.
     """
 
     def __init__(
@@ -28,30 +49,89 @@ class FleetDelivery(Delivery):
         read_changes: Callable[[], DataFrame],
         **options,
     ):
+        if options.get("catalog"):
+            raise ValueError("a fleet keeps one archive per target, outside the catalog")
         super().__init__(spark, target, settings, **options)
+        self.columnar = OwnArchivesSink(spark, f"{target}/archive")
         self._read_changes = read_changes
-        schema = struct_of(**FEED_TYPES, transport=STRING, address=STRING)
-        self._routed = StoredTable(spark, f"{target}/routed", schema)
+        self._periods = StoredTable(spark, f"{target}/periods", PERIOD_SCHEMA)
+        totals = struct_of(**dict.fromkeys(_SHIPMENT, STRING), events=BIGINT, query_bytes=BIGINT)
+        self._shipments = StoredTable(spark, f"{target}/shipments", totals)
 
-    def flush(self, rows: DataFrame, batch: Batch) -> None:
-        """Deliver one batch, and let go of its stored routes once it is on record."""
-        super().flush(rows, batch)
-        self._routed.commit(retire=self._routed.folders())
+    def shipments(self) -> DataFrame:
+        """Each server's delivered, redelivered and pending events and text bytes, per target."""
+        return _added_up(self._shipments.read().union(_items(self.pending.read(), "pending")))
 
-    def _capture(self, rows: DataFrame, batch: Batch, settings: Settings) -> DataFrame:
-        # Routes are stored before anything is sent: a change that is logged late must not
-        # move the rows of a replayed batch to another sink.
-        if not self._routed.holds(batch):
-            self._routed.append(route_by_source(rows, self._read_changes(), settings), batch)
+    def verify_shipments(self) -> None:
+        """Fail unless each native target holds the events and bytes that were shipped to it, and
+        the receipts show as many lines as were shipped over HTTP."""
+        totals = [F.sum(name).alias(name) for name in ("events", "query_bytes")]
+        shipped, is_http = self._shipments.read(), F.col("transport") == HTTP
+        native = shipped.where(~is_http).groupBy("address", "sink_database", "sink_table")
+        expected = {row[:3]: row[3:] for row in native.agg(*totals).collect()}
+        expected[HTTP] = shipped.where(is_http).agg(F.sum("events")).first()[:]
+        counts = {
+            names: archive.read().selectExpr("count(*)", "sum(octet_length(query))")
+            for names, archive in self.columnar.archives().items()
+        }
+        counts[HTTP] = self.http.receipts().where("ok").agg(F.sum("lines"))
+        found = dict(zip(counts, run_together(self.spark, *[own.first for own in counts.values()])))
+        for target in expected.keys() | found.keys():
+            held, due = found.get(target), expected.get(target, (0, None))
+            if held != due:
+                raise RuntimeError(f"{target} holds {held} instead of {due}")
+
+    def _route(
+        self,
+        rows: DataFrame,
+        batch: Batch,
+        settings: Settings,
+        switches: list[Switch],
+        kept: ExitStack,
+    ) -> DataFrame:
         key = F.concat_ws("/", F.lit(batch.key), "transport", "source_id")
-        return self._routed.read_batch(batch).withColumns(
-            {"batch_key": key, "ledger_source": F.col("source_id")}
-        )
+        routed = self._with_own_settings(rows, batch, settings, kept)
+        return routed.withColumns({"batch_key": key, "server": F.col("source_id")})
+
+    def _reroute(
+        self, events: DataFrame, batch: Batch, settings: Settings, kept: ExitStack
+    ) -> DataFrame:
+        latest = {"source_id": F.col("server"), "arrival_utime": F.lit(_END_OF_TIME)}
+        rows = events.drop(*TARGET_COLUMNS).withColumns(latest)
+        return self._with_own_settings(rows, batch, settings, kept)
+
+    def _with_own_settings(
+        self, rows: DataFrame, batch: Batch, defaults: Settings, kept: ExitStack
+    ) -> DataFrame:
+        # The periods are stored before anything is sent: a change that is logged late must not
+        # move the rows of a replayed batch to another sink.
+        if not self._periods.holds(batch):
+            self._periods.append(setting_periods(self._read_changes(), rows), batch)
+        routed = route_by_source(rows, self._periods.read_batch(batch), defaults)
+        return kept.enter_context(cached(routed))
+
+    def _deliver(
+        self, events: DataFrame, routes: list[Row], batch: Batch, settings: Settings, outcome: str
+    ) -> None:
+        if any(route.transport == HTTP and route.addressed for route in routes):
+            known = passwords(self._read_changes())
+            events = lookup(events, known, ["password_change"], spread_by="event_time")
+        super()._deliver(events, routes, batch, settings, outcome)
+        undelivered = _items(self.pending.read_batch(batch), outcome, sign=-1)
+        self._shipments.append(_added_up(_items(events, outcome).union(undelivered)), batch)
+
+    def _tidy(self, batch: Batch) -> None:
+        super()._tidy(batch)
+        self._periods.commit(retire=self._periods.folders_of(batch))
+        self._shipments.compact(_added_up)
+
+
+def _items(events: DataFrame, outcome: str, sign: int = 1) -> DataFrame:
+    size = F.octet_length("query") * sign
+    items = events.select("server", F.lit(outcome), *TARGET_COLUMNS, F.lit(sign), size)
+    return items.toDF(*_SHIPMENT, "events", "query_bytes")
 
-    def _routes_of_batch(self, events: DataFrame) -> list[Route]:
-        return routes_in(events)
 
-    def _readdress(self, events: DataFrame, settings: Settings) -> DataFrame:
-        """Pending events keep their server's address; only those without one get the default."""
-        unaddressed = super()._readdress(events.where("address = ''"), settings)
-        return events.where("address != ''").unionByName(unaddressed)
+def _added_up(items: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("events", "query_bytes")]
+    return items.groupBy(*_SHIPMENT).agg(*totals).where("events > 0")

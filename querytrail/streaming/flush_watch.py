@@ -4,13 +4,12 @@ Flushes are kept as the first and last one per slot of the allowed delay. An eve
 two exact lookups and no range join: the last flush of its own slot, and the first of the next.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import SECOND, floor_div, utc_date
 from querytrail.schema import BIGINT, DATE, STRING, struct_of
+from querytrail.session import cached
 from querytrail.sources.stored_table import Batch, StoredTable
 from querytrail.streaming.jobs import LiveTable
 
@@ -56,27 +55,23 @@ def unflushed_events(
     table = StoredTable(feed.sparkSession, path, _EVENTS, partition_by="arrival_date")
     slots = StoredTable(table.spark, f"{path}/_flush_slots", _SLOTS, partition_by="flush_date")
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        slots.append(_flush_slots(rows.where("seq IS NULL"), limit), batch)
+    def still_unserved(events: DataFrame) -> DataFrame:
+        """Only the slots of the events' own period are read."""
+        first, last = events.agg(F.min("arrival_utime"), F.max("arrival_utime")).fillna(0).first()
+        in_reach = F.col("slot").between(first // limit, last // limit + 1)
+        nearby = slots.read_days(first, last + limit).where(in_reach)
+        return _unserved(events, nearby, limit)
 
-        # Listed events have met all earlier flushes, so only the batch's own period matters.
+    def apply(rows: DataFrame, batch: Batch) -> None:
         utime = F.col("utime")
-        first, last, days = rows.agg(
-            F.min(floor_div(utime, limit)),
-            F.max(floor_div(utime, limit)) + 1,
-            F.array_union(F.collect_set(utc_date(utime)), F.collect_set(utc_date(utime - limit))),
-        ).first()
-        nearby_days = [str(day + timedelta(days=ahead)) for day in days for ahead in (0, 1)]
-        nearby = slots.read(nearby_days).where(F.col("slot").between(F.lit(first), F.lit(last)))
-        new = rows.where("seq IS NOT NULL").select(
-            "source_id", "seq", utime.alias("arrival_utime"), utc_date(utime).alias("arrival_date")
-        )
-        table.rewrite(
-            map(str, days), lambda listed: _unserved(listed.unionByName(new), nearby, limit), batch
-        )
+        with cached(rows):
+            slots.append(_flush_slots(rows.where("seq IS NULL"), limit), batch)
+            new = rows.where("seq IS NOT NULL").select("source_id", "seq", utime, utc_date(utime))
+            table.append(still_unserved(new.toDF(*_EVENTS.names)), batch)
+        slots.compact()
 
     arrivals = feed.selectExpr("source_id", "seq", "arrival_utime AS utime")
     deliveries = attempts.where("ok AND archived > 0").selectExpr(
         "source_id", "cast(NULL AS bigint) AS seq", "flush_utime AS utime"
     )
-    return LiveTable(arrivals.unionByName(deliveries), table, apply)
+    return LiveTable(arrivals.unionByName(deliveries), table, apply, still_unserved)

@@ -3,13 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from querytrail.session import prepare
 from querytrail.settings import Settings
 from querytrail.sources import files
-from querytrail.sources.stored_table import Batch, StoredTable
+from querytrail.sources.stored_table import Batch, Change, StoredTable, unchanged
 
 Handler = Callable[[DataFrame, Batch], None]
 
@@ -47,23 +47,38 @@ class StreamJob:
 
 
 class LiveTable(StreamJob):
-    """A stored table that a stream keeps current.
+    """A stored table that a stream keeps current, at a cost that follows the batch.
 
-    ``apply`` passes the batch on to every table it writes, and they skip one that they hold.
+    ``apply`` appends a batch's changes; it passes the batch on to every table it writes, and they
+    skip one that they hold. ``resolve`` merges any set of changes into rows of the same shape. It
+    runs on reading, and on small folders as they are compacted. ``shown`` filters what is read.
     """
 
     def __init__(
-        self, stream: DataFrame, table: StoredTable, apply: Handler, output_mode: str = "append"
+        self,
+        stream: DataFrame,
+        table: StoredTable,
+        apply: Handler | None = None,
+        resolve: Change = unchanged,
+        shown: Column | str = "true",
+        output_mode: str = "append",
     ):
         def handle(rows: DataFrame, batch: Batch) -> None:
             if table.holds(batch):
                 # Stateful operators only save their state when their output is consumed.
                 rows.write.format("noop").mode("append").save()
-            apply(rows, batch)
+            if apply:
+                apply(rows, batch)
+            else:
+                table.append(resolve(rows), batch)
+            table.compact(resolve)
 
         super().__init__(stream, handle, f"{table.path}/_checkpoint", output_mode)
         self.table = table
+        self._resolve = resolve
+        self._shown = shown
 
     def read(self) -> DataFrame:
         """The table as it stands, without the column that only partitions it."""
-        return self.table.read().drop(self.table.partition_by)
+        rows = self.table.own_columns(self._resolve(self.table.read())).where(self._shown)
+        return rows.drop(*filter(None, [self.table.partition_by]))

@@ -1,6 +1,7 @@
 """The delivery ledger: one row per attempt to deliver a batch.
 
-In every row, captured = rejected + dropped + pending + archived.
+In every row, captured = rejected + dropped + pending + archived. Rows that arrived while capture
+was off are counted apart, as skipped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,20 +12,22 @@ from querytrail.functions.clock import utc_date
 from querytrail.schema import BIGINT, DATE, LEDGER_TYPES, struct_of
 from querytrail.sources.stored_table import Batch, StoredTable
 
-# The fates of a captured row.
+# The fates of a feed row.
+SKIPPED = "skipped"
 REJECTED = "rejected"
 DROPPED = "dropped"
 OUTGOING = "outgoing"
 
 
-def tally(captured: DataFrame) -> DataFrame:
+def tally(rows: DataFrame) -> DataFrame:
     """Each ledger row before its first attempt, when all its outgoing events are pending."""
     fate = F.col("fate")
     day = F.when(fate == OUTGOING, utc_date(F.col("query_start_utime")))
-    source = F.col("ledger_source").alias("source_id")
-    return captured.groupBy("batch_key", source, "transport").agg(
+    source = F.col("server").alias("source_id")
+    return rows.groupBy("batch_key", source, "transport").agg(
         F.lit(0).alias("attempt"),
-        F.count("*").alias("captured"),
+        F.count_if(fate == SKIPPED).alias("skipped"),
+        F.count_if(fate != SKIPPED).alias("captured"),
         F.count_if(fate == REJECTED).alias("rejected"),
         F.count_if(fate == DROPPED).alias("dropped"),
         F.count_if(fate == OUTGOING).alias("pending"),
@@ -37,16 +40,21 @@ class Ledger(StoredTable):
     """The stored ledger. The functions in ``reports.ledger`` work on its rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        schema = struct_of(**LEDGER_TYPES, rejected=BIGINT, event_dates=ArrayType(DATE))
-        super().__init__(spark, path, schema)
+        more = {"rejected": BIGINT, "skipped": BIGINT, "event_dates": ArrayType(DATE)}
+        super().__init__(spark, path, struct_of(**LEDGER_TYPES, **more))
 
-    def record_attempt(self, before: DataFrame, undelivered: DataFrame, batch: Batch) -> None:
+    def record_attempt(
+        self, before: DataFrame, undelivered: DataFrame | None, batch: Batch
+    ) -> None:
         """Add the next attempt of each row in ``before``: all but the undelivered have arrived."""
-        still_waiting = undelivered.groupBy("batch_key").agg(
-            F.count("*").alias("waiting"), F.min("error").alias("last_error")
-        )
-        waiting = F.zeroifnull("waiting")
-        attempts = before.join(still_waiting, "batch_key", "left").withColumns(
+        if undelivered is None:
+            before = before.withColumns({"waiting": F.lit(0), "last_error": F.lit("")})
+        else:
+            failures = [F.count("*").alias("waiting"), F.min("error").alias("last_error")]
+            still_waiting = undelivered.groupBy("batch_key").agg(*failures)
+            before = before.join(still_waiting, "batch_key", "left")
+        waiting = F.zeroifnull("waiting").cast("bigint")
+        attempts = before.withColumns(
             {
                 "attempt": F.col("attempt") + 1,
                 "archived": F.col("archived") + F.col("pending") - waiting,
@@ -65,7 +73,7 @@ class Ledger(StoredTable):
             SELECT :key AS batch_key, 1 AS attempt, '' AS source_id, :transport AS transport,
                    0L AS captured, 0L AS archived, 0L AS dropped, 0L AS pending, 0L AS rejected,
                    true AS ok, '' AS error, unix_micros(current_timestamp()) AS flush_utime,
-                   cast(array() AS array<date>) AS event_dates
+                   0L AS skipped, cast(array() AS array<date>) AS event_dates
             """,
             args={"key": batch.key, "transport": transport},
         )

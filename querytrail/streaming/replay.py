@@ -1,67 +1,44 @@
-"""Replay stored tables through a streaming job, stopping and restarting it on the way.
+"""Stream a stored table in several runs, with a stop and a restart between them.
 
-A table is given as a list of streams, one per run of the job. Each shows what the one before
-it showed and more, and the last shows the whole table.
+The table is read in place and never copied. Each run sees one more share of its rows.
 """
 
 from collections.abc import Callable, Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytrail.session import run_together
-from querytrail.sources import files
-from querytrail.sources.tables import read_stream, read_table, table_path
+from querytrail.sources.tables import ingest_events, read_stream, read_table, table_path
 from querytrail.streaming.jobs import StreamJob
 
-_ROWS_PER_FILE = 12_500
-_MOST_FILES_IN_FIRST_RUN = 100
-
-# A resumed stream would otherwise skip files that are a week older than those it has seen.
-_ANY_AGE = {"maxFileAge": "36500d"}
-
 
 def growing_streams(
-    spark: SparkSession, data_dir: str, table: str, order_by: str, columns: Sequence[str] = ("*",)
+    spark: SparkSession, data_dir: str, table: str, order_by: str, runs: int = 2, **options
 ) -> list[DataFrame]:
-    """A table in two runs. A folder of files is streamed in place; a single file is cut in two."""
-    path = table_path(data_dir, table)
-    names = files.list_names(spark, path)
-    if len(names) < 2:
-        return ordered_streams(spark, data_dir, table, order_by, columns)
-    first_files = ",".join(names[: min(len(names) // 2, _MOST_FILES_IN_FIRST_RUN)])
-    return [
-        read_stream(spark, path, table, pathGlobFilter=f"{{{first_files}}}", **_ANY_AGE),
-        read_stream(spark, path, table, **_ANY_AGE),
-    ]
+    """One stream per run, which adds an even share of the rows in ascending ``order_by``."""
+    shares = [run / runs for run in range(1, runs)]
+    quantiles = read_table(spark, data_dir, table).agg(F.percentile_approx(order_by, shares, 100))
+    cuts = quantiles.first()[0] or [0] * len(shares)
+    return streams_cut_at(spark, data_dir, table, order_by, cuts, **options)
 
 
-def ordered_streams(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    order_by: str,
-    columns: Sequence[str] = ("*",),
-    parts: int = 2,
+def streams_cut_at(
+    spark: SparkSession, data_dir: str, table: str, order_by: str, cuts: Sequence[int], **options
 ) -> list[DataFrame]:
-    """A table in runs of ascending ``order_by``. Only the ``columns`` the job reads are copied."""
-    folder = files.scratch_folder(spark, table)
-    rows = read_table(spark, data_dir, table)
-    shares = [part / parts for part in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx(order_by, shares, 100)).first()[0] or [0] * len(shares)
-
-    # Each run watches a folder that contains the folder of the run before it.
-    watched = [folder + "/earlier" * (parts - 1 - part) for part in range(parts)]
-
-    def write_part(part: int) -> None:
-        own = rows.where(F.col(order_by) > cuts[part - 1]) if part > 0 else rows
-        own = own.where(F.col(order_by) <= cuts[part]) if part < len(cuts) else own
-        writer = own.select(*columns).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-        writer.parquet(f"{watched[part]}/new")
-
-    run_together(spark, *[partial(write_part, part) for part in range(parts)])
-    return [read_stream(spark, path, table, recursiveFileLookup="true") for path in watched]
+    """Streams that show the rows up to each cut in turn, and then all of them."""
+    is_feed = table == "statement_feed"
+    read = partial(ingest_events, streaming=True) if is_feed else partial(read_stream, name=table)
+    # Spelled as a pattern, the path may name a single file as well as a folder.
+    path, position = table_path(data_dir, f"{{{table}}}"), F.col(order_by)
+
+    def share(place: int, is_due: bool) -> DataFrame:
+        rows = read(spark, path, pathGlobFilter="*" if is_due else "not yet", **options)
+        rows = rows.where(position > cuts[place - 1]) if place > 0 else rows
+        return rows.where(position <= cuts[place]) if place < len(cuts) else rows
+
+    runs = range(len(cuts) + 1)
+    return [reduce(DataFrame.union, [share(place, place <= run) for place in runs]) for run in runs]
 
 
 def replay[Job: StreamJob](build: Callable[..., Job], *tables: list[DataFrame]) -> Job:

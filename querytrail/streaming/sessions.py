@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from querytrail.functions.clock import MINUTE, date_of, floor_div, utc_date
+from querytrail.functions.clock import MINUTE, date_of, floor_div
 from querytrail.operators.conform import dated_events
 from querytrail.schema import BIGINT, DATE, DOUBLE, FED_CONNECTION, STRING, TIMESTAMP, struct_of
-from querytrail.sources.files import checkpoint
-from querytrail.sources.stored_table import Batch, StoredTable
+from querytrail.sources.stored_table import StoredTable
 from querytrail.streaming.jobs import LiveTable
 
 _SCHEMA = struct_of(
@@ -46,20 +45,6 @@ def _join_up(pieces: DataFrame, idle: int) -> DataFrame:
     return _add_up(marked, F.count_if("follows_pause").over(in_order))
 
 
-def _days_touched(table: StoredTable, pieces: DataFrame, idle: int) -> list[str]:
-    """The partitions that hold a session which the new pieces could continue."""
-    if not table.folders():
-        return []
-    reach = pieces.groupBy(*FED_CONNECTION).agg(
-        (F.min(F.unix_micros("session_start")) - idle).alias("low"),
-        (F.max(F.unix_micros("last_start")) + idle).alias("high"),
-    )
-    earliest = reach.agg(utc_date(F.min("low"))).first()[0]
-    recent = table.read(day for day in table.partitions() if earliest and day >= str(earliest))
-    is_near = F.expr("unix_micros(last_start) >= low AND unix_micros(session_start) <= high")
-    return table.partitions_in(recent.join(reach, FED_CONNECTION).where(is_near))
-
-
 def connection_sessions(feed: DataFrame, path: str, idle_minutes: int = 5) -> LiveTable:
     """One row per session; a statement, however late, can join two stored sessions.
 
@@ -69,10 +54,8 @@ def connection_sessions(feed: DataFrame, path: str, idle_minutes: int = 5) -> Li
     idle = idle_minutes * MINUTE
     table = StoredTable(feed.sparkSession, path, _SCHEMA, partition_by="last_date")
 
-    def apply(rows: DataFrame, batch: Batch) -> None:
-        pieces = checkpoint(_add_up(rows, floor_div(F.unix_micros("session_start"), idle)))
-        days = _days_touched(table, pieces, idle)
-        table.rewrite(days, lambda stored: _join_up(stored.unionByName(pieces), idle), batch)
+    def resolve(pieces: DataFrame) -> DataFrame:
+        return _join_up(_add_up(pieces, floor_div(F.unix_micros("session_start"), idle)), idle)
 
     statements = dated_events(feed.where("connection_id IS NOT NULL")).select(
         *FED_CONNECTION,
@@ -81,4 +64,4 @@ def connection_sessions(feed: DataFrame, path: str, idle_minutes: int = 5) -> Li
         F.lit(1).alias("statements"),
         F.zeroifnull("query_time_secs").alias("busy_secs"),
     )
-    return LiveTable(statements, table, apply)
+    return LiveTable(statements, table, resolve=resolve)

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.functions.clock import date_of, utc_date, week_start
+from querytrail.functions.clock import utc_date
 from querytrail.operators.conform import dated_events
+from querytrail.operators.joins import lookup
 from querytrail.operators.percentiles import exact_percentiles
 from querytrail.schema import BIGINT, BOOLEAN, DATE, DOUBLE, STRING, TIMESTAMP, struct_of
-from querytrail.sources.files import checkpoint
 from querytrail.sources.stored_table import Batch, StoredTable
 from querytrail.streaming.jobs import LiveTable
 
@@ -15,11 +15,7 @@ _HISTORY = Batch("history")
 
 
 def digest_catalog(history: DataFrame, feed: DataFrame, path: str) -> LiveTable:
-    """Every statement shape seen so far, flagged ``is_new`` if the history lacks it.
-
-    The table is partitioned by the week a shape was last seen, so the long tail of shapes that
-    no longer run is never rewritten.
-    """
+    """Every statement shape seen so far, flagged ``is_new`` if the history lacks it."""
     schema = struct_of(
         digest_hash=STRING,
         digest_text=STRING,
@@ -27,9 +23,8 @@ def digest_catalog(history: DataFrame, feed: DataFrame, path: str) -> LiveTable:
         first_seen=TIMESTAMP,
         last_seen=TIMESTAMP,
         is_new=BOOLEAN,
-        last_week=DATE,
     )
-    table = StoredTable(feed.sparkSession, path, schema, partition_by="last_week")
+    table = StoredTable(feed.sparkSession, path, schema)
 
     def sightings(events: DataFrame, is_new: bool) -> DataFrame:
         return events.where("digest_hash != ''").select(
@@ -42,20 +37,16 @@ def digest_catalog(history: DataFrame, feed: DataFrame, path: str) -> LiveTable:
         )
 
     def add_up(entries: DataFrame) -> DataFrame:
-        shapes = entries.groupBy("digest_hash").agg(
+        return entries.groupBy("digest_hash").agg(
             F.coalesce(F.min(F.nullif("digest_text", F.lit(""))), F.lit("")).alias("digest_text"),
             F.sum("executions").alias("executions"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
             F.bool_and("is_new").alias("is_new"),
         )
-        return shapes.withColumn("last_week", week_start(date_of("last_seen")))
-
-    def apply(entries: DataFrame, batch: Batch) -> None:
-        table.upsert(add_up(entries), ["digest_hash"], add_up, batch)
 
-    apply(sightings(history, is_new=False), _HISTORY)
-    return LiveTable(sightings(dated_events(feed), is_new=True), table, apply)
+    table.append(add_up(sightings(history, is_new=False)), _HISTORY)
+    return LiveTable(sightings(dated_events(feed), is_new=True), table, resolve=add_up)
 
 
 def slow_outliers(
@@ -63,8 +54,8 @@ def slow_outliers(
 ) -> LiveTable:
     """One alert per event that is slower than a percentile of its shape's history.
 
-    Baselines are stored on the first start and never change. They are joined per batch, where
-    adaptive execution can split a hot shape, which a stream-static join could not.
+    Baselines are stored on the first start and never change. They are looked up per batch, which
+    unlike a stream-static join can split a hot shape.
     """
     spark = feed.sparkSession
     baselines = StoredTable(
@@ -86,11 +77,9 @@ def slow_outliers(
     table = StoredTable(spark, path, schema, partition_by="arrival_date")
 
     def apply(events: DataFrame, batch: Batch) -> None:
-        slow = events.join(baselines.read(), "digest_hash").where("query_time_secs > baseline_secs")
-        alerts = checkpoint(slow.distinct())
-        raised = table.read(table.partitions_in(alerts))
-        table.append(alerts.join(raised, ["source_id", "seq"], "left_anti"), batch)
+        compared = lookup(events, baselines.read(), ["digest_hash"], spread_by="seq")
+        table.append(compared.where("query_time_secs > baseline_secs").distinct(), batch)
 
     arrival_date = utc_date(F.col("arrival_utime")).alias("arrival_date")
     events = feed.select("source_id", "seq", "digest_hash", "query_time_secs", arrival_date)
-    return LiveTable(events, table, apply)
+    return LiveTable(events, table, apply, resolve=DataFrame.distinct)

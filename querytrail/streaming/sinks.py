@@ -1,15 +1,19 @@
-"""The two transports behind one interface: columns into the archive, or JSON lines over HTTP."""
+"""The two transports behind one interface: columns into an archive, or JSON lines over HTTP."""
 
+from functools import partial, reduce
 from typing import Protocol
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.functions.wire import WIRE_SCHEMA, from_wire
+from querytrail.schema import struct_of
+from querytrail.session import run_together
 from querytrail.settings import Settings, target_names
-from querytrail.sources import task_io
-from querytrail.sources.archive import Archive
-from querytrail.sources.http import RECORD_SCHEMA, post_json_batches
+from querytrail.sources import catalog, files, task_io
+from querytrail.sources.archive import Archive, parquet_options
+from querytrail.sources.http import RECORD_SCHEMA, ROUTE_TYPES, post_json_batches
 from querytrail.sources.stored_table import Batch, StoredTable
 
 
@@ -17,37 +21,100 @@ class Sink(Protocol):
     """A destination for events."""
 
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> DataFrame | None:
-        """Deliver events that carry ``batch_key`` and ``address``; a known batch is not resent.
+        """Deliver events that carry their route; a known batch is not resent.
 
         Raise if none was delivered. If only some were, return the others with their ``error``.
         """
 
     def holds(self, batch: Batch, settings: Settings) -> bool:
-        """Whether the outcome of sending this batch is already on record."""
+        """Whether some of this batch may have been delivered already."""
 
 
 class ColumnarSink:
-    """Appends each batch to the archive ``<folder>/<database>/<table>``."""
+    """Appends each batch to the archive that the settings name.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    That is ``<folder>/<database>/<table>``, or without a folder the catalog table of that name.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None):
         self._spark = spark
         self._folder = folder
-        self._archives: dict[tuple[str, str], Archive] = {}
+        self._archives: dict[tuple[str, ...], Archive] = {}
 
     def archive(self, settings: Settings = Settings()) -> Archive:
         """The archive that the settings name."""
-        names = target_names(settings.sink_database, settings.sink_table)
-        if names not in self._archives:
-            self._archives[names] = Archive(self._spark, "/".join([self._folder, *names]))
-        return self._archives[names]
+        return self._open(target_names(settings.sink_database, settings.sink_table))
+
+    def archives(self) -> dict[tuple[str, ...], Archive]:
+        """All archives under the folder, by the names that lead to them."""
+        found, unvisited = {}, [()] if self._folder else []
+        while unvisited:
+            names = unvisited.pop()
+            if (archive := Archive(self._spark, self._path(names))).exists():
+                found[names] = archive
+            else:
+                below = files.list_folders(self._spark, archive.path)
+                unvisited += [(*names, unquote(name.replace("+", "%"))) for name in below]
+        return found
 
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> None:
-        archive = self.archive(settings)
-        archive.append_events(events, batch, settings.compression, settings.batch_max)
+        _append(self.archive(settings), events, batch, settings.compression, settings.batch_max)
 
     def holds(self, batch: Batch, settings: Settings) -> bool:
         return self.archive(settings).holds(batch)
 
+    def _open(self, names: tuple[str, ...]) -> Archive:
+        if names not in self._archives:
+            self._archives[names] = (
+                Archive(self._spark, self._path(names))
+                if self._folder
+                else catalog.open_archive(self._spark, catalog.table_name(*names))
+            )
+        return self._archives[names]
+
+    def _path(self, names: tuple[str, ...]) -> str:
+        return "/".join([self._folder, *map(_folder_name, names)])
+
+
+class OwnArchivesSink(ColumnarSink):
+    """Appends each event to the archive of its own address, database and table.
+
+    Events also carry their ``compression`` and ``batch_max``. A failing target holds up no other.
+    """
+
+    _TARGET = ("address", "sink_database", "sink_table")
+
+    def archive(self, settings: Settings = Settings()) -> Archive:
+        names = target_names(settings.sink_database, settings.sink_table)
+        return self._open((settings.sink_host, *names))
+
+    def send(self, events: DataFrame, batch: Batch, settings: Settings) -> DataFrame | None:
+        targets = events.groupBy(F.struct(*self._TARGET).alias("names")).agg(
+            F.collect_set("compression").alias("compressions"),
+            F.min("batch_max").alias("batch_max"),
+        )
+        sends = [partial(self._send_to, target, events, batch) for target in targets.collect()]
+        failed = [rows for own in run_together(self._spark, *sends) for rows in own]
+        return reduce(DataFrame.union, failed) if failed else None
+
+    def holds(self, batch: Batch, settings: Settings) -> bool:
+        return True
+
+    def _send_to(self, target: Row, events: DataFrame, batch: Batch) -> list[DataFrame]:
+        archive, failed = self._open(tuple(target.names)), []
+        for column, name in zip(self._TARGET, target.names):
+            events = events.where(F.col(column) == name)
+        for compression in target.compressions:
+            own = events.where(F.col("compression") == compression)
+            own_batch = batch._replace(writer=f"{batch.writer}-codec{compression}")
+            try:
+                _append(archive, own, own_batch, compression, target.batch_max)
+            except Exception as failure:
+                if archive.holds(own_batch):
+                    raise
+                failed.append(with_error(own, failure))
+        return failed
+
 
 class HttpSink:
     """Posts each batch through a sender and keeps a receipt for every request.
@@ -62,30 +129,31 @@ class HttpSink:
 
     def receipts(self) -> DataFrame:
         """One row per request, with its line count and outcome."""
-        return self._records.read([task_io.RECEIPT]).drop("address", "line", "record")
+        return self._records.read([task_io.RECEIPT]).drop("route", "line", "record")
 
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> DataFrame | None:
         self._records.append(post_json_batches(events, settings, self._sender), batch)
-        unsent = self._unsent_folders(batch)
+        unsent = self._records.folders_of(batch, [task_io.UNSENT])
         if not unsent:
             return None
-        return (
-            self._records.scan(unsent)
-            .withColumn("event", F.from_json("line", WIRE_SCHEMA, {"mode": "FAILFAST"}))
-            .selectExpr("batch_key", "address", "error", *from_wire("event."))
-        )
+        parsed = {
+            "route": F.from_json("route", struct_of(**ROUTE_TYPES)),
+            "event": F.from_json("line", WIRE_SCHEMA, {"mode": "FAILFAST"}),
+        }
+        lines = self._records.scan(unsent).withColumns(parsed)
+        return lines.selectExpr("route.*", "error", *from_wire("event."))
 
     def holds(self, batch: Batch, settings: Settings) -> bool:
         return self._records.holds(batch)
 
     def release(self, batch: Batch) -> None:
         """Let go of a batch's unsent lines, once they are safe elsewhere. Receipts stay."""
-        if unsent := self._unsent_folders(batch):
+        if unsent := self._records.folders_of(batch, [task_io.UNSENT]):
             self._records.commit(retire=unsent)
 
-    def _unsent_folders(self, batch: Batch) -> list[str]:
-        labels = self._records.folders([task_io.UNSENT])
-        return [folder for folder, label in labels.items() if label == batch.key]
+    def compact(self) -> None:
+        """Merge the folders of receipts, if there are many."""
+        self._records.compact(partitions=[task_io.RECEIPT])
 
 
 class RefusingSink:
@@ -96,3 +164,23 @@ class RefusingSink:
 
     def holds(self, batch: Batch, settings: Settings) -> bool:
         return False
+
+
+def with_error(events: DataFrame, failure: Exception) -> DataFrame:
+    """Mark events with the whole text of the failure that kept them back."""
+    return events.withColumn("error", F.lit(f"{type(failure).__name__}: {failure}"))
+
+
+def _append(
+    archive: Archive, events: DataFrame, batch: Batch, compression: int, batch_max: int
+) -> None:
+    archive.append_events(events, batch, compression, batch_max)
+    archive.compact(**parquet_options(compression, batch_max))
+
+
+def _folder_name(name: str) -> str:
+    """Any name as one visible folder: percent-encoded, but with a sign that no URI decodes."""
+    encoded = quote(name, safe="")
+    if encoded.startswith((".", "_")):
+        encoded = f"%{ord(encoded[0]):X}{encoded[1:]}"
+    return encoded.replace("%", "+")

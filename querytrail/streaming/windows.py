@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from querytrail.functions.clock import date_of
 from querytrail.functions.statements import fed_status
 from querytrail.operators.conform import dated_events
-from querytrail.sources.stored_table import Batch, StoredTable
+from querytrail.sources.stored_table import StoredTable
 from querytrail.streaming.jobs import LiveTable
 
 
@@ -20,7 +20,7 @@ def _timely_events(feed: DataFrame, lateness: str | None) -> DataFrame:
 
 
 def _window_table(counts: DataFrame, key: str, path: str, keep: Column) -> LiveTable:
-    """Store the newest counts of each window that satisfy ``keep``, and withdraw the others."""
+    """Store the counts of each window as they change, and show the newest that satisfy ``keep``."""
     measures = [name for name in counts.columns if name not in (key, "window")]
     windows = counts.select(
         key,
@@ -33,12 +33,9 @@ def _window_table(counts: DataFrame, key: str, path: str, keep: Column) -> LiveT
 
     def keep_newest(rows: DataFrame) -> DataFrame:
         newest = [F.max_by(name, "statements").alias(name) for name in measures]
-        return rows.groupBy(*keys).agg(*newest).where(keep)
+        return rows.groupBy(*keys).agg(*newest)
 
-    def apply(changed: DataFrame, batch: Batch) -> None:
-        table.upsert(changed, keys, keep_newest, batch)
-
-    return LiveTable(windows, table, apply, output_mode="update")
+    return LiveTable(windows, table, table.append, keep_newest, keep, output_mode="update")
 
 
 def load_windows(feed: DataFrame, path: str, lateness: str | None = None) -> LiveTable:

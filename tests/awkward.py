@@ -47,6 +47,12 @@ SETTING_VALUES = {
     "batch_max": ["0", "1", "1000000", "1000001", "+5", "", None],
     "Enabled": ["ON"],
 }
+TARGET_VALUES = {
+    "sink_database": ["", "_odd/é 1%+"],
+    "sink_table": ["..", None],
+    "sink_user": ["", "Shipper"],
+    "compression": ["2", "3"],
+}
 PATTERNS = [
     *["%", "", "_", "%🙂_%", "_🙂%", "%.%(%", "%\n%"],
     *["%\\%%", "%\\_%", "%\\\\%", "%\\b%", "%\\"],
@@ -169,6 +175,33 @@ def _setting_changes(random: Random) -> list[dict]:
     return [*rows, rows[0] | {"change_id": -1, "source_id": "typo", "setting_name": "nabled"}]
 
 
+def _target_changes(random: Random) -> list[dict]:
+    return [
+        {
+            "change_id": change_id,
+            "source_id": envelope["source_id"],
+            "changed_utime": envelope["arrival_utime"],
+            "setting_name": (name := random.choice(list(TARGET_VALUES))),
+            "setting_value": random.choice(TARGET_VALUES[name]),
+        }
+        for change_id, envelope in enumerate(_envelopes(random, 24), start=1_000)
+    ]
+
+
+def _table_indexes(random: Random) -> list[dict]:
+    return [
+        {
+            "index_id": index_id,
+            "schema": random.choice(["x", "x", "X", "", "unused"]),
+            "table_name": random.choice(["a", "a", "b", "c", "f"]),
+            "index_name": f"index {index_id % 7}",
+            "column_names": random.choices(["id", "a", "n", "Id"], k=random.randint(1, 3)),
+            "is_unique": random.random() < 0.2,
+        }
+        for index_id in random.sample(range(1_000), 150)
+    ]
+
+
 def _flush_log(random: Random) -> list[dict]:
     keys = [(f"{mark}{n}", attempt) for mark in "a🙂ﬀ" for n in range(30) for attempt in (1, 2, 5)]
     rows = [
@@ -263,5 +296,7 @@ def write_awkward_tables(folder: Path, seed: int) -> None:
             for number, pattern in enumerate([*PATTERNS, PATTERNS[0]])
         ],
     }
+    tables["setting_changes"] += _target_changes(random)
+    tables["table_indexes"] = _table_indexes(random)
     for name, rows in tables.items():
         pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")

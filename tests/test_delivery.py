@@ -4,6 +4,7 @@ import hashlib
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from querytrail.plans import expected_sql, shipping
 from querytrail.reports.ledger import delivery_status
@@ -17,7 +18,7 @@ from querytrail.streaming.delivery import Delivery
 from querytrail.streaming.fleet import FleetDelivery
 from querytrail.streaming.sinks import RefusingSink
 from tests import brute_force
-from tests.builders import NOON, as_dicts, feed_of, feed_row, frame, land, values
+from tests.builders import NOON, as_dicts, at, feed_of, feed_row, frame, land, values
 from tests.comparison import assert_matches_sql, run_sql
 from tests.faults import dying_before_commit
 
@@ -91,13 +92,14 @@ def test_a_posted_batch_is_not_posted_again_after_a_crash(spark, tmp_path, targe
 def test_settings_take_effect_at_the_next_flush(spark, target, spool, rows):
     schedule = [ON, replace(ON, enabled=False), replace(ON, transport=HTTP, batch_max=1)]
     delivery = Delivery(spark, target, iter(schedule).__next__, sender=spool)
+    after_each_change = rows.withColumn("arrival_utime", F.lit(at("2099-01-01")))
     for number in range(3):
-        delivery.flush(rows, Batch("test", number))
-    ledger = delivery.ledger.read().select("batch_key", "transport", "captured", "ok")
+        delivery.flush(after_each_change, Batch("test", number))
+    ledger = delivery.ledger.read().select("batch_key", "transport", "captured", "skipped", "ok")
     assert [row[1:] for row in sorted(ledger.collect())] == [
-        (NATIVE, 4, True),
-        (NATIVE, 0, True),
-        (HTTP, 4, True),
+        (NATIVE, 4, 0, True),
+        (NATIVE, 0, 4, True),
+        (HTTP, 4, 0, True),
     ]
     assert delivery.columnar.archive().read().count() == 3
     assert values(delivery.http.receipts(), "lines") == [1, 1, 1]

@@ -4,8 +4,10 @@ All addresses and passwords are made up.
 """
 
 import base64
+import time
 from dataclasses import replace
 from unittest.mock import patch
+from urllib.parse import unquote
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 from querytrail.plans import expected_sql, shipping
 from querytrail.settings import Settings
 from querytrail.sources import task_io
-from querytrail.sources.http import insert_path, post_json_batches
+from querytrail.sources.http import post_json_batches
 from querytrail.sources.task_io import Reply, Request
 from tests.builders import event_row, events_of, values
 from tests.comparison import assert_matches_sql
@@ -30,7 +32,10 @@ def post(spark, sender, events=1, address="http://store.example", settings=SETTI
 
 
 def test_the_url_carries_the_insert_statement():
-    assert insert_path("", "t1") == "/?query=INSERT%20INTO%20default.t1%20FORMAT%20JSONEachRow"
+    url = task_io.insert_url("http://a/", "", "t1")
+    assert url == "http://a/?query=INSERT%20INTO%20default.t1%20FORMAT%20JSONEachRow"
+    odd = unquote(task_io.insert_url("http://a", "a b", "c`; d"))
+    assert odd.endswith("INTO `a b`.`c\\`; d` FORMAT JSONEachRow")
 
 
 def test_bodies_are_bounded_and_equal_bodies_get_different_keys(spark):
@@ -78,6 +83,48 @@ def test_the_real_sender_posts_with_basic_authentication():
     connect.return_value.close.assert_called_once()
 
 
+def test_a_long_answer_is_marked_as_cut():
+    with patch("http.client.HTTPConnection") as connect:
+        connect.return_value.getresponse.return_value.read = lambda limit: b"x" * limit
+        reply = task_io.send_over_http(Request("key", "http://store.example/", b"", None, 7))
+    assert reply.text == "x" * task_io.MAX_REPLY_BYTES + task_io.CUT_MARK
+
+
+def test_one_deadline_covers_steps_that_are_each_in_time():
+    with patch("http.client.HTTPConnection") as connect:
+        connection = connect.return_value
+        for step in (connection.connect, connection.request, connection.getresponse):
+            step.side_effect = lambda *_: time.sleep(0.8)
+        started = time.monotonic()
+        with pytest.raises(TimeoutError):
+            task_io.send_over_http(Request("key", "http://store.example/", b"", None, 1))
+    assert time.monotonic() - started < 2
+    connection.sock.shutdown.assert_called_once()
+
+
+def test_a_task_stops_waiting_for_an_endpoint_that_hangs_but_serves_the_others():
+    called = []
+
+    def hang_at_a(request):
+        called.append(request.url)
+        if request.url == "a":
+            time.sleep(request.timeout_secs)
+            raise TimeoutError
+        return Reply(200)
+
+    courier = task_io.Courier(hang_at_a)
+    errors = [courier.attempt(Request("key", url, b"", None, 0.01)) for url in "aaaab"]
+    assert called == ["a", "a", "b"] and list(map(bool, errors)) == [True] * 4 + [False]
+
+
+@pytest.mark.parametrize("url", ["http://me:tulip@store.example:8123/", "me:tulip@store.example"])
+def test_a_password_inside_the_url_is_refused_without_being_repeated(url):
+    with pytest.raises(ValueError, match="sink_password") as refusal:
+        Settings(sink_url=url)
+    assert "tulip" not in str(refusal.value)
+    assert Settings(sink_url="http://me@store.example:8123/?a=b:c@d")
+
+
 def test_every_accepted_row_reaches_the_endpoint_unwrapped(spark, awkward_dir):
     sent = shipping.stream_to_http(spark, awkward_dir)
     assert values(sent.select("url").distinct(), "url") == [

@@ -41,3 +41,10 @@ def test_a_long_watch_list_takes_several_scans(spark, awkward_dir, monkeypatch):
 def test_rankings_keep_only_their_leaders_before_the_shuffle(spark, sample_dir, capsys, name):
     JOBS[name](spark, sample_dir).explain()
     assert re.search("WindowGroupLimit .* Partial", capsys.readouterr().out)
+
+
+def test_truncation_shuffles_the_text_once(spark, sample_dir, capsys):
+    JOBS["truncate_statements"](spark, sample_dir).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("original_bytes" in columns or "first#" in columns for columns in shuffled) == 1
+    assert not any("query#" in columns for columns in shuffled)

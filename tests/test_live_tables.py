@@ -8,11 +8,12 @@ import pytest
 
 from querytrail.functions.clock import MINUTE, SECOND
 from querytrail.plans import expected_sql
+from querytrail.sources import stored_table
 from querytrail.sources.tables import read_stream, read_table
 from querytrail.streaming import cleaning, flush_watch, sessions, shapes, windows
 from querytrail.streaming.jobs import StreamJob
 from querytrail.streaming.replay import growing_streams, replay
-from tests.builders import NOON, feed_row, land, read_rows, values
+from tests.builders import NOON, feed_row, land, local_files, read_rows, values
 from tests.comparison import assert_matches_sql
 from tests.faults import dying_before_commit
 
@@ -43,7 +44,10 @@ def drain_and_die(job):
 
 
 @pytest.mark.parametrize("name", LIVE_TABLES)
-def test_shuffled_batches_and_a_replay_change_nothing(spark, awkward_dir, tmp_path, name):
+def test_shuffled_batches_a_replay_and_compaction_change_nothing(
+    spark, awkward_dir, tmp_path, monkeypatch, name
+):
+    monkeypatch.setattr(stored_table, "COMPACT_FROM_FOLDERS", 3)
     build, tables = LIVE_TABLES[name]
     if build in (shapes.digest_catalog, shapes.slow_outliers):
         build = partial(build, read_table(spark, awkward_dir, "statement_archive"))
@@ -52,17 +56,36 @@ def test_shuffled_batches_and_a_replay_change_nothing(spark, awkward_dir, tmp_pa
         streams = [read_stream(spark, str(tmp_path / table), table) for table in tables]
         return build(*streams, str(tmp_path / "live"))
 
-    for part in range(2):
+    for part in range(3):
         for table in tables:
-            land(tmp_path / table, table, read_rows(awkward_dir, table)[part::2])
+            land(tmp_path / table, table, read_rows(awkward_dir, table)[part::3])
+        job = restart()
         if part == 0:
-            drain_and_die(restart())
-    job = restart()
-    job.drain()
+            drain_and_die(job)
+        else:
+            job.drain()
     sql = expected_sql("feed_events" if name == "stream_drop_redelivered" else name)
     assert_matches_sql(job.read(), sql, awkward_dir)
 
 
+@pytest.mark.parametrize("name", LIVE_TABLES)
+def test_a_small_batch_rewrites_nothing_that_is_stored(spark, sample_dir, tmp_path, name):
+    build, tables = LIVE_TABLES[name]
+    if build in (shapes.digest_catalog, shapes.slow_outliers):
+        build = partial(build, read_table(spark, sample_dir, "statement_archive"))
+    stored = []
+    for rows in (slice(1, None), slice(1)):
+        for table in tables:
+            land(tmp_path / table, table, read_rows(sample_dir, table)[rows])
+        streams = [read_stream(spark, str(tmp_path / table), table) for table in tables]
+        job = build(*streams, str(tmp_path / "live"))
+        job.drain()
+        stored.append(job.table.read())
+    before, after = stored
+    assert set(local_files(before)) <= set(local_files(after))
+    assert 0 < before.count() <= after.count() <= before.count() + 2
+
+
 def test_counters_survive_late_repeats_and_a_crash_between_tables(spark, awkward_dir, tmp_path):
     rows = read_rows(awkward_dir, "session_totals")
     early = [row for row in rows if row["seq"] < 150]

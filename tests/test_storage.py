@@ -3,18 +3,20 @@
 from datetime import datetime
 from types import SimpleNamespace
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import DAY, HOUR
+from querytrail.operators import maintenance
 from querytrail.plans import storage
 from querytrail.reports.storage import column_profile, differing_rows, layout_report
 from querytrail.schema import DICTIONARY_COLUMNS, EVENT_COLUMNS
 from querytrail.sources import files, stored_table, text_files
 from querytrail.sources.archive import Archive, parquet_options
-from querytrail.sources.catalog import create_archive, insert_by_name
+from querytrail.sources.catalog import create_archive, insert_by_name, open_archive
 from querytrail.sources.stored_table import Batch, StoredTable
 from tests.builders import NOON, columns_of, event_row, events_of, local_files, read_rows, values
 from tests.faults import dying_before_commit
@@ -40,15 +42,15 @@ def test_files_of_a_dead_job_stay_invisible(spark, tmp_path):
     assert values(table.read(), "id") == [0, 1, 2]
 
 
-def test_a_table_opens_from_its_last_snapshot(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "SNAPSHOT_EVERY", 2)
+def test_a_table_opens_from_its_last_manifest_and_keeps_few_of_them(spark, tmp_path):
     table = numbers(spark, tmp_path)
     table.append(spark.range(1), Batch("early"))
-    for number in range(1, 6):
+    for number in range(1, 12):
         replaced = [folder for folder, label in table.folders().items() if not label]
         table.commit(table.stage(spark.range(number, number + 1)), retire=replaced)
         reopened = numbers(spark, tmp_path)
         assert values(reopened.read(), "id") == [0, number] and reopened.holds(Batch("early"))
+    assert len(files.list_names(spark, f"{table.path}/_manifests")) == 8
 
 
 def test_two_rewrites_of_the_same_folder_cannot_both_win(spark, tmp_path):
@@ -61,13 +63,17 @@ def test_two_rewrites_of_the_same_folder_cannot_both_win(spark, tmp_path):
     assert values(second.read(), "id") == [5, 6]
 
 
-def test_compaction_merges_new_folders_and_remembers_their_batches(spark, tmp_path):
+def test_compaction_merges_small_folders_and_remembers_their_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "COMPACT_FROM_FOLDERS", 4)
     table = numbers(spark, tmp_path)
-    for number in range(5):
+    table.append(spark.range(-100_000, 0))
+    large_files = local_files(table.read())
+    for number in range(6):
         table.append(spark.range(number, number + 1), Batch("loader", number))
-        table.compact(at_least=2)
+        table.compact()
     table.append(spark.range(9), Batch("loader", 0))
-    assert len(table.folders()) == 3 and values(table.read(), "id") == list(range(5))
+    assert len(table.folders()) < 4 and set(large_files) < set(local_files(table.read()))
+    assert values(table.read().where("id >= 0"), "id") == list(range(6))
 
 
 def test_only_folders_of_this_run_are_ever_deleted(spark, tmp_path, monkeypatch):
@@ -103,7 +109,8 @@ def test_archive_files_are_daily_sorted_bounded_and_dictionary_encoded(spark, tm
         assert len(times) <= 60 and times == sorted(times)
         assert {f"event_date={time.date()}" for time in times} == {path.parent.name}
         chunks = dict(zip(EVENT_COLUMNS, map(file.metadata.row_group(0).column, range(42))))
-        assert {chunk.compression for chunk in chunks.values()} == {"LZ4"}
+        codecs = duckdb.execute("SELECT compression FROM parquet_metadata(?)", [str(path)])
+        assert set(codecs.fetchall()) == {("LZ4",)}
         assert all(chunks[name].has_dictionary_page for name in DICTIONARY_COLUMNS)
         assert chunks["event_time"].statistics.has_min_max
 
@@ -119,7 +126,8 @@ def test_equality_filters_work_on_large_lz4_dictionaries(spark, tmp_path):
     rows = [event_row(user=f"{number % 2_000:064d}") for number in range(12_000)]
     archive = Archive(spark, str(tmp_path))
     archive.append_events(events_of(spark, rows))
-    assert archive.read().where(F.col("user") == f"{7:064d}").count() == 6
+    for stored in (archive.read(), spark.read.parquet(str(tmp_path))):
+        assert stored.where(F.col("user") == f"{7:064d}").count() == 6
 
 
 def test_a_time_range_reads_only_its_days(spark, tmp_path):
@@ -168,6 +176,19 @@ def test_the_catalog_table_replaces_a_stale_one_and_fills_defaults(spark, tmp_pa
     assert path.parent.name == "event_date=2025-04-14" and times == sorted(times)
 
 
+def test_sql_sees_each_row_once_after_a_later_process_has_maintained_the_files(
+    spark, tmp_path, monkeypatch
+):
+    name = create_archive(spark, str(tmp_path / "with space"), table="maintained")
+    times = [NOON - 100 * DAY, NOON - 3 * DAY, NOON]
+    insert_by_name(events_of(spark, [event_row(time) for time in times]), name)
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    by_path = Archive(spark, open_archive(spark, name).path)
+    for job in (maintenance.expire_events, maintenance.recompress_aged):
+        assert job(by_path, datetime(2025, 4, 14))
+    assert values(spark.sql("SELECT * FROM maintained WHERE query = ''"), "event_time") == times[1:]
+
+
 def test_the_catalog_refuses_odd_names_and_other_peoples_managed_tables(spark, tmp_path):
     with pytest.raises(ValueError, match="not a valid"):
         create_archive(spark, str(tmp_path), table="a`b")
@@ -175,6 +196,8 @@ def test_the_catalog_refuses_odd_names_and_other_peoples_managed_tables(spark, t
     with pytest.raises(ValueError, match="managed"):
         create_archive(spark, str(tmp_path), table="precious", replace=True)
     assert spark.table("precious").count() == 1
+    with pytest.raises(ValueError, match="not made by create_archive"):
+        open_archive(spark, "precious")
 
 
 def test_json_lines_have_the_exact_wire_spelling(spark, tmp_path):
