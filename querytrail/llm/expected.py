@@ -6,11 +6,16 @@ QUALITY_VERDICTS_SQL = rf"""
 WITH split AS (
     SELECT row_number() OVER () AS row_id, doc_id, coalesce(text, '') AS body,
            regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-           [l FOR l IN string_split(body, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+           [l FOR l IN string_split(body, chr(10))
+            IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
 ), windows AS (
-    SELECT row_id, place, words[place:place + 4] AS five
-    FROM split, unnest(range(1, len(words) - 3)) AS places(place)
+    SELECT row_id, place FROM (
+        SELECT row_id, place, list(word) OVER (
+            PARTITION BY row_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+        ) AS five
+        FROM (SELECT row_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM split)
+    )
     QUALIFY count(*) OVER (PARTITION BY row_id, five) > 1
 ), repeats AS (
     SELECT row_id, count(DISTINCT place + step) AS covered

@@ -17,8 +17,6 @@ WORD = r"[^\x20\x09-\x0D]+"
 # So much text is worked on at once, which bounds a task's memory whatever the batch size.
 SLICE_BYTES = 1 << 20
 
-_SALTS = 1024
-
 Kernel = Callable[..., Mapping[str, object]]
 
 
@@ -54,7 +52,11 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def map_texts(
-    docs: DataFrame, kernel: Kernel, schema: pa.Schema, *more: Column, slice_bytes: int = SLICE_BYTES
+    docs: DataFrame,
+    kernel: Kernel,
+    schema: pa.Schema,
+    *more: Column,
+    slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
     """Add the columns that ``kernel(texts, *more)`` computes from Arrow arrays of whole texts.
 
@@ -71,13 +73,3 @@ def map_texts(
 
     function = F.arrow_udf(apply_in_slices, from_arrow_schema(schema))
     return with_fields(docs, function(text_bytes(), *more))
-
-
-def salted_lookup(rows: DataFrame, table: DataFrame, keys: list[str], spread_by: str) -> DataFrame:
-    """Left-join rows to a table that has one row per key, however many rows share a key.
-
-    The rows of a key are salted, and its table row is copied once for each salt that occurs.
-    """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)))
-    copies = salted.select(*keys, "salt").distinct().join(table, keys)
-    return salted.join(copies, [*keys, "salt"], "left").drop("salt")

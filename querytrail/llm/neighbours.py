@@ -190,7 +190,8 @@ def _search_cells(batches: Iterator[pa.RecordBatch], space: _Space) -> Iterator[
         for low, high in pairwise(run_bounds(np.array(batch["cell"]), np.array(batch["is_query"])))
     )
     held, cell = None, None
-    for (number, is_query), parts in groupby(runs, lambda run: (run["cell"][0], run["is_query"][0])):
+    roles = groupby(runs, lambda run: (run["cell"][0], run["is_query"][0]))
+    for (number, is_query), parts in roles:
         if not is_query.as_py():
             held, cell = number, _Cell(pa.Table.from_batches(list(parts)).sort_by("vec_id"), space)
         elif held == number:
@@ -244,7 +245,8 @@ class _Cell:
 
         found = scores < np.inf
         query_ids = np.repeat(own_ids, found.sum(axis=1))
-        return pa.record_batch({"query_id": query_ids, "vec_id": ids[found], "score": scores[found]})
+        columns = {"query_id": query_ids, "vec_id": ids[found], "score": scores[found]}
+        return pa.record_batch(columns)
 
 
 def _squared_distances(

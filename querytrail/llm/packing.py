@@ -61,7 +61,10 @@ class PackingRules:
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer: str, rules: PackingRules = PackingRules(), shard_bytes: int = 2 << 20
+    docs: DataFrame,
+    tokenizer: str,
+    rules: PackingRules = PackingRules(),
+    shard_bytes: int = 2 << 20,
 ) -> DataFrame:
     """One row per piece of a document in a sequence; ``tokenizer`` is a byte-level BPE file.
 

@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from querytrail.llm.arrays import bounded_slices, bounds_of, ranges, run_bounds, whole_groups
-from querytrail.llm.frames import map_texts, salted_lookup
+from querytrail.llm.frames import map_texts
 from querytrail.llm.pigeonhole import Scheme, fit_scheme, unpack_bits
 from querytrail.operators.graphs import connected_components
+from querytrail.operators.joins import salted_lookup
 from querytrail.sources.files import checkpoint, distribute_library, unique_name
 
 _BUCKET = ["part", "key"]
@@ -121,7 +122,8 @@ def hamming_links(
 def _store_and_probe(batches: Iterator[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = batch["fingerprint"].to_numpy()
-        for part, (partition, limit) in enumerate(zip(scheme.partitions, scheme.thresholds(prints))):
+        limits = scheme.thresholds(prints)
+        for part, (partition, limit) in enumerate(zip(scheme.partitions, limits)):
             own_bits = partition.masks(len(partition.bits)).view(np.int64)
             for flipped in range(limit.max(initial=0) + 1):
                 chosen = np.flatnonzero(np.maximum(limit, 0) >= flipped)

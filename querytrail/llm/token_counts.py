@@ -8,7 +8,6 @@ tokens that all surviving threads have in common. Transitions are compiled when
 """
 
 import math
-from collections import defaultdict
 from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
@@ -123,8 +122,8 @@ class CountingTransducer:
         """The number of tokens in each of one or more texts."""
         spaced = [(text and b" " + text).decode(errors="surrogateescape") for text in texts]
         sizes = [len(text) // CHUNK + 1 for text in spaced]
-        joined = "".join(text.ljust(size * CHUNK, _END_OF_TEXT) for text, size in zip(spaced, sizes))
-        state, emitted = 0, []
+        padded = [text.ljust(size * CHUNK, _END_OF_TEXT) for text, size in zip(spaced, sizes)]
+        joined, state, emitted = "".join(padded), 0, []
         for start in range(0, len(joined), SLICE_BYTES):
             if len(self._transitions) > self._max_transitions:
                 alive = [(self._threads[thread], lead) for thread, lead in self._states[state]]

@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 SPACE_MARK = "▁"
 
 # How byte-level BPE splits a text before it merges.
-_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The fast engine's regex can run out of stack on a run of about a million like characters.
 _LONGEST_FAST_TEXT = 200_000
 # A cut here changes no token: a space between two visible characters always begins a word.
@@ -97,7 +97,7 @@ class BytePairEncoder:
         self._content = content
         self._special = set(special)
         self._engine = tiktoken.Encoding(
-            "byte_pairs", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=special
+            "byte_pairs", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special
         )
 
     def encode(self, text: str) -> np.ndarray:

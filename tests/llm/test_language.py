@@ -57,7 +57,7 @@ def test_held_out_documents_of_a_realistic_corpus(spark, sample_dir):
 
 
 def test_unknown_languages_and_texts_without_letters_are_rejected(spark, labelled):
-    texts = [prose(999, 40), prose(999, 40, "de"), prose(1, 40, "fr"), "съешь ещё булок", None, "1!"]
+    texts = [prose(999, 40), prose(999, 40, "de"), prose(1, 40, "fr"), "съешь булок", None, "1!"]
     found = by_id(identify_languages(documents(spark, texts), fit_language_identifier(labelled)))
     assert [row.rejected for row in found] == [False, False, True, True, True, True]
     assert [row.lang_pred for row in found[:2]] == ["en", "de"]

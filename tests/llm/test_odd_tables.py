@@ -5,7 +5,6 @@ from collections import Counter
 import pytest
 
 from querytrail.llm import jobs
-from querytrail.llm.frames import salted_lookup
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
 DOCUMENT_JOBS = [
@@ -50,10 +49,3 @@ def test_every_row_gets_a_result_that_extra_columns_do_not_change(spark, folders
 @pytest.mark.parametrize(("table", "ids"), [("empty", set()), ("blank", {0, 1}), ("long", {0})])
 def test_no_rows_no_text_and_very_long_text(spark, folders, job, table, ids):
     assert {row.doc_id for row in job(spark, folders[table]).collect()} == ids
-
-
-def test_a_salted_lookup_equals_a_left_join(spark):
-    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")
-    table = spark.range(0, 3000, 2).selectExpr("id AS key", "-id AS value")
-    found = salted_lookup(rows, table, ["key"], "id").collect()
-    assert Counter(found) == Counter(rows.join(table, "key", "left").collect())

@@ -38,7 +38,7 @@ def test_a_realistic_corpus(spark, sample_dir):
 
 
 def test_odd_texts_and_overlapping_repeats(spark, tmp_path):
-    repeats = ["a " * count for count in (4, 5, 6, 900)] + ["a b c d e x a b c d e", "a\r\na\n\n\na"]
+    repeats = ["a " * n for n in (4, 5, 6, 900)] + ["a b c d e x a b c d e", "a\r\na\n\n\na"]
     docs = documents(spark, [*ODD_TEXTS, *BREAKING.values(), *repeats])
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert_matches_sql(spark, str(tmp_path))

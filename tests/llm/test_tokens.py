@@ -72,7 +72,8 @@ def best_scores(model, text, count):
             for start in range(max(end - 16, 0), end)
             if spaced[start:end] in model.pieces
         ] or [(end - 1, in_bytes)]
-        best.append(sorted((s + step for at, step in steps for s in best[at]), reverse=True)[:count])
+        reached = [score + step for start, step in steps for score in best[start]]
+        best.append(sorted(reached, reverse=True)[:count])
     return best[-1]
 
 
