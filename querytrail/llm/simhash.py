@@ -86,14 +86,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep of each group of near duplicates the document with the least ``doc_id``.
 
-    Of rows that share an id, the one with the least text stays. Rows without an id go.
+    Of rows that share an id, the one with the least text stays. Rows without an id take no
+    part, and all stay.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
+    has_id = F.col("doc_id").isNotNull()
+    groups = near_duplicate_groups(docs.where(has_id), shingle_words, max_distance)
     keepers = groups.where("doc_id = component_id").select("doc_id")
     place = f"place_{unique_name()}"
     same_id = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
     kept = docs.join(keepers, "doc_id", "left_semi").withColumn(place, F.row_number().over(same_id))
-    return kept.where(F.col(place) == 1).drop(place)
+    return docs.where(~has_id).unionByName(kept.where(F.col(place) == 1).drop(place))
 
 
 def hamming_links(

@@ -46,7 +46,7 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, byte_
 def test_every_stage_takes_nulls_in_all_columns(spark):
     docs = documents(spark, [None, None, "", "word"], [None, 1, 2, None], [None] * 4)
     counts = [stage(spark, docs, "").count() for _, stage in corpus_pipeline.STAGES]
-    assert counts == [1, 1, 4, 4, 4]
+    assert counts == [1, 3, 4, 4, 4]
 
 
 def test_a_realistic_corpus_runs_through_and_so_does_an_empty_one(spark, sample_dir, tmp_path):
