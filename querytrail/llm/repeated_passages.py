@@ -16,7 +16,7 @@ exact, and keeps boilerplate from gathering in one task.
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -97,13 +97,21 @@ def remove_repeated_passages(
 
     folder = files.scratch_folder(spark, "passages")
     excerpts = files.materialize(_shared_excerpts(texts, plan), f"{folder}/excerpts")
-    spans = files.materialize(_repeated_spans(excerpts, plan), f"{folder}/spans")
+    # Excerpts overlap, so they go in as many passes as keep each shuffle smaller than the corpus.
+    excerpt_bytes = excerpts.count() * (min_length + (min_length - trigger_width) / 2)
+    passes = int(excerpt_bytes // (total_bytes + block_bytes)) + 1
+    parts = [
+        files.materialize(_repeated_spans(excerpts, plan, turn, passes), f"{folder}/spans-{turn}")
+        for turn in range(passes)
+    ]
     files.discard(spark, f"{folder}/excerpts")
+    by_text = reduce(DataFrame.union, parts).groupBy("doc_id", "variant")
+    spans = by_text.agg(F.flatten(F.collect_list("spans")).alias("spans"))
 
-    found = f"found_{files.unique_name()}"
-    same_text = (doc_id == F.col(f"{found}.doc_id")) & (variant == F.col(f"{found}.variant"))
-    marked = docs.join(spans.select(F.struct("*").alias(found)), same_text, "left")
-    return map_texts(marked, _cut_spans, _RESULT, F.col(f"{found}.spans")).drop(found)
+    names = [f"{name}_{files.unique_name()}" for name in spans.columns]
+    its_id, its_variant, its_spans = map(F.col, names)
+    marked = docs.join(spans.toDF(*names), (doc_id == its_id) & (variant == its_variant), "left")
+    return map_texts(marked, _cut_spans, _RESULT, its_spans).drop(*names)
 
 
 def kept_text() -> Column:
@@ -136,8 +144,8 @@ def _shared_excerpts(texts: DataFrame, plan: _Plan) -> DataFrame:
     )
 
 
-def _repeated_spans(excerpts: DataFrame, plan: _Plan) -> DataFrame:
-    """For each text, the overlapping byte ranges that an earlier document holds too."""
+def _repeated_spans(excerpts: DataFrame, plan: _Plan, turn: int, passes: int) -> DataFrame:
+    """For each text, one pass's share of the byte ranges that an earlier document holds too."""
     width = plan.trigger_width
     trigger = F.substring("excerpt", F.col("phrase_length") - width + 1, width)
     key = (
@@ -146,7 +154,8 @@ def _repeated_spans(excerpts: DataFrame, plan: _Plan) -> DataFrame:
         .otherwise(F.xxhash64(trigger))
     )
     return (
-        excerpts.repartition(key)
+        excerpts.where(F.pmod(key, F.lit(passes)) == turn)
+        .repartition(key)
         .withColumn("key", key)
         .sortWithinPartitions("key")
         .mapInArrow(partial(_find_repeats, plan=plan), from_arrow_schema(_SPANS))
@@ -238,7 +247,7 @@ def _cut_excerpts(texts: pa.Table, statuses: pa.Table, plan: _Plan) -> pa.Table:
             list_array((start - bounds[text])[order].astype(np.int32), places),
         ]
         parts.append(_blank_later_copies(pa.table(columns, schema=_EXCERPTS)))
-    return pa.concat_tables(parts)
+    return _blank_later_copies(pa.concat_tables(parts))
 
 
 def _blank_later_copies(excerpts: pa.Table) -> pa.Table:
