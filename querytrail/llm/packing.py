@@ -31,7 +31,11 @@ MAX_SHARDS = 1 << 16
 _MARKS_PER_SHARD = 16
 # A shard of any size is optimised about so many tokens at a time.
 _TOKENS_AT_ONCE = 2 << 20
-_SENTENCE_END = re.compile(r"""[.!?]["')\]]*$|[\n。]""")
+
+# A sentence ends with a line, or at white space after a full stop and any closing marks.
+_FULL_STOP = re.compile(r"[.!?]\W*$")
+_MARKS = re.compile(r"[^\w\s]+")
+_BREAK = re.compile(r"[\n。]")
 
 _PIECES = pa.schema(
     {
@@ -124,13 +128,21 @@ class _SentenceEncoder(BytePairEncoder):
     def __init__(self, content: bytes):
         super().__init__(content)
         texts = [spelling.decode(errors="replace") for spelling in self.spellings]
-        self._closes = np.array([bool(_SENTENCE_END.search(text)) for text in texts])
-        self._breaks = np.array(["\n" in text or "。" in text for text in texts])
+        self._stops, self._marks, self._breaks = (
+            np.array([bool(test(text)) for text in texts])
+            for test in (_FULL_STOP.search, _MARKS.fullmatch, _BREAK.search)
+        )
         self._opens = np.array([text[:1].isspace() for text in texts])
 
     def sentence_ends(self, ids: np.ndarray) -> np.ndarray:
-        after = np.flatnonzero(self._closes.take(ids[:-1], mode="clip")) + 1
-        return after[self._breaks[ids[after - 1]] | self._opens.take(ids[after], mode="clip")]
+        """The places between ids at which a sentence ends; some come more than once."""
+        ids = np.minimum(ids, len(self.spellings) - 1)
+        ends = [np.flatnonzero(self._breaks.take(ids)) + 1]
+        after = np.flatnonzero(self._stops.take(ids)) + 1
+        while len(after := after[after < len(ids)]):
+            ends.append(after[self._opens[ids[after]]])
+            after = after[self._marks[ids[after]] & ~self._stops[ids[after]]] + 1
+        return np.concatenate(ends)
 
 
 @lru_cache(maxsize=1)

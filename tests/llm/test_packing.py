@@ -43,7 +43,7 @@ def assert_packs(pieces, docs, library, length):
 def test_a_realistic_corpus_is_packed_with_little_padding(spark, sample_dir, library):
     docs = jobs.read_documents(spark, sample_dir)
     pieces = in_order(jobs.packed_pieces(docs))
-    assert assert_packs(pieces, by_id(docs.select("doc_id", "text")), library, 1024) < 0.04
+    assert assert_packs(pieces, by_id(docs.select("doc_id", "text")), library, 1024) < 0.035
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
@@ -66,10 +66,10 @@ def test_missing_and_repeated_ids(spark, byte_pair_model, library):
 
 
 def test_sequences_end_with_a_sentence(spark, byte_pair_model, library):
-    docs = documents(spark, ["It costs 3.5 or so. Is that much? " * 30])
+    docs = documents(spark, ["It costs 3.5 or so. *Is that much?* " * 30])
     pieces = in_order(pack_documents(docs, byte_pair_model, PackingRules(length=30)))
     texts = [library.decode(np.frombuffer(piece.ids, "<u4").tolist()) for piece in pieces[:-1]]
-    assert texts and all(text.endswith(("so.", "much?")) for text in texts)
+    assert texts and all(text.endswith(("so.", "much?*")) for text in texts)
 
 
 @given(st.lists(st.tuples(st.integers(1, 10), st.integers(0, 20)), min_size=1, max_size=40))
