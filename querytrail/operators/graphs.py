@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Each step doubles its reach and is checkpointed."""
+"""Graph algorithms as repeated joins. Each step doubles its reach and is written out."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -6,7 +6,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.sources.files import checkpoint
+from querytrail.operators.joins import lookup
+from querytrail.sources.files import materialize, scratch_folder
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    """A written table has a real size. A checkpoint would inherit the product of the sizes that
+    were joined, a number whose digits double with every step until planning stalls on it."""
+    return materialize(rows, f"{scratch_folder(rows.sparkSession, 'graph')}/rows")
 
 
 def follow_to_roots(parents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -15,21 +22,21 @@ def follow_to_roots(parents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Every step replaces a node's furthest known ancestor by that ancestor's, and nodes that
     have reached their root stay out of later joins.
     """
-    links = checkpoint(
+    links = _stored(
         parents.withColumns({"root": F.col("parent"), "depth": F.lit(1), "done": F.lit(False)})
     )
     while not (unfinished := links.where("NOT done")).isEmpty():
         ancestors = links.select(
             *keys, F.col("node").alias("root"), F.struct("root", "depth", "done").alias("next")
         )
-        advanced = unfinished.join(ancestors, [*keys, "root"], "left").withColumns(
+        advanced = lookup(unfinished, ancestors, [*keys, "root"], spread_by="node").withColumns(
             {
                 "root": F.coalesce("next.root", "root"),
                 "depth": F.col("depth") + F.zeroifnull("next.depth"),
                 "done": F.coalesce("next.done", F.lit(True)),
             }
         )
-        links = checkpoint(links.where("done").unionByName(advanced.drop("next")).hint("rebalance"))
+        links = _stored(links.where("done").unionByName(advanced.drop("next")).hint("rebalance"))
     return links.drop("done")
 
 
@@ -41,27 +48,28 @@ def connected_components(edges: DataFrame) -> DataFrame:
     nodes that still have edges halves at least every second step.
     """
     merges = []
-    remaining = checkpoint(edges.select("low", "high"))
+    remaining = _stored(edges.select("low", "high"))
     while not merges or not remaining.isEmpty():
         parents = remaining.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
         roots = follow_to_roots(parents).select("node", "root")
         merges.append(roots)
         contracted = _renamed(_renamed(remaining, "low", roots), "high", roots).where("low != high")
-        remaining = checkpoint(
+        remaining = _stored(
             contracted.select(
                 F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")
             ).distinct()
         )
 
     def apply_merge(labels: DataFrame, later: DataFrame) -> DataFrame:
-        return _renamed(labels, "root", later).unionByName(later)
+        return _stored(_renamed(labels, "root", later).unionByName(later))
 
     return reduce(apply_merge, merges).select("node", F.col("root").alias("component"))
 
 
 def _renamed(rows: DataFrame, column: str, roots: DataFrame) -> DataFrame:
-    """Replace the nodes in one column by their roots."""
-    joined = rows.join(roots.toDF(column, "new_name"), column, "left")
+    """Replace the nodes in one of two columns by their roots."""
+    (other,) = set(rows.columns) - {column}
+    joined = lookup(rows, roots.toDF(column, "new_name"), [column], spread_by=other)
     return joined.withColumn(column, F.coalesce("new_name", column)).drop("new_name")
 
 
@@ -73,7 +81,7 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     pair = ["upstream", "downstream"]
     direct = edges.where("upstream != downstream").select(*pair).distinct()
-    paths = checkpoint(direct.withColumn("hops", F.lit(1)))
+    paths = _stored(direct.withColumn("hops", F.lit(1)))
     reach = 1
     while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
         extended = (
@@ -83,6 +91,6 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .select(*pair, (F.col("hops") + reach).alias("hops"))
         )
         shortest = paths.unionByName(extended).groupBy(*pair).agg(F.min("hops").alias("hops"))
-        paths = checkpoint(shortest)
+        paths = _stored(shortest)
         reach *= 2
     return paths

@@ -2,8 +2,9 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructField, StructType
 
 BROADCAST_BYTES = 8 << 20
 
@@ -12,8 +13,16 @@ _SALTS = 1024
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every executor."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= BROADCAST_BYTES
+
+    def size(field: StructField) -> Column:
+        value = F.col(field.name)
+        if isinstance(field.dataType, ArrayType | MapType | StructType):
+            value = F.to_json(value)
+        elif not isinstance(field.dataType, StringType | BinaryType):
+            return F.lit(8)
+        return F.zeroifnull(F.octet_length(value)) + 8
+
+    return (table.agg(F.sum(sum(map(size, table.schema)))).first()[0] or 0) <= BROADCAST_BYTES
 
 
 def salted_lookup(

@@ -21,8 +21,9 @@ from pyspark.sql.types import ArrayType, StructType
 SEGMENT_ROWS_SETTING = "spark.querytrail.segmentRows"
 DEFAULT_SEGMENT_ROWS = 60_000
 
-# This bounds the sample, and the summaries that are broadcast.
-MAX_SEGMENTS = 8_192
+# Segments are a few times as many as the session's shuffle partitions, which its owner sizes for
+# the data. The upper limit bounds the sample, and the summaries that are broadcast.
+MAX_SEGMENTS = 65_536
 SEGMENTS_PER_TASK = 4
 SAMPLES_PER_SEGMENT = 20
 

@@ -150,15 +150,12 @@ def sort_and_temp_spills(events: DataFrame) -> DataFrame:
 def heavy_statement_texts(events: DataFrame, one_in: int = 1_000) -> DataFrame:
     """The exact texts that make up at least one in ``one_in`` statements, with exact counts.
 
-    A frequent-items sketch over the texts' hashes names at most ``2 * one_in`` candidates and
-    misses none, so the long tail of rare texts is never shuffled.
+    Statements are first counted per hash bucket. A heavy text lies in a heavy bucket, of which
+    there are at most ``one_in``, so nearly all of the long tail of rare texts is never shuffled.
     """
-    hashed = events.select("query", F.xxhash64("query").alias("text_hash"))
-    candidates = hashed.freqItems(["text_hash"], 1 / (2 * one_in)).toDF("hashes")
-    candidates = candidates.select(F.explode("hashes").alias("text_hash"))
-    return (
-        hashed.join(F.broadcast(candidates), "text_hash", "left_semi")
-        .groupBy("query")
-        .agg(F.count("*").alias("executions"))
-        .where(F.col("executions") * one_in >= events.count())
-    )
+    is_heavy = F.col("executions") * one_in >= events.count()
+    executions = F.count("*").alias("executions")
+    hashed = events.select("query", F.pmod(F.xxhash64("query"), F.lit(64 * one_in)).alias("bucket"))
+    candidates = hashed.groupBy("bucket").agg(executions).where(is_heavy)
+    suspects = hashed.join(F.broadcast(candidates), "bucket", "left_semi")
+    return suspects.groupBy("query").agg(executions).where(is_heavy)

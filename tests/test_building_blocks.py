@@ -7,7 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from querytrail.operators import graphs, split_window
+from querytrail.operators import graphs, joins, split_window
 from querytrail.operators.intervals import MEETING, meetings
 from querytrail.operators.split_window import SplitWindow
 from tests.builders import as_dicts, columns_of, values
@@ -119,7 +119,9 @@ def distances(edges, start):
     return hops
 
 
-def test_components_of_a_shuffled_path_a_star_and_noise(spark):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_components_of_a_shuffled_path_a_star_and_noise(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     random = Random(2)
     pairs = [*pairwise(random.sample(range(100), 100)), *[(leaf, 140) for leaf in range(100, 140)]]
     pairs += [random.sample(range(200, 260), 2) for _ in range(30)]
