@@ -1,6 +1,8 @@
 """Live tables that put raw streams in order: repeats dropped, totals made into counters."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import utc_date
@@ -21,24 +23,33 @@ from querytrail.sources.stored_table import Batch, StoredTable
 from querytrail.streaming.jobs import LiveTable
 
 
-def events_once(feed: DataFrame, path: str, horizon: str | None = None) -> LiveTable:
-    """Store each event of an at-least-once feed once; only (source_id, seq) makes a repeat.
+class DistinctEvents(StoredTable):
+    """Some feed columns of each event, once; only (source_id, seq) makes a repeat.
 
-    By default every key is remembered for good. A ``horizon`` such as ``"7 days"`` bounds the
-    state, for feeds that never deliver a row that long after its arrival time.
+    A repeat has its original's arrival time, so a batch is checked only against the stored keys
+    of its own days and time span. There is no other state, and no repeat is too late.
     """
-    schema = struct_of(**FEED_TYPES, arrival_date=DATE)
-    table = StoredTable(feed.sparkSession, path, schema, partition_by="arrival_date")
-    feed = feed.select(*FEED_TYPES)
-    if horizon:
-        timed = feed.withColumn("arrival", F.timestamp_micros("arrival_utime"))
-        events = timed.withWatermark("arrival", horizon).dropDuplicatesWithinWatermark(
-            ["source_id", "seq"]
-        )
-    else:
-        events = feed.dropDuplicates(["source_id", "seq"])
-    dated = events.withColumn("arrival_date", utc_date(F.col("arrival_utime")))
-    return LiveTable(dated, table)
+
+    def __init__(self, spark: SparkSession, path: str, columns: Iterable[str]):
+        self._columns = list(dict.fromkeys(["source_id", "seq", "arrival_utime", *columns]))
+        types = {name: FEED_TYPES[name] for name in self._columns}
+        super().__init__(spark, path, struct_of(**types, arrival_date=DATE), "arrival_date")
+
+    def add(self, rows: DataFrame, batch: Batch) -> None:
+        """Append the events that are new. Copies within the batch collapse before the shuffle."""
+        arrival = F.col("arrival_utime")
+        events = rows.select(*self._columns, utc_date(arrival).alias("arrival_date"))
+        with cached(events):
+            span = events.agg(F.min(arrival), F.max(arrival), F.collect_set("arrival_date"))
+            first, last, days = span.fillna(0).first()
+            stored = self.read(map(str, days)).where(arrival.between(first, last))
+            self.append(events.distinct().join(stored, ["source_id", "seq"], "left_anti"), batch)
+
+
+def events_once(feed: DataFrame, path: str) -> LiveTable:
+    """Store each event of an at-least-once feed once."""
+    table = DistinctEvents(feed.sparkSession, path, FEED_TYPES)
+    return LiveTable(feed, table, table.add)
 
 
 class _LastTotals(StoredTable):

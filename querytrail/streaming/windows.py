@@ -1,8 +1,4 @@
-"""Time windows over the live feed, for dashboards and alerts.
-
-By default no event is too late to count. A ``lateness`` such as ``"2 days"`` lets Spark forget
-older windows, and drops the events that still arrive for them.
-"""
+"""Time windows over the live feed, for dashboards and alerts. No event is too late to count."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,70 +6,68 @@ from pyspark.sql import functions as F
 from querytrail.functions.clock import date_of
 from querytrail.functions.statements import fed_status
 from querytrail.operators.conform import dated_events
-from querytrail.sources.stored_table import StoredTable
+from querytrail.sources.stored_table import Batch, StoredTable
+from querytrail.streaming.cleaning import DistinctEvents
 from querytrail.streaming.jobs import LiveTable
 
+_WINDOW = ["window_start", "window_date"]
 
-def _timely_events(feed: DataFrame, lateness: str | None) -> DataFrame:
-    events = dated_events(feed)
-    return events.withWatermark("event_time", lateness) if lateness else events
 
+def _per_window(events: DataFrame, key: str, window: Column, **measures: Column) -> DataFrame:
+    totals = events.groupBy(key, window).agg(*[own.alias(name) for name, own in measures.items()])
+    start, day = F.col("window.start"), date_of("window.start")
+    return totals.select(key, start.alias("window_start"), *measures, day.alias("window_date"))
 
-def _window_table(counts: DataFrame, key: str, path: str, keep: Column) -> LiveTable:
-    """Store the counts of each window as they change, and show the newest that satisfy ``keep``."""
-    measures = [name for name in counts.columns if name not in (key, "window")]
-    windows = counts.select(
-        key,
-        F.col("window.start").alias("window_start"),
-        *measures,
-        date_of("window.start").alias("window_date"),
-    )
-    table = StoredTable(counts.sparkSession, path, windows.schema, partition_by="window_date")
-    keys = [key, "window_start", "window_date"]
 
-    def keep_newest(rows: DataFrame) -> DataFrame:
-        newest = [F.max_by(name, "statements").alias(name) for name in measures]
-        return rows.groupBy(*keys).agg(*newest)
+def load_windows(feed: DataFrame, path: str, lateness: str | None = None) -> LiveTable:
+    """Statements, failures and time used per server and minute.
 
-    return LiveTable(windows, table, table.append, keep_newest, keep, output_mode="update")
+    A ``lateness`` such as ``"2 days"`` lets Spark forget older windows, and drops the events that
+    still arrive for them.
+    """
+    events, seconds = dated_events(feed), F.zeroifnull("query_time_secs")
+    events = events.withWatermark("event_time", lateness) if lateness else events
+    measures = {
+        "statements": F.count("*"),
+        "failed": F.count_if(fed_status() != 0),
+        "total_secs": F.sum(seconds),
+        "max_secs": F.max(seconds),
+        "lock_secs": F.sum(F.zeroifnull("lock_time_secs")),
+    }
+    minutes = _per_window(events, "source_id", F.window("event_time", "1 minute"), **measures)
+    table = StoredTable(feed.sparkSession, path, minutes.schema, partition_by="window_date")
 
+    def keep_newest(rows: DataFrame) -> DataFrame:
+        newest = [F.max_by(name, "statements").alias(name) for name in measures]
+        return rows.groupBy("source_id", *_WINDOW).agg(*newest)
 
-def load_windows(feed: DataFrame, path: str, lateness: str | None = None) -> LiveTable:
-    """Statements, failures and time used per server and minute."""
-    seconds = F.zeroifnull("query_time_secs")
-    minutes = (
-        _timely_events(feed, lateness)
-        .groupBy("source_id", F.window("event_time", "1 minute"))
-        .agg(
-            F.count("*").alias("statements"),
-            F.count_if(fed_status() != 0).alias("failed"),
-            F.sum(seconds).alias("total_secs"),
-            F.max(seconds).alias("max_secs"),
-            F.sum(F.zeroifnull("lock_time_secs")).alias("lock_secs"),
-        )
-    )
-    return _window_table(minutes, "source_id", path, keep=F.lit(True))
+    return LiveTable(minutes, table, table.append, keep_newest, output_mode="update")
 
 
 def error_alerts(
-    feed: DataFrame,
-    path: str,
-    min_failures: int = 3,
-    min_percent: int = 20,
-    lateness: str | None = None,
+    feed: DataFrame, path: str, min_failures: int = 3, min_percent: int = 20
 ) -> LiveTable:
-    """The sliding ten-minute windows in which a schema fails often.
+    """The sliding ten-minute windows in which a schema fails often; repeated rows count once.
 
     An alert is withdrawn when late successes bring the rate back under ``min_percent``.
     """
-    windows = (
-        _timely_events(feed, lateness)
-        .select("source_id", "seq", "event_time", "schema", "status")
-        .dropDuplicates(["source_id", "seq", "event_time"])
-        .fillna({"schema": ""})
-        .groupBy("schema", F.window("event_time", "10 minutes", "5 minutes"))
-        .agg(F.count("*").alias("statements"), F.count_if(fed_status() != 0).alias("failures"))
-    )
+    columns = ["source_id", "seq", "arrival_utime", "query_start_utime", "schema", "status"]
+    seen = DistinctEvents(feed.sparkSession, f"{path}/_events", columns)
+    measures = {"statements": F.count("*"), "failures": F.count_if(fed_status() != 0)}
+
+    def counted(events: DataFrame) -> DataFrame:
+        window = F.window("event_time", "10 minutes", "5 minutes")
+        return _per_window(dated_events(events).fillna(""), "schema", window, **measures)
+
+    def added_up(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("schema", *_WINDOW).agg(*[F.sum(n).alias(n) for n in measures])
+
+    def apply(rows: DataFrame, batch: Batch) -> None:
+        seen.add(rows, batch)
+        table.append(counted(seen.read_batch(batch)), batch)
+        seen.compact()
+
+    table = StoredTable(seen.spark, path, counted(feed).schema, partition_by="window_date")
     failures = F.col("failures")
     is_alert = (failures >= min_failures) & (failures * 100 >= F.col("statements") * min_percent)
-    return _window_table(windows, "schema", path, keep=is_alert)
+    return LiveTable(feed.select(columns), table, apply, added_up, shown=is_alert)

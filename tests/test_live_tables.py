@@ -154,7 +154,7 @@ def test_a_lateness_bound_closes_old_windows(after_landing):
     assert values(after_landing(bounded, late), "statements") == [1, 2]
 
 
-def test_repeats_within_a_horizon_are_dropped(after_landing):
-    bounded = partial(cleaning.events_once, horizon="1 day")
-    after_landing(bounded, [feed_row(1)])
-    assert values(after_landing(bounded, [feed_row(1), feed_row(2)]), "seq") == [1, 2]
+def test_a_repeat_is_not_stored_again_however_late_it_comes(spark, tmp_path, after_landing):
+    after_landing(cleaning.events_once, [feed_row(1), feed_row(2, arrival_utime=2 * NOON)])
+    after_landing(cleaning.events_once, [feed_row(1), feed_row(3), feed_row(3)])
+    assert values(spark.read.parquet(str(tmp_path / "live")), "seq") == [1, 2, 3]
