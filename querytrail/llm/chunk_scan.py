@@ -32,14 +32,21 @@ def scan(run: Run, chunks: np.ndarray, state: int) -> tuple[int, np.ndarray]:
 
     # An entry of a map is a chunk and a state in one number; it leads to one of the next chunk.
     entries, successors, outputs = [], [], []
+
+    def unknown(wanted: np.ndarray) -> np.ndarray:
+        wanted = np.unique(wanted[wanted >> 32 < count])
+        return wanted[_places(np.concatenate(entries), wanted) < 0]
+
     while len(new):
         exits, output = run(_by_step(chunks[new >> 32]), new & _STATE)
         handed_over = (new >> 32) + 1 << 32 | exits
         entries.append(new)
         successors.append(handed_over)
         outputs.append(output)
-        new = handed_over[handed_over >> 32 < count]
-        new = np.unique(new[_places(np.concatenate(entries), new) < 0])
+        # A state that outlasts a chunk may outlast many, so it is tried ever further ahead.
+        new = unknown(handed_over)
+        reach = min(1 << len(entries) - 1, count // (len(new) + 1) + 1)
+        new = unknown(np.add.outer(new, np.arange(reach) << 32).ravel())
 
     successor = np.concatenate(successors)
     jump, path = _places(np.concatenate(entries), successor), np.zeros(1, np.int64)

@@ -126,21 +126,21 @@ class _Lattice:
         reached, both taken relative to the best path. Each comes as (place, length, ids) edits.
         """
         starts, ends = self._starts[words].tolist(), self.ends[words].tolist()
-        best = [tuple(self.ids[self.id_bounds[w] : self.id_bounds[w + 1]].tolist()) for w in words]
+        best = [self.ids[self.id_bounds[w] : self.id_bounds[w + 1]].tolist() for w in words]
         newest_first = count(0, -1)
         agenda = [(0.0, 0, len(words) - 1, ends[-1], (), [])] if words else []
         while agenda:
-            loss, _, word, node, ids, edits = heapq.heappop(agenda)
+            loss, _, word, node, chain, edits = heapq.heappop(agenda)
             if node == starts[word]:
-                if ids != best[word]:
-                    edits = [(places[word], len(best[word]), list(ids)), *edits]
+                if (ids := _unchained(chain)) != best[word]:
+                    edits = [(places[word], len(best[word]), ids), *edits]
                 if word == 0:
                     yield from [(loss, edits)] if edits else []
                     continue
-                word, node, ids = word - 1, ends[word - 1], ()
+                word, node, chain = word - 1, ends[word - 1], ()
             reachable = loss + self.forward.item(node)
             for score, length, piece in self._arrivals(node):
-                extended = (word, node - length, (piece, *ids), edits)
+                extended = (word, node - length, (piece, chain), edits)
                 heapq.heappush(agenda, (reachable - score, next(newest_first), *extended))
 
     def _arrivals(self, node: int) -> Iterator[tuple[float, int, int]]:
@@ -185,3 +185,12 @@ class _Lattice:
         self.id_bounds = np.append(np.searchsorted(nodes, self._starts), len(nodes))
         losses = self.forward[nodes] - self._runner_up[nodes]
         self.regrets = np.minimum.reduceat(losses, self.id_bounds[:-1])
+
+
+def _unchained(chain: tuple) -> list[int]:
+    """The ids in nested (id, rest) pairs, which let hypotheses share what they have in common."""
+    ids = []
+    while chain:
+        piece, chain = chain
+        ids.append(piece)
+    return ids

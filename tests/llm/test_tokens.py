@@ -38,7 +38,7 @@ def test_counts_of_a_realistic_corpus(spark, sample_dir, library_counts):
 
 
 def test_counts_of_odd_and_very_long_texts(spark, piece_model, library_counts):
-    texts = [*ODD_TEXTS, prose(1, 400_000), " " * 5001, "=" * 7001, "x" + "=" * 7001]
+    texts = [*ODD_TEXTS, prose(1, 400_000), " " * 300_001, "x" + "=" * 300_001]
     counted = add_token_counts(documents(spark, texts), piece_model).drop("text")
     assert [row.n_tokens for row in by_id(counted)] == library_counts(texts)
 
