@@ -26,9 +26,10 @@ from querytrail.llm.frames import hash_fraction
 from querytrail.llm.kd_tree import KdTree
 from querytrail.sources.files import checkpoint, distribute_library
 
-MAX_CELLS = 1 << 15
-SAMPLE_PER_CELL = 32
+MAX_REGIONS = 1 << 15
+SAMPLE_PER_REGION = 32
 
+_LEAST_CELLS = 8
 _LEAF_POINTS = 128
 # So many numbers, at most, are in one of the matrices that a block of queries needs.
 _NUMBERS_AT_ONCE = 1 << 21
@@ -51,8 +52,8 @@ def nearest_neighbours(
     hold a null or non-finite component, take no part. Of rows that share an id, the least vector
     counts. Shorter vectors are padded with zeros.
 
-    Cells hold about ``cell_rows`` vectors until there are ``MAX_CELLS`` of them, and are fitted
-    on ``SAMPLE_PER_CELL`` projected vectors each.
+    A task holds about ``cell_rows`` vectors at a time. The top of the tree has at most
+    ``MAX_REGIONS`` leaves, and is fitted on ``SAMPLE_PER_REGION`` projected vectors for each.
     """
     spark = vectors.sparkSession
     distribute_library(spark)
@@ -64,7 +65,7 @@ def nearest_neighbours(
 
     directions = np.random.default_rng(0).standard_normal((max(width, query_width), projections))
     space = _Space(directions, chi_square_quantile(confidence, projections), k)
-    cells = max(rows / cell_rows, min(spark.sparkContext.defaultParallelism, 8))
+    cells = max(rows / cell_rows, _LEAST_CELLS)
     index = spark.sparkContext.broadcast((space, _fit_cells(vectors, rows, cells, space)))
 
     def routed(points: DataFrame, route) -> DataFrame:
@@ -127,6 +128,20 @@ class _Space:
         return np.ascontiguousarray(points.T)
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """The top of the tree. Each of its leaves is a region, dealt by hash into ``shares`` cells."""
+
+    regions: KdTree
+    shares: int
+
+    def of(self, points: np.ndarray, ties: np.ndarray) -> np.ndarray:
+        return self.regions.leaf_of(points, ties) * self.shares + ties % self.shares
+
+    def squared_gaps(self, points: np.ndarray) -> np.ndarray:
+        return np.repeat(self.regions.squared_gaps(points), self.shares, axis=1)
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
@@ -140,38 +155,39 @@ def _closest(found: DataFrame, k: int) -> DataFrame:
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 
 
-def _fit_cells(vectors: DataFrame, rows: int, cells: float, space: _Space) -> KdTree:
+def _fit_cells(vectors: DataFrame, rows: int, cells: float, space: _Space) -> _Cells:
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = pa.array(space.project(space.vectors(batch)).tolist(), pa.list_(pa.float64()))
             yield pa.record_batch({"tie": batch["tie"], "point": points})
 
-    depth = math.ceil(math.log2(min(cells, MAX_CELLS)))
-    size, draw = SAMPLE_PER_CELL << depth, hash_fraction("vec_id", F.lit("sample"))
+    depth = math.ceil(math.log2(min(cells, MAX_REGIONS)))
+    size, draw = SAMPLE_PER_REGION << depth, hash_fraction("vec_id", F.lit("sample"))
     drawn = vectors.where(draw < size / rows).withColumn("tie", F.xxhash64("vec_id"))
     sample = drawn.mapInArrow(project, "tie long, point array<double>")
     sample = sample.orderBy("tie").limit(2 * size).toArrow()
     points = flat_lists(sample["point"])[0].reshape(-1, space.directions.shape[1])
     depth = min(depth, max(len(points).bit_length() - 1, 0))
-    return KdTree.build(points, sample["tie"].to_numpy(), depth)
+    regions = KdTree.build(points, sample["tie"].to_numpy(), depth)
+    return _Cells(regions, math.ceil(cells / regions.leaves))
 
 
 def _to_own_cell(
-    batches: Iterator[pa.RecordBatch], space: _Space, cells: KdTree
+    batches: Iterator[pa.RecordBatch], space: _Space, cells: _Cells
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        own = cells.leaf_of(space.project(space.vectors(batch)), batch["tie"].to_numpy())
+        own = cells.of(space.project(space.vectors(batch)), batch["tie"].to_numpy())
         yield batch.drop_columns("tie").append_column("cell", pa.array(own))
 
 
 def _to_other_cells(
-    batches: Iterator[pa.RecordBatch], space: _Space, cells: KdTree
+    batches: Iterator[pa.RecordBatch], space: _Space, cells: _Cells
 ) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, cells.leaves * len(space.directions)):
+    for block in _blocks(batches, cells.regions.leaves * cells.shares * len(space.directions)):
         points = space.project(space.vectors(block))
         reach = space.stretch * np.square(block["radius"].to_numpy())
         is_open = cells.squared_gaps(points) <= reach[:, None]
-        is_open[np.arange(len(points)), cells.leaf_of(points, block["tie"].to_numpy())] = False
+        is_open[np.arange(len(points)), cells.of(points, block["tie"].to_numpy())] = False
         query, cell = np.nonzero(is_open)
         yield block.drop_columns("tie").take(query).append_column("cell", pa.array(cell))
 

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from querytrail.llm import jobs
+from querytrail.llm import jobs, neighbours
 from querytrail.llm.kd_tree import KdTree
 from querytrail.llm.neighbours import chi_square_quantile, nearest_neighbours
 from tests.llm.corpus import with_clashing_columns
@@ -36,8 +36,11 @@ def test_the_job_on_realistic_embeddings(spark, sample_dir):
     assert recall(found, vectors, range(0, len(rows), 100)) >= 0.9
 
 
-@pytest.mark.parametrize("clusters", [1, 40])
-def test_recall_over_many_cells_with_a_third_of_the_vectors_equal(spark, clusters):
+@pytest.mark.parametrize(("clusters", "regions"), [(1, 64), (40, 64), (40, 4)])
+def test_recall_over_many_cells_with_a_third_of_the_vectors_equal(
+    spark, monkeypatch, clusters, regions
+):
+    monkeypatch.setattr(neighbours, "MAX_REGIONS", regions)
     draw = np.random.default_rng(1)
     centres = 5 * draw.standard_normal((clusters, 32))
     vectors = centres[draw.integers(clusters, size=6000)] + draw.standard_normal((6000, 32))
