@@ -217,13 +217,10 @@ def marker_round_trip(
     spark: SparkSession, data_dir: str, pattern: str = "%canary_marker%"
 ) -> DataFrame:
     """Ship the feed over both transports and find the marker statements in each archive."""
-    feed = read_checked(spark, data_dir, "statement_feed")
 
     def deliver(settings: Settings) -> Archive:
-        target = scratch_folder(spark, settings.transport)
-        spool = SpoolSender(f"{target}/spool")
-        delivery = Delivery(spark, target, settings, sender=spool, stop_on_failure=True)
-        delivery.flush(feed, Batch("feed"))
+        spool = SpoolSender(scratch_folder(spark, "spool"))
+        delivery = _ship_feed(spark, data_dir, settings, sender=spool, stop_on_failure=True)
         if settings.transport == HTTP:
             delivery.archive.append_events(http.spooled_events(delivery.http.receipts(), spool))
         return delivery.archive

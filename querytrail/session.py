@@ -46,6 +46,8 @@ def create_session(options: dict[str, str] | None = None) -> SparkSession:
         # Fused into one method, the code for whole events is too large for the JVM to compile
         # promptly and runs up to four times slower. Narrower plans stay fused.
         "spark.sql.codegen.maxFields": "26",
+        # Batches are cached for a moment only, which does not repay compressing them.
+        "spark.sql.inMemoryColumnarStorage.compressed": "false",
     }
     builder = SparkSession.builder.appName("querytrail").config(map=defaults | (options or {}))
     return prepare(builder.getOrCreate())
@@ -61,7 +63,9 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block runs. What one of them loses is computed again."""
+    was_cached = rows.is_cached
     try:
-        yield rows.persist()
+        yield rows if was_cached else rows.persist()
     finally:
-        rows.unpersist()
+        if not was_cached:
+            rows.unpersist()

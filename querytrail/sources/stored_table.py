@@ -127,7 +127,10 @@ class StoredTable:
         writer = self.own_columns(rows).write.options(**options)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.parquet(path, partitionBy=self.partition_by)
-        return self._folders_in(path.rpartition("/")[2])
+        folders = self._folders_in(path.rpartition("/")[2])
+        if not folders:
+            files.discard(self.spark, path)
+        return folders
 
     def commit(
         self,

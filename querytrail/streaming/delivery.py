@@ -49,6 +49,8 @@ logger = logging.getLogger(__name__)
 
 PENDING_SCHEMA = struct_of(**ROUTE_TYPES, error=STRING, **CAPTURED_TYPES)
 
+_EVENTS_PER_TASK = 4_000
+
 
 class Delivery:
     """Delivers batches of feed rows under one set of settings for all servers.
@@ -228,6 +230,8 @@ class Delivery:
         events = events.where((F.col("transport") == transport) & (has_address == route.addressed))
         if not route.addressed:
             return events.withColumn("error", F.lit(f"the {transport} transport has no address"))
+        if transport == HTTP:
+            events = _spread(events, route.events)
         sink = ({NATIVE: self.columnar, HTTP: self.http} | self._other_sinks)[transport]
         try:
             return sink.send(events, batch, settings)
@@ -276,9 +280,15 @@ def ship(feed: DataFrame, target: str, settings: Settings, **options) -> StreamJ
 
 
 def _routes_in(rows: DataFrame, *more: str) -> list[Row]:
-    """The few combinations of transport and having an address that some rows take."""
+    """The few combinations of transport and having an address that some rows take, counted."""
     addressed = (F.col("address") != "").alias("addressed")
-    return rows.select("transport", addressed, *more).distinct().collect()
+    return rows.groupBy("transport", addressed, *more).agg(F.count("*").alias("events")).collect()
+
+
+def _spread(events: DataFrame, count: int) -> DataFrame:
+    """A middling batch may be a single file split, though encoding it is work for several tasks."""
+    tasks, cores = count // _EVENTS_PER_TASK, events.sparkSession.sparkContext.defaultParallelism
+    return events.repartition(min(tasks, cores), "event_time") if 1 < tasks < 8 * cores else events
 
 
 def _parts(rows: DataFrame, batch: Batch, limit: int | None) -> Iterator[tuple[Batch, DataFrame]]:

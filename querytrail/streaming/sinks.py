@@ -79,7 +79,8 @@ class ColumnarSink:
 class OwnArchivesSink(ColumnarSink):
     """Appends each event to the archive of its own address, database and table.
 
-    Events also carry their ``compression`` and ``batch_max``. A failing target holds up no other.
+    Events also carry their ``compression``. A file mixes servers, so the service's own
+    ``batch_max`` bounds it. A failing target holds up no other.
     """
 
     _TARGET = ("address", "sink_database", "sink_table")
@@ -89,18 +90,18 @@ class OwnArchivesSink(ColumnarSink):
         return self._open((settings.sink_host, *names))
 
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> DataFrame | None:
-        targets = events.groupBy(F.struct(*self._TARGET).alias("names")).agg(
-            F.collect_set("compression").alias("compressions"),
-            F.min("batch_max").alias("batch_max"),
-        )
-        sends = [partial(self._send_to, target, events, batch) for target in targets.collect()]
+        by_target = events.groupBy(F.struct(*self._TARGET).alias("names"))
+        targets = by_target.agg(F.collect_set("compression").alias("compressions")).collect()
+        sends = [partial(self._send_to, own, events, batch, settings.batch_max) for own in targets]
         failed = [rows for own in run_together(self._spark, *sends) for rows in own]
         return reduce(DataFrame.union, failed) if failed else None
 
     def holds(self, batch: Batch, settings: Settings) -> bool:
         return True
 
-    def _send_to(self, target: Row, events: DataFrame, batch: Batch) -> list[DataFrame]:
+    def _send_to(
+        self, target: Row, events: DataFrame, batch: Batch, batch_max: int
+    ) -> list[DataFrame]:
         archive, failed = self._open(tuple(target.names)), []
         for column, name in zip(self._TARGET, target.names):
             events = events.where(F.col(column) == name)
@@ -108,7 +109,7 @@ class OwnArchivesSink(ColumnarSink):
             own = events.where(F.col("compression") == compression)
             own_batch = batch._replace(writer=f"{batch.writer}-codec{compression}")
             try:
-                _append(archive, own, own_batch, compression, target.batch_max)
+                _append(archive, own, own_batch, compression, batch_max)
             except Exception as failure:
                 if archive.holds(own_batch):
                     raise
