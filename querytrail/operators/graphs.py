@@ -36,7 +36,7 @@ def follow_to_roots(parents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
                 "done": F.coalesce("next.done", F.lit(True)),
             }
         )
-        links = _stored(links.where("done").unionByName(advanced.drop("next")).hint("rebalance"))
+        links = _stored(links.where("done").unionByName(advanced.drop("next")))
     return links.drop("done")
 
 
