@@ -20,7 +20,7 @@ from querytrail.llm.arrays import bounded_slices, bounds_of, ranges, run_bounds,
 from querytrail.llm.frames import map_texts
 from querytrail.llm.pigeonhole import Scheme, fit_scheme, unpack_bits
 from querytrail.operators.graphs import connected_components
-from querytrail.operators.joins import salted_lookup
+from querytrail.operators.joins import lookup
 from querytrail.sources.files import checkpoint, distribute_library, unique_name
 
 _BUCKET = ["part", "key"]
@@ -70,15 +70,20 @@ def near_duplicate_groups(
     """
     prints = add_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text")
     prints = checkpoint(prints)
-    distinct = checkpoint(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
+    least_id = F.min("least_id").alias("least_id")
+    copies = prints.toDF("least_id", "fingerprint").groupBy("fingerprint")
+    distinct = checkpoint(copies.agg(least_id, F.count("*").alias("copies")))
     roots = connected_components(hamming_links(distinct, max_distance)).toDF("fingerprint", "root")
-    members = distinct.join(roots, "fingerprint", "left")
+
+    # Most documents are alone in their group, and need no label but their own id.
+    linked = roots.union(roots.select("root", "root").distinct())
+    members = distinct.join(linked, "fingerprint", "left").where("root IS NOT NULL OR copies > 1")
     members = checkpoint(members.withColumn("root", F.coalesce("root", "fingerprint")))
-    names = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    named = salted_lookup(members, names, ["root"], "fingerprint")
-    labels = named.select("fingerprint", "component_id")
-    groups = salted_lookup(prints, labels, ["fingerprint"], "doc_id")
-    return groups.select("doc_id", "fingerprint", "component_id")
+    names = members.groupBy("root").agg(least_id)
+    labels = lookup(members.select("fingerprint", "root"), names, ["root"], spread_by="fingerprint")
+    groups = lookup(prints, checkpoint(labels.drop("root")), ["fingerprint"], spread_by="doc_id")
+    component_id = F.coalesce("least_id", "doc_id").alias("component_id")
+    return groups.select("doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
@@ -158,7 +163,7 @@ def _in_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
         visits("stored", F.sequence(row * width, row * width + width - 1)),
         visits("probing", F.sequence(column, column + (height - 1) * width, width)),
     )
-    sized = salted_lookup(entries, grids, _BUCKET, "fingerprint")
+    sized = lookup(entries, grids, _BUCKET, spread_by="fingerprint")
     tiled = sized.select(*_BUCKET, "fingerprint", F.inline(places))
     return tiled.withColumn("probing", ~F.col("stored"))
 
