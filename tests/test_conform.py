@@ -14,7 +14,7 @@ from querytrail.reports.feed import validate_feed
 from querytrail.reports.search import audit_counters
 from querytrail.schema import TABLE_SCHEMAS
 from querytrail.settings import RANGES, Settings, SettingsFile
-from querytrail.sources.tables import ingest_events
+from querytrail.sources.tables import FEED_FILE, ingest_events, require_feed_files
 from tests.builders import ABSENT, NOON, as_dicts, event_row, events_of, feed_of, feed_row, values
 
 
@@ -125,9 +125,11 @@ def test_feeds_are_read_from_any_file_format(spark, tmp_path, file_format):
     texts = {name: "é, 'a'" for name, absent in ABSENT.items() if absent == ""}
     rows = [feed_row(1, **texts)]
     feed_of(spark, rows).write.format(file_format).save(str(tmp_path / "feed"))
-    assert as_dicts(ingest_events(spark, str(tmp_path / "feed"), file_format)) == rows
+    feed = ingest_events(spark, str(tmp_path / "feed"), file_format)
+    require_feed_files(feed)
+    assert as_dicts(feed.drop(FEED_FILE)) == rows
     stream = ingest_events(spark, str(tmp_path / "feed"), file_format, streaming=True)
-    assert stream.isStreaming and stream.schema == TABLE_SCHEMAS["statement_feed"]
+    assert stream.isStreaming and stream.drop(FEED_FILE).schema == TABLE_SCHEMAS["statement_feed"]
 
 
 def test_overflow_drops_the_newest(spark):
