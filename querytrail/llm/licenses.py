@@ -1,12 +1,13 @@
 """Licence scans: the Dice coefficient of word bigrams between passages and templates.
 
-The scan is one projection of built-in functions, without a shuffle. Each line, each paragraph
-and the whole text is a passage. With s bigrams of which k occur in any template, a passage can
-share at most min(k, t) with a template of t bigrams. These size bounds leave few candidates.
+The scan is one projection of built-in functions, without a shuffle. With s bigrams of which k
+occur in any template, a passage can share at most min(k, t) with a template of t bigrams. These
+size bounds prune the templates twice: for the text as a whole, which mostly leaves none, and then
+for each of its passages.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ MAX_TEMPLATE_CHARACTERS = 8 << 20
 
 _COPYRIGHT_LINE = r"(?m)^\W{0,8}(?:copyright|©|\(c\))[ (c)©]*\d{4}.*?(?=all rights reserved|$)"
 _ADDRESS = r"https?://\S+"
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = r"\n|[.!?]\s"
 
 
 def scan_licenses(
@@ -26,7 +29,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``: each licence whose template is the closest to some passage of the text.
 
-    They come with their highest ``dice``, which is at least ``min_dice``, best first and then
+    A passage is a sentence, a line, a paragraph, the whole text, or a longest run of sentences
+    in each of which at least half of the bigrams occur in templates.
+
+    Licences come with their highest ``dice``, which is at least ``min_dice``, best first and then
     by name; ties between templates also go by name. ``license`` and ``dice`` repeat the first.
     A text without a match, be it null or empty, has an empty list and nulls.
     """
@@ -36,27 +42,37 @@ def scan_licenses(
     table = F.from_json(
         F.lit(json.dumps(compiled)), "array<struct<license: string, bigrams: array<string>>>"
     )
-    # Bigrams hold only letters, digits and a space, so they need no escaping.
-    listed = ", ".join(f"'{bigram}'" for own in compiled for bigram in own["bigrams"]) or "NULL"
-    smallest = min((len(own["bigrams"]) for own in compiled), default=0)
+    vocabulary = {bigram for own in compiled for bigram in own["bigrams"]}
+    is_known = _member_of(vocabulary)
+    opens_known = _member_of(bigram.partition(" ")[0] for bigram in vocabulary)
+
+    def candidates(text: Column) -> Column:
+        def held_by(known: Column) -> Column:
+            def suffices(shared: Column, template: Column) -> Column:
+                return _dice(shared, shared, template) >= min_dice
+
+            sized = F.filter(table, lambda own: suffices(_most_shared(known, own), own))
+            return F.filter(sized, lambda own: suffices(_shared(known, own), own))
 
-    def matches(passage: Column) -> Column:
-        size, known = passage["size"], passage["known"]
+        return let(F.array_distinct(F.filter(_pairs(text, opens_known), is_known)), held_by)
 
-        def dice(shared: Column, template_size: Column) -> Column:
-            return 2 * shared / F.greatest(size + template_size, F.lit(1))
+    def measured(passage: Column) -> Column:
+        def measures(own: Column) -> Column:
+            return F.struct(F.size(own).alias("size"), F.filter(own, is_known).alias("known"))
 
-        def could_match(template_size: Column) -> Column:
-            return dice(F.least(F.size(known), template_size), template_size) >= min_dice
+        return let(word_bigrams(passage), measures)
 
-        def scored(template: Column) -> Column:
-            shared = F.size(F.array_intersect(template["bigrams"], known))
-            rank = -dice(shared, F.size(template["bigrams"]))
-            return F.struct(rank.alias("rank"), template["license"].alias("license"))
+    def is_legal(sentence: Column) -> Column:
+        return let(measured(sentence), lambda own: 2 * F.size(own["known"]) >= own["size"])
 
-        candidates = F.filter(table, lambda template: could_match(F.size(template["bigrams"])))
-        most_hopeful_size = F.greatest(F.size(known), F.lit(smallest))
-        return F.when(could_match(most_hopeful_size), F.array_min(F.transform(candidates, scored)))
+    def matches(text: Column) -> Column:
+        def among(hopeful: Column) -> Column:
+            passages = F.transform(_passages(text, is_legal), measured)
+            closest = F.transform(passages, lambda passage: _closest(passage, hopeful, min_dice))
+            close = F.filter(closest, lambda match: -match["rank"] >= min_dice)
+            return F.when(F.size(hopeful) > 0, F.sort_array(close)).otherwise(F.array())
+
+        return let(candidates(text), among)
 
     def summary(found: Column) -> Column:
         def is_first(match: Column, index: Column) -> Column:
@@ -68,13 +84,7 @@ def scan_licenses(
         licenses = F.transform(F.filter(found, is_first), lambda match: F.struct(*named(match)))
         return F.struct(*named(F.get(found, 0)), licenses.alias("licenses"))
 
-    known_bigrams = F.expr(
-        "transform(licenses, own -> struct(size(own) AS size,"
-        f" filter(own, bigram -> bigram IN ({listed})) AS known))"
-    )
-    passages = docs.withColumn("licenses", F.transform(_passages(text_or_empty()), word_bigrams))
-    found = F.filter(F.transform(known_bigrams, matches), lambda match: -match["rank"] >= min_dice)
-    return with_fields(passages, let(F.sort_array(found), summary))
+    return with_fields(docs, let(let(normalize(text_or_empty()), matches), summary))
 
 
 def normalize(text: Column) -> Column:
@@ -85,20 +95,56 @@ def normalize(text: Column) -> Column:
 
 def word_bigrams(text: Column) -> Column:
     """The distinct pairs of consecutive words, a word being a run of letters and digits."""
+    return F.array_distinct(_pairs(text))
+
+
+def _pairs(text: Column, is_wanted: Callable[[Column], Column] = lambda _: F.lit(True)) -> Column:
+    """Each wanted word together with the next one."""
+
+    def paired(words: Column) -> Column:
+        def pair(word: Column, at: Column) -> Column:
+            return F.when(is_wanted(word), F.concat(word, F.lit(" "), F.get(words, at + 1)))
+
+        return F.filter(F.transform(words, pair), lambda own: own.isNotNull())
+
+    return let(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), paired)
+
+
+def _passages(text: Column, is_legal: Callable[[Column], Column]) -> Column:
+    sentences = F.split(text, _SENTENCE_END)
+    legal = F.transform(sentences, lambda own: F.when(is_legal(own), own).otherwise("\n"))
+    runs = F.split(F.array_join(legal, " "), "\n")
+    layout = [F.array(text), F.split(text, _PARAGRAPH_END), F.split(text, "\n")]
+    return F.array_distinct(F.concat(*layout, sentences, runs))
+
+
+def _closest(passage: Column, templates: Column, min_dice: float) -> Column:
+    """The best of the templates that a passage's size bounds allow; ``rank`` is minus its Dice."""
+    size, known = passage["size"], passage["known"]
+
+    def scored(template: Column) -> Column:
+        rank = -_dice(_shared(known, template), size, template)
+        return F.struct(rank.alias("rank"), template["license"].alias("license"))
+
+    sized = F.filter(templates, lambda own: _dice(_most_shared(known, own), size, own) >= min_dice)
+    return F.array_min(F.transform(sized, scored))
+
+
+def _dice(shared: Column, size: Column, template: Column) -> Column:
+    return 2 * shared / (size + F.size(template["bigrams"]))
+
 
-    def pairs(words: Column) -> Column:
-        later = F.slice(words, 2, F.size(words))
-        return F.transform(later, lambda word, at: F.concat(F.get(words, at), F.lit(" "), word))
+def _shared(bigrams: Column, template: Column) -> Column:
+    return F.size(F.array_intersect(template["bigrams"], bigrams))
 
-    return F.array_distinct(let(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0), pairs))
 
+def _most_shared(bigrams: Column, template: Column) -> Column:
+    return F.least(F.size(template["bigrams"]), F.size(bigrams))
 
-def _passages(text: Column) -> Column:
-    def split(whole: Column) -> Column:
-        paragraphs = F.split(whole, r"\n[^\p{L}\p{N}\n]*+\n")
-        return F.concat(F.array(whole), paragraphs, F.split(whole, "\n"))
 
-    return F.array_distinct(let(normalize(text), split))
+def _member_of(values: Iterable[str]) -> Callable[[Column], Column]:
+    listed = [F.lit(value) for value in sorted(set(values))]
+    return lambda value: value.isin(listed)
 
 
 def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:

@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 import pytest
 
@@ -17,11 +17,19 @@ def bigrams(text):
 
 
 TEMPLATE_BIGRAMS = [(name, bigrams(text)) for name, text in TEMPLATES]
+KNOWN = {bigram for _, own in TEMPLATE_BIGRAMS for bigram in own}
+
+
+def passages(text):
+    sentences = re.split(r"\n|[.!?]\s", text, flags=re.ASCII)
+    runs = groupby(sentences, lambda own: 2 * len(bigrams(own) & KNOWN) >= len(bigrams(own)))
+    legal = [" ".join(run) for is_legal, run in runs if is_legal]
+    return {text, *re.split(r"\n[^\w\n]*\n", text), *text.split("\n"), *sentences, *legal}
 
 
 def by_brute_force(text, min_dice):
     best = {}
-    for own in map(bigrams, {text, *re.split(r"\n[^\w\n]*\n", text), *text.split("\n")}):
+    for own in map(bigrams, passages(text)):
         scored = [(-2 * len(own & its) / (len(own) + len(its)), n) for n, its in TEMPLATE_BIGRAMS]
         rank, name = min(scored)
         if -rank >= min_dice:
@@ -59,6 +67,21 @@ def test_spelling_markup_and_copyright_holders_make_no_difference(spark):
     assert found == [("MIT", 1), ("MIT", 1), ("LicenseRef-All-Rights-Reserved", 1)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", " "])
+def test_every_template_is_found_in_the_middle_of_a_long_text(spark, line_end):
+    texts = [f"{prose(1, 400)}.\n{text}.\n{prose(2, 400)}" for _, text in TEMPLATES]
+    docs = documents(spark, [text.replace("\n", line_end) for text in texts])
+    assert [row.license for row in by_id(scan_licenses(docs))] == [name for name, _ in TEMPLATES]
+
+
+def test_talk_about_licences_is_no_licence(spark):
+    texts = [
+        "We argued for hours about whether the tool should be released under the MIT License.",
+        "They had all rights. Reserved seats were licensed under the old rules.",
+    ]
+    assert [row.licenses for row in by_id(scan_licenses(documents(spark, texts)))] == [[], []]
+
+
 def test_own_templates_and_ties(spark):
     docs = documents(spark, ["It's for our eyes only"])
     templates = [("b", "it's for our eyes only"), ("a", "IT'S FOR OUR EYES ONLY!"), ("c", "")]
