@@ -19,34 +19,42 @@ def _position(percent: int) -> Column:
 
 
 def exact_percentiles(
-    events: DataFrame, keys: Sequence[str], percents: Mapping[str, int]
+    events: DataFrame, keys: Sequence[str], percents: Mapping[str, int], **means: str
 ) -> DataFrame:
     """Per group, ``executions`` and the named nearest-rank percentiles of ``query_time_secs``.
 
     Equal durations are counted before the shuffle. A coarse histogram then tells which band
-    holds each wanted rank, and only the values in those bands are put in order.
+    holds each wanted rank, and only the values in those bands are put in order. ``means``
+    names columns without nulls whose means are taken along the way.
     """
     seconds = F.col("query_time_secs")
     band = F.floor(F.log2(1 + seconds * SECOND) * _BANDS_PER_DOUBLING)
-    counts = events.groupBy(*keys, "query_time_secs").count().withColumn("band", band)
+    sums = [F.sum(F.col(column).cast("double")).alias(name) for name, column in means.items()]
+    counts = events.groupBy(*keys, "query_time_secs").agg(F.count("*").alias("count"), *sums)
+    counts = counts.withColumn("band", band)
 
     group = Window.partitionBy(*keys)
-    bands = counts.groupBy(*keys, "band").agg(F.sum("count").alias("in_band"))
+    bands = counts.groupBy(*keys, "band").agg(
+        F.sum("count").alias("in_band"), *[F.sum(name).alias(name) for name in means]
+    )
+    executions = F.sum("in_band").over(group)
     bands = bands.withColumns(
         {
             "below": F.sum("in_band").over(group.orderBy("band")) - F.col("in_band"),
-            "executions": F.sum("in_band").over(group),
+            "executions": executions,
+            **{name: F.sum(name).over(group) / executions for name in means},
         }
     )
     holds_a_rank = [
         (_position(percent) - F.col("below")).between(1, F.col("in_band"))
         for percent in percents.values()
     ]
-    wanted = counts.join(bands.where(reduce(operator.or_, holds_a_rank)), [*keys, "band"])
+    wanted_bands = bands.where(reduce(operator.or_, holds_a_rank))
+    wanted = counts.drop(*means).join(wanted_bands, [*keys, "band"])
 
     in_band = Window.partitionBy(*keys, "band").orderBy(seconds)
     ranked = wanted.withColumn("reached", F.col("below") + F.sum("count").over(in_band))
-    return ranked.groupBy(*keys, "executions").agg(
+    return ranked.groupBy(*keys, "executions", *means).agg(
         *[
             F.min(F.when(F.col("reached") >= _position(percent), seconds)).alias(name)
             for name, percent in percents.items()

@@ -48,12 +48,10 @@ def latency_regressions(events: DataFrame, factor: int = 2, min_executions: int
     successes = events.where("status = 0 AND digest_hash != ''").withColumn(
         "week_start", week_start(event_date())
     )
-    examined = successes.groupBy(*keys).agg(F.avg("rows_examined").alias("mean_examined"))
     weeks = (
-        exact_percentiles(successes, keys, {"median_secs": 50})
+        exact_percentiles(successes, keys, {"median_secs": 50}, mean_examined="rows_examined")
         .where(F.col("executions") >= min_executions)
         .withColumn("median_micros", micros("median_secs"))
-        .join(examined, keys)
     )
     in_order = Window.partitionBy("digest_hash").orderBy("week_start")
     previous = F.col("previous")
