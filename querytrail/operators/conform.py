@@ -96,8 +96,8 @@ def truncate_statements(
     return events.withColumn("query", utf8_prefix(F.col("query"), F.lit(max_bytes)))
 
 
-def conform_events(events: DataFrame) -> DataFrame:
-    """Exactly the stored columns, in their order and types.
+def conform_events(events: DataFrame, *carried: str) -> DataFrame:
+    """Exactly the stored columns, in their order and types, and then any ``carried`` ones.
 
     An absent column, or a value that its type cannot hold, is an error that names the column.
     """
@@ -113,7 +113,8 @@ def conform_events(events: DataFrame) -> DataFrame:
         *[
             f"`{name}`" if types[name] == kind.sql_type else converted(name, kind.sql_type)
             for name, kind in EVENT_COLUMNS.items()
-        ]
+        ],
+        *carried,
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from querytrail.functions.clock import DAY, HOUR, event_date, event_utime, floor_div, to_utime
 from querytrail.operators.conform import conform_events, narrow_counters
 from querytrail.schema import DATE, DICTIONARY_COLUMNS, FEED_TYPES, STORED_TYPES, STRING, struct_of
+from querytrail.session import prepare
 from querytrail.settings import Settings, check_range
 from querytrail.sources import files
 from querytrail.sources.partitions import register_folders, table_details
@@ -43,6 +44,16 @@ def layout_by_day(events: DataFrame, hourly: bool = False) -> DataFrame:
     return arranged.sortWithinPartitions("event_date", "event_time")
 
 
+def write_by_target(events: DataFrame, folder: str, compression: int, max_file_events: int) -> None:
+    """In one job, write ``<folder>/target=<value>`` for each ``target``, for archives to adopt."""
+    rows = conform_events(narrow_counters(events), "target").withColumn("event_date", event_date())
+    layout = ["target", "event_date"]
+    arranged = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, "event_time")
+    prepare(events.sparkSession)
+    writer = arranged.write.options(**parquet_options(compression, max_file_events))
+    writer.parquet(folder, partitionBy=layout)
+
+
 class Archive(StoredTable):
     """The stored history. Events have no id, so equal rows are separate events and all stay."""
 

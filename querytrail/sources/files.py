@@ -140,6 +140,17 @@ def discard(spark: SparkSession, path: str) -> None:
         _made_in_this_run.discard(location.toString())
 
 
+def move_folder(spark: SparkSession, own_folder: str, parent: str, prefix: str) -> str:
+    """Make a folder of this process a ``new_folder`` of another parent, and return that path."""
+    if not made_in_this_run(spark, own_folder):
+        raise ValueError(f"{own_folder} was not made by this process")
+    path = new_folder(spark, create_folder(spark, parent), prefix)
+    file_system, source = _locate(spark, own_folder)
+    if not file_system.rename(source, _locate(spark, path)[1]):
+        raise OSError(f"cannot move {own_folder} to {path}")
+    return path
+
+
 def holds_output(spark: SparkSession, folder: str) -> bool:
     """Whether anything that Spark wrote lies directly in a folder."""
     return any(name.startswith(_SPARK_OUTPUT) for name in _all_names(spark, folder))

@@ -161,6 +161,12 @@ class StoredTable:
         if not self.holds(batch):
             self.commit(self.stage(rows, **options), batch=batch, label=batch.key if batch else "")
 
+    def adopt(self, written: str, batch: Batch) -> None:
+        """``append`` a folder that this process has written elsewhere, in the table's layout."""
+        if not self.holds(batch):
+            path = files.move_folder(self.spark, written, self.path, WRITE_PREFIX)
+            self.commit(self._folders_in(path.rpartition("/")[2]), batch=batch, label=batch.key)
+
     def rewrite(
         self, folders: Iterable[str], change: Change, batch: Batch | None = None, **options: str
     ) -> None:

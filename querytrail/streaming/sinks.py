@@ -1,10 +1,11 @@
 """The two transports behind one interface: columns into an archive, or JSON lines over HTTP."""
 
+from collections import defaultdict
 from functools import partial, reduce
 from typing import Protocol
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.functions.wire import WIRE_SCHEMA, from_wire
@@ -12,7 +13,7 @@ from querytrail.schema import struct_of
 from querytrail.session import run_together
 from querytrail.settings import Settings, target_names
 from querytrail.sources import catalog, files, task_io
-from querytrail.sources.archive import Archive, parquet_options
+from querytrail.sources.archive import Archive, parquet_options, write_by_target
 from querytrail.sources.http import RECORD_SCHEMA, ROUTE_TYPES, post_json_batches
 from querytrail.sources.stored_table import Batch, StoredTable
 
@@ -58,7 +59,9 @@ class ColumnarSink:
         return found
 
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> None:
-        _append(self.archive(settings), events, batch, settings.compression, settings.batch_max)
+        archive = self.archive(settings)
+        archive.append_events(events, batch, settings.compression, settings.batch_max)
+        archive.compact(**parquet_options(settings.compression, settings.batch_max))
 
     def holds(self, batch: Batch, settings: Settings) -> bool:
         return self.archive(settings).holds(batch)
@@ -79,8 +82,9 @@ class ColumnarSink:
 class OwnArchivesSink(ColumnarSink):
     """Appends each event to the archive of its own address, database and table.
 
-    Events also carry their ``compression``. A file mixes servers, so the service's own
-    ``batch_max`` bounds it. A failing target holds up no other.
+    Events also carry their ``compression``. A batch takes one write per codec, however many
+    targets it has. A file mixes servers, so the service's own ``batch_max`` bounds it. A failing
+    target holds up no other.
     """
 
     _TARGET = ("address", "sink_database", "sink_table")
@@ -90,31 +94,52 @@ class OwnArchivesSink(ColumnarSink):
         return self._open((settings.sink_host, *names))
 
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> DataFrame | None:
-        by_target = events.groupBy(F.struct(*self._TARGET).alias("names"))
-        targets = by_target.agg(F.collect_set("compression").alias("compressions")).collect()
-        sends = [partial(self._send_to, own, events, batch, settings.batch_max) for own in targets]
+        names = F.struct(*self._TARGET)
+        events = events.withColumn("target", F.sha2(F.to_json(names), 256))
+        routes = events.select("compression", "target", names).distinct()
+        targets = defaultdict(dict)
+        for codec, target, own in routes.collect():
+            targets[codec][target] = self._open(tuple(own))
+        sends = [
+            partial(self._send_with, codec, archives, events, batch, settings.batch_max)
+            for codec, archives in targets.items()
+        ]
         failed = [rows for own in run_together(self._spark, *sends) for rows in own]
         return reduce(DataFrame.union, failed) if failed else None
 
     def holds(self, batch: Batch, settings: Settings) -> bool:
         return True
 
-    def _send_to(
-        self, target: Row, events: DataFrame, batch: Batch, batch_max: int
+    def _send_with(
+        self, codec: int, archives: dict[str, Archive], events: DataFrame, batch: Batch, limit: int
     ) -> list[DataFrame]:
-        archive, failed = self._open(tuple(target.names)), []
-        for column, name in zip(self._TARGET, target.names):
-            events = events.where(F.col(column) == name)
-        for compression in target.compressions:
-            own = events.where(F.col("compression") == compression)
-            own_batch = batch._replace(writer=f"{batch.writer}-codec{compression}")
+        """Deliver the events of one codec, and return those that did not arrive."""
+        events = events.where(F.col("compression") == codec)
+        batch = batch._replace(writer=f"{batch.writer}-codec{codec}")
+        due = [target for target, archive in archives.items() if not archive.holds(batch)]
+        if len(due) < len(archives):
+            events = events.where(F.col("target").isin(due))
+        staging = files.new_folder(self._spark, self._folder, "_staging-")
+
+        def hand_over(target: str) -> DataFrame | None:
             try:
-                _append(archive, own, own_batch, compression, batch_max)
+                archives[target].adopt(f"{staging}/target={target}", batch)
             except Exception as failure:
-                if archive.holds(own_batch):
+                if archives[target].holds(batch):
                     raise
-                failed.append(with_error(own, failure))
-        return failed
+                return with_error(events.where(F.col("target") == target), failure)
+            archives[target].compact(**parquet_options(codec, limit))
+            return None
+
+        try:
+            write_by_target(events, staging, codec, limit)
+        except Exception as failure:
+            return [with_error(events, failure)]
+        else:
+            outcomes = run_together(self._spark, *[partial(hand_over, target) for target in due])
+            return [rows for rows in outcomes if rows is not None]
+        finally:
+            files.discard(self._spark, staging)
 
 
 class HttpSink:
@@ -172,13 +197,6 @@ def with_error(events: DataFrame, failure: Exception) -> DataFrame:
     return events.withColumn("error", F.lit(f"{type(failure).__name__}: {failure}"))
 
 
-def _append(
-    archive: Archive, events: DataFrame, batch: Batch, compression: int, batch_max: int
-) -> None:
-    archive.append_events(events, batch, compression, batch_max)
-    archive.compact(**parquet_options(compression, batch_max))
-
-
 def _folder_name(name: str) -> str:
     """Any name as one visible folder: percent-encoded, but with a sign that no URI decodes."""
     encoded = quote(name, safe="")

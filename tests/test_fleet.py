@@ -1,5 +1,7 @@
 """Every server's events go out under its own settings. All hosts and passwords are made up."""
 
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -8,6 +10,7 @@ from querytrail.settings import Settings
 from querytrail.sources.stored_table import Batch
 from querytrail.sources.tables import read_table
 from querytrail.sources.task_io import Reply
+from querytrail.streaming import sinks
 from querytrail.streaming.fleet import FleetDelivery
 from tests.builders import NOON, feed_of, feed_row, frame, local_files, values
 from tests.faults import dying_before_commit
@@ -60,6 +63,29 @@ def test_each_server_has_its_own_text_limit_table_and_codec(spark, service, chan
     assert pq.read_metadata(file).row_group(0).column(0).compression == "ZSTD"
 
 
+def test_many_targets_share_one_write_and_a_replay_doubles_nothing(spark, service, change):
+    sources = [f"server_{number}" for number in range(12)]
+    for source in sources:
+        change(source, sink_table=source)
+    with patch.object(sinks, "write_by_target", wraps=sinks.write_by_target) as write:
+        with dying_before_commit("server_7"):
+            service.flush(events_from(spark, *sources), Batch("test"))
+    assert write.call_count == 1
+
+    service.flush(events_from(spark, *sources), Batch("test"))
+    stored = {names[2]: own.read().count() for names, own in service.columnar.archives().items()}
+    assert stored == dict.fromkeys(sources, 1)
+
+
+def test_a_failing_target_holds_up_no_other(spark, tmp_path, service, change):
+    (tmp_path / "archive").mkdir()
+    (tmp_path / "archive" / "blocked").write_text("a file where the host's folder belongs")
+    change("unlucky", sink_host="blocked")
+    service.flush(events_from(spark, "unlucky", "plain"), Batch("test"))
+    outcomes = dict(service.shipments().select("source_id", "outcome").collect())
+    assert outcomes == {"unlucky": "pending", "plain": "delivered"}
+
+
 def test_credentials_go_only_with_their_own_rows_and_are_never_stored(
     spark, tmp_path, service, change
 ):
