@@ -211,7 +211,7 @@ def _search_cells(batches: Iterator[pa.RecordBatch], space: _Space) -> Iterator[
         if not is_query.as_py():
             held, cell = number, _Cell(pa.Table.from_batches(list(parts)).sort_by("vec_id"), space)
         elif held == number:
-            numbers_per_query = cell.leaves + _LEAF_POINTS * len(space.directions)
+            numbers_per_query = cell.leaves + _LEAF_POINTS + len(space.directions) + space.k
             yield from map(cell.search, _blocks(parts, numbers_per_query))
 
 
@@ -235,7 +235,11 @@ class _Cell:
         self._space = space
 
     def search(self, queries: pa.RecordBatch) -> pa.RecordBatch:
-        """Up to k neighbours within each query's ``radius``. All queries advance side by side."""
+        """Up to k neighbours within each query's ``radius``.
+
+        Each query takes its nearest leaf, then the next two, the next four and so on. Within
+        such a step, a leaf is verified for all its queries at once.
+        """
         space, own_ids = self._space, queries["vec_id"].to_numpy()
         vectors, radius = space.vectors(queries), queries["radius"].to_numpy().copy()
         points = space.project(vectors)
@@ -243,21 +247,19 @@ class _Cell:
         scores = np.full((len(points), space.k), np.inf)
         ids = np.zeros((len(points), space.k), np.int64)
 
-        active = np.arange(len(points))
-        for leaves in np.argsort(gaps, axis=1, kind="stable").T:
-            reach = space.stretch * np.square(radius)
-            active = active[gaps[active, leaves[active]] <= reach[active]]
-            if not len(active):
-                break
-            sizes = np.diff(self._bounds)[leaves[active]]
-            query, row = np.repeat(active, sizes), ranges(self._bounds[leaves[active]], sizes)
-            near = _squared_distances(points, query, self._points, row) <= reach[query]
-            near &= self._ids[row] != own_ids[query]
-            query, row = query[near], row[near]
-            score = np.sqrt(_squared_distances(vectors, query, self._vectors, row))
-            better = score <= radius[query]
-            _merge_best(scores, ids, query[better], score[better], self._ids[row[better]])
-            radius = np.minimum(radius, scores[:, -1])
+        for leaf, due in _visits(gaps):
+            due = due[gaps[due, leaf] <= space.stretch * np.square(radius[due])]
+            if not len(due):
+                continue
+            rows, limit = slice(*self._bounds[leaf : leaf + 2]), np.square(radius[due])
+            near = _maybe_within(points[due], self._points[rows], space.stretch * limit)
+            near &= _maybe_within(vectors[due], self._vectors[rows], limit)
+            query, row = np.nonzero(near & (own_ids[due, None] != self._ids[rows]))
+            query, row = due[query], rows.start + row
+            score = _distances(vectors, query, self._vectors, row)
+            if (better := score <= radius[query]).any():
+                _merge_best(scores, ids, query[better], score[better], self._ids[row[better]])
+                radius[due] = np.minimum(radius[due], scores[due, -1])
 
         found = scores < np.inf
         query_ids = np.repeat(own_ids, found.sum(axis=1))
@@ -265,12 +267,35 @@ class _Cell:
         return pa.record_batch(columns)
 
 
-def _squared_distances(
+def _visits(gaps: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Step by step, each leaf with the queries that reach it in that step."""
+    nearest_first = np.argsort(gaps, axis=1, kind="stable")
+    for step in range(gaps.shape[1].bit_length()):
+        leaves = nearest_first[:, (1 << step) - 1 : (2 << step) - 1]
+        is_due = np.zeros(gaps.shape[::-1], bool)
+        is_due[leaves, np.arange(len(gaps))[:, None]] = True
+        for leaf in np.flatnonzero(is_due.any(axis=1)):
+            yield leaf, np.flatnonzero(is_due[leaf])
+
+
+def _maybe_within(left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """By one matrix product, the pairs whose squared distance may be within the left one's limit.
+
+    The lengths are shrunk by far more than rounding can err, so no pair is wrongly ruled out.
+    """
+    left_size, right_size = ((1 - 1e-10) * np.square(side).sum(axis=1) for side in (left, right))
+    return ~(right_size - 2 * (left @ right.T) > (limits - left_size)[:, None])
+
+
+def _distances(
     left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray
 ) -> np.ndarray:
-    difference = left.take(left_rows, axis=0)
-    difference -= right.take(right_rows, axis=0)
-    return np.einsum("ij,ij->i", difference, difference)
+    squares, step = np.empty(len(left_rows)), max(_NUMBERS_AT_ONCE // left.shape[1], 1)
+    for start in range(0, len(squares), step):
+        some = slice(start, start + step)
+        difference = left[left_rows[some]] - right[right_rows[some]]
+        squares[some] = np.einsum("ij,ij->i", difference, difference)
+    return np.sqrt(squares)
 
 
 def _merge_best(

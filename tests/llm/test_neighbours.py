@@ -51,6 +51,13 @@ def test_recall_over_many_cells_with_a_third_of_the_vectors_equal(
     assert recall(found, vectors, range(0, 6000, 150)) == 1
 
 
+def test_close_vectors_far_from_the_origin_are_not_lost_to_rounding(spark):
+    vectors = 1e9 + np.random.default_rng(2).standard_normal((3000, 8))
+    rows = frame_of(spark, list(enumerate(vectors.tolist())))
+    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0")).collect()
+    assert recall(found, vectors, range(0, 3000, 50)) >= 0.97
+
+
 def test_odd_vectors_ties_and_few_candidates(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (2, [1.0, 3.0]), (1, [4.0]), (1, [4.0]), (None, [1.0, 0.0])]
