@@ -97,6 +97,27 @@ def pack_documents(
     )
 
 
+def assemble_sequences(pieces: DataFrame, rules: PackingRules = PackingRules()) -> DataFrame:
+    """One row per sequence of ``pack_documents``, as a trainer reads it.
+
+    ``ids`` holds its ``n_tokens`` ids and then separators up to the full length. ``pieces`` says
+    which document lies where, for masking attention across documents. A sequence has at most as
+    many pieces as tokens, and no pieces give no sequences.
+    """
+    placed = F.struct("offset", "length", "doc_id", "start", "ids")
+    sequences = pieces.groupBy("sequence_id").agg(
+        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(placed)).alias("pieces")
+    )
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda ids, more: F.concat(ids, more))
+    padding = F.lit(rules.separator_id.to_bytes(4, "little"))
+    return sequences.select(
+        "sequence_id",
+        "n_tokens",
+        F.rpad(joined, 4 * rules.length, padding).alias("ids"),
+        F.transform("pieces", lambda piece: piece.dropFields("ids")).alias("pieces"),
+    )
+
+
 def cheapest_cuts(places: list[int], penalties: list[int], length: int) -> list[int]:
     """The places, from the first to the last, that minimise padding plus their penalties.
 

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from querytrail.llm import jobs
-from querytrail.llm.packing import PackingRules, cheapest_cuts, pack_documents
+from querytrail.llm.packing import PackingRules, assemble_sequences, cheapest_cuts, pack_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
@@ -65,6 +65,21 @@ def test_missing_and_repeated_ids(spark, byte_pair_model, library):
     assert_packs(in_order(pack_documents(docs, byte_pair_model)), expected, library, 1024)
 
 
+def test_assembled_sequences_are_full_and_give_back_each_document(spark, byte_pair_model, library):
+    texts, rules = [*ODD_TEXTS, prose(1, 500)], PackingRules(length=64, separator_id=50_256)
+    pieces = pack_documents(documents(spark, texts), byte_pair_model, rules)
+    rebuilt = defaultdict(list)
+    for sequence in sorted(assemble_sequences(pieces, rules).collect()):
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert ids[sequence.n_tokens :] == [50_256] * (64 - sequence.n_tokens)
+        for piece in sequence.pieces:
+            assert piece.start == len(rebuilt[piece.doc_id])
+            rebuilt[piece.doc_id] += ids[piece.offset : piece.offset + piece.length]
+    encodings = library.encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert list(rebuilt.values()) == [[*own.ids, 50_256] for own in encodings]
+    assert assemble_sequences(pieces.limit(0), rules).isEmpty()
+
+
 def test_sequences_end_with_a_sentence(spark, byte_pair_model, library):
     docs = documents(spark, ["It costs 3.5 or so. *Is that much?* " * 30])
     pieces = in_order(pack_documents(docs, byte_pair_model, PackingRules(length=30)))
