@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but
-the last return the columns of their input.
+the last return the columns of their input, extra ones included, whatever their names. An empty
+table gives an empty table, and a null in a column that a stage does not read is passed on.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,18 +16,29 @@ from querytrail.sources import files
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter or fit none of the labelled languages."""
+    """Drop the documents that have no letter or fit none of the labelled languages.
+
+    Null and empty texts go. A row without ``lang`` teaches nothing but is judged like any other;
+    if no row has one, all texts with a letter stay. Repeated rows share their fate.
+    """
     identified = jobs.with_languages(_set_aside(docs, "lang"))
     return _restored(identified.where(~F.col("rejected")), docs, F.col("text"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    Null and wordless texts form one group. Of repeated rows one stays; rows without an id all do.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out what earlier documents hold too. A document that is cut away entirely goes."""
+    """Cut out what earlier documents hold too. A document that is cut away entirely goes.
+
+    Null and empty texts and rows without an id stay as they are. Rows that share an id take
+    nothing from each other.
+    """
     cut = remove_repeated_passages(_set_aside(docs))
     untouched = F.size("removed") == 0
     remaining = cut.where(untouched | (F.size("kept") > 0))
@@ -34,12 +46,16 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each credential with ``<secret>``. All documents stay."""
+    """Replace each credential with ``<secret>``. All rows stay, and null texts stay null."""
     return _restored(scan_secrets(_set_aside(docs)), docs, F.col("redacted"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences; returns one row per piece."""
+    """Tokenise the documents and pack them into sequences; returns one row per piece.
+
+    A null or empty text is a separator alone, and a long one spans sequences. Repeated rows are
+    each packed, and rows without an id come first.
+    """
     return jobs.packed_pieces(docs)
 
 
