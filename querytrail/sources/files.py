@@ -7,8 +7,10 @@ import io
 import tempfile
 import uuid
 import zipfile
+from functools import lru_cache
 from pathlib import Path
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 _made_in_this_run: set[str] = set()
@@ -26,11 +28,22 @@ def unique_name() -> str:
 
 def _locate(spark: SparkSession, path: str):
     """The file system of a path, and the path in its fully qualified form."""
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    file_system = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    return _resolved(spark.sparkContext, path)
+
+
+# Each of these steps is a call into the JVM, and a flush asks for the same few paths many times.
+@lru_cache(maxsize=1024)
+def _resolved(context: SparkContext, path: str):
+    location = _java_class(context, "org.apache.hadoop.fs.Path")(path)
+    file_system = location.getFileSystem(context._jsc.hadoopConfiguration())
     return file_system, file_system.makeQualified(location)
 
 
+@lru_cache(maxsize=8)
+def _java_class(context: SparkContext, name: str):
+    return getattr(context._jvm, name)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
     return _locate(spark, path)[1].toString()
@@ -46,13 +59,13 @@ def _all_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(
+    paths = _java_class(spark.sparkContext, "org.apache.hadoop.fs.FileUtil").stat2Paths(
         file_system.listStatus(location)
     )
     if not paths:
         return []
     # Printed by the JVM as {path,path}, a listing takes the same few calls however long it is.
-    printed = getattr(spark._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    printed = _java_class(spark.sparkContext, "org.apache.commons.lang3.ArrayUtils").toString(paths)
     return sorted(f",{printed[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
 
