@@ -98,8 +98,11 @@ def _breaks(rule: Threshold, signals: dict[str, Column]) -> Column:
 
 
 def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> Column:
+    # Lower case is costly and never makes a word shorter, so longer words are spared it.
+    longest = max(map(len, stop_words), default=0)
+
     def is_stop_word(word: Column) -> Column:
-        return F.lower(word).isin(*stop_words)
+        return (F.length(word) <= longest) & F.lower(word).isin(*stop_words)
 
     counts = {
         "n_words": F.size(words),
