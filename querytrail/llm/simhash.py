@@ -5,7 +5,8 @@ partition and probes the buckets within its thresholds (see ``pigeonhole``). A t
 candidates of its buckets and passes on only a spanning forest of the links, never all pairs.
 """
 
-from collections.abc import Iterator
+import re
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import repeat
 
@@ -17,14 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from querytrail.llm.arrays import bounded_slices, bounds_of, ranges, run_bounds, whole_groups
-from querytrail.llm.frames import map_texts
-from querytrail.llm.pigeonhole import Scheme, fit_scheme, unpack_bits
+from querytrail.llm.frames import SLICE_BYTES, map_texts
+from querytrail.llm.pigeonhole import BITS, Scheme, fit_scheme, unpack_bits
 from querytrail.operators.graphs import connected_components
 from querytrail.operators.joins import lookup
 from querytrail.sources.files import checkpoint, distribute_library, unique_name
 
 _BUCKET = ["part", "key"]
 _PAIRS_AT_ONCE = 1 << 20
+_WHITE_SPACE = re.compile(rb"\s")
 
 _ENTRIES = pa.schema(
     {
@@ -45,16 +47,8 @@ def add_fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     shingle is one shingle, and a text without words has the fingerprint 0.
     """
 
-    def fingerprint(text: bytes) -> int:
-        words = text.lower().split()
-        shifted = [words[shift:] for shift in range(min(shingle_words, len(words)))]
-        shingles = map(b" ".join, zip(*shifted))
-        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64)
-        majority = 2 * unpack_bits(hashes).sum(axis=0, dtype=np.uint32) > len(hashes)
-        return int.from_bytes(np.packbits(majority, bitorder="little"), "little", signed=True)
-
     def kernel(texts: pa.Array) -> dict:
-        return {"fingerprint": [fingerprint(text) for text in texts.to_pylist()]}
+        return {"fingerprint": [_fingerprint(text, shingle_words) for text in texts.to_pylist()]}
 
     return map_texts(docs, kernel, pa.schema({"fingerprint": pa.int64()}))
 
@@ -126,6 +120,29 @@ def hamming_links(
     )
 
 
+def _fingerprint(text: bytes, shingle_words: int) -> int:
+    votes = np.zeros(BITS, np.int64)
+    for shingles in _shingles(text, shingle_words):
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64)
+        votes += 2 * unpack_bits(hashes).sum(axis=0, dtype=np.int32) - len(hashes)
+    return int.from_bytes(np.packbits(votes > 0, bitorder="little"), "little", signed=True)
+
+
+def _shingles(text: bytes, size: int) -> Iterator[Iterable[bytes]]:
+    """A text's shingles, a stretch at a time: split up, a text takes many times its own memory."""
+    words, start, is_short = [], 0, True
+    while start < len(text):
+        gap = _WHITE_SPACE.search(text, start + SLICE_BYTES)
+        stop = gap.start() if gap else len(text)
+        words += text[start:stop].lower().split()
+        if len(words) >= size:
+            yield map(b" ".join, zip(*[words[shift:] for shift in range(size)]))
+            words, is_short = words[len(words) - size + 1 :], False
+        start = stop
+    if is_short and words:
+        yield [b" ".join(words)]
+
+
 def _store_and_probe(batches: Iterator[pa.RecordBatch], scheme: Scheme) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prints = batch["fingerprint"].to_numpy()

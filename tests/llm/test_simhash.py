@@ -9,7 +9,13 @@ import pytest
 import xxhash
 
 from querytrail.llm import jobs, pigeonhole
-from querytrail.llm.simhash import drop_near_duplicates, hamming_links, near_duplicate_groups
+from querytrail.llm.frames import SLICE_BYTES
+from querytrail.llm.simhash import (
+    add_fingerprints,
+    drop_near_duplicates,
+    hamming_links,
+    near_duplicate_groups,
+)
 from querytrail.sources.files import distribute_library
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -69,6 +75,13 @@ def test_odd_texts_and_near_copies(spark):
     assert found == expected_groups(docs)
 
 
+def test_shingles_reach_across_the_stretches_of_a_long_text(spark):
+    gap, word = " " * SLICE_BYTES, "w" * (SLICE_BYTES + 1)
+    texts = [f"a{gap}b", f"a b{gap}c{gap}d e", f"{word} a {word} b c", prose(1, 200_000)]
+    rows = by_id(add_fingerprints(documents(spark, texts)))
+    assert [row.fingerprint % 2**64 for row in rows] == list(map(plain_fingerprint, texts))
+
+
 @pytest.mark.parametrize(
     ("distance", "partitions", "tile_rows"), [(3, None, 2048), (3, 2, 2048), (3, 4, 2), (4, 3, 3)]
 )
