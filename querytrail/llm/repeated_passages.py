@@ -41,7 +41,7 @@ _CENSUS = pa.schema(
 _EXCERPTS = pa.schema(
     {
         "doc_id": pa.int64(),
-        "variant": pa.int32(),
+        "variant": pa.int64(),
         "excerpt": pa.binary(),
         "length": pa.int16(),
         "phrase_length": pa.int16(),
@@ -50,7 +50,7 @@ _EXCERPTS = pa.schema(
     }
 )
 _SPANS = pa.schema(
-    {"doc_id": pa.int64(), "variant": pa.int32(), "start": pa.int32(), "end": pa.int32()}
+    {"doc_id": pa.int64(), "variant": pa.int64(), "start": pa.int32(), "end": pa.int32()}
 )
 _RESULT = pa.schema(
     {
@@ -87,7 +87,7 @@ def remove_repeated_passages(
     spark = docs.sparkSession
     files.distribute_library(spark)
     # The variant tells apart different texts that have the same id.
-    doc_id, variant = F.col("doc_id").cast("long"), F.hash(text_bytes())
+    doc_id, variant = F.col("doc_id").cast("long"), F.xxhash64(text_bytes())
     texts = docs.where(doc_id.isNotNull()).select(
         doc_id.alias("doc_id"), variant.alias("variant"), text_bytes().alias("text")
     )
@@ -132,11 +132,17 @@ def kept_text() -> Column:
     return F.array_join(F.transform("kept", whole_characters), "")
 
 
+def in_blocks(texts: DataFrame, blocks: int) -> DataFrame:
+    """Add ``block``. The texts of one id spread over all blocks, and repeated rows come once."""
+    block = F.pmod(F.xxhash64("doc_id", "variant"), F.lit(blocks)).cast("int")
+    dealt = texts.withColumn("block", block).repartition("block")
+    return dealt.dropDuplicates(["block", "doc_id", "variant"])
+
+
 def _shared_excerpts(texts: DataFrame, plan: _Plan) -> DataFrame:
     """The excerpts around the triggers that occur more than once in the corpus."""
     census = from_arrow_schema(_CENSUS)
-    block = F.pmod(F.xxhash64("doc_id"), F.lit(plan.blocks)).cast("int")
-    blocks = texts.withColumn("block", block).groupBy("block")
+    blocks = in_blocks(texts, plan.blocks).groupBy("block")
     counts = blocks.applyInArrow(lambda rows: _count_triggers(rows, plan), census)
     statuses = counts.groupBy("bucket").applyInArrow(lambda rows: _judge(rows, plan), census)
     return blocks.cogroup(statuses.groupBy("block")).applyInArrow(
@@ -149,7 +155,7 @@ def _repeated_spans(excerpts: DataFrame, plan: _Plan, turn: int, passes: int) ->
     width = plan.trigger_width
     trigger = F.substring("excerpt", F.col("phrase_length") - width + 1, width)
     key = (
-        F.when(F.isnull("excerpt"), F.xxhash64("doc_id"))
+        F.when(F.isnull("excerpt"), F.xxhash64("doc_id", "variant"))
         .when(F.col("crowded"), F.xxhash64("excerpt"))
         .otherwise(F.xxhash64(trigger))
     )

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from querytrail.llm import jobs, prefix_free
-from querytrail.llm.repeated_passages import kept_text, remove_repeated_passages
+from querytrail.llm.repeated_passages import in_blocks, kept_text, remove_repeated_passages
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
 
@@ -64,6 +64,12 @@ def test_shared_and_missing_ids(spark):
     assert_exact(documents(spark, texts, [1, 1, 1, None, 2, 2, None, 2**63 - 1]))
 
 
+def test_an_id_or_a_row_that_fills_the_corpus_fills_no_block(spark):
+    texts = spark.range(9000).selectExpr("7L AS doc_id", "least(id, 999) AS variant", "'' AS text")
+    sizes = [size for _, size in in_blocks(texts, 10).groupBy("block").count().collect()]
+    assert sum(sizes) == 1000 and max(sizes) < 150
+
+
 def test_a_text_longer_than_what_a_task_parses_at_once(spark):
     long = prose(4, 200_000)
     assert_exact(documents(spark, [long[1_048_000:1_049_000], long, long[5:]]))
