@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 SPACE_MARK = "▁"
+MAX_VOCABULARY_BYTES = 64 << 20
 
 # How byte-level BPE splits a text before it merges.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -31,7 +32,9 @@ def tokenizer_path(name: str) -> str:
 
 
 def broadcast_vocabulary(spark: SparkSession, path: str, load) -> Broadcast:
-    """Broadcast a vocabulary file, after ``load`` has accepted its content."""
+    """Broadcast a vocabulary file, if it is small and ``load`` accepts its content."""
+    if Path(path).stat().st_size > MAX_VOCABULARY_BYTES:
+        raise ValueError(f"{path} holds more than {MAX_VOCABULARY_BYTES} bytes")
     content = Path(path).read_bytes()
     load(content)
     return spark.sparkContext.broadcast(content)

@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from querytrail.llm import jobs
+from querytrail.llm import jobs, vocabularies
 from querytrail.llm.chunk_scan import CHUNK, scan
 from querytrail.llm.piece_lattice import log_probabilities
 from querytrail.llm.pieces import alternative_ids, decode_pieces, encode_pieces
@@ -104,3 +104,9 @@ def test_decoding_agrees_with_the_library(spark, piece_model):
 def test_a_realistic_corpus_survives_the_round_trip(spark, sample_dir):
     outcomes = jobs.piece_segmentations(spark, sample_dir).groupBy("round_trip").count()
     assert outcomes.collect() == [(True, jobs.read_documents(spark, sample_dir).count())]
+
+
+def test_a_vocabulary_too_large_to_broadcast_is_refused(spark, piece_model, monkeypatch):
+    monkeypatch.setattr(vocabularies, "MAX_VOCABULARY_BYTES", 1000)
+    with pytest.raises(ValueError, match="more than 1000 bytes"):
+        add_token_counts(documents(spark, ["text"]), piece_model)
