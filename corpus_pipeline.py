@@ -3,8 +3,14 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but
 the last return the columns of their input, extra ones included, whatever their names. An empty
 table gives an empty table, and a null in a column that a stage does not read is passed on.
+
+As a script it runs resumably and reports what each stage kept; see ``--help``.
 """
 
+import argparse
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +18,7 @@ from querytrail.llm import jobs
 from querytrail.llm.repeated_passages import kept_text, remove_repeated_passages
 from querytrail.llm.secret_scan import scan_secrets
 from querytrail.llm.simhash import drop_near_duplicates
+from querytrail.session import create_session
 from querytrail.sources import files
 
 
@@ -79,6 +86,52 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def run_resumably(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """``run``, but keep each stage's result under ``work_dir``, and return all by stage name.
+
+    Started again, it goes on after the last stage that finished. What an interrupted stage had
+    written is never read. A folder that holds the stages of another corpus is refused.
+    """
+    source = files.qualified(spark, sf_dir)
+    if (owner := files.decide_once(spark, f"{work_dir}/source", source)) != source:
+        raise ValueError(f"{work_dir} holds the stages of {owner}")
+    docs, results = jobs.read_documents(spark, sf_dir), {}
+    for name, stage in STAGES:
+        marker = f"{work_dir}/{name}.finished"
+        if not files.exists(spark, marker):
+            folder = files.new_folder(spark, work_dir, f"{name}-")
+            files.materialize(stage(spark, docs, sf_dir), folder)
+            files.create_text(spark, marker, folder.rpartition("/")[2])
+        docs = results[name] = spark.read.parquet(f"{work_dir}/{files.read_text(spark, marker)}")
+    return results
+
+
+def stage_report(results: Mapping[str, DataFrame]) -> DataFrame:
+    """Per stage, in order: the ``documents`` it kept, with their ``text_bytes`` or ``tokens``."""
+
+    def totals(place: int, name: str) -> DataFrame:
+        rows = results[name]
+        if "text" in rows.columns:
+            sums = rows.selectExpr("count(*) AS documents", "sum(octet_length(text)) AS text_bytes")
+        else:
+            sums = rows.selectExpr("count_if(start = 0) AS documents", "sum(length) AS tokens")
+        return sums.select(F.lit(place).alias("place"), F.lit(name).alias("stage"), "*")
+
+    parts = [totals(place, name) for place, name in enumerate(results, 1)]
+    report = reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
+    return report.orderBy("place")
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus for training. After a failure, run the same command again."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="the folder that holds documents.parquet")
+    parser.add_argument("work_dir", help="a shared folder for the result of each stage")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or create_session()
+    stage_report(run_resumably(spark, args.corpus, args.work_dir)).show(truncate=False)
+
+
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
     """Rename the columns, so that no output of an operator can replace one of them."""
     renamed = docs.toDF(*[f"column_{place}" for place in range(len(docs.columns))])
@@ -96,3 +149,7 @@ def _restored(rows: DataFrame, docs: DataFrame, text: Column) -> DataFrame:
         columns["n_chars"] = F.when(changed, length).otherwise(columns["n_chars"])
     named = [column.alias(name) for name, column in columns.items()]
     return rows.withColumn("new_text", text).select(*named)
+
+
+if __name__ == "__main__":
+    main()
