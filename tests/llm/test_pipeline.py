@@ -1,6 +1,7 @@
 """The corpus pipeline on planted cases. The credential in it is made up for the test."""
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -56,3 +57,23 @@ def test_a_realistic_corpus_runs_through_and_so_does_an_empty_one(spark, sample_
 
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_an_interrupted_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    corpus, work_dir, stages = str(tmp_path), str(tmp_path / "work"), corpus_pipeline.STAGES
+    texts = [prose(1, 50), prose(1, 50), prose(2, 50), "123"]
+    documents(spark, texts).coalesce(1).write.parquet(f"{corpus}/documents.parquet")
+
+    def failing(spark, docs, sf_dir):
+        return docs.where("raise_error('interrupted') IS NULL")
+
+    broken = [(name, failing) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + broken[2:])
+    with pytest.raises(Exception, match="interrupted"):
+        corpus_pipeline.main([corpus, work_dir])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", broken[:2] + stages[2:])
+    report = corpus_pipeline.stage_report(corpus_pipeline.run_resumably(spark, corpus, work_dir))
+    assert [row.documents for row in report.collect()] == [3, 2, 2, 2, 2]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run_resumably(spark, f"{corpus}/other", work_dir)
