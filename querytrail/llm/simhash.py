@@ -21,7 +21,7 @@ from querytrail.llm.arrays import bounded_slices, bounds_of, ranges, run_bounds,
 from querytrail.llm.frames import SLICE_BYTES, map_texts
 from querytrail.llm.pigeonhole import BITS, Scheme, fit_scheme, unpack_bits
 from querytrail.operators.graphs import connected_components
-from querytrail.operators.joins import lookup
+from querytrail.operators.joins import fits_broadcast, lookup
 from querytrail.sources.files import checkpoint, distribute_library, unique_name
 
 _BUCKET = ["part", "key"]
@@ -86,15 +86,23 @@ def drop_near_duplicates(
     """Keep of each group of near duplicates the document with the least ``doc_id``.
 
     Of rows that share an id, the one with the least text stays. Rows without an id take no
-    part, and all stay.
+    part, and all stay. No text is shuffled if the ids that go are few enough to broadcast.
     """
     has_id = F.col("doc_id").isNotNull()
-    groups = near_duplicate_groups(docs.where(has_id), shingle_words, max_distance)
-    keepers = groups.where("doc_id = component_id").select("doc_id")
+    identified = docs.where(has_id)
+    by_id = near_duplicate_groups(identified, shingle_words, max_distance).groupBy("doc_id")
+    fates = by_id.agg(F.expr("bool_or(doc_id = component_id) AS stays"), F.count("*").alias("rows"))
+    affected = checkpoint(fates.where("NOT stays OR rows > 1"))
+
+    ids = affected.select("doc_id")
+    untouched = identified.join(F.broadcast(ids) if fits_broadcast(ids) else ids, "doc_id", "anti")
+    kept = docs.where(~has_id).unionByName(untouched)
+    if (repeated := affected.where("stays").select("doc_id")).isEmpty():
+        return kept
     place = f"place_{unique_name()}"
-    same_id = Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text"))
-    kept = docs.join(keepers, "doc_id", "left_semi").withColumn(place, F.row_number().over(same_id))
-    return docs.where(~has_id).unionByName(kept.where(F.col(place) == 1).drop(place))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("text")))
+    ranked = identified.join(repeated, "doc_id", "semi").withColumn(place, rank)
+    return kept.unionByName(ranked.where(F.col(place) == 1).drop(place))
 
 
 def hamming_links(

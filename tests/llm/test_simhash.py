@@ -16,8 +16,9 @@ from querytrail.llm.simhash import (
     hamming_links,
     near_duplicate_groups,
 )
+from querytrail.operators import joins
 from querytrail.sources.files import distribute_library
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose
 
 
 def plain_fingerprint(text):
@@ -105,7 +106,15 @@ def test_partitions_widen_as_the_corpus_grows():
     assert [pigeonhole.cheapest_partition_count(n, 3) for n in (10**5, 10**10)] == [4, 2]
 
 
-def test_one_row_of_each_group_stays(spark):
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_one_row_of_each_group_stays(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     copy, other = prose(1, 50), prose(2, 50)
     docs = documents(spark, [copy, copy, copy, other, None, ""], [7, 3, 3, 9, 5, 4])
     assert [row.doc_id for row in by_id(drop_near_duplicates(docs))] == [3, 4, 9]
+
+
+def test_dropping_few_documents_shuffles_no_text(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(1, 50), prose(2, 50), prose(1, 50)]))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert [row.doc_id for row in by_id(kept)] == [0, 1]
