@@ -12,6 +12,7 @@ from querytrail.operators.joins import fits_broadcast
 from querytrail.operators.live_settings import as_of_arrival, valid_value
 from querytrail.operators.split_window import SplitWindow, latest
 from querytrail.schema import BIGINT, BOOLEAN, STRING, struct_of
+from querytrail.session import run_together
 from querytrail.settings import (
     DEFAULT_DATABASE,
     DEFAULT_TABLE,
@@ -80,8 +81,9 @@ def passwords(changes: DataFrame) -> DataFrame:
 
 def _in_periods(events: DataFrame, periods: DataFrame) -> DataFrame:
     """Few periods are broadcast to the events; many are merged into their timeline."""
-    most = periods.groupBy("source_id").count().agg(F.max("count")).first()[0] or 0
-    if most > MAX_PERIODS_TRIED or not fits_broadcast(periods):
+    longest = periods.groupBy("source_id").count().agg(F.zeroifnull(F.max("count")))
+    [most], fits = run_together(events.sparkSession, longest.first, lambda: fits_broadcast(periods))
+    if most > MAX_PERIODS_TRIED or not fits:
         return as_of_arrival(events, periods)
     until = F.lead("from_utime", 1, 2**63 - 1).over(
         Window.partitionBy("source_id").orderBy("from_utime")

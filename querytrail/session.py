@@ -25,6 +25,8 @@ PREFERRED_SETTINGS = {
 }
 
 _ACTIONS_AT_ONCE = 16
+_ROW_GROUP_BYTES = 128 << 20
+_LEAST_TASK_BYTES = 512 << 10
 
 
 def prepare(spark: SparkSession) -> SparkSession:
@@ -46,6 +48,10 @@ def create_session(options: dict[str, str] | None = None) -> SparkSession:
         # Fused into one method, the code for whole events is too large for the JVM to compile
         # promptly and runs up to four times slower. Narrower plans stay fused.
         "spark.sql.codegen.maxFields": "26",
+        # Every flush runs the same few hundred generated classes. Spark keeps only 100, and
+        # apart for each stream, so it would compile them and warm them up again and again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
         # Batches are cached for a moment only, which does not repay compressing them.
         "spark.sql.inMemoryColumnarStorage.compressed": "false",
     }
@@ -60,6 +66,16 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in running]
 
 
+def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out a middling input: it may be one row group, which would stay in a single task.
+
+    Its size is known from its files. A tiny or a large input is not shuffled.
+    """
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(size // _LEAST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < _ROW_GROUP_BYTES else rows
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block runs. What one of them loses is computed again."""

@@ -32,7 +32,7 @@ from querytrail.operators.batching import number_flushes
 from querytrail.operators.enrich import enrich_events, redact_statements
 from querytrail.reports.ledger import batch_states
 from querytrail.schema import CAPTURED_TYPES, STRING, TABLE_SCHEMAS, require_schema, struct_of
-from querytrail.session import cached, run_together
+from querytrail.session import cached, run_together, spread_over_cores
 from querytrail.settings import HTTP, NATIVE, Settings, SettingsFile, target_names
 from querytrail.sources import files
 from querytrail.sources.archive import Archive, open_quarantine
@@ -49,8 +49,6 @@ logger = logging.getLogger(__name__)
 
 PENDING_SCHEMA = struct_of(**ROUTE_TYPES, error=STRING, **CAPTURED_TYPES)
 
-_EVENTS_PER_TASK = 4_000
-
 
 class Delivery:
     """Delivers batches of feed rows under one set of settings for all servers.
@@ -114,7 +112,7 @@ class Delivery:
         """Deliver one batch, reading it once. If a sink fails, its events are kept."""
         if self.ledger.holds(batch):
             return
-        with cached(rows):
+        with cached(spread_over_cores(rows, "source_id", "seq")) as rows:
             require_feed_files(rows)
             current = self.current_settings()
             settings, decided = self._decide(
@@ -231,7 +229,7 @@ class Delivery:
         if not route.addressed:
             return events.withColumn("error", F.lit(f"the {transport} transport has no address"))
         if transport == HTTP:
-            events = _spread(events, route.events)
+            events = self._with_credentials(events)
         sink = ({NATIVE: self.columnar, HTTP: self.http} | self._other_sinks)[transport]
         try:
             return sink.send(events, batch, settings)
@@ -241,6 +239,10 @@ class Delivery:
             logger.warning("batch %s failed over %s: %s", batch.key, transport, failure)
             return with_error(events, failure)
 
+    def _with_credentials(self, events: DataFrame) -> DataFrame:
+        """Add ``sink_password`` to events that have their own. Here all use the settings'."""
+        return events
+
     def _tidy(self, batch: Batch) -> None:
         """Keep the number of folders bounded, once a batch is on record."""
         for store in (self.ledger, self.quarantine, self.intake, self.http):
@@ -280,15 +282,9 @@ def ship(feed: DataFrame, target: str, settings: Settings, **options) -> StreamJ
 
 
 def _routes_in(rows: DataFrame, *more: str) -> list[Row]:
-    """The few combinations of transport and having an address that some rows take, counted."""
+    """The few combinations of transport and having an address that some rows take."""
     addressed = (F.col("address") != "").alias("addressed")
-    return rows.groupBy("transport", addressed, *more).agg(F.count("*").alias("events")).collect()
-
-
-def _spread(events: DataFrame, count: int) -> DataFrame:
-    """A middling batch may be a single file split, though encoding it is work for several tasks."""
-    tasks, cores = count // _EVENTS_PER_TASK, events.sparkSession.sparkContext.defaultParallelism
-    return events.repartition(min(tasks, cores), "event_time") if 1 < tasks < 8 * cores else events
+    return rows.select("transport", addressed, *more).distinct().collect()
 
 
 def _parts(rows: DataFrame, batch: Batch, limit: int | None) -> Iterator[tuple[Batch, DataFrame]]:

@@ -113,13 +113,14 @@ class FleetDelivery(Delivery):
     def _deliver(
         self, events: DataFrame, routes: list[Row], batch: Batch, settings: Settings, outcome: str
     ) -> None:
-        if any(route.transport == HTTP and route.addressed for route in routes):
-            known = passwords(self._read_changes())
-            events = lookup(events, known, ["password_change"], spread_by="event_time")
         super()._deliver(events, routes, batch, settings, outcome)
         undelivered = _items(self.pending.read_batch(batch), outcome, sign=-1)
         self._shipments.append(_added_up(_items(events, outcome).union(undelivered)), batch)
 
+    def _with_credentials(self, events: DataFrame) -> DataFrame:
+        known = passwords(self._read_changes())
+        return lookup(events, known, ["password_change"], spread_by="event_time")
+
     def _tidy(self, batch: Batch) -> None:
         super()._tidy(batch)
         self._periods.commit(retire=self._periods.folders_of(batch))

@@ -95,10 +95,11 @@ class OwnArchivesSink(ColumnarSink):
 
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> DataFrame | None:
         names = F.struct(*self._TARGET)
-        events = events.withColumn("target", F.sha2(F.to_json(names), 256))
-        routes = events.select("compression", "target", names).distinct()
+        key = F.sha2(F.to_json(names), 256)
+        routes = events.select("compression", *self._TARGET).distinct()
+        events = events.withColumn("target", key)
         targets = defaultdict(dict)
-        for codec, target, own in routes.collect():
+        for codec, target, own in routes.select("compression", key, names).collect():
             targets[codec][target] = self._open(tuple(own))
         sends = [
             partial(self._send_with, codec, archives, events, batch, settings.batch_max)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from querytrail.operators import graphs, joins, split_window
 from querytrail.operators.intervals import MEETING, meetings
 from querytrail.operators.split_window import SplitWindow
+from querytrail.session import spread_over_cores
 from tests.builders import as_dicts, columns_of, values
 
 
@@ -139,3 +140,9 @@ def test_shortest_paths_with_cycles_and_shortcuts(spark):
         (start, end, hops) for start, _ in pairs for end, hops in distances(pairs, start).items()
     }
     assert sorted(graphs.shortest_paths(edges).collect()) == sorted(p for p in expected if p[2])
+
+
+@pytest.mark.parametrize(("rows", "is_spread"), [(10, False), (10**6, True), (10**9, False)])
+def test_only_a_middling_input_is_spread_over_the_cores(spark, rows, is_spread):
+    numbers, has_cores = spark.range(0, rows, 1, 1), spark.sparkContext.defaultParallelism > 1
+    assert (spread_over_cores(numbers, "id") is not numbers) == (is_spread and has_cores)
