@@ -48,8 +48,8 @@ def create_session(options: dict[str, str] | None = None) -> SparkSession:
         # Fused into one method, the code for whole events is too large for the JVM to compile
         # promptly and runs up to four times slower. Narrower plans stay fused.
         "spark.sql.codegen.maxFields": "26",
-        # Every flush runs the same few hundred generated classes. Spark keeps only 100, and
-        # apart for each stream, so it would compile them and warm them up again and again.
+        # Flushes run the same generated classes again and again. By default Spark keeps only
+        # 100 of them, and keeps them apart for each stream's session.
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.artifact.isolation.enabled": "false",
         # Batches are cached for a moment only, which does not repay compressing them.
