@@ -52,3 +52,71 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
        failed_rules = '' AS kept, failed_rules
 FROM judged
 """
+
+FILL_IN_MIDDLE_SQL = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+           regexp_extract_all(body, '[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+') AS units,
+           sha256(concat('42:', doc_id)) AS digest,
+           [('0x' || substr(digest, 8 * place + 1, 8))::BIGINT FOR place IN range(4)] AS h
+    FROM documents
+), placed AS (
+    SELECT *, len(units) AS n,
+           least(h[1] % (n + 1), h[2] % (n + 1)) AS low,
+           greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 50 THEN 'plain'
+                WHEN h[4] % 100 < 80 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn
+), pieces AS (
+    SELECT *, coalesce(array_to_string(units[1:low], ''), '') AS head,
+           coalesce(array_to_string(units[low + 1:high], ''), '') AS middle,
+           coalesce(array_to_string(units[high + 1:n], ''), '') AS tail
+    FROM placed
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(head)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || head || '<S>' || tail || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || tail || '<P>' || head || '<M>' || middle
+                        ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM pieces
+"""
+
+_TERMS_SQL = r"""unnest(regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+))"""
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH counts AS MATERIALIZED (
+    SELECT row_id, doc_id, term, count(*) AS tf
+    FROM (
+        SELECT row_id, doc_id, {_TERMS_SQL} AS term
+        FROM (SELECT row_number() OVER () AS row_id, doc_id, text FROM documents)
+        WHERE doc_id IS NOT NULL
+    )
+    GROUP BY ALL
+), lengths AS (
+    SELECT row_id, count(*) OVER () AS documents,
+           10 + (90 * sum(tf) * documents) // sum(sum(tf)) OVER () AS m
+    FROM counts
+    GROUP BY row_id
+), frequencies AS (
+    SELECT term, count(*) AS df FROM counts GROUP BY term
+), scores AS (
+    SELECT item_id, doc_id, sum(
+        floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 8 * m))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT item_id, {_TERMS_SQL} AS term FROM benchmark)
+    JOIN frequencies USING (term) JOIN counts USING (term) JOIN lengths USING (row_id)
+    GROUP BY item_id, row_id, doc_id
+)
+SELECT item_id,
+       row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INTEGER AS rank,
+       doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""

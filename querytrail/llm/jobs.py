@@ -8,7 +8,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.llm import language, licenses, neighbours, packing, pieces, quality, simhash
+from querytrail.llm.fill_in_middle import fill_in_middle, restore_text
 from querytrail.llm.frames import text_bytes, text_or_empty
+from querytrail.llm.lexical_index import build_index
+from querytrail.llm.lexical_search import search
+from querytrail.llm.quality_classifier import fit_quality_classifier, score_quality
 from querytrail.llm.repeated_passages import remove_repeated_passages
 from querytrail.llm.secret_scan import BASE_RULES, scan_secrets
 from querytrail.llm.token_counts import add_token_counts
@@ -18,6 +22,7 @@ from querytrail.sources.tables import table_path
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_PAIR_MODEL = "byte_bpe_50k.json"
 TOKEN_LIMIT = 4096
+LEAST_QUALITY = 0.3
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,10 +30,10 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
-def is_held_out() -> Column:
-    """Whether a document is in the third whose language labels are never learned from."""
-    fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3
-    return fold.eqNullSafe(1)
+def is_held_out(fold: int = 1, folds: int = 3) -> Column:
+    """Whether a document is in the fold whose labels are never learned from."""
+    own_fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+    return own_fold.eqNullSafe(fold)
 
 
 def with_languages(docs: DataFrame) -> DataFrame:
@@ -143,5 +148,34 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score each document's quality, having learned from four fifths of the labels."""
+    docs, held_out = read_documents(spark, data_dir), is_held_out(fold=0, folds=5)
+    labels = spark.read.parquet(table_path(data_dir, "labels"))
+    scored = score_quality(docs, fit_quality_classifier(docs, labels.where(~held_out)))
+    predicted = (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the middle of half the documents to their end, and check that each can be restored."""
+    restored = restore_text(F.col("output"), F.col("form"))
+    return fill_in_middle(read_documents(spark, data_dir)).select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best by BM25."""
+    items = spark.read.parquet(table_path(data_dir, "benchmark"))
+    return search(build_index(read_documents(spark, data_dir)), items, query_id="item_id")
+
+
 def _n_bytes() -> Column:
     return F.length(text_bytes()).cast("long").alias("n_bytes")

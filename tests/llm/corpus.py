@@ -6,6 +6,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tests.comparison import assert_matches_sql
+
 SYLLABLES = {
     "en": "th ing er an wh ly ed sh ou st".split(),
     "de": "sch ung keit ä ö ver pf ein ß ge".split(),
@@ -64,10 +66,17 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
     """Add columns with the names of the operators' outputs and working columns."""
     names = """fingerprint component_id salt root key block variant spans removed kept ids score
         rejected lang_pred secrets redacted n_tokens n_words license licenses dice shard place
-        vector radius cell new_text column_0 odd.name own bigram""".split()
+        vector radius cell new_text column_0 odd.name own bigram form output n_units prefix_chars
+        draw target size term query segment rank counts""".split()
     return rows.withColumns({name: F.lit("extra") for name in names})
 
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan of some rows."""
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def assert_matches_corpus_sql(result: DataFrame, sql: str, data_dir: str) -> None:
+    """Compare rows with SQL over a folder's ``documents`` and ``benchmark``."""
+    tables = [f"{own} AS (FROM '{data_dir}/{own}.parquet')" for own in ("documents", "benchmark")]
+    assert_matches_sql(result, f"WITH {', '.join(tables)} FROM ({sql})", data_dir)

@@ -17,6 +17,8 @@ DOCUMENT_JOBS = [
     jobs.quality_verdicts,
     jobs.repeated_passages,
     jobs.secret_findings,
+    jobs.quality_scores,
+    jobs.fill_in_middle_examples,
 ]
 IDS = [None, None, 0, 0, 2, -5, 2**63 - 1]
 
@@ -35,6 +37,8 @@ def folders(spark, tmp_path_factory):
     root = tmp_path_factory.mktemp("corpora")
     for name, docs in tables.items():
         docs.coalesce(1).write.parquet(str(root / name / "documents.parquet"))
+        labels = docs.selectExpr("doc_id", "int(length(text) > 0) AS quality")
+        labels.coalesce(1).write.parquet(str(root / name / "labels.parquet"))
     return {name: str(root / name) for name in tables}
 
 
