@@ -3,12 +3,15 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import asdict, fields, replace
 from datetime import UTC, datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from querytrail.operators import maintenance
+from querytrail.functions.clock import now_utime
+from querytrail.operators import inventory, maintenance
+from querytrail.operators.migration import migrate_layout
 from querytrail.operators.posts import Inbox
 from querytrail.operators.purge import purge
 from querytrail.plans import accounting, analysis, capture, learning, live, shipping, storage
@@ -16,13 +19,16 @@ from querytrail.reports.ledger import delivery_status
 from querytrail.reports.search import find_statements
 from querytrail.schema import TABLE_SCHEMAS
 from querytrail.session import create_session
-from querytrail.settings import SettingsFile
+from querytrail.settings import SettingsFile, parse_setting, spelled
 from querytrail.sources import catalog
 from querytrail.sources.archive import Archive
+from querytrail.sources.layout import PERIODS, Layout
 from querytrail.sources.tables import MAX_BATCH_BYTES, ingest_events
 from querytrail.sources.text_files import export_tsv
 from querytrail.streaming.delivery import Delivery
 from querytrail.streaming.fleet import FleetDelivery
+from querytrail.streaming.rolling import RollingFeed
+from querytrail.streaming.shipper import POLL_MS
 
 JOBS = {
     name: job
@@ -42,12 +48,13 @@ def _present(rows: DataFrame, args: argparse.Namespace) -> None:
 
 
 def _service(spark: SparkSession, args: argparse.Namespace, **options) -> Delivery:
-    settings = SettingsFile(args.settings)
+    settings = SettingsFile(args.settings) if args.settings else None
+    options["catalog"] = args.catalog
     if not args.changes:
-        return Delivery(spark, args.target, settings, catalog=args.catalog, **options)
+        return Delivery(spark, args.target, settings, **options)
     reader = spark.read.schema(TABLE_SCHEMAS["setting_changes"])
     read_changes = partial(reader.parquet, args.changes)
-    return FleetDelivery(spark, args.target, settings(), read_changes, **options)
+    return FleetDelivery(spark, args.target, settings, read_changes, **options)
 
 
 def _archive(spark: SparkSession, where: str) -> Archive:
@@ -55,20 +62,59 @@ def _archive(spark: SparkSession, where: str) -> Archive:
     return Archive(spark, where) if "/" in where else catalog.open_archive(spark, where)
 
 
+def _layout(args: argparse.Namespace, base: Layout) -> Layout:
+    """A layout with those choices changed that the command line names."""
+    chosen = {field.name: getattr(args, field.name) for field in fields(Layout)}
+    return replace(base, **{name: value for name, value in chosen.items() if value is not None})
+
+
 def _create(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create an empty archive table in the catalog, with its files under a folder."""
-    print(catalog.create_archive(spark, args.folder, args.database, args.table))
+    options = {"layout": _layout(args, Layout()), "grace_secs": args.grace_secs}
+    print(catalog.create_archive(spark, args.folder, args.database, args.table, **options))
+
+
+def _migrate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Change an archive's partitioning, sort order or ages while it stays in use."""
+    archive = _archive(spark, args.archive)
+    migrate_layout(archive, _layout(args, archive.layout))
+    print(archive.layout)
+
+
+def _set(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Change a target's settings from now on, whether it is running or not, and print them all."""
+    typed = dict(change.partition("=")[::2] for change in args.change)
+    if "sink_password" in typed:
+        raise SystemExit("sink_password is never stored; put it into the shipper's settings file")
+    # Starting Spark takes seconds, and the change is meant from when the command was given.
+    journal = Delivery(spark, args.target, clock=lambda: args.given_utime).settings
+    try:
+        settings = journal.set(**{name: parse_setting(name, text) for name, text in typed.items()})
+    except ValueError as refusal:
+        raise SystemExit(str(refusal)) from None
+    for name, value in asdict(settings).items():
+        if name != "sink_password":
+            print(f"{name}={spelled(value)}")
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show every change of a target's settings, with its time."""
+    _present(Delivery(spark, args.target).settings.changes(), args)
 
 
 def _ship(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Stream a feed folder to a target. The settings file is read again for every flush."""
-    feed = ingest_events(spark, args.feed, args.format, True, args.batch_mb << 20)
+    """Stream a feed to a target, flushing when batch_max events wait or the interval is over."""
+    if args.rolling:
+        feed = RollingFeed(spark, args.feed, args.format, args.batch_mb << 20)
+    else:
+        feed = ingest_events(spark, args.feed, args.format, True, args.batch_mb << 20)
     options = {"enrich": args.enrich, "shed": args.shed, "flush_limit": args.flush_limit}
     job = _service(spark, args, **options).job(feed)
     if args.drain:
         job.drain()
     else:
-        job.start().awaitTermination()
+        with job.start(args.poll_ms) as running:
+            running.awaitTermination()
 
 
 def _redeliver(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,8 +123,13 @@ def _redeliver(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Show the six status values of a target."""
-    _present(delivery_status(Delivery(spark, args.target).ledger.read()), args)
+    """Show the six status values of a target, with the events that wait for their flush."""
+    service = Delivery(spark, args.target)
+    if args.per_server:
+        _present(delivery_status(service.ledger.read()), args)
+    else:
+        values = list(service.status()._asdict().items())
+        _present(spark.createDataFrame(values, "variable_name string, variable_value bigint"), args)
 
 
 def _find(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -88,12 +139,20 @@ def _find(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _maintain(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Apply retention and recompression, and print the folders that may now be deleted."""
-    archive = _archive(spark, args.archive)
-    maintenance.expire_events(archive, args.as_of, args.days)
-    maintenance.recompress_aged(archive, args.as_of)
-    for folder in archive.leftover_folders():
-        print(folder)
+    """Apply retention and recompression, take stock, and tell how much space can be freed."""
+    stock = maintenance.maintain(_archive(spark, args.archive), args.as_of, args.days)
+    print(f"{inventory.reclaimable_bytes(stock)} bytes are superseded; see the command inventory")
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge an archive's small files. Streams and queries of a named table may go on."""
+    _archive(spark, args.archive).merge_small_files()
+
+
+def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List an archive's files on disk with their state, rows and size."""
+    stock = inventory.take_stock(_archive(spark, args.archive))
+    _present(stock.where("removable_at <= now()") if args.removable else stock, args)
 
 
 def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -135,19 +194,33 @@ def _parser() -> argparse.ArgumentParser:
     create = command(_create, "folder")
     create.add_argument("--database", default="")
     create.add_argument("--table", default="")
-
-    ship = command(_ship, "feed", "target", "settings")
+    create.add_argument("--grace-secs", type=int, default=catalog.GRACE_SECS, help="for queries")
+    for physical in (create, command(_migrate, "archive")):
+        physical.add_argument("--period", choices=PERIODS, help="of a partition")
+        physical.add_argument("--order-by", nargs="+", help="the columns that order each file")
+        physical.add_argument("--retention-days", type=int)
+        physical.add_argument("--recompress-after-days", type=int)
+
+    setting = command(_set, "target")
+    setting.add_argument("change", nargs="*", help="NAME=VALUE, such as enabled=ON")
+    setting.set_defaults(given_utime=now_utime())
+    command(_history, "target", has_result=True)
+
+    ship = command(_ship, "feed", "target")
+    ship.add_argument("--rolling", action="store_true", help="the feed lies in dated folders")
+    ship.add_argument("--poll-ms", type=int, default=POLL_MS, help="how often to look for files")
     ship.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
     ship.add_argument("--enrich", action="store_true", help="mask passwords, derive digests")
     ship.add_argument("--shed", action="store_true", help="drop events beyond queue_capacity")
     ship.add_argument("--drain", action="store_true", help="stop once the backlog is delivered")
     ship.add_argument("--batch-mb", type=int, default=MAX_BATCH_BYTES >> 20, help="files per batch")
     ship.add_argument("--flush-limit", type=int, help="most feed rows in one flush")
-    for service in (ship, command(_redeliver, "target", "settings")):
-        mode = service.add_mutually_exclusive_group()
-        mode.add_argument("--catalog", action="store_true", help="write to the sink's named table")
-        mode.add_argument("--changes", help="the log of each server's own setting changes")
-    command(_status, "target", has_result=True)
+    for service in (ship, command(_redeliver, "target")):
+        service.add_argument("settings", nargs="?", help="a JSON file, whose edits are followed")
+        service.add_argument("--catalog", action="store_true", help="write to named tables")
+        service.add_argument("--changes", help="the log of each server's own setting changes")
+    status = command(_status, "target", has_result=True)
+    status.add_argument("--per-server", action="store_true", help="of the flushed batches only")
 
     find = command(_find, "archive", "pattern", has_result=True)
     find.add_argument("--start", type=datetime.fromisoformat, default=datetime(1970, 1, 1))
@@ -158,7 +231,10 @@ def _parser() -> argparse.ArgumentParser:
     purging.add_argument("--inbox", action="append", default=[], help="an inbox of received lines")
     for aging in (purging, command(_maintain, "archive")):
         aging.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
-        aging.add_argument("--days", type=int, default=maintenance.RETENTION_DAYS)
+        aging.add_argument("--days", type=int, help="a retention other than the archive's own")
+    command(_merge, "archive")
+    stock = command(_inventory, "archive", has_result=True)
+    stock.add_argument("--removable", action="store_true", help="only what may be deleted now")
     command(_run, "job", "data_dir", has_result=True)
     return parser
 

@@ -1,5 +1,6 @@
 """UTC calendar arithmetic on epoch microseconds, independent of the session's time zone."""
 
+import time
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
@@ -20,6 +21,11 @@ def to_utime(moment: datetime) -> int:
     return (moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH) // timedelta(microseconds=1)
 
 
+def now_utime() -> int:
+    """The present moment in epoch microseconds."""
+    return time.time_ns() // 1_000
+
+
 def day_of(utime: int) -> date:
     """The UTC day of one moment."""
     return _EPOCH.date() + timedelta(days=utime // DAY)

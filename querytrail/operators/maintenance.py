@@ -1,7 +1,7 @@
 """Batch jobs that change a stored archive: backfill, retention, recompression and scrubbing.
 
-Each job touches only the days it must and becomes visible in one commit, so it can be
-stopped at any point and run again.
+Each job touches only the partitions it must and becomes visible in one commit, so it can be
+stopped at any point and run again. Ages and sort order come from the archive's own layout.
 """
 
 import logging
@@ -16,58 +16,41 @@ from querytrail.functions.clock import DAY, SECOND, day_of, to_utime
 from querytrail.functions.statements import SECRET_MASK, has_secret
 from querytrail.operators.conform import accepted_events, rejected_rows, truncate_statements
 from querytrail.operators.enrich import redact_statements
+from querytrail.operators.inventory import file_key, take_stock
 from querytrail.schema import TABLE_SCHEMAS, require_schema
 from querytrail.session import run_together
 from querytrail.settings import Settings
-from querytrail.sources.archive import ZSTD, Archive, layout_by_day, parquet_options
+from querytrail.sources.archive import ZSTD, Archive, codec_label, options_for_label
+from querytrail.sources.feed_files import require_feed_files
 from querytrail.sources.files import checkpoint
+from querytrail.sources.layout import Layout
 from querytrail.sources.stored_table import Batch, StoredTable, partition_of
-from querytrail.sources.tables import require_feed_files
 
 logger = logging.getLogger(__name__)
 
-RETENTION_DAYS = 90
-RECOMPRESS_AFTER_DAYS = 1
 RECOMPRESS_LEVEL = 8
 
+# Why these jobs take folders out of a table.
+EXPIRED = "expired"
+RECOMPRESSED = "recompressed"
+MASKED = "masked"
+
 # About 200 MB of recompressed events.
 EVENTS_PER_MERGED_FILE = 4_000_000
 
 
-def _rows_per_day(rows: DataFrame) -> dict[str, int]:
-    return {str(day): count for day, count in rows.groupBy("event_date").count().collect()}
-
-
-def _stage_verified(
-    archive: Archive, rows: DataFrame, expected: dict[str, int], options: dict[str, str]
-) -> list[str]:
-    """Write rewritten days, and fail unless the new files hold the expected number of rows."""
-    staged = archive.stage(rows, **options)
-    written = _rows_per_day(archive.scan(staged))
+def _require_same_counts(archive: Archive, staged: Iterable[str], source: DataFrame) -> None:
+    """Fail unless staged folders hold as many rows of each day as their source."""
+    counts = [rows.groupBy("event_date").count() for rows in (archive.scan(staged), source)]
+    written, expected = map(dict, run_together(archive.spark, *[own.collect for own in counts]))
     if written != expected:
         raise RuntimeError(f"rewritten days hold {written} rows instead of {expected}")
-    return staged
 
 
-def _days(folders: Iterable[str]) -> list[str]:
+def _partitions(folders: Iterable[str]) -> list[str]:
     return sorted({partition_of(folder) for folder in folders})
 
 
-def _aged_options(level: int) -> dict[str, str]:
-    return parquet_options(ZSTD) | {"parquet.compression.codec.zstd.level": str(level)}
-
-
-def _aged_label(level: int) -> str:
-    return f"zstd level {level}"
-
-
-def options_for_label(label: str) -> dict[str, str]:
-    """Writer options under which rewritten folders still deserve their label."""
-    level = label.rpartition(" ")[2]
-    is_aged = level.isdigit() and label == _aged_label(int(level))
-    return _aged_options(int(level)) if is_aged else parquet_options(Settings.compression)
-
-
 def first_kept_utime(as_of: datetime, days: int) -> int:
     """The earliest moment whose whole second lies less than ``days`` before ``as_of``."""
     return (to_utime(as_of) - days * DAY) // SECOND * SECOND + SECOND
@@ -92,81 +75,102 @@ def backfill(
     )
 
 
-def expire_events(archive: Archive, as_of: datetime, days: int = RETENTION_DAYS) -> list[str]:
+def expire_events(archive: Archive, as_of: datetime, days: int | None = None) -> list[str]:
     """Remove the events whose start, in whole seconds, is ``days`` or more before ``as_of``.
 
-    Whole days are dropped unread; only the day that the limit cuts through is rewritten.
-    Returns the days that changed.
+    Whole partitions are dropped unread; only the one that the limit cuts through is rewritten,
+    and recompressed on the way. Returns the partitions that changed.
     """
-    first_kept = first_kept_utime(as_of, days)
-    boundary_day = str(day_of(first_kept))
-    folders = archive.folders()
-    retired = [folder for folder in folders if partition_of(folder) < boundary_day]
-    boundary = [folder for folder in folders if partition_of(folder) == boundary_day]
+    folders, layout, label = archive.folders(), archive.layout, codec_label(ZSTD, RECOMPRESS_LEVEL)
+    first_kept = first_kept_utime(as_of, layout.retention_days if days is None else days)
+    cut_partition = layout.partition_of(day_of(first_kept))
+    retired = [folder for folder in folders if partition_of(folder) < cut_partition]
+    boundary = [folder for folder in folders if partition_of(folder) == cut_partition]
 
     staged = []
     rows = archive.scan(boundary)
     is_kept = F.col("event_time") >= F.timestamp_micros(F.lit(first_kept))
     if not rows.where(~is_kept).isEmpty():
-        kept = rows.where(is_kept)
-        staged = _stage_verified(
-            archive, layout_by_day(kept), _rows_per_day(kept), _aged_options(RECOMPRESS_LEVEL)
-        )
+        staged = archive.stage(layout.arrange(rows.where(is_kept)), **options_for_label(label))
+        _require_same_counts(archive, staged, rows.where(is_kept))
         retired += boundary
     if retired:
-        archive.commit(staged, retired, label=_aged_label(RECOMPRESS_LEVEL))
-    return _days(retired)
+        archive.commit(staged, retired, label=label, reason=EXPIRED)
+    return _partitions(retired)
 
 
-def _merged_by_day(rows: DataFrame, sizes: list[Row], events_per_file: int) -> DataFrame:
-    """Arrange rows for writing, given each day's (date, events, files).
+def _in_fewer_files(rows: DataFrame, layout: Layout, events_per_file: int) -> DataFrame:
+    """Arrange scanned rows for writing.
 
-    Whole files are dealt into groups, so a day never ends up with more files than it had.
+    Whole files are dealt into groups, so a partition never ends up with more files than it had.
     """
-    groups = {day: min(files, math.ceil(events / events_per_file)) for day, events, files in sizes}
-    entries = ", ".join(f"DATE '{day}', {count}" for day, count in groups.items())
-    group = F.expr(f"pmod(xxhash64(old_file), map({entries})[event_date])")
+    partition = layout.partition(F.col("event_date"))
+    rows = rows.withColumns({layout.column: partition, "old_file": F.input_file_name()})
+    sizes = rows.groupBy(layout.column).agg(F.count("*"), F.count_distinct("old_file")).collect()
+    groups = {own: min(files, math.ceil(events / events_per_file)) for own, events, files in sizes}
+    entries = ", ".join(f"DATE '{start}', {count}" for start, count in groups.items())
+    group = F.expr(f"pmod(xxhash64(old_file), map({entries})[{layout.column}])")
     full_files = math.ceil(sum(events for _, events, _ in sizes) / events_per_file)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(sum(groups.values()), max(full_files, cores))
-    dealt = rows.repartition(tasks, "event_date", group)
-    return dealt.sortWithinPartitions("event_date", "event_time")
+    return layout.in_file_order(rows.repartition(tasks, layout.column, group))
 
 
 def recompress_aged(
     archive: Archive,
     as_of: datetime,
-    days: int = RECOMPRESS_AFTER_DAYS,
+    days: int | None = None,
     level: int = RECOMPRESS_LEVEL,
     events_per_file: int = EVENTS_PER_MERGED_FILE,
 ) -> list[str]:
-    """Rewrite with ZSTD the days that ended at least ``days`` before ``as_of``, merging files.
+    """Rewrite with ZSTD the partitions that ended ``days`` or more before ``as_of``, merging files.
 
-    A day is due again when late events have joined it. Returns the days that were rewritten.
+    A partition is due again when late events have joined it. Returns those that were rewritten.
     """
-    first_young_day = str(day_of(to_utime(as_of) - days * DAY))
-    due = _days(
+    folders, layout, label = archive.folders(), archive.layout, codec_label(ZSTD, level)
+    age = (layout.recompress_after_days if days is None else days) * DAY
+    first_young = layout.partition_of(day_of(to_utime(as_of) - age))
+    due = _partitions(
         folder
-        for folder, label in archive.folders().items()
-        if partition_of(folder) < first_young_day and label != _aged_label(level)
+        for folder, its_label in folders.items()
+        if partition_of(folder) < first_young and its_label != label
     )
     if not due:
         return []
-    old = archive.folders(due)
-    rows = archive.scan(old).withColumn("old_file", F.input_file_name())
-    sizes = rows.groupBy("event_date").agg(F.count("*"), F.count_distinct("old_file")).collect()
-    expected = {str(day): events for day, events, _ in sizes}
-    merged = _merged_by_day(rows, sizes, events_per_file)
-    staged = _stage_verified(archive, merged, expected, _aged_options(level))
-    archive.commit(staged, old, label=_aged_label(level))
+    old = [folder for folder in folders if partition_of(folder) in due]
+    rows = archive.scan(old)
+    merged = _in_fewer_files(rows, layout, events_per_file)
+    staged = archive.stage(merged, **options_for_label(label))
+    _require_same_counts(archive, staged, rows)
+    archive.commit(staged, old, label=label, reason=RECOMPRESSED)
     return due
 
 
-def scrub_secrets(archive: Archive, compression: int = Settings.compression) -> DataFrame:
+def maintain(archive: Archive, as_of: datetime, retention_days: int | None = None) -> DataFrame:
+    """The daily job: expire, recompress, and return the inventory of what is left on disk."""
+    expire_events(archive, as_of, retention_days)
+    recompress_aged(archive, as_of)
+    return take_stock(archive)
+
+
+def with_overdue(inventory: DataFrame, archive: Archive, as_of: datetime, days: int) -> DataFrame:
+    """Add ``overdue`` to an archive's inventory: how many events of a file are past retention."""
+    first_kept = first_kept_utime(as_of, days)
+    old_enough = inventory.where(F.col("day") <= day_of(first_kept)).select("folder").distinct()
+    rows = archive.scan(row.folder for row in old_enough.collect())
+    late = rows.where(F.col("event_time") < F.timestamp_micros(F.lit(first_kept)))
+    counts = late.select(file_key(F.input_file_name())).groupBy("file").agg(
+        F.count("*").alias("overdue")
+    )
+    keyed = inventory.select("*", file_key("path"))
+    return keyed.join(counts, "file", "left").fillna({"overdue": 0}).drop("file")
+
+
+def scrub_secrets(archive: Archive) -> DataFrame:
     """Mask the passwords in stored statements, and return the changed rows as now stored.
 
-    If an earlier process wrote their days, its unmasked files leave the archive but stay on
-    disk. The job then warns that it is unfinished and names them; ``purge`` does the same.
+    Unmasked files of an earlier process leave the archive but stay on disk, and so do those of
+    a named table during its grace period. The job then warns that it is unfinished and names them.
     """
     due = archive.partitions_in(archive.read().where(has_secret(F.col("query"))))
     old = archive.folders(due)
@@ -175,9 +179,9 @@ def scrub_secrets(archive: Archive, compression: int = Settings.compression) ->
         return rows
     is_masked = F.col("query").contains(SECRET_MASK)
     masked_earlier = checkpoint(rows.where(is_masked & ~has_secret(F.col("query"))))
-    masked = layout_by_day(redact_statements(rows))
-    staged = _stage_verified(archive, masked, _rows_per_day(rows), parquet_options(compression))
-    archive.commit(staged, old)
+    staged = archive.restage(old, redact_statements, archive.layout)
+    _require_same_counts(archive, staged, rows)
+    archive.commit(staged, old, reason=MASKED)
     if remaining := archive.leftover_folders():
         logger.warning("scrubbing is unfinished until you delete: %s", " ".join(remaining))
     return archive.scan(staged).where(is_masked).exceptAll(masked_earlier)

@@ -1,10 +1,12 @@
 """Routing a batch of events by the settings that each one's own server had at its arrival.
 
-The log of changes is first boiled down to the few periods that the batch touches. A period names
-the change that set its password but does not hold it, and one inside a URL is left out, so
-periods may be stored.
+The log of changes is first boiled down to each server's settings at some moment, and the periods
+after it. A period names the change that set its password but does not hold it, and one inside a
+URL is left out, so periods may be stored.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,15 +15,7 @@ from querytrail.operators.live_settings import as_of_arrival, valid_value
 from querytrail.operators.split_window import SplitWindow, latest
 from querytrail.schema import BIGINT, BOOLEAN, STRING, struct_of
 from querytrail.session import run_together
-from querytrail.settings import (
-    DEFAULT_DATABASE,
-    DEFAULT_TABLE,
-    HTTP,
-    NATIVE,
-    RANGES,
-    URL_PASSWORD,
-    Settings,
-)
+from querytrail.settings import DEFAULT_DATABASE, DEFAULT_TABLE, HTTP, NATIVE, RANGES, URL_PASSWORD
 
 _TEXTS = ["transport", "sink_host", "sink_url", "sink_database", "sink_table", "sink_user"]
 _TYPES = {"enabled": BOOLEAN} | dict.fromkeys(_TEXTS, STRING) | dict.fromkeys(RANGES, BIGINT)
@@ -35,20 +29,15 @@ PERIOD_SCHEMA = struct_of(
 MAX_PERIODS_TRIED = 256
 
 
-def setting_periods(changes: DataFrame, events: DataFrame) -> DataFrame:
-    """The settings of each server from each moment on, over the span of its events."""
-    spans = events.groupBy("source_id").agg(
-        F.min("arrival_utime").alias("first"), F.max("arrival_utime").alias("last")
-    )
+def setting_periods(changes: DataFrame, since: int) -> DataFrame:
+    """The settings of each server from each moment on; all before ``since`` become one period."""
     values = {name: valid_value(name).cast(kind) for name, kind in _TYPES.items()}
     values["sink_url"] = F.regexp_replace(values["sink_url"], URL_PASSWORD, "$1")
     values["password_change"] = F.when(F.col("setting_name") == "sink_password", F.col("change_id"))
     order = F.struct("changed_utime", "change_id")
-    updates = (
-        changes.join(spans, "source_id")
-        .where("changed_utime <= last")
-        .groupBy("source_id", F.greatest("changed_utime", "first").alias("from_utime"))
-        .agg(*[F.max_by(v, F.when(v.isNotNull(), order)).alias(name) for name, v in values.items()])
+    start = F.greatest("changed_utime", F.lit(since)).alias("from_utime")
+    updates = changes.groupBy("source_id", start).agg(
+        *[F.max_by(own, F.when(own.isNotNull(), order)).alias(name) for name, own in values.items()]
     )
     like = changes.withColumnRenamed("changed_utime", "from_utime")
     filled = SplitWindow(["source_id"], ["from_utime"], like).preceding(
@@ -58,9 +47,23 @@ def setting_periods(changes: DataFrame, events: DataFrame) -> DataFrame:
     return filled.select("source_id", "from_utime", own.alias("own"))
 
 
-def route_by_source(events: DataFrame, periods: DataFrame, defaults: Settings) -> DataFrame:
-    """Add each event's settings, its ``transport`` and ``address``, and its ``password_change``."""
-    own = {name: F.coalesce(f"own.{name}", F.lit(getattr(defaults, name))) for name in _TYPES}
+def are_few(periods: DataFrame) -> bool:
+    """Measure whether periods can be broadcast, and each server's be tried one by one."""
+    longest = periods.groupBy("source_id").count().agg(F.zeroifnull(F.max("count")))
+    measures = longest.first, lambda: fits_broadcast(periods)
+    [most], fits = run_together(periods.sparkSession, *measures)
+    return most <= MAX_PERIODS_TRIED and fits
+
+
+def route_by_source(
+    events: DataFrame, periods: DataFrame, defaults: Mapping[str, object], few: bool
+) -> DataFrame:
+    """Add each event's settings, its ``transport`` and ``address``, and its ``password_change``.
+
+    ``defaults`` has a value or a column for each setting. Periods that ``are_few`` are broadcast
+    to the events; others are merged into their timeline.
+    """
+    own = {name: F.coalesce(f"own.{name}", F.lit(defaults[name])) for name in _TYPES}
     over_http = own["transport"] == HTTP
     route = {
         "transport": F.when(over_http, HTTP).otherwise(NATIVE),
@@ -69,8 +72,8 @@ def route_by_source(events: DataFrame, periods: DataFrame, defaults: Settings) -
     }
     for name, default in (("sink_database", DEFAULT_DATABASE), ("sink_table", DEFAULT_TABLE)):
         route[name] = F.when(own[name] == "", default).otherwise(own[name])
-    routed = _in_periods(events, periods).withColumns(own | route)
-    return routed.drop("own", "sink_url", "sink_host")
+    placed = _in_few_periods(events, periods) if few else as_of_arrival(events, periods)
+    return placed.withColumns(own | route).drop("own", "sink_url", "sink_host")
 
 
 def passwords(changes: DataFrame) -> DataFrame:
@@ -79,15 +82,10 @@ def passwords(changes: DataFrame) -> DataFrame:
     return chosen.toDF("password_change", "sink_password").fillna("")
 
 
-def _in_periods(events: DataFrame, periods: DataFrame) -> DataFrame:
-    """Few periods are broadcast to the events; many are merged into their timeline."""
-    longest = periods.groupBy("source_id").count().agg(F.zeroifnull(F.max("count")))
-    [most], fits = run_together(events.sparkSession, longest.first, lambda: fits_broadcast(periods))
-    if most > MAX_PERIODS_TRIED or not fits:
-        return as_of_arrival(events, periods)
+def _in_few_periods(events: DataFrame, periods: DataFrame) -> DataFrame:
     until = F.lead("from_utime", 1, 2**63 - 1).over(
         Window.partitionBy("source_id").orderBy("from_utime")
     )
-    closed = periods.withColumn("until", until).withColumnRenamed("source_id", "owner")
+    closed = periods.coalesce(1).withColumn("until", until).withColumnRenamed("source_id", "owner")
     within = F.expr("source_id = owner AND from_utime <= arrival_utime AND arrival_utime < until")
     return events.join(F.broadcast(closed), within, "left").drop("owner", "from_utime", "until")

@@ -8,8 +8,7 @@ from querytrail.functions.text import fingerprint
 from querytrail.operators.json_lines import parse_lines
 from querytrail.operators.split_window import SplitWindow, row_count
 from querytrail.schema import BIGINT, INT, STORED_TYPES, STRING, TIMESTAMP, struct_of
-from querytrail.settings import Settings
-from querytrail.sources.archive import Archive, parquet_options
+from querytrail.sources.archive import Archive
 from querytrail.sources.files import checkpoint
 from querytrail.sources.stored_table import StoredTable
 
@@ -85,7 +84,7 @@ def receive_posts(
     inbox.take_in(posts)
     while inbox.holds(batch := archive.next_batch(inbox.path)):
         archive.append_events(inbox.scan(inbox.folders_of(batch, [ACCEPTED])), batch)
-    archive.compact(**parquet_options(Settings.compression))
+    archive.compact()
     if not keep_lines:
         inbox.commit(retire=inbox.folders([ACCEPTED]))
 

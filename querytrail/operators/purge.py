@@ -20,7 +20,8 @@ from querytrail.functions.clock import event_utime, utc_date
 from querytrail.functions.statements import SECRET_MASK, mask_secrets
 from querytrail.operators import maintenance
 from querytrail.sources import files
-from querytrail.sources.archive import Archive
+from querytrail.sources.archive import Archive, options_for_label
+from querytrail.sources.layout import Layout
 from querytrail.sources.stored_table import StoredTable
 
 
@@ -36,11 +37,14 @@ class PurgeReport:
         return not self.remaining
 
 
-def purge(
-    store: StoredTable, as_of: datetime, days: int = maintenance.RETENTION_DAYS
-) -> PurgeReport:
-    """Expire and mask an archive, quarantine, pending table or inbox that no job is writing to."""
+def purge(store: StoredTable, as_of: datetime, days: int | None = None) -> PurgeReport:
+    """Expire and mask an archive, quarantine, pending table or inbox that nothing else is using.
+
+    The retention is ``days``, or else the archive's own. No grace period is observed.
+    """
     size_before = files.size_of(store.spark, store.path)
+    if days is None:
+        days = (store.layout if isinstance(store, Archive) else Layout()).retention_days
     if isinstance(store, Archive):
         maintenance.expire_events(store, as_of, days)
 
@@ -50,19 +54,21 @@ def purge(
     folder = F.substring_index(F.substring_index(F.input_file_name(), "/", -depth - 1), "/", depth)
     findings = store.read().withColumn("folder", folder).groupBy("folder").agg(
         F.count_if(is_kept).alias("kept"),
-        F.bool_or(reduce(operator.or_, unmasked, ~is_kept)).alias("is_due"),
+        F.bool_or(~is_kept).alias("expires"),
+        F.bool_or(reduce(operator.or_, unmasked)).alias("leaks"),
     )
 
     # Folders keep their label, which ties them to a batch or says how they are compressed.
     labels, due = store.folders(), defaultdict(dict)
-    for found in findings.where("is_due").collect():
-        due[labels[found.folder]][found.folder] = found.kept
-    for label, kept in due.items():
+    for found in findings.where("expires OR leaks").collect():
+        reason = maintenance.MASKED if found.leaks else maintenance.EXPIRED
+        due[labels[found.folder], reason][found.folder] = found.kept
+    for (label, reason), kept in due.items():
         rows = store.arranged(store.scan(kept).where(is_kept).withColumns(masks))
-        staged = store.stage(rows, **maintenance.options_for_label(label))
+        staged = store.stage(rows, **options_for_label(label))
         if (written := store.scan(staged).count()) != sum(kept.values()):
             raise RuntimeError(f"rewritten folders hold {written} rows, not {sum(kept.values())}")
-        store.commit(staged, kept, label=label)
+        store.commit(staged, kept, label=label, reason=reason)
 
     store.discard(set(store.folders_on_disk()) - store.folders().keys())
     freed = size_before - files.size_of(store.spark, store.path)

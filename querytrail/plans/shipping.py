@@ -8,16 +8,18 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytrail.functions.clock import event_date
+from querytrail.functions.clock import event_date, to_utime
 from querytrail.operators import maintenance
 from querytrail.operators.conform import accepted_events
+from querytrail.operators.migration import migrate_layout
 from querytrail.reports import search
+from querytrail.reports.storage import partition_report
 from querytrail.session import run_together
 from querytrail.settings import HTTP, NATIVE, Settings
 from querytrail.sources import catalog, http, outbox
 from querytrail.sources.archive import Archive
-from querytrail.sources.files import checkpoint, scratch_folder, unique_name
-from querytrail.sources.partitions import sql_string
+from querytrail.sources.files import checkpoint, scratch_folder
+from querytrail.sources.layout import Layout
 from querytrail.sources.stored_table import Batch
 from querytrail.sources.tables import read_checked, read_table
 from querytrail.sources.task_io import Fault, FaultySender, SpoolSender
@@ -30,14 +32,29 @@ OVER_NATIVE = Settings(enabled=True)
 OVER_HTTP = Settings(enabled=True, transport=HTTP, sink_url="http://store-a.example:8123")
 
 DAILY_MARKERS_SQL = """
-    SELECT :phase AS phase, event_date, count(*) AS events,
+    SELECT :phase AS phase, partition_start AS event_date, count(*) AS events,
            sum(octet_length(query)) AS query_bytes, min(event_time) AS first_event,
            count_if(query LIKE '%canary_marker%') AS markers,
            count_if(query LIKE '%canary_marker%' AND digest_text != '') AS with_digest
     FROM IDENTIFIER(:name)
-    GROUP BY event_date
+    GROUP BY partition_start
 """
 
+MAINTENANCE_TIME = datetime(2025, 4, 17, 12, tzinfo=UTC)
+BY_MONTH_AND_SHAPE = Layout("month", ("schema", "digest_hash", "event_time"), retention_days=60)
+
+# What an operator sets and when, and the moments at which the service runs in between.
+OPERATOR_CHANGES = {
+    datetime(2025, 4, 13, 6): {"enabled": True},
+    datetime(2025, 4, 13, 18): {"batch_max": 5_000},
+    datetime(2025, 4, 14, 6): {"enabled": False},
+    datetime(2025, 4, 14, 15): {"enabled": True},
+    datetime(2025, 4, 15, 15): {"enabled": False},
+    datetime(2025, 4, 16, 6): {"enabled": True},
+    datetime(2025, 4, 16, 12): {"enabled": True},
+}
+SERVICE_RUNS = [datetime(2025, 4, 14), datetime(2025, 4, 16), datetime(2100, 1, 1)]
+
 
 def _feed_replay(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return growing_streams(spark, data_dir, "statement_feed", order_by="arrival_utime")
@@ -81,11 +98,12 @@ def post_json_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.receipts().groupBy("url", "ok").agg(*totals)
 
 
-def _ship_fleet(spark: SparkSession, data_dir: str) -> Callable[[], FleetDelivery]:
+def _ship_fleet(
+    spark: SparkSession, data_dir: str, spool: SpoolSender
+) -> Callable[[], FleetDelivery]:
     """Stream the feed under each server's own settings; returns a way to restart that service."""
     target = scratch_folder(spark, "fleet")
     read_changes = partial(read_table, spark, data_dir, "setting_changes")
-    spool = SpoolSender(f"{target}/spool")
     restart = partial(FleetDelivery, spark, target, Settings(), read_changes, sender=spool)
     replay(lambda feed: restart().job(feed), _feed_replay(spark, data_dir))
     return restart
@@ -94,18 +112,43 @@ def _ship_fleet(spark: SparkSession, data_dir: str) -> Callable[[], FleetDeliver
 def stream_switched_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the feed under each server's live settings, and account for every captured row."""
     counts = [F.sum(name).alias(name) for name in ("captured", "rejected", "pending", "archived")]
-    entries = _ship_fleet(spark, data_dir)().ledger.read().where("captured > 0")
+    restart = _ship_fleet(spark, data_dir, SpoolSender(scratch_folder(spark, "spool")))
+    entries = restart().ledger.read().where("captured > 0")
     return entries.groupBy("source_id", "transport").agg(*counts)
 
 
 def stream_to_own_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ship each server's events to its own target, redeliver twice, and tell where they are."""
-    restart = _ship_fleet(spark, data_dir)
+    spool = SpoolSender(scratch_folder(spark, "spool"))
+    restart = _ship_fleet(spark, data_dir, spool)
     for _ in range(2):
         restart().redeliver()
     service = restart()
-    service.verify_shipments()
-    return service.shipments()
+    return service.shipments_as_found(http.spooled_events(service.http.receipts(), spool))
+
+
+def journal_capture_switch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Switch capture on and off while the service is stopped, and account for each of its runs."""
+    target, totals = scratch_folder(spark, "journal"), []
+    cuts = [to_utime(moment) - 1 for moment in SERVICE_RUNS[:-1]]
+    feeds = streams_cut_at(spark, data_dir, "statement_feed", "arrival_utime", cuts)
+    for moment in sorted([*OPERATOR_CHANGES, *SERVICE_RUNS]):
+        service = Delivery(spark, target, clock=partial(to_utime, moment), stop_on_failure=True)
+        if moment in OPERATOR_CHANGES:
+            service.settings.set(**OPERATOR_CHANGES[moment])
+        else:
+            service.job(feeds[len(totals)]).drain()
+            totals.append(_totals_so_far(service, run_no=len(totals) + 1))
+    return reduce(DataFrame.union, totals)
+
+
+def _totals_so_far(service: Delivery, run_no: int) -> DataFrame:
+    """What the ledger says was fed, skipped and rejected, beside what the archive holds."""
+    booked = service.ledger.read().select("fed", "skipped", "rejected")
+    stored = service.archive.read().selectExpr("1 AS archived", "octet_length(query) AS query_bytes")
+    facts = booked.unionByName(stored, allowMissingColumns=True)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in facts.columns]
+    return checkpoint(facts.agg(F.lit(run_no).alias("run_no"), *sums))
 
 
 def redeliver_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +164,10 @@ def redeliver_failed_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operate_archive_table(
-    spark: SparkSession, data_dir: str, as_of: datetime = datetime(2025, 4, 17, 12, tzinfo=UTC)
+    spark: SparkSession, data_dir: str, as_of: datetime = MAINTENANCE_TIME
 ) -> DataFrame:
     """Create a named table; load, feed and maintain it; and search it in SQL after each step."""
-    folder, database = scratch_folder(spark, "catalog"), f"telemetry_{unique_name()}"
-    spark.sql(f"CREATE DATABASE {database} LOCATION {sql_string(f'{folder}/database')}")
-    name = catalog.create_archive(spark, folder, database)
+    database, name = catalog.create_scratch_archive(spark)
 
     def searched(phase: str) -> DataFrame:
         return checkpoint(spark.sql(DAILY_MARKERS_SQL, args={"phase": phase, "name": name}))
@@ -142,6 +183,33 @@ def operate_archive_table(
     return loaded.union(streamed).union(searched("maintained"))
 
 
+def migrate_archive_layout(
+    spark: SparkSession,
+    data_dir: str,
+    layout: Layout = BY_MONTH_AND_SHAPE,
+    as_of: datetime = MAINTENANCE_TIME,
+) -> DataFrame:
+    """Move a named table to another layout, then feed and expire it; describe it at each step."""
+    database, name = catalog.create_scratch_archive(spark)
+    phases = []
+
+    def describe(phase: str) -> None:
+        order_by = catalog.open_archive(spark, name).layout.order_by
+        report = partition_report(spark.sql(f"SELECT * FROM {name}"), order_by)
+        phases.append(checkpoint(report.select(F.lit(phase).alias("phase"), "*")))
+
+    catalog.insert_by_name(read_table(spark, data_dir, "statement_archive"), name)
+    describe("default")
+    migrate_layout(catalog.open_archive(spark, name), layout)
+    describe("migrated")
+    settings = replace(OVER_NATIVE, sink_database=database)
+    _ship_feed(spark, data_dir, settings, catalog=True, stop_on_failure=True)
+    describe("streamed")
+    maintenance.expire_events(catalog.open_archive(spark, name), as_of)
+    describe("expired")
+    return reduce(DataFrame.union, phases)
+
+
 def _events_per_day(events: DataFrame) -> DataFrame:
     return events.groupBy(event_date()).agg(F.count("*").alias("events"))
 
@@ -149,11 +217,8 @@ def _events_per_day(events: DataFrame) -> DataFrame:
 def flush_on_interval(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the flush timer deliver the feed, as in production, and count the archive per day."""
     delivery = Delivery(spark, scratch_folder(spark, "timer"), OVER_NATIVE, stop_on_failure=True)
-    query = delivery.job(_feed_replay(spark, data_dir)[-1]).start()
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    with delivery.job(_feed_replay(spark, data_dir)[-1]).start() as running:
+        running.processAllAvailable()
     return _events_per_day(delivery.archive.read())
 
 

@@ -43,8 +43,14 @@ placed AS (
     FROM events e
     JOIN settings a ON a.source_id = e.source_id AND a.moment = e.arrival_utime
     JOIN settings z ON z.source_id = e.source_id AND z.moment IS NULL
+),
+shipped AS (
+    SELECT source_id, outcome, transport, address, sink_database, sink_table, sink_user,
+           count(*) AS events, sum(strlen({{query_within_max_bytes}}))::BIGINT AS query_bytes
+    FROM placed
+    GROUP BY ALL
 )
-SELECT source_id, outcome, transport, address, sink_database, sink_table, sink_user,
-       count(*) AS events, sum(strlen({{query_within_max_bytes}}))::BIGINT AS query_bytes
-FROM placed
-GROUP BY ALL
+SELECT *, if(outcome = 'pending', 0, sum(events) OVER same_table)::BIGINT AS table_events,
+       if(outcome = 'pending', 0, sum(query_bytes) OVER same_table)::BIGINT AS table_bytes
+FROM shipped
+WINDOW same_table AS (PARTITION BY transport, address, sink_database, sink_table)

@@ -6,7 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytrail.operators import maintenance, posts
+from querytrail.functions.clock import SECOND, WEEK
+from querytrail.operators import inventory, maintenance, posts
 from querytrail.operators.conform import accepted_events
 from querytrail.operators.summaries import DailyRollup, ThinnedArchive
 from querytrail.reports import search
@@ -15,8 +16,9 @@ from querytrail.schema import CONNECTION
 from querytrail.session import run_together
 from querytrail.sources import text_files
 from querytrail.sources.archive import CODECS, Archive, open_quarantine, parquet_options
-from querytrail.sources.files import scratch_folder
+from querytrail.sources.files import checkpoint, scratch_folder
 from querytrail.sources.footers import describe_files
+from querytrail.sources.layout import Layout
 from querytrail.sources.stored_table import Batch, StoredTable
 from querytrail.sources.tables import read_checked, read_table
 
@@ -71,7 +73,7 @@ def expire_events(
     spark: SparkSession,
     data_dir: str,
     as_of: datetime = MAINTENANCE_TIME,
-    days: int = maintenance.RETENTION_DAYS,
+    days: int = Layout.retention_days,
 ) -> DataFrame:
     """Apply retention to the stored history and summarize the days that are left."""
     archive = _stored_history(spark, data_dir)
@@ -99,6 +101,27 @@ def recompress_aged(
     )
 
 
+def inventory_archive_files(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: datetime = MAINTENANCE_TIME,
+    days: int = Layout.retention_days,
+) -> DataFrame:
+    """Maintain the stored history twice without deleting a file; list what is on disk each time."""
+    earlier = _stored_history(spark, data_dir)
+    # Within the grace period, its files stay just as those of an earlier process would.
+    earlier.set_properties(grace_secs=WEEK // SECOND)
+    runs = []
+    for run_no in (1, 2):
+        archive = Archive(spark, earlier.path)
+        maintenance.maintain(archive, as_of, days)
+        stock = inventory.read_inventory(spark, archive.path)
+        stock = maintenance.with_overdue(stock, archive, as_of, days)
+        report = inventory.stock_per_day(stock, "overdue").withColumnRenamed("day", "event_date")
+        runs.append(checkpoint(report.select(F.lit(run_no).alias("run_no"), "*")))
+    return reduce(DataFrame.union, runs)
+
+
 def scrub_archive_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mask the passwords in the stored history and return the changed rows as now stored."""
     changed = maintenance.scrub_secrets(_stored_history(spark, data_dir))

@@ -1,9 +1,9 @@
 """Checks on stored copies of the archive: their columns, their layout and their fidelity."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import date_of
@@ -26,27 +26,53 @@ def column_profile(events: DataFrame) -> DataFrame:
     )
 
 
-def layout_report(stored: DataFrame) -> DataFrame:
-    """Per day of an archive scan: events, and those in the wrong day or out of time order."""
+def _with_disorder(stored: DataFrame, order_by: Sequence[str], *carried: Column | str) -> DataFrame:
+    """Some columns of a scan, with each row's ``file`` and whether it is ``out_of_order`` there."""
     placed = stored.select(
-        "event_date",
-        "event_time",
+        *carried,
+        F.struct(*order_by).alias("sort_key"),
         F.input_file_name().alias("file"),
         F.input_file_block_start().alias("split"),
         F.monotonically_increasing_id().alias("place"),
     )
-    previous = F.lag("event_time").over(Window.partitionBy("file").orderBy("split", "place"))
+    previous = F.lag("sort_key").over(Window.partitionBy("file").orderBy("split", "place"))
+    return placed.withColumn("out_of_order", F.col("sort_key") < previous)
+
+
+def layout_report(stored: DataFrame) -> DataFrame:
+    """Per day of an archive scan: events, and those in the wrong day or out of time order."""
     return (
-        placed.withColumn("previous", previous)
+        _with_disorder(stored, ["event_time"], "event_date", "event_time")
         .groupBy("event_date")
         .agg(
             F.count("*").alias("events"),
             F.count_if(date_of("event_time") != F.col("event_date")).alias("misplaced"),
-            F.count_if(F.col("event_time") < F.col("previous")).alias("out_of_order"),
+            F.count_if("out_of_order").alias("out_of_order"),
         )
     )
 
 
+def partition_report(table: DataFrame, order_by: Sequence[str]) -> DataFrame:
+    """Per partition of a named table: its events, its files, and those that break an order."""
+    size = F.octet_length("query").alias("size")
+    per_file = (
+        _with_disorder(table, order_by, "partition_start", "event_time", size)
+        .groupBy("partition_start", "file")
+        .agg(
+            F.count("*").alias("events"),
+            F.sum("size").alias("query_bytes"),
+            F.min("event_time").alias("first_event"),
+            F.bool_or("out_of_order").alias("unordered"),
+        )
+    )
+    return per_file.groupBy("partition_start").agg(
+        *[F.sum(name).alias(name) for name in ("events", "query_bytes")],
+        F.min("first_event").alias("first_event"),
+        F.count("*").alias("files"),
+        F.count_if("unordered").alias("unordered_files"),
+    )
+
+
 def differing_rows(source: DataFrame, copies: Mapping[int, DataFrame]) -> DataFrame:
     """Per ``copy``, the number of rows that it and the source do not share, counting repeats.
 

@@ -8,7 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 # Applied to a session unless its owner has chosen another value.
 PREFERRED_SETTINGS = {
@@ -16,6 +16,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing one retention period of day folders is quicker than starting a job for it.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Beyond that, Spark would start a task for each of up to 10,000 paths.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Streams that accept events however late keep more state than a heap holds.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -66,16 +68,40 @@ def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     return [future.result() for future in running]
 
 
+def observed[T](
+    rows: DataFrame, metrics: list[Column], action: Callable[[DataFrame], T]
+) -> tuple[T, dict]:
+    """Run one action on rows, and take aggregates of them in passing.
+
+    The action must not shuffle them: only a job's last stage counts a repeated task once.
+    """
+    observation = Observation()
+    return action(rows.observe(observation, *metrics)), observation.get
+
+
+def _input_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread_over_cores(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out a middling input: it may be one row group, which would stay in a single task.
 
     Its size is known from its files. A tiny or a large input is not shuffled.
     """
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    size = _input_bytes(rows)
     tasks = min(size // _LEAST_TASK_BYTES, rows.sparkSession.sparkContext.defaultParallelism)
     return rows.repartition(tasks, *keys) if tasks > 1 and size < _ROW_GROUP_BYTES else rows
 
 
+def sized_for_writing(rows: DataFrame, *keys: str) -> DataFrame:
+    """``spread_over_cores``, but also keep small input files from making a task each."""
+    if (spread := spread_over_cores(rows, *keys)) is not rows:
+        return spread
+    size, cores = _input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _LEAST_TASK_BYTES, max(cores, 4 * size // _ROW_GROUP_BYTES), 2**30)
+    return rows.coalesce(max(tasks, 1))
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows on the executors while a block runs. What one of them loses is computed again."""

@@ -70,7 +70,7 @@ class Settings:
 
     def __post_init__(self):
         if not isinstance(self.enabled, bool):
-            raise ValueError(f"enabled must be True or False, not {self.enabled!r}")
+            raise ValueError(f"enabled must be on or off, not {self.enabled!r}")
         if self.transport not in (NATIVE, HTTP):
             raise ValueError(f"transport must be {NATIVE!r} or {HTTP!r}, not {self.transport!r}")
         for name in ("sink_user", "sink_password", "sink_host", "sink_url"):
@@ -83,6 +83,18 @@ class Settings:
         target_names(self.sink_database, self.sink_table)
 
 
+def parse_setting(name: str, text: str) -> bool | int | str:
+    """A setting's value as an operator types it: ON or OFF, digits, or any text."""
+    if name == "enabled" and text.lower() in ("on", "off"):
+        return text.lower() == "on"
+    return int(text) if name in RANGES and text.isascii() and text.isdigit() else text
+
+
+def spelled(value: bool | int | str) -> str:
+    """The inverse of ``parse_setting``."""
+    return ("OFF", "ON")[value] if isinstance(value, bool) else str(value)
+
+
 class SettingsFile:
     """Settings in a JSON file that may be edited while a job runs.
 

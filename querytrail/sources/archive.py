@@ -1,18 +1,26 @@
-"""The event archive: the 42 columns as Parquet, partitioned by UTC day and sorted by time."""
+"""The event archive: the 42 columns as Parquet, by default per UTC day and sorted by time."""
 
+import logging
+from collections import defaultdict
+from collections.abc import Iterable, Mapping
+from dataclasses import asdict
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytrail.functions.clock import DAY, HOUR, event_date, event_utime, floor_div, to_utime
+from querytrail.functions.clock import day_of, event_date, to_utime
 from querytrail.operators.conform import conform_events, narrow_counters
 from querytrail.schema import DATE, DICTIONARY_COLUMNS, FEED_TYPES, STORED_TYPES, STRING, struct_of
-from querytrail.session import prepare
+from querytrail.session import prepare, run_together
 from querytrail.settings import Settings, check_range
 from querytrail.sources import files
+from querytrail.sources.layout import PERIODS, Layout
 from querytrail.sources.partitions import register_folders, table_details
-from querytrail.sources.stored_table import Batch, StoredTable
+from querytrail.sources.stored_table import Batch, Change, Conflict, StoredTable, unchanged
+
+logger = logging.getLogger(__name__)
 
 ARCHIVE_SCHEMA = struct_of(**STORED_TYPES, event_date=DATE)
 
@@ -21,45 +29,63 @@ ARCHIVE_SCHEMA = struct_of(**STORED_TYPES, event_date=DATE)
 CODECS = {0: "none", 1: "lz4", 2: "zstd"}
 ZSTD = 2
 
+MERGED = "merged"
+MIGRATED = "migrated"
 
-def parquet_options(compression: int, max_file_events: int = 0) -> dict[str, str]:
-    """Writer options for archive files; a limit of 0 leaves the file size to Spark."""
+_LEVEL = " level "
+_PARTITION_COLUMNS = [Layout(period).column for period in reversed(PERIODS)]
+
+
+def codec_label(compression: int, level: int | None = None) -> str:
+    """What an archive notes about a folder: how its files are compressed."""
+    return CODECS[check_range("compression", compression)] + (f"{_LEVEL}{level}" if level else "")
+
+
+def options_for_label(label: str, max_file_events: int = 0) -> dict[str, str]:
+    """Writer options for files that deserve a ``codec_label``; any other label means the default.
+
+    A limit of 0 leaves the file size to Spark.
+    """
+    codec, _, level = label.partition(_LEVEL)
     return {
-        "compression": CODECS[check_range("compression", compression)],
+        "compression": codec if codec in CODECS.values() else CODECS[Settings.compression],
         "maxRecordsPerFile": str(max_file_events),
+        **({"parquet.compression.codec.zstd.level": level} if level.isdigit() else {}),
         **{f"parquet.enable.dictionary#{name}": "true" for name in DICTIONARY_COLUMNS},
     }
 
 
-def layout_by_day(events: DataFrame, hourly: bool = False) -> DataFrame:
-    """Add ``event_date`` and arrange rows so that each written file is in time order.
+def parquet_options(compression: int, max_file_events: int = 0) -> dict[str, str]:
+    """Writer options for a value of the compression setting."""
+    return options_for_label(codec_label(compression), max_file_events)
 
-    Rebalancing merges quiet days into one task and splits a busy day over many, so a live
-    batch, which nearly all belongs to today, is still written in parallel. ``hourly`` deals
-    out hours instead of days, which evens the tasks out further at the price of more files.
-    """
-    period = floor_div(event_utime(), HOUR if hourly else DAY)
-    dated = events.withColumns({"event_date": event_date(), "period": period})
-    arranged = dated.hint("rebalance", "period").drop("period")
-    return arranged.sortWithinPartitions("event_date", "event_time")
 
+def layout_by_day(events: DataFrame) -> DataFrame:
+    """Add ``event_date`` and arrange rows so that each written file is in time order."""
+    return Layout().arrange(events)
 
-def write_by_target(events: DataFrame, folder: str, compression: int, max_file_events: int) -> None:
+
+def write_by_target(events: DataFrame, folder: str, layout: Layout, **options: str) -> None:
     """In one job, write ``<folder>/target=<value>`` for each ``target``, for archives to adopt."""
-    rows = conform_events(narrow_counters(events), "target").withColumn("event_date", event_date())
-    layout = ["target", "event_date"]
-    arranged = rows.hint("rebalance", *layout).sortWithinPartitions(*layout, "event_time")
     prepare(events.sparkSession)
-    writer = arranged.write.options(**parquet_options(compression, max_file_events))
-    writer.parquet(folder, partitionBy=layout)
+    rows = layout.arrange(conform_events(narrow_counters(events), "target"), "target")
+    rows.write.options(**options).parquet(folder, partitionBy=["target", layout.column])
 
 
 class Archive(StoredTable):
-    """The stored history. Events have no id, so equal rows are separate events and all stay."""
+    """The stored history. Events have no id, so equal rows are separate events and all stay.
+
+    It keeps its own ``layout``, and labels each folder with its codec, which rewrites preserve.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, ARCHIVE_SCHEMA, partition_by="event_date")
 
+    @property
+    def layout(self) -> Layout:
+        """How events are stored and aged at present."""
+        return _layout_in(self.properties())
+
     def append_events(
         self,
         events: DataFrame,
@@ -67,16 +93,110 @@ class Archive(StoredTable):
         compression: int = Settings.compression,
         max_file_events: int = 0,
     ) -> None:
-        """Add events without nulls to the days on which they began, wrapping narrow counters."""
-        rows = layout_by_day(conform_events(narrow_counters(events)), hourly=max_file_events > 0)
-        self.append(rows, batch, **parquet_options(compression, max_file_events))
+        """Add events without nulls to the periods in which they began, wrapping narrow counters."""
+        if not self.holds(batch):
+            layout, options = self.layout, parquet_options(compression, max_file_events)
+            staged = self.stage_events(events, layout, **options)
+            self.commit_events(dict.fromkeys(staged, codec_label(compression)), layout, batch)
+
+    def stage_events(
+        self, events: DataFrame, layout: Layout, shuffle: bool = True, **options: str
+    ) -> list[str]:
+        """``stage`` events. Those that come in arrival order make good files without a shuffle."""
+        rows = conform_events(narrow_counters(events))
+        if shuffle:
+            return self.stage(layout.arrange(rows), **options)
+        return self.stage(layout.in_file_order(layout.with_partition(rows)), **options)
+
+    def commit_events(self, labels: Mapping[str, str], layout: Layout, batch: Batch | None) -> None:
+        """Make staged folders of any codecs visible at once, unless their layout is out of date."""
+
+        def require_layout(manifest: dict) -> dict:
+            if not _layout_in(manifest["properties"]).stores_like(layout):
+                raise Conflict(f"{self.path} took another layout meanwhile; run this again")
+            return {}
+
+        self.commit(labels, batch=batch, amend=require_layout)
+
+    def commit_layout(self, layout: Layout, labels: Mapping[str, str], old: Iterable[str]) -> None:
+        """Change the layout, along with all folders that do not fit the new one."""
+
+        def replace_layout(manifest: dict) -> dict:
+            old_folders_fit = layout.stores_like(_layout_in(manifest["properties"]))
+            if manifest["folders"].keys() != labels.keys() and not old_folders_fit:
+                raise Conflict(f"another job changed {self.path} meanwhile; run this again")
+            return {"layout": asdict(layout)}
+
+        self.commit(labels, old, reason=MIGRATED, amend=replace_layout)
+
+    def stage(self, rows: DataFrame, **options: str) -> list[str]:
+        """Stage rows that a layout has arranged; the coarsest period they carry partitions them."""
+        column = next(name for name in _PARTITION_COLUMNS if name in rows.columns)
+        stored = rows.selectExpr(*[f"`{name}`" for name in STORED_TYPES], column)
+        return self._write(stored, column, options)
+
+    def restage(
+        self, labels: Mapping[str, str], change: Change, layout: Layout, max_file_events: int = 0
+    ) -> dict[str, str]:
+        """Stage ``change(rows)`` of labelled folders, each row in the codec that it has now."""
+
+        def stage(label: str, folders: list[str]) -> dict[str, str]:
+            rows = layout.arrange(change(self.scan(folders)))
+            staged = self.stage(rows, **options_for_label(label, max_file_events))
+            return dict.fromkeys(staged, label)
+
+        writes = [partial(stage, *group) for group in _by_label(labels).items()]
+        return {new: its for own in run_together(self.spark, *writes) for new, its in own.items()}
+
+    def merge_small_files(self, thorough: bool = True, max_file_events: int = 0) -> None:
+        """Merge each partition's small folders, codec by codec, in one step for readers.
+
+        Unless ``thorough``, only partitions with many such folders are worth it. If another job
+        replaces one of the folders first, nothing is merged this time.
+        """
+        chosen = {
+            folder: label
+            for label, own in _by_label(self.folders()).items()
+            for folder in self.small_folders(own, thorough)
+        }
+        if not chosen:
+            return
+        staged = self.restage(chosen, unchanged, self.layout, max_file_events)
+        before, after = run_together(self.spark, self.scan(chosen).count, self.scan(staged).count)
+        if before != after:
+            raise RuntimeError(f"merged files hold {after} rows instead of {before}")
+        try:
+            self.commit(staged, chosen, reason=MERGED)
+        except Conflict as conflict:
+            logger.info("leaving small files for the next merge: %s", conflict)
+            self.discard(staged)
+
+    def compact(self, max_file_events: int = 0) -> None:
+        self.merge_small_files(thorough=False, max_file_events=max_file_events)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
-        return layout_by_day(rows)
+        return self.layout.arrange(rows)
 
-    def commit(self, *changes, **more) -> None:
-        super().commit(*changes, **more)
-        self.publish()
+    def scan(self, folders: Iterable[str]) -> DataFrame:
+        folders = list(folders)
+        if all("/event_date=" in folder for folder in folders):
+            return super().scan(folders)
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        reader = self.spark.read.schema(struct_of(**STORED_TYPES))
+        return reader.parquet(*paths, pathGlobFilter="part-*").select("*", event_date())
+
+    def partitions_in(self, rows: DataFrame) -> list[str]:
+        partitions = self.layout.partition(F.col("event_date")).alias("event_date")
+        return super().partitions_in(rows.select(partitions))
+
+    def read_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The events from ``start`` up to but excluding ``end``, from their partitions only."""
+        low, high = to_utime(start), to_utime(end)
+        first, last = self.layout.partition_of(day_of(low)), str(day_of(high - 1))
+        return self.read(own for own in self.partitions() if first <= own <= last).where(
+            (F.col("event_time") >= F.timestamp_micros(F.lit(low)))
+            & (F.col("event_time") < F.timestamp_micros(F.lit(high)))
+        )
 
     def publish_as(self, name: str) -> None:
         """Note the catalog table that lies at this archive's path."""
@@ -90,18 +210,29 @@ class Archive(StoredTable):
             return False
         if files.qualified(self.spark, table_details(self.spark, name)["Location"]) != self.path:
             return False
-        register_folders(self.spark, name, self.path, self.folders())
+        with self.lock:
+            shown = None
+            # Another process may commit meanwhile, and must not be undone.
+            while (live := self.folders()) != shown:
+                register_folders(self.spark, name, self.path, live)
+                shown = live
         return True
 
-    def read_between(self, start: datetime, end: datetime) -> DataFrame:
-        """The events from ``start`` up to but excluding ``end``, read from those days only."""
-        low, high = to_utime(start), to_utime(end)
-        return self.read_days(low, high - 1).where(
-            (F.col("event_time") >= F.timestamp_micros(F.lit(low)))
-            & (F.col("event_time") < F.timestamp_micros(F.lit(high)))
-        )
+    def _committed(self) -> None:
+        self.publish()
 
 
 def open_quarantine(spark: SparkSession, path: str) -> StoredTable:
     """The feed rows that the archive refused, unchanged and with the reason."""
     return StoredTable(spark, path, struct_of(**FEED_TYPES, reason=STRING))
+
+
+def _layout_in(properties: dict) -> Layout:
+    return Layout(**properties.get("layout", {}))
+
+
+def _by_label(labels: Mapping[str, str]) -> dict[str, list[str]]:
+    groups = defaultdict(list)
+    for folder, label in labels.items():
+        groups[label].append(folder)
+    return groups

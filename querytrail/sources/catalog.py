@@ -1,5 +1,7 @@
 """The archive as a named table: created once, fed and maintained by the jobs, and read in SQL."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 
 from querytrail.operators.conform import fill_sentinels
@@ -7,7 +9,11 @@ from querytrail.schema import EVENT_COLUMNS
 from querytrail.settings import target_names
 from querytrail.sources import files
 from querytrail.sources.archive import Archive
-from querytrail.sources.partitions import sql_string, table_details
+from querytrail.sources.layout import Layout
+from querytrail.sources.partitions import PARTITION_COLUMNS, sql_string, table_details
+
+# By default, a query may go on reading replaced files for so long.
+GRACE_SECS = 3_600
 
 
 def table_name(database: str = "", table: str = "") -> str:
@@ -16,12 +22,20 @@ def table_name(database: str = "", table: str = "") -> str:
 
 
 def create_archive(
-    spark: SparkSession, folder: str, database: str = "", table: str = "", replace: bool = False
+    spark: SparkSession,
+    folder: str,
+    database: str = "",
+    table: str = "",
+    replace: bool = False,
+    layout: Layout = Layout(),
+    grace_secs: int = GRACE_SECS,
 ) -> str:
-    """Create the empty 42-column table, partitioned by UTC day, and return its quoted name.
+    """Create the empty 42-column table, by default partitioned by UTC day; returns its name.
 
-    Its files go to a fresh subfolder of ``folder``, so no row of a replaced table survives. The
-    second partition column, ``write_id``, lets a day be appended to and rewritten safely.
+    Its files go to a fresh subfolder of ``folder``, so no row of a replaced table survives. A
+    filter on ``partition_start``, the first day of a row's period, skips the other periods. The
+    second partition column, ``write_id``, lets a period be appended to and rewritten while it is
+    queried. Files that a rewrite replaces stay for ``grace_secs``, for the queries then running.
     """
     name = table_name(database, table)
     if replace and spark.catalog.tableExists(name):
@@ -31,18 +45,28 @@ def create_archive(
         f"`{column}` {kind.sql_type}" + (f" DEFAULT {kind.absent}" if kind.absent else "")
         for column, kind in EVENT_COLUMNS.items()
     ]
+    columns += [f"{column} {sql_type}" for column, sql_type in PARTITION_COLUMNS.items()]
+    archive = Archive(spark, location)
+    archive.set_properties(layout=asdict(layout), grace_secs=grace_secs)
+    archive.publish_as(name)
     spark.sql(
         f"""
-        CREATE TABLE {name} ({", ".join(columns)}, event_date date, write_id string)
+        CREATE TABLE {name} ({", ".join(columns)})
         USING parquet
-        PARTITIONED BY (event_date, write_id)
+        PARTITIONED BY ({", ".join(PARTITION_COLUMNS)})
         LOCATION {sql_string(location)}
         """
     )
-    Archive(spark, location).publish_as(name)
     return name
 
 
+def create_scratch_archive(spark: SparkSession, **options) -> tuple[str, str]:
+    """``create_archive`` in a new database in scratch space; returns that database and the name."""
+    folder, database = files.scratch_folder(spark, "catalog"), f"telemetry_{files.unique_name()}"
+    spark.sql(f"CREATE DATABASE {database} LOCATION {sql_string(f'{folder}/database')}")
+    return database, create_archive(spark, folder, database, **options)
+
+
 def open_archive(spark: SparkSession, name: str) -> Archive:
     """The archive behind a table that ``create_archive`` made."""
     archive = Archive(spark, table_details(spark, name)["Location"])

@@ -4,7 +4,9 @@ The library deletes nothing but what ``new_folder`` or ``create_file`` made in t
 """
 
 import io
+import os
 import tempfile
+import threading
 import uuid
 import zipfile
 from functools import lru_cache
@@ -15,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 _made_in_this_run: set[str] = set()
 _applications_with_library: set[str] = set()
+_renaming = threading.Lock()
+_distributing = threading.Lock()
 
 # How the names begin that Spark's writers give to what they put into a folder.
 _SPARK_OUTPUT = ("part-", "_temporary")
@@ -44,9 +48,19 @@ def _java_class(context: SparkContext, name: str):
     return getattr(context._jvm, name)
 
 
+@lru_cache(maxsize=1024)
+def _spelled_out(context: SparkContext, path: str) -> str:
+    return _resolved(context, path)[1].toString()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its file system's scheme."""
-    return _locate(spark, path)[1].toString()
+    return _spelled_out(spark.sparkContext, path)
+
+
+def java_uri(spark: SparkSession, path: str):
+    """A qualified path as the JVM's URI object."""
+    return _locate(spark, path)[1].toUri()
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -96,24 +110,77 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+class FileReader(io.RawIOBase):
+    """Random access from the driver to a file, for reading a little of it, such as its footer."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        file_system, location = _locate(spark, path)
+        self._size = file_system.getFileStatus(location).getLen()
+        self._stream, self._position = file_system.open(location), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._position = offset + (0, self._position, self._size)[whence]
+        return self._position
+
+    def read(self, size: int = -1) -> bytes:
+        self._stream.seek(self._position)
+        content = bytes(self._stream.readNBytes(self._size if size < 0 else size))
+        self._position += len(content)
+        return content
+
+    def __exit__(self, *failure) -> None:
+        self._stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """``create_file`` for UTF-8 text."""
     return create_file(spark, path, text.encode())
 
 
 def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
-    """Create a small file in one step. If the path is taken, change nothing and return False."""
-    file_system, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{unique_name()}")
-    stream = file_system.create(draft, False)
+    """Create a small file in one step. If the path is taken, change nothing and return False.
+
+    On HDFS and on mounted file systems, exactly one of any number of creators wins. Elsewhere
+    that holds for the threads of one process.
+    """
+    path = qualified(spark, path)
+    draft = f"{path.rpartition('/')[0]}/.draft-{unique_name()}"
+    if path.startswith("file:"):
+        created = _link_into_place(draft.removeprefix("file:"), path.removeprefix("file:"), content)
+    else:
+        created = _rename_into_place(spark, draft, path, content)
+    if created and not is_own(path):
+        _made_in_this_run.add(path)
+    return created
+
+
+def _link_into_place(draft: str, path: str, content: bytes) -> bool:
+    """A rename would replace an existing file here, but a link fails."""
+    os.makedirs(os.path.dirname(draft), exist_ok=True)
+    Path(draft).write_bytes(content)
+    try:
+        os.link(draft, path)
+        return True
+    except FileExistsError:
+        return False
+    finally:
+        os.unlink(draft)
+
+
+def _rename_into_place(spark: SparkSession, draft: str, path: str, content: bytes) -> bool:
+    (file_system, source), (_, location) = _locate(spark, draft), _locate(spark, path)
+    stream = file_system.create(source, False)
     try:
         stream.write(content)
     finally:
         stream.close()
-    if not file_system.exists(location) and file_system.rename(draft, location):
-        _made_in_this_run.add(location.toString())
-        return True
-    file_system.delete(draft, False)
+    with _renaming:
+        if not file_system.exists(location) and file_system.rename(source, location):
+            return True
+    file_system.delete(source, False)
     if not file_system.exists(location):
         raise OSError(f"cannot create {path}")
     return False
@@ -141,7 +208,12 @@ def create_folder(spark: SparkSession, path: str) -> str:
 
 def made_in_this_run(spark: SparkSession, path: str) -> bool:
     """Whether a path is, or lies in, a folder that ``new_folder`` made in this process."""
-    parts = qualified(spark, path).split("/")
+    return is_own(qualified(spark, path))
+
+
+def is_own(qualified_path: str) -> bool:
+    """``made_in_this_run`` for a path that is qualified already."""
+    parts = qualified_path.split("/")
     return any("/".join(parts[:length]) in _made_in_this_run for length in range(len(parts) + 1))
 
 
@@ -232,8 +304,13 @@ def materialize(rows: DataFrame, folder: str) -> DataFrame:
 def distribute_library(spark: SparkSession) -> None:
     """Let the session's Python workers import this package, wherever it is installed."""
     context = spark.sparkContext
-    if context.applicationId in _applications_with_library:
-        return
+    with _distributing:
+        if context.applicationId not in _applications_with_library:
+            context.addPyFile(_zipped_library(spark))
+            _applications_with_library.add(context.applicationId)
+
+
+def _zipped_library(spark: SparkSession) -> str:
     package = Path(__file__).resolve().parents[1]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
@@ -241,5 +318,4 @@ def distribute_library(spark: SparkSession) -> None:
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = f"{scratch_folder(spark, 'library')}/{package.name}-{unique_name()}.zip"
     create_file(spark, path, content.getvalue())
-    context.addPyFile(path)
-    _applications_with_library.add(context.applicationId)
+    return path

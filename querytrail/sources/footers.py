@@ -8,12 +8,23 @@ from pyspark.sql import functions as F
 from querytrail.sources import files, task_io
 
 
+def with_footers(listing: DataFrame, uri: str) -> DataFrame:
+    """Add the ``footer`` of the Parquet file in column ``uri``: its codecs, rows and bytes."""
+    spark = listing.sparkSession
+    files.distribute_library(spark)
+    facts = "codecs array<string>, rows bigint, bytes bigint"
+    read_footer = F.udf(task_io.read_footer, facts, useArrow=False).asNondeterministic()
+
+    # The list of files is so small that Spark would otherwise open them all in one task.
+    spread = listing.repartition(spark.sparkContext.defaultParallelism, uri)
+    return spread.withColumn("footer", read_footer(uri))
+
+
 def describe_files(stored: DataFrame, by: Sequence[str], **measures: Column) -> DataFrame:
     """Per group of a Parquet scan: codec, events, the summed measures, files and stored_bytes.
 
     Files of mixed codecs show them all, joined by commas. No file may span two groups.
     """
-    files.distribute_library(stored.sparkSession)
     per_file = (
         stored.withColumn("path", F.input_file_name())
         .groupBy(*by, "path")
@@ -22,12 +33,8 @@ def describe_files(stored: DataFrame, by: Sequence[str], **measures: Column) ->
             *[F.sum(value).alias(name) for name, value in measures.items()],
         )
     )
-    read_footer = F.udf(task_io.read_footer, "codecs array<string>, bytes bigint", useArrow=False)
-
-    # The list of files is so small that Spark would otherwise open them all in one task.
     return (
-        per_file.repartition(stored.sparkSession.sparkContext.defaultParallelism, "path")
-        .withColumn("footer", read_footer("path"))
+        with_footers(per_file, "path")
         .groupBy(*by)
         .agg(
             F.array_join(

@@ -1,10 +1,23 @@
-"""Keeping the partitions of an external catalog table equal to a list of folders."""
+"""Keeping the partitions of an external catalog table equal to a list of folders.
 
-from collections.abc import Iterable
+A query takes its partitions from the catalog in one call, and a folder never changes once it is
+shown. So a reader in any session sees each change whole or not at all, without ``REFRESH TABLE``.
+"""
+
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import SparkSession
 
-from querytrail.sources.stored_table import WRITE_PREFIX
+from querytrail.sources import files
+from querytrail.sources.stored_table import WRITE_PREFIX, partition_of
+
+# The first day of a row's period, and the write that stored it.
+PARTITION_COLUMNS = {"partition_start": "date", "write_id": "string"}
+
+# A partition points to this empty folder just before it comes into use, and just after.
+_NO_ROWS = "_no_rows"
+
+Spec = tuple[str, ...]
 
 
 def sql_string(text: str) -> str:
@@ -20,18 +33,53 @@ def table_details(spark: SparkSession, name: str) -> dict[str, str]:
 def register_folders(spark: SparkSession, name: str, path: str, folders: Iterable[str]) -> None:
     """Make the given folders under ``path`` the table's partitions. No file is touched.
 
-    Old partitions go before new ones come, so no query sees a row twice.
+    Partitions that replace others are added empty, all locations are swapped in one step, and the
+    emptied partitions are dropped. If this is cut short, the next call completes it.
     """
-    shown = [row[0].split("/") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
-    known = {f"{write}/{day}" for day, write in shown if write.startswith(WRITE_PREFIX)}
-    wanted = set(folders)
-    if gone := sorted(known - wanted):
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_partition, gone))}")
-    if new := sorted(wanted - known):
-        added = [f"{_partition(own)} LOCATION {sql_string(f'{path}/{own}')}" for own in new]
+    shown = [row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    known = {_values(own.split("/")) for own in shown if f"/{WRITE_PREFIX}" in own}
+    wanted = {
+        (partition_of(folder), *_values(folder.split("/")[:1])): f"{path}/{folder}"
+        for folder in folders
+    }
+    gone, empty = sorted(known - wanted.keys()), f"{path}/{_NO_ROWS}"
+    if new := sorted(wanted.keys() - known):
+        places = {spec: sql_string(empty if gone else wanted[spec]) for spec in new}
+        added = [f"{_clause(spec)} LOCATION {place}" for spec, place in places.items()]
         spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    if gone:
+        _set_locations(spark, name, wanted | dict.fromkeys(gone, files.create_folder(spark, empty)))
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(_clause, gone))}")
+
+
+def _set_locations(spark: SparkSession, name: str, locations: Mapping[Spec, str]) -> None:
+    """``ALTER TABLE ... PARTITION ... SET LOCATION`` for several partitions in one step.
+
+    The statement takes only one partition, but the catalog call behind it takes many.
+    """
+    session, scala = spark._jsparkSession.sessionState(), spark._jvm.scala
+    catalog, table = session.catalog(), session.sqlParser().parseTableIdentifier(name)
+    partitions, moved = catalog.listPartitions(table, scala.Option.empty()).iterator(), []
+    while partitions.hasNext():
+        old = partitions.next()
+        spec = old.spec()
+        location = locations.get(tuple(map(spec.apply, PARTITION_COLUMNS)))
+        if location and location.endswith(_NO_ROWS) != old.location().getPath().endswith(_NO_ROWS):
+            kept = old.storage()
+            storage = kept.copy(
+                scala.Option.apply(files.java_uri(spark, location)),
+                *[kept.inputFormat(), kept.outputFormat(), kept.serde(), kept.compressed()],
+                kept.properties(),
+            )
+            times = old.createTime(), old.lastAccessTime()
+            moved.append(old.copy(spec, storage, old.parameters(), *times, old.stats()))
+    catalog.alterPartitions(table, spark._jvm.PythonUtils.toSeq(moved))
+
+
+def _values(levels: Iterable[str]) -> Spec:
+    return tuple(level.partition("=")[2] for level in levels)
 
 
-def _partition(folder: str) -> str:
-    values = ["{} = '{}'".format(*level.split("=")) for level in folder.split("/")]
+def _clause(spec: Spec) -> str:
+    values = [f"{column} = '{value}'" for column, value in zip(PARTITION_COLUMNS, spec)]
     return f"PARTITION ({', '.join(values)})"

@@ -6,21 +6,25 @@ Spark writes every change to a folder of its own, and a small manifest lists the
     <table>/_manifests/<number>
 
 A job that dies before its manifest exists has changed nothing, and a batch that is named in one
-is never applied again. Jobs may write side by side where a rename never replaces a file, as on
-HDFS. Elsewhere, run one writing job per table at a time.
+is never applied again. A table has one committer at a time; see ``files.create_file`` for where
+that also holds across processes.
 """
 
-import json
-from collections.abc import Callable, Iterable
+import uuid
+from collections.abc import Callable, Container, Iterable, Mapping
 from itertools import groupby
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from querytrail.functions.clock import day_of
+from querytrail.functions.clock import SECOND, day_of, now_utime
 from querytrail.session import prepare
 from querytrail.sources import files
+from querytrail.sources.records import Record
 from querytrail.sources.tables import no_rows
 
 # A partition is compacted once it has so many folders of less than so many bytes.
@@ -28,11 +32,15 @@ COMPACT_FROM_FOLDERS = 16
 SMALL_FOLDER_BYTES = 128 << 20
 
 WRITE_PREFIX = "write_id=w"
-_MANIFESTS_KEPT = 8
+REWRITTEN = "rewritten"
 
 Change = Callable[[DataFrame], DataFrame]
 
 
+class Conflict(RuntimeError):
+    """A commit was refused, because another job had changed what it relied on."""
+
+
 class Batch(NamedTuple):
     """One unit of work. A writer applies its batches in the order of their numbers.
 
@@ -68,7 +76,9 @@ class StoredTable:
         self.path = files.qualified(spark, path)
         self.schema = schema
         self.partition_by = partition_by
-        self._last_read = (-1, {"folders": {}, "batches": {}})
+        sections = {"folders": {}, "batches": {}, "retired": {}, "properties": {}}
+        self._manifest = Record(spark, f"{self.path}/_manifests", **sections)
+        self.lock = self._manifest.lock
         self._large_folders: set[str] = set()
 
     def exists(self) -> bool:
@@ -80,7 +90,7 @@ class StoredTable:
         wanted = None if partitions is None else set(partitions)
         return {
             folder: label
-            for folder, label in self._manifest()[1]["folders"].items()
+            for folder, label in self._manifest.read()["folders"].items()
             if wanted is None or partition_of(folder) in wanted
         }
 
@@ -88,6 +98,14 @@ class StoredTable:
         """The folders that ``append`` added for one batch, until they are compacted."""
         return [folder for folder, label in self.folders(partitions).items() if label == batch.key]
 
+    def retired_folders(self) -> dict[str, tuple[str, int]]:
+        """Why folders left the table, and the moment from which no reader needs each."""
+        return {folder: tuple(note) for folder, note in self._manifest.read()["retired"].items()}
+
+    def properties(self) -> dict:
+        """The small values that commits have stored along with the table."""
+        return self._manifest.read()["properties"]
+
     def partitions(self) -> list[str]:
         """The partition values that hold rows, in ascending order."""
         return sorted({partition_of(folder) for folder in self.folders()})
@@ -123,14 +141,21 @@ class StoredTable:
 
     def stage(self, rows: DataFrame, **options: str) -> list[str]:
         """Write rows without making them visible, and return their data folders."""
-        path = files.new_folder(prepare(rows.sparkSession), self.path, WRITE_PREFIX)
-        writer = self.own_columns(rows).write.options(**options)
-        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(path, partitionBy=self.partition_by)
-        folders = self._folders_in(path.rpartition("/")[2])
-        if not folders:
-            files.discard(self.spark, path)
-        return folders
+        return self._write(self.own_columns(rows), self.partition_by, options)
+
+    def stage_row(self, row: Mapping[str, object]) -> list[str]:
+        """``stage`` one row that the driver holds, without a job, in an unpartitioned table."""
+        path = files.new_folder(self.spark, self.path, WRITE_PREFIX)
+        content = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist([row], to_arrow_schema(self.schema)), content)
+        name = f"part-00000-{uuid.uuid4()}-c000.snappy.parquet"
+        files.create_file(self.spark, f"{path}/{name}", content.getvalue().to_pybytes())
+        return self._folders_in(path.rpartition("/")[2])
+
+    def adopt(self, written: str) -> list[str]:
+        """``stage`` a folder that this process has written elsewhere, in the table's layout."""
+        path = files.move_folder(self.spark, written, self.path, WRITE_PREFIX)
+        return self._folders_in(path.rpartition("/")[2])
 
     def commit(
         self,
@@ -138,35 +163,47 @@ class StoredTable:
         retire: Iterable[str] = (),
         batch: Batch | None = None,
         label: str = "",
+        reason: str = REWRITTEN,
+        amend: Callable[[dict], dict] = lambda manifest: {},
     ) -> None:
-        """In one step, make staged folders visible and take others out of the table.
+        """In one step, make staged folders visible and retire others for some ``reason``.
+
+        As a mapping, ``add`` gives each folder its own label. ``amend`` sees the new manifest and
+        returns properties to set, or raises to refuse the commit.
 
-        Retired folders are deleted if this process wrote them. Older ones stay on disk,
-        and ``leftover_folders`` names them for their owner.
+        Retired folders stay for running readers, for as long as the property ``grace_secs`` says.
+        Then a commit deletes those that this process wrote. Older ones are their owner's.
         """
-        added, retired, done = dict.fromkeys(add, label), set(retire), False
-        while not done:
-            version, old = self._manifest()
-            if self.holds(batch) or not retired <= old["folders"].keys():
-                raise RuntimeError(f"another job changed {self.path} meanwhile; run this again")
-            kept = {folder: its for folder, its in old["folders"].items() if folder not in retired}
-            batches = old["batches"] | ({batch.writer: batch[1:]} if batch else {})
-            manifest = json.dumps({"folders": kept | added, "batches": batches})
-            done = files.create_text(self.spark, f"{self.path}/_manifests/{version + 1}", manifest)
-        files.discard(self.spark, f"{self.path}/_manifests/{version + 1 - _MANIFESTS_KEPT}")
-        self.discard(retired)
+        labels = dict(add) if isinstance(add, Mapping) else dict.fromkeys(add, label)
+        retired = set(retire)
+
+        def change(old: dict) -> dict:
+            is_repeat = batch and list(batch[1:]) <= old["batches"].get(batch.writer, [-1])
+            if is_repeat or not retired <= old["folders"].keys():
+                raise Conflict(f"another job changed {self.path} meanwhile; run this again")
+            free_from = now_utime() + old["properties"].get("grace_secs", 0) * SECOND
+            new = old | {
+                "folders": _without(old["folders"], retired) | labels,
+                "batches": old["batches"] | ({batch.writer: batch[1:]} if batch else {}),
+                "retired": old["retired"] | dict.fromkeys(sorted(retired), (reason, free_from)),
+            }
+            return new | {"properties": old["properties"] | amend(new)}
+
+        with self.lock:
+            self._manifest.update(change)
+            self._committed()
+            unread = [own for own, (_, at) in self.retired_folders().items() if at <= now_utime()]
+            self.discard(unread)
+
+    def set_properties(self, **properties) -> None:
+        """Commit nothing but properties."""
+        self.commit(amend=lambda manifest: properties)
 
     def append(self, rows: DataFrame, batch: Batch | None = None, **options: str) -> None:
         """Add rows, unless their batch has been applied before."""
         if not self.holds(batch):
             self.commit(self.stage(rows, **options), batch=batch, label=batch.key if batch else "")
 
-    def adopt(self, written: str, batch: Batch) -> None:
-        """``append`` a folder that this process has written elsewhere, in the table's layout."""
-        if not self.holds(batch):
-            path = files.move_folder(self.spark, written, self.path, WRITE_PREFIX)
-            self.commit(self._folders_in(path.rpartition("/")[2]), batch=batch, label=batch.key)
-
     def rewrite(
         self, folders: Iterable[str], change: Change, batch: Batch | None = None, **options: str
     ) -> None:
@@ -177,17 +214,20 @@ class StoredTable:
     def compact(
         self, change: Change = unchanged, partitions: Iterable[str] | None = None, **options: str
     ) -> None:
-        """Merge the small folders of each partition that has many. Mostly this does nothing.
+        """Merge the small folders of each partition that has many. Mostly this does nothing."""
+        if chosen := self.small_folders(self.folders(partitions)):
+            self.rewrite(chosen, change, **options)
 
-        A folder that outweighs all smaller ones together is left alone, so a row is rewritten
-        only a logarithmic number of times.
+    def small_folders(self, folders: Iterable[str], thorough: bool = False) -> list[str]:
+        """Those of some folders that are worth merging with others of their partition.
+
+        Unless ``thorough``, a partition needs many, and a folder that outweighs all smaller ones
+        together is left alone, so a row is rewritten only a logarithmic number of times.
         """
-        small = sorted(self.folders(partitions).keys() - self._large_folders, key=partition_of)
+        small = sorted(set(folders) - self._large_folders, key=partition_of)
         groups = [list(group) for _, group in groupby(small, partition_of)]
-        crowded = [group for group in groups if len(group) >= COMPACT_FROM_FOLDERS]
-        chosen = [folder for group in crowded for folder in self._worth_merging(group)]
-        if chosen:
-            self.rewrite(chosen, change, **options)
+        crowded = [own for own in groups if len(own) >= (2 if thorough else COMPACT_FROM_FOLDERS)]
+        return [folder for group in crowded for folder in self._worth_merging(group, thorough)]
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         """Rows dealt out so that writing them gives few files of even size."""
@@ -213,34 +253,49 @@ class StoredTable:
 
     def discard(self, folders: Iterable[str]) -> None:
         """Delete the data in folders that are not live, as far as this process wrote it."""
-        folders = set(folders)
+        folders = {folder for folder in folders if files.is_own(f"{self.path}/{folder}")}
         for folder in [*folders, *{folder.partition("/")[0] for folder in folders} - folders]:
             files.discard_output(self.spark, f"{self.path}/{folder}")
+        self.forget(folders)
+
+    def forget(self, folders: Iterable[str]) -> None:
+        """Drop the notes on retired folders whose files are gone."""
+        if gone := set(folders):
+            self._manifest.update(lambda old: {"retired": _without(old["retired"], gone)})
 
     def own_columns(self, rows: DataFrame) -> DataFrame:
         """The table's columns of some rows, in the table's order."""
         return rows.selectExpr(*[f"`{name}`" for name in self.schema.names])
 
-    def _worth_merging(self, folders: list[str]) -> list[str]:
+    def _write(self, rows: DataFrame, column: str | None, options: dict[str, str]) -> list[str]:
+        path = files.new_folder(prepare(rows.sparkSession), self.path, WRITE_PREFIX)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.options(**options).parquet(path, partitionBy=column)
+        folders = self._folders_in(path.rpartition("/")[2])
+        if not folders:
+            files.discard(self.spark, path)
+        return folders
+
+    def _committed(self) -> None:
+        """Called once a commit is visible, before any file that it retired is deleted."""
+
+    def _worth_merging(self, folders: list[str], thorough: bool) -> list[str]:
         sizes = {folder: files.size_of(self.spark, f"{self.path}/{folder}") for folder in folders}
         self._large_folders |= {folder for folder in folders if sizes[folder] >= SMALL_FOLDER_BYTES}
         small = sorted(sizes.keys() - self._large_folders, key=sizes.get)
-        while small and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
+        while small and not thorough and sizes[small[-1]] > sum(map(sizes.get, small[:-1])):
             small.pop()
-        return small
+        return small if len(small) > 1 else []
 
     def _folders_in(self, write: str) -> list[str]:
         if self.partition_by is None:
             return [write]
         names = files.list_names(self.spark, f"{self.path}/{write}")
-        return [f"{write}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+        return [f"{write}/{name}" for name in names if "=" in name]
 
     def _last_batch(self, writer: str) -> Batch:
-        return Batch(writer, *self._manifest()[1]["batches"].get(writer, [-1]))
-
-    def _manifest(self) -> tuple[int, dict]:
-        version = max(map(int, files.list_names(self.spark, f"{self.path}/_manifests")), default=-1)
-        if version > self._last_read[0]:
-            text = files.read_text(self.spark, f"{self.path}/_manifests/{version}")
-            self._last_read = (version, json.loads(text))
-        return self._last_read
+        return Batch(writer, *self._manifest.read()["batches"].get(writer, [-1]))
+
+
+def _without(entries: dict, keys: Container[str]) -> dict:
+    return {key: value for key, value in entries.items() if key not in keys}

@@ -1,16 +1,12 @@
 """The input tables and feeds, read with their declared schemas."""
 
-import re
-from functools import partial
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from querytrail.schema import TABLE_SCHEMAS, require_schema
-from querytrail.session import prepare, run_together
+from querytrail.session import prepare
 
 # A backlog is worked off in micro-batches of so many bytes of files.
 MAX_BATCH_BYTES = 1 << 30
@@ -65,7 +61,8 @@ def ingest_events(
 
     A stream takes in files of any age, ``max_batch_bytes`` of them at a time. A value of the
     wrong type fails the read. Rows of Parquet and ORC files also name their ``feed_file``, so
-    that ``require_feed_files`` can refuse a file that lacks a column.
+    that ``require_feed_files`` can refuse a file that lacks a column. A stream remembers all its
+    files; for a feed that never ends, see ``streaming.rolling``.
     """
     reader = _stream_reader(spark, max_batch_bytes) if streaming else prepare(spark).read
     reader = reader.schema(TABLE_SCHEMAS["statement_feed"]).format(file_format)
@@ -76,26 +73,6 @@ def ingest_events(
     return feed.select("*", origin)
 
 
-def require_feed_files(rows: DataFrame) -> None:
-    """Fail with the column's name if a file behind some feed rows lacks it or has another type.
-
-    Spark would read such a column as null. Only the files' footers are opened.
-    """
-    if FEED_FILE not in rows.columns:
-        return
-    spark, file_format = rows.sparkSession, rows.schema[FEED_FILE].metadata["format"]
-
-    def check(path: str) -> None:
-        stored = spark.read.format(file_format).load(re.sub(r"[][{}*?\\]", r"\\\g<0>", path))
-        try:
-            require_schema(stored, TABLE_SCHEMAS["statement_feed"])
-        except ValueError as problem:
-            raise ValueError(f"{path}: {problem}") from None
-
-    paths = [unquote(row[0]) for row in rows.select(FEED_FILE).distinct().collect()]
-    run_together(spark, *[partial(check, path) for path in paths])
-
-
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame that the optimizer recognizes as empty."""
     nulls = [f"cast(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in schema]

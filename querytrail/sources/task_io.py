@@ -29,7 +29,7 @@ MAX_BODY_BYTES = 64 * 2**20
 # So much of an endpoint's answer is kept; a longer one is marked as cut.
 MAX_REPLY_BYTES = 2_048
 CUT_MARK = " [cut]"
-# A task gives up on an endpoint that has let it wait for so many timeouts in a row.
+# A flush gives up on an endpoint that has let it wait for so many timeouts in a row.
 MAX_TIMEOUTS_WAITED = 2
 
 # Of all Parquet codecs, pyarrow lacks a name only for LZ4 in Hadoop's framing, which Spark writes.
@@ -138,7 +138,8 @@ def _reply_of(response: http.client.HTTPResponse) -> Reply:
     return Reply(response.status, text + CUT_MARK if len(answer) > MAX_REPLY_BYTES else text)
 
 
-def _open_file_system(uri: str) -> tuple[FileSystem, str]:
+def open_file_system(uri: str) -> tuple[FileSystem, str]:
+    """The file system of a URI as pyarrow knows it, and the path within it."""
     return FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
@@ -149,7 +150,7 @@ class SpoolSender:
     folder: str
 
     def __call__(self, request: Request) -> Reply:
-        file_system, folder = _open_file_system(self.folder)
+        file_system, folder = open_file_system(self.folder)
         file_system.create_dir(folder)
         draft = f"{folder}/.{request.key}-{TaskContext.get().taskAttemptId()}"
         with file_system.open_output_stream(draft, compression="zstd") as output:
@@ -182,7 +183,11 @@ class FaultySender:
 
 
 class Courier:
-    """Sends the requests of one task, and stops waiting for an endpoint that hangs."""
+    """Sends requests, and stops waiting for an endpoint that hangs.
+
+    So a live flush ends in bounded time. Its other requests are reported as not sent, and their
+    events wait for redelivery.
+    """
 
     def __init__(self, sender: Sender):
         self._sender = sender
@@ -199,7 +204,7 @@ class Courier:
         if not endpoint:
             return "no URL is set"
         if self._timeouts_waited[endpoint] >= MAX_TIMEOUTS_WAITED:
-            return "TimeoutError: not sent, because the endpoint hangs"
+            return "not sent, because the endpoint hangs"
         try:
             reply = self._sender(request)
         except Exception as failure:
@@ -254,17 +259,17 @@ def _post(
     credentials = (own["sink_user"], password) if own["sink_user"] else None
     error = courier.attempt(Request(key, url, body, credentials, own["http_timeout_secs"]))
 
-    shared = {"batch_key": own["batch_key"], "request_key": key, "error": error}
+    shared = {"batch_key": own["batch_key"], "request_key": key, "route": route, "error": error}
     receipt = {"url": url, "lines": len(lines), "body_bytes": len(body), "ok": not error}
     records = [shared | receipt | {"record": RECEIPT}]
     if error:
-        records += [shared | {"route": route, "line": line, "record": UNSENT} for line in lines]
+        records += [shared | {"line": line, "record": UNSENT} for line in lines]
     return pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
 
 
-def read_footer(path: str) -> tuple[list[str], int]:
-    """The codecs that a Parquet file's column chunks use, and the file's size."""
-    file_system, location = _open_file_system(path)
+def read_footer(path: str) -> tuple[list[str], int, int]:
+    """The codecs that a Parquet file's column chunks use, its number of rows, and its size."""
+    file_system, location = open_file_system(path)
     with file_system.open_input_file(location) as file:
         footer = pq.read_metadata(file)
         codecs = {
@@ -272,4 +277,5 @@ def read_footer(path: str) -> tuple[list[str], int]:
             for group in range(footer.num_row_groups)
             for column in range(footer.num_columns)
         }
-        return sorted(_CODEC_NAMES.get(codec, codec) for codec in codecs), file.size()
+        names = sorted(_CODEC_NAMES.get(codec, codec) for codec in codecs)
+        return names, footer.num_rows, file.size()

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from querytrail.functions.clock import MILLISECOND, utc_date
 from querytrail.operators.split_window import SplitWindow, total
 from querytrail.schema import BIGINT, DATE, STRING, struct_of
-from querytrail.sources import files
 from querytrail.sources.stored_table import Batch, StoredTable
 from querytrail.streaming.ledger import DROPPED, OUTGOING, REJECTED
 
@@ -16,17 +15,6 @@ _QUEUE = ["source_id", "interval_utime"]
 Switch = tuple[int, bool]
 
 
-def note_switch(spark: SparkSession, folder: str, enabled: bool, utime: int) -> list[Switch]:
-    """Add the switch's position to its history in a folder, if it is new; return the history."""
-    entries = [name.split("_") for name in files.list_names(spark, folder)]
-    history = [(int(moment), position == "on") for _, moment, position in entries]
-    if not history or history[-1][1] != enabled:
-        name = f"{len(history):09d}_{utime}_{'on' if enabled else 'off'}"
-        files.create_text(spark, f"{folder}/{name}", "")
-        history.append((utime, enabled))
-    return history
-
-
 def enabled_on_arrival(history: list[Switch]) -> Column:
     """Whether capture was on when a row arrived. The first position holds for all earlier time."""
     cases = [f"WHEN arrival_utime >= {utime} THEN {on}" for utime, on in reversed(history)]

@@ -8,7 +8,8 @@ Everything it keeps lies under one target folder::
     pending/      events of failed flushes, until they are redelivered
     intake/       how full each server's queue was, if overflow is shed
     ledger/       one row per attempt to deliver a batch
-    switches/     when capture was switched on and off
+    settings/     the settings, and when each was changed
+    backlog/      how many events have landed in the feed
     decisions/    the route of the batch in hand, noted before anything is sent
 
 Each of these tables knows the batches it holds and the ledger is written last, so a flush that
@@ -20,29 +21,31 @@ import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import ExitStack
 from dataclasses import asdict, replace
-from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from querytrail.functions.clock import to_utime
+from querytrail.functions.clock import now_utime
 from querytrail.operators import conform
 from querytrail.operators.batching import number_flushes
 from querytrail.operators.enrich import enrich_events, redact_statements
 from querytrail.reports.ledger import batch_states
-from querytrail.schema import CAPTURED_TYPES, STRING, TABLE_SCHEMAS, require_schema, struct_of
-from querytrail.session import cached, run_together, spread_over_cores
-from querytrail.settings import HTTP, NATIVE, Settings, SettingsFile, target_names
+from querytrail.schema import CAPTURED_TYPES, STRING, struct_of
+from querytrail.session import cached, run_together, sized_for_writing
+from querytrail.settings import HTTP, NATIVE, Settings, target_names
 from querytrail.sources import files
-from querytrail.sources.archive import Archive, open_quarantine
+from querytrail.sources.archive import Archive, codec_label, open_quarantine, parquet_options
+from querytrail.sources.feed_files import require_feed_files
 from querytrail.sources.http import ROUTE_TYPES
-from querytrail.sources.stored_table import Batch, StoredTable
-from querytrail.sources.tables import require_feed_files
+from querytrail.sources.stored_table import Batch, Conflict, StoredTable
+from querytrail.sources.tables import FEED_FILE
 from querytrail.sources.task_io import Sender, send_over_http
-from querytrail.streaming.admission import Intake, Switch, enabled_on_arrival, note_switch
-from querytrail.streaming.jobs import StreamJob
-from querytrail.streaming.ledger import OUTGOING, REJECTED, SKIPPED, Ledger, tally
+from querytrail.streaming.admission import Intake, Switch, enabled_on_arrival
+from querytrail.streaming.backlog import Backlog, Status
+from querytrail.streaming.journal import SettingsJournal, SettingsSource
+from querytrail.streaming.ledger import OUTGOING, REJECTED, SKIPPED, Census, Ledger, tally
+from querytrail.streaming.shipper import Feed, Shipper
 from querytrail.streaming.sinks import ColumnarSink, HttpSink, Sink, with_error
 
 logger = logging.getLogger(__name__)
@@ -53,8 +56,9 @@ PENDING_SCHEMA = struct_of(**ROUTE_TYPES, error=STRING, **CAPTURED_TYPES)
 class Delivery:
     """Delivers batches of feed rows under one set of settings for all servers.
 
-    ``settings`` may be a function, which is asked once per batch. A change takes effect with the
-    next batch, except that ``enabled`` applies to the rows that arrive from then on.
+    The target keeps its settings in a journal, and ``settings.set`` changes them at any time. A
+    change takes effect with the next flush, except that ``enabled`` applies to the rows that arrive
+    from that moment on. For the argument ``settings``, see ``SettingsJournal``.
 
     - ``catalog``: native flushes go to the table of the sink's name; see ``create_archive``.
     - ``enrich``: mask passwords and derive missing digests and commands.
@@ -62,13 +66,16 @@ class Delivery:
     - ``flush_limit``: cut a batch of more feed rows into several flushes, oldest arrivals first.
     - ``stop_on_failure``: raise an error once a failed flush is on record.
     - ``sinks``: replace the sink of a transport.
+    - ``clock``: tells the time of a change in microseconds, on the scale of ``arrival_utime``.
     """
 
+    _has_one_route = True
+
     def __init__(
         self,
         spark: SparkSession,
         target: str,
-        settings: Settings | Callable[[], Settings] = Settings(),
+        settings: SettingsSource = None,
         *,
         sender: Sender = send_over_http,
         sinks: Mapping[str, Sink] | None = None,
@@ -77,18 +84,20 @@ class Delivery:
         shed: bool = False,
         flush_limit: int | None = None,
         stop_on_failure: bool = False,
+        clock: Callable[[], int] = now_utime,
     ):
         if flush_limit is not None and flush_limit < 1:
             raise ValueError("flush_limit must be at least 1")
         self.spark = spark
         self.target = files.qualified(spark, target)
-        self.current_settings = settings if callable(settings) else lambda: settings
+        self.settings = SettingsJournal(spark, f"{target}/settings", settings, clock)
         self.columnar = ColumnarSink(spark, None if catalog else f"{target}/archive")
         self.http = HttpSink(spark, f"{target}/receipts", sender)
         self.quarantine = open_quarantine(spark, f"{target}/quarantine")
         self.pending = StoredTable(spark, f"{target}/pending", PENDING_SCHEMA)
         self.intake = Intake(spark, f"{target}/intake")
         self.ledger = Ledger(spark, f"{target}/ledger")
+        self.backlog = Backlog(f"{target}/backlog/landed", self.ledger)
         self._other_sinks = dict(sinks or {})
         self._enrich = enrich
         self._shed = shed
@@ -98,26 +107,30 @@ class Delivery:
     @property
     def archive(self) -> Archive:
         """The archive that the native transport now writes to."""
-        return self.columnar.archive(self.current_settings())
+        return self.columnar.archive(self.settings())
+
+    def job(self, feed: Feed) -> Shipper:
+        """The job that streams a feed through this service; ``start`` or ``drain`` it."""
+        return Shipper(self, feed)
 
-    def job(self, feed: DataFrame) -> StreamJob:
-        """The streaming job that flushes a feed every ``flush_interval_ms``."""
-        require_schema(feed, TABLE_SCHEMAS["statement_feed"])
-        settings = self.current_settings()
-        self._switches(settings)
-        checkpoint = f"{self.target}/checkpoint"
-        return StreamJob(feed, self.flush, checkpoint, interval_ms=settings.flush_interval_ms)
+    def status(self) -> Status:
+        """The six status values, with the waiting events that a shipper has counted so far."""
+        return self.backlog.status()
+
+    def count_landed(self, rows: DataFrame, batch: Batch) -> None:
+        """Add feed rows to the backlog."""
+        self.settings()
+        enabled = enabled_on_arrival(self.settings.switches())
+        self.backlog.count(rows.withColumn("enabled", enabled), batch)
 
     def flush(self, rows: DataFrame, batch: Batch) -> None:
         """Deliver one batch, reading it once. If a sink fails, its events are kept."""
         if self.ledger.holds(batch):
             return
-        with cached(spread_over_cores(rows, "source_id", "seq")) as rows:
-            require_feed_files(rows)
-            current = self.current_settings()
-            settings, decided = self._decide(
-                batch, current, switches=self._switches(current), limit=self._flush_limit
-            )
+        settings, decided = self._decide(
+            batch, self.settings(), switches=self.settings.switches(), limit=self._flush_limit
+        )
+        with cached(sized_for_writing(rows, "source_id", "seq")) as rows:
             for part, own in _parts(rows, batch, decided["limit"]):
                 if not self.ledger.holds(part):
                     with ExitStack() as kept:
@@ -133,7 +146,7 @@ class Delivery:
         if not (folders := list(self.pending.folders())):
             return
         batch, finished = self._next_redelivery()
-        settings, decided = self._decide(batch, self.current_settings(), folders=folders)
+        settings, decided = self._decide(batch, self.settings(), folders=folders)
         with ExitStack() as kept:
             waiting = self.pending.scan(decided["folders"]).drop("error")
             events = self._reroute(waiting, batch, settings, kept)
@@ -180,25 +193,62 @@ class Delivery:
         rows = routed.withColumn("fate", fate.otherwise(OUTGOING))
         if self._shed:
             rows = kept.enter_context(cached(self.intake.shed(rows, batch)))
-        found = _routes_in(rows, "fate")
-        routes = [route for route in found if route.fate == OUTGOING]
 
-        writes = [lambda: self._deliver(self._outgoing(rows), routes, batch, settings, "delivered")]
-        if any(route.fate == REJECTED for route in found):
+        writes = []
+        if not (census := self._archive_directly(rows, batch, settings)):
+            census = Census.of(rows)
+            require_feed_files(rows, census.feed_files)
+            events = self._outgoing(rows)
+            writes.append(lambda: self._deliver(events, census.routes, batch, settings, "delivered"))
+        if census.rejected:
             writes.append(lambda: self.quarantine.append(self._rejected(rows), batch))
         if self._shed:
             writes.append(lambda: self.intake.record(rows, batch))
         run_together(self.spark, *writes)
 
         undelivered = self.pending.read_batch(batch) if self.pending.holds(batch) else None
-        if found:
-            self.ledger.record_attempt(tally(rows), undelivered, batch)
+        if not census.fed or (self._has_one_route and undelivered is None):
+            self.ledger.record_success(census, batch, settings.transport)
         else:
-            self.ledger.record_empty(batch, settings.transport)
+            self.ledger.record_attempt(tally(rows), undelivered, batch)
         if self._stop_on_failure and undelivered is not None:
             raise RuntimeError(f"batch {batch.key} was not delivered: {undelivered.first().error}")
         self._tidy(batch)
 
+    def _archive_directly(self, rows: DataFrame, batch: Batch, settings: Settings) -> Census | None:
+        """The usual flush in one action: write the events, and count all rows in passing.
+
+        Returns None, with nothing committed, if the batch needs a sink's full treatment.
+        """
+        is_native = settings.transport == NATIVE and NATIVE not in self._other_sinks
+        if not (self._has_one_route and is_native and settings.sink_host):
+            return None
+        options = parquet_options(settings.compression, settings.batch_max)
+
+        def write(watched: DataFrame) -> list[str]:
+            return archive.stage_events(self._outgoing(watched), layout, shuffle=False, **options)
+
+        try:
+            archive = self.columnar.archive(settings)
+            if archive.holds(batch) or self.pending.holds(batch):
+                return None
+            layout = archive.layout
+            staged, census = Census.during(write, rows)
+        except Exception as failure:
+            logger.warning("batch %s is tried once more: %s", batch.key, failure)
+            return None
+        try:
+            require_feed_files(rows, census.feed_files)
+            labels = dict.fromkeys(staged, codec_label(settings.compression))
+            archive.commit_events(labels, layout, batch)
+        except Conflict:
+            return None
+        finally:
+            if not archive.holds(batch):
+                archive.discard(staged)
+        archive.compact(settings.batch_max)
+        return census
+
     def _outgoing(self, rows: DataFrame) -> DataFrame:
         events = conform.accepted_events(rows.where(F.col("fate") == OUTGOING))
         events = enrich_events(events) if self._enrich else events
@@ -250,11 +300,6 @@ class Delivery:
         if self.pending.folders() and not self.is_redelivering():
             self.pending.compact()
 
-    def _switches(self, settings: Settings) -> list[Switch]:
-        source, folder = self.current_settings, f"{self.target}/switches"
-        changed = source.edited_at if isinstance(source, SettingsFile) else datetime.now(UTC)
-        return note_switch(self.spark, folder, settings.enabled, to_utime(changed))
-
     def _next_redelivery(self) -> tuple[Batch, Batch]:
         """The batch of the redelivery that is due or unfinished, and the mark of its end."""
         finished = self.pending.next_batch("redelivered")
@@ -276,15 +321,15 @@ class Delivery:
         return replace(settings, **decided["settings"]), decided
 
 
-def ship(feed: DataFrame, target: str, settings: Settings, **options) -> StreamJob:
+def ship(feed: Feed, target: str, settings: SettingsSource = None, **options) -> Shipper:
     """The job that delivers a feed stream to a target folder; ``start`` or ``drain`` it."""
-    return Delivery(feed.sparkSession, target, settings, **options).job(feed)
+    spark = feed.sparkSession if isinstance(feed, DataFrame) else feed.spark
+    return Delivery(spark, target, settings, **options).job(feed)
 
 
-def _routes_in(rows: DataFrame, *more: str) -> list[Row]:
+def _routes_in(rows: DataFrame) -> list[Row]:
     """The few combinations of transport and having an address that some rows take."""
-    addressed = (F.col("address") != "").alias("addressed")
-    return rows.select("transport", addressed, *more).distinct().collect()
+    return rows.selectExpr("transport", "address != '' AS addressed").distinct().collect()
 
 
 def _parts(rows: DataFrame, batch: Batch, limit: int | None) -> Iterator[tuple[Batch, DataFrame]]:
@@ -293,7 +338,8 @@ def _parts(rows: DataFrame, batch: Batch, limit: int | None) -> Iterator[tuple[B
     if not last:
         yield batch, rows
         return
-    with cached(number_flushes(rows, limit)) as numbered:
+    require_feed_files(rows)
+    with cached(number_flushes(rows.drop(FEED_FILE), limit)) as numbered:
         for flush_no in range(last + 1):
             own = numbered.where(F.col("flush_no") == flush_no)
             yield batch._replace(part=flush_no - last), own

@@ -2,72 +2,137 @@
 
 Beside what ``delivery`` keeps, its target folder holds::
 
-    archive/<host>/<database>/<table>/   one archive per native target
-    periods/                             the settings that hold for the batch in hand
+    archive/<host>/<database>/<table>/   one archive per native target, unless they are named tables
+    periods/                             each server's current settings
     shipments/                           what each server has delivered to each target
 """
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from dataclasses import asdict
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from querytrail.functions.clock import DAY
+from querytrail.operators import own_settings
 from querytrail.operators.joins import lookup
-from querytrail.operators.own_settings import (
-    PERIOD_SCHEMA,
-    passwords,
-    route_by_source,
-    setting_periods,
-)
 from querytrail.schema import BIGINT, STRING, struct_of
 from querytrail.session import cached, run_together
-from querytrail.settings import HTTP, Settings
+from querytrail.settings import HTTP, NATIVE, Settings
+from querytrail.sources.files import checkpoint
 from querytrail.sources.http import TARGET_COLUMNS
 from querytrail.sources.stored_table import Batch, StoredTable
-from querytrail.streaming.admission import Switch
+from querytrail.streaming.admission import Switch, enabled_on_arrival
 from querytrail.streaming.delivery import Delivery
+from querytrail.streaming.journal import SettingsSource
 from querytrail.streaming.sinks import OwnArchivesSink
 
 _SHIPMENT = ["source_id", "outcome", *TARGET_COLUMNS]
+_TABLE = ["transport", "address", "sink_database", "sink_table"]
 _END_OF_TIME = 2**63 - 2
 
 
+class CurrentSettings(StoredTable):
+    """Each server's settings from the day of the latest batch on.
+
+    They are worked out again only if the log has grown or a batch reaches further back. That
+    happens before anything is sent, and never for a replayed batch: a change that is logged late
+    must not move its rows to another sink.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, read_changes: Callable[[], DataFrame]):
+        super().__init__(spark, path, own_settings.PERIOD_SCHEMA)
+        self._read_changes = read_changes
+
+    def route(self, rows: DataFrame, batch: Batch, defaults: dict) -> DataFrame:
+        """``route_by_source`` for the rows of a batch."""
+        if not self.holds(batch):
+            self._cover(rows, batch)
+        return own_settings.route_by_source(rows, self.read(), defaults, self.properties()["few"])
+
+    def _cover(self, rows: DataFrame, batch: Batch) -> None:
+        changes, known = self._read_changes(), self.properties()
+        extent = changes.selectExpr("count(*)", "max(change_id)")
+        earliest = rows.selectExpr(f"coalesce(min(arrival_utime), {_END_OF_TIME})")
+        log, [first] = run_together(self.spark, extent.first, earliest.first)
+        if known.get("log") == list(log) and known["since"] <= first:
+            self.commit(batch=batch)
+            return
+        since = first // DAY * DAY
+        staged = self.stage(own_settings.setting_periods(changes, since))
+        facts = {"log": list(log), "since": since, "few": own_settings.are_few(self.scan(staged))}
+        self.commit(staged, self.folders(), batch, amend=lambda manifest: facts)
+
+
 class FleetDelivery(Delivery):
     """Delivers each row under the settings that its own server had when the row arrived.
 
-    ``read_changes`` returns the log of setting changes; ``settings`` holds what a server has
-    before its first change. Redelivery sends waiting events to their server's latest target,
-    whatever its transport. The ledger gets one row per batch, server and transport.
+    ``read_changes`` returns the log of setting changes, to which rows are only ever added. The
+    service's own settings hold where a server has made no change, and decide when to flush.
+    Redelivery sends waiting events to their server's latest target, whatever its transport. The
+    ledger gets one row per batch, server and transport.
     """
 
+    _has_one_route = False
+
     def __init__(
         self,
         spark: SparkSession,
         target: str,
-        settings: Settings,
+        settings: SettingsSource,
         read_changes: Callable[[], DataFrame],
         **options,
     ):
-        if options.get("catalog"):
-            raise ValueError("a fleet keeps one archive per target, outside the catalog")
         super().__init__(spark, target, settings, **options)
-        self.columnar = OwnArchivesSink(spark, f"{target}/archive")
+        folder = None if options.get("catalog") else f"{target}/archive"
+        self.columnar = OwnArchivesSink(spark, folder)
         self._read_changes = read_changes
-        self._periods = StoredTable(spark, f"{target}/periods", PERIOD_SCHEMA)
+        self._for_counts, self._for_flushes, self._for_redelivery = (
+            CurrentSettings(spark, f"{target}/periods/{purpose}", read_changes)
+            for purpose in ("counts", "flushes", "redelivery")
+        )
         totals = struct_of(**dict.fromkeys(_SHIPMENT, STRING), events=BIGINT, query_bytes=BIGINT)
         self._shipments = StoredTable(spark, f"{target}/shipments", totals)
 
+    def count_landed(self, rows: DataFrame, batch: Batch) -> None:
+        defaults = _defaults(self.settings(), self.settings.switches())
+        self.backlog.count(self._for_counts.route(rows, batch, defaults), batch)
+
     def shipments(self) -> DataFrame:
         """Each server's delivered, redelivered and pending events and text bytes, per target."""
         return _added_up(self._shipments.read().union(_items(self.pending.read(), "pending")))
 
+    def shipments_as_found(self, posted: DataFrame) -> DataFrame:
+        """``shipments``, with the ``table_events`` and ``table_bytes`` that each target holds.
+
+        Those are of all servers, and are read back from the archives and from ``posted``: the
+        events that the endpoints kept, each with its ``request_key``. They are 0 for pending rows.
+        """
+        native = self._shipments.read().where(F.col("transport") == NATIVE).select(_TABLE)
+        stored = [
+            self.columnar.archive_at(target[1:]).read().select(*map(F.lit, target), "query")
+            for target in native.distinct().collect()
+        ]
+        requests = self.http.receipts().where("ok").select("request_key", *_TABLE)
+        kept = posted.join(requests, "request_key").select(*_TABLE, "query")
+        tables = reduce(DataFrame.union, stored, kept).groupBy(_TABLE).agg(
+            F.count("*").alias("table_events"), F.sum(F.octet_length("query")).alias("table_bytes")
+        )
+        found = lookup(self.shipments(), checkpoint(tables), _TABLE, spread_by="source_id")
+        sizes = [
+            f"if(outcome = 'pending', 0, coalesce({name}, 0)) AS {name}"
+            for name in ("table_events", "table_bytes")
+        ]
+        return found.selectExpr(*_SHIPMENT, "events", "query_bytes", *sizes)
+
     def verify_shipments(self) -> None:
-        """Fail unless each native target holds the events and bytes that were shipped to it, and
-        the receipts show as many lines as were shipped over HTTP."""
+        """Fail unless each archive in the target folder holds the events and bytes that were
+        shipped to it, and the receipts show as many lines as were shipped over HTTP."""
         totals = [F.sum(name).alias(name) for name in ("events", "query_bytes")]
         shipped, is_http = self._shipments.read(), F.col("transport") == HTTP
-        native = shipped.where(~is_http).groupBy("address", "sink_database", "sink_table")
+        native = shipped.where(~is_http).groupBy(_TABLE[1:])
         expected = {row[:3]: row[3:] for row in native.agg(*totals).collect()}
         expected[HTTP] = shipped.where(is_http).agg(F.sum("events")).first()[:]
         counts = {
@@ -90,7 +155,8 @@ class FleetDelivery(Delivery):
         kept: ExitStack,
     ) -> DataFrame:
         key = F.concat_ws("/", F.lit(batch.key), "transport", "source_id")
-        routed = self._with_own_settings(rows, batch, settings, kept)
+        routed = self._for_flushes.route(rows, batch, _defaults(settings, switches))
+        routed = kept.enter_context(cached(routed))
         return routed.withColumns({"batch_key": key, "server": F.col("source_id")})
 
     def _reroute(
@@ -98,35 +164,30 @@ class FleetDelivery(Delivery):
     ) -> DataFrame:
         latest = {"source_id": F.col("server"), "arrival_utime": F.lit(_END_OF_TIME)}
         rows = events.drop(*TARGET_COLUMNS).withColumns(latest)
-        return self._with_own_settings(rows, batch, settings, kept)
-
-    def _with_own_settings(
-        self, rows: DataFrame, batch: Batch, defaults: Settings, kept: ExitStack
-    ) -> DataFrame:
-        # The periods are stored before anything is sent: a change that is logged late must not
-        # move the rows of a replayed batch to another sink.
-        if not self._periods.holds(batch):
-            self._periods.append(setting_periods(self._read_changes(), rows), batch)
-        routed = route_by_source(rows, self._periods.read_batch(batch), defaults)
-        return kept.enter_context(cached(routed))
+        return kept.enter_context(cached(self._for_redelivery.route(rows, batch, asdict(settings))))
 
     def _deliver(
         self, events: DataFrame, routes: list[Row], batch: Batch, settings: Settings, outcome: str
     ) -> None:
         super()._deliver(events, routes, batch, settings, outcome)
-        undelivered = _items(self.pending.read_batch(batch), outcome, sign=-1)
-        self._shipments.append(_added_up(_items(events, outcome).union(undelivered)), batch)
+        items = _items(events, outcome)
+        if self.pending.holds(batch):
+            items = items.union(_items(self.pending.read_batch(batch), outcome, sign=-1))
+        self._shipments.append(_added_up(items), batch)
 
     def _with_credentials(self, events: DataFrame) -> DataFrame:
-        known = passwords(self._read_changes())
+        known = own_settings.passwords(self._read_changes())
         return lookup(events, known, ["password_change"], spread_by="event_time")
 
     def _tidy(self, batch: Batch) -> None:
         super()._tidy(batch)
-        self._periods.commit(retire=self._periods.folders_of(batch))
         self._shipments.compact(_added_up)
 
 
+def _defaults(settings: Settings, switches: list[Switch]) -> dict:
+    return asdict(settings) | {"enabled": enabled_on_arrival(switches)}
+
+
 def _items(events: DataFrame, outcome: str, sign: int = 1) -> DataFrame:
     size = F.octet_length("query") * sign
     items = events.select("server", F.lit(outcome), *TARGET_COLUMNS, F.lit(sign), size)

@@ -1,6 +1,7 @@
 """Running a stream through a batch handler, so that it can stop and resume at any point."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from querytrail.sources import files
 from querytrail.sources.stored_table import Batch, Change, StoredTable, unchanged
 
 Handler = Callable[[DataFrame, Batch], None]
+Gate = Callable[[], AbstractContextManager]
 
 
 @dataclass
@@ -20,6 +22,7 @@ class StreamJob:
 
     After a crash the last batch is handed over again with the same ``Batch``. Its writer name
     lives in the checkpoint, so a new checkpoint never collides with the batches of an old one.
+    Each batch is handled within a ``gate``, which may hold the stream back before and after it.
     """
 
     stream: DataFrame
@@ -27,6 +30,7 @@ class StreamJob:
     checkpoint: str
     output_mode: str = "append"
     interval_ms: int = Settings.flush_interval_ms
+    gate: Gate = nullcontext
 
     def start(self) -> StreamingQuery:
         """Handle what has arrived once per interval, until the query is stopped."""
@@ -39,10 +43,15 @@ class StreamJob:
     def _writer(self) -> DataStreamWriter:
         spark = prepare(self.stream.sparkSession)
         name = files.decide_once(spark, f"{self.checkpoint}/writer", files.unique_name())
+
+        def handle(rows: DataFrame, number: int) -> None:
+            with self.gate():
+                self.handle(rows, Batch(name, number))
+
         return (
             self.stream.writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
-            .foreachBatch(lambda rows, number: self.handle(rows, Batch(name, number)))
+            .foreachBatch(handle)
         )
 
 

@@ -1,16 +1,22 @@
 """The delivery ledger: one row per attempt to deliver a batch.
 
 In every row, captured = rejected + dropped + pending + archived. Rows that arrived while capture
-was off are counted apart, as skipped.
+was off are counted apart, so fed = skipped + captured.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from querytrail.functions.clock import utc_date
+from querytrail.functions.clock import DAY, now_utime, utc_date
 from querytrail.schema import BIGINT, DATE, LEDGER_TYPES, struct_of
+from querytrail.session import observed
 from querytrail.sources.stored_table import Batch, StoredTable
+from querytrail.sources.tables import FEED_FILE
 
 # The fates of a feed row.
 SKIPPED = "skipped"
@@ -19,6 +25,48 @@ DROPPED = "dropped"
 OUTGOING = "outgoing"
 
 
+class Census(NamedTuple):
+    """The rows of a flush per fate, and the files that they came from.
+
+    For its outgoing events, it also has their days since 1970 and their ``routes``: the few
+    combinations of a ``transport`` and being ``addressed``.
+    """
+
+    skipped: int
+    rejected: int
+    dropped: int
+    outgoing: int
+    days: list[int]
+    routes: list[Row]
+    feed_files: list[str] = []
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Census":
+        """Take the census in a job of its own."""
+        return cls(*rows.agg(*_census_columns(rows)).first())
+
+    @classmethod
+    def during[T](cls, action: Callable[[DataFrame], T], rows: DataFrame) -> tuple[T, "Census"]:
+        """Take the census in passing, while an action without a shuffle goes through all rows."""
+        result, found = observed(rows, _census_columns(rows), action)
+        return result, cls(**found)
+
+    @property
+    def fed(self) -> int:
+        """All rows."""
+        return self.skipped + self.rejected + self.dropped + self.outgoing
+
+
+def _census_columns(rows: DataFrame) -> list[Column]:
+    columns = {fate: f"count_if(fate = '{fate}')" for fate in (SKIPPED, REJECTED, DROPPED, OUTGOING)}
+    of_outgoing = f"collect_set(if(fate = '{OUTGOING}', {{}}, NULL))".format
+    columns["days"] = of_outgoing(f"query_start_utime div {DAY}")
+    columns["routes"] = of_outgoing("struct(transport, address != '' AS addressed)")
+    if FEED_FILE in rows.columns:
+        columns["feed_files"] = f"collect_set({FEED_FILE})"
+    return [F.expr(f"{sql} AS {name}") for name, sql in columns.items()]
+
+
 def tally(rows: DataFrame) -> DataFrame:
     """Each ledger row before its first attempt, when all its outgoing events are pending."""
     fate = F.col("fate")
@@ -26,6 +74,7 @@ def tally(rows: DataFrame) -> DataFrame:
     source = F.col("server").alias("source_id")
     return rows.groupBy("batch_key", source, "transport").agg(
         F.lit(0).alias("attempt"),
+        F.count("*").alias("fed"),
         F.count_if(fate == SKIPPED).alias("skipped"),
         F.count_if(fate != SKIPPED).alias("captured"),
         F.count_if(fate == REJECTED).alias("rejected"),
@@ -36,17 +85,43 @@ def tally(rows: DataFrame) -> DataFrame:
     )
 
 
+class Totals(NamedTuple):
+    """What all flushes so far add up to. ``accepted`` is what was captured and not rejected."""
+
+    fed: int = 0
+    accepted: int = 0
+    archived: int = 0
+    dropped: int = 0
+    errors: int = 0
+    last_flush_utime: int = 0
+
+
 class Ledger(StoredTable):
     """The stored ledger. The functions in ``reports.ledger`` work on its rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        more = {"rejected": BIGINT, "skipped": BIGINT, "event_dates": ArrayType(DATE)}
-        super().__init__(spark, path, struct_of(**LEDGER_TYPES, **more))
+        more = dict.fromkeys(["rejected", "skipped", "fed"], BIGINT)
+        super().__init__(spark, path, struct_of(**LEDGER_TYPES, **more, event_dates=ArrayType(DATE)))
 
-    def record_attempt(
-        self, before: DataFrame, undelivered: DataFrame | None, batch: Batch
-    ) -> None:
+    def totals(self) -> Totals:
+        """The running totals, which are committed along with the rows and cost no job to read."""
+        return Totals(**self.properties())
+
+    def record_success(self, census: Census, batch: Batch, transport: str) -> None:
+        """Add the one row of a flush whose outgoing events, if it had any, have all arrived."""
+        fed, accepted, now = census.fed, census.outgoing + census.dropped, now_utime()
+        row = {"batch_key": batch.key, "attempt": 1, "source_id": "", "transport": transport}
+        row |= {"fed": fed, "skipped": census.skipped, "captured": fed - census.skipped}
+        row |= {"rejected": census.rejected, "dropped": census.dropped, "archived": census.outgoing}
+        row |= {"pending": 0, "ok": True, "error": "", "flush_utime": now}
+        staged = self.stage_row(row | {"event_dates": sorted(census.days)})
+        more = Totals(fed, accepted, census.outgoing, census.dropped, last_flush_utime=now)
+        self.commit(staged, batch=batch, amend=partial(_added_up, more))
+
+    def record_attempt(self, before: DataFrame, undelivered: DataFrame | None, batch: Batch) -> None:
         """Add the next attempt of each row in ``before``: all but the undelivered have arrived."""
+        if self.holds(batch):
+            return
         if undelivered is None:
             before = before.withColumns({"waiting": F.lit(0), "last_error": F.lit("")})
         else:
@@ -57,6 +132,7 @@ class Ledger(StoredTable):
         attempts = before.withColumns(
             {
                 "attempt": F.col("attempt") + 1,
+                "arrived": F.col("pending") - waiting,
                 "archived": F.col("archived") + F.col("pending") - waiting,
                 "pending": waiting,
                 "ok": waiting == 0,
@@ -64,17 +140,20 @@ class Ledger(StoredTable):
                 "flush_utime": F.unix_micros(F.current_timestamp()),
             }
         )
-        self.append(attempts, batch)
-
-    def record_empty(self, batch: Batch, transport: str) -> None:
-        """Add the row of a batch that captured nothing, which is a success."""
-        row = self.spark.sql(
-            """
-            SELECT :key AS batch_key, 1 AS attempt, '' AS source_id, :transport AS transport,
-                   0L AS captured, 0L AS archived, 0L AS dropped, 0L AS pending, 0L AS rejected,
-                   true AS ok, '' AS error, unix_micros(current_timestamp()) AS flush_utime,
-                   0L AS skipped, cast(array() AS array<date>) AS event_dates
-            """,
-            args={"key": batch.key, "transport": transport},
+        more = Totals(
+            fed="sum(if(attempt = 1, fed, 0))",
+            accepted="sum(if(attempt = 1, captured - rejected, 0))",
+            archived="sum(arrived)",
+            dropped="sum(if(attempt = 1, dropped, 0))",
+            errors="count_if(NOT ok)",
+            last_flush_utime="max(if(ok, flush_utime, 0))",
         )
-        self.append(row, batch)
+        metrics = [F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in more._asdict().items()]
+        staged, found = observed(attempts, metrics, self.stage)
+        self.commit(staged, batch=batch, amend=partial(_added_up, Totals(**found)))
+
+
+def _added_up(more: Totals, manifest: dict) -> dict:
+    before = Totals(**manifest["properties"])
+    sums = Totals(*map(sum, zip(before, more)))
+    return sums._asdict() | {"last_flush_utime": max(before.last_flush_utime, more.last_flush_utime)}

@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.functions.wire import WIRE_SCHEMA, from_wire
-from querytrail.schema import struct_of
+from querytrail.schema import STRING, struct_of
 from querytrail.session import run_together
 from querytrail.settings import Settings, target_names
 from querytrail.sources import catalog, files, task_io
-from querytrail.sources.archive import Archive, parquet_options, write_by_target
-from querytrail.sources.http import RECORD_SCHEMA, ROUTE_TYPES, post_json_batches
+from querytrail.sources.archive import Archive, codec_label, parquet_options, write_by_target
+from querytrail.sources.http import RECORD_SCHEMA, ROUTE_TYPES, TARGET_COLUMNS, post_json_batches
+from querytrail.sources.layout import Layout
 from querytrail.sources.stored_table import Batch, StoredTable
 
 
@@ -61,7 +62,7 @@ class ColumnarSink:
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> None:
         archive = self.archive(settings)
         archive.append_events(events, batch, settings.compression, settings.batch_max)
-        archive.compact(**parquet_options(settings.compression, settings.batch_max))
+        archive.compact(settings.batch_max)
 
     def holds(self, batch: Batch, settings: Settings) -> bool:
         return self.archive(settings).holds(batch)
@@ -82,65 +83,99 @@ class ColumnarSink:
 class OwnArchivesSink(ColumnarSink):
     """Appends each event to the archive of its own address, database and table.
 
-    Events also carry their ``compression``. A batch takes one write per codec, however many
-    targets it has. A file mixes servers, so the service's own ``batch_max`` bounds it. A failing
-    target holds up no other.
+    Without a folder, that is the catalog table of the name, whatever the address. Events also carry
+    their ``compression``. A batch takes one write per codec and layout, however many targets it
+    has, and then one commit per target, which shows all its codecs at once. A file mixes servers,
+    so the service's own ``batch_max`` bounds it. A failing target holds up no other.
     """
 
-    _TARGET = ("address", "sink_database", "sink_table")
-
     def archive(self, settings: Settings = Settings()) -> Archive:
         names = target_names(settings.sink_database, settings.sink_table)
-        return self._open((settings.sink_host, *names))
+        return self.archive_at((settings.sink_host, *names))
+
+    def archive_at(self, target: tuple[str, str, str]) -> Archive:
+        """The archive of an address, a database and a table."""
+        return self._open(tuple(target if self._folder else target[1:]))
 
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> DataFrame | None:
-        names = F.struct(*self._TARGET)
-        key = F.sha2(F.to_json(names), 256)
-        routes = events.select("compression", *self._TARGET).distinct()
-        events = events.withColumn("target", key)
-        targets = defaultdict(dict)
+        names = F.struct("address", "sink_database", "sink_table")
+        in_catalog = F.lower(F.to_json(names.dropFields("address")))
+        key = F.sha2(F.to_json(names) if self._folder else in_catalog, 256)
+        routes = events.select("compression", "address", "sink_database", "sink_table").distinct()
+        write = _FleetWrite(events.withColumn("target", key), batch, settings.batch_max)
         for codec, target, own in routes.select("compression", key, names).collect():
-            targets[codec][target] = self._open(tuple(own))
-        sends = [
-            partial(self._send_with, codec, archives, events, batch, settings.batch_max)
-            for codec, archives in targets.items()
-        ]
-        failed = [rows for own in run_together(self._spark, *sends) for rows in own]
-        return reduce(DataFrame.union, failed) if failed else None
+            try:
+                write.include(target, self.archive_at(own), codec)
+            except Exception as failure:
+                write.failures[target] = failure
+        return write.deliver(self._folder)
 
     def holds(self, batch: Batch, settings: Settings) -> bool:
         return True
 
-    def _send_with(
-        self, codec: int, archives: dict[str, Archive], events: DataFrame, batch: Batch, limit: int
-    ) -> list[DataFrame]:
-        """Deliver the events of one codec, and return those that did not arrive."""
-        events = events.where(F.col("compression") == codec)
-        batch = batch._replace(writer=f"{batch.writer}-codec{codec}")
-        due = [target for target, archive in archives.items() if not archive.holds(batch)]
-        if len(due) < len(archives):
-            events = events.where(F.col("target").isin(due))
-        staging = files.new_folder(self._spark, self._folder, "_staging-")
-
-        def hand_over(target: str) -> DataFrame | None:
-            try:
-                archives[target].adopt(f"{staging}/target={target}", batch)
-            except Exception as failure:
-                if archives[target].holds(batch):
-                    raise
-                return with_error(events.where(F.col("target") == target), failure)
-            archives[target].compact(**parquet_options(codec, limit))
-            return None
 
+class _FleetWrite:
+    """One batch on its way into many archives. Each ``target`` takes all its events or none."""
+
+    def __init__(self, events: DataFrame, batch: Batch, max_file_events: int):
+        self.failures: dict[str, Exception] = {}
+        self._spark = events.sparkSession
+        self._events = events
+        self._batch = batch
+        self._max_file_events = max_file_events
+        self._archives: dict[str, tuple[Archive, Layout]] = {}
+        self._writes: dict[tuple[int, Layout], set[str]] = defaultdict(set)
+
+    def include(self, target: str, archive: Archive, codec: int) -> None:
+        """Plan the events of one target and codec, unless an earlier attempt delivered them."""
+        if not archive.holds(self._batch):
+            _, layout = self._archives.setdefault(target, (archive, archive.layout))
+            self._writes[codec, layout].add(target)
+
+    def deliver(self, folder: str | None) -> DataFrame | None:
+        """Write below a folder, or else beside an archive; return what did not arrive."""
+        staging = {
+            write: files.new_folder(self._spark, folder or self._archives[min(own)][0].path, "_new-")
+            for write, own in self._writes.items()
+        }
         try:
-            write_by_target(events, staging, codec, limit)
+            run_together(self._spark, *[partial(self._write, *own) for own in staging.items()])
+            written = self._archives.keys() - self.failures.keys()
+            run_together(self._spark, *[partial(self._commit, own, staging) for own in written])
+        finally:
+            for path in staging.values():
+                files.discard(self._spark, path)
+        failed = [
+            with_error(self._events.where(F.col("target") == target), failure)
+            for target, failure in self.failures.items()
+        ]
+        return reduce(DataFrame.union, failed) if failed else None
+
+    def _write(self, write: tuple[int, Layout], path: str) -> None:
+        (codec, layout), targets = write, self._writes[write]
+        listed = ", ".join(f"'{target}'" for target in sorted(targets))
+        events = self._events.where(f"compression = {codec} AND target IN ({listed})")
+        try:
+            write_by_target(events, path, layout, **parquet_options(codec, self._max_file_events))
         except Exception as failure:
-            return [with_error(events, failure)]
+            self.failures.update(dict.fromkeys(targets, failure))
+
+    def _commit(self, target: str, staging: dict[tuple[int, Layout], str]) -> None:
+        archive, layout = self._archives[target]
+        try:
+            labels = {
+                folder: codec_label(write[0])
+                for write, path in staging.items()
+                if target in self._writes[write]
+                for folder in archive.adopt(f"{path}/target={target}")
+            }
+            archive.commit_events(labels, layout, self._batch)
+        except Exception as failure:
+            if archive.holds(self._batch):
+                raise
+            self.failures[target] = failure
         else:
-            outcomes = run_together(self._spark, *[partial(hand_over, target) for target in due])
-            return [rows for rows in outcomes if rows is not None]
-        finally:
-            files.discard(self._spark, staging)
+            archive.compact(self._max_file_events)
 
 
 class HttpSink:
@@ -155,8 +190,10 @@ class HttpSink:
         self._sender = sender
 
     def receipts(self) -> DataFrame:
-        """One row per request, with its line count and outcome."""
-        return self._records.read([task_io.RECEIPT]).drop("route", "line", "record")
+        """One row per request, with its line count, its outcome and its target."""
+        target = F.from_json("route", struct_of(**dict.fromkeys(TARGET_COLUMNS, STRING)))
+        receipts = self._records.read([task_io.RECEIPT]).withColumn("route", target)
+        return receipts.select("*", "route.*").drop("route", "line", "record")
 
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> DataFrame | None:
         self._records.append(post_json_batches(events, settings, self._sender), batch)

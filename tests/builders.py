@@ -64,9 +64,11 @@ def columns_of(spark: SparkSession, **columns: list) -> DataFrame:
 
 
 def land(folder: Path, table: str, rows: list[dict]) -> None:
-    """Add one more file to a folder that a stream watches."""
+    """Let one more file appear, complete, in a folder that a stream watches."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(table, rows), folder / f"{len(list(folder.iterdir()))}.parquet")
+    name = f"{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(table, rows), folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
 
 
 def read_rows(data_dir: str, table: str) -> list[dict]:

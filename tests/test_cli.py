@@ -2,7 +2,10 @@
 
 import json
 
+import pytest
+
 from querytrail.cli import JOBS, main
+from querytrail.functions.clock import now_utime
 from querytrail.sources.archive import Archive
 from tests.builders import feed_row, land
 
@@ -14,14 +17,21 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
-def test_the_life_of_an_event(spark, tmp_path, capsys):
-    feed, target, settings = (tmp_path / name for name in ("feed", "target", "settings.json"))
-    archive = target / "archive" / "default" / "events_raw"
+@pytest.fixture
+def run(spark, capsys):
+    """Run a command, and return what it printed without spaces."""
 
-    def run(*arguments):
+    def printed(*arguments):
         main([str(argument) for argument in arguments])
         return capsys.readouterr().out.replace(" ", "")
 
+    return printed
+
+
+def test_the_life_of_an_event(spark, tmp_path, run):
+    feed, target, settings = (tmp_path / name for name in ("feed", "target", "settings.json"))
+    archive = target / "archive" / "default" / "events_raw"
+
     land(feed, "statement_feed", [feed_row(1, query="SELECT 'marker'")])
     settings.write_text(json.dumps({"enabled": True, "sink_host": ""}))
     run("ship", feed, target, settings, "--drain")
@@ -36,6 +46,24 @@ def test_the_life_of_an_event(spark, tmp_path, capsys):
     assert Archive(spark, str(archive)).read().isEmpty()
 
 
+def test_an_operator_switches_capture_and_reshapes_the_archive(tmp_path, run):
+    feed, target = tmp_path / "feed", tmp_path / "target"
+    archive = target / "archive" / "default" / "events_raw"
+    feed.mkdir()
+    for seq, change in enumerate(["enabled=off", "enabled=ON", "batch_max=5", "enabled=OFF"]):
+        assert change.lower() in run("set", target, change).lower()
+        land(feed / "2025-04-14", "statement_feed", [feed_row(seq, arrival_utime=now_utime())])
+    with pytest.raises(SystemExit, match="batch_max"):
+        run("set", target, "batch_max=many")
+    assert "|batch_max|5|" in run("history", target)
+
+    run("ship", feed, target, "--rolling", "--drain")
+    assert "|events_archived|2|" in run("status", target, "--per-server")
+    assert "period='month'" in run("migrate", archive, "--period", "month", "--order-by", "user")
+    run("merge", archive)
+    assert "|2025-04-01|live|NULL|lz4|2|" in run("inventory", archive)
+
+
 def test_a_job_result_can_be_exported(spark, awkward_dir, tmp_path):
     main(["run", "resent_posts", awkward_dir, "--parquet", str(tmp_path / "out")])
     exported = spark.read.parquet(str(tmp_path / "out"))

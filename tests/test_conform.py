@@ -14,7 +14,8 @@ from querytrail.reports.feed import validate_feed
 from querytrail.reports.search import audit_counters
 from querytrail.schema import TABLE_SCHEMAS
 from querytrail.settings import RANGES, Settings, SettingsFile
-from querytrail.sources.tables import FEED_FILE, ingest_events, require_feed_files
+from querytrail.sources.feed_files import require_feed_files
+from querytrail.sources.tables import FEED_FILE, ingest_events
 from tests.builders import ABSENT, NOON, as_dicts, event_row, events_of, feed_of, feed_row, values
 
 

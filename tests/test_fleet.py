@@ -1,5 +1,7 @@
 """Every server's events go out under its own settings. All hosts and passwords are made up."""
 
+from dataclasses import asdict
+from functools import partial
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -131,10 +133,13 @@ def test_waiting_rows_go_to_the_target_now_in_force(spark, service, change):
 @pytest.mark.usefixtures("split_windows")
 def test_many_periods_give_the_same_routes_as_few(spark, awkward_dir, monkeypatch):
     feed = read_table(spark, awkward_dir, "statement_feed").select("source_id", "arrival_utime")
-    periods = own_settings.setting_periods(read_table(spark, awkward_dir, "setting_changes"), feed)
-    in_place = own_settings.route_by_source(feed, periods, Settings())
+    periods = own_settings.setting_periods(read_table(spark, awkward_dir, "setting_changes"), 0)
+    assert own_settings.are_few(periods)
     monkeypatch.setattr(own_settings, "MAX_PERIODS_TRIED", 0)
-    merged = own_settings.route_by_source(feed, periods, Settings()).select(in_place.columns)
+    assert not own_settings.are_few(periods)
+    route = partial(own_settings.route_by_source, feed, periods, asdict(Settings()))
+    in_place = route(few=True)
+    merged = route(few=False).select(in_place.columns)
     assert sorted(map(str, merged.collect())) == sorted(map(str, in_place.collect()))
 
 

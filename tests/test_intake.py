@@ -93,7 +93,8 @@ def test_a_backlog_is_worked_off_in_bounded_batches_that_are_read_once(spark, tm
     for _ in range(3):
         land(feed, "statement_feed", [feed_row(seq) for seq in range(99)] + [feed_row(0, port=-1)])
     service = Delivery(spark, str(tmp_path / "target"), ON)
-    query = service.job(ingest_events(spark, str(feed), streaming=True, max_batch_bytes=1)).start()
+    shipper = service.job(ingest_events(spark, str(feed), streaming=True, max_batch_bytes=1))
+    query = shipper.flushing_job().start()
     try:
         query.processAllAvailable()
     finally:
