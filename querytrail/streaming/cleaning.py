@@ -21,6 +21,7 @@ from querytrail.schema import (
 from querytrail.session import cached
 from querytrail.sources.stored_table import Batch, StoredTable
 from querytrail.streaming.jobs import LiveTable
+from querytrail.streaming.last_totals import earlier_totals
 
 
 class DistinctEvents(StoredTable):
@@ -52,57 +53,36 @@ def events_once(feed: DataFrame, path: str) -> LiveTable:
     return LiveTable(feed, table, table.add)
 
 
-class _LastTotals(StoredTable):
-    def arranged(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions("connection_id")
-
-
-def _last_totals(events: DataFrame) -> DataFrame:
-    """Per connection, its last seq and the last total that each counter had."""
-    return events.groupBy(*FED_CONNECTION).agg(
-        F.max("seq").alias("seq"),
-        F.max("arrival_date").alias("arrival_date"),
-        *[
-            F.max_by(name, F.when(F.col(name).isNotNull(), F.col("seq"))).alias(name)
-            for name in SESSION_COUNTERS
-        ],
-    )
-
-
 def _continued_deltas(events: DataFrame, known: DataFrame) -> DataFrame:
-    """The counters of the events that follow their connection's ``known`` last totals."""
-    seen_up_to = known.select(*FED_CONNECTION, F.col("seq").alias("last_seq"))
+    """The counters of the distinct events that follow their connection's ``known`` last rows."""
+    seen_up_to = known.groupBy(*FED_CONNECTION).agg(F.max("seq").alias("last_seq"))
     fresh = (
-        lookup(events, seen_up_to, FED_CONNECTION, spread_by="seq")
+        lookup(events.distinct(), seen_up_to, FED_CONNECTION, spread_by="seq")
         .where("last_seq IS NULL OR seq > last_seq")
-        .select(*events.columns, F.lit(True).alias("is_new"))
+        .drop("last_seq")
     )
-    timeline = fresh.unionByName(known.withColumn("is_new", F.lit(False)))
+    timeline = fresh.unionByName(known)
     return subtract_previous(timeline, SESSION_COUNTERS, like=events).where("is_new")
 
 
 def live_counter_deltas(totals: DataFrame, path: str) -> LiveTable:
     """Store the per-statement counters of a stream of session totals.
 
-    Each server's events must first appear in seq order from batch to batch. Every batch appends
-    its connections' last totals and last seq to a side table, which also exposes repeats. Its
-    files are sorted by connection number, so a batch skips those outside its own range.
+    Each server's events must first appear in seq order from batch to batch. Keyed state adds to
+    every batch the last earlier rows of its connections, whose seq also exposes repeats. The
+    subtraction is then that of a stored table, which splits a hot connection over many tasks.
     """
     arrival_date = utc_date(F.col("arrival_utime")).alias("arrival_date")
-    stream = totals.select("source_id", "seq", "connection_id", *SESSION_COUNTERS, arrival_date)
-    counters = StoredTable(totals.sparkSession, path, stream.schema, partition_by="arrival_date")
-    last_totals = _LastTotals(totals.sparkSession, f"{path}/_last_totals", stream.schema)
+    events = totals.select("source_id", "seq", "connection_id", *SESSION_COUNTERS, arrival_date)
+    counters = StoredTable(totals.sparkSession, path, events.schema, partition_by="arrival_date")
+    known = earlier_totals(totals).withColumn("is_new", F.lit(False))
+    stream = events.withColumn("is_new", F.lit(True)).unionByName(known, allowMissingColumns=True)
 
     def apply(rows: DataFrame, batch: Batch) -> None:
-        with cached(rows.distinct()) as events:
-            numbers = events.agg(F.min("connection_id"), F.max("connection_id")).fillna(0).first()
-            nearby = last_totals.read().where(F.col("connection_id").between(*numbers))
-            active = events.select(*FED_CONNECTION).distinct()
-            with cached(_last_totals(nearby.join(active, FED_CONNECTION))) as known:
-                counters.append(_continued_deltas(events, known), batch)
-                latest = _last_totals(events.unionByName(known))
-                last_totals.append(last_totals.arranged(latest), batch)
-        last_totals.compact(_last_totals)
+        if not counters.holds(batch):
+            with cached(rows):
+                deltas = _continued_deltas(rows.where("is_new"), rows.where("NOT is_new"))
+                counters.append(deltas, batch)
 
     return LiveTable(stream, counters, apply)
 

@@ -3,14 +3,17 @@
 import os
 from functools import partial
 from random import Random
+from unittest.mock import patch
 
+import pyarrow as pa
 import pytest
 
 from querytrail.functions.clock import MINUTE, SECOND
+from querytrail.operators.joins import lookup
 from querytrail.plans import expected_sql
 from querytrail.sources import stored_table
 from querytrail.sources.tables import read_stream, read_table
-from querytrail.streaming import cleaning, flush_watch, sessions, shapes, windows
+from querytrail.streaming import cleaning, flush_watch, last_totals, sessions, shapes, windows
 from querytrail.streaming.jobs import StreamJob
 from querytrail.streaming.replay import growing_streams, replay
 from tests.builders import NOON, feed_row, land, local_files, read_rows, values
@@ -86,7 +89,7 @@ def test_a_small_batch_rewrites_nothing_that_is_stored(spark, sample_dir, tmp_pa
     assert 0 < before.count() <= after.count() <= before.count() + 2
 
 
-def test_counters_survive_late_repeats_and_a_crash_between_tables(spark, awkward_dir, tmp_path):
+def test_counters_survive_late_repeats_and_crashes_around_the_commit(spark, awkward_dir, tmp_path):
     rows = read_rows(awkward_dir, "session_totals")
     early = [row for row in rows if row["seq"] < 150]
     late = [row for row in rows if row["seq"] >= 150] + Random(1).sample(early, 30)
@@ -96,13 +99,47 @@ def test_counters_survive_late_repeats_and_a_crash_between_tables(spark, awkward
         return cleaning.live_counter_deltas(totals, str(tmp_path / "live"))
 
     land(tmp_path / "totals", "session_totals", early)
-    with dying_before_commit("last_totals", error=OSError):
+    with dying_before_commit("live", error=OSError):
         restart().drain()
+    drain_and_die(restart())
     land(tmp_path / "totals", "session_totals", late)
     restart().drain()
     assert_matches_sql(restart().read(), expected_sql("counter_deltas"), awkward_dir)
 
 
+def test_a_batch_of_totals_reads_no_idle_state_and_spreads_a_hot_connection(spark, tmp_path):
+    def totals(connection, seq, **counters):
+        place = {"source_id": "db", "seq": seq, "arrival_utime": NOON}
+        return place | {"connection_id": connection} | counters
+
+    def catch_up(rows):
+        land(tmp_path / "totals", "session_totals", rows)
+        stream = read_stream(spark, str(tmp_path / "totals"), "session_totals")
+        job = cleaning.live_counter_deltas(stream, str(tmp_path / "live"))
+        query = job.start()
+        try:
+            query.processAllAvailable()
+        finally:
+            query.stop()
+        return job.read(), query.recentProgress[0].stateOperators[0]
+
+    large = 2**62 + 1
+    catch_up([totals(number, number, read_key=large) for number in range(5_000)])
+    hot = [totals(7, 10_000 + step, read_key=large + 1 + step) for step in range(20_000)]
+    with patch.object(cleaning, "lookup", side_effect=partial(measured_lookup, known := [])):
+        counters, state = catch_up(hot)
+    assert set(values(counters.where("seq >= 10000"), "read_key")) == {1}
+    assert known == [1] and state.numRowsUpdated == 1
+
+    packed = pa.RecordBatch.from_pylist([row | {"present": 1} for row in hot])
+    assert [len(rows) for rows in last_totals._boil_down([packed])] == [1]
+
+
+def measured_lookup(sizes, rows, table, *arguments, **options):
+    sizes.append(table.count())
+    return lookup(rows, table, *arguments, **options)
+
+
 def test_a_table_of_many_files_is_replayed_in_place(spark, awkward_dir, tmp_path):
     rows = read_rows(awkward_dir, "flush_log")
     for part in range(4):
