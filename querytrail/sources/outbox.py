@@ -6,7 +6,9 @@ every single event can be accounted for.
 """
 
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from functools import partial
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,9 @@ from querytrail.sources.archive import open_quarantine
 from querytrail.sources.http import SPOOLED_REQUEST_KEY
 from querytrail.sources.stored_table import Batch, StoredTable
 
+# So many requests of one task are under way at once.
+REQUESTS_PER_TASK = 4
+
 _EVENT = ["source_id", "seq"]
 _REQUEST = ["request_key", "source_id", "request_no"]
 
@@ -145,16 +150,19 @@ def spooled_bodies(spark: SparkSession, spool: task_io.SpoolSender) -> DataFrame
 def _send_all(
     batches: Iterator[pa.RecordBatch], settings: Settings, sender: task_io.Sender
 ) -> Iterator[pa.RecordBatch]:
-    courier, timeout = task_io.Courier(sender), settings.http_timeout_secs
+    """Send every request, a few at a time, so that one which hangs holds up no other."""
     url = task_io.insert_url(settings.sink_url, settings.sink_database, settings.sink_table)
     credentials = (settings.sink_user, settings.sink_password) if settings.sink_user else None
-    for batch in batches:
-        records = []
-        for row in batch.to_pylist():
-            key, body, attempt = row["request_key"], row["body"].encode(), row["attempt"] + 1
-            error = courier.attempt(task_io.Request(key, url, body, credentials, timeout, attempt))
-            row |= {"attempt": attempt, "lines": len(row["seqs"]), "ok": not error, "error": error}
-            records.append(row | {"body": None, "record": task_io.RECEIPT})
-            if error:
-                records.append(row | {"record": task_io.UNSENT})
-        yield pa.RecordBatch.from_pylist(records, _RECORDS)
+
+    def send(row: dict) -> list[dict]:
+        key, body, attempt = row["request_key"], row["body"].encode(), row["attempt"] + 1
+        request = task_io.Request(key, url, body, credentials, settings.http_timeout_secs, attempt)
+        error = task_io.Courier(sender).attempt(request)
+        row |= {"attempt": attempt, "lines": len(row["seqs"]), "ok": not error, "error": error}
+        receipt = row | {"body": None, "record": task_io.RECEIPT}
+        return [receipt, row | {"record": task_io.UNSENT}] if error else [receipt]
+
+    with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+        for batch in batches:
+            records = chain.from_iterable(pool.map(send, batch.to_pylist()))
+            yield pa.RecordBatch.from_pylist(list(records), _RECORDS)

@@ -5,6 +5,7 @@ All addresses and passwords are made up.
 
 import base64
 import time
+from collections import Counter
 from dataclasses import replace
 from unittest.mock import patch
 from urllib.parse import unquote
@@ -16,8 +17,10 @@ from querytrail.plans import expected_sql, shipping
 from querytrail.settings import Settings
 from querytrail.sources import task_io
 from querytrail.sources.http import post_json_batches
+from querytrail.sources.outbox import Outbox
+from querytrail.sources.stored_table import Batch
 from querytrail.sources.task_io import Reply, Request
-from tests.builders import event_row, events_of, values
+from tests.builders import event_row, events_of, feed_of, feed_row, values
 from tests.comparison import assert_matches_sql
 
 SETTINGS = Settings(sink_user="shipper", sink_password="tulip-42", batch_max=10)
@@ -117,6 +120,21 @@ def test_a_task_stops_waiting_for_an_endpoint_that_hangs_but_serves_the_others()
     assert called == ["a", "a", "b"] and list(map(bool, errors)) == [True] * 4 + [False]
 
 
+def test_the_outbox_sends_every_request_however_many_time_out(spark, tmp_path):
+    def hang_at_first(request):
+        if int(request.key.rpartition("_")[2]) <= 6 and request.attempt == 1:
+            time.sleep(request.timeout_secs)
+            raise TimeoutError
+        return Reply(200)
+
+    settings = Settings(sink_url="http://store.example", batch_max=1, http_timeout_secs=1)
+    outbox = Outbox(spark, str(tmp_path), settings, hang_at_first)
+    outbox.post(feed_of(spark, [feed_row(seq) for seq in range(9)]), Batch("test"))
+    outbox.redeliver()
+    sendings = Counter(outbox.receipts().select("attempt", "ok").collect())
+    assert sendings == {(1, False): 6, (1, True): 3, (2, True): 6}
+
+
 @pytest.mark.parametrize("url", ["http://me:tulip@store.example:8123/", "me:tulip@store.example"])
 def test_a_password_inside_the_url_is_refused_without_being_repeated(url):
     with pytest.raises(ValueError, match="sink_password") as refusal:
