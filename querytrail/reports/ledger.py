@@ -1,6 +1,8 @@
 """Delivery accounts from a ledger with one row per attempt to deliver a batch."""
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import partial, reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import utc_date
@@ -34,17 +36,17 @@ def batch_states(attempts: DataFrame, **over_all_attempts: Column) -> DataFrame:
 
 def delivery_status(attempts: DataFrame) -> DataFrame:
     """The six status values of each server, as name and value rows."""
-    batches = attempts.groupBy("batch_key", "source_id").agg(
-        F.max(F.struct("attempt", *_COUNTS)).alias("state"),
-        F.count_distinct(F.when(~F.col("ok"), F.col("attempt"))).alias("failures"),
-        F.max(F.when(F.col("ok"), F.col("flush_utime"))).alias("last_success"),
-    )
-    is_current = F.col("state") == F.max("state").over(Window.partitionBy("batch_key"))
-    current = batches.withColumn("state", F.when(is_current, F.col("state")))
-    status = current.groupBy("source_id").agg(
-        *[F.sum(f"state.{column}").alias(name) for name, column in _SUMMED_STATUS.items()],
-        F.sum("failures").alias("flush_errors"),
-        F.max("last_success").alias("last_flush_utime"),
+    latest = F.max(F.struct("attempt", "source_id", *_COUNTS)).alias("state")
+    facts = [
+        attempts.groupBy("batch_key").agg(latest).select("state.*").drop("attempt"),
+        attempts.where("NOT ok").select("source_id", "batch_key", "attempt").distinct(),
+        attempts.where("ok").select("source_id", "flush_utime"),
+    ]
+    merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
+    status = merged.groupBy("source_id").agg(
+        *[F.sum(column).alias(name) for name, column in _SUMMED_STATUS.items()],
+        F.count("attempt").alias("flush_errors"),
+        F.max("flush_utime").alias("last_flush_utime"),
     )
     return status.fillna(0).unpivot("source_id", None, "variable_name", "variable_value")
 
