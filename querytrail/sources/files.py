@@ -5,6 +5,7 @@ The library deletes nothing but what ``new_folder`` or ``create_file`` made in t
 
 import io
 import os
+import re
 import tempfile
 import threading
 import uuid
@@ -22,6 +23,8 @@ _distributing = threading.Lock()
 
 # How the names begin that Spark's writers give to what they put into a folder.
 _SPARK_OUTPUT = ("part-", "_temporary")
+# Hadoop keeps such a file beside each one on a mounted file system, and never lists it.
+_CHECKSUMS = re.compile(r"\..*\.crc")
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -63,16 +66,26 @@ def java_uri(spark: SparkSession, path: str):
     return _locate(spark, path)[1].toUri()
 
 
+def _mounted(spark: SparkSession, path: str) -> Path | None:
+    """The path as Python can open it, which is far quicker than asking the JVM; else None."""
+    scheme, _, rest = qualified(spark, path).partition(":")
+    return Path(rest) if scheme == "file" else None
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder exists."""
+    if mounted := _mounted(spark, path):
+        return mounted.exists()
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 
 
 def _all_names(spark: SparkSession, folder: str) -> list[str]:
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
+    if not exists(spark, folder):
         return []
+    if mounted := _mounted(spark, folder):
+        return sorted(name for name in os.listdir(mounted) if not _CHECKSUMS.fullmatch(name))
+    file_system, location = _locate(spark, folder)
     paths = _java_class(spark.sparkContext, "org.apache.hadoop.fs.FileUtil").stat2Paths(
         file_system.listStatus(location)
     )
@@ -102,6 +115,8 @@ def size_of(spark: SparkSession, path: str) -> int:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
+    if mounted := _mounted(spark, path):
+        return mounted.read_bytes().decode()
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:
@@ -147,31 +162,32 @@ def create_file(spark: SparkSession, path: str, content: bytes) -> bool:
     that holds for the threads of one process.
     """
     path = qualified(spark, path)
-    draft = f"{path.rpartition('/')[0]}/.draft-{unique_name()}"
-    if path.startswith("file:"):
-        created = _link_into_place(draft.removeprefix("file:"), path.removeprefix("file:"), content)
+    if mounted := _mounted(spark, path):
+        created = _link_into_place(mounted, content)
     else:
-        created = _rename_into_place(spark, draft, path, content)
+        created = _rename_into_place(spark, path, content)
     if created and not is_own(path):
         _made_in_this_run.add(path)
     return created
 
 
-def _link_into_place(draft: str, path: str, content: bytes) -> bool:
+def _link_into_place(path: Path, content: bytes) -> bool:
     """A rename would replace an existing file here, but a link fails."""
-    os.makedirs(os.path.dirname(draft), exist_ok=True)
-    Path(draft).write_bytes(content)
+    path.parent.mkdir(parents=True, exist_ok=True)
+    draft = path.with_name(f".draft-{unique_name()}")
+    draft.write_bytes(content)
     try:
         os.link(draft, path)
         return True
     except FileExistsError:
         return False
     finally:
-        os.unlink(draft)
+        draft.unlink()
 
 
-def _rename_into_place(spark: SparkSession, draft: str, path: str, content: bytes) -> bool:
-    (file_system, source), (_, location) = _locate(spark, draft), _locate(spark, path)
+def _rename_into_place(spark: SparkSession, path: str, content: bytes) -> bool:
+    file_system, location = _locate(spark, path)
+    _, source = _locate(spark, f"{path.rpartition('/')[0]}/.draft-{unique_name()}")
     stream = file_system.create(source, False)
     try:
         stream.write(content)

@@ -74,7 +74,11 @@ def counted_all_along(spark, name):
     reader.result()
 
 
-def test_no_commit_of_many_threads_is_lost(spark, tmp_path):
+@pytest.mark.parametrize("through_hadoop", [False, True])
+def test_no_commit_of_many_threads_is_lost(spark, tmp_path, monkeypatch, through_hadoop):
+    if through_hadoop:
+        monkeypatch.setattr(files, "_mounted", lambda spark, path: None)
+
     def commit_many(writer):
         own = StoredTable(spark, str(tmp_path), spark.range(0).schema)
         for number in range(40):
@@ -89,11 +93,12 @@ def test_no_commit_of_many_threads_is_lost(spark, tmp_path):
 def test_exactly_one_of_several_processes_creates_each_file(tmp_path):
     script = (
         "import sys; from querytrail.sources.files import _link_into_place as create;"
-        "_, at, me = sys.argv; print(flush=True); input();"
-        "print(*[n for n in range(500) if create(f'{at}/.{me}', f'{at}/{n}', me.encode())])"
+        "from pathlib import Path; _, at, me = sys.argv; print(flush=True); input();"
+        "print(*[n for n in range(500) if create(Path(at, str(n)), me.encode())])"
     )
     pipes = {"stdin": subprocess.PIPE, "stdout": subprocess.PIPE, "text": True}
-    rivals = {me: subprocess.Popen([sys.executable, "-c", script, tmp_path, me], **pipes) for me in "ab"}
+    command = [sys.executable, "-c", script, tmp_path]
+    rivals = {me: subprocess.Popen([*command, me], **pipes) for me in "ab"}
     for rival in rivals.values():
         rival.stdout.readline()
     with ThreadPoolExecutor(2) as pool:
