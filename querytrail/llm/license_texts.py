@@ -1,4 +1,24 @@
-"""The default licence templates: public licence texts, standard headers and one-line notices."""
+"""The default licence templates: public licence texts, titles, headers and one-line notices."""
+
+# The GNU licences under their SPDX identifiers: the kind, version and date in each one's title.
+_GNU = {
+    "GPL-1.0": ("General", "1", "February 1989"),
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "LGPL-2.0": ("Library General", "2", "June 1991"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+}
+# The Creative Commons licences of version 4.0, by their short and their full name.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 
 # The names by which notices refer to each licence, under its SPDX identifier.
 _NAMES = {
@@ -8,20 +28,33 @@ _NAMES = {
     "BSD-3-Clause": ["the BSD 3-Clause License"],
     "Apache-2.0": ["the Apache License, Version 2.0"],
     "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
     "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": [
-        "CC BY-SA 4.0",
-        "a Creative Commons Attribution-ShareAlike 4.0 International License",
-    ],
-    "CC-BY-NC-4.0": [
-        "CC BY-NC 4.0",
-        "a Creative Commons Attribution-NonCommercial 4.0 International License",
-    ],
+    **{
+        spdx: [f"the GNU {kind} Public License, version {version}"]
+        for spdx, (kind, version, _) in _GNU.items()
+    },
+    **{
+        f"CC-{own}-4.0": [f"CC {own} 4.0", f"a Creative Commons {full} 4.0 International License"]
+        for own, full in _COMMONS.items()
+    },
+}
+
+# A licence of many pages is known by the title with which its full text opens.
+_TITLES = {
+    "Apache-2.0": "Apache License\nVersion 2.0, January 2004",
+    "MPL-1.1": "Mozilla Public License\nVersion 1.1",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+    "CC0-1.0": "CC0 1.0 Universal",
+    "GFDL-1.2": "GNU Free Documentation License\nVersion 1.2, November 2002",
+    "GFDL-1.3": "GNU Free Documentation License\nVersion 1.3, 3 November 2008",
+    **{
+        spdx: f"GNU {kind} Public License\nVersion {version}, {date}"
+        for spdx, (kind, version, date) in _GNU.items()
+    },
+    **{
+        f"CC-{own}-4.0": f"Creative Commons {full} 4.0 International Public License"
+        for own, full in _COMMONS.items()
+    },
 }
 _NOTICES = ["Licensed under {}", "Released under {}", "This work is licensed under {}"]
 
@@ -47,6 +80,14 @@ Permission to use, copy, modify, and/or distribute this software for any purpose
 fee is hereby granted, provided that the above copyright notice and this permission notice appear
 in all copies.
 """
+_ISC_DISCLAIMER = """
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE
+AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES
+WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE
+OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS
+SOFTWARE.
+"""
 _BSD_CLAUSES = """
 Redistribution and use in source and binary forms, with or without modification, are permitted
 provided that the following conditions are met:
@@ -97,15 +138,14 @@ TEMPLATES = (
     ("MIT", _MIT_GRANT),
     ("MIT", _MIT_GRANT + _MIT_TERMS),
     ("ISC", _ISC_GRANT),
+    ("ISC", _ISC_GRANT + _ISC_DISCLAIMER),
     ("BSD-2-Clause", _BSD_CLAUSES + _BSD_DISCLAIMER),
     ("BSD-3-Clause", _BSD_CLAUSES + _BSD_THIRD_CLAUSE + _BSD_DISCLAIMER),
     ("Apache-2.0", _APACHE_GRANT),
     ("Apache-2.0", _APACHE_GRANT + _APACHE_TERMS),
     ("MPL-2.0", _MPL_HEADER),
-    ("GPL-2.0", _GNU_GRANT.format(kind="General", version=2)),
-    ("GPL-3.0", _GNU_GRANT.format(kind="General", version=3)),
-    ("LGPL-3.0", _GNU_GRANT.format(kind="Lesser General", version=3)),
-    ("AGPL-3.0", _GNU_GRANT.format(kind="Affero General", version=3)),
+    *[(spdx, _GNU_GRANT.format(kind=kind, version=own)) for spdx, (kind, own, _) in _GNU.items()],
+    *_TITLES.items(),
     ("LicenseRef-All-Rights-Reserved", "All rights reserved"),
     *[(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in _NAMES],
     *[

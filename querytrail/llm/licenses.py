@@ -23,6 +23,15 @@ _ADDRESS = r"https?://\S+"
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
 _SENTENCE_END = r"\n|[.!?]\s"
 
+# Licences of one family differ in little more than their version and these words.
+_VERSIONS = [r"\b(?:version|v)\W*(\d+(?:\.\d+)*)", r"(\d+(?:\.\d+)+|\d(?=\W?clause))"]
+_VARIANT = (
+    r"\b(?:lesser|library(?=\W+general)|affero|sa|sharealike|nc|noncommercial|nd|noderiv\w+)\b"
+)
+
+# How SPDX names what is no licence of its list, such as a bare reservation of rights.
+_UNLISTED = "LicenseRef-"
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, min_dice: float = 0.8
@@ -30,18 +39,19 @@ def scan_licenses(
     """Add ``licenses``: each licence whose template is the closest to some passage of the text.
 
     A passage is a sentence, a line, a paragraph, the whole text, or a longest run of sentences
-    in each of which at least half of the bigrams occur in templates.
+    in each of which at least half of the bigrams occur in templates. A template that names a
+    version fits only passages of the same ``edition``, however close the rest is.
 
     Licences come with their highest ``dice``, which is at least ``min_dice``, best first and then
-    by name; ties between templates also go by name. ``license`` and ``dice`` repeat the first.
-    A text without a match, be it null or empty, has an empty list and nulls.
+    by name, but any ``LicenseRef-`` last; ties between templates also go by name. ``license`` and
+    ``dice`` repeat the first. A text without a match, be it null or empty, has an empty list and
+    nulls. A text of any length is scanned whole, with memory in proportion to it.
     """
     if not 0 < min_dice <= 1:
         raise ValueError("min_dice must be above 0 and at most 1")
     compiled = _compile(docs.sparkSession, templates)
-    table = F.from_json(
-        F.lit(json.dumps(compiled)), "array<struct<license: string, bigrams: array<string>>>"
-    )
+    fields = "license: string, edition: string, bigrams: array<string>"
+    table = F.from_json(F.lit(json.dumps(compiled)), f"array<struct<{fields}>>")
     vocabulary = {bigram for own in compiled for bigram in own["bigrams"]}
     is_known = _member_of(vocabulary)
     opens_known = _member_of(bigram.partition(" ")[0] for bigram in vocabulary)
@@ -58,7 +68,8 @@ def scan_licenses(
 
     def measured(passage: Column) -> Column:
         def measures(own: Column) -> Column:
-            return F.struct(F.size(own).alias("size"), F.filter(own, is_known).alias("known"))
+            known = F.filter(own, is_known).alias("known")
+            return F.struct(F.size(own).alias("size"), known, passage.alias("text"))
 
         return let(word_bigrams(passage), measures)
 
@@ -70,7 +81,7 @@ def scan_licenses(
             passages = F.transform(_passages(text, is_legal), measured)
             closest = F.transform(passages, lambda passage: _closest(passage, hopeful, min_dice))
             close = F.filter(closest, lambda match: -match["rank"] >= min_dice)
-            return F.when(F.size(hopeful) > 0, F.sort_array(close)).otherwise(F.array())
+            return F.when(F.size(hopeful) > 0, _listed_first(close)).otherwise(F.array())
 
         return let(candidates(text), among)
 
@@ -93,6 +104,17 @@ def normalize(text: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(lowered, _ADDRESS, ""), _COPYRIGHT_LINE, "")
 
 
+def edition(text: Column) -> Column:
+    """The version that a normalised text names first, and its words for a variant; else null.
+
+    A number after "version" or "v" goes before any other, and 2.0 is the same as 2.
+    """
+    numbers = [F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0) for pattern in _VERSIONS]
+    version = F.regexp_replace(F.coalesce(*numbers), r"(?:\.0)+$", "")
+    variants = F.sort_array(F.array_distinct(F.regexp_extract_all(text, F.lit(_VARIANT), 0)))
+    return F.concat(version, F.lit(" "), F.array_join(variants, " "))
+
+
 def word_bigrams(text: Column) -> Column:
     """The distinct pairs of consecutive words, a word being a run of letters and digits."""
     return F.array_distinct(_pairs(text))
@@ -126,8 +148,19 @@ def _closest(passage: Column, templates: Column, min_dice: float) -> Column:
         rank = -_dice(_shared(known, template), size, template)
         return F.struct(rank.alias("rank"), template["license"].alias("license"))
 
+    def agrees(template: Column) -> Column:
+        return template["edition"].isNull() | (template["edition"] == edition(passage["text"]))
+
     sized = F.filter(templates, lambda own: _dice(_most_shared(known, own), size, own) >= min_dice)
-    return F.array_min(F.transform(sized, scored))
+    return F.array_min(F.transform(F.filter(sized, agrees), scored))
+
+
+def _listed_first(matches: Column) -> Column:
+    def sortable(match: Column) -> Column:
+        fields = [match[name].alias(name) for name in ("rank", "license")]
+        return F.struct(match["license"].startswith(_UNLISTED).alias("unlisted"), *fields)
+
+    return F.sort_array(F.transform(matches, sortable))
 
 
 def _dice(shared: Column, size: Column, template: Column) -> Column:
@@ -148,11 +181,12 @@ def _member_of(values: Iterable[str]) -> Callable[[Column], Column]:
 
 
 def _compile(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """Each template's licence and bigrams, by the very expressions that texts go through."""
+    """Each template's edition and bigrams, by the very expressions that texts go through."""
     if sum(len(text) for _, text in templates) > MAX_TEMPLATE_CHARACTERS:
         raise ValueError(f"the templates hold more than {MAX_TEMPLATE_CHARACTERS} characters")
     listed = F.from_json(F.lit(json.dumps(list(templates))), "array<array<string>>")
     rows = spark.range(0, 1, 1, 1).select(F.explode(listed).alias("template"))
-    name, text = F.col("template")[0], F.col("template")[1]
-    compiled = rows.select(name.alias("license"), word_bigrams(normalize(text)).alias("bigrams"))
+    name, text = F.col("template")[0], normalize(F.col("template")[1])
+    compiled = rows.select(name, edition(text), word_bigrams(text))
+    compiled = compiled.toDF("license", "edition", "bigrams")
     return [row.asDict() for row in compiled.collect() if row.bigrams]

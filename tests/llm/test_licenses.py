@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import groupby, pairwise
+from pathlib import Path
 
 import pytest
 
@@ -11,13 +12,24 @@ from querytrail.llm.license_texts import TEMPLATES
 from querytrail.llm.licenses import scan_licenses
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose
 
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def bigrams(text):
     return set(pairwise(re.findall(r"[^\W_]+", text.lower())))
 
 
-TEMPLATE_BIGRAMS = [(name, bigrams(text)) for name, text in TEMPLATES]
-KNOWN = {bigram for _, own in TEMPLATE_BIGRAMS for bigram in own}
+def edition(text):
+    text = text.lower()
+    numbers = re.findall(r"\bv(?:ersion)?\W*(\d+(?:\.\d+)*)", text)
+    numbers += re.findall(r"\d+(?:\.\d+)+|\d(?=\W?clause)", text)
+    words = set(re.findall(r"library(?=\W+general)|(?!library)\b\w+", text))
+    return numbers and (re.sub(r"(\.0)+$", "", numbers[0]), words & VARIANTS)
+
+
+VARIANTS = set("lesser library affero sa sharealike nc noncommercial nd noderivatives".split())
+TEMPLATE_BIGRAMS = [(name, edition(text), bigrams(text)) for name, text in TEMPLATES]
+KNOWN = {bigram for *_, own in TEMPLATE_BIGRAMS for bigram in own}
 
 
 def passages(text):
@@ -29,12 +41,16 @@ def passages(text):
 
 def by_brute_force(text, min_dice):
     best = {}
-    for own in map(bigrams, passages(text)):
-        scored = [(-2 * len(own & its) / (len(own) + len(its)), n) for n, its in TEMPLATE_BIGRAMS]
-        rank, name = min(scored)
+    for passage in passages(text):
+        own, allowed = bigrams(passage), ([], edition(passage))
+        rank, name = min(
+            (-2 * len(own & its) / (len(own) + len(its)), name)
+            for name, its_edition, its in TEMPLATE_BIGRAMS
+            if its_edition in allowed
+        )
         if -rank >= min_dice:
             best[name] = max(-rank, best.get(name, 0))
-    return sorted(best.items(), key=lambda match: (-match[1], match[0]))
+    return sorted(best.items(), key=lambda own: (own[0].startswith("LicenseRef"), -own[1], own[0]))
 
 
 @pytest.mark.parametrize("min_dice", [0.5, 0.8, 1.0])
@@ -74,6 +90,27 @@ def test_every_template_is_found_in_the_middle_of_a_long_text(spark, line_end):
     assert [row.license for row in by_id(scan_licenses(docs))] == [name for name, _ in TEMPLATES]
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="needs the licence texts of Debian")
+def test_full_licence_texts_are_named_correctly(spark):
+    same = ["Apache-2.0", "CC0-1.0", "GFDL-1.2", "GFDL-1.3", "LGPL-2.1", "MPL-1.1", "MPL-2.0"]
+    names = dict(zip(same, same)) | {"BSD": "BSD-3-Clause", "Artistic": None}
+    names |= {own: f"{own}.0" for own in ("GPL-1", "GPL-2", "GPL-3", "LGPL-2", "LGPL-3")}
+    texts = [(SYSTEM_LICENSES / file).read_text() for file in names]
+    for row, name in zip(by_id(scan_licenses(documents(spark, texts))), names.values()):
+        listed = [own.license for own in row.licenses if not own.license.startswith("LicenseRef")]
+        assert row.license == name and listed == ([name] if name else [])
+
+
+def test_an_unknown_version_or_variant_gets_no_known_name(spark):
+    texts = [
+        *[text.replace("2.1", "2.2") for name, text in TEMPLATES if name == "LGPL-2.1"],
+        *[text.replace("3", "4") for name, text in TEMPLATES if name == "GPL-3.0"],
+        *[text.replace("4.0", "3.0") for name, text in TEMPLATES if name == "CC-BY-SA-4.0"],
+        "This work is licensed under the GNU Affero General Public License, version 2",
+    ]
+    assert not any(row.licenses for row in scan_licenses(documents(spark, texts)).collect())
+
+
 def test_talk_about_licences_is_no_licence(spark):
     texts = [
         "We argued for hours about whether the tool should be released under the MIT License.",
