@@ -61,11 +61,12 @@ class LanguageIdentifier:
             }
         entropies, lengths = cross_entropies(self.models, texts, self.order)
         best = np.array(self.languages, object)[entropies.argmin(axis=1)]
+        rejected = letterless | (self.surprise(entropies, lengths) > self.surprise_limit)
         return {
             "lang_pred": np.where(letterless, UNDETERMINED, best),
-            "score": np.where(letterless, 0, _confidence(entropies, lengths, self.temperature)),
+            "score": np.where(rejected, 0, _confidence(entropies, lengths, self.temperature)),
             "cross_entropy": pa.array(entropies.min(axis=1), mask=letterless),
-            "rejected": letterless | (self.surprise(entropies, lengths) > self.surprise_limit),
+            "rejected": rejected,
         }
 
     def surprise(self, entropies: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -78,14 +79,15 @@ def fit_language_identifier(
     labelled: DataFrame,
     order: int = 4,
     texts_per_language: int = 2_500,
-    max_ngrams: int = 1_000_000,
+    max_ngrams: int = 8_000_000,
     false_rejections: float = 0.001,
 ) -> LanguageIdentifier:
     """Learn from the ``text`` and ``lang`` of the rows that have both; repeats count once.
 
-    At most ``texts_per_language`` texts are drawn by hash. The languages share ``max_ngrams``
-    equally, each keeping its most frequent, which bounds the model. ``false_rejections`` is the
-    share of texts in the learned languages that may be rejected.
+    At most ``texts_per_language`` texts are drawn by hash, and all their n-grams are used. More
+    than ``max_ngrams`` distinct ones are refused, because the models are broadcast at about 20
+    bytes each. ``false_rejections`` is the share of texts in the learned languages that may be
+    rejected.
     """
     distribute_library(labelled.sparkSession)
     sample = checkpoint(_sample(labelled, texts_per_language))
@@ -96,10 +98,10 @@ def fit_language_identifier(
         .groupBy("lang", "gram")
         .agg(F.sum("count").alias("count"))
     )
-    languages = sorted(row.lang for row in counts.select("lang").distinct().collect())
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "gram"))
-    share = max(max_ngrams // max(len(languages), 1), 1)
-    table = counts.withColumn("place", place).where(F.col("place") <= share).toArrow()
+    if (distinct := counts.count()) > max_ngrams:
+        raise ValueError(f"{distinct} n-grams exceed max_ngrams; lower order or texts_per_language")
+    table = counts.toArrow()
+    languages = sorted(table["lang"].unique().to_pylist())
 
     models = []
     for language in languages:
@@ -113,9 +115,10 @@ def fit_language_identifier(
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """Add ``lang_pred``, its ``score`` from 0 to 1, its ``cross_entropy`` and ``rejected``.
 
-    Only the text is looked at. A text is rejected if even its best language fits it badly. One
-    that is null or has no letter is ``und``, scores 0 and is rejected. Ties go to the language
-    that sorts first. If no language was learned, texts with letters are ``und`` but accepted.
+    Only the text is looked at, whole and in bounded parts however long it is. A text is rejected,
+    and scores 0, if even its best language fits it badly. One that is null or has no letter is
+    ``und`` and rejected. Ties go to the language that sorts first. If no language was learned,
+    texts with letters are ``und`` but accepted.
     """
     shared = docs.sparkSession.sparkContext.broadcast(identifier)
     return map_texts(docs, lambda texts: shared.value.predict(_decoded(texts)), _PREDICTION)

@@ -1,6 +1,9 @@
 """Language identification by held-out accuracy, and its models against their definition."""
 
+import math
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -47,6 +50,50 @@ def test_a_text_scores_the_same_whatever_surrounds_it():
     assert among[2] == pytest.approx(alone[0]) and lengths.tolist() == [0, 0, length[0], 2]
 
 
+def plain_grams(text, order):
+    spaced = " " * (order - 1) + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
+    return [spaced[at : at + order] for at in range(len(spaced) - order + 1)]
+
+
+def plain_cross_entropy(training_texts, text, order=4):
+    """Interpolated Kneser-Ney with dictionaries."""
+    levels = [Counter(gram for own in training_texts for gram in plain_grams(own, order))]
+    while len(levels) < order:
+        levels.insert(0, Counter(gram[1:] for gram in levels[0]))
+
+    def probability(gram):
+        if not gram:
+            return 2**-17
+        counts = levels[len(gram) - 1]
+        seen = [count for other, count in counts.items() if other[:-1] == gram[:-1]]
+        if not seen:
+            return probability(gram[1:])
+        times = Counter(counts.values())
+        discount = (times[1] + 1) / (times[1] + 2 * times[2] + 2)
+        backed_off = discount * len(seen) * probability(gram[1:])
+        return (max(counts[gram] - discount, 0) + backed_off) / sum(seen)
+
+    return np.mean([-math.log2(probability(gram)) for gram in plain_grams(text, order)])
+
+
+def test_cross_entropies_and_ties_equal_those_of_plain_dictionaries(spark):
+    training = {lang: [prose(seed, 80, lang) for seed in range(4)] for lang in ("en", "de", "fr")}
+    training["alias of fr"] = training["fr"]
+    langs = [lang for lang, own in training.items() for _ in own]
+    identifier = fit_language_identifier(documents(spark, sum(training.values(), []), langs=langs))
+    texts = [*(prose(9, 15, lang) for lang in ("en", "de", "fr")), "A", "Zyx 42 ÄÖ!", "съешь"]
+    found = by_id(identify_languages(documents(spark, texts), identifier))
+    for row in found:
+        best = min((plain_cross_entropy(own, row.text), lang) for lang, own in training.items())
+        assert (row.cross_entropy, row.lang_pred) == (pytest.approx(best[0], rel=1e-5), best[1])
+    assert (found[2].lang_pred, found[2].score) == ("alias of fr", pytest.approx(0.5))
+
+
+def test_a_model_too_large_to_broadcast_is_refused_and_not_cut(labelled):
+    with pytest.raises(ValueError, match="exceed max_ngrams"):
+        fit_language_identifier(labelled, max_ngrams=100)
+
+
 def test_held_out_documents_of_a_realistic_corpus(spark, sample_dir):
     docs = by_id(jobs.read_documents(spark, sample_dir))
     found = by_id(jobs.language_predictions(spark, sample_dir))
@@ -62,6 +109,7 @@ def test_unknown_languages_and_texts_without_letters_are_rejected(spark, labelle
     assert [row.rejected for row in found] == [False, False, True, True, True, True]
     assert [row.lang_pred for row in found[:2]] == ["en", "de"]
     assert {row.lang_pred for row in found[2:4]} <= {"en", "de"}
+    assert [row.score > 0 for row in found] == [not row.rejected for row in found]
     assert {(row.lang_pred, row.score) for row in found[4:]} == {("und", 0)}
 
 
