@@ -1,10 +1,10 @@
 """Pack documents, in order, into token sequences that end where a document or sentence does.
 
-The corpus is cut into shards of consecutive ids. Each shard is tokenised once, and dynamic
-programming picks the cuts that minimise padding plus a penalty for each split document.
+A running total of the documents' bytes cuts the corpus into shards of one size, however large it
+is. Each shard is tokenised once, and dynamic programming picks the cuts that minimise padding plus
+a penalty for each split document.
 """
 
-import math
 import re
 from collections import deque
 from collections.abc import Iterable, Iterator
@@ -15,23 +15,16 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from querytrail.llm.arrays import binary_array, bounds_of, ranges
-from querytrail.llm.frames import hash_fraction, text_bytes
+from querytrail.llm.frames import text_bytes
 from querytrail.llm.vocabularies import BytePairEncoder, broadcast_vocabulary
+from querytrail.operators.split_window import SplitWindow, total
 from querytrail.sources.files import checkpoint, distribute_library
 
-MAX_SHARDS = 1 << 16
-
-# Ids drawn per shard to find the shards' bounds; more of them make the shards more even.
-_MARKS_PER_SHARD = 16
-# A shard of any size is optimised about so many tokens at a time.
-_TOKENS_AT_ONCE = 2 << 20
-
 # A sentence ends with a line, or at white space after a full stop and any closing marks.
 _FULL_STOP = re.compile(r"[.!?]\W*$")
 _MARKS = re.compile(r"[^\w\s]+")
@@ -75,7 +68,9 @@ def pack_documents(
     A piece holds the ``length`` ids that follow the first ``start`` of its document's
     ``doc_tokens``, as little-endian 32-bit ``ids``, and lies at ``offset`` in ``sequence_id``.
     Sequence ids ascend with ``doc_id``, with gaps. A null or empty text is its separator alone.
-    Rows without an id come first, and rows that share one are each packed, in text order.
+    Rows without an id come first. Rows that share one are each packed, in a repeatable order, and
+    may span shards. A shard ends with the document that brings it to ``shard_bytes``, so a text
+    of any length is packed whole, with memory in proportion to it.
     """
     spark = docs.sparkSession
     distribute_library(spark)
@@ -85,14 +80,14 @@ def pack_documents(
         encoder = _sentence_encoder(vocabulary.value)
         rows = (row for batch in batches for row in zip(*batch.columns))
         for shard, own in groupby(rows, itemgetter(0)):
-            documents = ((doc_id.as_py(), text.as_py()) for _, doc_id, text in own)
-            yield from _pack_shard(documents, shard.as_py() << 32, encoder, rules)
+            documents = ([value.as_py() for value in row[1:]] for row in own)
+            yield _pack_shard(documents, shard.as_py() << 32, encoder, rules)
 
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("text"))
     return (
         _in_shards(texts, shard_bytes)
         .repartition("shard")
-        .sortWithinPartitions("doc_id", "text")
+        .sortWithinPartitions("shard", "doc_id", "text")
         .mapInArrow(pack, from_arrow_schema(_PIECES))
     )
 
@@ -172,63 +167,60 @@ def _sentence_encoder(content: bytes) -> _SentenceEncoder:
 
 
 def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
-    """Number ranges of ids that hold about equal bytes; beyond ``MAX_SHARDS`` they grow.
+    """(``shard``, ``doc_id``, ``text``, ``copies``), by where each copy begins in the corpus.
 
-    Their bounds are drawn by hash and weighted by size, so every run finds the same ones.
+    Only ids, hashes and sizes are added up. Repeated rows travel as one, with their number.
     """
-    sizes = checkpoint(texts.select("doc_id", (F.length("text") + 1).alias("size")))
-    total = sizes.agg(F.sum("size")).first()[0] or 1
-    wanted = _MARKS_PER_SHARD * min(math.ceil(total / shard_bytes), MAX_SHARDS)
-    priority = hash_fraction("doc_id") / F.col("size")
-    drawn = sizes.where(priority < wanted / total).dropna().distinct()
-    marks = sorted(row.doc_id for row in drawn.orderBy(priority).limit(wanted).collect())
-    bounds = sorted({0.0, *map(float, marks[_MARKS_PER_SHARD::_MARKS_PER_SHARD])})
-    position = F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf))
-    shards = Bucketizer(splits=[-math.inf, *bounds, math.inf], inputCol="at", outputCol="shard")
-    numbered = shards.transform(texts.withColumn("at", position))
-    return numbered.select(F.col("shard").cast("long").alias("shard"), "doc_id", "text")
+    order = {
+        "has_id": F.col("doc_id").isNotNull().cast("int"),
+        "id": F.zeroifnull("doc_id"),
+        "variant": F.xxhash64("text"),
+        "size": F.length("text") + 1,
+    }
+    keyed = texts.withColumns(order)
+    sizes = checkpoint(keyed.groupBy(*order).agg(F.count("*").alias("rows"), F.lit(0).alias("all")))
+    corpus = SplitWindow(["all"], list(order), like=sizes)
+    placed = corpus.preceding(sizes, offset=total(F.col("size") * F.col("rows")))
+
+    def begun_before(shard: str) -> Column:
+        reach = f"greatest(({shard}) * {shard_bytes} - offset, 0)"
+        return F.expr(f"least(({reach} + size - 1) div size, rows)")
+
+    shards = f"sequence(offset div {shard_bytes}, (offset + (rows - 1) * size) div {shard_bytes})"
+    copies = (begun_before("shard + 1") - begun_before("shard")).alias("copies")
+    return (
+        keyed.dropDuplicates(list(order))
+        .join(placed.hint("merge"), list(order))
+        .withColumn("shard", F.explode(F.expr(shards)))
+        .select("shard", "doc_id", "text", copies)
+        .where("copies > 0")
+    )
 
 
 def _pack_shard(
-    documents: Iterable[tuple[int | None, bytes]],
-    next_sequence: int,
-    encoder: _SentenceEncoder,
-    rules: PackingRules,
-) -> Iterator[pa.RecordBatch]:
-    for doc_ids, tokens in _token_runs(documents, encoder, rules.separator_id):
-        ids, doc_bounds = np.concatenate(tokens), bounds_of([len(own) for own in tokens])
-        places, penalties = _possible_cuts(doc_bounds, encoder.sentence_ends(ids), rules)
-        cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), rules.length))
-        edges = np.union1d(cuts, doc_bounds)
-        document = np.searchsorted(doc_bounds, edges[:-1], "right") - 1
-        sequence = np.searchsorted(cuts, edges[:-1], "right") - 1
-        pieces = {
-            "doc_id": pa.array(doc_ids, pa.int64()).take(document),
-            "start": edges[:-1] - doc_bounds[document],
-            "length": np.diff(edges),
-            "doc_tokens": np.diff(doc_bounds)[document],
-            "sequence_id": next_sequence + sequence,
-            "offset": edges[:-1] - cuts[sequence],
-            "ids": binary_array(ids.astype("<u4", copy=False).view(np.uint8), 4 * edges),
-        }
-        yield pa.RecordBatch.from_pydict(pieces, _PIECES)
-        next_sequence += len(cuts) - 1
-
-
-def _token_runs(
-    documents: Iterable[tuple[int | None, bytes]], encoder: BytePairEncoder, separator_id: int
-) -> Iterator[tuple[list[int | None], list[np.ndarray]]]:
-    doc_ids, tokens, held = [], [], 0
-    for doc_id, text in documents:
-        doc_ids.append(doc_id)
-        ids = encoder.encode(text.decode(errors="replace"))
-        tokens.append(np.append(ids, np.uint32(separator_id)))
-        held += len(tokens[-1])
-        if held >= _TOKENS_AT_ONCE:
-            yield doc_ids, tokens
-            doc_ids, tokens, held = [], [], 0
-    if doc_ids:
-        yield doc_ids, tokens
+    documents: Iterable[list], first_sequence: int, encoder: _SentenceEncoder, rules: PackingRules
+) -> pa.RecordBatch:
+    doc_ids, tokens = [], []
+    for doc_id, text, copies in documents:
+        own = encoder.encode(text.decode(errors="replace"))
+        doc_ids += [doc_id] * copies
+        tokens += [np.append(own, np.uint32(rules.separator_id))] * copies
+    ids, doc_bounds = np.concatenate(tokens), bounds_of([len(own) for own in tokens])
+    places, penalties = _possible_cuts(doc_bounds, encoder.sentence_ends(ids), rules)
+    cuts = np.array(cheapest_cuts(places.tolist(), penalties.tolist(), rules.length))
+    edges = np.union1d(cuts, doc_bounds)
+    document = np.searchsorted(doc_bounds, edges[:-1], "right") - 1
+    sequence = np.searchsorted(cuts, edges[:-1], "right") - 1
+    pieces = {
+        "doc_id": pa.array(doc_ids, pa.int64()).take(document),
+        "start": edges[:-1] - doc_bounds[document],
+        "length": np.diff(edges),
+        "doc_tokens": np.diff(doc_bounds)[document],
+        "sequence_id": first_sequence + sequence,
+        "offset": edges[:-1] - cuts[sequence],
+        "ids": binary_array(ids.astype("<u4", copy=False).view(np.uint8), 4 * edges),
+    }
+    return pa.RecordBatch.from_pydict(pieces, _PIECES)
 
 
 def _possible_cuts(

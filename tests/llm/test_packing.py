@@ -65,6 +65,16 @@ def test_missing_and_repeated_ids(spark, byte_pair_model, library):
     assert_packs(in_order(pack_documents(docs, byte_pair_model)), expected, library, 1024)
 
 
+@pytest.mark.usefixtures("split_windows")
+def test_one_id_or_one_row_that_fills_the_corpus_fills_no_shard(spark, byte_pair_model, library):
+    texts = [prose(seed, 10) for seed in range(300)] + ["the same row"] * 900 + ["x" * 2_500] * 3
+    docs, shards = documents(spark, texts, [7] * len(texts)), defaultdict(list)
+    for piece in in_order(pack_documents(docs, byte_pair_model, shard_bytes=1_000)):
+        shards[piece.sequence_id >> 32].append(library.decode(np.frombuffer(piece.ids, "<u4")[:-1]))
+    assert sorted(text for own in shards.values() for text in own) == sorted(texts)
+    assert all(sum(map(len, own)) - max(map(len, own)) < 1_000 for own in shards.values())
+
+
 def test_assembled_sequences_are_full_and_give_back_each_document(spark, byte_pair_model, library):
     texts, rules = [*ODD_TEXTS, prose(1, 500)], PackingRules(length=64, separator_id=50_256)
     pieces = pack_documents(documents(spark, texts), byte_pair_model, rules)
