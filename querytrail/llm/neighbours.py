@@ -6,24 +6,29 @@ projected neighbours, nearest leaf first, and stops when the next lies so far ou
 hardly beat the k-th best (Sun et al., "SRS", 2014).
 
 The top of the kd-tree is fitted on a bounded sample and deals all vectors out to cells; each task
-builds the rest of the tree for its cell. A query searches its own cell first, and then only the
-cells that the stopping test leaves open.
+builds the rest of the tree for its cell. A query travels to its own cell first, which gives it a
+radius. Then the cells stay where they are stored, and the queries are broadcast to them in bounded
+blocks. A query enters only the cells that the stopping test leaves open, and a task returns at
+most k rows for it, so no shuffle grows with queries times cells.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import groupby, pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.llm.arrays import bounded_slices, flat_lists, ranges, run_bounds
 from querytrail.llm.frames import hash_fraction
 from querytrail.llm.kd_tree import KdTree
+from querytrail.operators.split_window import SplitWindow, row_count
 from querytrail.sources.files import checkpoint, distribute_library
 
 MAX_REGIONS = 1 << 15
@@ -33,6 +38,7 @@ _LEAST_CELLS = 8
 _LEAF_POINTS = 128
 # So many numbers, at most, are in one of the matrices that a block of queries needs.
 _NUMBERS_AT_ONCE = 1 << 21
+_PLACED = "vec_id long, vector array<double>, cell long"
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -43,6 +49,7 @@ def nearest_neighbours(
     projections: int = 8,
     confidence: float = 0.99,
     cell_rows: int = 16_384,
+    block_bytes: int = 32 << 20,
 ) -> DataFrame:
     """(``query_id``, ``rank``, ``vec_id``, ``score``): the ``k`` nearest vectors found per query.
 
@@ -52,14 +59,15 @@ def nearest_neighbours(
     hold a null or non-finite component, take no part. Of rows that share an id, the least vector
     counts. Shorter vectors are padded with zeros.
 
-    A task holds about ``cell_rows`` vectors at a time. The top of the tree has at most
-    ``MAX_REGIONS`` leaves, and is fitted on ``SAMPLE_PER_REGION`` projected vectors for each.
+    A task holds about ``cell_rows`` vectors and at most ``block_bytes`` of queries at a time. The
+    top of the tree has at most ``MAX_REGIONS`` leaves, and is fitted on ``SAMPLE_PER_REGION``
+    projected vectors for each.
     """
     spark = vectors.sparkSession
     distribute_library(spark)
     vectors, queries = checkpoint(_usable(vectors)), checkpoint(_usable(queries))
     rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
-    query_width = queries.agg(F.max(F.size("vector"))).first()[0]
+    n_queries, query_width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
     if not rows or not query_width:
         return _closest(spark.createDataFrame([], _FOUND), k)
 
@@ -68,27 +76,27 @@ def nearest_neighbours(
     cells = max(rows / cell_rows, _LEAST_CELLS)
     index = spark.sparkContext.broadcast((space, _fit_cells(vectors, rows, cells, space)))
 
-    def routed(points: DataFrame, route) -> DataFrame:
-        schema = "vec_id long, vector array<double>, radius double, cell long"
-        tagged = points.select("vec_id", "vector", "radius", F.xxhash64("vec_id").alias("tie"))
-        return tagged.mapInArrow(lambda batches: route(batches, *index.value), schema)
-
-    def search(visits: DataFrame) -> DataFrame:
-        return (
-            stored.withColumn("is_query", F.lit(False))
-            .unionByName(visits.withColumn("is_query", F.lit(True)))
-            .repartition("cell")
-            .sortWithinPartitions("cell", "is_query")
-            .mapInArrow(lambda batches: _search_cells(batches, index.value[0]), _FOUND)
-        )
-
-    unbounded = F.lit(math.inf)
-    stored = routed(vectors.withColumn("radius", unbounded), _to_own_cell)
-    at_home = checkpoint(search(routed(queries.withColumn("radius", unbounded), _to_own_cell)))
+    def in_cells(points: DataFrame, is_query: bool) -> DataFrame:
+        tagged = points.select("vec_id", "vector", F.xxhash64("vec_id").alias("tie"))
+        placed = tagged.mapInArrow(lambda batches: _to_own_cell(batches, *index.value), _PLACED)
+        return placed.withColumns({"radius": F.lit(math.inf), "is_query": F.lit(is_query)})
+
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    stored = in_cells(vectors, False).repartitionById(tasks, F.col("cell").cast("int"))
+    stored, queries = checkpoint(stored.sortWithinPartitions("cell")), in_cells(queries, True)
+    visited = stored.union(queries).repartition("cell").sortWithinPartitions("cell", "is_query")
+    at_home = checkpoint(visited.mapInArrow(lambda own: _search_cells(own, index.value[0]), _FOUND))
+
     kth = F.when(F.count("*") == k, F.max("score")).alias("radius")
     radii = at_home.groupBy(F.col("query_id").alias("vec_id")).agg(kth)
-    bounded = queries.join(radii, "vec_id", "left").fillna({"radius": math.inf})
-    return _closest(at_home.union(search(routed(bounded, _to_other_cells))), k)
+    bounded = queries.drop("radius").join(radii, "vec_id", "left").fillna({"radius": math.inf})
+    per_block = max(block_bytes // (8 * (len(directions) + projections + 2 * k)), 1)
+    numbered = _numbered(bounded)
+    elsewhere = [
+        _search_block(stored, numbered.where(F.col("place").between(at, at + per_block - 1)), index)
+        for at in range(0, n_queries, per_block)
+    ]
+    return _closest(reduce(DataFrame.union, elsewhere, at_home), k)
 
 
 def chi_square_quantile(probability: float, degrees: int) -> float:
@@ -138,8 +146,9 @@ class _Cells:
     def of(self, points: np.ndarray, ties: np.ndarray) -> np.ndarray:
         return self.regions.leaf_of(points, ties) * self.shares + ties % self.shares
 
-    def squared_gaps(self, points: np.ndarray) -> np.ndarray:
-        return np.repeat(self.regions.squared_gaps(points), self.shares, axis=1)
+    def squared_gaps(self, points: np.ndarray, cell: int) -> np.ndarray:
+        low, high = (side[cell // self.shares] for side in (self.regions.low, self.regions.high))
+        return np.square(np.clip(points, low, high) - points).sum(axis=1)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -180,16 +189,48 @@ def _to_own_cell(
         yield batch.drop_columns("tie").append_column("cell", pa.array(own))
 
 
-def _to_other_cells(
-    batches: Iterator[pa.RecordBatch], space: _Space, cells: _Cells
+def _numbered(queries: DataFrame) -> DataFrame:
+    queries = checkpoint(queries.withColumn("all", F.lit(0)))
+    by_id = SplitWindow(["all"], ["vec_id"], like=queries)
+    return checkpoint(by_id.preceding(queries, place=row_count()))
+
+
+def _search_block(stored: DataFrame, queries: DataFrame, index: Broadcast) -> DataFrame:
+    """The k nearest that a bounded block of queries finds outside their own cells."""
+    rows = queries.select("vec_id", "vector", "cell", "radius").toArrow().sort_by("vec_id")
+    block = stored.sparkSession.sparkContext.broadcast(rows.combine_chunks().to_batches()[0])
+    found = stored.mapInArrow(lambda cells: _sweep(cells, block.value, *index.value), _FOUND)
+    nearest = checkpoint(_closest(found, index.value[0].k).drop("rank"))
+    block.destroy()
+    return nearest
+
+
+def _sweep(
+    batches: Iterator[pa.RecordBatch], queries: pa.RecordBatch, space: _Space, cells: _Cells
 ) -> Iterator[pa.RecordBatch]:
-    for block in _blocks(batches, cells.regions.leaves * cells.shares * len(space.directions)):
-        points = space.project(space.vectors(block))
-        reach = space.stretch * np.square(block["radius"].to_numpy())
-        is_open = cells.squared_gaps(points) <= reach[:, None]
-        is_open[np.arange(len(points)), cells.of(points, block["tie"].to_numpy())] = False
-        query, cell = np.nonzero(is_open)
-        yield block.drop_columns("tie").take(query).append_column("cell", pa.array(cell))
+    """Lead queries through one task's cells. What they find in one narrows them for the next."""
+    own_ids, homes = queries["vec_id"].to_numpy(), queries["cell"].to_numpy()
+    points, radius = space.project(space.vectors(queries)), queries["radius"].to_numpy()
+    scores, ids = _nothing_found(len(queries), space.k)
+    for number, parts in groupby(_runs(batches), lambda run: run["cell"][0].as_py()):
+        is_open = cells.squared_gaps(points, number) <= space.stretch * np.square(radius)
+        narrowed = queries.drop_columns("radius").append_column("radius", pa.array(radius))
+        if len(visitors := narrowed.filter(is_open & (homes != number))):
+            for found in _Cell(parts, space).search_all([visitors]):
+                query = np.searchsorted(own_ids, found["query_id"])
+                _merge_best(scores, ids, query, np.array(found["score"]), np.array(found["vec_id"]))
+            radius = np.minimum(radius, scores[:, -1])
+    yield _as_found(own_ids, scores, ids)
+
+
+def _nothing_found(queries: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.full((queries, k), np.inf), np.zeros((queries, k), np.int64)
+
+
+def _as_found(own_ids: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> pa.RecordBatch:
+    found = scores < np.inf
+    query_ids = np.repeat(own_ids, found.sum(axis=1))
+    return pa.record_batch({"query_id": query_ids, "vec_id": ids[found], "score": scores[found]})
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], numbers_per_row: int) -> Iterator[pa.RecordBatch]:
@@ -198,27 +239,29 @@ def _blocks(batches: Iterator[pa.RecordBatch], numbers_per_row: int) -> Iterator
             yield batch[rows]
 
 
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted rows in parts that are all of one cell, and all queries or none."""
+    for batch in batches:
+        bounds = run_bounds(np.array(batch["cell"]), np.array(batch["is_query"]))
+        yield from (batch[low:high] for low, high in pairwise(bounds))
+
+
 def _search_cells(batches: Iterator[pa.RecordBatch], space: _Space) -> Iterator[pa.RecordBatch]:
-    """Hold one cell's vectors at a time, and let its queries stream past in blocks."""
-    runs = (
-        batch[low:high]
-        for batch in batches
-        for low, high in pairwise(run_bounds(np.array(batch["cell"]), np.array(batch["is_query"])))
-    )
+    """Hold one cell's vectors at a time, and let its own queries stream past."""
     held, cell = None, None
-    roles = groupby(runs, lambda run: (run["cell"][0], run["is_query"][0]))
+    roles = groupby(_runs(batches), lambda run: (run["cell"][0], run["is_query"][0]))
     for (number, is_query), parts in roles:
         if not is_query.as_py():
-            held, cell = number, _Cell(pa.Table.from_batches(list(parts)).sort_by("vec_id"), space)
+            held, cell = number, _Cell(parts, space)
         elif held == number:
-            numbers_per_query = cell.leaves + _LEAF_POINTS + len(space.directions) + space.k
-            yield from map(cell.search, _blocks(parts, numbers_per_query))
+            yield from cell.search_all(parts)
 
 
 class _Cell:
     """The vectors of one cell, in the order of the leaves of their kd-tree."""
 
-    def __init__(self, rows: pa.Table, space: _Space):
+    def __init__(self, parts: Iterator[pa.RecordBatch], space: _Space):
+        rows = pa.Table.from_batches(list(parts)).sort_by("vec_id")
         ids, vectors = rows["vec_id"].to_numpy(), space.vectors(rows)
         # Among equal vectors only the k + 1 least ids can be anyone's k nearest.
         copies = pd.Series(map(bytes, vectors))
@@ -234,6 +277,11 @@ class _Cell:
         self._ids, self._vectors, self._points = ids[order], vectors[order], points[order]
         self._space = space
 
+    def search_all(self, queries: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """``search`` for any number of queries, in bounded memory."""
+        numbers_per_query = self.leaves + _LEAF_POINTS + len(self._space.directions) + self._space.k
+        return map(self.search, _blocks(queries, numbers_per_query))
+
     def search(self, queries: pa.RecordBatch) -> pa.RecordBatch:
         """Up to k neighbours within each query's ``radius``.
 
@@ -244,8 +292,7 @@ class _Cell:
         vectors, radius = space.vectors(queries), queries["radius"].to_numpy().copy()
         points = space.project(vectors)
         gaps = self._tree.squared_gaps(points)
-        scores = np.full((len(points), space.k), np.inf)
-        ids = np.zeros((len(points), space.k), np.int64)
+        scores, ids = _nothing_found(len(points), space.k)
 
         for leaf, due in _visits(gaps):
             due = due[gaps[due, leaf] <= space.stretch * np.square(radius[due])]
@@ -260,11 +307,7 @@ class _Cell:
             if (better := score <= radius[query]).any():
                 _merge_best(scores, ids, query[better], score[better], self._ids[row[better]])
                 radius[due] = np.minimum(radius[due], scores[due, -1])
-
-        found = scores < np.inf
-        query_ids = np.repeat(own_ids, found.sum(axis=1))
-        columns = {"query_id": query_ids, "vec_id": ids[found], "score": scores[found]}
-        return pa.record_batch(columns)
+        return _as_found(own_ids, scores, ids)
 
 
 def _visits(gaps: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:

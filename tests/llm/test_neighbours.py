@@ -46,7 +46,8 @@ def test_recall_over_many_cells_with_a_third_of_the_vectors_equal(
     vectors = centres[draw.integers(clusters, size=6000)] + draw.standard_normal((6000, 32))
     vectors[::3] = vectors[0]
     rows = frame_of(spark, list(enumerate(vectors.tolist())))
-    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"), cell_rows=400).collect()
+    queries = rows.where("vec_id % 50 = 0")
+    found = nearest_neighbours(rows, queries, cell_rows=400, block_bytes=40_000).collect()
     assert recall(found, vectors, range(0, 6000, 50)) >= 0.97
     assert recall(found, vectors, range(0, 6000, 150)) == 1
 
