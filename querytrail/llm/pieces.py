@@ -20,10 +20,14 @@ _ENCODED = pa.schema({"ids": _IDS, "score": pa.float64(), "alternatives": pa.lis
 def encode_pieces(docs: DataFrame, tokenizer: str, n_best: int = 4) -> DataFrame:
     """Add the ``n_best`` segmentations of each whole text by the model in the given file.
 
-    ``ids`` is the most probable one and ``score`` its log probability; for a BPE model it need
-    not be the one that merging gives. ``alternatives`` holds the next best, fewer if no more
-    exist. Each is a score and the edits that replace ``length`` ids from ``start``; see
-    ``alternative_ids``. A null or empty text has no ids, the score 0 and no alternatives.
+    ``ids`` is the most probable one and ``score`` its log probability. ``alternatives`` holds the
+    next best, fewer if no more exist. Each is a score and the edits that replace ``length`` ids
+    from ``start``; see ``alternative_ids``. A null or empty text has no ids, the score 0 and no
+    alternatives. A text of any length is encoded whole, with memory in proportion to it.
+
+    For a unigram model these are the model's own n best. A BPE model has no probabilities, and its
+    best path is rarely what merging gives: use such ids as alternative spellings, not in place of
+    the encoding that a trained network expects.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

@@ -1,6 +1,7 @@
 """Token counts against the tokenizer's own library, and n-best paths against all paths."""
 
 import random
+import struct
 from pathlib import Path
 
 import numpy as np
@@ -93,6 +94,39 @@ def test_the_n_best_paths_are_distinct_best_and_decode_exactly(spark, piece_mode
         assert set(row.decoded) == {row.text or ""}
 
 
+def unigram_model_file(pieces):
+    """The bytes of a made-up unigram model that keeps text as it is and falls back to bytes."""
+
+    def field(number, content):
+        return bytes([number << 3 | 2, len(content)]) + content
+
+    def piece(text, score=0.0, kind=1):
+        return field(1, field(1, text.encode()) + struct.pack("<BfBB", 0x15, score, 0x18, kind))
+
+    special = [piece("<unk>", kind=2), piece("<s>", kind=3), piece("</s>", kind=3)]
+    special += [piece(f"<0x{value:02X}>", kind=6) for value in range(256)]
+    unigram_with_byte_fallback = field(2, b"\x18\x01\x98\x02\x01")
+    keeping_all_spaces = field(3, field(1, b"identity") + b"\x20\x00")
+    ordinary = [piece(text, score) for text, score in pieces.items()]
+    return b"".join([*special, *ordinary, unigram_with_byte_fallback, keeping_all_spaces])
+
+
+def test_a_unigram_model_gives_the_n_best_of_the_library(spark, tmp_path):
+    spelled = "▁" + prose(0, 300).replace(" ", "▁")
+    stretches = {spelled[at : at + size] for at in range(len(spelled)) for size in range(1, 6)}
+    pieces = sorted(own for own in stretches if "▁" not in own[1:])
+    scores = np.random.default_rng(1).integers(-9 << 12, -3 << 12, len(pieces)) / 2**12
+    path = tmp_path / "unigram.model"
+    path.write_bytes(unigram_model_file(dict(zip(pieces, scores))))
+    library = sentencepiece.SentencePieceProcessor(model_file=str(path))
+
+    texts = [*(prose(seed, seed) for seed in range(1, 25)), "the", "t", "the  é🙂 thing"]
+    encoded = encode_pieces(documents(spark, texts), str(path), n_best=4)
+    others = F.transform("alternatives", lambda other: alternative_ids(F.col("ids"), other))
+    for row in encoded.withColumn("paths", F.concat(F.array("ids"), others)).collect():
+        assert row.paths == library.nbest_encode(row.text, nbest_size=4)
+
+
 def test_decoding_agrees_with_the_library(spark, piece_model):
     library = sentencepiece.SentencePieceProcessor(model_file=piece_model)
     ids = [[1, *library.encode(text), 2] for text in filter(None, ODD_TEXTS)]
