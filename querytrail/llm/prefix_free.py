@@ -1,127 +1,83 @@
-"""Prefix-free parsing, and the suffix order that a dictionary and a parse give together.
+"""Suffix sorting by prefix-free parsing.
 
-This follows Boucher et al., "Prefix-free parsing for building big BWTs" (2019), with one change
-that lets a cluster share the work. A trigger is not a string whose rolling hash is zero modulo
-some number, but the one with the least hash in a window. Every window then holds a trigger, and
-equal windows hold the same one, so the order can be built trigger by trigger.
+This follows Boucher et al., "Prefix-free parsing for building big BWTs" (2019). A *trigger* is a
+short string whose rolling hash is zero modulo some number. A *phrase* runs from one trigger to the
+end of the next, the *dictionary* holds each distinct phrase once, and the *parse* is the text as a
+sequence of phrase ranks. In repetitive text, both are much smaller than the text.
 
-A *phrase* runs from the first window that picks a trigger to the end of that trigger. No suffix
-of a phrase holds its trigger twice, so the suffixes that end in one trigger are prefix-free.
-An *excerpt* is a phrase and as much of the following parse as its last window reaches.
+No phrase suffix that is longer than a trigger is a proper prefix of another. So two suffixes of
+the text compare as their phrase suffixes do in the dictionary's suffix array, and if those are
+equal, as the rest does in the suffix array of the parse.
 """
 
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
-from querytrail.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, run_bounds
+from querytrail.llm.arrays import binary_array, bounds_of, flat_bytes, ranges
 
-_BASE = 0x9E3779B97F4A7C15
-_PLACE_BITS = 24
+HASH_BASE = 0x9E3779B97F4A7C15
+TRIGGER_WIDTH = 3
+TRIGGER_MODULUS = 8
 
 
-class Parse(NamedTuple):
-    """Phrases in text order: their text, first window, number of windows and trigger."""
+class Parsing(NamedTuple):
+    """Where each phrase of a text begins and which ``entry`` it is, and the dictionary's bytes."""
 
-    text: np.ndarray
-    start: np.ndarray
-    windows: np.ndarray
-    trigger: np.ndarray
-    trigger_hash: np.ndarray
+    starts: np.ndarray
+    entries: np.ndarray
+    dictionary: np.ndarray
+    entry_bounds: np.ndarray
 
 
 def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """The Karp-Rabin hash of every ``width`` consecutive bytes, built by doubling the width."""
     hashes, covered = data.astype(np.uint64), 1
     for bit in f"{width:b}"[1:]:
-        hashes = hashes[:-covered] * np.uint64(pow(_BASE, covered, 1 << 64)) + hashes[covered:]
+        hashes = hashes[:-covered] * np.uint64(pow(HASH_BASE, covered, 1 << 64)) + hashes[covered:]
         covered *= 2
         if bit == "1":
-            hashes = hashes[:-1] * np.uint64(_BASE) + data[covered:]
+            hashes = hashes[:-1] * np.uint64(HASH_BASE) + data[covered:]
             covered += 1
-    return hashes * np.uint64(_BASE)
+    return hashes * np.uint64(HASH_BASE)
 
 
-def parse(data: np.ndarray, bounds: np.ndarray, starts: range, window: int, width: int) -> Parse:
-    """Parse the windows that begin at ``starts`` in texts that lie back to back.
+def parse(data: np.ndarray, width: int = TRIGGER_WIDTH, modulus: int = TRIGGER_MODULUS) -> Parsing:
+    """Cut a text that is not empty into phrases."""
+    is_trigger = (rolling_hashes(data, width) >> np.uint64(40)).astype(np.uint32) % modulus == 0
+    starts = np.append(0, np.flatnonzero(is_trigger[1:]) + 1)
+    lengths = np.append(starts[1:] + width, len(data)) - starts
+    phrases = binary_array(data[ranges(starts, lengths)], bounds_of(lengths)).dictionary_encode()
+    return Parsing(starts, phrases.indices.to_numpy(), *flat_bytes(phrases.dictionary))
 
-    Windows that cross the bounds of a text are left out.
-    """
-    hashes = rolling_hashes(data[starts.start : starts.stop + window - 1], width)
-    place_mask = np.uint64((1 << _PLACE_BITS) - 1)
-    least = hashes & ~place_mask | np.arange(len(hashes), dtype=np.uint64)
-    covered = 1
-    while step := min(covered, window - width + 1 - covered):
-        least = np.minimum(least[:-step], least[step:])
-        covered += step
-
-    runs = run_bounds(least)
-    place = (least[runs[:-1]] & place_mask).astype(np.int64)
-    text = np.searchsorted(bounds, place + starts.start, "right") - 1
-    first = np.maximum(runs[:-1] + starts.start, bounds[text])
-    stop = np.minimum(runs[1:] + starts.start, bounds[text + 1] - window + 1)
-    # The least hashes are small numbers; mixing spreads them out again.
-    mixed = (hashes[place] ^ hashes[place] >> np.uint64(29)) * np.uint64(_BASE)
-    phrases = Parse(text, first, stop - first, place + starts.start, mixed)
-    return Parse(*[column[stop > first] for column in phrases])
-
-
-def cut_out(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    """Short byte strings at the given places."""
-    width = int(lengths.max())
-    inside = np.arange(width) < lengths[:, None]
-    return binary_array(_padded(data, starts, lengths, width)[inside], bounds_of(lengths))
-
-
-def corpus_order(
-    excerpts: pa.ChunkedArray, phrase_lengths: np.ndarray, window: int, width: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sort the suffixes that begin the windows of some excerpts.
-
-    Two suffixes compare as their phrase suffixes do in the dictionary's suffix array; if those
-    are equal, as what follows the phrases does in the parse's. Returns, in that order, each
-    suffix's excerpt and offset, and whether it shares ``window`` bytes with the one before it.
+
+def suffix_ranks(symbols: np.ndarray, bounds: np.ndarray, depth: int) -> np.ndarray:
+    """The inverse suffix array of sequences that lie back to back, by prefix doubling.
+
+    Suffixes are compared to at least ``depth`` symbols, and equal ones share a rank. Each sort
+    joins as many earlier ranks as fit into one integer.
     """
-    data, bounds = flat_bytes(excerpts)
-    starts, lengths = bounds[:-1], np.diff(bounds)
-
-    dictionary, phrase_of = _ranked(_padded(data, starts, phrase_lengths, window), phrase_lengths)
-    suffixes = phrase_lengths[dictionary] - width + 1
-    suffix_lengths = np.repeat(phrase_lengths[dictionary], suffixes) - ranges(0, suffixes)
-    suffix_bytes = _padded(data, ranges(starts[dictionary], suffixes), suffix_lengths, window)
-    _, dictionary_rank = _ranked(suffix_bytes, suffix_lengths)
-
-    following = _padded(data, starts + phrase_lengths, lengths - phrase_lengths, window - width + 1)
-    _, parse_rank = _ranked(following, lengths - phrase_lengths)
-
-    windows = lengths - window + 1
-    excerpt, offset = np.repeat(np.arange(len(starts)), windows), ranges(0, windows)
-    rank = dictionary_rank[bounds_of(suffixes)[phrase_of[excerpt]] + offset]
-    order = np.argsort(rank * len(starts) + parse_rank[excerpt])
-    excerpt, offset, rank = excerpt[order], offset[order], rank[order]
-
-    tied = np.flatnonzero(rank[1:] == rank[:-1]) + 1
-    differs = following[excerpt[tied]] != following[excerpt[tied - 1]]
-    differs[:, -1] = True
-    common_prefix = phrase_lengths[excerpt[tied]] - offset[tied] + differs.argmax(axis=1)
-    repeats = np.zeros(len(order), bool)
-    repeats[tied] = common_prefix >= window
-    return excerpt, offset, repeats
-
-
-def _padded(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, width: int) -> np.ndarray:
-    """Byte strings as the rows of a matrix, filled up with zeros."""
-    low = int(starts.min())
-    stretch = np.concatenate([data[low : starts.max() + width], np.zeros(width, np.uint8)])
-    rows = sliding_window_view(stretch, width)[starts - low]
-    rows *= np.tri(width + 1, width, -1, np.uint8)[lengths]
-    return rows
-
-
-def _ranked(rows: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the distinct strings are, in ascending order, and each string's rank among them."""
-    keys = np.hstack([rows, lengths.astype(">u2")[:, None].view(np.uint8)])
-    keys = keys.view(f"V{keys.shape[1]}").ravel()
-    return np.unique(keys, return_index=True, return_inverse=True)[1:]
+    lengths = np.diff(bounds)
+    remaining = np.repeat(bounds[1:], lengths) - np.arange(len(symbols))
+    ranks, covered = symbols.astype(np.int64) + 1, 1
+    while covered < min(depth, lengths.max()):
+        bits = int(ranks.max()).bit_length()
+        keys, reach = ranks.copy(), covered * (63 // bits)
+        for shift in range(covered, min(reach, len(ranks)), covered):
+            keys <<= bits
+            keys[:-shift] |= ranks[shift:] * (remaining[:-shift] > shift)
+        ranks, covered = np.unique(keys, return_inverse=True)[1] + 1, reach
+    return ranks
+
+
+def suffix_order(parsing: Parsing, places: np.ndarray, depth: int) -> np.ndarray:
+    """The order of the text's suffixes at some places, by at least their first ``depth`` bytes."""
+    in_dictionary = suffix_ranks(parsing.dictionary, parsing.entry_bounds, depth)
+    entry_starts = parsing.entry_bounds[parsing.entries]
+    phrase = np.searchsorted(parsing.starts, places, "right") - 1
+    phrases_reached = np.searchsorted(parsing.starts, places + depth) - phrase
+    whole_parse = bounds_of([len(entry_starts)])
+    in_parse = suffix_ranks(in_dictionary[entry_starts], whole_parse, phrases_reached.max())
+    own_rank = in_dictionary[entry_starts[phrase] + places - parsing.starts[phrase]]
+    rest_rank = np.append(in_parse, 0)[phrase + 1]
+    return np.argsort(own_rank * (in_parse.max() + 1) + rest_rank)

@@ -1,31 +1,34 @@
 """Suffix-array deduplication: remove from each document what an earlier one already said.
 
-The corpus is parsed into phrases that end in triggers (see ``prefix_free``). Then:
+No task could sort the suffixes of a whole corpus, so they are dealt out by ``anchors`` first:
 
-1. A census counts the triggers by a short hash. A phrase whose trigger occurs once is in no
+1. A census counts the anchors by a short hash. A window whose anchor occurs once is in no
    repeat, so the text that is not repetitive takes no further part.
-2. The other phrases are dealt out by trigger. Copies of an excerpt give way to the earliest
-   document's, first where they were parsed and again where they meet.
-3. The suffix arrays of the dictionary and of the parse combine into the corpus order of the
-   windows. Equal windows are neighbours there, and all but the earliest document's are removed.
+2. The other excerpts are dealt out by anchor. Whole copies of one give way to the earliest
+   document's, first where they were cut and again where they meet.
+3. What a task then holds is highly repetitive. A stretch at a time, it is parsed into phrases, and
+   the suffix arrays of dictionary and parse give the order of its windows; see ``prefix_free``.
+   Equal windows are neighbours there, and all but the earliest document's are removed.
 
-The windows of a crowded trigger are dealt out one by one, each by its own bytes. That is just as
+The windows of a crowded anchor are dealt out one by one, each by its own bytes. That is just as
 exact, and keeps boilerplate from gathering in one task.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from querytrail.llm import prefix_free
+from querytrail.llm import anchors, prefix_free
 from querytrail.llm.arrays import flat_bytes, flat_lists, list_array, look_up, ranges, run_bounds
 from querytrail.llm.frames import SLICE_BYTES, map_texts, text_bytes
 from querytrail.sources import files
@@ -33,7 +36,7 @@ from querytrail.sources import files
 _UNIQUE, _SHARED, _CROWDED = 0, 1, 2
 _INTEGERS = pa.list_(pa.int32())
 
-# The triggers of one block of documents that fall into one bucket, each with a count or status.
+# The anchors of one block of documents that fall into one bucket, each with a count or status.
 _CENSUS = pa.schema(
     {"block": pa.int32(), "bucket": pa.int32(), "hashes": _INTEGERS, "values": _INTEGERS}
 )
@@ -44,7 +47,7 @@ _EXCERPTS = pa.schema(
         "variant": pa.int64(),
         "excerpt": pa.binary(),
         "length": pa.int16(),
-        "phrase_length": pa.int16(),
+        "anchor_end": pa.int16(),
         "crowded": pa.bool_(),
         "starts": _INTEGERS,
     }
@@ -59,11 +62,14 @@ _RESULT = pa.schema(
     }
 )
 
+ByteRanges = list[tuple[int, int]]
+RangeFinder = Callable[[list[bytes]], list[ByteRanges]]
+
 
 @dataclass(frozen=True)
 class _Plan:
     window: int
-    trigger_width: int
+    anchor_width: int
     crowded_from: int
     blocks: int
 
@@ -71,19 +77,23 @@ class _Plan:
 def remove_repeated_passages(
     docs: DataFrame,
     min_length: int = 50,
-    trigger_width: int = 24,
+    anchor_width: int = 24,
     crowded_from: int = 20_000,
     block_bytes: int = 8 << 20,
+    indivisible: RangeFinder | None = None,
 ) -> DataFrame:
     """Remove every byte in a ``min_length``-byte string that a smaller ``doc_id`` also holds.
 
     Adds ``removed``, the maximal removed byte ranges, and ``kept``, the byte strings around
     them. Strings are judged on the input and never cross documents. Repeats within a document
     stay. Rows that share a ``doc_id`` take nothing from each other, and rows without one take no
-    part. The other parameters shape the work and never change the result.
+    part. A text of up to 2 GB is searched whole, with memory in proportion to it.
+
+    ``indivisible`` finds ranges in texts that must stay whole or go whole; a cut that touches
+    one is widened. The other parameters shape the work and never change the result.
     """
-    if not 1 <= trigger_width <= min_length <= 4096:
-        raise ValueError("expected 1 <= trigger_width <= min_length <= 4096")
+    if not 1 <= anchor_width <= min_length <= 4096:
+        raise ValueError("expected 1 <= anchor_width <= min_length <= 4096")
     spark = docs.sparkSession
     files.distribute_library(spark)
     # The variant tells apart different texts that have the same id.
@@ -93,12 +103,12 @@ def remove_repeated_passages(
     )
     total_bytes = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(math.ceil(total_bytes / block_bytes), spark.sparkContext.defaultParallelism)
-    plan = _Plan(min_length, trigger_width, crowded_from, blocks)
+    plan = _Plan(min_length, anchor_width, crowded_from, blocks)
 
     folder = files.scratch_folder(spark, "passages")
     excerpts = files.materialize(_shared_excerpts(texts, plan), f"{folder}/excerpts")
     # Excerpts overlap, so they go in as many passes as keep each shuffle smaller than the corpus.
-    excerpt_bytes = excerpts.count() * (min_length + (min_length - trigger_width) / 2)
+    excerpt_bytes = excerpts.count() * (min_length + (min_length - anchor_width) / 2)
     passes = int(excerpt_bytes // (total_bytes + block_bytes)) + 1
     parts = [
         files.materialize(_repeated_spans(excerpts, plan, turn, passes), f"{folder}/spans-{turn}")
@@ -111,7 +121,8 @@ def remove_repeated_passages(
     names = [f"{name}_{files.unique_name()}" for name in spans.columns]
     its_id, its_variant, its_spans = map(F.col, names)
     marked = docs.join(spans.toDF(*names), (doc_id == its_id) & (variant == its_variant), "left")
-    return map_texts(marked, _cut_spans, _RESULT, its_spans).drop(*names)
+    cut = partial(_cut_spans, indivisible=indivisible)
+    return map_texts(marked, cut, _RESULT, its_spans).drop(*names)
 
 
 def kept_text() -> Column:
@@ -140,10 +151,10 @@ def in_blocks(texts: DataFrame, blocks: int) -> DataFrame:
 
 
 def _shared_excerpts(texts: DataFrame, plan: _Plan) -> DataFrame:
-    """The excerpts around the triggers that occur more than once in the corpus."""
+    """The excerpts around the anchors that occur more than once in the corpus."""
     census = from_arrow_schema(_CENSUS)
     blocks = in_blocks(texts, plan.blocks).groupBy("block")
-    counts = blocks.applyInArrow(lambda rows: _count_triggers(rows, plan), census)
+    counts = blocks.applyInArrow(lambda rows: _count_anchors(rows, plan), census)
     statuses = counts.groupBy("bucket").applyInArrow(lambda rows: _judge(rows, plan), census)
     return blocks.cogroup(statuses.groupBy("block")).applyInArrow(
         lambda rows, answers: _cut_excerpts(rows, answers, plan), from_arrow_schema(_EXCERPTS)
@@ -152,12 +163,12 @@ def _shared_excerpts(texts: DataFrame, plan: _Plan) -> DataFrame:
 
 def _repeated_spans(excerpts: DataFrame, plan: _Plan, turn: int, passes: int) -> DataFrame:
     """For each text, one pass's share of the byte ranges that an earlier document holds too."""
-    width = plan.trigger_width
-    trigger = F.substring("excerpt", F.col("phrase_length") - width + 1, width)
+    width = plan.anchor_width
+    anchor = F.substring("excerpt", F.col("anchor_end") - width + 1, width)
     key = (
         F.when(F.isnull("excerpt"), F.xxhash64("doc_id", "variant"))
         .when(F.col("crowded"), F.xxhash64("excerpt"))
-        .otherwise(F.xxhash64(trigger))
+        .otherwise(F.xxhash64(anchor))
     )
     return (
         excerpts.where(F.pmod(key, F.lit(passes)) == turn)
@@ -171,16 +182,16 @@ def _repeated_spans(excerpts: DataFrame, plan: _Plan, turn: int, passes: int) ->
     )
 
 
-def _parsed_stretches(
+def _anchored_stretches(
     data: np.ndarray, bounds: np.ndarray, plan: _Plan
-) -> Iterator[tuple[prefix_free.Parse, np.ndarray]]:
-    """A block's phrases a stretch at a time, with their census keys: a bucket and 32 hash bits."""
+) -> Iterator[tuple[anchors.Runs, np.ndarray]]:
+    """A block's runs a stretch at a time, with their census keys: a bucket and 32 hash bits."""
     windows = len(data) - plan.window + 1
     for first in range(0, windows, SLICE_BYTES):
         starts = range(first, min(first + SLICE_BYTES, windows))
-        phrases = prefix_free.parse(data, bounds, starts, plan.window, plan.trigger_width)
-        bucket = (phrases.trigger_hash >> np.uint64(32)) % np.uint64(plan.blocks)
-        yield phrases, _census_keys(bucket, phrases.trigger_hash)
+        runs = anchors.find_runs(data, bounds, starts, plan.window, plan.anchor_width)
+        bucket = (runs.anchor_hash >> np.uint64(32)) % np.uint64(plan.blocks)
+        yield runs, _census_keys(bucket, runs.anchor_hash)
 
 
 def _census_keys(buckets: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -206,18 +217,18 @@ def _in_fixed_order(texts: pa.Table) -> pa.Table:
     return texts.sort_by([("doc_id", "ascending"), ("variant", "ascending")])
 
 
-def _count_triggers(texts: pa.Table, plan: _Plan) -> pa.Table:
+def _count_anchors(texts: pa.Table, plan: _Plan) -> pa.Table:
     data, bounds = flat_bytes(_in_fixed_order(texts)["text"])
-    found = [keys for _, keys in _parsed_stretches(data, bounds, plan)]
+    found = [keys for _, keys in _anchored_stretches(data, bounds, plan)]
     keys, counts = np.unique(np.concatenate([np.empty(0, np.int64), *found]), return_counts=True)
     return _census_rows(np.full(len(keys), texts["block"][0].as_py()), keys, counts)
 
 
 def _judge(counts: pa.Table, plan: _Plan) -> pa.Table:
-    """Tell each block which of its triggers in this bucket are shared, and which crowded."""
+    """Tell each block which of its anchors in this bucket are shared, and which crowded."""
     blocks, keys, occurrences = _census_entries(counts)
-    trigger = np.unique(keys, return_inverse=True)[1]
-    total = np.bincount(trigger, occurrences)[trigger]
+    anchor = np.unique(keys, return_inverse=True)[1]
+    total = np.bincount(anchor, occurrences)[anchor]
     status = np.where(total >= plan.crowded_from, _CROWDED, _SHARED)
     return _census_rows(blocks[total > 1], keys[total > 1], status[total > 1])
 
@@ -229,17 +240,17 @@ def _cut_excerpts(texts: pa.Table, statuses: pa.Table, plan: _Plan) -> pa.Table:
     _, shared_keys, shared_status = _census_entries(statuses.sort_by("bucket"))
     texts = _in_fixed_order(texts)
     data, bounds = flat_bytes(texts["text"])
-    for phrases, keys in _parsed_stretches(data, bounds, plan):
+    for runs, keys in _anchored_stretches(data, bounds, plan):
         status = look_up(shared_keys, shared_status, keys, _UNIQUE)
-        copies = np.where(status == _CROWDED, phrases.windows, status == _SHARED)
+        copies = np.where(status == _CROWDED, runs.windows, status == _SHARED)
         if not copies.any():
             continue
-        phrase = np.repeat(np.arange(len(copies)), copies)
-        text, start = phrases.text[phrase], ranges(phrases.start, copies)
-        crowded = status[phrase] == _CROWDED
-        length = np.where(crowded, 1, phrases.windows[phrase]) + plan.window - 1
-        phrase_length = phrases.trigger[phrase] + plan.trigger_width - start
-        excerpt = prefix_free.cut_out(data, start, length)
+        run = np.repeat(np.arange(len(copies)), copies)
+        text, start = runs.text[run], ranges(runs.start, copies)
+        crowded = status[run] == _CROWDED
+        length = np.where(crowded, 1, runs.windows[run]) + plan.window - 1
+        anchor_end = runs.anchor[run] + plan.anchor_width - start
+        excerpt = anchors.cut_out(data, start, length)
 
         # One row stands for all the places of an excerpt in one text.
         entry = excerpt.dictionary_encode().indices.to_numpy()
@@ -249,7 +260,7 @@ def _cut_excerpts(texts: pa.Table, statuses: pa.Table, plan: _Plan) -> pa.Table:
         columns = [
             texts["doc_id"].take(text[first]),
             texts["variant"].take(text[first]),
-            *[column.take(first) for column in (excerpt, length, phrase_length, crowded)],
+            *[column.take(first) for column in (excerpt, length, anchor_end, crowded)],
             list_array((start - bounds[text])[order].astype(np.int32), places),
         ]
         parts.append(_blank_later_copies(pa.table(columns, schema=_EXCERPTS)))
@@ -291,15 +302,18 @@ def _partial_repeats(excerpts: pa.Table, plan: _Plan) -> Iterator[pa.RecordBatch
     excerpts = excerpts.filter(np.repeat(sizes > 1, sizes))
     if not len(excerpts):
         return
-    phrase_lengths = excerpts["phrase_length"].to_numpy().astype(np.int64)
-    excerpt, offset, repeats = prefix_free.corpus_order(
-        excerpts["excerpt"], phrase_lengths, plan.window, plan.trigger_width
-    )
+    data, bounds = flat_bytes(excerpts["excerpt"])
+    windows = np.diff(bounds) - plan.window + 1
+    excerpt, offset = np.repeat(np.arange(len(excerpts)), windows), ranges(0, windows)
+    order = prefix_free.suffix_order(prefix_free.parse(data), bounds[excerpt] + offset, plan.window)
+    excerpt, offset = excerpt[order], offset[order]
+    in_order = sliding_window_view(data, plan.window)[bounds[excerpt] + offset]
+    repeats = np.append(False, (in_order[1:] == in_order[:-1]).all(axis=1))
     doc_ids = excerpts["doc_id"].to_numpy()[excerpt]
     earliest = np.minimum.reduceat(doc_ids, np.flatnonzero(~repeats))[np.cumsum(~repeats) - 1]
     excerpt, offset = excerpt[doc_ids > earliest], offset[doc_ids > earliest]
 
-    # The windows of one excerpt all hold its trigger, so the removed ones form one span.
+    # The windows of one excerpt all hold its anchor, so the removed ones form one span.
     first, last = np.full(len(excerpts), plan.window), np.full(len(excerpts), -1)
     np.minimum.at(first, excerpt, offset)
     np.maximum.at(last, excerpt, offset)
@@ -314,17 +328,25 @@ def _spans(excerpts: pa.Table, low: np.ndarray, high: np.ndarray) -> pa.RecordBa
     return pa.record_batch([*ids, *ends], schema=_SPANS)
 
 
-def _cut_spans(texts: pa.Array, spans: pa.Array) -> dict:
-    removed, kept = [], []
-    for text, own in zip(texts.to_pylist(), spans):
+def _cut_spans(texts: pa.Array, spans: pa.Array, indivisible: RangeFinder | None) -> dict:
+    texts, removed, kept = texts.to_pylist(), [], []
+    for text, own, wholes in zip(texts, spans, indivisible(texts) if indivisible else repeat([])):
         runs = _merged(*[end.to_numpy() for end in own.values.flatten()]) if own.is_valid else []
+        runs = _widened(runs, wholes) if runs and wholes else runs
         edges = [0, *(edge for run in runs for edge in run), len(text)]
         removed.append(runs)
         kept.append([text[low:high] for low, high in zip(edges[::2], edges[1::2]) if high > low])
     return {"removed": removed, "kept": kept}
 
 
-def _merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+def _widened(runs: ByteRanges, wholes: ByteRanges) -> ByteRanges:
+    """Runs together with the ranges that they overlap, directly or through other ranges."""
+    runs, wholes = np.array(runs), np.array(_merged(*np.array(wholes).T))
+    begun, ended = runs[:, 0].searchsorted(wholes[:, 1]), runs[:, 1].searchsorted(wholes[:, 0] + 1)
+    return _merged(*np.concatenate([runs, wholes[begun > ended]]).T)
+
+
+def _merged(starts: np.ndarray, ends: np.ndarray) -> ByteRanges:
     """The maximal runs that some ranges cover."""
     starts, ends = np.sort(starts), np.sort(ends)
     gaps = np.flatnonzero(starts[1:] > ends[:-1])

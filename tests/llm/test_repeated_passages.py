@@ -51,11 +51,11 @@ def test_overlapping_passages_and_odd_texts(spark, options):
     assert_exact(documents(spark, texts, ids), **options)
 
 
-@pytest.mark.parametrize(("window", "trigger_width"), [(12, 1), (12, 5), (12, 12)])
-def test_any_window_over_two_letters(spark, window, trigger_width):
+@pytest.mark.parametrize(("window", "anchor_width"), [(12, 1), (12, 5), (12, 12)])
+def test_any_window_over_two_letters(spark, window, anchor_width):
     draw = random.Random(3)
     texts = ["".join(draw.choices("a\0", k=draw.randrange(60))) for _ in range(60)]
-    assert_exact(documents(spark, texts), window, trigger_width=trigger_width, crowded_from=300)
+    assert_exact(documents(spark, texts), window, anchor_width=anchor_width, crowded_from=300)
 
 
 def test_shared_and_missing_ids(spark):
@@ -82,23 +82,21 @@ def test_kept_text_leaves_out_characters_that_a_cut_went_through(spark):
     assert [row.text for row in by_id(cut)] == [f"ĩ{shared}😀", "one  two"]
 
 
-@settings(deadline=None, max_examples=60)
-@given(st.text("ab\0", min_size=9, max_size=200))
-def test_dictionary_and_parse_combine_into_the_order_of_each_triggers_windows(text):
-    window, width, data = 9, 3, np.frombuffer(text.encode(), np.uint8)
-    starts = range(len(data) - window + 1)
-    phrases = prefix_free.parse(data, np.array([0, len(data)]), starts, window, width)
-    excerpts = prefix_free.cut_out(data, phrases.start, phrases.windows + window - 1)
-    lengths = phrases.trigger + width - phrases.start
-    excerpt, offset, repeats = prefix_free.corpus_order(excerpts, lengths, window, width)
-
-    assert sorted(phrases.start[excerpt] + offset) == list(starts)
-    windows = [text[at : at + window] for at in phrases.start[excerpt] + offset]
-    assert np.count_nonzero(~repeats) == len(set(windows))
-    triggers = [text[at : at + width] for at in phrases.trigger[excerpt]]
-    for trigger in set(triggers):
-        own = [string for string, its in zip(windows, triggers) if its == trigger]
-        assert own == sorted(own)
+@settings(deadline=None, max_examples=200)
+@given(st.text("ab\0", min_size=1, max_size=150), st.integers(1, 4), st.integers(1, 6))
+def test_dictionary_and_parse_combine_into_the_sorted_order_of_all_suffixes(text, width, modulus):
+    text *= 3
+    parsing = prefix_free.parse(np.frombuffer(text.encode(), np.uint8), width, modulus)
+    for depth in (9, len(text)):
+        order = prefix_free.suffix_order(parsing, np.arange(len(text)), depth)
+        prefixes = [text[at : at + depth] for at in range(len(text))]
+        assert [prefixes[at] for at in order] == sorted(prefixes)
+
+
+def test_repetitive_text_has_a_small_dictionary_and_a_short_parse():
+    data = np.frombuffer(prose(1, 200).encode() * 100, np.uint8)
+    parsing = prefix_free.parse(data)
+    assert len(parsing.dictionary) < len(data) / 50 and len(parsing.entries) < len(data) / 4
 
 
 def test_the_job_on_a_realistic_corpus(spark, sample_dir):
