@@ -3,6 +3,7 @@
 Each stage takes (spark, docs, sf_dir) and works on all that the stage before it kept. All but
 the last return the columns of their input, extra ones included, whatever their names. An empty
 table gives an empty table, and a null in a column that a stage does not read is passed on.
+Every stage reads a text of any length whole, in one task and with memory in proportion to it.
 
 As a script it runs resumably and reports what each stage kept; see ``--help``.
 """
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from querytrail.llm import jobs
 from querytrail.llm.repeated_passages import kept_text, remove_repeated_passages
-from querytrail.llm.secret_scan import scan_secrets
+from querytrail.llm.secret_scan import scan_secrets, secret_finder
 from querytrail.llm.simhash import drop_near_duplicates
 from querytrail.session import create_session
 from querytrail.sources import files
@@ -43,17 +44,21 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out what earlier documents hold too. A document that is cut away entirely goes.
 
-    Null and empty texts and rows without an id stay as they are. Rows that share an id take
-    nothing from each other.
+    A cut that touches a credential takes all of it, since the next stage could not recognise the
+    rest. Null and empty texts and rows without an id stay as they are. Rows that share an id,
+    repeated ones among them, take nothing from each other.
     """
-    cut = remove_repeated_passages(_set_aside(docs))
+    cut = remove_repeated_passages(_set_aside(docs), indivisible=secret_finder(spark))
     untouched = F.size("removed") == 0
     remaining = cut.where(untouched | (F.size("kept") > 0))
     return _restored(remaining, docs, F.when(untouched, F.col("text")).otherwise(kept_text()))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each credential with ``<secret>``. All rows stay, and null texts stay null."""
+    """Replace each credential with ``<secret>``.
+
+    All rows stay, repeated ones too, and null and empty texts stay as they are.
+    """
     return _restored(scan_secrets(_set_aside(docs)), docs, F.col("redacted"))
 
 

@@ -4,13 +4,13 @@ The automaton reads backwards and so marks every byte at which some rule's match
 from those few bytes does a rule's own automaton read forwards, to find where the match ends.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.llm.arrays import bounds_of
@@ -71,13 +71,21 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
 
     Spans count code points, exclude their end, and are ordered by start and then by rule.
     ``redacted`` is the text with each secret value masked. A null text has no secrets and stays
-    null.
+    null. A text of any length is scanned whole, with memory in proportion to it.
     """
     scanner = docs.sparkSession.sparkContext.broadcast(_compiled(tuple(rules)))
     found = map_texts(docs, lambda texts: scanner.value.scan(texts.to_pylist()), _FINDINGS)
     return found.withColumn("redacted", F.coalesce(F.col("redacted").cast("string"), "text"))
 
 
+def secret_finder(
+    spark: SparkSession, rules: Sequence[SecretRule] = RULES
+) -> Callable[[list[bytes]], list[list[tuple[int, int]]]]:
+    """``SecretScanner.byte_ranges`` for use in tasks, by steps that must not cut into a secret."""
+    scanner = spark.sparkContext.broadcast(_compiled(tuple(rules)))
+    return lambda texts: scanner.value.byte_ranges(texts)
+
+
 class _Match(NamedTuple):
     start: int
     rule: int
@@ -94,11 +102,26 @@ class SecretScanner:
         self.combined = compile_patterns(whole, search_backwards=True)
         self._leads = [compile_patterns([rule.lead]) for rule in rules]
         self._values = [compile_patterns([rule.value]) for rule in rules]
+        self._tails = [compile_patterns([rule.followed_by]) for rule in rules]
         if any(value.accepts[0] for value in self._values):
             raise ValueError("a rule's value must not match the empty string")
 
     def scan(self, texts: list[bytes]) -> dict:
         """Each text's spans, and its masked bytes if it has any."""
+        matches = self._matches_per_text(texts)
+        return {
+            "secrets": [self._spans(text, own) if own else [] for text, own in zip(texts, matches)],
+            "redacted": [_masked(text, own) if own else None for text, own in zip(texts, matches)],
+        }
+
+    def byte_ranges(self, texts: list[bytes]) -> list[list[tuple[int, int]]]:
+        """For each text's secrets, all the bytes that it takes to recognise them."""
+        return [
+            [(m.start, self._tails[m.rule].longest_match(text, m.end) or m.end) for m in its]
+            for text, its in zip(texts, self._matches_per_text(texts))
+        ]
+
+    def _matches_per_text(self, texts: list[bytes]) -> list[list[_Match]]:
         data = bytes([SEPARATOR]).join([*texts, b""])
         bounds = bounds_of([len(text) + 1 for text in texts])
         matches: list[list[_Match]] = [[] for _ in texts]
@@ -106,10 +129,7 @@ class SecretScanner:
             owner = np.searchsorted(bounds, start, "right") - 1
             shift = int(bounds[owner])
             matches[owner].append(_Match(start - shift, rule, value_start - shift, end - shift))
-        return {
-            "secrets": [self._spans(text, own) if own else [] for text, own in zip(texts, matches)],
-            "redacted": [_masked(text, own) if own else None for text, own in zip(texts, matches)],
-        }
+        return matches
 
     def _matches(self, data: bytes) -> Iterator[_Match]:
         free_from = [0] * len(self._rules)

@@ -1,4 +1,4 @@
-"""The corpus pipeline on planted cases. The credential in it is made up for the test."""
+"""The corpus pipeline on planted cases. The credentials in it are made up for the tests."""
 
 import numpy as np
 import pytest
@@ -44,6 +44,33 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, byte_
     assert packed.tolist() == [token for own in encodings for token in [*own.ids, 0]]
 
 
+@pytest.mark.parametrize(
+    "template", ["{shared} password={secret} {own}", "{own} db://me:{secret}@{shared}"]
+)
+def test_a_secret_beside_a_repeated_passage_reaches_no_sequence(spark, byte_pair_model, template):
+    parts = [("First words.", "Mn3bQw77RtY1"), ("Other remarks!", "Zq8wXk29LpT7")]
+    texts = [template.format(shared=prose(1, 40), own=own, secret=key) for own, key in parts]
+    docs = documents(spark, texts)
+    for _, stage in corpus_pipeline.STAGES[2:]:
+        docs = spark.createDataFrame(stage(spark, docs, "").toArrow())
+    ids = np.frombuffer(b"".join(piece.ids for piece in docs.collect()), "<u4")
+    decoded = Tokenizer.from_file(byte_pair_model).decode(ids.tolist())
+    assert all(own in decoded and key[2:-2] not in decoded for own, key in parts)
+
+
+def test_every_stage_takes_a_very_long_text_and_repeated_rows(spark):
+    long, short = prose(1, 200_000), prose(2, 100)
+    ending = f"|{short}|token=madeup12345"
+    docs = documents(spark, [short, short, long + ending, long + ending], [1, 1, 2, 2])
+    endings = [ending, ending, "||token=madeup12345", f"|{short}|token=<secret>"]
+    for (name, stage), own in zip(corpus_pipeline.STAGES, endings):
+        copies = 1 if name == "simhash_near_dedup" else 2
+        kept = [row.text.removeprefix(long) for row in by_id(stage(spark, docs, ""))]
+        assert kept == [short] * copies + [own] * copies
+    packed = corpus_pipeline.pack_sequences(spark, docs, "").groupBy("doc_id", "doc_tokens")
+    assert [tokens / own for _, own, tokens in packed.sum("length").collect()] == [2, 2]
+
+
 def test_every_stage_takes_nulls_in_all_columns(spark):
     docs = documents(spark, [None, None, "", "word"], [None, 1, 2, None], [None] * 4)
     counts = [stage(spark, docs, "").count() for _, stage in corpus_pipeline.STAGES]
