@@ -3,5 +3,8 @@
 They take a DataFrame of documents with ``doc_id`` and ``text``. Unless an operator says
 otherwise, a null text counts as empty, repeated rows each get their own result, an empty table
 gives an empty result, and a column that has the name of an output is replaced by that output.
+A very long text is never cut short. One task works on it, with memory in proportion to its length,
+and Spark itself limits a value to 2 GB.
+
 Nothing else in the library imports this package.
 """

@@ -83,7 +83,7 @@ def fill_in_middle(docs: DataFrame, rules: FillRules = FillRules()) -> DataFrame
     A null text is an empty one, and stays plain, as does one that holds a sentinel. Rows that
     share an id, or have none, share their draws, so repeated rows give equal results. An empty
     table gives an empty result, and input columns with the outputs' names are replaced. A text of
-    any length is cut whole, in about 20 times its memory.
+    any length is cut whole, with memory in proportion to it.
     """
     digest = F.sha2(F.concat_ws("", F.lit(f"{rules.seed}:"), F.col("doc_id").cast("string")), 256)
     first, second, whether, which = (

@@ -73,7 +73,7 @@ def build_index(
 
     Rows without an id or without a term, as with a null or empty text, take no part. Each other
     row is a document, even if it repeats. A text longer than ``segment_bytes`` is indexed whole,
-    in about ten times its memory. Other columns are ignored, and no rows give an empty index.
+    and closes its segment. Other columns are ignored, and no rows give an empty index.
     """
     spark = docs.sparkSession
     files.distribute_library(spark)

@@ -68,6 +68,7 @@ def apply_quality_rules(
     characters of ``#*$%&|<>``; ``n_dup_lines``, the lines with a word that equal an earlier one;
     and ``n_repeat_words``, the words in five-word windows that occur twice or more. A null text
     has no words, and a ratio without a denominator is 0. A value on a threshold passes.
+    A text of any length is measured whole, with memory in proportion to it.
     """
     unknown = {rule.signal for rule in thresholds} - {*_COUNTS, *_RATIOS}
     if unknown:

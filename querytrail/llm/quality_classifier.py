@@ -79,7 +79,7 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
     Null and empty texts get the score of a chunk of padding. Equal texts, repeated rows among
     them, get equal scores, and an empty table gives an empty result. An input column named
-    ``score`` is replaced. A text of any length is read whole, in about four times its memory.
+    ``score`` is replaced. A text of any length is read whole, a few chunks at a time.
     """
     return map_texts(docs, lambda texts: {"score": network.probabilities(texts)}, _SCORE)
 

@@ -60,7 +60,8 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and ``component_id`` is
     the least ``doc_id`` that links reach. All texts without words form one group. A row without
-    an id links like any other, but never names a group.
+    an id links like any other, but never names a group. A text of any length is fingerprinted
+    whole, a stretch at a time.
     """
     prints = add_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text")
     prints = checkpoint(prints)

@@ -32,7 +32,7 @@ def add_token_counts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Add ``n_tokens``, as SentencePiece counts them with the BPE model in the given file.
 
     No begin or end token is counted, and special strings in a text are ordinary text. A null or
-    empty text has 0 tokens.
+    empty text has 0 tokens. A text of any length is counted whole, with memory in proportion to it.
     """
     vocabulary = broadcast_vocabulary(docs.sparkSession, tokenizer, _bpe_model)
 
