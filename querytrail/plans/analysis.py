@@ -6,6 +6,7 @@ from querytrail.reports import (
     baskets,
     connections,
     errors,
+    index_proposals,
     indexes,
     latency,
     locks,
@@ -193,8 +194,14 @@ def frequent_digest_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the indexes that would save the most scanning."""
-    return indexes.recommend_indexes(_history(spark, data_dir))
+    """Propose the indexes that would save the most scanning, leaving out those that exist."""
+    existing = read_table(spark, data_dir, "table_indexes")
+    return index_proposals.propose_indexes(_history(spark, data_dir), existing)
+
+
+def advise_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advise on indexes from the statements alone, seeing through subqueries and alternatives."""
+    return indexes.advise_indexes(_history(spark, data_dir))
 
 
 def find_droppable_indexes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -137,9 +137,11 @@ def _candidates(shapes: DataFrame) -> DataFrame:
     return candidates.where(F.size("columns") > 0).distinct()
 
 
-def recommend_indexes(events: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
+def advise_indexes(events: DataFrame, recent_days: int = RECENT_DAYS) -> DataFrame:
     """All useful new indexes, ranked per table by the full-scan reads they would have saved.
 
+    This needs no list of the existing indexes; with one, see ``index_proposals``.
+
     A shape's wasted reads are shared equally among its candidates. An index is taken to exist
     already if most of the statements that would use it run without scanning. One that is the
     start of a longer candidate is folded into it, since the longer one serves both.

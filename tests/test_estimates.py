@@ -12,7 +12,7 @@ from querytrail.functions.clock import DAY, HOUR, WEEK, day_of, to_utime
 from querytrail.models import anomalies, clusters, failure, forecast, latency
 from querytrail.plans import analysis, learning
 from querytrail.reports import sketches
-from querytrail.reports.indexes import recommend_indexes
+from querytrail.reports.indexes import advise_indexes
 from tests.builders import NOON, as_dicts, event_row, events_of, read_rows, values
 
 RANKS = {"p50_secs": 0.5, "p95_secs": 0.95, "p99_secs": 0.99}
@@ -196,7 +196,7 @@ def test_index_advice_follows_filters_joins_and_sort_orders(spark):
         scan(repaired, 0, NOON + 1, scans=False),
         scan(f"{repaired} AND SLEEP ( ? )", 10**9),
     ]
-    advice = recommend_indexes(events_of(spark, rows))
+    advice = advise_indexes(events_of(spark, rows))
     assert sorted(advice.drop("shapes", "executions", "scan_secs").collect()) == [
         ("ref.tag", 1, "item_id", 500),
         ("shop.cart", 1, "owner, at", 6_000),
@@ -230,5 +230,5 @@ def test_index_advice_sees_through_parentheses_and_misses_no_useful_index(spark)
     rows += [scan("mended", "WHERE `x` = ?")] * 1_000
     rows += [scan("mended", "WHERE `x` = ?", event_time=NOON + WEEK, no_index_used=False)]
     expected = dict(enumerate(cases.values())) | {"wide": "abcde", "flaky": "x"}
-    advice = recommend_indexes(events_of(spark, rows)).select("table_name", "index_columns")
+    advice = advise_indexes(events_of(spark, rows)).select("table_name", "index_columns")
     assert set(advice.collect()) == {(f".{t}", own) for t, its in expected.items() for own in its}
