@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from querytrail.llm.arrays import bounded_slices, flat_lists, ranges, run_bounds
+from querytrail.llm.arrays import bounded_slices, flat_lists, run_bounds
 from querytrail.llm.frames import hash_fraction
 from querytrail.llm.kd_tree import KdTree
 from querytrail.operators.split_window import SplitWindow, row_count
