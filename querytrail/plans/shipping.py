@@ -145,7 +145,8 @@ def journal_capture_switch(spark: SparkSession, data_dir: str) -> DataFrame:
 def _totals_so_far(service: Delivery, run_no: int) -> DataFrame:
     """What the ledger says was fed, skipped and rejected, beside what the archive holds."""
     booked = service.ledger.read().select("fed", "skipped", "rejected")
-    stored = service.archive.read().selectExpr("1 AS archived", "octet_length(query) AS query_bytes")
+    events = service.archive.read()
+    stored = events.selectExpr("1 AS archived", "octet_length(query) AS query_bytes")
     facts = booked.unionByName(stored, allowMissingColumns=True)
     sums = [F.zeroifnull(F.sum(name)).alias(name) for name in facts.columns]
     return checkpoint(facts.agg(F.lit(run_no).alias("run_no"), *sums))

@@ -35,13 +35,14 @@ def require_feed_files(rows: DataFrame, uris: Sequence[str] | None = None) -> No
     if uris is None:
         uris = [row[0] for row in rows.select(FEED_FILE).distinct().collect()]
     if len(uris) <= FOOTERS_ON_DRIVER:
-        problems = (_problem(uri, files.FileReader(spark, unquote(uri)), file_format) for uri in uris)
+        opened = ((uri, files.FileReader(spark, unquote(uri))) for uri in uris)
+        problems = (_problem(uri, file, file_format) for uri, file in opened)
     else:
         files.distribute_library(spark)
         listing = spark.createDataFrame(pa.table({"uri": uris}))
         spread = listing.repartition(spark.sparkContext.defaultParallelism)
-        found = spread.mapInArrow(partial(_first_problem, file_format=file_format), "problem string")
-        problems = (row.problem for row in found.collect())
+        check = partial(_first_problem, file_format=file_format)
+        problems = (row.problem for row in spread.mapInArrow(check, "problem string").collect())
     if problem := next(filter(None, problems), None):
         raise ValueError(problem)
 

@@ -55,10 +55,14 @@ class Backlog:
         record = self._record.read()
         return Amount(record["rows"], record["events"])
 
+    def taken(self) -> Amount:
+        """All that flushes have taken, whatever became of it."""
+        return Amount(*self._ledger.totals()[:2])
+
     def waiting(self) -> Amount:
-        """What no flush has touched; negative for the moment in which a flush is ahead of the count."""
-        landed, taken = self.landed(), self._ledger.totals()
-        return Amount(landed.rows - taken.fed, landed.events - taken.accepted)
+        """What no flush has touched; negative while a flush is ahead of the count."""
+        landed, taken = self.landed(), self.taken()
+        return Amount(landed.rows - taken.rows, landed.events - taken.events)
 
     def status(self) -> Status:
         """The status values of the whole service. No Spark job is needed for them."""
@@ -68,7 +72,7 @@ class Backlog:
         return Status(captured, taken.archived, taken.dropped, depth, *taken[-2:])
 
     def reset(self) -> None:
-        """Note that nothing waits. This mends a count that missed files, as when they were removed."""
+        """Note that nothing waits. This mends a count that has missed some files."""
         waiting = self.waiting()
         self._add(Amount(-waiting.rows, -waiting.events))
 

@@ -198,8 +198,8 @@ class Delivery:
         if not (census := self._archive_directly(rows, batch, settings)):
             census = Census.of(rows)
             require_feed_files(rows, census.feed_files)
-            events = self._outgoing(rows)
-            writes.append(lambda: self._deliver(events, census.routes, batch, settings, "delivered"))
+            events, routes = self._outgoing(rows), census.routes
+            writes.append(lambda: self._deliver(events, routes, batch, settings, "delivered"))
         if census.rejected:
             writes.append(lambda: self.quarantine.append(self._rejected(rows), batch))
         if self._shed:

@@ -58,7 +58,7 @@ class Census(NamedTuple):
 
 
 def _census_columns(rows: DataFrame) -> list[Column]:
-    columns = {fate: f"count_if(fate = '{fate}')" for fate in (SKIPPED, REJECTED, DROPPED, OUTGOING)}
+    columns = {own: f"count_if(fate = '{own}')" for own in (SKIPPED, REJECTED, DROPPED, OUTGOING)}
     of_outgoing = f"collect_set(if(fate = '{OUTGOING}', {{}}, NULL))".format
     columns["days"] = of_outgoing(f"query_start_utime div {DAY}")
     columns["routes"] = of_outgoing("struct(transport, address != '' AS addressed)")
@@ -100,8 +100,9 @@ class Ledger(StoredTable):
     """The stored ledger. The functions in ``reports.ledger`` work on its rows."""
 
     def __init__(self, spark: SparkSession, path: str):
-        more = dict.fromkeys(["rejected", "skipped", "fed"], BIGINT)
-        super().__init__(spark, path, struct_of(**LEDGER_TYPES, **more, event_dates=ArrayType(DATE)))
+        counts = dict.fromkeys(["rejected", "skipped", "fed"], BIGINT)
+        schema = struct_of(**LEDGER_TYPES, **counts, event_dates=ArrayType(DATE))
+        super().__init__(spark, path, schema)
 
     def totals(self) -> Totals:
         """The running totals, which are committed along with the rows and cost no job to read."""
@@ -118,7 +119,9 @@ class Ledger(StoredTable):
         more = Totals(fed, accepted, census.outgoing, census.dropped, last_flush_utime=now)
         self.commit(staged, batch=batch, amend=partial(_added_up, more))
 
-    def record_attempt(self, before: DataFrame, undelivered: DataFrame | None, batch: Batch) -> None:
+    def record_attempt(
+        self, before: DataFrame, undelivered: DataFrame | None, batch: Batch
+    ) -> None:
         """Add the next attempt of each row in ``before``: all but the undelivered have arrived."""
         if self.holds(batch):
             return
@@ -155,5 +158,5 @@ class Ledger(StoredTable):
 
 def _added_up(more: Totals, manifest: dict) -> dict:
     before = Totals(**manifest["properties"])
-    sums = Totals(*map(sum, zip(before, more)))
-    return sums._asdict() | {"last_flush_utime": max(before.last_flush_utime, more.last_flush_utime)}
+    latest = max(before.last_flush_utime, more.last_flush_utime)
+    return Totals(*map(sum, zip(before, more)))._replace(last_flush_utime=latest)._asdict()

@@ -116,7 +116,7 @@ class RollingJob:
             if own.number <= progress["handled"].get(folder, -1):
                 return
             if progress["in_hand"] not in (None, folder):
-                raise RuntimeError(f"a batch from {progress['in_hand']} failed; start the job again")
+                raise RuntimeError(f"a batch from {progress['in_hand']} failed; restart the job")
             self._progress.update(lambda old: {"in_hand": folder})
             self.handle(rows, Batch(self._writer, progress["next"]))
             handled = progress["handled"] | {folder: own.number}

@@ -1,5 +1,6 @@
 """The two transports behind one interface: columns into an archive, or JSON lines over HTTP."""
 
+import logging
 from collections import defaultdict
 from functools import partial, reduce
 from typing import Protocol
@@ -18,6 +19,8 @@ from querytrail.sources.http import RECORD_SCHEMA, ROUTE_TYPES, TARGET_COLUMNS,
 from querytrail.sources.layout import Layout
 from querytrail.sources.stored_table import Batch, StoredTable
 
+logger = logging.getLogger(__name__)
+
 
 class Sink(Protocol):
     """A destination for events."""
@@ -98,12 +101,13 @@ class OwnArchivesSink(ColumnarSink):
         return self._open(tuple(target if self._folder else target[1:]))
 
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> DataFrame | None:
-        names = F.struct("address", "sink_database", "sink_table")
-        in_catalog = F.lower(F.to_json(names.dropFields("address")))
-        key = F.sha2(F.to_json(names) if self._folder else in_catalog, 256)
-        routes = events.select("compression", "address", "sink_database", "sink_table").distinct()
+        names = ["address", "sink_database", "sink_table"]
+        # The catalog ignores case, and two spellings of one table must not commit separately.
+        telling = names if self._folder else map(F.lower, names[1:])
+        key = F.sha2(F.concat_ws("/", *map(F.hex, telling)), 256)
+        routes = events.select("compression", *names).distinct()
         write = _FleetWrite(events.withColumn("target", key), batch, settings.batch_max)
-        for codec, target, own in routes.select("compression", key, names).collect():
+        for codec, target, own in routes.select("compression", key, F.struct(names)).collect():
             try:
                 write.include(target, self.archive_at(own), codec)
             except Exception as failure:
@@ -134,10 +138,10 @@ class _FleetWrite:
 
     def deliver(self, folder: str | None) -> DataFrame | None:
         """Write below a folder, or else beside an archive; return what did not arrive."""
-        staging = {
-            write: files.new_folder(self._spark, folder or self._archives[min(own)][0].path, "_new-")
-            for write, own in self._writes.items()
-        }
+        staging = {}
+        for write, targets in self._writes.items():
+            archive, _ = self._archives[min(targets)]
+            staging[write] = files.new_folder(self._spark, folder or archive.path, "_staging-")
         try:
             run_together(self._spark, *[partial(self._write, *own) for own in staging.items()])
             written = self._archives.keys() - self.failures.keys()
@@ -145,10 +149,10 @@ class _FleetWrite:
         finally:
             for path in staging.values():
                 files.discard(self._spark, path)
-        failed = [
-            with_error(self._events.where(F.col("target") == target), failure)
-            for target, failure in self.failures.items()
-        ]
+        failed = []
+        for target, failure in self.failures.items():
+            logger.warning("batch %s failed for one target: %s", self._batch.key, failure)
+            failed.append(with_error(self._events.where(F.col("target") == target), failure))
         return reduce(DataFrame.union, failed) if failed else None
 
     def _write(self, write: tuple[int, Layout], path: str) -> None:

@@ -32,11 +32,11 @@ class CountOrTimer:
 
         Once due, it stays so until all rows that waited then are taken, in however many batches.
         """
-        settings, landed, waiting = self._settings(), self._backlog.landed(), self._backlog.waiting()
-        if landed.rows - waiting.rows < min(self._due_rows, landed.rows):
+        settings, landed, taken = self._settings(), self._backlog.landed(), self._backlog.taken()
+        if taken.rows < min(self._due_rows, landed.rows):
             return 0
         remaining = self._last_flush + settings.flush_interval_ms / 1_000 - time.monotonic()
-        if remaining > 0 and waiting.events < settings.batch_max:
+        if remaining > 0 and landed.events - taken.events < settings.batch_max:
             return remaining
         self._due_rows = landed.rows
         return 0
@@ -47,7 +47,7 @@ class CountOrTimer:
         self._wait_until_due()
         with self.flushing:
             if self._stopping.is_set():
-                raise InterruptedError("the shipper is stopping; this batch is left for its restart")
+                raise InterruptedError("the shipper is stopping; this batch awaits its restart")
             self._last_flush = time.monotonic()
             yield
         self._wait_until_due()

@@ -14,7 +14,7 @@ FLAGS = ["no_index_used", "no_good_index_used", "select_full_join", "select_rang
 def candidates(schema, shape):
     """Each (schema, table, equalities, columns) of a shape whose names hold no spaces."""
     tokens = ["", *shape.replace("` . `", "`.`").replace("ORDER BY", "ORDER_BY").split(" "), ""]
-    first = min([at for at, own in enumerate(tokens) if own in ("WHERE", "ON")], default=len(tokens))
+    first = next(at for at, own in enumerate([*tokens, "ON"]) if own in ("WHERE", "ON"))
     references, columns = {}, []
     for at, token in enumerate(tokens):
         if len(token) < 3 or not token[0] == token[-1] == "`":

@@ -31,8 +31,8 @@ def shipped_by_another_process(tmp_path_factory):
     # The password is made up for this test.
     land(root / "feed", "statement_feed", [*rows, feed_row(2, query="SET PASSWORD = 'tulip'")])
     (root / "settings.json").write_text('{"enabled": true}')
-    arguments = [root / "feed", root / "target", root / "settings.json", "--drain"]
-    subprocess.run([sys.executable, "-m", "querytrail", "ship", *arguments], check=True, timeout=300)
+    arguments = ["ship", root / "feed", root / "target", root / "settings.json", "--drain"]
+    subprocess.run([sys.executable, "-m", "querytrail", *arguments], check=True, timeout=300)
     return root / "target" / "archive" / "default" / "events_raw"
 
 

@@ -128,7 +128,8 @@ def test_three_codecs_share_one_target_for_fifty_flushes(spark, tmp_path):
     route = ["'localhost' AS address", "'default' AS sink_database", "'events_raw' AS sink_table"]
     routed = events.coalesce(1).selectExpr("*", "port AS compression", *route)
     for number in range(50):
-        assert sink.send(routed, Batch("test", number), Settings()) is None
+        undelivered = sink.send(routed, Batch("test", number), Settings())
+        assert undelivered is None, undelivered.first().error
     assert rows_per_codec_and_user(sink.archive()) == {(own, own): 50 for own in CODECS.values()}
     assert len(sink.archive().folders()) < 3 * stored_table.COMPACT_FROM_FOLDERS
 
