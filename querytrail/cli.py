@@ -9,7 +9,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from querytrail.functions.clock import now_utime
 from querytrail.operators import inventory, maintenance
 from querytrail.operators.migration import migrate_layout
 from querytrail.operators.posts import Inbox
@@ -86,8 +85,7 @@ def _set(spark: SparkSession, args: argparse.Namespace) -> None:
     typed = dict(change.partition("=")[::2] for change in args.change)
     if "sink_password" in typed:
         raise SystemExit("sink_password is never stored; put it into the shipper's settings file")
-    # Starting Spark takes seconds, and the change is meant from when the command was given.
-    journal = Delivery(spark, args.target, clock=lambda: args.given_utime).settings
+    journal = Delivery(spark, args.target).settings
     try:
         settings = journal.set(**{name: parse_setting(name, text) for name, text in typed.items()})
     except ValueError as refusal:
@@ -150,7 +148,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _inventory(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List an archive's files on disk with their state, rows and size."""
+    """List the files of an archive or another store with their state, rows and size."""
     stock = inventory.take_stock(_archive(spark, args.archive))
     _present(stock.where("removable_at <= now()") if args.removable else stock, args)
 
@@ -167,7 +165,8 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     remaining = [folder for report in reports for folder in report.remaining]
     print(f"{sum(report.bytes_freed for report in reports)} bytes freed", *remaining, sep="\n")
     if remaining:
-        raise SystemExit("the purge is unfinished until you delete these folders")
+        left = sum(inventory.reclaimable_bytes(inventory.take_stock(store)) for store in stores)
+        raise SystemExit(f"the purge is unfinished until you delete these folders ({left} bytes)")
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -203,7 +202,6 @@ def _parser() -> argparse.ArgumentParser:
 
     setting = command(_set, "target")
     setting.add_argument("change", nargs="*", help="NAME=VALUE, such as enabled=ON")
-    setting.set_defaults(given_utime=now_utime())
     command(_history, "target", has_result=True)
 
     ship = command(_ship, "feed", "target")

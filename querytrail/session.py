@@ -4,8 +4,9 @@ No result depends on the session's time zone: all calendar arithmetic is done in
 """
 
 from collections.abc import Callable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import Thread
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -27,6 +28,7 @@ PREFERRED_SETTINGS = {
 }
 
 _ACTIONS_AT_ONCE = 16
+_OBSERVATION_SECS = 30
 _ROW_GROUP_BYTES = 128 << 20
 _LEAST_TASK_BYTES = 512 << 10
 
@@ -75,8 +77,14 @@ def observed[T](
 
     The action must not shuffle them: only a job's last stage counts a repeated task once.
     """
-    observation = Observation()
-    return action(rows.observe(observation, *metrics)), observation.get
+    observation, found = Observation(), Future()
+    result = action(rows.observe(observation, *metrics))
+    # The values come by way of the listener bus, which drops events when it is overloaded.
+    Thread(target=lambda: found.set_result(observation.get), daemon=True).start()
+    try:
+        return result, found.result(_OBSERVATION_SECS)
+    except TimeoutError:
+        return result, rows.agg(*metrics).first().asDict()
 
 
 def _input_bytes(rows: DataFrame) -> int:

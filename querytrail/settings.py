@@ -104,13 +104,15 @@ class SettingsFile:
 
     def __init__(self, path: str):
         self._path = Path(path)
-        self._in_force = self._read()
+        self._in_force, self._problem = self._read(), ""
 
     def __call__(self) -> Settings:
         try:
-            self._in_force = self._read()
+            self._in_force, self._problem = self._read(), ""
         except (OSError, TypeError, ValueError) as problem:
-            logger.warning("ignoring the edit of %s: %s", self._path, problem)
+            if str(problem) != self._problem:
+                logger.warning("ignoring the edit of %s: %s", self._path, problem)
+            self._problem = str(problem)
         return self._in_force
 
     def _read(self) -> Settings:

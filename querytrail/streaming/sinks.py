@@ -17,6 +17,7 @@ from querytrail.sources import catalog, files, task_io
 from querytrail.sources.archive import Archive, codec_label, parquet_options, write_by_target
 from querytrail.sources.http import RECORD_SCHEMA, ROUTE_TYPES, TARGET_COLUMNS, post_json_batches
 from querytrail.sources.layout import Layout
+from querytrail.sources.partitions import sql_string
 from querytrail.sources.stored_table import Batch, StoredTable
 
 logger = logging.getLogger(__name__)
@@ -149,16 +150,23 @@ class _FleetWrite:
         finally:
             for path in staging.values():
                 files.discard(self._spark, path)
-        failed = []
+        return self._undelivered()
+
+    def _undelivered(self) -> DataFrame | None:
+        by_failure, parts = defaultdict(set), []
         for target, failure in self.failures.items():
-            logger.warning("batch %s failed for one target: %s", self._batch.key, failure)
-            failed.append(with_error(self._events.where(F.col("target") == target), failure))
-        return reduce(DataFrame.union, failed) if failed else None
+            by_failure[failure].add(target)
+        for failure, targets in by_failure.items():
+            logger.warning("batch %s missed %d targets: %s", self._batch.key, len(targets), failure)
+            parts.append(with_error(self._events_of(targets), failure))
+        return reduce(DataFrame.union, parts) if parts else None
+
+    def _events_of(self, targets: set[str]) -> DataFrame:
+        return self._events.where(f"target IN ({', '.join(map(sql_string, sorted(targets)))})")
 
     def _write(self, write: tuple[int, Layout], path: str) -> None:
         (codec, layout), targets = write, self._writes[write]
-        listed = ", ".join(f"'{target}'" for target in sorted(targets))
-        events = self._events.where(f"compression = {codec} AND target IN ({listed})")
+        events = self._events_of(targets).where(F.col("compression") == codec)
         try:
             write_by_target(events, path, layout, **parquet_options(codec, self._max_file_events))
         except Exception as failure:

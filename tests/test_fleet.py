@@ -9,6 +9,7 @@ import pytest
 
 from querytrail.operators import joins, own_settings
 from querytrail.settings import Settings
+from querytrail.sources.catalog import create_scratch_archive
 from querytrail.sources.stored_table import Batch
 from querytrail.sources.tables import read_table
 from querytrail.sources.task_io import Reply
@@ -88,6 +89,20 @@ def test_a_failing_target_holds_up_no_other(spark, tmp_path, service, change):
     assert outcomes == {"unlucky": "pending", "plain": "delivered"}
 
 
+def test_a_fleet_shares_a_named_table_however_it_is_spelled(spark, tmp_path, log, change):
+    database, name = create_scratch_archive(spark)
+    change("loud", sink_table="EVENTS_RAW", sink_host="elsewhere", compression="2")
+    change("lost", sink_table="absent")
+    settings = Settings(enabled=True, sink_database=database)
+    read_changes = partial(frame, spark, "setting_changes", log)
+    fleet = FleetDelivery(spark, str(tmp_path), settings, read_changes, catalog=True)
+    with patch.object(own_settings, "setting_periods", wraps=own_settings.setting_periods) as scan:
+        for number in range(2):
+            fleet.flush(events_from(spark, "loud", "plain", "lost"), Batch("test", number))
+    assert spark.table(name).count() == 4 and fleet.status()[:5] == (6, 4, 0, 2, 2)
+    assert scan.call_count == 1
+
+
 def test_credentials_go_only_with_their_own_rows_and_are_never_stored(
     spark, tmp_path, service, change
 ):
