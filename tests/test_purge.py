@@ -18,7 +18,7 @@ from tests.builders import NOON, feed_of, feed_row, frame, local_files
 from tests.faults import dying_before_commit
 
 AS_OF = datetime(2025, 4, 15)
-TEXTS = {NOON - 100 * DAY: "expired", NOON: "SET PASSWORD = 'tulip'"}
+TEXTS = {NOON - 100 * DAY: "ancient", NOON: "SET PASSWORD = 'tulip'"}
 
 
 @pytest.fixture
@@ -44,7 +44,7 @@ def stores(spark, tmp_path):
 
 def leaks(paths):
     contents = {path: str(pq.ParquetFile(path).read().to_pylist()) for path in paths}
-    return [path for path, text in contents.items() if "tulip" in text or "expired" in text]
+    return [path for path, text in contents.items() if "tulip" in text or "ancient" in text]
 
 
 def test_nothing_expired_or_secret_stays_on_disk_but_foreign_files_do(tmp_path, stores):
