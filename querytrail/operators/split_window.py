@@ -102,7 +102,7 @@ def _find_cuts(positions: DataFrame) -> list[Row]:
     return cuts
 
 
-def _cuts_passed(position: Column, cuts: list[Row], schema: StructType) -> Column:
+def cuts_passed(position: Column, cuts: list[Row], schema: StructType) -> Column:
     """The number of cuts at or before a position, by binary search on the schema's columns."""
     cut_array = F.from_json(F.lit(json.dumps([cut.asDict() for cut in cuts])), ArrayType(schema))
     strides = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
@@ -133,9 +133,9 @@ class SplitWindow:
         self._group = [*keys, _SEGMENT] if cuts else self._keys
         if cuts:
             self._is_hot = key_hash.isin(sorted({cut[0] for cut in cuts}))
-            passed = _cuts_passed(F.struct(key_hash, *order), cuts, positions.schema)
+            passed = cuts_passed(F.struct(key_hash, *order), cuts, positions.schema)
             self._segment = F.coalesce(F.when(self._is_hot, passed), F.lit(0))
-            self._last_segment = _cuts_passed(F.struct(key_hash), cuts, positions.schema[:1])
+            self._last_segment = cuts_passed(F.struct(key_hash), cuts, positions.schema[:1])
 
     def segment_sizes(self, rows: DataFrame) -> DataFrame:
         """The ``count`` of rows in each group that one task has to sort."""
