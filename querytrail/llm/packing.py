@@ -22,9 +22,14 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from querytrail.llm.arrays import binary_array, bounds_of, ranges
 from querytrail.llm.frames import text_bytes
 from querytrail.llm.vocabularies import BytePairEncoder, broadcast_vocabulary
-from querytrail.operators.split_window import SplitWindow, total
+from querytrail.operators.split_window import SplitWindow, cuts_passed, total
 from querytrail.sources.files import checkpoint, distribute_library
 
+# The first documents of so many shards can be listed in a plan. This never changes the result.
+MAX_LISTED_SHARDS = 1 << 16
+
+_ORDER = ["has_id", "id", "variant", "size"]
+
 # A sentence ends with a line, or at white space after a full stop and any closing marks.
 _FULL_STOP = re.compile(r"[.!?]\W*$")
 _MARKS = re.compile(r"[^\w\s]+")
@@ -169,29 +174,43 @@ def _sentence_encoder(content: bytes) -> _SentenceEncoder:
 def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     """(``shard``, ``doc_id``, ``text``, ``copies``), by where each copy begins in the corpus.
 
-    Only ids, hashes and sizes are added up. Repeated rows travel as one, with their number.
+    Only ids, hashes and sizes are added up. A text then finds its shard in a list of where the
+    shards begin. If they are too many, or copies of a row span several, a join tells it instead.
     """
-    order = {
-        "has_id": F.col("doc_id").isNotNull().cast("int"),
-        "id": F.zeroifnull("doc_id"),
-        "variant": F.xxhash64("text"),
-        "size": F.length("text") + 1,
-    }
-    keyed = texts.withColumns(order)
-    sizes = checkpoint(keyed.groupBy(*order).agg(F.count("*").alias("rows"), F.lit(0).alias("all")))
-    corpus = SplitWindow(["all"], list(order), like=sizes)
-    placed = corpus.preceding(sizes, offset=total(F.col("size") * F.col("rows")))
+    keys = [F.expr("int(doc_id IS NOT NULL)"), F.zeroifnull("doc_id"), F.xxhash64("text")]
+    keyed = texts.withColumns(dict(zip(_ORDER, [*keys, F.length("text") + 1])))
+    sizes = checkpoint(keyed.groupBy(_ORDER).agg(F.count("*").alias("rows"), F.lit(0).alias("all")))
+    corpus = SplitWindow(["all"], _ORDER, like=sizes)
+    placed = corpus.preceding(sizes, offset=total(F.col("size") * F.col("rows"))).selectExpr(
+        "*",
+        f"offset div {shard_bytes} AS first_shard",
+        f"(offset + (rows - 1) * size) div {shard_bytes} AS last_shard",
+    )
+    starts = placed.groupBy("first_shard").agg(
+        F.min(F.struct(_ORDER)).alias("key"), F.max("last_shard").alias("last_shard")
+    )
+    starts = sorted(starts.limit(MAX_LISTED_SHARDS + 1).collect())
+    spanning = any(own.last_shard > own.first_shard for own in starts)
+    if spanning or not 0 < len(starts) <= MAX_LISTED_SHARDS:
+        return _joined_to_shards(keyed, placed, shard_bytes)
+    passed = cuts_passed(F.struct(_ORDER), [own.key for own in starts], keyed.select(_ORDER).schema)
+    numbers = F.from_json(F.lit(str([own.first_shard for own in starts])), "array<bigint>")
+    shard = F.get(numbers, passed - 1).alias("shard")
+    return keyed.select(shard, "doc_id", "text", F.lit(1).alias("copies"))
+
+
+def _joined_to_shards(keyed: DataFrame, placed: DataFrame, shard_bytes: int) -> DataFrame:
+    """Repeated rows travel as one, and reach each of their shards with their number there."""
 
     def begun_before(shard: str) -> Column:
         reach = f"greatest(({shard}) * {shard_bytes} - offset, 0)"
         return F.expr(f"least(({reach} + size - 1) div size, rows)")
 
-    shards = f"sequence(offset div {shard_bytes}, (offset + (rows - 1) * size) div {shard_bytes})"
     copies = (begun_before("shard + 1") - begun_before("shard")).alias("copies")
     return (
-        keyed.dropDuplicates(list(order))
-        .join(placed.hint("merge"), list(order))
-        .withColumn("shard", F.explode(F.expr(shards)))
+        keyed.dropDuplicates(_ORDER)
+        .join(placed, _ORDER)
+        .withColumn("shard", F.explode(F.sequence("first_shard", "last_shard")))
         .select("shard", "doc_id", "text", copies)
         .where("copies > 0")
     )

@@ -10,7 +10,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from querytrail.llm import jobs
+from querytrail.llm import jobs, packing
 from querytrail.llm.packing import PackingRules, assemble_sequences, cheapest_cuts, pack_documents
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose
 
@@ -47,7 +47,9 @@ def test_a_realistic_corpus_is_packed_with_little_padding(spark, sample_dir, lib
     assert all(piece.ids_crc32 == zlib.crc32(piece.ids) for piece in pieces)
 
 
-def test_odd_and_very_long_texts_keep_their_order_across_shards(spark, byte_pair_model, library):
+def test_odd_and_very_long_texts_keep_their_order_across_shards(
+    spark, byte_pair_model, library, monkeypatch
+):
     long = [prose(1, 50_000), "\n" * 250_000 + "end", "it's  two   spaces\n\n I'll <|endoftext|>"]
     texts = [*ODD_TEXTS, *long, *[prose(seed, 60, "de") for seed in range(60)]]
     ids = [(place - 20) * 10**15 for place in range(len(texts))]
@@ -57,6 +59,8 @@ def test_odd_and_very_long_texts_keep_their_order_across_shards(spark, byte_pair
     assert len({piece.sequence_id >> 32 for piece in pieces}) > 3
     shuffled = docs.repartition(5, "text")
     assert in_order(pack_documents(shuffled, byte_pair_model, rules, shard_bytes=2000)) == pieces
+    monkeypatch.setattr(packing, "MAX_LISTED_SHARDS", 2)
+    assert in_order(pack_documents(docs, byte_pair_model, rules, shard_bytes=2000)) == pieces
 
 
 def test_missing_and_repeated_ids(spark, byte_pair_model, library):
