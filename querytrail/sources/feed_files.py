@@ -34,7 +34,7 @@ def require_feed_files(rows: DataFrame, uris: Sequence[str] | None = None) -> No
     spark, file_format = rows.sparkSession, rows.schema[FEED_FILE].metadata["format"]
     if uris is None:
         uris = [row[0] for row in rows.select(FEED_FILE).distinct().collect()]
-    if len(uris) <= FOOTERS_ON_DRIVER:
+    if len(uris) <= FOOTERS_ON_DRIVER or not _is_open_to_tasks(uris[0]):
         opened = ((uri, files.FileReader(spark, unquote(uri))) for uri in uris)
         problems = (_problem(uri, file, file_format) for uri, file in opened)
     else:
@@ -47,6 +47,15 @@ def require_feed_files(rows: DataFrame, uris: Sequence[str] | None = None) -> No
         raise ValueError(problem)
 
 
+def _is_open_to_tasks(uri: str) -> bool:
+    """Python workers have no Hadoop, so they need a file system that pyarrow can reach."""
+    try:
+        open_file_system(uri)
+    except (pa.ArrowException, OSError):
+        return False
+    return True
+
+
 def _first_problem(batches: Iterable[pa.RecordBatch], file_format: str) -> Iterator[pa.RecordBatch]:
     for uri in (uri for batch in batches for uri in batch["uri"].to_pylist()):
         file_system, path = open_file_system(uri)

@@ -218,7 +218,8 @@ class Delivery:
     def _archive_directly(self, rows: DataFrame, batch: Batch, settings: Settings) -> Census | None:
         """The usual flush in one action: write the events, and count all rows in passing.
 
-        Returns None, with nothing committed, if the batch needs a sink's full treatment.
+        Returns None, with nothing committed, for any other flush and if anything goes wrong. The
+        batch then takes the longer way, which tells a bad feed from a failing sink.
         """
         is_native = settings.transport == NATIVE and NATIVE not in self._other_sinks
         if not (self._has_one_route and is_native and settings.sink_host):
@@ -241,11 +242,11 @@ class Delivery:
             require_feed_files(rows, census.feed_files)
             labels = dict.fromkeys(staged, codec_label(settings.compression))
             archive.commit_events(labels, layout, batch)
-        except Conflict:
+        except Exception:
+            if archive.holds(batch):
+                raise
+            archive.discard(staged)
             return None
-        finally:
-            if not archive.holds(batch):
-                archive.discard(staged)
         archive.compact(settings.batch_max)
         return census
 
