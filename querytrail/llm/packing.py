@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from querytrail.llm.arrays import binary_array, bounds_of, ranges
-from querytrail.llm.frames import text_bytes
+from querytrail.llm.frames import let, text_bytes
 from querytrail.llm.vocabularies import BytePairEncoder, broadcast_vocabulary
 from querytrail.operators.split_window import SplitWindow, cuts_passed, total
 from querytrail.sources.files import checkpoint, distribute_library
@@ -193,7 +193,8 @@ def _in_shards(texts: DataFrame, shard_bytes: int) -> DataFrame:
     spanning = any(own.last_shard > own.first_shard for own in starts)
     if spanning or not 0 < len(starts) <= MAX_LISTED_SHARDS:
         return _joined_to_shards(keyed, placed, shard_bytes)
-    passed = cuts_passed(F.struct(_ORDER), [own.key for own in starts], keyed.select(_ORDER).schema)
+    cuts, schema = [own.key for own in starts], keyed.select(_ORDER).schema
+    passed = let(F.struct(_ORDER), lambda key: cuts_passed(key, cuts, schema))
     numbers = F.from_json(F.lit(str([own.first_shard for own in starts])), "array<bigint>")
     shard = F.get(numbers, passed - 1).alias("shard")
     return keyed.select(shard, "doc_id", "text", F.lit(1).alias("copies"))
