@@ -83,6 +83,13 @@ def with_json_line(events: DataFrame) -> DataFrame:
     return encoded.withColumn("line", _respelled(F.col("line")))
 
 
+def replace_query(line: Column, query: Column) -> Column:
+    """A line of ``with_json_line`` with another statement text; all else stays byte for byte."""
+    member = _respelled(F.to_json(F.struct(query.alias("query"))))
+    others = F.substr(line, F.instr(line, f',"{WIRE_KEYS[1]}":'))
+    return F.concat(F.regexp_replace(member, r"\}\z", ""), others)
+
+
 def is_usual_line(line: Column) -> Column:
     """Whether a line is spelled just as the transport does it, with values of ordinary size."""
     members = [

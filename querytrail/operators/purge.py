@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import event_utime, utc_date
-from querytrail.functions.statements import SECRET_MASK, mask_secrets
+from querytrail.functions.statements import SECRET_MASK, has_secret, mask_secrets
+from querytrail.functions.wire import replace_query
 from querytrail.operators import maintenance
 from querytrail.sources import files
 from querytrail.sources.archive import Archive, options_for_label
@@ -38,9 +39,10 @@ class PurgeReport:
 
 
 def purge(store: StoredTable, as_of: datetime, days: int | None = None) -> PurgeReport:
-    """Expire and mask an archive, quarantine, pending table or inbox that nothing else is using.
+    """Expire and mask an archive, quarantine, pending table, inbox or outbox that is not in use.
 
-    The retention is ``days``, or else the archive's own. No grace period is observed.
+    The retention is ``days``, or else the archive's own. No grace period is observed. In a waiting
+    request, an expired line becomes blank, and the request goes with its last line. Receipts stay.
     """
     size_before = files.size_of(store.spark, store.path)
     if days is None:
@@ -48,7 +50,8 @@ def purge(store: StoredTable, as_of: datetime, days: int | None = None) -> Purge
     if isinstance(store, Archive):
         maintenance.expire_events(store, as_of, days)
 
-    is_kept, masks = _utime(store) >= maintenance.first_kept_utime(as_of, days), _masks(store)
+    first_kept = maintenance.first_kept_utime(as_of, days)
+    is_kept, masks = F.ifnull(_utime(store) >= first_kept, F.lit(True)), _masks(store, first_kept)
     unmasked = [~masked.eqNullSafe(F.col(name)) for name, masked in masks.items()]
     depth = 2 if store.partition_by else 1
     folder = F.substring_index(F.substring_index(F.input_file_name(), "/", -depth - 1), "/", depth)
@@ -84,13 +87,35 @@ def rows_on_disk(store: StoredTable) -> DataFrame:
 
 def _utime(store: StoredTable) -> Column:
     """Lines age from their receipt, rejected rows from their arrival, events from their start."""
+    if "body" in store.schema.names:
+        times = F.transform(F.split("body", "\n"), lambda line: _event_in(line)["event_time"])
+        return F.array_max(times)
     if "received_at" in store.schema.names:
         return F.unix_micros("received_at")
     return F.col("arrival_utime") if "arrival_utime" in store.schema.names else event_utime()
 
 
-def _masks(store: StoredTable) -> Mapping[str, Column]:
+def _masks(store: StoredTable, first_kept: int = 0) -> Mapping[str, Column]:
     """A raw line may escape its quotes or be broken, so one that may hold a password goes whole."""
     line = F.when(F.col("line").rlike("(?i)IDENTIFIED|PASSWORD"), SECRET_MASK)
     masks = {"query": mask_secrets(F.col("query")), "line": line.otherwise(F.col("line"))}
+    masks["body"] = _purged_body(first_kept)
     return {name: masked for name, masked in masks.items() if name in store.schema.names}
+
+
+def _purged_body(first_kept: int) -> Column:
+    """Every line keeps its place, which ties it to its event in the request's receipts."""
+
+    def purged(line: Column) -> Column:
+        event = _event_in(line)
+        return (
+            F.when(event["event_time"] < first_kept, "")
+            .when(has_secret(event["query"]), replace_query(line, mask_secrets(event["query"])))
+            .otherwise(line)
+        )
+
+    return F.array_join(F.transform(F.split("body", "\n"), purged), "\n")
+
+
+def _event_in(line: Column) -> Column:
+    return F.from_json(line, "event_time bigint, query string")

@@ -49,6 +49,17 @@ _RECORDS = pa.schema(
 )
 
 
+def open_requests(spark: SparkSession, folder: str) -> StoredTable:
+    """The table in which an outbox keeps its receipts and waiting bodies; it can be purged."""
+    schema = from_arrow_schema(_RECORDS)
+    return StoredTable(spark, f"{folder}/records", schema, partition_by="record")
+
+
+def outbox_stores(spark: SparkSession, folder: str) -> list[StoredTable]:
+    """All tables of an outbox that hold statement text."""
+    return [open_requests(spark, folder), open_quarantine(spark, f"{folder}/quarantine")]
+
+
 class Outbox:
     """The requests under a folder, with the outcome of every sending."""
 
@@ -60,9 +71,7 @@ class Outbox:
         sender: task_io.Sender = task_io.send_over_http,
     ):
         files.distribute_library(spark)
-        self.quarantine = open_quarantine(spark, f"{folder}/quarantine")
-        schema = from_arrow_schema(_RECORDS)
-        self._records = StoredTable(spark, f"{folder}/records", schema, partition_by="record")
+        self._records, self.quarantine = outbox_stores(spark, folder)
         self._settings = settings
         self._sender = sender
 
@@ -77,7 +86,7 @@ class Outbox:
         )
 
     def redeliver(self) -> None:
-        """Send every request that is still waiting once more, unchanged."""
+        """Send every request that is still waiting once more, unchanged unless it was purged."""
         if waiting := self._records.folders([task_io.UNSENT]):
             outcomes = self._sent(self._records.scan(waiting))
             self._records.commit(self._records.stage(outcomes), retire=waiting)
@@ -87,7 +96,10 @@ class Outbox:
         return self._records.read([task_io.RECEIPT]).drop("body", "record")
 
     def account(self, kept: DataFrame) -> DataFrame:
-        """What became of each event, given each ``request_key`` and ``body`` that was kept."""
+        """What became of each event, given each ``request_key`` and ``body`` that was kept.
+
+        An event that a purge took out of a waiting request has the outcome ``expired``.
+        """
         status = F.regexp_extract("error", r"\Astatus (\d+)", 1)
         failure = F.when(F.col("error").startswith("TimeoutError"), "timeout")
         failure = failure.when(status != "", status).otherwise(F.col("error"))
@@ -101,11 +113,13 @@ class Outbox:
         waiting = unsent.selectExpr("request_key", "body", "0 AS copy")
         bodies = waiting.union(kept.selectExpr("request_key", "body", "1")).groupBy("request_key")
         bodies = bodies.agg(F.sum("copy").cast("int").alias("copies"), F.min("body").alias("body"))
-        lines = F.slice(F.split("body", "\n"), 1, F.size("seqs")).alias("line")
+        lines = F.ifnull(F.slice(F.split("body", "\n"), 1, F.size("seqs")), F.array()).alias("line")
         event = F.from_json("line", "event_time bigint, query string")
+        is_expired = F.expr("coalesce(line = '', outcome = 'pending')")
         return (
             requests.join(bodies, "request_key", "left")
             .select("*", F.inline(F.arrays_zip(F.col("seqs").alias("seq"), lines)))
+            .withColumn("outcome", F.when(is_expired, "expired").otherwise(F.col("outcome")))
             .select(
                 *[*_EVENT, "request_no", "attempts", "outcome", "last_error"],
                 F.zeroifnull("copies").alias("copies"),
@@ -158,7 +172,8 @@ def _send_all(
         key, body, attempt = row["request_key"], row["body"].encode(), row["attempt"] + 1
         request = task_io.Request(key, url, body, credentials, settings.http_timeout_secs, attempt)
         error = task_io.Courier(sender).attempt(request)
-        row |= {"attempt": attempt, "lines": len(row["seqs"]), "ok": not error, "error": error}
+        lines = sum(map(bool, body.split(b"\n")))
+        row |= {"attempt": attempt, "lines": lines, "ok": not error, "error": error}
         receipt = row | {"body": None, "record": task_io.RECEIPT}
         return [receipt, row | {"record": task_io.UNSENT}] if error else [receipt]
 
