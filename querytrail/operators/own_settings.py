@@ -29,6 +29,25 @@ PERIOD_SCHEMA = struct_of(
 MAX_PERIODS_TRIED = 256
 
 
+def standing_changes(changes: DataFrame, since: int) -> DataFrame:
+    """Those changes that decide a server's settings from ``since`` on, without any password.
+
+    Of the earlier ones, that is the last valid change of each setting. They give the same
+    ``setting_periods`` as the whole log, also when more changes of any time are added to both.
+    """
+    name, value = F.col("setting_name"), F.col("setting_value")
+    is_password = name == "sink_password"
+    is_valid = F.coalesce(*[valid_value(own).cast(STRING) for own in _TYPES]).isNotNull()
+    harmless = F.when(name == "sink_url", F.regexp_replace(value, URL_PASSWORD, "$1"))
+    harmless = harmless.when(~is_password, value).alias("setting_value")
+    return (
+        changes.where(is_valid | is_password)
+        .groupBy("source_id", "setting_name", F.greatest("changed_utime", F.lit(since)))
+        .agg(F.max(F.struct("changed_utime", "change_id", harmless)).alias("last"))
+        .select("source_id", "setting_name", "last.*")
+    )
+
+
 def setting_periods(changes: DataFrame, since: int) -> DataFrame:
     """The settings of each server from each moment on; all before ``since`` become one period."""
     values = {name: valid_value(name).cast(kind) for name, kind in _TYPES.items()}

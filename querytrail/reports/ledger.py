@@ -34,14 +34,19 @@ def batch_states(attempts: DataFrame, **over_all_attempts: Column) -> DataFrame:
     )
 
 
-def delivery_status(attempts: DataFrame) -> DataFrame:
-    """The six status values of each server, as name and value rows."""
+def delivery_status(attempts: DataFrame, waiting: DataFrame | None = None) -> DataFrame:
+    """The six status values of each server, as name and value rows.
+
+    ``waiting`` has each server's number of ``events`` that are captured but in no batch yet.
+    """
     latest = F.max(F.struct("attempt", "source_id", *_COUNTS)).alias("state")
     facts = [
         attempts.groupBy("batch_key").agg(latest).select("state.*").drop("attempt"),
         attempts.where("NOT ok").select("source_id", "batch_key", "attempt").distinct(),
         attempts.where("ok").select("source_id", "flush_utime"),
     ]
+    if waiting is not None:
+        facts.append(waiting.selectExpr("source_id", "events AS captured", "events AS pending"))
     merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), facts)
     status = merged.groupBy("source_id").agg(
         *[F.sum(column).alias(name) for name, column in _SUMMED_STATUS.items()],

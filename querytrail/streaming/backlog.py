@@ -2,18 +2,25 @@
 
 The feed's own files are the queue; no event is copied. A second, light stream counts them as they
 land, reading only their integer columns. What waits is that count less what the ledger has taken.
+A fleet keeps the same balance for each of its servers.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.operators.conform import is_acceptable
+from querytrail.reports.ledger import delivery_status
+from querytrail.schema import BIGINT, STRING, struct_of
 from querytrail.sources.records import Record
-from querytrail.sources.stored_table import Batch
+from querytrail.sources.stored_table import Batch, StoredTable
 from querytrail.streaming.ledger import Ledger
 
+# The settings by which a server can bring a flush forward.
+OWN_LIMITS = ["batch_max", "flush_interval_ms"]
+_LIMITS = ["arrival_utime", *OWN_LIMITS]
+
 
 class Status(NamedTuple):
     """The six status values. Rejected and skipped rows are no events.
@@ -37,12 +44,72 @@ class Amount(NamedTuple):
     events: int
 
 
+class Urgency(NamedTuple):
+    """Whether a server's own batch is full, and the shortest own interval of those that wait."""
+
+    is_full: bool = False
+    interval_ms: int | None = None
+
+
+class ServerQueues(StoredTable):
+    """How many events of each server wait, and the limits that it had at its latest arrival.
+
+    Counts and flushes add entries of opposite signs, in either order. Merging them drops the
+    servers that have nothing waiting, so the table grows with neither time nor idle servers.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        limits = struct_of(**dict.fromkeys(_LIMITS, BIGINT))
+        super().__init__(spark, path, struct_of(source_id=STRING, events=BIGINT, limits=limits))
+        self._judged, self._urgency = {}, Urgency()
+
+    def enter(self, rows: DataFrame, batch: Batch) -> None:
+        """Add feed rows that carry ``enabled`` and ``OWN_LIMITS``, null where a server has none."""
+        self._book(rows.withColumn("events", F.lit(1)), batch)
+
+    def leave(self, rows: DataFrame, batch: Batch) -> None:
+        """Take away the feed rows of a flush."""
+        no_limits = dict.fromkeys(OWN_LIMITS, F.lit(None).cast(BIGINT))
+        self._book(rows.withColumns(no_limits | {"events": F.lit(-1)}), batch)
+
+    def waiting(self) -> DataFrame:
+        """One row for each server that has ``events`` which no flush has touched."""
+        return _balanced(self.read()).where("events > 0")
+
+    def urgency(self) -> Urgency:
+        """What the waiting servers ask for. This costs a job only if the queues have changed."""
+        with self.lock:
+            if (folders := self.folders()) != self._judged:
+                wishes = "count_if(events >= limits.batch_max) > 0", "min(limits.flush_interval_ms)"
+                self._urgency = Urgency(*self.waiting().selectExpr(*wishes).first())
+                self._judged = folders
+            return self._urgency
+
+    def reset(self) -> None:
+        """Note that no server has anything waiting."""
+        with self.lock:
+            if folders := self.folders():
+                self.commit(retire=folders)
+
+    def _book(self, rows: DataFrame, batch: Batch) -> None:
+        events = rows.where(F.col("enabled") & is_acceptable())
+        self.append(_balanced(events.withColumn("limits", F.struct(*_LIMITS))), batch)
+        with self.lock:
+            self.compact(_balanced)
+
+
+def _balanced(entries: DataFrame) -> DataFrame:
+    totals = F.sum("events").alias("events"), F.max("limits").alias("limits")
+    return entries.groupBy("source_id").agg(*totals).where("events != 0")
+
+
 class Backlog:
     """The running count of what has landed. It is stored, so any process can ask for the status."""
 
     def __init__(self, folder: str, ledger: Ledger):
         self._ledger = ledger
-        self._record = Record(ledger.spark, folder, rows=0, events=0, last_batch=None)
+        self._record = Record(ledger.spark, f"{folder}/landed", rows=0, events=0, last_batch=None)
+        self.servers = ServerQueues(ledger.spark, f"{folder}/servers")
 
     def count(self, rows: DataFrame, batch: Batch) -> None:
         """Add a batch of feed rows that carry ``enabled``, unless it was the last one added."""
@@ -71,8 +138,17 @@ class Backlog:
         depth = captured - taken.archived - taken.dropped
         return Status(captured, taken.archived, taken.dropped, depth, *taken[-2:])
 
+    def status_per_server(self) -> DataFrame:
+        """The status values as name and value rows. Outside a fleet, the one server is ''."""
+        waiting = self.servers.waiting()
+        if not self.servers.folders() and (events := self.waiting().events) > 0:
+            waiting = self._ledger.spark.createDataFrame([("", events)], ["source_id", "events"])
+        attempts = self._ledger.read().withColumn("captured", F.expr("captured - rejected"))
+        return delivery_status(attempts, waiting)
+
     def reset(self) -> None:
         """Note that nothing waits. This mends a count that has missed some files."""
+        self.servers.reset()
         waiting = self.waiting()
         self._add(Amount(-waiting.rows, -waiting.events))
 

@@ -97,7 +97,7 @@ class Delivery:
         self.pending = StoredTable(spark, f"{target}/pending", PENDING_SCHEMA)
         self.intake = Intake(spark, f"{target}/intake")
         self.ledger = Ledger(spark, f"{target}/ledger")
-        self.backlog = Backlog(f"{target}/backlog/landed", self.ledger)
+        self.backlog = Backlog(f"{target}/backlog", self.ledger)
         self._other_sinks = dict(sinks or {})
         self._enrich = enrich
         self._shed = shed
@@ -204,6 +204,8 @@ class Delivery:
             writes.append(lambda: self.quarantine.append(self._rejected(rows), batch))
         if self._shed:
             writes.append(lambda: self.intake.record(rows, batch))
+        if not self._has_one_route:
+            writes.append(lambda: self.backlog.servers.leave(rows, batch))
         run_together(self.spark, *writes)
 
         undelivered = self.pending.read_batch(batch) if self.pending.holds(batch) else None

@@ -18,13 +18,14 @@ from pyspark.sql import functions as F
 from querytrail.functions.clock import DAY
 from querytrail.operators import own_settings
 from querytrail.operators.joins import lookup
-from querytrail.schema import BIGINT, STRING, struct_of
+from querytrail.schema import BIGINT, STRING, TABLE_SCHEMAS, struct_of
 from querytrail.session import cached, run_together
 from querytrail.settings import HTTP, NATIVE, Settings
 from querytrail.sources.files import checkpoint
 from querytrail.sources.http import TARGET_COLUMNS
 from querytrail.sources.stored_table import Batch, StoredTable
 from querytrail.streaming.admission import Switch, enabled_on_arrival
+from querytrail.streaming.backlog import OWN_LIMITS
 from querytrail.streaming.delivery import Delivery
 from querytrail.streaming.journal import SettingsSource
 from querytrail.streaming.sinks import OwnArchivesSink
@@ -37,13 +38,15 @@ _END_OF_TIME = 2**63 - 2
 class CurrentSettings(StoredTable):
     """Each server's settings from the day of the latest batch on.
 
-    They are worked out again only if the log has grown or a batch reaches further back. That
-    happens before anything is sent, and never for a replayed batch: a change that is logged late
-    must not move its rows to another sink.
+    Beside them lie the changes that still matter, into which newly logged ones are folded. The log
+    is worked through from its start only if a batch reaches further back, or if a change turns up
+    under an id below the highest one seen. All this happens before anything is sent, and never for
+    a replayed batch: a change that is logged late must not move its rows to another sink.
     """
 
     def __init__(self, spark: SparkSession, path: str, read_changes: Callable[[], DataFrame]):
         super().__init__(spark, path, own_settings.PERIOD_SCHEMA)
+        self._standing = StoredTable(spark, f"{path}-changes", TABLE_SCHEMAS["setting_changes"])
         self._read_changes = read_changes
 
     def route(self, rows: DataFrame, batch: Batch, defaults: dict) -> DataFrame:
@@ -54,23 +57,35 @@ class CurrentSettings(StoredTable):
 
     def _cover(self, rows: DataFrame, batch: Batch) -> None:
         changes, known = self._read_changes(), self.properties()
-        extent = changes.selectExpr("count(*)", "max(change_id)")
         earliest = rows.selectExpr(f"coalesce(min(arrival_utime), {_END_OF_TIME})")
-        log, [first] = run_together(self.spark, extent.first, earliest.first)
-        if known.get("log") == list(log) and known["since"] <= first:
+        log, [first] = run_together(self.spark, lambda: _extent(changes), earliest.first)
+        if known.get("log") == log and known["since"] <= first:
             self.commit(batch=batch)
             return
         since = first // DAY * DAY
-        staged = self.stage(own_settings.setting_periods(changes, since))
-        facts = {"log": list(log), "since": since, "few": own_settings.are_few(self.scan(staged))}
+        self._fold_in(changes, log, since)
+        staged = self.stage(own_settings.setting_periods(self._standing.read(), since))
+        facts = {"log": log, "since": since, "few": own_settings.are_few(self.scan(staged))}
         self.commit(staged, self.folders(), batch, amend=lambda manifest: facts)
 
+    def _fold_in(self, changes: DataFrame, log: list, since: int) -> None:
+        standing, known = self._standing, self._standing.properties()
+        changes = standing.own_columns(changes)
+        if known and known["log"][0] and known["since"] <= since:
+            is_new = F.col("change_id") > known["log"][1]
+            if known["log"][0] + changes.where(is_new).count() == log[0]:
+                changes = standing.read().union(changes.where(is_new))
+        staged = standing.stage(own_settings.standing_changes(changes, since))
+        facts = {"log": log, "since": since}
+        standing.commit(staged, standing.folders(), amend=lambda manifest: facts)
+
 
 class FleetDelivery(Delivery):
     """Delivers each row under the settings that its own server had when the row arrived.
 
     ``read_changes`` returns the log of setting changes, to which rows are only ever added. The
-    service's own settings hold where a server has made no change, and decide when to flush.
+    service's own settings hold where a server has made no change. A flush serves all servers, and
+    is due by the service's limits or as soon as one server's own batch is full or interval is over.
     Redelivery sends waiting events to their server's latest target, whatever its transport. The
     ledger gets one row per batch, server and transport.
     """
@@ -98,7 +113,9 @@ class FleetDelivery(Delivery):
 
     def count_landed(self, rows: DataFrame, batch: Batch) -> None:
         defaults = _defaults(self.settings(), self.settings.switches())
-        self.backlog.count(self._for_counts.route(rows, batch, defaults), batch)
+        routed = self._for_counts.route(rows, batch, defaults | dict.fromkeys(OWN_LIMITS))
+        self.backlog.count(routed, batch)
+        self.backlog.servers.enter(routed, batch)
 
     def shipments(self) -> DataFrame:
         """Each server's delivered, redelivered and pending events and text bytes, per target."""
@@ -184,6 +201,10 @@ class FleetDelivery(Delivery):
         self._shipments.compact(_added_up)
 
 
+def _extent(changes: DataFrame) -> list:
+    return list(changes.selectExpr("count(*)", "max(change_id)").first())
+
+
 def _defaults(settings: Settings, switches: list[Switch]) -> dict:
     return asdict(settings) | {"enabled": enabled_on_arrival(switches)}
 

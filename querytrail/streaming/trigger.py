@@ -14,6 +14,7 @@ class CountOrTimer:
 
     Spark forms a batch only when the one before it has returned, so a batch that is let through
     holds all that has landed. Both limits are read anew at every look, so they apply live.
+    In a fleet, a server's own limits can bring a flush forward, but never put it off.
     """
 
     def __init__(
@@ -35,8 +36,11 @@ class CountOrTimer:
         settings, landed, taken = self._settings(), self._backlog.landed(), self._backlog.taken()
         if taken.rows < min(self._due_rows, landed.rows):
             return 0
-        remaining = self._last_flush + settings.flush_interval_ms / 1_000 - time.monotonic()
-        if remaining > 0 and landed.events - taken.events < settings.batch_max:
+        own = self._backlog.servers.urgency()
+        interval_ms = min(settings.flush_interval_ms, own.interval_ms or settings.flush_interval_ms)
+        remaining = self._last_flush + interval_ms / 1_000 - time.monotonic()
+        is_full = own.is_full or landed.events - taken.events >= settings.batch_max
+        if remaining > 0 and not is_full:
             return remaining
         self._due_rows = landed.rows
         return 0

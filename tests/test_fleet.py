@@ -7,14 +7,15 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
+from querytrail.functions.clock import DAY
 from querytrail.operators import joins, own_settings
 from querytrail.settings import Settings
 from querytrail.sources.catalog import create_scratch_archive
-from querytrail.sources.stored_table import Batch
+from querytrail.sources.stored_table import COMPACT_FROM_FOLDERS, Batch
 from querytrail.sources.tables import read_table
 from querytrail.sources.task_io import Reply
 from querytrail.streaming import sinks
-from querytrail.streaming.fleet import FleetDelivery
+from querytrail.streaming.fleet import CurrentSettings, FleetDelivery
 from tests.builders import NOON, feed_of, feed_row, frame, local_files, values
 from tests.faults import dying_before_commit
 
@@ -145,6 +146,84 @@ def test_waiting_rows_go_to_the_target_now_in_force(spark, service, change):
     ]
 
 
+def test_new_changes_are_folded_in_and_the_log_is_reread_only_if_it_must_be(
+    spark, service, log, change
+):
+    for limit in range(40):
+        change("db", NOON - 2 * DAY + limit, statement_max_bytes=str(limit))
+    current = CurrentSettings(
+        spark, f"{service.target}/current", partial(frame, spark, "setting_changes", log)
+    )
+
+    def limit_and_was_folded(arrival=NOON):
+        rows = feed_of(spark, [feed_row(1, arrival_utime=arrival)])
+        fold = own_settings.standing_changes
+        with patch.object(own_settings, "standing_changes", wraps=fold) as spy:
+            routed = current.route(rows, current.next_batch("test"), asdict(Settings()))
+        return routed.first().statement_max_bytes, bool(spy.call_args.args[0].inputFiles())
+
+    assert limit_and_was_folded() == (39, False)
+    change("db", NOON - DAY, statement_max_bytes="50")
+    change("db", NOON - 1, statement_max_bytes="invalid")
+    assert limit_and_was_folded() == (50, True)
+    log.append(log[0] | {"change_id": -5, "changed_utime": NOON - 2, "setting_value": "60"})
+    assert limit_and_was_folded() == (60, False)
+    assert limit_and_was_folded(NOON - 2 * DAY + 7) == (7, False)
+
+
+def test_standing_changes_give_the_periods_of_the_whole_log(spark, awkward_dir):
+    changes = read_table(spark, awkward_dir, "setting_changes")
+    times = values(changes, "changed_utime")
+    earlier, since = times[len(times) // 3], times[len(times) // 2]
+    standing = own_settings.standing_changes(changes.where("change_id % 2 = 0"), earlier)
+    more = standing.unionByName(changes.where("change_id % 2 != 0"))
+    standing = own_settings.standing_changes(more, since)
+    assert standing.count() < changes.count()
+
+    moments = changes.selectExpr("source_id", f"greatest(changed_utime, {since}) AS arrival_utime")
+
+    def routes(known):
+        periods = own_settings.setting_periods(known, since)
+        routed = own_settings.route_by_source(moments, periods, asdict(Settings()), few=True)
+        return sorted(map(str, routed.collect()))
+
+    assert routes(standing) == routes(changes)
+
+
+def test_each_server_has_its_own_queue_depth_through_a_crash(spark, service, change):
+    def status(name):
+        rows = service.backlog.status_per_server().where(f"variable_name = '{name}'")
+        return dict(rows.drop("variable_name").collect())
+
+    change("off", enabled="OFF")
+    change("hostless", sink_host="")
+    rows = events_from(spark, "plain", "plain", "off", "hostless")
+    rows = rows.union(feed_of(spark, [feed_row(2, source_id="plain", port=-1)]))
+    for _ in range(2):
+        service.count_landed(rows, Batch("count"))
+    assert status("queue_depth") == {"plain": 2, "hostless": 1}
+    with dying_before_commit("ledger"):
+        service.flush(rows, Batch("test"))
+    service.flush(rows, Batch("test"))
+    assert status("queue_depth") == {"plain": 0, "off": 0, "hostless": 1}
+    assert status("events_captured") == {"plain": 2, "off": 0, "hostless": 1}
+
+
+def test_the_queues_forget_idle_servers_and_allow_a_flush_ahead_of_the_count(spark, service):
+    queues = service.backlog.servers
+    own = ["true AS enabled", "1L AS batch_max", "50L AS flush_interval_ms"]
+    for number in range(COMPACT_FROM_FOLDERS // 2):
+        rows = events_from(spark, f"server_{number}").selectExpr("*", *own)
+        queues.leave(rows, Batch("flush", number))
+        assert queues.urgency() == (False, None)
+        queues.enter(rows, Batch("count", number))
+    assert queues.read().isEmpty()
+    queues.enter(rows, queues.next_batch("count"))
+    assert queues.urgency() == (True, 50)
+    service.backlog.reset()
+    assert queues.urgency() == (False, None)
+
+
 @pytest.mark.usefixtures("split_windows")
 def test_many_periods_give_the_same_routes_as_few(spark, awkward_dir, monkeypatch):
     feed = read_table(spark, awkward_dir, "statement_feed").select("source_id", "arrival_utime")

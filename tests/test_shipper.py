@@ -121,6 +121,27 @@ def test_files_that_were_drained_and_removed_do_not_hide_new_ones(feed, stream,
         settle(running, shipper, queue_depth=1, events_captured=6)
 
 
+def test_the_limits_of_one_server_bring_the_flush_forward(spark, feed, stream, target):
+    own = [("small", "batch_max", "2"), ("hasty", "flush_interval_ms", "50")]
+    log = [
+        dict(change_id=n, changed_utime=0, source_id=source, setting_name=name, setting_value=value)
+        for n, (source, name, value) in enumerate(own)
+    ]
+    settings = replace(HOURLY, batch_max=100)
+    fleet = FleetDelivery(spark, target, settings, lambda: frame(spark, "setting_changes", log))
+    with fleet.job(stream).start() as running:
+        arrive(feed, 1, 2, 3)
+        arrive(feed, 1, source_id="small")
+        running.wait_until(lambda: fleet.backlog.servers.waiting().count() == 2, PATIENCE_SECS)
+        settle(running, fleet, queue_depth=4, events_archived=0)
+        arrive(feed, 2, source_id="small")
+        settle(running, fleet, queue_depth=0, events_archived=5)
+        arrive(feed, 3, source_id="small")
+        settle(running, fleet, queue_depth=1, events_archived=5)
+        arrive(feed, 1, source_id="hasty")
+        settle(running, fleet, queue_depth=0, events_archived=7)
+
+
 def test_a_fleet_counts_only_the_servers_that_capture(spark, feed, stream, target):
     switch = dict(change_id=1, changed_utime=0, setting_name="enabled", setting_value="ON")
     changes = frame(spark, "setting_changes", [switch | {"source_id": "db"}])
