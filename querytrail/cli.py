@@ -14,7 +14,6 @@ from querytrail.operators.migration import migrate_layout
 from querytrail.operators.posts import Inbox
 from querytrail.operators.purge import purge
 from querytrail.plans import accounting, analysis, capture, learning, live, shipping, storage
-from querytrail.reports.ledger import delivery_status
 from querytrail.reports.search import find_statements
 from querytrail.schema import TABLE_SCHEMAS
 from querytrail.session import create_session
@@ -22,6 +21,7 @@ from querytrail.settings import SettingsFile, parse_setting, spelled
 from querytrail.sources import catalog
 from querytrail.sources.archive import Archive
 from querytrail.sources.layout import PERIODS, Layout
+from querytrail.sources.outbox import outbox_stores
 from querytrail.sources.tables import MAX_BATCH_BYTES, ingest_events
 from querytrail.sources.text_files import export_tsv
 from querytrail.streaming.delivery import Delivery
@@ -124,7 +124,7 @@ def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the six status values of a target, with the events that wait for their flush."""
     service = Delivery(spark, args.target)
     if args.per_server:
-        _present(delivery_status(service.ledger.read()), args)
+        _present(service.backlog.status_per_server(), args)
     else:
         values = list(service.status()._asdict().items())
         _present(spark.createDataFrame(values, "variable_name string, variable_value bigint"), args)
@@ -161,6 +161,7 @@ def _purge(spark: SparkSession, args: argparse.Namespace) -> None:
     stores = [*service.columnar.archives().values(), service.pending, service.quarantine]
     stores += [_archive(spark, where) for where in args.archive]
     stores += [Inbox(spark, path) for path in args.inbox]
+    stores += [store for folder in args.outbox for store in outbox_stores(spark, folder)]
     reports = [purge(store, args.as_of, args.days) for store in stores]
     remaining = [folder for report in reports for folder in report.remaining]
     print(f"{sum(report.bytes_freed for report in reports)} bytes freed", *remaining, sep="\n")
@@ -218,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
         service.add_argument("--catalog", action="store_true", help="write to named tables")
         service.add_argument("--changes", help="the log of each server's own setting changes")
     status = command(_status, "target", has_result=True)
-    status.add_argument("--per-server", action="store_true", help="of the flushed batches only")
+    status.add_argument("--per-server", action="store_true", help="for each server of a fleet")
 
     find = command(_find, "archive", "pattern", has_result=True)
     find.add_argument("--start", type=datetime.fromisoformat, default=datetime(1970, 1, 1))
@@ -227,6 +228,7 @@ def _parser() -> argparse.ArgumentParser:
     purging = command(_purge, "target")
     purging.add_argument("--archive", action="append", default=[], help="another archive")
     purging.add_argument("--inbox", action="append", default=[], help="an inbox of received lines")
+    purging.add_argument("--outbox", action="append", default=[], help="an outbox of requests")
     for aging in (purging, command(_maintain, "archive")):
         aging.add_argument("--as-of", type=datetime.fromisoformat, default=datetime.now(UTC))
         aging.add_argument("--days", type=int, help="a retention other than the archive's own")

@@ -127,6 +127,22 @@ def stream_to_own_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return service.shipments_as_found(http.spooled_events(service.http.receipts(), spool))
 
 
+def fleet_queue_depths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow each server's queue as the feed lands, is flushed, and failed events are resent."""
+    read_changes = partial(read_table, spark, data_dir, "setting_changes")
+    target, spool = scratch_folder(spark, "fleet"), SpoolSender(scratch_folder(spark, "spool"))
+    service = FleetDelivery(spark, target, Settings(), read_changes, sender=spool)
+    shipper = service.job(*streams_cut_at(spark, data_dir, "statement_feed", "arrival_utime", []))
+    steps = {"landed": shipper.status, "flushed": shipper.drain, "redelivered": service.redeliver}
+    shown, reports = ["events_captured", "events_archived", "queue_depth"], []
+    for phase, step in steps.items():
+        step()
+        servers = service.backlog.status_per_server().groupBy("source_id")
+        status = servers.pivot("variable_name", shown).sum("variable_value")
+        reports.append(checkpoint(status.select(F.lit(phase).alias("phase"), "*")))
+    return reduce(DataFrame.union, reports).where("events_captured > 0")
+
+
 def journal_capture_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Switch capture on and off while the service is stopped, and account for each of its runs."""
     target, totals = scratch_folder(spark, "journal"), []

@@ -8,11 +8,15 @@ import pytest
 
 from querytrail.cli import main
 from querytrail.functions.clock import DAY
+from querytrail.functions.wire import with_json_line
+from querytrail.operators.conform import accepted_events
 from querytrail.operators.posts import Inbox
 from querytrail.operators.purge import PurgeReport, purge, rows_on_disk
 from querytrail.settings import Settings
 from querytrail.sources import files
+from querytrail.sources.outbox import Outbox, open_requests, spooled_bodies
 from querytrail.sources.stored_table import Batch
+from querytrail.sources.task_io import Reply, SpoolSender
 from querytrail.streaming.delivery import Delivery
 from tests.builders import NOON, feed_of, feed_row, frame, local_files
 from tests.faults import dying_before_commit
@@ -73,3 +77,31 @@ def test_files_of_an_earlier_process_are_named_and_the_purge_is_unfinished(
     assert sorted(leaks(tmp_path.rglob("*.parquet"))) == sorted(earlier)
     named = capsys.readouterr().out.splitlines()
     assert {files.qualified(spark, str(path.parent)) for path in earlier} <= set(named)
+
+
+def test_an_outbox_resends_only_what_a_purge_has_left(spark, tmp_path):
+    folder, settings = str(tmp_path / "outbox"), Settings(sink_url="http://a.example", batch_max=2)
+    tail = ' /* \\b \b \x1f é ,"user": } */,'
+    old = {"query": "ancient", "query_start_utime": NOON - 100 * DAY}
+    contents = [old, old, old, {"query": TEXTS[NOON] + tail}, {"query": tail}]
+    rows = [feed_row(seq, **content) for seq, content in enumerate(contents)]
+    rows.append(feed_row(9, query=TEXTS[NOON], port=-1))
+    refused = Outbox(spark, folder, settings, lambda request: Reply(503))
+    refused.post(feed_of(spark, rows), Batch("test"))
+
+    main(["purge", str(tmp_path / "target"), "--outbox", folder, "--as-of", str(AS_OF)])
+    assert not leaks(tmp_path.rglob("*.parquet"))
+    assert purge(open_requests(spark, folder), AS_OF) == PurgeReport(0, [])
+
+    spool = SpoolSender(files.create_folder(spark, (tmp_path / "spool").as_uri()))
+    outbox = Outbox(spark, folder, settings, spool)
+    outbox.redeliver()
+    kept, masked = spooled_bodies(spark, spool), "SET PASSWORD = <secret>" + tail
+    assert sorted(outbox.account(kept).select("seq", "outcome", "query").collect()) == [
+        *[(seq, "expired", None) for seq in range(3)],
+        (3, "redelivered", masked),
+        (4, "redelivered", tail),
+    ]
+    assert [row.lines for row in outbox.receipts().where("ok").collect()] == [1, 1]
+    as_if_masked = with_json_line(accepted_events(feed_of(spark, [feed_row(3, query=masked)])))
+    assert f"\n{as_if_masked.first().line}\n" in [row.body for row in kept.collect()]
