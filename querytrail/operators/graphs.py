@@ -77,16 +77,17 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """(``upstream``, ``downstream``, ``hops``) for all different nodes that a path connects.
 
     A shortest path of up to twice the reach begins with a shortest path of exactly the reach,
-    so only those are extended.
+    so only those are extended. The paths through a hub are spread by where they begin.
     """
     pair = ["upstream", "downstream"]
     direct = edges.where("upstream != downstream").select(*pair).distinct()
     paths = _stored(direct.withColumn("hops", F.lit(1)))
     reach = 1
     while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
+        arriving = longest.select("upstream", F.col("downstream").alias("via"))
+        leaving = paths.withColumnRenamed("upstream", "via")
         extended = (
-            longest.select("upstream", F.col("downstream").alias("via"))
-            .join(paths.withColumnRenamed("upstream", "via"), "via")
+            lookup(arriving, leaving, ["via"], spread_by="upstream")
             .where("upstream != downstream")
             .select(*pair, (F.col("hops") + reach).alias("hops"))
         )

@@ -1,4 +1,4 @@
-"""Looking rows up in a table that has one row per key, when one key may hold most of the rows."""
+"""Looking rows up in a table, when one key may hold most of the rows."""
 
 from collections.abc import Sequence
 

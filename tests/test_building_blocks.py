@@ -142,6 +142,14 @@ def test_shortest_paths_with_cycles_and_shortcuts(spark):
     assert sorted(graphs.shortest_paths(edges).collect()) == sorted(p for p in expected if p[2])
 
 
+def test_the_paths_through_a_hub_are_all_found_when_it_is_salted(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    before, after = list(range(1, 40)), list(range(40, 70))
+    edges = columns_of(spark, upstream=before + [0] * 30, downstream=[0] * 39 + after)
+    through_hub = graphs.shortest_paths(edges).where("hops > 1")
+    assert sorted(through_hub.collect()) == [(start, end, 2) for start in before for end in after]
+
+
 @pytest.mark.parametrize(("rows", "is_spread"), [(10, False), (10**6, True), (10**9, False)])
 def test_only_a_middling_input_is_spread_over_the_cores(spark, rows, is_spread):
     numbers, has_cores = spark.range(0, rows, 1, 1), spark.sparkContext.defaultParallelism > 1
