@@ -2,11 +2,12 @@
 
 The corpus is indexed in segments of bounded size, each with its own posting lists. So a term that
 most documents hold is spread over all segments, and no list or task grows with the corpus.
+A corpus that grows is indexed a delivery at a time, and those indexes are opened as one.
 """
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -85,11 +86,21 @@ def build_index(
     return open_index(spark, folder)
 
 
-def open_index(spark: SparkSession, folder: str) -> LexicalIndex:
-    """The index that ``build_index`` left in a folder."""
-    rows = spark.read.schema(from_arrow_schema(_ROWS)).parquet(folder)
-    lengths = rows.where("term IS NULL").select(F.explode("counts").alias("length"))
-    return LexicalIndex(rows, *lengths.agg(F.count("*"), F.zeroifnull(F.sum("length"))).first())
+def open_index(spark: SparkSession, folder: str, *more_folders: str) -> LexicalIndex:
+    """What ``build_index`` left in some folders, as the one index of all their documents.
+
+    Nothing is rewritten, and searches give the scores of an index that was built in one go.
+    """
+    sizes = F.count("*"), F.sum("length"), F.max("segment") + 1
+    parts, totals = [], (0, 0, 0)
+    for path in (folder, *more_folders):
+        rows = spark.read.schema(from_arrow_schema(_ROWS)).parquet(path)
+        lengths = rows.where("term IS NULL").select("segment", F.explode("counts").alias("length"))
+        *_, first_segment = totals
+        parts.append(rows.withColumn("segment", F.col("segment") + first_segment))
+        totals = [total + (size or 0) for total, size in zip(totals, lengths.agg(*sizes).first())]
+    n_documents, n_terms, _ = totals
+    return LexicalIndex(reduce(DataFrame.union, parts), n_documents, n_terms)
 
 
 def _inverted_segments(

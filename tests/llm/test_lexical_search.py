@@ -123,3 +123,15 @@ def test_nothing_is_found_without_documents_terms_or_queries(spark):
 def test_the_job_matches_its_sql(spark, sample_dir):
     matches = jobs.benchmark_matches(spark, sample_dir)
     assert_matches_corpus_sql(matches, BENCHMARK_MATCHES_SQL, sample_dir)
+
+
+def test_deliveries_that_are_indexed_apart_rank_like_one_corpus(spark, tmp_path):
+    texts = [prose(seed % 25, 5 + seed % 25) for seed in range(60)]
+    docs = columns_of(spark, doc_id=list(range(60)), text=texts)
+    deliveries = {"first": "doc_id < 20", "empty": "false", "second": "doc_id >= 20"}
+    for name, condition in deliveries.items():
+        build_index(docs.where(condition).coalesce(2), str(tmp_path / name), segment_bytes=1_000)
+    index = open_index(spark, *[str(tmp_path / name) for name in deliveries])
+    queries = columns_of(spark, query_id=[1, 2, 3], text=texts[3:30:9])
+    found = Counter(map(tuple, search(index, queries, k=5).collect()))
+    assert found == score_everything(docs.collect(), queries.collect(), 5) and len(found) == 15
