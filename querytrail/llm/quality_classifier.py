@@ -5,6 +5,7 @@ stays on the executors: in each round, every shard of the sample takes some Adam
 common weights, and the results are averaged. Scoring is one pass without a shuffle.
 """
 
+import json
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -12,12 +13,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from querytrail.llm.byte_network import ByteNetwork
 from querytrail.llm.frames import map_texts, text_bytes
-from querytrail.sources.files import checkpoint, distribute_library
+from querytrail.sources.files import checkpoint, create_text, distribute_library, read_text
 
 # Adam's decay rates for the mean and the mean square of the gradients.
 _MOMENTUM, _MEMORY = 0.9, 0.99
@@ -84,6 +85,20 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     return map_texts(docs, lambda texts: {"score": network.probabilities(texts)}, _SCORE)
 
 
+def save_classifier(spark: SparkSession, network: ByteNetwork, path: str) -> None:
+    """Keep a fitted network in a new file, so that later deliveries are scored exactly alike."""
+    if not create_text(spark, path, json.dumps({"weights": network.weights.tolist()})):
+        raise FileExistsError(path)
+
+
+def load_classifier(spark: SparkSession, path: str) -> ByteNetwork:
+    """The network that ``save_classifier`` kept."""
+    weights = np.array(json.loads(read_text(spark, path))["weights"], np.float32)
+    if weights.shape != ByteNetwork.untrained(0).weights.shape:
+        raise ValueError(f"{path} holds a network of another shape")
+    return ByteNetwork(weights)
+
+
 def _sharded_sample(
     docs: DataFrame, labels: DataFrame, label: str, training: Training
 ) -> DataFrame:

@@ -144,3 +144,15 @@ def test_without_labels_every_text_scores_one_half(examples):
     docs, labels = examples
     scored = score_quality(docs, fit_quality_classifier(docs, labels.limit(0)))
     assert set(values(scored, "score")) == {0.5}
+
+
+def test_a_saved_network_comes_back_exactly_and_is_never_overwritten(spark, tmp_path):
+    network, path = ByteNetwork.untrained(7), str(tmp_path / "network.json")
+    quality_classifier.save_classifier(spark, network, path)
+    with pytest.raises(FileExistsError):
+        quality_classifier.save_classifier(spark, ByteNetwork.untrained(8), path)
+    loaded = quality_classifier.load_classifier(spark, path)
+    assert loaded.weights.tobytes() == network.weights.tobytes()
+    (tmp_path / "other.json").write_text('{"weights": [1.0]}')
+    with pytest.raises(ValueError, match="another shape"):
+        quality_classifier.load_classifier(spark, str(tmp_path / "other.json"))
