@@ -18,6 +18,9 @@ MAX_STATES = 50_000
 # No UTF-8 text holds this byte and no pattern matches it, so it can separate texts.
 SEPARATOR = 0xFF
 
+# After so many single steps, a match looks ahead for bytes that leave its state as it is.
+_SINGLE_STEPS = 64
+
 
 @dataclass(frozen=True)
 class Automaton:
@@ -30,15 +33,28 @@ class Automaton:
 
     def longest_match(self, data: bytes, start: int) -> int | None:
         """Where the longest match that begins at ``start`` ends."""
-        state, end = 0, start if self.accepts[0] else None
-        for place in range(start, len(data)):
-            state = self.moves.item(state, data[place])
-            if state == self.dead_state:
-                break
+        state, place, end = 0, start, start if self.accepts[0] else None
+        while place < len(data):
+            for byte in data[place : place + _SINGLE_STEPS]:
+                state, place = self.moves.item(state, byte), place + 1
+                if state == self.dead_state:
+                    return end
+                if self.accepts.item(state):
+                    end = place
+            place = self._end_of_stay(state, data, place)
             if self.accepts.item(state):
-                end = place + 1
+                end = place
         return end
 
+    def _end_of_stay(self, state: int, data: bytes, place: int) -> int:
+        """The first byte from ``place`` on that leads out of a state, sought in doubling blocks."""
+        leads_out, size = self.moves[state] != state, _SINGLE_STEPS
+        while block := data[place : place + size]:
+            if (exits := leads_out[np.frombuffer(block, np.uint8)]).any():
+                return place + int(exits.argmax())
+            place, size = place + len(block), 2 * size
+        return place
+
 
 def compile_patterns(patterns: Sequence[str], search_backwards: bool = False) -> Automaton:
     """One automaton for up to 64 patterns without anchors, look-arounds or back-references.
