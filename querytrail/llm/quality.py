@@ -123,7 +123,7 @@ def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str
 
 
 def _repeat_words(words: Column) -> Column:
-    """Sorting brings equal windows together, so a text of n words takes n log n steps."""
+    """Windows are compared by hash first, and only those that share one are spelled out."""
 
     def covered(places: Column) -> Column:
         def newly_covered(place: Column, index: Column) -> Column:
@@ -131,22 +131,34 @@ def _repeat_words(words: Column) -> Column:
 
         return F.aggregate(F.transform(places, newly_covered), F.lit(0), lambda a, b: a + b)
 
-    def repeated_places(ordered: Column) -> Column:
-        def has_twin(item: Column, index: Column) -> Column:
-            before, after = (F.get(ordered, index + step)["window"] for step in (-1, 1))
-            return (item["window"] == before) | (item["window"] == after)
+    def window_at(place: Column) -> list[Column]:
+        return [F.get(words, place + step) for step in range(REPEAT_WINDOW)]
+
+    def spelled_out(place: Column) -> Column:
+        return _struct(key=F.concat_ws(" ", *window_at(place)), place=place)
+
+    def count(hashes: Column) -> Column:
+        placed = F.transform(hashes, lambda key, place: _struct(key=key, place=place))
+        repeated = _places_with_twins(F.transform(_places_with_twins(placed), spelled_out))
+        all_distinct = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_distinct, 0).otherwise(let(F.sort_array(repeated), covered))
+
+    places = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    hashes = F.transform(places, lambda place: F.xxhash64(*window_at(place)))
+    return F.when(F.size(words) > REPEAT_WINDOW, let(hashes, count)).otherwise(0)
 
-        return F.sort_array(F.filter(ordered, has_twin)["place"])
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda window, place: _struct(window=window, place=place))
-        all_distinct = F.size(F.array_distinct(windows)) == F.size(windows)
-        repeated = let(F.sort_array(placed), repeated_places)
-        return F.when(all_distinct, 0).otherwise(let(repeated, covered))
+def _places_with_twins(items: Column) -> Column:
+    """The ``place`` of each item whose ``key`` another has too, in n log n steps by sorting."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(item: Column, index: Column) -> Column:
+            before, after = (F.get(ordered, index + step)["key"] for step in (-1, 1))
+            return (item["key"] == before) | (item["key"] == after)
+
+        return F.filter(ordered, has_twin)["place"]
 
-    starts = F.sequence(F.lit(1), F.size(words) - REPEAT_WINDOW + 1)
-    windows = F.transform(starts, lambda at: F.array_join(F.slice(words, at, REPEAT_WINDOW), " "))
-    return F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)).otherwise(0)
+    return let(F.sort_array(items), among)
 
 
 def _struct(**fields: Column) -> Column:
