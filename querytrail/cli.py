@@ -111,7 +111,7 @@ def _ship(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.drain:
         job.drain()
     else:
-        with job.start(args.poll_ms) as running:
+        with job.start(args.poll_ms, args.age_every_secs) as running:
             running.awaitTermination()
 
 
@@ -211,7 +211,9 @@ def _parser() -> argparse.ArgumentParser:
     ship.add_argument("--format", default="parquet", choices=["parquet", "orc", "json", "csv"])
     ship.add_argument("--enrich", action="store_true", help="mask passwords, derive digests")
     ship.add_argument("--shed", action="store_true", help="drop events beyond queue_capacity")
-    ship.add_argument("--drain", action="store_true", help="stop once the backlog is delivered")
+    mode = ship.add_mutually_exclusive_group()
+    mode.add_argument("--drain", action="store_true", help="stop once the backlog is delivered")
+    mode.add_argument("--age-every-secs", type=float, help="also expire and recompress so often")
     ship.add_argument("--batch-mb", type=int, default=MAX_BATCH_BYTES >> 20, help="files per batch")
     ship.add_argument("--flush-limit", type=int, help="most feed rows in one flush")
     for service in (ship, command(_redeliver, "target")):

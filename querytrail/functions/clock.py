@@ -21,6 +21,11 @@ def to_utime(moment: datetime) -> int:
     return (moment.replace(tzinfo=moment.tzinfo or UTC) - _EPOCH) // timedelta(microseconds=1)
 
 
+def moment_of(utime: int) -> datetime:
+    """The inverse of ``to_utime``, in UTC."""
+    return _EPOCH + timedelta(microseconds=utime)
+
+
 def now_utime() -> int:
     """The present moment in epoch microseconds."""
     return time.time_ns() // 1_000

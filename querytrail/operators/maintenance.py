@@ -56,6 +56,19 @@ def first_kept_utime(as_of: datetime, days: int) -> int:
     return (to_utime(as_of) - days * DAY) // SECOND * SECOND + SECOND
 
 
+def _first_young_partition(layout: Layout, as_of: datetime, days: int | None = None) -> str:
+    age = (layout.recompress_after_days if days is None else days) * DAY
+    return layout.partition_of(day_of(to_utime(as_of) - age))
+
+
+def young_partitions(archive: Archive, as_of: datetime) -> list[str]:
+    """The partitions that neither an archive's retention nor its recompression touches yet."""
+    layout = archive.layout
+    cut_partition = layout.partition_of(day_of(first_kept_utime(as_of, layout.retention_days)))
+    first_young = _first_young_partition(layout, as_of)
+    return [own for own in archive.partitions() if own > cut_partition and own >= first_young]
+
+
 def backfill(
     archive: Archive,
     quarantine: StoredTable,
@@ -128,8 +141,7 @@ def recompress_aged(
     A partition is due again when late events have joined it. Returns those that were rewritten.
     """
     folders, layout, label = archive.folders(), archive.layout, codec_label(ZSTD, level)
-    age = (layout.recompress_after_days if days is None else days) * DAY
-    first_young = layout.partition_of(day_of(to_utime(as_of) - age))
+    first_young = _first_young_partition(layout, as_of, days)
     due = _partitions(
         folder
         for folder, its_label in folders.items()

@@ -8,8 +8,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytrail.functions.clock import event_date, to_utime
-from querytrail.operators import maintenance
+from querytrail.functions.clock import DAY, event_date, to_utime
+from querytrail.operators import inventory, maintenance
 from querytrail.operators.conform import accepted_events
 from querytrail.operators.migration import migrate_layout
 from querytrail.reports import search
@@ -143,6 +143,21 @@ def fleet_queue_depths(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reports).where("events_captured > 0")
 
 
+def age_live_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let a running shipper expire and recompress its archive, and tell what stays on disk."""
+    now = to_utime(MAINTENANCE_TIME) - 3 * DAY
+    target = scratch_folder(spark, "delivery")
+    service = Delivery(spark, target, OVER_NATIVE, stop_on_failure=True, clock=lambda: now)
+    service.archive.append_events(read_table(spark, data_dir, "statement_archive"))
+    shipper = service.job(*streams_cut_at(spark, data_dir, "statement_feed", "arrival_utime", []))
+    with shipper.start(age_every_secs=3_600) as running:
+        running.processAllAvailable()
+        now = to_utime(MAINTENANCE_TIME)
+        running.processAllAvailable()
+    stock = inventory.stock_per_day(inventory.take_stock(service.archive))
+    return stock.select("day", "state", "codec", "events")
+
+
 def journal_capture_switch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Switch capture on and off while the service is stopped, and account for each of its runs."""
     target, totals = scratch_folder(spark, "journal"), []

@@ -148,15 +148,20 @@ class Archive(StoredTable):
         writes = [partial(stage, *group) for group in _by_label(labels).items()]
         return {new: its for own in run_together(self.spark, *writes) for new, its in own.items()}
 
-    def merge_small_files(self, thorough: bool = True, max_file_events: int = 0) -> None:
-        """Merge each partition's small folders, codec by codec, in one step for readers.
+    def merge_small_files(
+        self,
+        thorough: bool = True,
+        max_file_events: int = 0,
+        partitions: Iterable[str] | None = None,
+    ) -> None:
+        """Merge the small folders of some partitions or of all, codec by codec, in one step.
 
         Unless ``thorough``, only partitions with many such folders are worth it. If another job
         replaces one of the folders first, nothing is merged this time.
         """
         chosen = {
             folder: label
-            for label, own in _by_label(self.folders()).items()
+            for label, own in _by_label(self.folders(partitions)).items()
             for folder in self.small_folders(own, thorough)
         }
         if not chosen:
@@ -171,8 +176,8 @@ class Archive(StoredTable):
             logger.info("leaving small files for the next merge: %s", conflict)
             self.discard(staged)
 
-    def compact(self, max_file_events: int = 0) -> None:
-        self.merge_small_files(thorough=False, max_file_events=max_file_events)
+    def compact(self, max_file_events: int = 0, partitions: Iterable[str] | None = None) -> None:
+        self.merge_small_files(False, max_file_events, partitions)
 
     def arranged(self, rows: DataFrame) -> DataFrame:
         return self.layout.arrange(rows)

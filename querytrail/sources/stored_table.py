@@ -192,6 +192,11 @@ class StoredTable:
         with self.lock:
             self._manifest.update(change)
             self._committed()
+            self.discard_unread()
+
+    def discard_unread(self) -> None:
+        """``discard`` the retired folders whose grace period is over."""
+        with self.lock:
             unread = [own for own, (_, at) in self.retired_folders().items() if at <= now_utime()]
             self.discard(unread)
 

@@ -47,6 +47,7 @@ from querytrail.streaming.journal import SettingsJournal, SettingsSource
 from querytrail.streaming.ledger import OUTGOING, REJECTED, SKIPPED, Census, Ledger, tally
 from querytrail.streaming.shipper import Feed, Shipper
 from querytrail.streaming.sinks import ColumnarSink, HttpSink, Sink, with_error
+from querytrail.streaming.upkeep import Upkeep
 
 logger = logging.getLogger(__name__)
 
@@ -66,7 +67,7 @@ class Delivery:
     - ``flush_limit``: cut a batch of more feed rows into several flushes, oldest arrivals first.
     - ``stop_on_failure``: raise an error once a failed flush is on record.
     - ``sinks``: replace the sink of a transport.
-    - ``clock``: tells the time of a change in microseconds, on the scale of ``arrival_utime``.
+    - ``clock``: dates changes and ageing in microseconds, on the scale of ``arrival_utime``.
     """
 
     _has_one_route = True
@@ -91,7 +92,9 @@ class Delivery:
         self.spark = spark
         self.target = files.qualified(spark, target)
         self.settings = SettingsJournal(spark, f"{target}/settings", settings, clock)
-        self.columnar = ColumnarSink(spark, None if catalog else f"{target}/archive")
+        self.clock = clock
+        self.upkeep = Upkeep(spark)
+        self.columnar = ColumnarSink(spark, None if catalog else f"{target}/archive", self.upkeep)
         self.http = HttpSink(spark, f"{target}/receipts", sender)
         self.quarantine = open_quarantine(spark, f"{target}/quarantine")
         self.pending = StoredTable(spark, f"{target}/pending", PENDING_SCHEMA)
@@ -249,7 +252,7 @@ class Delivery:
                 raise
             archive.discard(staged)
             return None
-        archive.compact(settings.batch_max)
+        self.upkeep.merge_archive(archive, settings.batch_max)
         return census
 
     def _outgoing(self, rows: DataFrame) -> DataFrame:
@@ -297,9 +300,13 @@ class Delivery:
         return events
 
     def _tidy(self, batch: Batch) -> None:
-        """Keep the number of folders bounded, once a batch is on record."""
-        for store in (self.ledger, self.quarantine, self.intake, self.http):
-            store.compact()
+        """Keep the number of folders bounded, once a batch is on record.
+
+        The tables that the next flush reads are merged here, so they never change under it.
+        """
+        for store in (self.ledger, self.quarantine, self.http):
+            self.upkeep.merge(store, store.compact)
+        self.intake.compact()
         if self.pending.folders() and not self.is_redelivering():
             self.pending.compact()
 

@@ -102,7 +102,7 @@ class FleetDelivery(Delivery):
     ):
         super().__init__(spark, target, settings, **options)
         folder = None if options.get("catalog") else f"{target}/archive"
-        self.columnar = OwnArchivesSink(spark, folder)
+        self.columnar = OwnArchivesSink(spark, folder, self.upkeep)
         self._read_changes = read_changes
         self._for_counts, self._for_flushes, self._for_redelivery = (
             CurrentSettings(spark, f"{target}/periods/{purpose}", read_changes)

@@ -12,6 +12,7 @@ from querytrail.streaming.jobs import Handler, StreamJob
 from querytrail.streaming.rolling import RollingFeed, RollingJob
 from querytrail.streaming.supervisor import Supervisor
 from querytrail.streaming.trigger import CountOrTimer
+from querytrail.streaming.upkeep import Ageing
 
 if TYPE_CHECKING:
     from querytrail.streaming.delivery import Delivery
@@ -39,13 +40,17 @@ class Shipper:
         """Flush everything that has landed, without waiting, and stop."""
         self.flushing_job().drain()
 
-    def start(self, poll_ms: int = POLL_MS) -> Supervisor:
+    def start(self, poll_ms: int = POLL_MS, age_every_secs: float | None = None) -> Supervisor:
         """Flush whenever ``batch_max`` events wait or ``flush_interval_ms`` has passed.
 
         The interval counts from the start or the last flush. The result is handled like a
-        streaming query; stopping it lets the flush in hand finish.
+        streaming query; stopping it lets the work in hand finish. Small files are merged beside
+        the flushes. With ``age_every_secs``, each archive's retention and recompression are also
+        applied, at the start and then so often.
         """
-        self._running = _LiveShipper(self, poll_ms).start()
+        archives, clock = self.service.columnar.known_archives, self.service.clock
+        ageing = None if age_every_secs is None else Ageing(archives, clock, age_every_secs)
+        self._running = _LiveShipper(self, poll_ms, ageing).start()
         return self._running
 
     def set(self, **values) -> Settings:
@@ -75,10 +80,12 @@ class Shipper:
 
 
 class _LiveShipper(Supervisor):
-    """Runs both streams, and ends when either does. Flushing starts when it is first due."""
+    """Runs both streams and the upkeep, and ends with any. Flushing starts when it is first due."""
 
-    def __init__(self, shipper: Shipper, poll_ms: int):
+    def __init__(self, shipper: Shipper, poll_ms: int, ageing: Ageing | None):
         super().__init__(poll_ms / 1_000)
+        self._upkeep, self._ageing = shipper.service.upkeep, ageing
+        self._workers: list[Supervisor] = []
         self._backlog = shipper.service.backlog
         settings = shipper.service.settings
         self._trigger = CountOrTimer(settings, self._backlog, self._stopping, poll_ms / 1_000)
@@ -93,16 +100,19 @@ class _LiveShipper(Supervisor):
         self._counting.processAllAvailable()
         self.wait_until(lambda: self._backlog.waiting().rows <= 0)
         self.wait_until(lambda: not self._trigger.flushing.locked())
+        for worker in self._workers:
+            worker.processAllAvailable()
 
     def _step(self) -> None:
         if self._counting is None:
             if self._backlog.waiting().rows < 0:
                 self._count_what_was_drained()
+            self._workers = self._upkeep.start(self._pause_secs, self._ageing)
             self._counting = self._counting_job.start()
         is_due = not self._trigger.secs_until_due()
         if self._flushing is None and is_due:
             self._flushing = self._flushing_job.start()
-        for query in filter(None, (self._counting, self._flushing)):
+        for query in filter(None, (self._counting, self._flushing, *self._workers)):
             self._end_with(query)
 
         seen = self._backlog.landed(), self._backlog.waiting()
@@ -120,5 +130,5 @@ class _LiveShipper(Supervisor):
         # Stopping a query cancels its jobs, so the flush in hand is awaited first.
         while self._trigger.flushing.locked():
             time.sleep(self._pause_secs)
-        for query in filter(None, (self._flushing, self._counting)):
+        for query in filter(None, (self._flushing, self._counting, *self._workers)):
             query.stop()

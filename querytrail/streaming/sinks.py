@@ -19,6 +19,7 @@ from querytrail.sources.http import RECORD_SCHEMA, ROUTE_TYPES, TARGET_COLUMNS,
 from querytrail.sources.layout import Layout
 from querytrail.sources.partitions import sql_string
 from querytrail.sources.stored_table import Batch, StoredTable
+from querytrail.streaming.upkeep import Upkeep
 
 logger = logging.getLogger(__name__)
 
@@ -42,9 +43,10 @@ class ColumnarSink:
     That is ``<folder>/<database>/<table>``, or without a folder the catalog table of that name.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None):
+    def __init__(self, spark: SparkSession, folder: str | None, upkeep: Upkeep | None = None):
         self._spark = spark
         self._folder = folder
+        self._upkeep = upkeep or Upkeep(spark)
         self._archives: dict[tuple[str, ...], Archive] = {}
 
     def archive(self, settings: Settings = Settings()) -> Archive:
@@ -63,10 +65,14 @@ class ColumnarSink:
                 unvisited += [(*names, unquote(name.replace("+", "%"))) for name in below]
         return found
 
+    def known_archives(self) -> list[Archive]:
+        """``archives``, or without a folder the catalog tables that this sink has opened."""
+        return list((self.archives() if self._folder else self._archives).values())
+
     def send(self, events: DataFrame, batch: Batch, settings: Settings) -> None:
         archive = self.archive(settings)
         archive.append_events(events, batch, settings.compression, settings.batch_max)
-        archive.compact(settings.batch_max)
+        self._upkeep.merge_archive(archive, settings.batch_max)
 
     def holds(self, batch: Batch, settings: Settings) -> bool:
         return self.archive(settings).holds(batch)
@@ -107,7 +113,8 @@ class OwnArchivesSink(ColumnarSink):
         telling = names if self._folder else map(F.lower, names[1:])
         key = F.sha2(F.concat_ws("/", *map(F.hex, telling)), 256)
         routes = events.select("compression", *names).distinct()
-        write = _FleetWrite(events.withColumn("target", key), batch, settings.batch_max)
+        keyed = events.withColumn("target", key)
+        write = _FleetWrite(keyed, batch, settings.batch_max, self._upkeep)
         for codec, target, own in routes.select("compression", key, F.struct(names)).collect():
             try:
                 write.include(target, self.archive_at(own), codec)
@@ -122,12 +129,13 @@ class OwnArchivesSink(ColumnarSink):
 class _FleetWrite:
     """One batch on its way into many archives. Each ``target`` takes all its events or none."""
 
-    def __init__(self, events: DataFrame, batch: Batch, max_file_events: int):
+    def __init__(self, events: DataFrame, batch: Batch, max_file_events: int, upkeep: Upkeep):
         self.failures: dict[str, Exception] = {}
         self._spark = events.sparkSession
         self._events = events
         self._batch = batch
         self._max_file_events = max_file_events
+        self._upkeep = upkeep
         self._archives: dict[str, tuple[Archive, Layout]] = {}
         self._writes: dict[tuple[int, Layout], set[str]] = defaultdict(set)
 
@@ -187,7 +195,7 @@ class _FleetWrite:
                 raise
             self.failures[target] = failure
         else:
-            archive.compact(self._max_file_events)
+            self._upkeep.merge_archive(archive, self._max_file_events)
 
 
 class HttpSink:
