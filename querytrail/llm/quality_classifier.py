@@ -24,6 +24,8 @@ from querytrail.sources.files import checkpoint, create_text, distribute_library
 _MOMENTUM, _MEMORY = 0.9, 0.99
 # A small shard is gone through no more often than this in one round.
 _PASSES_PER_ROUND = 5
+# The thresholds that are compared meet in one task.
+_MOST_STEPS = 100_000
 
 _SCORE = pa.schema({"score": pa.float64()})
 
@@ -85,6 +87,43 @@ def score_quality(docs: DataFrame, network: ByteNetwork) -> DataFrame:
     return map_texts(docs, lambda texts: {"score": network.probabilities(texts)}, _SCORE)
 
 
+def compare_thresholds(
+    scored: DataFrame, labels: DataFrame, label: str = "quality", steps: int = 100
+) -> DataFrame:
+    """What keeping ``score >= threshold`` would do, for ``steps`` + 1 thresholds from 0 to 1.
+
+    ``documents`` and ``n_bytes`` are what stays of the whole corpus. ``precision`` and ``recall``
+    are for the label 1, so pass labels that were held out; each is null if its divisor is 0.
+    Labels are read as in fitting, and an id with both counts for each in proportion. Rows with no
+    score from 0 to 1 are never kept, repeated rows count each time, and no rows give zeros.
+    """
+    if not 1 <= steps <= _MOST_STEPS:
+        raise ValueError(f"steps must lie between 1 and {_MOST_STEPS}")
+    score = F.when(F.col("score").between(0, 1), F.col("score"))
+    nearest = F.round(score * steps).cast("long")
+    step = F.coalesce(nearest - (score < nearest / steps).cast("long"), F.lit(-1)).alias("step")
+    sizes = F.count("*").alias("documents"), F.sum(F.length(text_bytes())).alias("n_bytes")
+    per_id = scored.groupBy("doc_id", step).agg(*sizes)
+    judged = per_id.join(_targets(labels, label), "doc_id", "left").withColumns(
+        {"good": F.expr("documents * target"), "bad": F.expr("documents * (1 - target)")}
+    )
+    every_step = scored.sparkSession.range(steps + 1).toDF("step")
+    sums = ["documents", "n_bytes", "good", "bad"]
+    histogram = judged.unionByName(every_step, allowMissingColumns=True).groupBy("step")
+    histogram = histogram.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in sums])
+
+    everything = Window.partitionBy(F.lit(0))
+    kept = [F.sum(name).over(everything.orderBy(F.desc("step"))).alias(name) for name in sums]
+    totals = histogram.select("step", *kept, F.sum("good").over(everything).alias("all_good"))
+    return totals.where("step >= 0").select(
+        (F.col("step") / steps).alias("threshold"),
+        "documents",
+        "n_bytes",
+        F.expr("try_divide(good, good + bad) AS precision"),
+        F.expr("try_divide(good, all_good) AS recall"),
+    )
+
+
 def save_classifier(spark: SparkSession, network: ByteNetwork, path: str) -> None:
     """Keep a fitted network in a new file, so that later deliveries are scored exactly alike."""
     if not create_text(spark, path, json.dumps({"weights": network.weights.tolist()})):
@@ -99,18 +138,22 @@ def load_classifier(spark: SparkSession, path: str) -> ByteNetwork:
     return ByteNetwork(weights)
 
 
+def _targets(labels: DataFrame, label: str) -> DataFrame:
+    """The mean ``target`` of each id's valid labels."""
+    marks = labels.select("doc_id", F.col(label).cast("double").alias("target"))
+    return marks.where("target IN (0, 1)").groupBy("doc_id").agg(F.avg("target").alias("target"))
+
+
 def _sharded_sample(
     docs: DataFrame, labels: DataFrame, label: str, training: Training
 ) -> DataFrame:
     """The labelled texts with the least hashes. Only their ids and hashes compete for a place."""
     texts = docs.select("doc_id", text_bytes().alias("text")).withColumn("draw", F.xxhash64("text"))
-    marks = labels.select("doc_id", F.col(label).cast("double").alias("target"))
-    targets = marks.where("target IN (0, 1)").groupBy("doc_id").agg(F.avg("target").alias("target"))
     own_text = F.min(F.struct("draw", F.length("text").alias("size")))
     drawn = (
         texts.groupBy("doc_id")
         .agg(own_text.alias("own"))
-        .join(targets, "doc_id")
+        .join(_targets(labels, label), "doc_id")
         .groupBy("own.draw", "own.size")
         .agg(F.min("doc_id").alias("doc_id"), F.round(F.avg("target"), 6).alias("target"))
         .orderBy("draw", "size")

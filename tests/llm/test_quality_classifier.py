@@ -156,3 +156,26 @@ def test_a_saved_network_comes_back_exactly_and_is_never_overwritten(spark, tmp_
     (tmp_path / "other.json").write_text('{"weights": [1.0]}')
     with pytest.raises(ValueError, match="another shape"):
         quality_classifier.load_classifier(spark, str(tmp_path / "other.json"))
+
+
+def test_thresholds_are_compared_as_plain_filtering_would(spark):
+    scores = [n / 100 for n in range(101)] + [math.nextafter(0.3, 0), None, math.nan, 7.0, 0.5, 0.5]
+    ids = [*range(105), 104, None]
+    texts = [ODD_TEXTS[n % len(ODD_TEXTS)] for n in range(len(ids))]
+    targets = {n: int(n % 3 > 0 and n > 20) for n in range(0, 104, 2)} | {104: 0.5}
+    marks = [*list(targets.items())[:-1], (104, 0), (104, 1), (1, None), (3, 2), (None, 1)]
+    labels = columns_of(spark, doc_id=[n for n, _ in marks], quality=[own for _, own in marks])
+    scored = columns_of(spark, doc_id=ids, text=texts, score=scores, step=ids, target=ids)
+    rows = [(own, len((text or "").encode()), n) for own, text, n in zip(scores, texts, ids)]
+    all_good = sum(targets.get(n, 0) for n in ids)
+
+    report = sorted(quality_classifier.compare_thresholds(scored, labels).collect())
+    assert [row.threshold for row in report] == scores[:101]
+    for threshold, *found in report:
+        kept = [(size, n) for own, size, n in rows if own is not None and threshold <= own <= 1]
+        judged = [targets[n] for _, n in kept if n in targets]
+        shares = [sum(judged) / len(judged), sum(judged) / all_good]
+        assert found == pytest.approx([len(kept), sum(size for size, _ in kept), *shares])
+
+    nothing = quality_classifier.compare_thresholds(scored.limit(0), labels, steps=1)
+    assert sorted(nothing.collect()) == [(0, 0, 0, None, None), (1, 0, 0, None, None)]
