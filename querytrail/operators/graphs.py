@@ -7,13 +7,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.operators.joins import lookup
-from querytrail.sources.files import materialize, scratch_folder
+from querytrail.sources.files import discard, materialize, scratch_folder
 
 
-def _stored(rows: DataFrame) -> DataFrame:
-    """A written table has a real size. A checkpoint would inherit the product of the sizes that
-    were joined, a number whose digits double with every step until planning stalls on it."""
-    return materialize(rows, f"{scratch_folder(rows.sparkSession, 'graph')}/rows")
+class _Steps:
+    """The successive states of one table. Once a state is written, the one before it is deleted.
+
+    A written table has a real size. A checkpoint would inherit the product of the sizes that
+    were joined, a number whose digits double with every step until planning stalls on it.
+    """
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Write the next state, and read it back."""
+        earlier, self._folder = self._folder, scratch_folder(rows.sparkSession, "graph")
+        stored = materialize(rows, f"{self._folder}/rows")
+        if earlier:
+            discard(rows.sparkSession, earlier)
+        return stored
 
 
 def follow_to_roots(parents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -22,7 +35,8 @@ def follow_to_roots(parents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Every step replaces a node's furthest known ancestor by that ancestor's, and nodes that
     have reached their root stay out of later joins.
     """
-    links = _stored(
+    steps = _Steps()
+    links = steps.store(
         parents.withColumns({"root": F.col("parent"), "depth": F.lit(1), "done": F.lit(False)})
     )
     while not (unfinished := links.where("NOT done")).isEmpty():
@@ -36,7 +50,7 @@ def follow_to_roots(parents: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
                 "done": F.coalesce("next.done", F.lit(True)),
             }
         )
-        links = _stored(links.where("done").unionByName(advanced.drop("next")))
+        links = steps.store(links.where("done").unionByName(advanced.drop("next")))
     return links.drop("done")
 
 
@@ -47,21 +61,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     node under its least smaller neighbour and collapses the resulting trees, so the number of
     nodes that still have edges halves at least every second step.
     """
-    merges = []
-    remaining = _stored(edges.select("low", "high"))
+    merges, contractions, labelling = [], _Steps(), _Steps()
+    remaining = contractions.store(edges.select("low", "high"))
     while not merges or not remaining.isEmpty():
         parents = remaining.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("parent"))
         roots = follow_to_roots(parents).select("node", "root")
         merges.append(roots)
         contracted = _renamed(_renamed(remaining, "low", roots), "high", roots).where("low != high")
-        remaining = _stored(
+        remaining = contractions.store(
             contracted.select(
                 F.least("low", "high").alias("low"), F.greatest("low", "high").alias("high")
             ).distinct()
         )
 
     def apply_merge(labels: DataFrame, later: DataFrame) -> DataFrame:
-        return _stored(_renamed(labels, "root", later).unionByName(later))
+        return labelling.store(_renamed(labels, "root", later).unionByName(later))
 
     return reduce(apply_merge, merges).select("node", F.col("root").alias("component"))
 
@@ -81,8 +95,8 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     """
     pair = ["upstream", "downstream"]
     direct = edges.where("upstream != downstream").select(*pair).distinct()
-    paths = _stored(direct.withColumn("hops", F.lit(1)))
-    reach = 1
+    steps, reach = _Steps(), 1
+    paths = steps.store(direct.withColumn("hops", F.lit(1)))
     while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
         arriving = longest.select("upstream", F.col("downstream").alias("via"))
         leaving = paths.withColumnRenamed("upstream", "via")
@@ -92,6 +106,6 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
             .select(*pair, (F.col("hops") + reach).alias("hops"))
         )
         shortest = paths.unionByName(extended).groupBy(*pair).agg(F.min("hops").alias("hops"))
-        paths = _stored(shortest)
+        paths = steps.store(shortest)
         reach *= 2
     return paths

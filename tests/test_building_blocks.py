@@ -11,6 +11,7 @@ from querytrail.operators import graphs, joins, split_window
 from querytrail.operators.intervals import MEETING, meetings
 from querytrail.operators.split_window import SplitWindow
 from querytrail.session import spread_over_cores
+from querytrail.sources import files
 from tests.builders import as_dicts, columns_of, values
 
 
@@ -110,6 +111,15 @@ def test_a_long_chain_is_followed_to_its_root(spark):
     assert sorted(found) == [(node, 0, node) for node in range(1, 70)]
 
 
+def test_only_the_last_step_stays_on_disk(spark):
+    def stored_steps():
+        names = files.list_names(spark, files.shared_folder(spark))
+        return sum(name.startswith("graph-") for name in names)
+
+    before, chain = stored_steps(), columns_of(spark, upstream=[0, 1, 2], downstream=[1, 2, 3])
+    assert graphs.shortest_paths(chain).count() == 6 and stored_steps() == before + 1
+
+
 def distances(edges, start):
     hops, frontier = {start: 0}, [start]
     for node in frontier:
