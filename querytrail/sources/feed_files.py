@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
+from io import IOBase
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -35,7 +36,7 @@ def require_feed_files(rows: DataFrame, uris: Sequence[str] | None = None) -> No
     if uris is None:
         uris = [row[0] for row in rows.select(FEED_FILE).distinct().collect()]
     if len(uris) <= FOOTERS_ON_DRIVER or not _is_open_to_tasks(uris[0]):
-        opened = ((uri, files.FileReader(spark, unquote(uri))) for uri in uris)
+        opened = ((uri, files.open_file(spark, unquote(uri))) for uri in uris)
         problems = (_problem(uri, file, file_format) for uri, file in opened)
     else:
         files.distribute_library(spark)
@@ -64,7 +65,7 @@ def _first_problem(batches: Iterable[pa.RecordBatch], file_format: str) -> Itera
             return
 
 
-def _problem(uri: str, file: files.FileReader | pa.NativeFile, file_format: str) -> str:
+def _problem(uri: str, file: IOBase | pa.NativeFile, file_format: str) -> str:
     with file:
         schema = pq.read_schema(file) if file_format == "parquet" else orc.ORCFile(file).schema
     types = dict(zip(schema.names, schema.types))

@@ -125,9 +125,13 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-class FileReader(io.RawIOBase):
+def open_file(spark: SparkSession, path: str) -> io.IOBase:
     """Random access from the driver to a file, for reading a little of it, such as its footer."""
+    mounted = _mounted(spark, path)
+    return mounted.open("rb") if mounted else _HadoopReader(spark, path)
 
+
+class _HadoopReader(io.RawIOBase):
     def __init__(self, spark: SparkSession, path: str):
         file_system, location = _locate(spark, path)
         self._size = file_system.getFileStatus(location).getLen()

@@ -106,6 +106,7 @@ class Delivery:
         self._shed = shed
         self._flush_limit = flush_limit
         self._stop_on_failure = stop_on_failure
+        self._expects_rejects = False
 
     @property
     def archive(self) -> Archive:
@@ -197,13 +198,22 @@ class Delivery:
         if self._shed:
             rows = kept.enter_context(cached(self.intake.shed(rows, batch)))
 
+        census, set_aside = run_together(
+            self.spark,
+            lambda: self._archive_directly(rows, batch, settings),
+            lambda: self._stage_expected_rejects(rows, batch, kept),
+        )
+        self._expects_rejects = bool(census and census.rejected)
+
         writes = []
-        if not (census := self._archive_directly(rows, batch, settings)):
+        if not census:
             census = Census.of(rows)
             require_feed_files(rows, census.feed_files)
             events, routes = self._outgoing(rows), census.routes
             writes.append(lambda: self._deliver(events, routes, batch, settings, "delivered"))
-        if census.rejected:
+        if set_aside:
+            self.quarantine.commit(set_aside, batch=batch, label=batch.key)
+        elif census.rejected:
             writes.append(lambda: self.quarantine.append(self._rejected(rows), batch))
         if self._shed:
             writes.append(lambda: self.intake.record(rows, batch))
@@ -255,6 +265,26 @@ class Delivery:
         self.upkeep.merge_archive(archive, settings.batch_max)
         return census
 
+    def _stage_expected_rejects(self, rows: DataFrame, batch: Batch, kept: ExitStack) -> list[str]:
+        """If the last flush had rejected rows, stage this one's before they have been counted.
+
+        So a feed that is always a little dirty does not wait for one write after the other.
+        """
+        if not self._expects_rejects or self.quarantine.holds(batch):
+            return []
+        try:
+            staged = self.quarantine.stage(self._rejected(rows))
+        except Exception as failure:
+            logger.warning("the rejects of batch %s are tried once more: %s", batch.key, failure)
+            return []
+
+        @kept.callback
+        def discard_unless_committed() -> None:
+            if not self.quarantine.holds(batch):
+                self.quarantine.discard(staged)
+
+        return staged
+
     def _outgoing(self, rows: DataFrame) -> DataFrame:
         events = conform.accepted_events(rows.where(F.col("fate") == OUTGOING))
         events = enrich_events(events) if self._enrich else events

@@ -19,7 +19,7 @@ from querytrail.streaming.delivery import Delivery, ship
 from querytrail.streaming.fleet import FleetDelivery
 from querytrail.streaming.rolling import RollingFeed
 from querytrail.streaming.sinks import RefusingSink
-from tests.builders import NOON, arrow_table, feed_row, frame, land, values
+from tests.builders import NOON, arrow_table, feed_of, feed_row, frame, land, values
 from tests.faults import dying_before_commit
 
 HOURLY = Settings(enabled=True, batch_max=3, flush_interval_ms=3_600_000)
@@ -56,6 +56,12 @@ def settle(running, service, **wanted):
     assert not running.awaitTermination(0.5) and is_reached()
 
 
+def own_threads():
+    """The threads but for py4j's connections, of which a JVM garbage collection opens one more."""
+    modules = {own: getattr(own._target, "__module__", "") for own in threading.enumerate()}
+    return {own for own, module in modules.items() if not module.startswith("py4j")}
+
+
 @contextmanager
 def counting_jobs(spark):
     """The ids of the Spark jobs that the block has started, once it has ended."""
@@ -77,7 +83,7 @@ def test_a_full_batch_goes_at_once_and_the_rest_waits_for_the_interval(spark, fe
         settle(running, operator, queue_depth=2, events_archived=0, last_flush_utime=0)
         arrive(feed, 3)
         settle(running, operator, queue_depth=0, events_archived=3)
-        threads = threading.active_count()
+        threads, runs = own_threads(), {query.runId for query in spark.streams.active}
 
         arrive(feed, 4, 5)
         settle(running, operator, queue_depth=2, events_captured=5)
@@ -91,7 +97,7 @@ def test_a_full_batch_goes_at_once_and_the_rest_waits_for_the_interval(spark, fe
         operator.settings.set(flush_interval_ms=3_600_000)
         arrive(feed, 7)
         settle(running, operator, queue_depth=1)
-        assert threading.active_count() <= threads
+        assert own_threads() <= threads and {query.runId for query in spark.streams.active} == runs
     assert values(operator.ledger.read(), "fed") == [1, 2, 5] and not spark.streams.active
     shipper.drain()
     assert values(operator.archive.read(), "event_time") == [NOON + seq for seq in range(1, 8)]
@@ -168,6 +174,34 @@ def test_a_flush_to_the_archive_is_a_single_job(spark, feed, target):
     assert len(jobs) == 1 and service.status().events_archived == 1_000
 
 
+def test_expected_rejects_are_written_beside_the_events_and_kept_exactly_once(spark, target):
+    service = Delivery(spark, target, Settings(enabled=True))
+
+    def flush(number, *ports):
+        rows = feed_of(spark, [feed_row(number, port=port) for port in ports])
+        with counting_jobs(spark) as jobs:
+            service.flush(rows, Batch("test", number))
+        return len(jobs)
+
+    flush(0, 1, -1)
+    with dying_before_commit("quarantine"):
+        flush(1, 1, -1)
+    assert not service.quarantine.leftover_folders()
+    flush(1, 1, -1)
+    flush(2, 1, -1)
+    with patch.object(service.quarantine, "append", side_effect=AssertionError("written late")):
+        assert [flush(3, 1, -1), flush(4, 1), flush(5, 1)] == [2, 2, 1]
+    assert values(service.quarantine.read(), "seq") == [0, 1, 2, 3]
+    assert service.archive.read().count() == 6 and not service.quarantine.leftover_folders()
+
+
+def test_a_footer_is_also_read_where_only_hadoop_can_open_it(spark, feed, monkeypatch):
+    pq.write_table(arrow_table("statement_feed", [feed_row(1)]).drop_columns("port"), feed / "a")
+    monkeypatch.setattr(files, "_mounted", lambda spark, path: None)
+    with pytest.raises(ValueError, match="missing column: port"):
+        feed_files.require_feed_files(ingest_events(spark, str(feed)))
+
+
 def test_the_footers_of_many_files_take_no_job_each(spark, feed):
     arrive(feed, 1)
     rows = ingest_events(spark, str(feed))
