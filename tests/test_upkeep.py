@@ -8,14 +8,15 @@ import pytest
 from querytrail.functions.clock import DAY, HOUR, moment_of
 from querytrail.operators.maintenance import young_partitions
 from querytrail.settings import Settings
-from querytrail.sources import stored_table
+from querytrail.sources import catalog, stored_table
 from querytrail.sources.archive import Archive
 from querytrail.sources.layout import Layout
 from querytrail.sources.stored_table import Batch
 from querytrail.sources.tables import ingest_events
 from querytrail.streaming import upkeep
 from querytrail.streaming.delivery import Delivery
-from tests.builders import NOON, event_row, events_of, feed_of, feed_row, land, values
+from querytrail.streaming.fleet import FleetDelivery
+from tests.builders import NOON, event_row, events_of, feed_of, feed_row, frame, land, values
 
 PROMPTLY = Settings(enabled=True, batch_max=1)
 PATIENCE_SECS = 120
@@ -122,6 +123,25 @@ def test_a_shipper_frees_the_space_of_what_it_ages(service, shipper, deliver, cl
     assert archive.folders_on_disk() == list(archive.folders())
 
 
+def test_a_fleet_ages_the_named_table_that_it_flushes_to(spark, tmp_path, clock):
+    database, name = catalog.create_scratch_archive(spark, grace_secs=0)
+    rows = [feed_row(days, query_start_utime=NOON - days * DAY) for days in (0, 5, 89)]
+    land(tmp_path / "feed", "statement_feed", rows)
+    settings = Settings(enabled=True, sink_database=database)
+    target, changes = str(tmp_path / "target"), frame(spark, "setting_changes", [])
+    fleet = FleetDelivery(
+        spark, target, settings, lambda: changes, catalog=True, clock=lambda: clock.now
+    )
+    feed = ingest_events(spark, str(tmp_path / "feed"), streaming=True)
+    with fleet.job(feed).start(age_every_secs=3_600) as running:
+        running.processAllAvailable()
+        clock.now += DAY
+        running.processAllAvailable()
+    assert values(spark.table(name), "event_time") == [NOON - 5 * DAY, NOON]
+    assert sorted(fleet.archive.folders().values()) == ["lz4", "zstd level 8"]
+    assert not fleet.archive.leftover_folders()
+
+
 def test_nothing_is_aged_unless_asked_for(service, shipper):
     store_days_ago(service.archive, 500)
     with shipper.start() as running:
