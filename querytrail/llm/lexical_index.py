@@ -17,7 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from querytrail.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, run_bounds
+from querytrail.llm.arrays import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    list_array,
+    ranges,
+    run_bounds,
+)
 from querytrail.llm.frames import text_bytes
 from querytrail.sources import files
 
@@ -46,19 +53,34 @@ _ROWS = pa.schema(
     }
 )
 
+# Most lists are so short that a stored row would cost far more than its postings. So one row holds
+# many back to back: terms, documents and counts, and the lengths that tell them apart.
+_LISTS_PER_BUNDLE = 128
+_BUNDLE = ["terms", "term_lengths", "list_lengths", "all_documents", "all_counts"]
+_STORED = pa.schema([*_ROWS, *[(name, pa.binary()) for name in _BUNDLE]])
+_NUMBER = np.dtype("<i4")
+
 
 @dataclass(frozen=True)
 class LexicalIndex:
     """A stored index, with the number of its documents and of all their terms, repeats included."""
 
-    rows: DataFrame
+    stored: DataFrame
     n_documents: int
     n_terms: int
 
+    @property
+    def rows(self) -> DataFrame:
+        """One row for each segment and term, and one without a term for each segment."""
+        return self._rows_of(None)
+
     def restricted_to(self, terms: DataFrame) -> DataFrame:
         """The rows that a search needs for a bounded set of distinct values of ``term``."""
-        postings = self.rows.join(F.broadcast(terms), "term", "left_semi")
-        return postings.unionByName(self.rows.where("term IS NULL"))
+        return self._rows_of(terms.toArrow()["term"].combine_chunks().cast(pa.binary()))
+
+    def _rows_of(self, wanted: pa.Array | None) -> DataFrame:
+        files.distribute_library(self.stored.sparkSession)
+        return self.stored.mapInArrow(partial(_unbundled, wanted=wanted), from_arrow_schema(_ROWS))
 
 
 def terms_of(text: Column) -> Column:
@@ -81,8 +103,8 @@ def build_index(
     folder = folder or f"{files.scratch_folder(spark, 'index')}/rows"
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text")).dropna()
     invert = partial(_inverted_segments, segment_bytes=segment_bytes)
-    writer = texts.mapInArrow(invert, from_arrow_schema(_ROWS)).write.option("compression", "zstd")
-    writer.option("parquet.enable.dictionary#term", "false").parquet(folder)
+    writer = texts.mapInArrow(invert, from_arrow_schema(_STORED)).write
+    writer.option("parquet.enable.dictionary", "false").parquet(folder, compression="zstd")
     return open_index(spark, folder)
 
 
@@ -94,7 +116,7 @@ def open_index(spark: SparkSession, folder: str, *more_folders: str) -> LexicalI
     sizes = F.count("*"), F.sum("length"), F.max("segment") + 1
     parts, totals = [], (0, 0, 0)
     for path in (folder, *more_folders):
-        rows = spark.read.schema(from_arrow_schema(_ROWS)).parquet(path)
+        rows = spark.read.schema(from_arrow_schema(_STORED)).parquet(path)
         lengths = rows.where("term IS NULL").select("segment", F.explode("counts").alias("length"))
         *_, first_segment = totals
         parts.append(rows.withColumn("segment", F.col("segment") + first_segment))
@@ -150,16 +172,52 @@ def _invert(
     repeats = run_bounds(mentions)
     postings = mentions[repeats[:-1]]
     lists = run_bounds(postings >> 32)
-
-    def rows(count: int, **columns) -> pa.RecordBatch:
-        blank = {field.name: pa.nulls(count, field.type) for field in _ROWS}
-        filled = blank | columns | {"segment": np.full(count, segment)}
-        return pa.RecordBatch.from_pydict(filled, _ROWS)
-
-    yield rows(1, counts=[lengths.astype(np.int32)], doc_ids=[doc_ids])
-    yield rows(
-        len(encoded.dictionary),
-        term=encoded.dictionary,
-        documents=list_array(postings.astype(np.int32), lists),
-        counts=list_array(np.diff(repeats).astype(np.int32), lists),
+    yield _batch(_STORED, [segment], counts=[lengths.astype(np.int32)], doc_ids=[doc_ids])
+
+    letters, words = flat_bytes(encoded.dictionary)
+    cuts = np.append(np.arange(0, len(words) - 1, _LISTS_PER_BUNDLE), len(words) - 1)
+    yield _batch(
+        _STORED,
+        np.full(len(cuts) - 1, segment),
+        terms=binary_array(letters, words[cuts]),
+        term_lengths=_as_bytes(np.diff(words), cuts),
+        list_lengths=_as_bytes(np.diff(lists), cuts),
+        all_documents=_as_bytes(postings, lists[cuts]),
+        all_counts=_as_bytes(np.diff(repeats), lists[cuts]),
     )
+
+
+def _batch(schema: pa.Schema, segment: list | np.ndarray, **columns) -> pa.RecordBatch:
+    blank = {field.name: pa.nulls(len(segment), field.type) for field in schema}
+    return pa.RecordBatch.from_pydict(blank | columns | {"segment": segment}, schema)
+
+
+def _as_bytes(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return binary_array(numbers.astype(_NUMBER).view(np.uint8), bounds * _NUMBER.itemsize)
+
+
+def _unbundled(
+    batches: Iterable[pa.RecordBatch], wanted: pa.Array | None
+) -> Iterator[pa.RecordBatch]:
+    """The rows of the wanted terms or of all, and the rows without a term."""
+
+    def is_wanted(terms: pa.Array) -> pa.Array:
+        return terms.is_valid() if wanted is None else pc.is_in(terms, wanted)
+
+    for batch in filter(len, batches):
+        single = batch.select(_ROWS.names).filter(batch["terms"].is_null()).cast(_ROWS)
+        yield single.filter(pc.or_(single["term"].is_null(), is_wanted(single["term"])))
+
+        (letters, _), *numbers = [flat_bytes(batch[name].fill_null(b"")) for name in _BUNDLE]
+        lengths, sizes, documents, counts = [data.view(_NUMBER) for data, _ in numbers]
+        terms = binary_array(letters, bounds_of(lengths))
+        chosen = np.flatnonzero(is_wanted(terms))
+        bundles = np.searchsorted(numbers[0][1], chosen * _NUMBER.itemsize, "right") - 1
+        places, lists = ranges(bounds_of(sizes)[chosen], sizes[chosen]), bounds_of(sizes[chosen])
+        yield _batch(
+            _ROWS,
+            batch["segment"].to_numpy()[bundles],
+            term=terms.take(chosen),
+            documents=list_array(documents[places], lists),
+            counts=list_array(counts[places], lists),
+        )

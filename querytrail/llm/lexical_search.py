@@ -1,8 +1,8 @@
 """Rank a whole corpus for many queries by BM25, in integer arithmetic and exactly.
 
 The queries are taken in blocks of bounded size. A block is broadcast, the posting lists of its
-terms are picked out of the index, and each task searches its segments a term at a time. The k-th
-best score that a task has found so far carries over to its next segment, where it stops the
+terms are picked out of the index, and each task searches runs of its segments a term at a time.
+The k-th best score that a task has found so far carries over to its next run, where it stops the
 creation of accumulators all the sooner. Only k rows per query leave a task.
 """
 
@@ -32,6 +32,11 @@ BLOCK_BYTES = 16 << 20
 # What a query's term takes up in a block beside its own bytes.
 _TERM_BYTES = 32
 
+# Every step of a query has a fixed cost, so segments are searched together up to so many bytes.
+_RUN_BYTES = 24 << 20
+# A task takes about so many bytes of compressed posting lists.
+_TASK_BYTES = 16 << 20
+
 
 @dataclass(frozen=True)
 class Scoring:
@@ -113,7 +118,8 @@ def _search_block(
     block = spark.sparkContext.broadcast(_weighted_block(index, wanted, rows, scoring))
 
     # The work follows the queries, not these few bytes, so Spark must not merge the tasks.
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    tasks = max(2 * cores, files.size_of(spark, folder) // _TASK_BYTES)
     segments = rows.repartition(tasks, "segment").sortWithinPartitions("segment")
     found = segments.mapInArrow(lambda batches: _best_hits(batches, block.value, k), schema)
     rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "doc_id"))
@@ -144,8 +150,8 @@ def _best_hits(
 ) -> Iterator[pa.RecordBatch]:
     """The k best documents for each query among one task's segments."""
     best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(block.terms)
-    for segment in _segments(batches):
-        doc_ids, postings = _scored_postings(segment, block)
+    for run in _runs(_segments(batches)):
+        doc_ids, postings = _scored_postings(run, block)
         for query, terms in enumerate(block.terms):
             ids, scores = best[query]
             bar = int(scores[-1]) if len(scores) == k else 1
@@ -167,18 +173,36 @@ def _segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield from (table[start:end] for start, end in zip(bounds, bounds[1:]))
 
 
-def _scored_postings(segment: pa.Table, block: _Block) -> tuple[np.ndarray, dict[bytes, Postings]]:
-    """A segment's document ids, and for each term what it adds to the documents that hold it."""
-    header = segment.filter(segment["term"].is_null())
-    lists = segment.filter(segment["term"].is_valid())
-    lengths, _ = flat_lists(header["counts"])
+def _runs(segments: Iterable[pa.Table]) -> Iterator[pa.Table]:
+    """Consecutive segments, closed by the one that brings them to ``_RUN_BYTES``."""
+    held, size = [], 0
+    for segment in segments:
+        held.append(segment)
+        if (size := size + segment.nbytes) >= _RUN_BYTES:
+            yield pa.concat_tables(held)
+            held, size = [], 0
+    if held:
+        yield pa.concat_tables(held)
+
+
+def _scored_postings(run: pa.Table, block: _Block) -> tuple[np.ndarray, dict[bytes, Postings]]:
+    """A run's document ids, and for each term what it adds to the documents that hold it."""
+    header, lists = run.filter(run["term"].is_null()), run.filter(run["term"].is_valid())
+    lengths, n_documents = flat_lists(header["counts"])
     dampings = block.scoring.dampings(lengths, block.n_documents, block.n_terms)
-    terms = lists["term"].to_pylist()
+    encoded = lists["term"].combine_chunks().dictionary_encode()
+    terms, codes = encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+    order = codes.argsort(kind="stable")
+    lists = lists.take(order)
+
+    # Documents are numbered through the run, so a term's lists join up in ascending order.
     documents, sizes = flat_lists(lists["documents"])
+    segments = header["segment"].to_numpy().searchsorted(lists["segment"].to_numpy())
+    documents = documents + np.repeat(bounds_of(n_documents).astype(np.int32)[segments], sizes)
+    bounds = bounds_of(sizes)[run_bounds(codes[order])]
     counts = flat_lists(lists["counts"])[0].astype(np.int64)
-    weights = np.repeat(np.array([block.weights[term] for term in terms], np.int64), sizes)
-    gains = weights * (10**9 * counts // (1000 * counts + dampings[documents]))
-    bounds = bounds_of(sizes)
+    gains = 10**9 * counts // (1000 * counts + dampings[documents])
+    gains *= np.repeat(np.array([block.weights[term] for term in terms], np.int64), np.diff(bounds))
     highest = np.maximum.reduceat(gains, bounds[:-1]).tolist()
     return flat_lists(header["doc_ids"])[0], {
         term: Postings(documents[start:end], gains[start:end], bound)

@@ -4,13 +4,15 @@ import math
 import random
 import re
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from querytrail.llm import jobs
+from querytrail.llm import jobs, lexical_search
 from querytrail.llm.accumulators import Postings, contenders
 from querytrail.llm.expected import BENCHMARK_MATCHES_SQL
 from querytrail.llm.lexical_index import TERM, build_index, open_index
@@ -135,3 +137,33 @@ def test_deliveries_that_are_indexed_apart_rank_like_one_corpus(spark, tmp_path)
     queries = columns_of(spark, query_id=[1, 2, 3], text=texts[3:30:9])
     found = Counter(map(tuple, search(index, queries, k=5).collect()))
     assert found == score_everything(docs.collect(), queries.collect(), 5) and len(found) == 15
+
+
+def test_rare_terms_share_stored_rows_and_all_stay_in_the_index(spark, tmp_path):
+    texts = [" ".join(f"w{doc}x{word}" for word in range(100)) for doc in range(50)]
+    index = build_index(documents(spark, texts).coalesce(1), str(tmp_path / "index"))
+    assert spark.read.parquet(str(tmp_path / "index")).count() < 100
+    found = index.rows.dropna(subset="term").collect()
+    assert sorted(bytes(row.term) for row in found) == sorted(terms(" ".join(texts)))
+
+
+def test_a_query_goes_through_many_small_segments_at_once(spark, monkeypatch):
+    texts = [f"common rare{number % 7}" + " filler" * (number % 5) for number in range(200)]
+    index = build_index(documents(spark, texts), segment_bytes=800)
+    scoring, sizes = lexical_search.Scoring(), (index.n_documents, index.n_terms)
+    weights = {b"rare3": scoring.weight(29, 200), b"common": scoring.weight(200, 200)}
+    block = lexical_search._Block(pa.array([1]), [list(weights)], weights, scoring, *sizes)
+    rows = index.restricted_to(columns_of(spark, term=list(weights))).sort("segment").toArrow()
+    expected = sorted(score_everything(enumerate(texts), [(1, "rare3 common")], 10))
+
+    def passes():
+        with patch.object(lexical_search, "contenders", wraps=contenders) as counted:
+            (hits,) = lexical_search._best_hits(rows.to_batches(), block, 10)
+        assert [(hit["doc_id"], hit["score"]) for hit in hits.to_pylist()] == [
+            own[2:] for own in expected
+        ]
+        return counted.call_count
+
+    assert passes() == 1
+    monkeypatch.setattr(lexical_search, "_RUN_BYTES", 1_000)
+    assert passes() > 1
