@@ -2,15 +2,14 @@
 
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from querytrail.functions.wire import with_json_line
+from querytrail.functions.wire import WIRE_SCHEMA, from_wire, with_json_line
 from querytrail.schema import STRING
 from querytrail.settings import HTTP, Settings
 from querytrail.sources import files, task_io
-from querytrail.sources.text_files import load_json_lines
 
 RECORD_SCHEMA = from_arrow_schema(task_io.RECORD_SCHEMA)
 
@@ -18,10 +17,6 @@ RECORD_SCHEMA = from_arrow_schema(task_io.RECORD_SCHEMA)
 TARGET_COLUMNS = ["transport", "address", "sink_database", "sink_table", "sink_user"]
 ROUTE_TYPES = dict.fromkeys(["batch_key", "server", *TARGET_COLUMNS], STRING)
 
-SPOOLED_REQUEST_KEY = (
-    r"regexp_extract(input_file_name(), '(\\w+)-\\d+\\.json\\.zst$') AS request_key"
-)
-
 
 def post_json_batches(
     events: DataFrame, settings: Settings, sender: task_io.Sender = task_io.send_over_http
@@ -49,12 +44,28 @@ def post_json_batches(
     return lines.sortWithinPartitions(1, 2).mapInArrow(poster, RECORD_SCHEMA)
 
 
+def spooled_bodies(spark: SparkSession, spool: task_io.SpoolSender) -> DataFrame:
+    """One (``request_key``, ``body``) row for each sending that a spool has kept.
+
+    A sending that a retried task has repeated counts once.
+    """
+    folders = [spool.folder] if files.exists(spark, spool.folder) else []
+    kept = spark.read.schema(from_arrow_schema(task_io.SPOOL_SCHEMA)).parquet(*folders)
+    sending = ["request_key", "attempt"]
+    # Repeats are rare, and looking for them among the keys spares the bodies a shuffle.
+    if not kept.groupBy(sending).count().where("count > 1").isEmpty():
+        kept = kept.repartition(*sending).dropDuplicates(sending)
+    return kept.select("request_key", F.col("body").cast("string"))
+
+
 def spooled_events(receipts: DataFrame, spool: task_io.SpoolSender) -> DataFrame:
     """The events that a spool took in, each with its request's key and URL.
 
-    A file without a receipt was written by a task attempt that got lost, and is left out.
+    A body without a receipt was written by a task attempt that got lost, and is left out.
     """
-    spark = receipts.sparkSession
-    folders = [spool.folder] if files.exists(spark, spool.folder) else []
-    events = load_json_lines(spark, folders, SPOOLED_REQUEST_KEY)
+    bodies = spooled_bodies(receipts.sparkSession, spool)
+    lines = bodies.select("request_key", F.explode(F.split("body", "\n")).alias("line"))
+    event = F.from_json("line", WIRE_SCHEMA, {"mode": "FAILFAST"})
+    parsed = lines.where("line != ''").withColumn("event", event)
+    events = parsed.selectExpr(*from_wire("event."), "request_key")
     return receipts.where("ok").select("request_key", "url").join(events, "request_key")

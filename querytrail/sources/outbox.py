@@ -11,7 +11,7 @@ from functools import partial
 from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -21,9 +21,8 @@ from querytrail.operators import conform
 from querytrail.operators.split_window import SplitWindow, row_count
 from querytrail.session import run_together
 from querytrail.settings import Settings
-from querytrail.sources import files, task_io
+from querytrail.sources import files, http, task_io
 from querytrail.sources.archive import open_quarantine
-from querytrail.sources.http import SPOOLED_REQUEST_KEY
 from querytrail.sources.stored_table import Batch, StoredTable
 
 # So many requests of one task are under way at once.
@@ -111,20 +110,21 @@ class Outbox:
         )
         unsent = self._records.read([task_io.UNSENT])
         waiting = unsent.selectExpr("request_key", "body", "0 AS copy")
-        bodies = waiting.union(kept.selectExpr("request_key", "body", "1")).groupBy("request_key")
+        bodies = waiting.union(kept.selectExpr("request_key", "body", "1"))
+        bodies = bodies.withColumn("body", F.transform(F.split("body", "\n"), _gist))
+        bodies = bodies.repartition("request_key").groupBy("request_key")
         bodies = bodies.agg(F.sum("copy").cast("int").alias("copies"), F.min("body").alias("body"))
-        lines = F.ifnull(F.slice(F.split("body", "\n"), 1, F.size("seqs")), F.array()).alias("line")
-        event = F.from_json("line", "event_time bigint, query string")
-        is_expired = F.expr("coalesce(line = '', outcome = 'pending')")
+        lines = F.ifnull(F.slice("body", 1, F.size("seqs")), F.array()).alias("line")
+        is_expired = F.expr("coalesce(NOT line.is_present, outcome = 'pending')")
         return (
-            requests.join(bodies, "request_key", "left")
+            requests.join(bodies.hint("merge"), "request_key", "left")
             .select("*", F.inline(F.arrays_zip(F.col("seqs").alias("seq"), lines)))
             .withColumn("outcome", F.when(is_expired, "expired").otherwise(F.col("outcome")))
             .select(
                 *[*_EVENT, "request_no", "attempts", "outcome", "last_error"],
                 F.zeroifnull("copies").alias("copies"),
-                F.timestamp_micros(event["event_time"]).alias("event_time"),
-                event["query"].alias("query"),
+                F.timestamp_micros("line.event_time").alias("event_time"),
+                F.col("line.query").alias("query"),
             )
         )
 
@@ -141,10 +141,13 @@ def numbered_requests(feed: DataFrame, batch: Batch, settings: Settings) -> Data
     placed = SplitWindow(["source_id"], ["seq"], like=feed).preceding(keys, ahead=row_count())
     accepted = conform.accepted_events(feed)
     events = conform.truncate_statements(accepted, settings.statement_max_bytes)
-    lines = with_json_line(events).select(*_EVENT, "line").dropDuplicates(_EVENT)
+    lines = with_json_line(events).select(*_EVENT, "line")
     request_no = (floor_div(F.col("ahead"), settings.batch_max) + 1).alias("request_no")
-    requests = lines.join(placed, _EVENT).groupBy("source_id", request_no)
-    requests = requests.agg(F.sort_array(F.collect_list(F.struct("seq", "line"))).alias("lines"))
+    # Spark takes any string for 20 bytes, and would broadcast gigabytes of lines as a small table.
+    requests = lines.hint("merge").join(placed, _EVENT).groupBy("source_id", request_no)
+    requests = requests.agg(F.sort_array(F.collect_set(F.struct("seq", "line"))).alias("lines"))
+    once = F.filter("lines", lambda own, at: ~own.seq.eqNullSafe(F.get("lines", at - 1).seq))
+    requests = requests.withColumn("lines", once)
     origin = F.md5(F.concat_ws("/", F.lit(batch.key), "source_id"))
     return requests.select(
         F.concat_ws("_", origin, "request_no").alias("request_key"),
@@ -157,8 +160,18 @@ def numbered_requests(feed: DataFrame, batch: Batch, settings: Settings) -> Data
 
 def spooled_bodies(spark: SparkSession, spool: task_io.SpoolSender) -> DataFrame:
     """One (``request_key``, ``body``) row for each sending that a spool has kept."""
-    folders = [spool.folder] if files.exists(spark, spool.folder) else []
-    return spark.read.text(folders, wholetext=True).selectExpr(SPOOLED_REQUEST_KEY, "value AS body")
+    return http.spooled_bodies(spark, spool)
+
+
+def _gist(line: Column) -> Column:
+    """The small part of a line that an account shows, so that no whole body is shuffled."""
+    event = F.from_json(F.when(line != "", line), "query string, event_time bigint")
+
+    def marked(own: Column) -> Column:
+        fields = [own[name].alias(name) for name in ("query", "event_time")]
+        return F.struct((line != "").alias("is_present"), *fields)
+
+    return F.transform(F.array(event), marked)[0]
 
 
 def _send_all(
@@ -168,7 +181,7 @@ def _send_all(
     url = task_io.insert_url(settings.sink_url, settings.sink_database, settings.sink_table)
     credentials = (settings.sink_user, settings.sink_password) if settings.sink_user else None
 
-    def send(row: dict) -> list[dict]:
+    def send(sender: task_io.Sender, row: dict) -> list[dict]:
         key, body, attempt = row["request_key"], row["body"].encode(), row["attempt"] + 1
         request = task_io.Request(key, url, body, credentials, settings.http_timeout_secs, attempt)
         error = task_io.Courier(sender).attempt(request)
@@ -177,7 +190,7 @@ def _send_all(
         receipt = row | {"body": None, "record": task_io.RECEIPT}
         return [receipt, row | {"record": task_io.UNSENT}] if error else [receipt]
 
-    with ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
+    with task_io.session_of(sender) as session, ThreadPoolExecutor(REQUESTS_PER_TASK) as pool:
         for batch in batches:
-            records = chain.from_iterable(pool.map(send, batch.to_pylist()))
+            records = chain.from_iterable(pool.map(partial(send, session), batch.to_pylist()))
             yield pa.RecordBatch.from_pylist(list(records), _RECORDS)

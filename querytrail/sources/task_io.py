@@ -8,11 +8,12 @@ import re
 import socket
 import threading
 import time
+import uuid
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future
-from contextlib import suppress
-from dataclasses import dataclass, field
+from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
+from dataclasses import dataclass, field, replace
 from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import quote, urlsplit
@@ -31,6 +32,8 @@ MAX_REPLY_BYTES = 2_048
 CUT_MARK = " [cut]"
 # A flush gives up on an endpoint that has let it wait for so many timeouts in a row.
 MAX_TIMEOUTS_WAITED = 2
+# A spool closes a file once it has so many bytes of bodies.
+SPOOL_FILE_BYTES = 16 * 2**20
 
 # Of all Parquet codecs, pyarrow lacks a name only for LZ4 in Hadoop's framing, which Spark writes.
 _CODEC_NAMES = {"uncompressed": "none", "unknown": "lz4"}
@@ -54,6 +57,8 @@ RECORD_SCHEMA = pa.schema(
     ]
 )
 
+SPOOL_SCHEMA = pa.schema({"request_key": pa.string(), "attempt": pa.int32(), "body": pa.binary()})
+
 
 @dataclass(frozen=True)
 class Request:
@@ -80,6 +85,11 @@ class Reply(NamedTuple):
 Sender = Callable[[Request], Reply]
 
 
+def session_of(sender: Sender) -> AbstractContextManager[Sender]:
+    """The sender for all requests of one task: its own ``session()``, if it offers one."""
+    return sender.session() if hasattr(sender, "session") else nullcontext(sender)
+
+
 def insert_url(address: str, database: str, table: str) -> str:
     """The URL of an insert, with unusual names in backticks; '' without an address."""
 
@@ -145,19 +155,49 @@ def open_file_system(uri: str) -> tuple[FileSystem, str]:
 
 @dataclass(frozen=True)
 class SpoolSender:
-    """A stand-in for an endpoint: keeps each body as ``<key>-<attempt>.json.zst`` in a folder."""
+    """A stand-in for an endpoint: keeps each body as a row of ``SPOOL_SCHEMA`` in a folder."""
 
     folder: str
 
     def __call__(self, request: Request) -> Reply:
-        file_system, folder = open_file_system(self.folder)
-        file_system.create_dir(folder)
-        draft = f"{folder}/.{request.key}-{TaskContext.get().taskAttemptId()}"
-        with file_system.open_output_stream(draft, compression="zstd") as output:
-            output.write(request.body)
-        file_system.move(draft, f"{folder}/{request.key}-{request.attempt}.json.zst")
+        with self.session() as send:
+            return send(request)
+
+    @contextmanager
+    def session(self) -> Iterator[Sender]:
+        """Let requests share Parquet files. All are on disk before the task's receipts count."""
+        writer = _SpoolWriter(self.folder)
+        yield writer
+        writer.flush()
+
+
+class _SpoolWriter:
+    def __init__(self, folder: str):
+        self._folder, self._lock = folder, threading.Lock()
+        self._held, self._size = [], 0
+
+    def __call__(self, request: Request) -> Reply:
+        with self._lock:
+            # If this write fails, only the new request is refused; the others are still held.
+            if self._size >= SPOOL_FILE_BYTES:
+                self.flush()
+            self._held.append((request.key, request.attempt, request.body))
+            self._size += len(request.body)
         return Reply(200)
 
+    def flush(self) -> None:
+        if not self._held:
+            return
+        file_system, folder = open_file_system(self._folder)
+        file_system.create_dir(folder)
+        rows = pa.table([list(column) for column in zip(*self._held)], schema=SPOOL_SCHEMA)
+        name = f"{uuid.uuid4().hex}.parquet"
+        options = {"compression": "zstd", "use_dictionary": False, "write_statistics": False}
+        with file_system.open_output_stream(f"{folder}/.{name}") as output:
+            pq.write_table(rows, output, **options)
+        file_system.move(f"{folder}/.{name}", f"{folder}/{name}")
+        self._held, self._size = [], 0
+
 
 class Fault(NamedTuple):
     """A status code, or a timeout if there is none, for a request's first ``attempts``."""
@@ -181,6 +221,12 @@ class FaultySender:
                 return Reply(fault.status)
         return self.working(request)
 
+    @contextmanager
+    def session(self) -> Iterator[Sender]:
+        """The same faults in front of a session of the working sender."""
+        with session_of(self.working) as working:
+            yield replace(self, working=working)
+
 
 class Courier:
     """Sends requests, and stops waiting for an endpoint that hangs.
@@ -225,7 +271,11 @@ class Poster:
     common_password: str = field(repr=False)
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        courier, task = Courier(self.sender), TaskContext.get().partitionId()
+        with session_of(self.sender) as sender:
+            yield from self._post_all(Courier(sender), batches)
+
+    def _post_all(self, courier: Courier, batches: Iterable[pa.RecordBatch]) -> Iterator:
+        task = TaskContext.get().partitionId()
         rows = (
             row
             for batch in batches

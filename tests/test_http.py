@@ -17,10 +17,10 @@ from querytrail.plans import expected_sql, shipping
 from querytrail.settings import Settings
 from querytrail.sources import task_io
 from querytrail.sources.http import post_json_batches
-from querytrail.sources.outbox import Outbox
+from querytrail.sources.outbox import Outbox, numbered_requests, spooled_bodies
 from querytrail.sources.stored_table import Batch
 from querytrail.sources.task_io import Reply, Request
-from tests.builders import event_row, events_of, feed_of, feed_row, values
+from tests.builders import event_row, events_of, feed_of, feed_row, land, values
 from tests.comparison import assert_matches_sql
 
 SETTINGS = Settings(sink_user="shipper", sink_password="tulip-42", batch_max=10)
@@ -151,3 +151,34 @@ def test_every_accepted_row_reaches_the_endpoint_unwrapped(spark, awkward_dir):
     ]
     events = sent.drop("request_key", "url")
     assert_matches_sql(events, expected_sql("captured_events"), awkward_dir)
+
+
+def test_lines_are_never_broadcast_however_small_their_files(spark, tmp_path, split_windows):
+    land(tmp_path / "feed", "statement_feed", [feed_row(seq % 95) for seq in range(120)])
+    requests = numbered_requests(spark.read.parquet(str(tmp_path / "feed")), Batch("b"), SETTINGS)
+    plan = requests._jdf.queryExecution().executedPlan().toString().splitlines()
+    assert not [step for step in plan if "BroadcastHashJoin" in step and "seq#" in step]
+    expected = [list(range(first, min(first + 10, 95))) for first in range(0, 95, 10)]
+    assert values(requests, "seqs") == expected
+
+
+def test_a_spool_keeps_many_requests_in_few_files(spark, tmp_path):
+    spool = task_io.SpoolSender(str(tmp_path / "spool"))
+    endpoint = task_io.FaultySender(spool, {"4": task_io.Fault(400)})
+    settings = replace(shipping.OVER_HTTP, batch_max=1)
+    outbox = Outbox(spark, str(tmp_path / "outbox"), settings, endpoint)
+    outbox.post(feed_of(spark, [feed_row(seq) for seq in range(300)]), Batch("b"))
+    kept = spooled_bodies(spark, spool)
+    assert len(kept.inputFiles()) <= 8
+    assert Counter(values(outbox.account(kept), "copies")) == {1: 270, 0: 30}
+
+
+def test_a_spool_counts_a_retried_task_once_but_each_attempt(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(task_io, "SPOOL_FILE_BYTES", 2)
+    spool = task_io.SpoolSender(str(tmp_path))
+    for sendings in (["a1", "b1", "c1"], ["c1", "a1"], ["a2"]):
+        with spool.session() as send:
+            for key, attempt in sendings:
+                send(Request(key, "http://store.example", key.encode(), None, 1, int(attempt)))
+    kept = spooled_bodies(spark, spool)
+    assert values(kept, "body") == ["a", "a", "b", "c"] and len(kept.inputFiles()) == 4
