@@ -139,3 +139,23 @@ def test_the_rollup_counts_a_batch_once_and_spares_other_days(spark, tmp_path):
     counts = rollup.read(["2025-04-14"]).select("schema", "executions", "failed")
     assert sorted(counts.collect()) == [("", 2, 1), ("new", 1, 0)]
     assert local_files(rollup.read(["2025-04-13"])) == quiet_files
+
+
+def rows_per_task(archive):
+    rows = Counter()
+    for file in local_files(archive.read()):
+        rows[file.name.split("-")[1]] += pq.read_metadata(file).num_rows
+    return rows
+
+
+def test_a_day_of_long_statements_is_sorted_in_bounded_parts(spark, archive, monkeypatch):
+    monkeypatch.setattr(maintenance, "SORT_BYTES", 500_000, raising=False)
+    times = [NOON - 2 * DAY + number for number in range(400)]
+    events = events_of(spark, [event_row(time, query="x" * 4_000) for time in times])
+    archive.append_events(events, max_file_events=40)
+    maintenance.recompress_aged(archive, AS_OF)
+    assert len(rows_per_task(archive)) == 4 and max(rows_per_task(archive).values()) < 150
+    assert values(archive.read(), "event_time") == times
+    for file in local_files(archive.read()):
+        stored = pq.ParquetFile(file).read()["event_time"].to_pylist()
+        assert stored == sorted(stored)
