@@ -159,3 +159,10 @@ def test_a_day_of_long_statements_is_sorted_in_bounded_parts(spark, archive, mon
     for file in local_files(archive.read()):
         stored = pq.ParquetFile(file).read()["event_time"].to_pylist()
         assert stored == sorted(stored)
+
+
+def test_busy_days_never_meet_in_one_task(spark, archive, monkeypatch):
+    monkeypatch.setattr(maintenance, "SORT_BYTES", 10_000, raising=False)
+    store(archive, *[NOON - day * DAY + number for day in range(2, 10) for number in range(20)])
+    maintenance.recompress_aged(archive, AS_OF)
+    assert list(rows_per_task(archive).values()) == [20] * 8
