@@ -10,7 +10,7 @@ import threading
 import time
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future
 from contextlib import AbstractContextManager, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field, replace
@@ -35,6 +35,11 @@ MAX_TIMEOUTS_WAITED = 2
 # A spool closes a file once it has so many bytes of bodies.
 SPOOL_FILE_BYTES = 16 * 2**20
 
+# Handing records to Spark costs more than a small request, so they go in batches of this size.
+_RECORD_BATCH_BYTES = 4 * 2**20
+# What a record counts for beside its error and its line.
+_RECORD_BYTES = 512
+
 # Of all Parquet codecs, pyarrow lacks a name only for LZ4 in Hadoop's framing, which Spark writes.
 _CODEC_NAMES = {"uncompressed": "none", "unknown": "lz4"}
 
@@ -272,9 +277,9 @@ class Poster:
 
     def __call__(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with session_of(self.sender) as sender:
-            yield from self._post_all(Courier(sender), batches)
+            yield from _in_batches(self._post_all(Courier(sender), batches))
 
-    def _post_all(self, courier: Courier, batches: Iterable[pa.RecordBatch]) -> Iterator:
+    def _post_all(self, courier: Courier, batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
         task = TaskContext.get().partitionId()
         rows = (
             row
@@ -283,9 +288,19 @@ class Poster:
         )
         for group, ((route, password), own) in enumerate(groupby(rows, key=lambda row: row[:2])):
             password = self.common_password if password is None else password
-            bodies = _bodies((row[2] for row in own), json.loads(route)["batch_max"])
-            for number, lines in enumerate(bodies):
-                yield _post(courier, route, password, f"{task}/{group}/{number}", lines)
+            yield from _post(courier, route, password, f"{task}/{group}", (row[2] for row in own))
+
+
+def _in_batches(records: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for record in records:
+        held.append(record)
+        size += _RECORD_BYTES + len(record["error"]) + len(record.get("line", b""))
+        if size >= _RECORD_BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(held, RECORD_SCHEMA)
+            held, size = [], 0
+    if held:
+        yield pa.RecordBatch.from_pylist(held, RECORD_SCHEMA)
 
 
 def _bodies(lines: Iterable[bytes], max_lines: int) -> Iterator[list[bytes]]:
@@ -301,20 +316,22 @@ def _bodies(lines: Iterable[bytes], max_lines: int) -> Iterator[list[bytes]]:
 
 
 def _post(
-    courier: Courier, route: str, password: str, place: str, lines: Sequence[bytes]
-) -> pa.RecordBatch:
-    own, body = json.loads(route), b"\n".join(lines) + b"\n"
+    courier: Courier, route: str, password: str, place: str, all_lines: Iterable[bytes]
+) -> Iterator[dict]:
+    """Post the lines of one route, and give their records."""
+    own = json.loads(route)
     url = insert_url(own["address"], own["sink_database"], own["sink_table"])
-    key = hashlib.sha256(f"{own['batch_key']}/{place} {url}\n".encode() + body).hexdigest()[:32]
     credentials = (own["sink_user"], password) if own["sink_user"] else None
-    error = courier.attempt(Request(key, url, body, credentials, own["http_timeout_secs"]))
-
-    shared = {"batch_key": own["batch_key"], "request_key": key, "route": route, "error": error}
-    receipt = {"url": url, "lines": len(lines), "body_bytes": len(body), "ok": not error}
-    records = [shared | receipt | {"record": RECEIPT}]
-    if error:
-        records += [shared | {"line": line, "record": UNSENT} for line in lines]
-    return pa.RecordBatch.from_pylist(records, RECORD_SCHEMA)
+    for number, lines in enumerate(_bodies(all_lines, own["batch_max"])):
+        body, origin = b"\n".join(lines) + b"\n", f"{own['batch_key']}/{place}/{number} {url}\n"
+        key = hashlib.sha256(origin.encode() + body).hexdigest()[:32]
+        error = courier.attempt(Request(key, url, body, credentials, own["http_timeout_secs"]))
+
+        shared = {"batch_key": own["batch_key"], "request_key": key, "route": route, "error": error}
+        receipt = {"url": url, "lines": len(lines), "body_bytes": len(body), "ok": not error}
+        yield shared | receipt | {"record": RECEIPT}
+        if error:
+            yield from (shared | {"line": line, "record": UNSENT} for line in lines)
 
 
 def read_footer(path: str) -> tuple[list[str], int, int]:

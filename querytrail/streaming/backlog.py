@@ -15,7 +15,7 @@ from querytrail.reports.ledger import delivery_status
 from querytrail.schema import BIGINT, STRING, struct_of
 from querytrail.sources.records import Record
 from querytrail.sources.stored_table import Batch, StoredTable
-from querytrail.streaming.ledger import Ledger
+from querytrail.streaming.ledger import REJECTED, SKIPPED, Ledger
 
 # The settings by which a server can bring a flush forward.
 OWN_LIMITS = ["batch_max", "flush_interval_ms"]
@@ -92,7 +92,11 @@ class ServerQueues(StoredTable):
                 self.commit(retire=folders)
 
     def _book(self, rows: DataFrame, batch: Batch) -> None:
-        events = rows.where(F.col("enabled") & is_acceptable())
+        # A flush has judged its rows already, which saves reading all their integers again.
+        if "fate" in rows.columns:
+            events = rows.where(~F.col("fate").isin(SKIPPED, REJECTED))
+        else:
+            events = rows.where(F.col("enabled") & is_acceptable())
         self.append(_balanced(events.withColumn("limits", F.struct(*_LIMITS))), batch)
         with self.lock:
             self.compact(_balanced)

@@ -190,11 +190,15 @@ class Delivery:
         address = F.when(over_http, settings.sink_url).otherwise(settings.sink_host)
         return events.withColumns({"address": address} | {k: F.lit(v) for k, v in names.items()})
 
+    def _held(self, rows: DataFrame, kept: ExitStack) -> DataFrame:
+        """Rows with route and fate, ready to be read often. Here those cost next to nothing."""
+        return rows
+
     def _flush_routed(
         self, routed: DataFrame, batch: Batch, settings: Settings, kept: ExitStack
     ) -> None:
         fate = F.when(~F.col("enabled"), SKIPPED).when(~conform.is_acceptable(), REJECTED)
-        rows = routed.withColumn("fate", fate.otherwise(OUTGOING))
+        rows = self._held(routed.withColumn("fate", fate.otherwise(OUTGOING)), kept)
         if self._shed:
             rows = kept.enter_context(cached(self.intake.shed(rows, batch)))
 
@@ -286,7 +290,8 @@ class Delivery:
         return staged
 
     def _outgoing(self, rows: DataFrame) -> DataFrame:
-        events = conform.accepted_events(rows.where(F.col("fate") == OUTGOING))
+        outgoing = rows.where(F.col("fate") == OUTGOING)
+        events = conform.fill_sentinels(conform.stamp_event_time(outgoing))
         events = enrich_events(events) if self._enrich else events
         return conform.truncate_statements(events, F.col("statement_max_bytes"))
 
@@ -310,8 +315,10 @@ class Delivery:
     def _send(
         self, events: DataFrame, route: Row, batch: Batch, settings: Settings
     ) -> DataFrame | None:
-        transport, has_address = route.transport, F.col("address") != ""
-        events = events.where((F.col("transport") == transport) & (has_address == route.addressed))
+        # Unlike an inequality, these comparisons let a scan skip blocks of cached rows.
+        transport, address = route.transport, F.col("address")
+        is_alike = address > "" if route.addressed else address == ""
+        events = events.where((F.col("transport") == transport) & is_alike)
         if not route.addressed:
             return events.withColumn("error", F.lit(f"the {transport} transport has no address"))
         if transport == HTTP:

@@ -12,7 +12,7 @@ from contextlib import ExitStack
 from dataclasses import asdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import DAY
@@ -28,6 +28,7 @@ from querytrail.streaming.admission import Switch, enabled_on_arrival
 from querytrail.streaming.backlog import OWN_LIMITS
 from querytrail.streaming.delivery import Delivery
 from querytrail.streaming.journal import SettingsSource
+from querytrail.streaming.ledger import REJECTED, SKIPPED
 from querytrail.streaming.sinks import OwnArchivesSink
 
 _SHIPMENT = ["source_id", "outcome", *TARGET_COLUMNS]
@@ -173,9 +174,12 @@ class FleetDelivery(Delivery):
     ) -> DataFrame:
         key = F.concat_ws("/", F.lit(batch.key), "transport", "source_id")
         routed = self._for_flushes.route(rows, batch, _defaults(settings, switches))
-        routed = kept.enter_context(cached(routed))
         return routed.withColumns({"batch_key": key, "server": F.col("source_id")})
 
+    def _held(self, rows: DataFrame, kept: ExitStack) -> DataFrame:
+        lane = F.when(F.col("fate") == SKIPPED, -4).when(F.col("fate") == REJECTED, -3)
+        return kept.enter_context(cached(rows.sortWithinPartitions(lane.otherwise(_lane()))))
+
     def _reroute(
         self, events: DataFrame, batch: Batch, settings: Settings, kept: ExitStack
     ) -> DataFrame:
@@ -201,6 +205,12 @@ class FleetDelivery(Delivery):
         self._shipments.compact(_added_up)
 
 
+def _lane() -> Column:
+    """Which write takes an event. Cached in this order, each write skips the others' blocks."""
+    lane = F.when(F.col("address") == "", -2).when(F.col("transport") == HTTP, -1)
+    return lane.otherwise(F.col("compression"))
+
+
 def _extent(changes: DataFrame) -> list:
     return list(changes.selectExpr("count(*)", "max(change_id)").first())
 

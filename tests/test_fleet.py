@@ -2,6 +2,7 @@
 
 from dataclasses import asdict
 from functools import partial
+from itertools import groupby
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -244,3 +245,25 @@ def test_a_lookup_equals_a_left_join_at_any_size(spark, monkeypatch, broadcast_b
     table = spark.range(0, 3_000, 2).selectExpr("id AS key", "-id AS value")
     found = joins.lookup(rows, table, ["key"], spread_by="id")
     assert sorted(found.collect()) == sorted(rows.join(table, "key", "left").collect())
+
+
+def codec_runs_while(action):
+    """For each task, the codecs of its native events in their order, with neighbours merged."""
+    runs, send = [], sinks.OwnArchivesSink.send
+
+    def watched(sink, events, *more):
+        rows = events.selectExpr("spark_partition_id()", "compression").collect()
+        runs.extend(tuple(own) for own, _ in groupby(rows))
+        return send(sink, events, *more)
+
+    with patch.object(sinks.OwnArchivesSink, "send", watched):
+        action()
+    return runs
+
+
+def test_a_flush_keeps_the_events_of_each_write_together(spark, service, change):
+    for codec in "012":
+        change(codec, compression=codec)
+    rows = events_from(spark, *"012" * 20)
+    runs = codec_runs_while(lambda: service.flush(rows, Batch("test")))
+    assert len(runs) == len(set(runs)) >= 3 and service.archive.read().count() == 60

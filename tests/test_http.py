@@ -4,12 +4,14 @@ All addresses and passwords are made up.
 """
 
 import base64
+import json
 import time
 from collections import Counter
 from dataclasses import replace
 from unittest.mock import patch
 from urllib.parse import unquote
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -182,3 +184,13 @@ def test_a_spool_counts_a_retried_task_once_but_each_attempt(spark, tmp_path, mo
                 send(Request(key, "http://store.example", key.encode(), None, 1, int(attempt)))
     kept = spooled_bodies(spark, spool)
     assert values(kept, "body") == ["a", "a", "b", "c"] and len(kept.inputFiles()) == 4
+
+
+def test_receipts_of_small_requests_reach_spark_together():
+    route = {"batch_key": "b", "address": "http://store.example", "batch_max": 1}
+    route |= {"sink_database": "", "sink_table": "", "sink_user": "", "http_timeout_secs": 1}
+    rows = [{"route": json.dumps(route), "password": "", "line": b"{}"}] * 500
+    poster = task_io.Poster(lambda request: Reply(200), "")
+    with patch.object(task_io, "TaskContext"):
+        (receipts,) = poster([pa.RecordBatch.from_pylist(rows)])
+    assert len(set(receipts["request_key"].to_pylist())) == len(receipts) == 500
