@@ -185,7 +185,8 @@ class FleetDelivery(Delivery):
     ) -> DataFrame:
         latest = {"source_id": F.col("server"), "arrival_utime": F.lit(_END_OF_TIME)}
         rows = events.drop(*TARGET_COLUMNS).withColumns(latest)
-        return kept.enter_context(cached(self._for_redelivery.route(rows, batch, asdict(settings))))
+        routed = self._for_redelivery.route(rows, batch, asdict(settings))
+        return kept.enter_context(cached(routed.sortWithinPartitions(_lane())))
 
     def _deliver(
         self, events: DataFrame, routes: list[Row], batch: Batch, settings: Settings, outcome: str

@@ -267,3 +267,13 @@ def test_a_flush_keeps_the_events_of_each_write_together(spark, service, change)
     rows = events_from(spark, *"012" * 20)
     runs = codec_runs_while(lambda: service.flush(rows, Batch("test")))
     assert len(runs) == len(set(runs)) >= 3 and service.archive.read().count() == 60
+
+
+def test_a_redelivery_keeps_the_events_of_each_write_together(spark, service, change):
+    for codec in "012":
+        change(codec, compression=codec, sink_host="")
+    service.flush(events_from(spark, *"012" * 20), Batch("test"))
+    for codec in "012":
+        change(codec, NOON + DAY, sink_host="localhost")
+    runs = codec_runs_while(service.redeliver)
+    assert len(runs) == len(set(runs)) >= 3 and service.archive.read().count() == 60
