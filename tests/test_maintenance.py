@@ -166,3 +166,11 @@ def test_busy_days_never_meet_in_one_task(spark, archive, monkeypatch):
     store(archive, *[NOON - day * DAY + number for day in range(2, 10) for number in range(20)])
     maintenance.recompress_aged(archive, AS_OF)
     assert list(rows_per_task(archive).values()) == [20] * 8
+
+
+def test_daily_maintenance_fills_a_task_with_quiet_days_only_while_they_fit(archive, monkeypatch):
+    monkeypatch.setattr(maintenance, "SORT_BYTES", 1_000, raising=False)
+    store(archive, *[NOON - day * DAY for day in range(2, 42)])
+    stock = maintenance.maintain(archive, AS_OF)
+    assert max(rows_per_task(archive).values()) <= 2
+    assert values(stock.where("state = 'live' AND codec = 'zstd'"), "events") == [1] * 40
