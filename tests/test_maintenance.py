@@ -174,3 +174,12 @@ def test_daily_maintenance_fills_a_task_with_quiet_days_only_while_they_fit(arch
     stock = maintenance.maintain(archive, AS_OF)
     assert max(rows_per_task(archive).values()) <= 2
     assert values(stock.where("state = 'live' AND codec = 'zstd'"), "events") == [1] * 40
+
+
+def test_a_longer_history_takes_more_tasks_but_no_day_gains_a_file(spark, archive, monkeypatch):
+    monkeypatch.setattr(maintenance, "SORT_BYTES", 100, raising=False)
+    days = spark.sparkContext.defaultParallelism + 4
+    store(archive, *[NOON - (2 + day) * DAY + number for day in range(days) for number in range(3)])
+    maintenance.recompress_aged(archive, AS_OF)
+    assert list(rows_per_task(archive).values()) == [3] * days
+    assert len(local_files(archive.read())) == days
