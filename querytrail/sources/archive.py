@@ -72,6 +72,13 @@ def write_by_target(events: DataFrame, folder: str, layout: Layout, **options: s
     rows.write.options(**options).parquet(folder, partitionBy=["target", layout.column])
 
 
+def write_in_place(events: DataFrame, folder: str, layout: Layout, **options: str) -> None:
+    """Write a folder for one archive to adopt. Each task writes the events that it has."""
+    prepare(events.sparkSession)
+    rows = layout.in_file_order(layout.with_partition(conform_events(narrow_counters(events))))
+    rows.write.options(**options).parquet(folder, partitionBy=layout.column)
+
+
 class Archive(StoredTable):
     """The stored history. Events have no id, so equal rows are separate events and all stay.
 

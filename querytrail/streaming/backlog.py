@@ -97,7 +97,10 @@ class ServerQueues(StoredTable):
             events = rows.where(~F.col("fate").isin(SKIPPED, REJECTED))
         else:
             events = rows.where(F.col("enabled") & is_acceptable())
-        self.append(_balanced(events.withColumn("limits", F.struct(*_LIMITS))), batch)
+        # The greatest struct takes a sort to find, so rows are added up by hashing first.
+        totals = F.sum("events").alias("events"), F.max("arrival_utime").alias("arrival_utime")
+        entries = events.groupBy("source_id", *OWN_LIMITS).agg(*totals)
+        self.append(_balanced(entries.withColumn("limits", F.struct(*_LIMITS))), batch)
         with self.lock:
             self.compact(_balanced)
 

@@ -19,7 +19,7 @@ was cut short is completed by running it again.
 import json
 import logging
 from collections.abc import Callable, Iterator, Mapping
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from dataclasses import asdict, replace
 from functools import partial, reduce
 
@@ -128,13 +128,15 @@ class Delivery:
         self.backlog.count(rows.withColumn("enabled", enabled), batch)
 
     def flush(self, rows: DataFrame, batch: Batch) -> None:
-        """Deliver one batch, reading it once. If a sink fails, its events are kept."""
+        """Deliver one batch. If a sink fails, its events are kept."""
         if self.ledger.holds(batch):
             return
         settings, decided = self._decide(
             batch, self.settings(), switches=self.settings.switches(), limit=self._flush_limit
         )
-        with cached(sized_for_writing(rows, "source_id", "seq")) as rows:
+        rows = sized_for_writing(rows, "source_id", "seq")
+        # Rows with routes of their own are cached once they have them; see ``_held``.
+        with cached(rows) if self._has_one_route or decided["limit"] else nullcontext():
             for part, own in _parts(rows, batch, decided["limit"]):
                 if not self.ledger.holds(part):
                     with ExitStack() as kept:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from querytrail.functions.clock import DAY
 from querytrail.operators import own_settings
 from querytrail.operators.joins import lookup
-from querytrail.schema import BIGINT, STRING, TABLE_SCHEMAS, struct_of
+from querytrail.schema import BIGINT, EVENT_COLUMNS, STRING, TABLE_SCHEMAS, struct_of
 from querytrail.session import cached, run_together
 from querytrail.settings import HTTP, NATIVE, Settings
 from querytrail.sources.files import checkpoint
@@ -178,7 +178,11 @@ class FleetDelivery(Delivery):
 
     def _held(self, rows: DataFrame, kept: ExitStack) -> DataFrame:
         lane = F.when(F.col("fate") == SKIPPED, -4).when(F.col("fate") == REJECTED, -3)
-        return kept.enter_context(cached(rows.sortWithinPartitions(lane.otherwise(_lane()))))
+        # Only the writes need these columns. As one struct, the cache copies them without encoding.
+        bulk = [name for name in rows.columns if name in EVENT_COLUMNS and name != "query"]
+        packed = rows.withColumn("bulk", F.struct(*bulk)).drop(*bulk)
+        held = kept.enter_context(cached(packed.sortWithinPartitions(lane.otherwise(_lane()))))
+        return held.select("*", "bulk.*").drop("bulk")
 
     def _reroute(
         self, events: DataFrame, batch: Batch, settings: Settings, kept: ExitStack

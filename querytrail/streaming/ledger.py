@@ -70,18 +70,24 @@ def _census_columns(rows: DataFrame) -> list[Column]:
 def tally(rows: DataFrame) -> DataFrame:
     """Each ledger row before its first attempt, when all its outgoing events are pending."""
     fate = F.col("fate")
-    day = F.when(fate == OUTGOING, utc_date(F.col("query_start_utime")))
+    day = F.when(fate == OUTGOING, utc_date(F.col("query_start_utime"))).alias("day")
     source = F.col("server").alias("source_id")
-    return rows.groupBy("batch_key", source, "transport").agg(
+
+    def rows_with(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("count"))))
+
+    # Spark sorts its input to collect sets for many groups, so rows are counted up first.
+    counts = rows.groupBy("batch_key", source, "transport", "fate", day).count()
+    return counts.groupBy("batch_key", "source_id", "transport").agg(
         F.lit(0).alias("attempt"),
-        F.count("*").alias("fed"),
-        F.count_if(fate == SKIPPED).alias("skipped"),
-        F.count_if(fate != SKIPPED).alias("captured"),
-        F.count_if(fate == REJECTED).alias("rejected"),
-        F.count_if(fate == DROPPED).alias("dropped"),
-        F.count_if(fate == OUTGOING).alias("pending"),
+        F.sum("count").alias("fed"),
+        rows_with(fate == SKIPPED).alias("skipped"),
+        rows_with(fate != SKIPPED).alias("captured"),
+        rows_with(fate == REJECTED).alias("rejected"),
+        rows_with(fate == DROPPED).alias("dropped"),
+        rows_with(fate == OUTGOING).alias("pending"),
         F.lit(0).cast("bigint").alias("archived"),
-        F.array_sort(F.collect_set(day)).alias("event_dates"),
+        F.array_sort(F.collect_set("day")).alias("event_dates"),
     )
 
 

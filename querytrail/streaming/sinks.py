@@ -1,7 +1,8 @@
 """The two transports behind one interface: columns into an archive, or JSON lines over HTTP."""
 
 import logging
-from collections import defaultdict
+from collections import Counter, defaultdict
+from collections.abc import Iterable
 from functools import partial, reduce
 from typing import Protocol
 from urllib.parse import quote, unquote
@@ -14,7 +15,13 @@ from querytrail.schema import STRING, struct_of
 from querytrail.session import run_together
 from querytrail.settings import Settings, target_names
 from querytrail.sources import catalog, files, task_io
-from querytrail.sources.archive import Archive, codec_label, parquet_options, write_by_target
+from querytrail.sources.archive import (
+    Archive,
+    codec_label,
+    parquet_options,
+    write_by_target,
+    write_in_place,
+)
 from querytrail.sources.http import RECORD_SCHEMA, ROUTE_TYPES, TARGET_COLUMNS, post_json_batches
 from querytrail.sources.layout import Layout
 from querytrail.sources.partitions import sql_string
@@ -23,6 +30,9 @@ from querytrail.streaming.upkeep import Upkeep
 
 logger = logging.getLogger(__name__)
 
+# So many events of one target and codec fill their files without being shuffled together.
+IN_PLACE_EVENTS = 30_000
+
 
 class Sink(Protocol):
     """A destination for events."""
@@ -112,12 +122,13 @@ class OwnArchivesSink(ColumnarSink):
         # The catalog ignores case, and two spellings of one table must not commit separately.
         telling = names if self._folder else map(F.lower, names[1:])
         key = F.sha2(F.concat_ws("/", *map(F.hex, telling)), 256)
-        routes = events.select("compression", *names).distinct()
-        keyed = events.withColumn("target", key)
-        write = _FleetWrite(keyed, batch, settings.batch_max, self._upkeep)
-        for codec, target, own in routes.select("compression", key, F.struct(names)).collect():
+        counts = events.groupBy("compression", *names).count()
+        routes = counts.select("compression", key, F.struct(names), "count").collect()
+        keyed, targets = events.withColumn("target", key), {route[1] for route in routes}
+        write = _FleetWrite(keyed, targets, batch, settings.batch_max, self._upkeep)
+        for codec, target, own, count in routes:
             try:
-                write.include(target, self.archive_at(own), codec)
+                write.include(target, self.archive_at(own), codec, count)
             except Exception as failure:
                 write.failures[target] = failure
         return write.deliver(self._folder)
@@ -129,21 +140,29 @@ class OwnArchivesSink(ColumnarSink):
 class _FleetWrite:
     """One batch on its way into many archives. Each ``target`` takes all its events or none."""
 
-    def __init__(self, events: DataFrame, batch: Batch, max_file_events: int, upkeep: Upkeep):
+    def __init__(
+        self,
+        events: DataFrame,
+        targets: set[str],
+        batch: Batch,
+        max_file_events: int,
+        upkeep: Upkeep,
+    ):
         self.failures: dict[str, Exception] = {}
         self._spark = events.sparkSession
         self._events = events
+        self._targets = targets
         self._batch = batch
         self._max_file_events = max_file_events
         self._upkeep = upkeep
         self._archives: dict[str, tuple[Archive, Layout]] = {}
-        self._writes: dict[tuple[int, Layout], set[str]] = defaultdict(set)
+        self._writes: dict[tuple[int, Layout], Counter[str]] = defaultdict(Counter)
 
-    def include(self, target: str, archive: Archive, codec: int) -> None:
+    def include(self, target: str, archive: Archive, codec: int, count: int) -> None:
         """Plan the events of one target and codec, unless an earlier attempt delivered them."""
         if not archive.holds(self._batch):
             _, layout = self._archives.setdefault(target, (archive, archive.layout))
-            self._writes[codec, layout].add(target)
+            self._writes[codec, layout][target] += count
 
     def deliver(self, folder: str | None) -> DataFrame | None:
         """Write below a folder, or else beside an archive; return what did not arrive."""
@@ -169,14 +188,20 @@ class _FleetWrite:
             parts.append(with_error(self._events_of(targets), failure))
         return reduce(DataFrame.union, parts) if parts else None
 
-    def _events_of(self, targets: set[str]) -> DataFrame:
+    def _events_of(self, targets: Iterable[str]) -> DataFrame:
+        if set(targets) == self._targets:
+            return self._events
         return self._events.where(f"target IN ({', '.join(map(sql_string, sorted(targets)))})")
 
     def _write(self, write: tuple[int, Layout], path: str) -> None:
         (codec, layout), targets = write, self._writes[write]
         events = self._events_of(targets).where(F.col("compression") == codec)
         try:
-            write_by_target(events, path, layout, **parquet_options(codec, self._max_file_events))
+            options = parquet_options(codec, self._max_file_events)
+            if len(targets) == 1 and targets.total() >= IN_PLACE_EVENTS:
+                write_in_place(events, f"{path}/target={min(targets)}", layout, **options)
+            else:
+                write_by_target(events, path, layout, **options)
         except Exception as failure:
             self.failures.update(dict.fromkeys(targets, failure))
 

@@ -15,7 +15,7 @@ from querytrail.sources.catalog import create_scratch_archive
 from querytrail.sources.stored_table import COMPACT_FROM_FOLDERS, Batch
 from querytrail.sources.tables import read_table
 from querytrail.sources.task_io import Reply
-from querytrail.streaming import sinks
+from querytrail.streaming import delivery, fleet, sinks
 from querytrail.streaming.fleet import CurrentSettings, FleetDelivery
 from tests.builders import NOON, feed_of, feed_row, frame, local_files, values
 from tests.faults import dying_before_commit
@@ -277,3 +277,27 @@ def test_a_redelivery_keeps_the_events_of_each_write_together(spark, service, ch
         change(codec, NOON + DAY, sink_host="localhost")
     runs = codec_runs_while(service.redeliver)
     assert len(runs) == len(set(runs)) >= 3 and service.archive.read().count() == 60
+
+
+def test_a_flush_caches_its_rows_once(spark, service):
+    with patch.object(fleet, "cached", wraps=fleet.cached) as cache:
+        with patch.object(delivery, "cached", cache):
+            service.flush(feed_of(spark, [feed_row(1, rows_sent=7)]), Batch("test"))
+    assert cache.call_count == 1 and values(service.archive.read(), "rows_sent") == [7]
+
+
+def test_many_events_of_one_target_are_written_unshuffled(spark, service, change, monkeypatch):
+    monkeypatch.setattr(sinks, "IN_PLACE_EVENTS", 10, raising=False)
+    change("db", compression="2")
+    change("quiet", sink_table="other")
+    rows = [feed_row(seq, query_start_utime=NOON - seq % 2 * DAY - seq) for seq in range(20)]
+    with patch.object(sinks, "write_by_target", wraps=sinks.write_by_target) as shuffled:
+        service.flush(feed_of(spark, [*rows, feed_row(0, source_id="quiet")]), Batch("test"))
+    assert shuffled.call_count == 1 and service.status().events_archived == 21
+
+    stored = service.archive.read()
+    assert values(stored, "event_time") == sorted(row["query_start_utime"] for row in rows)
+    assert service.archive.partitions() == ["2025-04-13", "2025-04-14"]
+    for file in map(pq.ParquetFile, local_files(stored)):
+        times = file.read()["event_time"].to_pylist()
+        assert times == sorted(times) and file.metadata.row_group(0).column(0).compression == "ZSTD"
