@@ -11,8 +11,13 @@ from threading import Thread
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+# So many bytes of files go to one task. As rows, events take over ten times their size on disk.
+_TASK_BYTES = 16 << 20
+
 # Applied to a session unless its owner has chosen another value.
 PREFERRED_SETTINGS = {
+    # A flush caches and sorts all that a task has read: by default, up to some gigabytes of rows.
+    "spark.sql.files.maxPartitionBytes": str(_TASK_BYTES),
     # The legacy timestamp encoding has no statistics, so time ranges could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Listing one retention period of day folders is quicker than starting a job for it.
@@ -106,7 +111,7 @@ def sized_for_writing(rows: DataFrame, *keys: str) -> DataFrame:
     if (spread := spread_over_cores(rows, *keys)) is not rows:
         return spread
     size, cores = _input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(size // _LEAST_TASK_BYTES, max(cores, 4 * size // _ROW_GROUP_BYTES), 2**30)
+    tasks = min(size // _LEAST_TASK_BYTES, max(cores, size // _TASK_BYTES), 2**30)
     return rows.coalesce(max(tasks, 1))
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from querytrail.operators import graphs, joins, split_window
 from querytrail.operators.intervals import MEETING, meetings
 from querytrail.operators.split_window import SplitWindow
-from querytrail.session import spread_over_cores
+from querytrail.session import sized_for_writing, spread_over_cores
 from querytrail.sources import files
 from tests.builders import as_dicts, columns_of, values
 
@@ -164,3 +164,12 @@ def test_the_paths_through_a_hub_are_all_found_when_it_is_salted(spark, monkeypa
 def test_only_a_middling_input_is_spread_over_the_cores(spark, rows, is_spread):
     numbers, has_cores = spark.range(0, rows, 1, 1), spark.sparkContext.defaultParallelism > 1
     assert (spread_over_cores(numbers, "id") is not numbers) == (is_spread and has_cores)
+
+
+def test_a_large_batch_gives_no_task_more_than_some_megabytes_of_files(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    texts = spark.range(0, 3_000 * cores, 1, 3 * cores).selectExpr("rpad(id, 15000, 'x') AS text")
+    texts.write.parquet(str(tmp_path / "feed"), compression="none")
+    batch = sized_for_writing(spark.read.parquet(str(tmp_path / "feed")), "text")
+    sizes = values(batch.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 3_000 * cores and sizes[len(sizes) // 2] == 1_000 and sizes[-1] <= 2_000
