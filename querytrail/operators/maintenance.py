@@ -9,7 +9,7 @@ import math
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import DAY, SECOND, day_of, to_utime
@@ -17,13 +17,13 @@ from querytrail.functions.statements import SECRET_MASK, has_secret
 from querytrail.operators.conform import accepted_events, rejected_rows, truncate_statements
 from querytrail.operators.enrich import redact_statements
 from querytrail.operators.inventory import file_key, take_stock
-from querytrail.schema import EVENT_COLUMNS, TABLE_SCHEMAS, Kind, require_schema
+from querytrail.schema import TABLE_SCHEMAS, require_schema
 from querytrail.session import run_together
 from querytrail.settings import Settings
 from querytrail.sources.archive import ZSTD, Archive, codec_label, options_for_label
 from querytrail.sources.feed_files import require_feed_files
 from querytrail.sources.files import checkpoint
-from querytrail.sources.layout import Layout
+from querytrail.sources.layout import SORT_BYTES, Layout, row_bytes
 from querytrail.sources.stored_table import Batch, StoredTable, partition_of
 
 logger = logging.getLogger(__name__)
@@ -37,8 +37,6 @@ MASKED = "masked"
 
 # About 200 MB of recompressed events.
 EVENTS_PER_MERGED_FILE = 4_000_000
-# A file is sorted by one task, which gets about so many bytes of uncompressed rows at most.
-SORT_BYTES = 256 << 20
 
 
 def _require_same_counts(archive: Archive, staged: Iterable[str], source: DataFrame) -> None:
@@ -114,13 +112,6 @@ def expire_events(archive: Archive, as_of: datetime, days: int | None = None) ->
     return _partitions(retired)
 
 
-def _row_bytes() -> Column:
-    """About what an event takes up while it is sorted."""
-    texts = [name for name, kind in EVENT_COLUMNS.items() if kind is Kind.TEXT]
-    lengths = [F.zeroifnull(F.octet_length(name)) for name in texts]
-    return sum(lengths, F.lit(8 * (len(EVENT_COLUMNS) + len(texts))).cast("bigint"))
-
-
 def _in_fewer_files(rows: DataFrame, layout: Layout, events_per_file: int) -> DataFrame:
     """Arrange scanned rows for writing, in tasks whose size does not follow the archive's.
 
@@ -129,24 +120,15 @@ def _in_fewer_files(rows: DataFrame, layout: Layout, events_per_file: int) -> Da
     """
     partition = layout.partition(F.col("event_date"))
     rows = rows.withColumns({layout.column: partition, "old_file": F.input_file_name()})
-    per_file = rows.groupBy(layout.column, "old_file").agg(
-        F.count("*").alias("events"), F.sum(_row_bytes()).alias("size")
+    per_file = rows.groupBy(F.unix_date(layout.column).alias("start"), "old_file").agg(
+        F.count("*").alias("events"), F.sum(row_bytes()).alias("size")
     )
-    totals = per_file.groupBy(layout.column).agg(F.count("*"), F.sum("events"), F.sum("size"))
-    sizes = sorted(totals.collect())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    shared_bytes = min(SORT_BYTES, math.ceil(sum(size for *_, size in sizes) / cores))
-
-    entries, tasks, room = [], 0, 0
-    for start, files, events, size in sizes:
-        parts = min(files, math.ceil(max(events / events_per_file, size / SORT_BYTES)))
-        if parts > 1 or size > room:
-            tasks, room = tasks + parts, shared_bytes if parts == 1 else 0
-        room -= size
-        entries.append(f"DATE '{start}', array({tasks - parts}, {parts})")
-    span = F.expr(f"map({', '.join(entries)})[{layout.column}]")
-    task = span[0] + F.pmod(F.xxhash64("old_file", "event_time", "connection_id"), span[1])
-    return layout.in_file_order(rows.repartitionById(max(tasks, 1), task.cast("int")))
+    totals = per_file.groupBy("start").agg(F.count("*"), F.sum("events"), F.sum("size"))
+    loads = [
+        (start, size, min(files, math.ceil(max(events / events_per_file, size / SORT_BYTES))))
+        for start, files, events, size in totals.collect()
+    ]
+    return layout.deal_out(rows, loads, F.col("old_file"), SORT_BYTES)
 
 
 def recompress_aged(

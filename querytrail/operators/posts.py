@@ -116,5 +116,5 @@ def merge_missing_posts(posts: DataFrame, inbox: Inbox, archive: Archive) -> Dat
     numbered = SplitWindow(_IDENTITY, ["request_id", "line_no"], like=lines).preceding(
         lines.join(short, _IDENTITY), earlier=row_count()
     )
-    archive.append_events(numbered.where("earlier >= stored_before"))
+    archive.append_events(numbered.where("earlier >= stored_before"), read_once=True)
     return with_stored_count(before, "stored_after").drop("query_id")

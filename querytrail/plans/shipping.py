@@ -319,7 +319,8 @@ def marker_round_trip(
         spool = SpoolSender(scratch_folder(spark, "spool"))
         delivery = _ship_feed(spark, data_dir, settings, sender=spool, stop_on_failure=True)
         if settings.transport == HTTP:
-            delivery.archive.append_events(http.spooled_events(delivery.http.receipts(), spool))
+            posted = http.spooled_events(delivery.http.receipts(), spool)
+            delivery.archive.append_events(posted, read_once=True)
         return delivery.archive
 
     archives = run_together(spark, lambda: deliver(OVER_NATIVE), lambda: deliver(OVER_HTTP))

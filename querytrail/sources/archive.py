@@ -99,20 +99,30 @@ class Archive(StoredTable):
         batch: Batch | None = None,
         compression: int = Settings.compression,
         max_file_events: int = 0,
+        read_once: bool = False,
     ) -> None:
-        """Add events without nulls to the periods in which they began, wrapping narrow counters."""
+        """Add events without nulls to the periods in which they began, wrapping narrow counters.
+
+        They are measured first, unless they are so costly to compute that they are ``read_once``.
+        """
         if not self.holds(batch):
             layout, options = self.layout, parquet_options(compression, max_file_events)
-            staged = self.stage_events(events, layout, **options)
+            staged = self.stage_events(events, layout, read_once=read_once, **options)
             self.commit_events(dict.fromkeys(staged, codec_label(compression)), layout, batch)
 
     def stage_events(
-        self, events: DataFrame, layout: Layout, shuffle: bool = True, **options: str
+        self,
+        events: DataFrame,
+        layout: Layout,
+        shuffle: bool = True,
+        read_once: bool = False,
+        **options: str,
     ) -> list[str]:
         """``stage`` events. Those that come in arrival order make good files without a shuffle."""
         rows = conform_events(narrow_counters(events))
         if shuffle:
-            return self.stage(layout.arrange(rows), **options)
+            arrange = layout.arrange if read_once else layout.arrange_by_size
+            return self.stage(arrange(rows), **options)
         return self.stage(layout.in_file_order(layout.with_partition(rows)), **options)
 
     def commit_events(self, labels: Mapping[str, str], layout: Layout, batch: Batch | None) -> None:

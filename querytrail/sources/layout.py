@@ -1,5 +1,7 @@
 """The physical choices that an archive's owner may make. The 42 columns are not among them."""
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -7,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.functions.clock import event_date
-from querytrail.schema import EVENT_COLUMNS
+from querytrail.schema import EVENT_COLUMNS, Kind
 
 # For each period by which an archive can be partitioned, the first day of a day's period.
 PERIODS = {
@@ -16,6 +18,16 @@ PERIODS = {
     "month": lambda day: day.replace(day=1),
 }
 
+# A file is sorted by one task, which gets about so many bytes of uncompressed rows at most.
+SORT_BYTES = 256 << 20
+
+
+def row_bytes() -> Column:
+    """About what an event takes up while it is sorted."""
+    texts = [name for name, kind in EVENT_COLUMNS.items() if kind is Kind.TEXT]
+    lengths = [F.zeroifnull(F.octet_length(name)) for name in texts]
+    return sum(lengths, F.lit(8 * (len(EVENT_COLUMNS) + len(texts))).cast("bigint"))
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -69,7 +81,42 @@ class Layout:
     def arrange(self, events: DataFrame, *outer: str) -> DataFrame:
         """Add ``column``, and deal events out so that they make few, even and sorted files.
 
-        Rebalancing merges quiet partitions into one task and splits a busy one over many.
+        Rebalancing merges quiet partitions into one task and splits a busy one over many. It goes
+        by compressed size, so repetitive statements make large tasks; see ``arrange_by_size``.
         """
         balanced = self.with_partition(events).hint("rebalance", *outer, self.column)
         return self.in_file_order(balanced, *outer)
+
+    def arrange_by_size(self, events: DataFrame) -> DataFrame:
+        """``arrange`` in tasks of about ``SORT_BYTES``, at the cost of a job that reads the texts.
+
+        That also bounds later rewrites, which give no partition more tasks than it has files.
+        """
+        rows = self.with_partition(events)
+        sizes = rows.groupBy(F.unix_date(self.column)).agg(F.sum(row_bytes())).collect()
+        loads = [(start, size, math.ceil(size / SORT_BYTES)) for start, size in sizes]
+        return self.deal_out(rows, loads, F.spark_partition_id(), SORT_BYTES)
+
+    def deal_out(
+        self, rows: DataFrame, loads: Sequence[tuple], origin: Column, task_bytes: int
+    ) -> DataFrame:
+        """Shuffle and sort rows that have ``column`` for writing.
+
+        ``loads`` has each partition's first day since 1970, its bytes and its number of tasks.
+        Those with one share it while they fit ``task_bytes``. ``origin`` tells copies apart.
+        """
+        known = sorted(load for load in loads if load[0] is not None)
+        if not known:
+            return self.in_file_order(rows)
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        shared_bytes = min(task_bytes, math.ceil(sum(size for _, size, _ in known) / cores))
+
+        entries, tasks, room = [], 0, 0
+        for start, size, parts in known:
+            if parts > 1 or size > room:
+                tasks, room = tasks + parts, shared_bytes if parts == 1 else 0
+            room -= size
+            entries.append(f"{start}, array({tasks - parts}, {parts})")
+        span = F.expr(f"map({', '.join(entries)})[unix_date({self.column})]")
+        task = span[0] + F.pmod(F.xxhash64(origin, "event_time", "connection_id"), span[1])
+        return self.in_file_order(rows.repartitionById(tasks, F.zeroifnull(task).cast("int")))

@@ -10,6 +10,7 @@ from querytrail.functions.clock import DAY, SECOND
 from querytrail.operators import maintenance
 from querytrail.operators.summaries import DailyRollup
 from querytrail.plans import expected_sql, storage
+from querytrail.sources import layout
 from querytrail.sources.archive import Archive, open_quarantine
 from querytrail.sources.stored_table import Batch
 from tests.builders import NOON, event_row, events_of, feed_of, feed_row, local_files, values
@@ -183,3 +184,21 @@ def test_a_longer_history_takes_more_tasks_but_no_day_gains_a_file(spark, archiv
     maintenance.recompress_aged(archive, AS_OF)
     assert list(rows_per_task(archive).values()) == [3] * days
     assert len(local_files(archive.read())) == days
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Make tasks full at about 110 statements of 4,000 bytes."""
+    for module in (layout, maintenance):
+        monkeypatch.setattr(module, "SORT_BYTES", 500_000, raising=False)
+
+
+def test_repetitive_statements_are_stored_and_maintained_in_bounded_tasks(archive, small_tasks):
+    times = [NOON - 2 * DAY + number for number in range(400)]
+    store(archive, *times, query="x" * 4_000)
+    assert len(rows_per_task(archive)) == 4 and max(rows_per_task(archive).values()) < 150
+    archive.set_properties(grace_secs=3_600)
+    stock = maintenance.maintain(archive, AS_OF)
+    assert len(rows_per_task(archive)) == 4 and max(rows_per_task(archive).values()) < 150
+    assert values(archive.read(), "event_time") == times
+    assert values(stock, "state") == ["live"] * 4 + ["recompressed"] * 4
