@@ -104,8 +104,9 @@ def expire_events(archive: Archive, as_of: datetime, days: int | None = None) ->
     rows = archive.scan(boundary)
     is_kept = F.col("event_time") >= F.timestamp_micros(F.lit(first_kept))
     if not rows.where(~is_kept).isEmpty():
-        staged = archive.stage(layout.arrange(rows.where(is_kept)), **options_for_label(label))
-        _require_same_counts(archive, staged, rows.where(is_kept))
+        kept = rows.where(is_kept)
+        staged = archive.stage(layout.arrange_by_size(kept), **options_for_label(label))
+        _require_same_counts(archive, staged, kept)
         retired += boundary
     if retired:
         archive.commit(staged, retired, label=label, reason=EXPIRED)

@@ -158,7 +158,8 @@ class Archive(StoredTable):
         """Stage ``change(rows)`` of labelled folders, each row in the codec that it has now."""
 
         def stage(label: str, folders: list[str]) -> dict[str, str]:
-            rows = layout.arrange(change(self.scan(folders)))
+            stored = self.scan(folders)
+            rows = layout.arrange_by_size(change(stored), like=stored)
             staged = self.stage(rows, **options_for_label(label, max_file_events))
             return dict.fromkeys(staged, label)
 

@@ -1,6 +1,7 @@
 """The physical choices that an archive's owner may make. The 42 columns are not among them."""
 
 import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -87,15 +88,18 @@ class Layout:
         balanced = self.with_partition(events).hint("rebalance", *outer, self.column)
         return self.in_file_order(balanced, *outer)
 
-    def arrange_by_size(self, events: DataFrame) -> DataFrame:
+    def arrange_by_size(self, events: DataFrame, like: DataFrame | None = None) -> DataFrame:
         """``arrange`` in tasks of about ``SORT_BYTES``, at the cost of a job that reads the texts.
 
         That also bounds later rewrites, which give no partition more tasks than it has files.
+        ``like`` is measured instead, if it has the same events at about their size for less work.
         """
-        rows = self.with_partition(events)
-        sizes = rows.groupBy(F.unix_date(self.column)).agg(F.sum(row_bytes())).collect()
+        rows, measured = map(self.with_partition, (events, events if like is None else like))
+        sizes = measured.groupBy(F.unix_date(self.column)).agg(F.sum(row_bytes())).collect()
         loads = [(start, size, math.ceil(size / SORT_BYTES)) for start, size in sizes]
-        return self.deal_out(rows, loads, F.spark_partition_id(), SORT_BYTES)
+        # Without a salt, rows that an earlier write dealt to one file could all meet again.
+        origin = F.struct(F.lit(uuid.uuid4().hex), F.spark_partition_id())
+        return self.deal_out(rows, loads, origin, SORT_BYTES)
 
     def deal_out(
         self, rows: DataFrame, loads: Sequence[tuple], origin: Column, task_bytes: int

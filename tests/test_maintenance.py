@@ -202,3 +202,22 @@ def test_repetitive_statements_are_stored_and_maintained_in_bounded_tasks(archiv
     assert len(rows_per_task(archive)) == 4 and max(rows_per_task(archive).values()) < 150
     assert values(archive.read(), "event_time") == times
     assert values(stock, "state") == ["live"] * 4 + ["recompressed"] * 4
+
+
+def test_a_merged_day_is_still_recompressed_in_bounded_tasks(spark, archive, small_tasks):
+    times = [NOON - 2 * DAY + number for number in range(400)]
+    for half in (times[::2], times[1::2]):
+        events = events_of(spark, [event_row(time, query="x" * 4_000) for time in half])
+        archive.append_events(events, max_file_events=20)
+    archive.merge_small_files()
+    maintenance.recompress_aged(archive, AS_OF)
+    assert len(rows_per_task(archive)) == 4 and max(rows_per_task(archive).values()) < 150
+    assert values(archive.read(), "event_time") == times
+
+
+def test_the_day_that_retention_cuts_is_recompressed_in_bounded_tasks(archive, small_tasks):
+    times = [LIMIT + SECOND + number for number in range(400)]
+    store(archive, LIMIT, *times, query="x" * 4_000)
+    maintenance.expire_events(archive, AS_OF)
+    assert len(rows_per_task(archive)) == 4 and max(rows_per_task(archive).values()) < 150
+    assert values(archive.read(), "event_time") == times
